@@ -35,14 +35,15 @@ def available_jobs() -> dict[str, Job]:
 
 def job_options(job: Job, arguments: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments that the command line gives a job. Those it does not take are refused."""
-    parameters = inspect.signature(job).parameters
+    signature = inspect.signature(job)
     options: dict[str, object] = {}
     for name, _, text in (setting.partition("=") for setting in arguments.set):
-        options[name] = _value(text, parameters[name].annotation if name in parameters else "str")
+        options[name] = _value(text, signature.parameters[name].annotation if name in signature.parameters else "")
     scope = Scope(arguments.repo, arguments.group, arguments.begin, arguments.end)
     if scope != EVERYTHING:
         options["scope"] = scope
-    if unknown := options.keys() - parameters.keys():
+    takes_any = any(parameter.kind is parameter.VAR_KEYWORD for parameter in signature.parameters.values())
+    if not takes_any and (unknown := options.keys() - signature.parameters.keys()):
         raise ValueError(f"{job.__name__} takes no {', '.join(sorted(unknown))}")
     return options
 
@@ -90,9 +91,12 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def _value(text: str, annotation: str) -> object:
-    """An option's value: a time or a text where the job asks for one, and otherwise JSON."""
+    """An option's value: a time or a text where the job asks for one, and otherwise JSON if it reads so."""
     if "datetime" in annotation:
         return parse_time(datetime.now(UTC) if text == "now" else text)
     if annotation in ("str", "str | None"):
         return text
-    return json.loads(text)
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text

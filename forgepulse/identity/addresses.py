@@ -57,16 +57,15 @@ def with_canonical_address(rows: DataFrame, canonical: DataFrame, raw: str, name
 def linked_commits(store: Store, scope: Scope = EVERYTHING) -> DataFrame:
     """The commit rows with their author's account as ``cntrb_id``, which is null if there is none."""
     owners = address_owners(store.read("contributors")).withColumnRenamed("address", "cmt_author_raw_email")
-    return completed_commits(
-        store, scope, "cntrb_id", lambda rows: lookup(rows.drop("cntrb_id"), owners, "cmt_author_raw_email")
-    )
+
+    def link(rows: DataFrame) -> DataFrame:
+        return lookup(rows.drop("cntrb_id"), owners, "cmt_author_raw_email")
+
+    return completed(store, store.read("commits", scope), "cntrb_id", link)
 
 
-def completed_commits(
-    store: Store, scope: Scope, column: str, complete: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The commit rows, with ``complete`` applied to those in which no job has stored ``column`` yet."""
-    commits = store.read("commits", scope)
+def completed(store: Store, commits: DataFrame, column: str, complete: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows from the store's commits, with ``complete`` applied to those in which no job has set ``column``."""
     if not store.has_written("commits"):
         return complete(commits)
     return commits.where(F.isnotnull(column)).unionByName(complete(commits.where(F.isnull(column))))

@@ -14,16 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import EPOCH, leading_day, moment
-from forgepulse.identity.addresses import (
-    ROLES,
-    aliases,
-    canonical_addresses,
-    completed_commits,
-    with_canonical_address,
-)
+from forgepulse.identity.addresses import ROLES, aliases, canonical_addresses, completed, with_canonical_address
 from forgepulse.operators.joins import having_key, lookup, union_all
 from forgepulse.operators.upsert import update
-from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import stage
 from forgepulse.sources.store import Source, Store, open_store
 
@@ -46,10 +39,10 @@ def affiliate_commits(spark: SparkSession, source: Source, clear: bool = False)
     # The flags go first: after the commits are written, a restart could not tell which rows were new.
     flag_groups_stale(store, commits if clear else commits.where("author_affiliation IS NULL"))
     if clear:
-        affiliated = with_employers(commits, aliases(store.read("contributors")), store.read("email_rules"))
+        commits = with_employers(commits, aliases(store.read("contributors")), store.read("email_rules"))
     else:
-        affiliated = affiliated_commits(store)
-    return store.write("commits", affiliated).select("cmt_id", *_AFFILIATION_COLUMNS)
+        commits = affiliated(store, commits)
+    return store.write("commits", commits).select("cmt_id", *_AFFILIATION_COLUMNS)
 
 
 def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime | None = None) -> DataFrame:
@@ -74,9 +67,7 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
     changes = stage(changes)
 
     flag_groups_stale(store, changes)
-    merged = completed_commits(
-        store, EVERYTHING, "author_affiliation", lambda rows: with_employers(rows, earlier_aliases, rules)
-    )
+    merged = completed(store, commits, "author_affiliation", lambda rows: with_employers(rows, earlier_aliases, rules))
     for role in ROLES:
         new_values = changes.where(F.col("role") == role).selectExpr(
             "cmt_id", f"new_email AS {role}_email", f"new_affiliation AS {role}_affiliation"
@@ -88,12 +79,10 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
     return changes.select("cmt_id", "role", "old_email", "old_affiliation", "new_email", "new_affiliation")
 
 
-def affiliated_commits(store: Store, scope: Scope = EVERYTHING, roles: Sequence[str] = ROLES) -> DataFrame:
-    """The commit rows with ``<role>_email`` and ``<role>_affiliation``, as stored or else worked out now."""
+def affiliated(store: Store, commits: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
+    """Rows from the store's commits with ``<role>_email`` and ``<role>_affiliation``, stored or worked out now."""
     alias_rows, rules = aliases(store.read("contributors")), store.read("email_rules")
-    return completed_commits(
-        store, scope, "author_affiliation", lambda rows: with_employers(rows, alias_rows, rules, roles)
-    )
+    return completed(store, commits, "author_affiliation", lambda rows: with_employers(rows, alias_rows, rules, roles))
 
 
 def with_employers(

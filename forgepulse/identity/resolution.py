@@ -29,13 +29,17 @@ def resolve_commit_authors(spark: SparkSession, source: Source, as_of: datetime
     authors = (
         store.read("commits")
         .selectExpr("cmt_author_raw_email AS email", "cmt_author_name", "repo_id", "cmt_commit_hash")
+        .distinct()
+    )
+    unowned = (
+        lookup(authors, address_owners(contributors).withColumnRenamed("address", "email"), "email")
+        .where("cntrb_id IS NULL")
         .groupBy("email")
         .agg(
             F.min("cmt_author_name").alias("author_name"),
             F.count_distinct("repo_id", "cmt_commit_hash").alias("commits"),
         )
     )
-    unowned = authors.join(address_owners(contributors).selectExpr("address AS email"), "email", "left_anti")
     searched = unowned.join(best_search_matches(store.read("payloads")), "email", "left")
     addresses = stage(
         lookup(searched, contributors.selectExpr("cntrb_id", "true AS is_stored"), "cntrb_id").selectExpr(

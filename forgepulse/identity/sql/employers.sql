@@ -3,8 +3,8 @@
 WITH rules AS (
     FROM email_rules WHERE rule_kind = 'affiliation' AND is_active = 1
 ), people AS (
-    SELECT cmt_id, role, raw, try_strptime(left(date, 10), '%Y-%m-%d')::DATE AS day, unnest(['new', 'old']) AS state,
-        coalesce(unnest([canonical, earlier_canonical]), raw) AS email
+    SELECT cmt_id, role, raw, try_strptime(regexp_extract(date, '^\d{4}-\d\d-\d\d'), '%Y-%m-%d')::DATE AS day,
+        unnest(['new', 'old']) AS state, coalesce(unnest([canonical, earlier_canonical]), raw) AS email
     FROM (
         SELECT cmt_id, 'author' AS role, cmt_author_raw_email AS raw, cmt_author_date AS date FROM commits
         UNION ALL SELECT cmt_id, 'committer', cmt_committer_raw_email, cmt_committer_date FROM commits

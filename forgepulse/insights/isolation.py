@@ -44,6 +44,8 @@ def forest_scores(series: np.ndarray) -> np.ndarray:
     depth = np.zeros_like(sampled)
     for _ in range(int(np.ceil(np.log2(sample_size)))):
         splits = (sampled_before[tree, stop] - sampled_before[tree, start] > 1) & (stop - start > 1)
+        if not splits.any():
+            break
         cut = values[start] + random.random(sampled.shape)[tree, start] * (values[stop - 1] - values[start])
         middle = np.searchsorted(values, cut, side="right")
         start = np.where(splits & (own >= middle), middle, start)

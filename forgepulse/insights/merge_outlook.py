@@ -59,11 +59,12 @@ def pull_request_features(
     )
 
 
-def merge_probability(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+def merge_probability(spark: SparkSession, source: Source, as_of: datetime = AS_OF, retrain: bool = True) -> DataFrame:
     """Learn from closed pull requests, and write ``merge_probabilities`` for the recent open ones.
 
     The model is a logistic regression. It is saved, and ``model_quality/merge_probability`` gets the area
-    under the ROC curve that a trial fit reaches on withheld pull requests.
+    under the ROC curve that a trial fit reaches on withheld pull requests. Unless ``retrain``, the saved
+    model is used instead.
     """
     store = open_store(spark, source)
     comments = with_sentiment(_comments(store), saved_or_trained_sentiment(store))
@@ -83,7 +84,10 @@ def merge_probability(spark: SparkSession, source: Source, as_of: datetime = AS_
     )
     closed = rows.where("pr_closed_at IS NOT NULL").select("*", _age_days(F.col("pr_closed_at")))
     wanted = rows.where("is_wanted").select("*", _age_days(moment(as_of)))
-    model, _ = concurrently(spark, lambda: _fit_and_save(store, closed), lambda: _report_trial(store, closed))
+    if retrain:
+        model, _ = concurrently(spark, lambda: _fit_and_save(store, closed), lambda: _report_trial(store, closed))
+    else:
+        model = load_merge_model(store)
     return store.write("merge_probabilities", predict_merges(model, wanted))
 
 

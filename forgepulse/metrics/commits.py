@@ -10,21 +10,21 @@ from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import sums
+from forgepulse.functions.columns import once, sums
 from forgepulse.functions.dates import PERIODS, each_period, leading_day, period_start
 from forgepulse.identity.addresses import aliases, canonical_addresses, with_canonical_address
-from forgepulse.identity.affiliation import affiliated_commits
-from forgepulse.metrics.series import first_days
+from forgepulse.identity.affiliation import affiliated
+from forgepulse.metrics.series import PERIOD_KEY, first_days
 from forgepulse.operators.joins import lookup, union_all
 from forgepulse.operators.ranking import top_per_group, with_running
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import stage
 from forgepulse.settings import REPORT_YEAR
 from forgepulse.sources.store import Source, open_store
-from forgepulse.views.commit_summaries import repo_summaries
+from forgepulse.views.commit_summaries import repo_summaries, whole_commits
 
 NET_LINES = "added - removed - whitespace"
 OTHER_CONTRIBUTORS = "other_contributors"
@@ -33,43 +33,42 @@ WEEKS_PER_YEAR = 52
 # The number of periods that a calendar year can have in each grain.
 GRID = {"month": 12, "week": 53}
 
+_AUTHOR = ("cmt_author_date", "cmt_author_raw_email")
+
 
 def code_change_series(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, periods: Sequence[str] = PERIODS
 ) -> DataFrame:
     """Per repository and period of the author's day: commits, lines, committers and first-time authors."""
     store = open_store(spark, source)
-    per_commit = (
-        store.read("commits", scope)
-        .groupBy("repo_id", "cmt_commit_hash", "cmt_author_date", "cmt_author_name", "cmt_author_raw_email")
-        .agg(F.sum("cmt_added").alias("added"), F.sum("cmt_removed").alias("removed"))
+    commits = store.read("commits", scope)
+    authors = with_canonical_address(
+        _by_author_day(commits.dropDuplicates(["repo_id", *_AUTHOR, "cmt_author_name"]), scope),
+        canonical_addresses(aliases(store.read("contributors"))),
+        "cmt_author_raw_email",
+        "email",
     )
-    canonical = canonical_addresses(aliases(store.read("contributors")))
 
-    def dated(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("day", leading_day("cmt_author_date")).where("day IS NOT NULL")
-        return with_canonical_address(scope.during(rows, "day"), canonical, "cmt_author_raw_email", "email")
+    def per_period(rows: DataFrame, *distinct: str) -> GroupedData:
+        return rows.select("*", each_period("day", periods)).groupBy(*PERIOD_KEY, *distinct)
 
-    debuts = first_days(dated(store.read("commits", scope)), "email", "day", scope)
-    return (
-        union_all([dated(per_commit), debuts.withColumn("debut", F.lit(True))])
-        .select("*", each_period("day", periods))
-        .groupBy("repo_id", "grain", "period_start")
-        .agg(
-            F.count_distinct("cmt_commit_hash").alias("commits"),
-            *sums("added", "removed"),
-            F.count_distinct("cmt_author_name", "email").alias("committers"),
-            F.count("debut").alias("new_authors"),
-        )
-    )
+    changes = per_period(_by_author_day(whole_commits(commits, "cmt_author_date"), scope), "cmt_commit_hash")
+    counted = [
+        changes.agg(F.lit(1).alias("commits"), F.sum("cmt_added").alias("added"), F.sum("cmt_removed").alias("removed")),
+        per_period(authors, "cmt_author_name", "email").agg(F.lit(1).alias("committers")),
+        per_period(first_days(authors, "email", "day", scope)).agg(F.count("*").alias("new_authors")),
+    ]
+    measures = sums("commits", "added", "removed", "committers", "new_authors")
+    return union_all(counted).groupBy(*PERIOD_KEY).agg(*measures).fillna(0, "new_authors")
 
 
 def lines_changed_by_author(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Added, deleted and whitespace lines per repository, week, author and employer."""
-    commits = affiliated_commits(open_store(spark, source), scope, ["author"])
-    dated = commits.withColumn("day", leading_day("cmt_author_date")).where("day IS NOT NULL")
+    store = open_store(spark, source)
+    daily = store.read("commits", scope).groupBy("repo_id", *_AUTHOR, "author_email", "author_affiliation")
+    lines = daily.agg(*sums("cmt_added", "cmt_removed", "cmt_whitespace"))
     return (
-        scope.during(dated, "day")
+        _by_author_day(affiliated(store, lines, ["author"]), scope)
         .groupBy(
             "repo_id",
             period_start("day", "week").alias("week_start"),
@@ -220,6 +219,12 @@ def employer_contributions(spark: SparkSession, source: Source, scope: Scope = E
     )
 
 
+def _by_author_day(commits: DataFrame, scope: Scope) -> DataFrame:
+    """The rows whose author's date is a ``day`` in the window."""
+    dated = commits.withColumn("day", once(leading_day("cmt_author_date")))
+    return scope.during(dated.where("day IS NOT NULL"), "day")
+
+
 def _commits() -> Column:
     return F.sum("patches").alias("commits")
 

@@ -12,6 +12,8 @@ from forgepulse.functions.dates import each_period
 from forgepulse.operators.joins import union_all
 from forgepulse.scope import Scope
 
+PERIOD_KEY = ("repo_id", "grain", "period_start")
+
 
 def days_of(rows: DataFrame, time: str, scope: Scope) -> DataFrame:
     """The ``repo_id`` and ``day`` of each row whose time is set and lies in the scope's window."""
@@ -34,4 +36,4 @@ def count_per_period(measures: Mapping[str, DataFrame], periods: Sequence[str])
         *[F.expr(f"count_if(measure = {index}) AS {name}") for index, name in enumerate(measures)]
     )
     by_period = daily.select("*", each_period("day", periods))
-    return by_period.groupBy("repo_id", "grain", "period_start").agg(*sums(*measures))
+    return by_period.groupBy(*PERIOD_KEY).agg(*sums(*measures))

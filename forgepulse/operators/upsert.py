@@ -41,14 +41,14 @@ def upsert(
     id_column: str | None = None,
     whole: Sequence[str] = (),
 ) -> DataFrame:
-    """The stored rows with a batch, unique per key, merged in.
+    """The stored rows with a batch merged in, whose keys must be unique and not null.
 
     A null in the batch keeps the stored value, except in the ``whole`` columns. Stored rows keep their
     ``id_column`` and inserted ones get unused ids. The column ``change`` tells what happened to each row:
     ``kept``, ``updated`` or ``inserted``. Merging the same batch again changes nothing.
 
-    This is a left join and an anti join rather than a full outer join, because Spark can then broadcast
-    a small batch and leave the stored rows where they are.
+    These are two left joins. Unlike a full outer join they let Spark broadcast a small batch and leave the
+    stored rows where they are, and unlike an anti join they both reuse the shuffles that made the batch.
     """
     delivered = [field for field in batch.schema if field.name not in key]
     stored_columns = stored.columns
@@ -63,12 +63,14 @@ def upsert(
         return f"if(_batch IS NULL, {field.name}, {value})"
 
     values = {name: name for name in stored_columns} | {field.name: merged(field) for field in delivered}
+    batch = batch.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
     packed = batch.select(*key, F.struct(*[field.name for field in delivered]).alias("_batch"))
     existing = stored.join(packed, list(key), "left").selectExpr(
         *[f"{value} AS {name}" for name, value in values.items()],
         "if(_batch IS NULL, 'kept', 'updated') AS change",
     )
-    inserted = batch.join(stored.select(*key), list(key), "left_anti")
+    matched = batch.join(stored.selectExpr(*key, "true AS _is_stored"), list(key), "left")
+    inserted = matched.where("_is_stored IS NULL").drop("_is_stored")
     if id_column:
         inserted = with_new_ids(inserted, key, id_column, stored)
     return existing.unionByName(inserted.withColumn("change", F.lit("inserted")), allowMissingColumns=True)

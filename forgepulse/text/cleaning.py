@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import ColumnOrName, column, once
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import send_with_tasks, spread
 from forgepulse.sources.store import Source, Store, open_store
@@ -22,47 +24,54 @@ STOP_WORDS = """
     until up us very was we were what when where which while who why will with would you your
 """.split()
 
-# Each list holds patterns and their replacements, applied in order.
-Rewrites = list[tuple[str, str]]
 
-_MARKUP: Rewrites = [
-    (r"[\r\n(){}]", " "),
-    (r"(?s)<strong>.*?</strong>", ""),
-    (r"<[^<>]*+>", ""),
-    (r"`[^`]*+`", ""),
-]
-_ADDRESSES: Rewrites = [
-    (r"(?:(?<!\w)\w++)?@\w*+", " "),
-    (r"http(?<![^ ]http)[^ ]*+", ""),
+class Rewrite(NamedTuple):
+    """A pattern and its replacement. Texts without the ``sign``, which every match has, skip the search."""
+
+    pattern: str
+    replacement: str
+    sign: str | None = None
+
+
+_MARKUP = [
+    Rewrite(r"[\r\n(){}]", " "),
+    Rewrite(r"(?s)<strong>.*?</strong>", "", sign="</strong>"),
+    Rewrite(r"<[^<>]*+>", "", sign="<"),
+    Rewrite(r"`[^`]*+`", "", sign="`"),
 ]
-_PUNCTUATION: Rewrites = [
-    (r"[._/&-]", " "),
-    (r"\p{Punct}", ""),
+_ADDRESSES = [
+    Rewrite(r"(?:(?<!\w)\w++)?@\w*+", " ", sign="@"),
+    Rewrite(r"http(?<![^ ]http)[^ ]*+", "", sign="http"),
 ]
-_WORDS: Rewrites = [
-    (r"(?<!\S)\S{31,}+|\d", ""),
-    (r"lgtm", "look good"),
-    (r"\s{2,}|[\t-\r]", " "),
+_WORDS = [
+    Rewrite(r"[._/&\t-\r-]", " "),
+    Rewrite(r"\p{Punct}", ""),
+    Rewrite(r" [^ ]{31,}+", ""),
+    Rewrite(r"\d", ""),
+    Rewrite(r"lgtm", "look good", sign="lgtm"),
+    Rewrite(r"  +", " ", sign="  "),
 ]
-_CONTRACTIONS: Rewrites = [
-    (r"won't", "will not"),
-    (r"can't", "can not"),
-    (r"let's", "let us"),
-    (r"n't\b", " not"),
-    (r"'re\b", " are"),
-    (r"'ve\b", " have"),
-    (r"'ll\b", " will"),
-    (r"'d\b", " would"),
-    (r"'m\b", " am"),
-    (r"'s\b", " is"),
-]
-
-# A light stemmer: plurals; then -ing, -ed and -ly with any doubled consonant; then a final e.
-_ENDINGS: Rewrites = [
-    (r"ie(?<=[a-z]{4})[sd](?![a-z])", "y"),
-    (r"s(?<=[a-z]{2}[a-z&&[^sui]]s)(?![a-z])", ""),
-    (r"(?:([bdgmnprt])\1)?(?:ing|ed|ly)(?![a-z])(?<=[a-z]{3}ing|[a-z]{2}[a-df-z]ed|[a-z]{4}ly)", "$1"),
-    (r"e(?![a-z])(?<=[a-z]{4})", ""),
+_CONTRACTIONS = {
+    "won't": "will not",
+    "can't": "can not",
+    "let's": "let us",
+    "n't": " not",
+    "'re": " are",
+    "'ve": " have",
+    "'ll": " will",
+    "'d": " would",
+    "'m": " am",
+    "'s": " is",
+}
+
+# A light stemmer: plurals; then -ing, -ed and -ly; then a doubled consonant and a final e.
+_ENDINGS = [
+    Rewrite(r"ie(?<=[a-z]{4})[sd](?![a-z])", "y", sign="ie"),
+    Rewrite(r"s(?![a-z])(?<=[a-z]{2}[a-z&&[^sui]]s)", ""),
+    Rewrite(r"ing(?![a-z])(?<=[a-z]{6})", "", sign="ing"),
+    Rewrite(r"ed(?![a-z])(?<=[a-z]{2}[a-df-z]ed)", "", sign="ed"),
+    Rewrite(r"ly(?![a-z])(?<=[a-z]{6})", "", sign="ly"),
+    Rewrite(r"[bdegmnprt](?![a-z])(?<=[a-z]{3}e|[a-z]{2}(?:bb|dd|gg|mm|nn|pp|rr|tt))", ""),
 ]
 
 
@@ -72,11 +81,12 @@ def normalize_messages(spark: SparkSession, source: Source, scope: Scope = EVERY
     ``terms`` is the same text with contractions expanded, stop words dropped and the other words stemmed.
     """
     messages = open_store(spark, source).read("messages", scope).select("msg_id", "msg_text")
-    cleaned = with_clean_text(spread(messages))
-    expanded = F.when(F.col("prose").contains("'"), _plain_words(rewrite("prose", _CONTRACTIONS)))
-    words = F.split(F.coalesce(expanded, "clean_text"), " ")
-    terms = stemmed(F.array_join(without_stop_words(words), " "))
-    return cleaned.select("msg_id", "clean_text", terms.alias("terms"))
+    cleaned = with_clean_text(spread(messages)).withColumn("terms", F.expr("if(contains(prose, \"'\"), prose, NULL)"))
+    expansions = [Rewrite(rf"{short}\b", long) for short, long in _CONTRACTIONS.items()]
+    expanded = _as_plain_words(rewritten(cleaned, "terms", expansions), "terms")
+    kept = F.filter(F.split(F.coalesce("terms", "clean_text"), " "), lambda word: ~word.isin(STOP_WORDS))
+    stemmed = rewritten(expanded.withColumn("terms", F.array_join(kept, " ")), "terms", _ENDINGS)
+    return stemmed.select("msg_id", "clean_text", "terms")
 
 
 def discussion(store: Store, scope: Scope = EVERYTHING) -> DataFrame:
@@ -86,34 +96,27 @@ def discussion(store: Store, scope: Scope = EVERYTHING) -> DataFrame:
 
 def with_clean_text(messages: DataFrame) -> DataFrame:
     """Add ``prose``, the lower-case ASCII text without markup or addresses, and its words as ``clean_text``."""
-    unmarked = messages.withColumn("prose", once(rewrite(F.coalesce("msg_text", F.lit("")), _MARKUP)))
+    unmarked = rewritten(messages.withColumn("prose", F.coalesce("msg_text", F.lit(""))), "prose", _MARKUP)
     # Spark has no Unicode normalisation. Only the texts that need it are sent to Python.
     beyond_ascii = F.when(F.octet_length("prose") > F.length("prose"), F.col("prose"))
-    folded = F.coalesce(F.arrow_udf(_fold_to_ascii, "string")(beyond_ascii), "prose")
-    prose = unmarked.withColumn("prose", once(F.lower(rewrite(folded, _ADDRESSES))))
-    return prose.withColumn("clean_text", once(_plain_words("prose")))
-
-
-def rewrite(text: ColumnOrName, rewrites: Rewrites) -> Column:
-    """Apply patterns and their replacements to a text, one after the other."""
-    text = column(text)
-    for pattern, replacement in rewrites:
-        text = F.regexp_replace(text, pattern, replacement)
-    return text
-
-
-def without_stop_words(words: ColumnOrName) -> Column:
-    """A list of lower-case words without the stop words."""
-    return F.filter(words, lambda word: ~word.isin(STOP_WORDS))
+    folded = unmarked.withColumn("prose", F.coalesce(F.arrow_udf(_fold_to_ascii, "string")(beyond_ascii), "prose"))
+    prose = rewritten(folded, "prose", _ADDRESSES).withColumn("prose", F.lower("prose"))
+    return _as_plain_words(prose.withColumn("clean_text", F.col("prose")), "clean_text")
 
 
-def stemmed(text: ColumnOrName) -> Column:
-    """Lower-case text with the common English endings cut from its words."""
-    return rewrite(text, _ENDINGS)
+def rewritten(rows: DataFrame, name: str, rewrites: Iterable[Rewrite]) -> DataFrame:
+    """Apply rewrites to a text column, one after the other."""
+    text = F.col(name)
+    for pattern, replacement, sign in rewrites:
+        replaced = F.regexp_replace(text, pattern, replacement)
+        rows = rows.withColumn(name, F.when(text.contains(sign), replaced).otherwise(text) if sign else replaced)
+    return rows
 
 
-def _plain_words(prose: ColumnOrName) -> Column:
-    return F.trim(rewrite(prose, _PUNCTUATION + _WORDS))
+def _as_plain_words(rows: DataFrame, name: str) -> DataFrame:
+    """Reduce prose to words between single spaces. A space put in front lets every word follow one."""
+    padded = rows.withColumn(name, F.concat(F.lit(" "), name))
+    return rewritten(padded, name, _WORDS).withColumn(name, F.trim(name))
 
 
 def _fold_to_ascii(texts: pa.Array) -> pa.Array:

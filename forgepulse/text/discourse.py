@@ -15,7 +15,7 @@ from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import stage
 from forgepulse.sources.store import Source, open_store
 from forgepulse.text.classifier import is_withheld, train_classifier
-from forgepulse.text.cleaning import Rewrites, discussion, rewrite
+from forgepulse.text.cleaning import Rewrite, discussion, rewritten
 
 THREAD = ("repo_id", "issue_id", "pull_request_id")
 
@@ -34,7 +34,7 @@ EMOTION_LEXICON = {
 }
 
 # What is left out of a text before it is measured, and how each unit is then counted.
-_NOT_MEASURED: Rewrites = [(r"[\n\t/]", ""), (r"<[^<]+?>|[0-9]", "")]
+_NOT_MEASURED = [Rewrite(r"[\n\t/]", ""), Rewrite(r"<[^<]+?>", "", sign="<"), Rewrite(r"[0-9]", "")]
 _UNITS = {
     "sentence": "regexp_count(text, '[^.]+')",
     "word": "octet_length(text) - octet_length(replace(text, ' ')) + 1",
@@ -81,8 +81,8 @@ def discourse_acts(spark: SparkSession, source: Source) -> DataFrame:
 
 def thread_features(messages: DataFrame, *keep: str) -> DataFrame:
     """The features of each message, with its thread and the ``keep`` columns."""
-    text = rewrite(strip(F.coalesce("msg_text", F.lit(""))), _NOT_MEASURED)
-    sizes = messages.withColumn("text", text).selectExpr(
+    trimmed = messages.withColumn("text", strip(F.coalesce("msg_text", F.lit(""))))
+    sizes = rewritten(trimmed, "text", _NOT_MEASURED).selectExpr(
         "msg_id",
         "msg_timestamp",
         *THREAD,

@@ -10,7 +10,7 @@ from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import spread
 from forgepulse.sources.store import Source, Store, open_store
 from forgepulse.text.classifier import TokenClassifier, is_withheld, train_classifier
-from forgepulse.text.cleaning import Rewrites, rewrite
+from forgepulse.text.cleaning import Rewrite, rewritten
 
 MODEL = "sentiment"
 PERIOD_DAYS = 15
@@ -19,14 +19,14 @@ PERIOD_DAYS = 15
 CLASSES = {"negative": -1, "neutral": 0, "positive": 1}
 CLASS_WEIGHTS = {-1: 4, 0: 3, 1: 3}
 
-# Emoticons of one mood are pooled into one token, so that a rare one profits from the common ones.
-EMOTICONS: Rewrites = [
-    (r"[:;=]-?[)d](?![a-z])|<3|:(?:\+1|heart|smile|tada|thumbsup):|[👍🎉😀😃😄😊🙂❤]", " 🙂 "),
-    (r"[:;=][-']?\(|:(?:-1|angry|confused|cry|thumbsdown):|[👎😞😠😡😢😕🙁]", " 🙁 "),
+# Emoticons become the emoji of their mood, so that a rare one profits from what is known of the common ones.
+EMOTICONS = [
+    Rewrite(r"[:;=](?:-?[)d](?![a-z])|(?:\+1|heart|smile|tada|thumbsup):)", " 🙂 "),
+    Rewrite(r":(?:[-']?\(|(?:-1|angry|confused|cry|thumbsdown):)", " 🙁 ", sign=":"),
 ]
 
-# A negation, capturing the rest of its clause; and a token: a word, a mark of tone or a symbol.
-NEGATION = r"(?:n't|(?<![a-z])(?:not|no|never|cannot|hardly))(?![a-z])([^.,;:!?\n]*+)"
+# n't, no, not, never or cannot, capturing the rest of its clause; and a word, a mark of tone or a symbol.
+NEGATION = r"n(?:'t|(?<![a-z]n)(?:ot?|ever)|(?<=cann)ot)(?![a-z])([^.,;:!?\n]*+)"
 TOKEN = r"(\p{L}++|[!?\p{So}])"
 
 
@@ -88,8 +88,8 @@ def with_mood_tokens(messages: DataFrame) -> DataFrame:
     plain = F.regexp_extract_all(F.regexp_replace(text, NEGATION, " not "), F.lit(TOKEN))
     negated = F.regexp_extract_all(F.array_join(F.regexp_extract_all(text, F.lit(NEGATION)), " "), F.lit(TOKEN))
     tokens = F.concat(plain, F.transform(negated, lambda token: F.concat(F.lit("not "), token)))
-    pooled = rewrite(F.expr("replace(lower(coalesce(msg_text, '')), '’', \"'\")"), EMOTICONS)
-    return messages.withColumn("_text", once(pooled)).withColumn("tokens", once(tokens)).drop("_text")
+    lowered = messages.withColumn("_text", F.expr("replace(lower(coalesce(msg_text, '')), '’', \"'\")"))
+    return rewritten(lowered, "_text", EMOTICONS).withColumn("tokens", once(tokens)).drop("_text")
 
 
 def class_conditions(sentiment: str) -> dict[str, str]:

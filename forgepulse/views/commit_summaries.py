@@ -11,9 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.columns import sums
 from forgepulse.functions.dates import check_period, leading_day
 from forgepulse.identity.addresses import ROLES
-from forgepulse.identity.affiliation import UNKNOWN, affiliated_commits
+from forgepulse.identity.affiliation import UNKNOWN, affiliated
 from forgepulse.operators.joins import having_key, lookup, union_all
 from forgepulse.operators.upsert import replace_rows, update
 from forgepulse.scope import EVERYTHING, Scope
@@ -24,6 +25,8 @@ from forgepulse.sources.store import Source, Store, open_store
 # fall into period 52 or 53, and the last days of December into period 1.
 GRAINS = {"week": "weekofyear(day)", "month": "month(day)", "year": "0"}
 
+_LINES = ("cmt_added", "cmt_removed", "cmt_whitespace")
+
 
 def repo_commit_summaries(
     spark: SparkSession, source: Source, date_role: str = "committer", attribution: str = "author"
@@ -33,7 +36,7 @@ def repo_commit_summaries(
     ``date_role`` says whose date places a commit, and ``attribution`` who is credited with it.
     """
     store = open_store(spark, source)
-    rows = stage(_reported_rows(store, store.read("repos"), EVERYTHING, date_role, attribution))
+    rows = stage(_reported(store, store.read("commits"), store.read("repos"), date_role, attribution))
 
     def write(grain: str) -> DataFrame:
         return store.write(f"repo_summaries/{grain}", summarise(rows, "repo_id", grain))
@@ -57,7 +60,8 @@ def rebuild_stale_group_summaries(
     repos = store.read("repos")
     stale = (repos if all_groups else repos.where("rg_recache = 1")).select("repo_group_id").distinct()
     members = having_key(repos, stale, "repo_group_id")
-    rows = stage(_reported_rows(store, members, EVERYTHING, date_role, attribution))
+    commits = having_key(store.read("commits"), members, "repo_id")
+    rows = stage(_reported(store, commits, members, date_role, attribution))
 
     def write(grain: str) -> DataFrame:
         name = f"group_summaries/{grain}"
@@ -78,7 +82,7 @@ def unknown_affiliation_cache(spark: SparkSession, source: Source) -> DataFrame:
     stale = store.read("repos").where("rg_recache = 1").select("repo_id", "repo_group_id")
     roles = ", ".join(f"'{role}', {role}_email, {role}_affiliation" for role in ROLES)
     unknown = (
-        lookup(affiliated_commits(store), stale, "repo_id", "inner")
+        affiliated(store, lookup(store.read("commits"), stale, "repo_id", "inner"))
         .selectExpr("repo_group_id", "cmt_added", f"stack(2, {roles}) AS (role, email, affiliation)")
         .where(F.col("affiliation") == UNKNOWN)
         .groupBy("role", "repo_group_id", "email")
@@ -92,15 +96,13 @@ def unknown_affiliation_cache(spark: SparkSession, source: Source) -> DataFrame:
 def daily_commit_counts(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Commit rows, distinct commits and distinct raw committer addresses per repository and day."""
     commits = open_store(spark, source).read("commits", scope)
-    per_commit = commits.groupBy(
-        "repo_id", "cmt_committer_date", "cmt_commit_hash", "cmt_committer_raw_email"
-    ).count()
+    per_commit = whole_commits(commits, "cmt_committer_date", "cmt_committer_raw_email")
     dated = per_commit.withColumn("day", leading_day("cmt_committer_date")).where("day IS NOT NULL")
     return (
         scope.during(dated, "day")
         .groupBy("repo_id", "day")
         .agg(
-            F.sum("count").alias("commit_rows"),
+            F.sum("file_rows").alias("commit_rows"),
             F.count_distinct("cmt_commit_hash").alias("commits"),
             F.count_distinct("cmt_committer_raw_email").alias("committers"),
         )
@@ -108,14 +110,25 @@ def daily_commit_counts(spark: SparkSession, source: Source, scope: Scope = EVER
 
 
 def repo_summaries(store: Store, grains: str | Sequence[str], scope: Scope = EVERYTHING) -> DataFrame:
-    """The repository summaries of some grains: as last written, or computed now if they never were."""
+    """The repository summaries of some grains, as last written or else computed now, without ``files``.
+
+    No metric counts files, so commits can be taken whole before their employers are looked up.
+    """
     grains = [grains] if isinstance(grains, str) else grains
     for grain in grains:
         check_period(grain, tuple(GRAINS))
     tables = [f"repo_summaries/{grain}" for grain in grains]
     if all(map(store.has_written, tables)):
-        return union_all(store.read(table, scope) for table in tables)
-    return summarise(_reported_rows(store, store.read("repos", scope), scope), "repo_id", *grains)
+        return union_all(store.read(table, scope) for table in tables).drop("files")
+    facts = ["cmt_committer_date", "cmt_author_date", "cmt_author_raw_email", "author_email", "author_affiliation"]
+    commits = whole_commits(store.read("commits", scope), *facts).withColumn("cmt_filename", F.lit(""))
+    return summarise(_reported(store, commits, store.read("repos", scope)), "repo_id", *grains).drop("files")
+
+
+def whole_commits(commits: DataFrame, *facts: str) -> DataFrame:
+    """Add up the file rows of each commit, keeping the columns ``facts``, to shrink what later steps read."""
+    per_commit = commits.groupBy("repo_id", "cmt_commit_hash", *facts)
+    return per_commit.agg(*sums(*_LINES), F.count("*").alias("file_rows"))
 
 
 def summarise(rows: DataFrame, owner: str, *grains: str) -> DataFrame:
@@ -157,21 +170,19 @@ def without_excluded(rows: DataFrame, rules: DataFrame, repos: DataFrame) -> Dat
     return lookup(rows, ruled_repos, "repo_id", "inner").where(f"NOT ({excluded})").drop("addresses", "endings")
 
 
-def _reported_rows(
-    store: Store, repos: DataFrame, scope: Scope, date_role: str = "committer", attribution: str = "author"
+def _reported(
+    store: Store, commits: DataFrame, repos: DataFrame, date_role: str = "committer", attribution: str = "author"
 ) -> DataFrame:
     """The dated, not excluded commit rows of ``repos``, cut down to what the summaries need."""
     if not {date_role, attribution} <= set(ROLES):
         raise ValueError(f"date_role and attribution must each be one of {', '.join(ROLES)}")
-    rows = affiliated_commits(store, scope, [attribution]).select(
+    rows = affiliated(store, commits, [attribution]).select(
         "repo_id",
         F.col(f"{attribution}_email").alias("email"),
         F.col(f"{attribution}_affiliation").alias("affiliation"),
         leading_day(f"cmt_{date_role}_date").alias("day"),
         "cmt_commit_hash",
         "cmt_filename",
-        "cmt_added",
-        "cmt_removed",
-        "cmt_whitespace",
+        *_LINES,
     )
     return without_excluded(rows.where("day IS NOT NULL"), store.read("email_rules"), repos)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -62,3 +63,26 @@ def tiny_store(spark, tiny, tmp_path) -> Store:
 def small_groups_are_hot(monkeypatch):
     """Sends groups of a few rows down the path meant for huge ones."""
     monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", 3)
+
+
+@pytest.fixture(scope="session")
+def finished_cases() -> dict:
+    return {}
+
+
+@pytest.fixture
+def together(request, finished_cases):
+    """Runs a check for all selected cases of a test parametrized by ``name`` at once, to keep Spark busy.
+
+    The first case starts and awaits them all; each case then reports its own outcome.
+    """
+
+    def run(check) -> None:
+        if request.function not in finished_cases:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                names = [case.callspec.params["name"] for case in cases]
+                finished_cases[request.function] = {name: pool.submit(check, name) for name in names}
+        finished_cases[request.function][request.node.callspec.params["name"]].result()
+
+    return run

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forgepulse import Store
 from forgepulse.plain_sql import plain_sql
 from forgepulse.sources.schemas import TABLES
 
@@ -81,6 +82,35 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _ordered(map(tuple, (frame.selectExpr(*columns) if columns else frame).collect()))
 
 
+def written_tables(store: Store) -> dict[str, list[tuple]]:
+    """The current rows of every table that has been written to a store."""
+    root = Path(store.root.path)
+    names = {str(file.parents[1].relative_to(root)) for file in root.rglob("[0-9]*-*/part-*.parquet")}
+    return {name: rows(store.read(name)) for name in sorted(names)}
+
+
+class Stopped(Exception):
+    """Stands for the end of a process in the middle of a job."""
+
+
+class StoppingStore(Store):
+    """Stops a job at a write of a table, ``after`` letting some pass: just before it, or once it is ``written``."""
+
+    def __init__(self, like: Store, table: str, after: int = 0, written: bool = False) -> None:
+        super().__init__(like.spark, like.source.path, like.root.path)
+        self._table, self._passes, self._written = table, after, written
+
+    @contextmanager
+    def publishing(self, name, *details):
+        self._passes -= name == self._table
+        stops = name == self._table and self._passes < 0
+        if self._written or not stops:
+            with super().publishing(name, *details) as folder:
+                yield folder
+        if stops:
+            raise Stopped(name)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection that sees a folder's tables by name."""
     connection = duckdb.connect()
