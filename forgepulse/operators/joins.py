@@ -15,12 +15,12 @@ def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: st
     Spark broadcasts ``table`` if its measured size allows. Beyond that size, adaptive execution cuts an
     oversized partition of ``facts`` into pieces and copies the matching part of ``table`` to each. It
     does so only if the join has shuffles of its own, and not if it shares them with an aggregate on the
-    same key before or after it, which is just where hot keys occur. Joining on the key's hash as well
-    gives the join its own shuffles without changing its result.
+    same key before or after it, which is just where hot keys occur. One more join key, which is always
+    zero although the optimizer cannot tell, gives the join its own shuffles without changing its result.
     """
     key = _names(key)
-    left, right = (side.withColumn("_key_hash", F.hash(*key)) for side in (facts, table))
-    return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
+    zero = F.expr(f"pmod(hash({key[0]}), 1)")
+    return facts.withColumn("_zero", zero).join(table.withColumn("_zero", zero), [*key, "_zero"], how).drop("_zero")
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: str | Sequence[str]) -> DataFrame:

@@ -181,7 +181,7 @@ class Store:
             return self._scan(name, [file])
         if not table:
             raise LookupError(f"no table named {name!r}; has the job that writes it been run?")
-        return _conform(self.spark.range(0).limit(0).select(), table)
+        return _conform(self.spark.range(1).where("false").select(), table)
 
     def _scan(self, name: str, folders: list[Folder]) -> DataFrame:
         table = declaration(name)

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.columns import once
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import send_with_tasks, spread
 from forgepulse.sources.store import Source, Store, open_store
@@ -110,7 +111,8 @@ def rewritten(rows: DataFrame, name: str, rewrites: Iterable[Rewrite]) -> DataFr
     for pattern, replacement, sign in rewrites:
         replaced = F.regexp_replace(text, pattern, replacement)
         rows = rows.withColumn(name, F.when(text.contains(sign), replaced).otherwise(text) if sign else replaced)
-    return rows
+    # Each step mentions the text three times. Copied into a later filter, the chain would grow exponentially.
+    return rows.withColumn(name, once(text))
 
 
 def _as_plain_words(rows: DataFrame, name: str) -> DataFrame:

@@ -60,19 +60,12 @@ def cluster_repos(spark: SparkSession, source: Source, clusters: int = 4, seed:
     vocabulary = stage(corpus.vocabulary(corpus.terms()))
     vectors = stage(document_vectors(corpus, vocabulary))
     size = max(vocabulary.count(), 1)
-
-    def centres() -> np.ndarray:
-        if not corpus.training_count:
-            return np.zeros((1, size))
-        with cached(corpus.training_set(vectors, size)) as training:
-            fitted = KMeans(k=clusters, seed=seed, maxIter=1000, tol=1e-6).fit(training)
-            found = fitted.clusterCenters()
-            return np.array([centre for centre, members in zip(found, fitted.summary.clusterSizes) if members])
-
-    def plane() -> PrincipalAxes:
-        return PrincipalAxes.fit(vectors.where("in_training"), size, 2)
-
-    model = ClusterModel(vocabulary, *concurrently(spark, centres, plane))
+    centres, plane = concurrently(
+        spark,
+        lambda: _find_centres(corpus, vectors, size, clusters, seed),
+        lambda: PrincipalAxes.fit(vectors.where("in_training"), size, 2),
+    )
+    model = ClusterModel(vocabulary, centres, plane)
     model.save(store)
     return store.write("repo_clusters", model.assign(vectors))
 
@@ -82,6 +75,20 @@ def document_vectors(corpus: Corpus, vocabulary: DataFrame) -> DataFrame:
     return corpus.vectors(term_weights(corpus.terms(), vocabulary), "weight")
 
 
+def _find_centres(corpus: Corpus, vectors: DataFrame, size: int, clusters: int, seed: int) -> np.ndarray:
+    """Run k-means until the centres rest. With too few distinct training vectors, each is its own centre."""
+    distinct = vectors.where("in_training").select("indices", "values").distinct()
+    first = distinct.orderBy("indices", "values").limit(clusters + 1).toArrow().combine_chunks().to_batches()
+    if not first:
+        return np.zeros((1, size))
+    if len(first[0]) <= clusters:
+        return as_matrix(first[0]["indices"], first[0]["values"], size)
+    with cached(corpus.training_set(vectors, size)) as training:
+        fitted = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=1000, tol=1e-6).fit(training)
+        sizes = fitted.summary.clusterSizes
+    return np.array([centre for centre, members in zip(fitted.clusterCenters(), sizes) if members])
+
+
 def _nearest(centres: np.ndarray) -> Column:
     @F.arrow_udf("struct<cluster: int, distance: double>")
     def nearest(indices: pa.Array, values: pa.Array) -> pa.Array:

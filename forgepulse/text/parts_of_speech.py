@@ -41,20 +41,22 @@ TAG_LEXICON = {
     "WRB": "how when where why",
 }
 
-# The tag of any other ``word``, given the lexicon tag of the ``previous`` one. The first that applies counts.
-TAG_RULES = {
-    "CD": "word RLIKE '^[0-9]'",
-    "VB": "previous IN ('TO', 'MD')",
-    "RB": "word LIKE '%___ly'",
-    "VBG": "word LIKE '%___ing'",
-    "VBN": "word LIKE '%__ed' AND startswith(previous, 'VB')",
-    "VBD": "word LIKE '%__ed'",
-    "JJ": "word RLIKE '..(able|ful|ible|ical|ive|less|ous)$'",
-    "VBZ": "endswith(word, 's') AND previous IN ('PRP', 'RB', 'WDT', 'WP')",
-    "VBP": "previous = 'PRP'",
-    "NNS": "endswith(word, 's') AND NOT endswith(word, 'ss')",
-    "NN": "true",
-}
+# The tag of any other ``word``, given the word ``before`` it and that one's tag in the lexicon, ``previous``.
+# The first rule that applies counts.
+TAG_RULES = [
+    ("CD", "word RLIKE '^[0-9]'"),
+    ("VB", "previous IN ('TO', 'MD')"),
+    ("RB", "endswith(word, 'ly') AND length(word) > 4"),
+    ("VBG", "endswith(word, 'ing') AND length(word) > 5"),
+    ("VBN", "endswith(word, 'ed') AND length(word) > 3 AND startswith(previous, 'VB')"),
+    ("VBD", "endswith(word, 'ed') AND length(word) > 3"),
+    ("JJ", "length(word) > 5 AND right(word, 3) IN ('ble', 'cal', 'ful', 'ive', 'ous')"),
+    ("VB", 'before = "n\'t"'),
+    ("VBZ", "endswith(word, 's') AND previous IN ('PRP', 'RB', 'WDT', 'WP')"),
+    ("VBP", "previous = 'PRP'"),
+    ("NNS", "endswith(word, 's') AND NOT endswith(word, 'ss')"),
+    ("NN", "true"),
+]
 
 # Code, tags, links and mentions are no prose. A token is a word, a clitic, a number or a clause's end.
 _NO_PROSE = r"`[^`]*+`|<[^<>]*+>|https?://\S++|@\w++"
@@ -71,7 +73,7 @@ def part_of_speech_profile(
 
     messages = spread(discussion(open_store(spark, source), scope).select("repo_id", "msg_text"))
     tokens = F.regexp_extract_all(F.lower(F.regexp_replace("msg_text", _NO_PROSE, " ")), F.lit(_TOKEN))
-    by_rule = " ".join(f"WHEN {condition} THEN '{tag}'" for tag, condition in TAG_RULES.items())
+    by_rule = " ".join(f"WHEN {condition} THEN '{tag}'" for tag, condition in TAG_RULES)
     counts = (
         messages.select("repo_id", once(tokens).alias("tokens"))
         .selectExpr("repo_id", "inline(arrays_zip(tokens, array_prepend(tokens, '.'))) AS (word, before)")

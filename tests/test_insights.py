@@ -7,10 +7,9 @@ from forgepulse import Store
 from forgepulse.insights import merge_outlook
 from forgepulse.insights.anomalies import metric_anomalies
 from forgepulse.insights.bands import confidence_band_insights
-from forgepulse.insights.daily_metrics import METRICS
+from forgepulse.insights.daily_metrics import METRICS, daily_metric_matrix
 from forgepulse.insights.isolation import forest_scores
-from forgepulse.plain_sql import plain_sql
-from tests.support import assert_same_rows, at, commit, duck, land, repo, rows
+from tests.support import assert_same_rows, at, commit, land, repo, rows
 
 
 def burst(day, count, repo_id=1):
@@ -35,9 +34,12 @@ def test_a_value_between_two_crowds_is_easy_to_isolate():
     assert scores.argmin() == 0
 
 
-def test_classes_agree_with_working_through_each_series(spark, small):
+def test_classes_agree_with_working_through_each_series(spark, small, store_of):
+    counts = np.random.default_rng(9).poisson(6, 1000)
+    busy = [issue for n, count in enumerate(counts) for issue in burst(str(date(2022, 4, 7) + timedelta(n)), count)]
+    store = Store(spark, small, tables={"issues": store_of(issues=busy).read("issues")})
     expected = []
-    for repo_id, days in duck(small).sql(plain_sql("daily_metric_matrix")).order("day").df().groupby("repo_id"):
+    for repo_id, days in daily_metric_matrix(spark, store).orderBy("day").toPandas().groupby("repo_id"):
         for metric in METRICS:
             values = days[metric].to_numpy()
             if values[-14:].max() > 1:
@@ -51,7 +53,7 @@ def test_classes_agree_with_working_through_each_series(spark, small):
                     day = date(2022, 4, 7) + timedelta(i)
                     expected.append((repo_id, metric, day, values[i], change, scores[i], classes[i]))
     assert {row[-1] for row in expected} == {0, 1, 2}
-    assert_same_rows(metric_anomalies(spark, small), expected)
+    assert_same_rows(metric_anomalies(spark, store), expected)
 
 
 def test_insights_are_recorded_listed_and_expire(spark, store_of):

@@ -37,6 +37,12 @@ def test_lookup_splits_a_hot_key_between_two_aggregates_on_it(spark):
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lookup_matches_keys_of_different_widths_and_never_nulls(spark):
+    facts = spark.sql("VALUES (1), (2), (NULL) AS t(key)")
+    table = spark.sql("VALUES (1L, 'one'), (NULL, 'none') AS t(key, name)")
+    assert rows(lookup(facts, table, "key")) == [(None, None), (1, "one"), (2, None)]
+
+
 @pytest.mark.parametrize(("hot_rows", "hot_groups"), [(10**6, 100), (20, 100), (20, 1)])
 def test_running_values_are_the_same_whichever_groups_are_split(spark, monkeypatch, hot_rows, hot_groups):
     monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", hot_rows)
