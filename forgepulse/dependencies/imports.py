@@ -71,7 +71,7 @@ def imported_modules(code: str) -> list[str] | None:
     """The distinct dotted modules that Python code imports at any depth; None if it does not parse."""
     try:
         with warnings.catch_warnings(action="ignore"):
-            pending = list(ast.parse(code.removeprefix("﻿")).body)
+            pending = list(ast.parse(code.removeprefix("\ufeff")).body)
     except (SyntaxError, ValueError, RecursionError, MemoryError):
         return None
     modules = set()

@@ -74,9 +74,9 @@ def parse_structured_manifests(spark: SparkSession, source: Source, scope: Scope
 
 
 def manifest_files(files: DataFrame) -> DataFrame:
-    """The manifests with content among rows of ``repo_files``, with their ``file_name``."""
+    """The manifests among rows of ``repo_files``, with their ``file_name``."""
     named = files.withColumn("file_name", F.substring_index("file_path", "/", -1))
-    return named.where(F.col("file_name").isin(*MANIFEST_FILES)).where("content IS NOT NULL")
+    return named.where(F.col("file_name").isin(*MANIFEST_FILES))
 
 
 def declared_dependencies(manifests: DataFrame, *keep: str) -> DataFrame:
@@ -196,4 +196,4 @@ def _decode_files(file_names: pa.Array, contents: pa.Array) -> pa.Array:
 
 def _decoded(manifests: DataFrame, file_names: tuple[str, ...]) -> DataFrame:
     decoded = F.arrow_udf(_decode_files, _DECODED)("file_name", "content")
-    return manifests.where(F.col("file_name").isin(*file_names)).withColumn("decoded", decoded)
+    return manifests.where(F.col("file_name").isin(*file_names) & F.isnotnull("content")).withColumn("decoded", decoded)

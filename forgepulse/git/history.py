@@ -39,27 +39,29 @@ def git_history_sync(
     listed = stage(read_history(store.read("git_log", scope)))
     stored = store.read("commits").withColumnRenamed("cmt_commit_hash", "commit_hash")
     pulled = listed.select("repo_id").distinct()
-    stored_in_pulled = having_key(stored, pulled, "repo_id")
-    textless = listed.where("files IS NULL")
 
     fresh = file_rows(listed.where("files IS NOT NULL"), store.read("contributors"))
     synced = union_all(
         [
             lacking_key(stored, pulled, "repo_id"),
-            having_key(stored, textless, COMMIT),
+            having_key(stored, listed.where("files IS NULL"), COMMIT),
             _with_row_ids(fresh, stored, as_of),
         ]
     ).withColumnRenamed("commit_hash", "cmt_commit_hash")
     texts = listed.where("commit_message IS NOT NULL").select(*COMMIT, "commit_message")
-    commits, messages, _ = concurrently(
+    commits, messages, outcomes = concurrently(
         spark,
         lambda: store.write("commits", synced),
         lambda: store.write("commit_messages", upsert(store.read("commit_messages"), texts, COMMIT)),
-        lambda: store.write("unread_commits", lacking_key(textless.select(*COMMIT), stored_in_pulled, COMMIT)),
+        lambda: stage(_outcomes(listed, having_key(stored, pulled, "repo_id"))),
     )
     hashes = commits.selectExpr("repo_id", "cmt_commit_hash AS commit_hash").distinct()
-    store.write("commits_without_message", hashes.join(messages, list(COMMIT), "left_anti"))
-    return _outcomes(listed, stored_in_pulled)
+    concurrently(
+        spark,
+        lambda: store.write("commits_without_message", lacking_key(hashes, messages, COMMIT)),
+        lambda: store.write("unread_commits", outcomes.where("outcome = 'unread'").select(*COMMIT)),
+    )
+    return outcomes
 
 
 def read_history(git_log: DataFrame) -> DataFrame:

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import EPOCH, leading_day, moment
 from forgepulse.identity.addresses import ROLES, aliases, canonical_addresses, completed, with_canonical_address
-from forgepulse.operators.joins import having_key, lookup, union_all
+from forgepulse.operators.joins import having_key
 from forgepulse.operators.upsert import update
-from forgepulse.session import stage
+from forgepulse.session import spread, stage
 from forgepulse.sources.store import Source, Store, open_store
 
 UNKNOWN = "(Unknown)"
@@ -39,16 +40,17 @@ def affiliate_commits(spark: SparkSession, source: Source, clear: bool = False)
     # The flags go first: after the commits are written, a restart could not tell which rows were new.
     flag_groups_stale(store, commits if clear else commits.where("author_affiliation IS NULL"))
     if clear:
-        commits = with_employers(commits, aliases(store.read("contributors")), store.read("email_rules"))
+        commits = with_employers(spread(commits), aliases(store.read("contributors")), store.read("email_rules"))
     else:
-        commits = affiliated(store, commits)
+        commits = affiliated(store, spread(commits))
     return store.write("commits", commits).select("cmt_id", *_AFFILIATION_COLUMNS)
 
 
 def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime | None = None) -> DataFrame:
     """Redo address and employer of the commit rows whose alias changed, and return old and new values.
 
-    Aliases count as changed from ``since`` on, by default from where the previous run stopped.
+    Aliases count as changed from ``since`` on, by default from where the previous run stopped. Rows that no
+    run has affiliated yet are completed in the same write.
     """
     store = open_store(spark, source)
     commits, rules = store.read("commits"), store.read("email_rules")
@@ -59,7 +61,7 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
 
     roles = [f"'{role}', cmt_{role}_raw_email, cmt_{role}_date" for role in ROLES]
     people = commits.selectExpr("cmt_id", "repo_id", f"stack(2, {', '.join(roles)}) AS (role, raw, date)")
-    changes = having_key(people, all_aliases.where(is_changed).selectExpr("alias_email AS raw"), "raw")
+    changes = having_key(people, all_aliases.where(is_changed).selectExpr("alias_email AS raw").distinct(), "raw")
     spans = employment_spans(rules)
     for state, known in {"old": earlier_aliases, "new": all_aliases}.items():
         changes = with_canonical_address(changes, canonical_addresses(known), "raw", f"{state}_email")
@@ -67,7 +69,8 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
     changes = stage(changes)
 
     flag_groups_stale(store, changes)
-    merged = completed(store, commits, "author_affiliation", lambda rows: with_employers(rows, earlier_aliases, rules))
+    as_earlier = partial(with_employers, alias_rows=earlier_aliases, rules=rules)
+    merged = completed(store, spread(commits), "author_affiliation", as_earlier)
     for role in ROLES:
         new_values = changes.where(F.col("role") == role).selectExpr(
             "cmt_id", f"new_email AS {role}_email", f"new_affiliation AS {role}_affiliation"
@@ -115,7 +118,8 @@ def with_employer(rows: DataFrame, spans: DataFrame, email: str, date: str, name
     """Add the column ``name``: the employer of ``email`` on the day in the text column ``date``.
 
     This is an as-of join. As the spans do not overlap, each level is an equality join on the text that
-    matches at most one span, and needs neither a ranking nor a nested loop.
+    matches at most one span, and needs neither a ranking nor a nested loop. The rules are kept by hand, so
+    Spark finds them small enough to broadcast and the rows are not shuffled.
     """
     domain = f"if(contains({email}, '@'), substr({email}, instr({email}, '@') + 1), NULL)"
     rows = rows.withColumns(

@@ -53,11 +53,7 @@ def load_lab_activity(spark: SparkSession, source: Source) -> DataFrame:
     store = open_store(spark, source)
     payloads = store.read("payloads")
     merge_threads(store, payloads, LAB)
-    messages, events = concurrently(
-        spark,
-        lambda: merge_comments(store, lab_comments(payloads)),
-        lambda: merge_events(store, lab_events(payloads)),
-    )
+    messages, events = merge_activity(store, payloads, LAB)
 
     def report(merged: DataFrame, kind: str, src_id: str, content: str, time: str) -> DataFrame:
         return touched(merged).selectExpr(
@@ -76,6 +72,14 @@ def load_lab_activity(spark: SparkSession, source: Source) -> DataFrame:
     return notes.unionByName(report(events, "event", "event_src_id", "action", "created_at"))
 
 
+def merge_activity(store: Store, payloads: DataFrame, platform: int) -> list[DataFrame]:
+    """Merge a platform's comments and events, and return the two written tables."""
+    comments, events = {HUB: (hub_comments, hub_events), LAB: (lab_comments, lab_events)}[platform]
+    return concurrently(
+        store.spark, lambda: merge_comments(store, comments(payloads)), lambda: merge_events(store, events(payloads))
+    )
+
+
 def merge_comments(store: Store, comments: DataFrame) -> DataFrame:
     """Link comment items to the stored threads and merge them into ``messages``."""
     linked = link_to_threads(comments, stored_threads(store)).withColumn("msg_kind", F.col("thread_kind"))

@@ -7,21 +7,11 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import utc_time
 from forgepulse.functions.keys import contributor_key
-from forgepulse.ingest.merging import IS_NEW, apply_deliveries, first_in_page, merge_items, quarantine
+from forgepulse.ingest.merging import IS_NEW, apply_deliveries, first_in_page, load_sound_items, merge_items
 from forgepulse.operators.joins import lookup
 from forgepulse.operators.ranking import with_overall_position
-from forgepulse.session import cached
 from forgepulse.settings import HUB, LAB
-from forgepulse.sources.pages import (
-    HUB_USER,
-    LAB_USER,
-    ORIGIN,
-    accepted,
-    page_items,
-    parse_pages,
-    read_items,
-    reject,
-)
+from forgepulse.sources.pages import HUB_USER, LAB_USER, ORIGIN, accepted, page_items, parse_pages, read_items, reject
 from forgepulse.sources.store import Source, Store, open_store
 
 # The kinds of page whose items embed accounts.
@@ -70,15 +60,14 @@ def contributors_to_refresh(spark: SparkSession, source: Source) -> DataFrame:
 
 def merge_contributors(store: Store, payloads: DataFrame) -> DataFrame:
     """Merge the accounts seen in the pages. If one page disagrees with itself, its smallest value counts."""
-    with cached(embedded_accounts(payloads)) as accounts:
-        quarantine(store, "contributors", accounts)
-        per_page = (
-            accepted(accounts)
-            .groupBy("cntrb_id", "payload_id", "kind", "fetched_at")
-            .agg(F.min("cntrb_login").alias("cntrb_login"), F.min("cntrb_type").alias("cntrb_type"))
+
+    def merge(accounts: DataFrame) -> DataFrame:
+        per_page = accounts.groupBy("cntrb_id", "payload_id", "kind", "fetched_at").agg(
+            F.min("cntrb_login").alias("cntrb_login"), F.min("cntrb_type").alias("cntrb_type")
         )
-        merged = apply_deliveries(store.read("contributors"), "contributors", per_page)
-        return store.write("contributors", merged)
+        return store.write("contributors", apply_deliveries(store.read("contributors"), "contributors", per_page))
+
+    return load_sound_items(store, "contributors", embedded_accounts(payloads), merge)
 
 
 def embedded_accounts(payloads: DataFrame) -> DataFrame:

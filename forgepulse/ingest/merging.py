@@ -7,14 +7,14 @@ latest non-null value, the stored row being oldest. Replaying pages therefore ch
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.ranking import first_per_key
 from forgepulse.operators.upsert import latest_values, replace_rows, upsert
-from forgepulse.session import cached
+from forgepulse.session import concurrently, stage
 from forgepulse.settings import VERSION
 from forgepulse.sources.pages import ORIGIN, PAGE_ORDER, accepted
 from forgepulse.sources.schemas import TABLES
@@ -34,6 +34,15 @@ def quarantine(store: Store, table: str, items: DataFrame) -> DataFrame:
     return store.write(name, replace_rows(store.read(name), rejects(items), items.select("payload_id")))
 
 
+def load_sound_items(store: Store, table: str, items: DataFrame, load: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Quarantine the items with a problem, pass the others to ``load``, and return its result.
+
+    The items are staged, so pages are parsed once and the load is planned with the true size of the batch.
+    """
+    items = stage(items)
+    return concurrently(store.spark, lambda: load(accepted(items)), lambda: quarantine(store, table, items))[0]
+
+
 def first_in_page(items: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first item of each key in each page."""
     return first_per_key(items, ["payload_id", *key], ["position"]).drop("position")
@@ -67,11 +76,11 @@ def merge_items(
     The result has the ``change`` column of :func:`upsert`. ``stored`` stands in for the table's rows.
     """
     stored = store.read(table) if stored is None else stored
-    with cached(items):
-        # Writing the rejects first fills the cache, so the merge is planned with the batch's true size.
-        quarantine(store, table, items)
-        deliveries = first_in_page(accepted(items), TABLES[table].key)
-        return store.write(table, apply_deliveries(stored, table, deliveries, whole))
+
+    def merge(sound: DataFrame) -> DataFrame:
+        return store.write(table, apply_deliveries(stored, table, first_in_page(sound, TABLES[table].key), whole))
+
+    return load_sound_items(store, table, items, merge)
 
 
 def touched(merged: DataFrame) -> DataFrame:

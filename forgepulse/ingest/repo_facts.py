@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import hour_number, utc_time
 from forgepulse.functions.strings import non_empty, without_nul
-from forgepulse.ingest.merging import merge_items, quarantine, stamped
+from forgepulse.ingest.merging import load_sound_items, merge_items, quarantine, stamped
 from forgepulse.operators.joins import lacking_key, lookup, union_all
 from forgepulse.operators.ranking import first_per_key, with_running
 from forgepulse.operators.upsert import update, with_new_ids
 from forgepulse.scope import EVERYTHING, Scope
-from forgepulse.session import cached, concurrently, stage
+from forgepulse.session import concurrently, stage
 from forgepulse.sources.pages import (
     ORIGIN,
     PAGE_KINDS,
@@ -61,12 +61,13 @@ def load_releases(spark: SparkSession, source: Source) -> DataFrame:
     A release is never updated: its first delivery wins whole.
     """
     store = open_store(spark, source)
-    with cached(release_items(store.read("payloads"))) as items:
-        quarantine(store, "releases", items)
-        first = first_per_key(accepted(items), ["release_id"], [*PAGE_ORDER, "position"])
+
+    def append_unknown(items: DataFrame) -> DataFrame:
+        first = first_per_key(items, ["release_id"], [*PAGE_ORDER, "position"])
         unknown = lacking_key(first, store.read("releases"), "release_id")
-        store.append("releases", stamped(unknown, "releases").drop("payload_id", "position"))
+        return store.append("releases", stamped(unknown, "releases").drop("payload_id", "position"))
 
+    load_sound_items(store, "releases", release_items(store.read("payloads")), append_unknown)
     releases = store.read("releases").select(
         "release_id", "repo_id", "tag_only", "tag_name", "author", "created_at", "published_at"
     )
@@ -174,10 +175,12 @@ def load_badges(spark: SparkSession, source: Source) -> DataFrame:
     pages = _whole_pages(store.read("payloads"), "badge").selectExpr(
         *ORIGIN, "repo_id", "if(size(doc) > 0, body, NULL) AS document"
     )
-    with cached(pages):
-        quarantine(store, "badges", pages)
-        documents = stamped(accepted(pages).where("document IS NOT NULL"), "badges").drop("position")
-        store.append("badges", lacking_key(documents, store.read("badges"), "payload_id"))
+
+    def append_unseen(good: DataFrame) -> DataFrame:
+        documents = stamped(good.where("document IS NOT NULL"), "badges").drop("position")
+        return store.append("badges", lacking_key(documents, store.read("badges"), "payload_id"))
+
+    load_sound_items(store, "badges", pages, append_unseen)
     return current_badges(spark, store)
 
 

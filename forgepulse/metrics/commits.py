@@ -52,9 +52,11 @@ def code_change_series(
     def per_period(rows: DataFrame, *distinct: str) -> GroupedData:
         return rows.select("*", each_period("day", periods)).groupBy(*PERIOD_KEY, *distinct)
 
-    changes = per_period(_by_author_day(whole_commits(commits, "cmt_author_date"), scope), "cmt_commit_hash")
+    changes = _by_author_day(whole_commits(commits, "cmt_author_date"), scope).withColumnsRenamed(
+        {"cmt_added": "added", "cmt_removed": "removed"}
+    )
     counted = [
-        changes.agg(F.lit(1).alias("commits"), F.sum("cmt_added").alias("added"), F.sum("cmt_removed").alias("removed")),
+        per_period(changes, "cmt_commit_hash").agg(F.lit(1).alias("commits"), *sums("added", "removed")),
         per_period(authors, "cmt_author_name", "email").agg(F.lit(1).alias("committers")),
         per_period(first_days(authors, "email", "day", scope)).agg(F.count("*").alias("new_authors")),
     ]

@@ -16,7 +16,8 @@ from forgepulse.git.history import git_history_sync
 from forgepulse.identity.addresses import link_commits_to_contributors
 from forgepulse.identity.affiliation import UNKNOWN, affiliate_commits, reapply_changed_aliases
 from forgepulse.identity.resolution import resolve_commit_authors
-from forgepulse.ingest import activity, pull_request_details
+from forgepulse.ingest import pull_request_details
+from forgepulse.ingest.activity import merge_activity
 from forgepulse.ingest.contributors import merge_contributors
 from forgepulse.ingest.threads import merge_threads
 from forgepulse.metrics.issues import with_closers
@@ -24,12 +25,15 @@ from forgepulse.operators.joins import left_join_all, lookup
 from forgepulse.operators.upsert import update
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, stage
-from forgepulse.settings import AS_OF, HUB, OVERLAP_DAYS
+from forgepulse.settings import AS_OF, HUB, LAB, OVERLAP_DAYS
 from forgepulse.sources.pages import pages_of, parse_pages
 from forgepulse.sources.store import Source, Store, open_store
 from forgepulse.views import commit_summaries
 
-CORE_KINDS = ("issues", "pulls", "events", "comments")
+CORE_KINDS = {
+    HUB: ("issues", "pulls", "events", "comments"),
+    LAB: ("lab_issues", "lab_merge_requests", "lab_events", "lab_notes"),
+}
 SECONDARY_KINDS = ("reviews", "review_comments", "pull_commits", "pull_files", "lab_commits", "lab_changes")
 
 
@@ -41,31 +45,12 @@ def core_collection_run(
     Returns what each repository holds afterwards, and its bad pages. Unless ``full``, only the pages from
     two days before a repository's last collection on are read.
     """
-    store = open_store(spark, source)
-    repos = store.read("repos", scope).where(F.col("platform_id") == HUB)
-    pages = due_pages(store, scope, CORE_KINDS, None if full else "core_last_collected")
+    return _collect_core(open_store(spark, source), HUB, scope, full)
 
-    (issues, pull_requests), _ = concurrently(
-        spark, lambda: merge_threads(store, pages, HUB), lambda: merge_contributors(store, pages)
-    )
-    events, messages = concurrently(
-        spark,
-        lambda: activity.merge_events(store, activity.hub_events(pages)),
-        lambda: activity.merge_comments(store, activity.hub_comments(pages)),
-    )
-    held = {
-        "issues": issues.where("pull_request IS NULL"),
-        "pull_requests": pull_requests,
-        "events": events,
-        "messages": messages,
-    }
-    report, _ = concurrently(
-        spark,
-        lambda: stage(_report(repos, "core", pages, CORE_KINDS, held)),
-        lambda: store.write("issues", with_closers(store.read("issues"), events)),
-    )
-    _record_status(store, "core", report, "issues + pull_requests AS issue_pr_sum")
-    return report.drop("was_collected")
+
+def lab_collection_run(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, full: bool = True) -> DataFrame:
+    """Run the core collection for the lab: issues and merge requests, notes and events, closers and status."""
+    return _collect_core(open_store(spark, source), LAB, scope, full)
 
 
 def secondary_collection_run(
@@ -140,6 +125,28 @@ def due_pages(store: Store, scope: Scope, kinds: tuple[str, ...], last_collected
     return lookup(pages, marks, "repo_id").where("since IS NULL OR fetched_at >= since").drop("since")
 
 
+def _collect_core(store: Store, platform: int, scope: Scope, full: bool) -> DataFrame:
+    repos = store.read("repos", scope).where(F.col("platform_id") == platform)
+    pages = due_pages(store, scope, CORE_KINDS[platform], None if full else "core_last_collected")
+    (issues, pull_requests), _ = concurrently(
+        store.spark, lambda: merge_threads(store, pages, platform), lambda: merge_contributors(store, pages)
+    )
+    messages, events = merge_activity(store, pages, platform)
+    held = {
+        "issues": issues.where("pull_request IS NULL"),
+        "pull_requests": pull_requests,
+        "events": events,
+        "messages": messages,
+    }
+    report, _ = concurrently(
+        store.spark,
+        lambda: stage(_report(repos, "core", pages, CORE_KINDS[platform], held)),
+        lambda: store.write("issues", with_closers(store.read("issues"), events)),
+    )
+    _record_status(store, "core", report, "issues + pull_requests AS issue_pr_sum")
+    return report.drop("was_collected")
+
+
 def _report(
     repos: DataFrame, phase: str, pages: DataFrame, kinds: tuple[str, ...], held: dict[str, DataFrame]
 ) -> DataFrame:

@@ -48,7 +48,7 @@ def message_insights_run(spark: SparkSession, source: Source) -> DataFrame:
 def score_new_messages(store: Store) -> None:
     """Append sentiment and novelty to ``message_scores`` for the messages that are not in it yet.
 
-    A new message is judged against the errors of all its repository's messages. Earlier verdicts stay.
+    A new message is compared with the errors of all its repository's messages. Earlier verdicts stay.
     """
     scored = store.read("message_scores")
     messages = spread(discussion(store).select("msg_id", "repo_id", "msg_timestamp", "msg_text"))

@@ -97,8 +97,8 @@ def _outcomes(records: DataFrame, key: str, stored: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("payload_id", "position")).alias("first_claim"))
         )
         outcome = "coalesce(fault, if(first_claim = struct(payload_id, position), 'added', 'known'))"
-        judged = lookup(records, lacking_key(claims, stored, key), key).withColumn("outcome", F.expr(outcome))
-        return stage(judged.drop("first_claim"))
+        decided = lookup(records, lacking_key(claims, stored, key), key).withColumn("outcome", F.expr(outcome))
+        return stage(decided.drop("first_claim"))
 
 
 def _publish(store: Store, table: str, rows: DataFrame, outcomes: DataFrame) -> None:

@@ -1,7 +1,7 @@
-"""Streams that judge each row against the newest time its key had reached in earlier fetches.
+"""Streams that compare each row with the newest time its key had reached in earlier fetches.
 
 "Earlier" goes by the recorded time of the fetch and not by arrival. A fetch that arrives late can thus
-change the verdict on rows seen before it, so each batch judges the keys it touches again.
+change the verdict on rows seen before it, so each batch goes over the keys it touches again.
 """
 
 from __future__ import annotations

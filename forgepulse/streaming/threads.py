@@ -68,7 +68,7 @@ def stream_events_to_threads(
 ) -> DataFrame:
     """Match streamed events to their threads, which may land later, and return each event's ``outcome``.
 
-    ``event_matches`` is kept current batch by batch: an event is judged again when an earlier delivery of
+    ``event_matches`` is kept current batch by batch: an event is matched again when an earlier delivery of
     it arrives or its thread lands. Each run ends by splitting it into ``matched_events`` and
     ``unmatched_events``.
     """
@@ -80,7 +80,7 @@ def stream_events_to_threads(
         )
         with cached(events), cached(_landings(pages)) as landings:
             fold_into(store, "thread_landings", landings, _earliest_landing, label)
-            store.patch("event_matches", _judged(store, _to_judge(store, events, landings)), label)
+            store.patch("event_matches", _with_outcomes(store, _affected_events(store, events, landings)), label)
 
     pages = pages_of(store.stream("payloads", files_per_batch), "events", "issues", "pulls")
     drain(store, "event_matches", pages, match)
@@ -105,7 +105,7 @@ def _earliest_landing(landings: DataFrame) -> DataFrame:
     return landings.groupBy(*THREAD).agg(F.min("landed_at").alias("landed_at"))
 
 
-def _to_judge(store: Store, events: DataFrame, landings: DataFrame) -> DataFrame:
+def _affected_events(store: Store, events: DataFrame, landings: DataFrame) -> DataFrame:
     """The first delivery of each event that this batch delivered, or whose thread it delivered."""
     key = TABLES["event_matches"].key
     earlier = store.read("event_matches").select(*events.columns)
@@ -117,7 +117,7 @@ def _to_judge(store: Store, events: DataFrame, landings: DataFrame) -> DataFrame
     return first_per_key(union_all(deliveries), key, ["seen_at", "payload_id", "position"])
 
 
-def _judged(store: Store, events: DataFrame) -> DataFrame:
+def _with_outcomes(store: Store, events: DataFrame) -> DataFrame:
     known = lookup(lookup(events, stored_threads(store), THREAD), store.read("thread_landings"), THREAD)
     outcome = f"""CASE WHEN thread_number IS NULL THEN 'unmappable'
         WHEN coalesce(issue_id, pull_request_id) IS NOT NULL THEN 'stored'

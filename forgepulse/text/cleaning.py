@@ -109,9 +109,12 @@ def rewritten(rows: DataFrame, name: str, rewrites: Iterable[Rewrite]) -> DataFr
     """Apply rewrites to a text column, one after the other."""
     text = F.col(name)
     for pattern, replacement, sign in rewrites:
-        replaced = F.regexp_replace(text, pattern, replacement)
-        rows = rows.withColumn(name, F.when(text.contains(sign), replaced).otherwise(text) if sign else replaced)
-    # Each step mentions the text three times. Copied into a later filter, the chain would grow exponentially.
+        if sign:
+            rows, text = rows.withColumn(name, text), F.col(name)
+            text = F.when(text.contains(sign), F.regexp_replace(text, pattern, replacement)).otherwise(text)
+        else:
+            text = F.regexp_replace(text, pattern, replacement)
+    # A step with a sign mentions the text three times. Copied into a later filter, a chain of them would explode.
     return rows.withColumn(name, once(text))
 
 

@@ -12,7 +12,7 @@ from forgepulse.functions.dates import hour_number
 from forgepulse.functions.strings import ascii_words, strip
 from forgepulse.operators.ranking import with_running
 from forgepulse.scope import EVERYTHING, Scope
-from forgepulse.session import stage
+from forgepulse.session import spread, stage
 from forgepulse.sources.store import Source, open_store
 from forgepulse.text.classifier import is_withheld, train_classifier
 from forgepulse.text.cleaning import Rewrite, discussion, rewritten
@@ -58,7 +58,7 @@ def emotion_counts(
     """Per message, how often it uses the words of each emotion of the lexicon, in any case."""
     lexicon = {emotion: [word.lower() for word in words] for emotion, words in lexicon.items()}
     listed = sorted({word for words in lexicon.values() for word in words})
-    messages = open_store(spark, source).read("messages", scope)
+    messages = spread(open_store(spark, source).read("messages", scope).select("msg_id", "msg_text"))
     hits = messages.select("msg_id", once(F.filter(ascii_words("msg_text"), lambda w: w.isin(listed))).alias("hits"))
 
     def count(words: list[str]) -> Column:

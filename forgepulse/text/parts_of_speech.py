@@ -1,7 +1,7 @@
 """The grammatical make-up of each repository's discussions, in Penn Treebank tags.
 
 The tagger is rule based, in the manner of a transformation tagger's first pass: function words come from a
-lexicon, other words are judged by their ending and by the word before them, and what remains is a noun.
+lexicon, other words are tagged by their ending and by the word before them, and what remains is a noun.
 That is too coarse for parsing a sentence, but errors largely even out in shares over whole discussions.
 """
 

@@ -18,7 +18,7 @@ from forgepulse.identity.affiliation import UNKNOWN, affiliated
 from forgepulse.operators.joins import having_key, lookup, union_all
 from forgepulse.operators.upsert import replace_rows, update
 from forgepulse.scope import EVERYTHING, Scope
-from forgepulse.session import concurrently, stage
+from forgepulse.session import concurrently, spread, stage
 from forgepulse.sources.store import Source, Store, open_store
 
 # A day's period within its calendar year. Weeks have their ISO number, so the first days of January can
@@ -36,7 +36,7 @@ def repo_commit_summaries(
     ``date_role`` says whose date places a commit, and ``attribution`` who is credited with it.
     """
     store = open_store(spark, source)
-    rows = stage(_reported(store, store.read("commits"), store.read("repos"), date_role, attribution))
+    rows = stage(_reported(store, spread(store.read("commits")), store.read("repos"), date_role, attribution))
 
     def write(grain: str) -> DataFrame:
         return store.write(f"repo_summaries/{grain}", summarise(rows, "repo_id", grain))
@@ -60,7 +60,7 @@ def rebuild_stale_group_summaries(
     repos = store.read("repos")
     stale = (repos if all_groups else repos.where("rg_recache = 1")).select("repo_group_id").distinct()
     members = having_key(repos, stale, "repo_group_id")
-    commits = having_key(store.read("commits"), members, "repo_id")
+    commits = having_key(spread(store.read("commits")), members, "repo_id")
     rows = stage(_reported(store, commits, members, date_role, attribution))
 
     def write(grain: str) -> DataFrame:

@@ -162,7 +162,7 @@ def test_resolved_versions_of_the_test_repositories(spark, small, dated_dependen
 def test_libyears_of_the_test_repositories(spark, small, dated_dependencies):
     nearest = duck(small).sql(
         f"""SELECT first(file_id ORDER BY len(split(file_path, '/')), file_id) FROM ({plain_sql("latest_scan")})
-        WHERE content IS NOT NULL GROUP BY repo_id, split(file_path, '/')[-1]"""
+        GROUP BY repo_id, split(file_path, '/')[-1]"""
     )
     current_files, expected = {file_id for (file_id,) in nearest.fetchall()}, {}
     for d in sorted(dated_dependencies, key=lambda d: (d["file_id"], d["requirement"], d["dep_type"])):

@@ -20,7 +20,7 @@ def records(store, name):
 @pytest.fixture
 def threads(store_of):
     # Comment texts with awkward characters, made up for the test.
-    texts = ['a "quote"\r\n', "\0   🎉", None, "", "\\"]
+    texts = ['a "quote"\r\n', "\0 \u2028 🎉", None, "", "\\"]
     return store_of(
         issues=[{"issue_id": n, "repo_id": 1, "updated_at": at(f"2024-0{n}-01")} for n in (1, 2)],
         pull_requests=[{"pull_request_id": 1, "repo_id": 1, "reviews": [{"cntrb_id": "z"}, None, {"cntrb_id": "a"}]}],

@@ -52,7 +52,8 @@ def test_commits_without_files_and_repeated_listings(spark, store_of):
 
 def test_every_plus_and_minus_line_of_the_test_histories_is_accounted_for(spark, small):
     expected = []
-    for repo_id, commit_hash, text in duck(small).sql("SELECT DISTINCT repo_id, commit_hash, log_text FROM git_log").fetchall():
+    history = duck(small).sql("SELECT DISTINCT repo_id, commit_hash, log_text FROM git_log")
+    for repo_id, commit_hash, text in history.fetchall():
         if text is not None:
             lines = [line for line in text.split("\n") if not line.startswith(("--- a/", "+++ b/"))]
             signs = Counter(line[:1] if line.strip() != "+" or line[0] != "+" else "blank" for line in lines)
@@ -96,7 +97,7 @@ def test_sync_gives_every_outcome_and_leaves_other_repositories(spark, store_of)
         ("new", "added", 1),
     ]
     stored = rows(store.read("commits"), "cmt_commit_hash", "least(cmt_id, 6)", "cmt_author_date")
-    assert stored == [(name, number, "2024-03-05") for name, number in {"h1": 1, "h2": 6, "h4": 4, "h5": 5, "new": 6}.items()]
+    assert stored == [(*row, "2024-03-05") for row in [("h1", 1), ("h2", 6), ("h4", 4), ("h5", 5), ("new", 6)]]
     assert rows(store.read("commit_messages")) == [(1, "h2", "redone")]
     assert rows(store.read("unread_commits")) == [(1, "lost")]
     assert rows(store.read("commits_without_message"), "commit_hash") == [("h1",), ("h4",), ("h5",), ("new",)]

@@ -89,8 +89,8 @@ def test_contributors_never_fetched_are_refreshed_first(spark, store_of):
         contributors=[{"cntrb_id": key_of(user), "cntrb_login": f"user{user}"} for user in (1, 2)],
         payloads=[page(1, "user_events", [event], subject=key_of(1), repo_id=None)],
     )
-    queue = contributors.contributors_to_refresh(spark, store)
-    assert rows(queue, "position", "cntrb_login", "newest_event") == [(1, "user2", None), (2, "user1", at("2024-12-30"))]
+    queue = rows(contributors.contributors_to_refresh(spark, store), "position", "cntrb_login", "newest_event")
+    assert queue == [(1, "user2", None), (2, "user1", at("2024-12-30"))]
 
 
 def test_views_see_loaded_reviews_and_commits_beside_nested_ones(spark, store_of):

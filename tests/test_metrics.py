@@ -41,7 +41,8 @@ def test_a_metric_of_a_group_is_its_part_of_the_whole(spark, small, loaded, toge
 def test_a_window_includes_both_ends(spark, store_of):
     times = ["2023-09-30 23:59:59", "2023-10-01", "2023-11-01", "2023-11-01 00:00:01"]
     store = store_of(issues=[{"issue_id": n, "repo_id": 1, "created_at": at(time)} for n, time in enumerate(times)])
-    opened = catalog.serve_metric(spark, store, "issues_new", Scope([1], begin="2023-10", end="2023-11"), period="month")
+    window = Scope([1], begin="2023-10", end="2023-11")
+    opened = catalog.serve_metric(spark, store, "issues_new", window, period="month")
     assert rows(opened) == [(1, date(2023, 10, 1), 1), (1, date(2023, 11, 1), 1)]
 
 
@@ -93,10 +94,10 @@ def test_annual_totals_take_the_periods_that_the_window_touches(spark, store_of)
 
 def test_equal_response_times_are_no_outliers(spark, store_of):
     closed = {"pr_created_at": at("2024-01-01"), "pr_closed_at": at("2024-06-01")}
-    answers = {n: "2024-01-01 02:24:00.1" for n in range(40)} | {39: "2024-05-01"}
+    answers = {n: at("2024-01-01 02:24:00.1") for n in range(40)} | {39: at("2024-05-01")}
     store = store_of(
         pull_requests=[{"pull_request_id": n, "repo_id": n // 20, **closed} for n in answers],
-        messages=[{"pull_request_id": n, "msg_kind": "pull_request", "msg_timestamp": at(t)} for n, t in answers.items()],
+        messages=[{"pull_request_id": n, "msg_kind": "pull_request", "msg_timestamp": t} for n, t in answers.items()],
     )
     report = pull_requests.pull_request_first_response_report(spark, store)
     assert rows(report.where("is_outlier"), "pull_request_id") == [(39,)]

@@ -6,7 +6,6 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 from pyspark.ml.clustering import LocalLDAModel
 
 from forgepulse import Store
@@ -37,7 +36,7 @@ def clean_step_by_step(text):
 
 
 def test_cleaning_agrees_with_doing_each_step_in_python(spark, small, store_of):
-    pieces = [*"<>`@ \t\r\n(.-'1Aé①ﬁ＠ \xa0", "<strong>", "</strong>", "http", "HTTP", "lg", "tm", "x" * 15, "🎉"]
+    pieces = [*"<>`@ \t\r\n(.-'1Aé①ﬁ＠\u2028\xa0", "<strong>", "</strong>", "http", "HTTP", "lg", "tm", "x" * 15, "🎉"]
     chance = np.random.default_rng(5)
     texts = [None, "", *("".join(chance.choice(pieces, 14)) for _ in range(3000))]
     texts += [text for (text,) in duck(small).sql("SELECT msg_text FROM messages").fetchall()]
