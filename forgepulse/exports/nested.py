@@ -45,13 +45,11 @@ def export_nested_threads(
         kind, thread_id = after
         same_kind = (F.col("thread_kind") == kind) & (F.col("thread_id") > thread_id)
         threads = threads.where((F.col("thread_kind") > kind) | same_kind)
-    records = lookup(_message_parts(store), threads, _THREAD, "right").selectExpr(
-        *threads.columns, "coalesce(part, 0) AS part", "coalesce(messages, array()) AS messages"
-    )
+    records = lookup(_message_parts(store, threads), threads, _THREAD, "inner")
     outline = ["repo_id", "thread_number", "created_at", "labels", "people"]
     parts = "sort_array(collect_list(struct(part, messages.msg_id AS ids)))"
     return (
-        write_records(store, "threads", records)
+        write_records(store, "threads", records.select(*threads.columns, "part", "messages"))
         .groupBy(*_THREAD, *outline)
         .agg(F.expr(f"flatten({parts}.ids) AS message_ids"))
         .withColumnRenamed("created_at", "created_iso")
@@ -128,8 +126,8 @@ def _threads(store: Store, scope: Scope) -> DataFrame:
     return union_all([issues, pull_requests]).withColumns(lists)
 
 
-def _message_parts(store: Store) -> DataFrame:
-    """Each thread's messages in order of time, in lists of at most ``PART_SIZE``."""
+def _message_parts(store: Store, threads: DataFrame) -> DataFrame:
+    """Each thread's messages in order of time, in lists of at most ``PART_SIZE``. Part 0 may be empty."""
     owners = "stack(2, 'issue', issue_id, 'pull_request', pull_request_id) AS (thread_kind, thread_id)"
     messages = store.read("messages").selectExpr(
         owners, "msg_id", "msg_kind", "cntrb_id", "msg_timestamp", "msg_text"
@@ -143,6 +141,9 @@ def _message_parts(store: Store) -> DataFrame:
     )
     created = iso_millis("msg_timestamp").alias("created_at")
     message = F.struct("position", "msg_id", "msg_kind", "cntrb_id", created, "msg_text")
-    return numbered.groupBy(*_THREAD, F.expr(f"(position - 1) DIV {PART_SIZE} AS part")).agg(
-        F.sort_array(F.collect_list(message)).alias("messages")
+    placed = numbered.select(*_THREAD, F.expr(f"(position - 1) DIV {PART_SIZE} AS part"), message.alias("message"))
+    return (
+        union_all([placed, threads.selectExpr(*_THREAD, "0L AS part")])
+        .groupBy(*_THREAD, "part")
+        .agg(F.sort_array(F.collect_list("message")).alias("messages"))
     )

@@ -17,6 +17,8 @@ def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: st
     does so only if the join has shuffles of its own, and not if it shares them with an aggregate on the
     same key before or after it, which is just where hot keys occur. One more join key, which is always
     zero although the optimizer cannot tell, gives the join its own shuffles without changing its result.
+
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``; the other kinds cannot be split.
     """
     key = _names(key)
     zero = F.expr(f"pmod(hash({key[0]}), 1)")
@@ -33,6 +35,16 @@ def lacking_key(rows: DataFrame, others: DataFrame, key: str | Sequence[str]) ->
     return lookup(rows, others.select(_names(key)), key, "left_anti")
 
 
+def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """Each parent once per child, or once with nulls if it has none.
+
+    This is a left join, but Spark never splits the optional side of one, and here that is the side on which
+    a key can be hot. It is therefore taken apart into the matches and the childless parents.
+    """
+    childless = lacking_key(parents, children.select(key).distinct(), key).select(*parents.columns)
+    return union_all([childless, lookup(children, parents, key, "inner")])
+
+
 def left_join_all(rows: DataFrame, key: str, *tables: DataFrame) -> DataFrame:
     """Widen rows that are unique per key with tables that are too. All share one partitioning."""
     return reduce(lambda wide, table: wide.join(table, key, "left"), tables, rows)

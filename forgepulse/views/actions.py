@@ -30,8 +30,9 @@ def contributor_actions(spark: SparkSession, source: Source, scope: Scope = EVER
     Undated actions rank first, and actions by nobody known rank together as one contributor.
     """
     store = open_store(spark, source)
+    tracked = lookup(all_actions(store, scope), store.read("repos").select("repo_id"), "repo_id", "inner")
     ranked = with_running(
-        stage(all_actions(store, scope)),
+        stage(tracked),
         ["repo_id", "cntrb_id"],
         [F.desc_nulls_first("created_at"), "action"],
         band=-hour_number("created_at"),
@@ -72,7 +73,7 @@ def first_contributions(
 
 
 def all_actions(store: Store, scope: Scope = EVERYTHING) -> DataFrame:
-    """Commits, reviews, comments and the opening and closing of threads, in tracked repositories."""
+    """Commits, reviews, comments and the opening and closing of threads, as actions."""
     commits = linked_commits(store, scope).selectExpr(
         "repo_id", "cntrb_id", "'commit' AS action", "cmt_author_timestamp AS created_at", "cmt_commit_hash"
     )
@@ -87,7 +88,7 @@ def all_actions(store: Store, scope: Scope = EVERYTHING) -> DataFrame:
         .where("action IN ('merged', 'closed')")
         .selectExpr("pull_request_id", "cntrb_id", "'pull_request_' || action AS action", "created_at")
     )
-    actions = union_all(
+    return union_all(
         [
             commits.distinct().drop("cmt_commit_hash"),
             issues_opened(store, scope),
@@ -97,7 +98,6 @@ def all_actions(store: Store, scope: Scope = EVERYTHING) -> DataFrame:
             reviews.where("action IS NOT NULL"),
         ]
     )
-    return having_key(actions, store.read("repos", scope), "repo_id")
 
 
 def issues_opened(store: Store, scope: Scope) -> DataFrame:

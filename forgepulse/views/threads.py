@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import hours_between
 from forgepulse.ingest.pull_request_details import fetched_hashes
-from forgepulse.operators.joins import left_join_all, lookup
+from forgepulse.operators.joins import left_join_all, lookup, with_children
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.sources.store import Source, Store, open_store
 
@@ -53,8 +53,7 @@ def thread_assignments(spark: SparkSession, source: Source, scope: Scope = EVERY
             "action AS assignment_action",
             "cntrb_id AS assignee",
         )
-        joined = lookup(changes, threads, "thread_id", "right")
-        return joined.select(F.lit(kind).alias("thread_kind"), *threads.columns, *changes.columns[1:])
+        return with_children(threads, changes, "thread_id").select(F.lit(kind).alias("thread_kind"), "*")
 
     return history("issue", "issues", "").unionByName(history("pull_request", "pull_requests", "pr_"))
 
@@ -71,8 +70,7 @@ def pull_request_responses(spark: SparkSession, source: Source, scope: Scope = E
         .selectExpr("pull_request_id", "msg_timestamp", "cntrb_id AS msg_cntrb_id")
         .distinct()
     )
-    joined = lookup(responses, pull_requests, "pull_request_id", "right")
-    return joined.select(*pull_requests.columns, "msg_timestamp", "msg_cntrb_id")
+    return with_children(pull_requests, responses, "pull_request_id")
 
 
 def pull_request_response_times(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:

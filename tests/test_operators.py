@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators import ranking
 from forgepulse.operators.components import connected_components
-from forgepulse.operators.joins import lookup
+from forgepulse.operators.joins import lookup, with_children
 from forgepulse.operators.paging import page_after
 from forgepulse.operators.principal_axes import PrincipalAxes
 from forgepulse.operators.thresholds import otsu_thresholds
@@ -20,7 +20,8 @@ def frame(spark, names, values):
     return spark.createDataFrame(pa.table(dict(zip(names.split(), map(list, zip(*values))))))
 
 
-def test_lookup_splits_a_hot_key_between_two_aggregates_on_it(spark):
+@pytest.mark.parametrize("join", [lookup, lambda facts, table, key: with_children(table, facts, key)])
+def test_joins_split_a_hot_key_between_two_aggregates_on_it(spark, join):
     too_large_to_broadcast = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -30,7 +31,7 @@ def test_lookup_splits_a_hot_key_between_two_aggregates_on_it(spark):
     }
     facts = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
     with settings(spark, too_large_to_broadcast):
-        gaps = lookup(facts, facts.groupBy("key").agg(F.max("id").alias("top")), "key")
+        gaps = join(facts, facts.groupBy("key").agg(F.max("id").alias("top")), "key")
         totals = gaps.groupBy("key").agg(F.count("*"), F.expr("min(top - id)"))
         found = totals.collect()
     assert sum(row[1] for row in found) == 90_000 and {row[2] for row in found} == {0}
