@@ -53,6 +53,6 @@ def export_metric_series(
     written, _ = concurrently(
         spark,
         lambda: write_records(store, "metric_series", series),
-        lambda: write_records(store, "metric_catalog", metric_catalog(spark).coalesce(1)),
+        lambda: write_records(store, "metric_catalog", metric_catalog(spark)),
     )
     return written.withColumn(period, F.col(period).cast("date"))

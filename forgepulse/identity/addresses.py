@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.operators.joins import lookup
-from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.sources.store import Source, Store, open_store
 
 ROLES = ("author", "committer")
@@ -23,9 +22,9 @@ def link_commits_to_contributors(spark: SparkSession, source: Source) -> DataFra
     contributors = store.read("contributors")
     known = address_owners(contributors).join(canonical_addresses(aliases(contributors)), "address", "left")
     commits = store.read("commits").drop("cntrb_id")
-    linked = lookup(commits, known.withColumnRenamed("address", "cmt_author_raw_email"), "cmt_author_raw_email")
-    linked = linked.withColumn("author_email", F.coalesce("canonical", "cmt_author_raw_email"))
-    written = store.write("commits", linked.drop("canonical"))
+    joined = lookup(commits, known.withColumnRenamed("address", "cmt_author_raw_email"), "cmt_author_raw_email")
+    author_email = F.coalesce("canonical", "cmt_author_raw_email")
+    written = store.write("commits", joined.withColumn("author_email", author_email).drop("canonical"))
     return written.select("cmt_id", "repo_id", "cntrb_id", "author_email")
 
 
@@ -54,14 +53,14 @@ def with_canonical_address(rows: DataFrame, canonical: DataFrame, raw: str, name
     return joined.withColumn(name, F.coalesce("canonical", "address")).drop("address", "canonical")
 
 
-def linked_commits(store: Store, scope: Scope = EVERYTHING) -> DataFrame:
-    """The commit rows with their author's account as ``cntrb_id``, which is null if there is none."""
+def linked(store: Store, commits: DataFrame) -> DataFrame:
+    """Rows from the store's commits with their author's account as ``cntrb_id``, which is null if there is none."""
     owners = address_owners(store.read("contributors")).withColumnRenamed("address", "cmt_author_raw_email")
 
     def link(rows: DataFrame) -> DataFrame:
         return lookup(rows.drop("cntrb_id"), owners, "cmt_author_raw_email")
 
-    return completed(store, store.read("commits", scope), "cntrb_id", link)
+    return completed(store, commits, "cntrb_id", link)
 
 
 def completed(store: Store, commits: DataFrame, column: str, complete: Callable[[DataFrame], DataFrame]) -> DataFrame:

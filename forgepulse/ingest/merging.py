@@ -8,6 +8,7 @@ latest non-null value, the stored row being oldest. Replaying pages therefore ch
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,12 +76,15 @@ def merge_items(
 
     The result has the ``change`` column of :func:`upsert`. ``stored`` stands in for the table's rows.
     """
-    stored = store.read(table) if stored is None else stored
+    return load_sound_items(store, table, items, partial(merge_sound_items, store, table, whole=whole, stored=stored))
 
-    def merge(sound: DataFrame) -> DataFrame:
-        return store.write(table, apply_deliveries(stored, table, first_in_page(sound, TABLES[table].key), whole))
 
-    return load_sound_items(store, table, items, merge)
+def merge_sound_items(
+    store: Store, table: str, items: DataFrame, *, whole: Sequence[str] = (), stored: DataFrame | None = None
+) -> DataFrame:
+    """The part of :func:`merge_items` that follows the quarantine."""
+    stored = store.read(table) if stored is None else stored
+    return store.write(table, apply_deliveries(stored, table, first_in_page(items, TABLES[table].key), whole))
 
 
 def touched(merged: DataFrame) -> DataFrame:

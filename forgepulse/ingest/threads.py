@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import utc_time
 from forgepulse.functions.keys import contributor_key
 from forgepulse.functions.strings import delivered_text, without_nul
-from forgepulse.ingest.merging import IS_NEW, first_in_page, merge_items, touched
+from forgepulse.ingest.merging import IS_NEW, first_in_page, load_sound_items, merge_items, merge_sound_items, touched
 from forgepulse.operators.joins import lookup, union_all
 from forgepulse.session import concurrently
 from forgepulse.settings import HUB, LAB
@@ -20,6 +22,8 @@ THREAD = ("repo_id", "thread_kind", "thread_number")
 # The columns that tie a comment or an event to its thread. Exactly one of them is set.
 THREAD_LINK = ("issue_id", "pull_request_id")
 
+CHILD_TABLES = {"label": "thread_labels", "assignee": "thread_assignees", "reviewer": "thread_review_requests"}
+
 
 def load_issues(spark: SparkSession, source: Source) -> DataFrame:
     """Upsert the hub's issue pages into ``issues``, and return every issue with whether it is new."""
@@ -99,12 +103,20 @@ def load_lab_threads(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def load_thread_children(spark: SparkSession, source: Source) -> DataFrame:
-    """Unnest the labels, assignees and review requests of the hub's threads into ``thread_children``.
+    """Unnest the hub's threads into the tables of their labels, assignees and review requests; return all three.
 
     Children accumulate: one that a later page no longer lists stays.
     """
     store = open_store(spark, source)
-    return merge_items(store, "thread_children", thread_children(store.read("payloads"))).select(
+
+    def merge(children: DataFrame, kind: str) -> DataFrame:
+        return merge_sound_items(store, CHILD_TABLES[kind], children.where(F.col("child_kind") == kind))
+
+    def merge_each_kind(children: DataFrame) -> DataFrame:
+        return union_all(concurrently(spark, *[partial(merge, children, kind) for kind in CHILD_TABLES]))
+
+    merged = load_sound_items(store, "thread_children", thread_children(store.read("payloads")), merge_each_kind)
+    return merged.select(
         "repo_id", "thread_kind", "thread_src_id", "child_kind", "child_src_id", "name", "color", "cntrb_id"
     )
 
@@ -208,7 +220,7 @@ def lab_pull_requests(payloads: DataFrame) -> DataFrame:
 
 
 def thread_children(payloads: DataFrame) -> DataFrame:
-    """The list elements of the hub's thread items, in the columns of ``thread_children``."""
+    """The list elements of the hub's thread items, in the columns of the child tables."""
 
     def listed(field: str, kind: str, name: str, color: str = "NULL") -> str:
         child = f"'{kind}' AS child_kind, x.id AS child_src_id, x.{name} AS name, {color} AS color"

@@ -118,9 +118,7 @@ _PULL_REQUESTS = {
         "Pull requests closed unmerged per period", _pull_request_count("closed_unmerged")
     ),
     "review_duration": Metric("Days that each merged pull request took", pull_requests.review_durations),
-    "review_summary": Metric(
-        "Overall acceptance rate and days to merge", pull_requests.pull_request_review_summary
-    ),
+    "review_summary": Metric("Overall acceptance rate and days to merge", pull_requests.review_summary),
     "pull_request_acceptance_rate": Metric(
         "Merges over pull requests made ready", pull_requests.pull_request_acceptance_rate
     ),

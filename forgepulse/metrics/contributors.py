@@ -30,12 +30,12 @@ PROJECT_KINDS = {
 # Sketches have two to the power of this many registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
 
-# The action that each of a contributor's totals counts.
+# How each of a contributor's totals is taken from their actions.
 TOTALS = {
-    "commits": "commit",
-    "issues": "issue_opened",
-    "issue_comments": "issue_comment",
-    "commit_comments": "commit_comment",
+    "commits": "coalesce(sum(file_rows), 0)",
+    "issues": "count_if(action = 'issue_opened')",
+    "issue_comments": "count_if(action = 'issue_comment')",
+    "commit_comments": "count_if(action = 'commit_comment')",
 }
 
 
@@ -95,10 +95,8 @@ def contributor_totals(spark: SparkSession, source: Source, scope: Scope = EVERY
     totals = (
         scope.during(counted.where("cntrb_id IS NOT NULL"), "created_at")
         .groupBy("repo_id", "cntrb_id")
-        .agg(
-            *[F.expr(f"count_if(action = '{action}') AS {name}") for name, action in TOTALS.items()],
-            F.count("*").alias("total"),
-        )
+        .agg(*[F.expr(f"{total} AS {name}") for name, total in TOTALS.items()])
+        .withColumn("total", F.expr(" + ".join(TOTALS)))
     )
     return having_key(totals, store.read("repos", scope), "repo_id")
 

@@ -45,10 +45,16 @@ def pull_request_acceptance_rate(
 
 
 def pull_request_review_summary(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+    """Write each merged pull request's duration as ``review_durations``, and return the :func:`review_summary`."""
+    store = open_store(spark, source)
+    store.write("review_durations", review_durations(spark, store, scope))
+    return review_summary(spark, store, scope)
+
+
+def review_summary(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Per repository: its acceptance rate, its merged pull requests, and their mean days to merge (or -1).
 
-    The rate is merges and readiness for review over closings. :func:`review_durations` lists the days to
-    merge one by one.
+    The rate is merges and readiness for review over closings.
     """
     store = open_store(spark, source)
     events = (

@@ -15,7 +15,7 @@ from forgepulse.metrics.commits import top_committers
 from forgepulse.metrics.contributors import project_kind
 from forgepulse.metrics.issues import issue_health
 from forgepulse.metrics.licenses import license_coverage
-from forgepulse.metrics.pull_requests import pull_request_review_summary
+from forgepulse.metrics.pull_requests import review_summary
 from forgepulse.metrics.series import count_per_period, days_of
 from forgepulse.operators.joins import left_join_all, lookup
 from forgepulse.operators.ranking import first_per_key
@@ -89,7 +89,7 @@ def repo_health_overview(
         "repo_id",
         project_kind(spark, store, scope).select("repo_id", "kind"),
         issue_health(spark, store, scope).select("repo_id", "backlog", "throughput"),
-        pull_request_review_summary(spark, store, scope).select("repo_id", "avg_days_to_merge"),
+        review_summary(spark, store, scope).select("repo_id", "avg_days_to_merge"),
         license_coverage(spark, store, scope).selectExpr("repo_id", "coverage AS license_coverage"),
         code_size_and_labor(spark, store, scope).where("level = 'repo'").select("repo_id", "code_lines"),
         leaders.groupBy("repo_id").agg(F.expr("count(*) - 1 AS key_authors")),

@@ -54,6 +54,5 @@ def refresh_views(spark: SparkSession, source: Source, views: Mapping[str, View]
         return {"view": name, "error": None}
 
     outcomes = concurrently(spark, *[partial(refresh, name) for name in views])
-    report = spark.createDataFrame(pa.Table.from_pylist(outcomes, _REPORT))
-    store.write("view_refresh_report", report.coalesce(1))
+    store.write("view_refresh_report", spark.createDataFrame(pa.Table.from_pylist(outcomes, _REPORT)))
     return store.read("views/repo_directory")

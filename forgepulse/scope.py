@@ -26,7 +26,8 @@ def parse_time(value: str | datetime) -> datetime:
 class Scope:
     """Chosen repositories or a repository group, and a time window that includes both its ends.
 
-    Whatever is left out is not restricted, so ``Scope()`` covers everything.
+    Whatever is left out is not restricted, so ``Scope()`` covers everything. Jobs that report the present
+    state, or whole years, have no use for the window.
     """
 
     repo_ids: Sequence[int] | None = None

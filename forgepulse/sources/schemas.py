@@ -111,6 +111,12 @@ _COMMITS = {
     ),
 }
 
+_THREAD_CHILD = Table(
+    f"""repo_id bigint, thread_kind string, thread_src_id bigint, child_kind string, child_src_id bigint,
+    name string, color string, cntrb_id string, {_PROVENANCE}""",
+    key=("repo_id", "thread_kind", "thread_src_id", "child_src_id"),
+)
+
 _THREADS = {
     "issues": Table(
         f"""issue_id bigint, repo_id bigint, issue_src_id bigint, issue_number bigint, reporter_id string,
@@ -146,11 +152,9 @@ _THREADS = {
         key=("platform_id", "platform_msg_id"),
         id_column="msg_id",
     ),
-    "thread_children": Table(
-        f"""repo_id bigint, thread_kind string, thread_src_id bigint, child_kind string, child_src_id bigint,
-        name string, color string, cntrb_id string, {_PROVENANCE}""",
-        key=("repo_id", "thread_kind", "thread_src_id", "child_kind", "child_src_id"),
-    ),
+    "thread_labels": _THREAD_CHILD,
+    "thread_assignees": _THREAD_CHILD,
+    "thread_review_requests": _THREAD_CHILD,
     "pull_request_reviews": Table(
         f"""pr_review_src_id bigint, repo_id bigint, pull_request_id bigint, pr_src_number bigint,
         cntrb_id string, pr_review_state string, pr_review_body string,
@@ -278,17 +282,19 @@ _STREAM_RESULTS = {
         key=("repo_id", "affiliation", "month"),
     ),
     "feed_items": Table(
-        """payload_id bigint, kind string, fetched_at timestamp_ntz, position int, event_id bigint,
-        cntrb_id string, repo_git string, repo_name string, category string, created_at timestamp_ntz"""
+        """payload_id bigint, kind string, fetched_at timestamp_ntz, fetch_day timestamp_ntz, position int,
+        event_id bigint, cntrb_id string, repo_git string, repo_name string, category string,
+        created_at timestamp_ntz"""
     ),
-    "feed_progress": Table(
-        "cntrb_id string, taken bigint, passed_over bigint, newest_event timestamp_ntz", key=("cntrb_id",)
+    "feed_days": Table(
+        "cntrb_id string, fetch_day timestamp_ntz, newest timestamp_ntz, taken bigint, passed_over bigint",
+        key=("cntrb_id", "fetch_day"),
     ),
     "arrived_events": Table(_THREADS["thread_events"].ddl, key=("event_id",)),
     "late_events": Table(_THREADS["thread_events"].ddl, key=("event_id",)),
     "event_arrivals": Table(
-        """repo_id bigint, data_collection_date timestamp_ntz, high_mark timestamp_ntz, on_time bigint,
-        late bigint""",
+        """repo_id bigint, data_collection_date timestamp_ntz, newest timestamp_ntz, high_mark timestamp_ntz,
+        on_time bigint, late bigint""",
         key=("repo_id", "data_collection_date"),
     ),
 }

@@ -1,18 +1,20 @@
 """Streams that compare each row with the newest time its key had reached in earlier fetches.
 
-"Earlier" goes by the recorded time of the fetch and not by arrival. A fetch that arrives late can thus
-change the verdict on rows seen before it, so each batch goes over the keys it touches again.
+"Earlier" goes by the recorded time of the fetch and not by arrival. A fetch that arrives late can thus change
+the verdict on rows seen before it, so a batch also goes over the stored rows of any later fetches of its keys.
+While fetches arrive in order there are none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.columns import sums
 from forgepulse.functions.dates import hour_number
 from forgepulse.ingest.contributors import feed_events
 from forgepulse.ingest.merging import apply_deliveries, first_in_page, touched
-from forgepulse.operators.joins import having_key, lacking_key, lookup, union_all
+from forgepulse.operators.joins import lacking_key, lookup, union_all
 from forgepulse.operators.ranking import with_running
 from forgepulse.session import concurrently, stage
 from forgepulse.settings import OVERLAP_DAYS
@@ -20,39 +22,35 @@ from forgepulse.sources.pages import accepted
 from forgepulse.sources.store import Source, open_store
 from forgepulse.streaming.batches import drain
 
-_ARRIVAL = ("repo_id", "data_collection_date")
 
-
-def stream_contributor_feed(
-    spark: SparkSession, source: Source, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_contributor_feed(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """Read contributors' feeds, passing over events older than the newest one fetched on an earlier day.
 
-    Taken events are upserted into ``contributor_activity``. Returns ``feed_progress``: per contributor the
-    items taken and passed over, and the newest event.
+    Taken events are upserted into ``contributor_activity``, and stay there. Returns per contributor the items
+    taken and passed over, and the newest event; ``feed_days`` keeps the same for each day of fetching.
     """
     store = open_store(spark, source)
+    activity = "contributor_activity"
 
     def read_feeds(batch: DataFrame, label: str) -> None:
         new = store.append("feed_items", batch, label)
-        items = _with_verdicts(having_key(store.read("feed_items"), new.select("cntrb_id").distinct(), "cntrb_id"))
-        progress = items.groupBy("cntrb_id").agg(
-            F.expr("count_if(is_taken) AS taken"),
-            F.expr("count_if(NOT is_taken) AS passed_over"),
-            F.max("created_at").alias("newest_event"),
+        marked = _with_high_marks(new, store.read("feed_items"), store.read("feed_days"), "cntrb_id", "fetch_day")
+        is_taken = "(created_at < high_mark) IS NOT TRUE"
+        days = marked.groupBy("cntrb_id", "fetch_day").agg(
+            F.max("created_at").alias("newest"),
+            F.expr(f"count_if({is_taken}) AS taken"),
+            F.expr(f"count_if(NOT {is_taken}) AS passed_over"),
         )
-        usable = items.where("is_taken AND event_id IS NOT NULL AND repo_git <> ''").drop("is_taken")
-        table = "contributor_activity"
-        merged = apply_deliveries(store.read(table), table, first_in_page(usable, ["event_id"]))
+        usable = marked.where(f"{is_taken} AND event_id IS NOT NULL AND repo_git <> ''").drop("fetch_day", "high_mark")
+        merged = apply_deliveries(store.read(activity), activity, first_in_page(usable, ["event_id"]))
         concurrently(
-            spark,
-            lambda: store.patch("feed_progress", progress, label),
-            lambda: store.patch(table, touched(merged), label),
+            spark, lambda: store.patch("feed_days", days, label), lambda: store.patch(activity, touched(merged), label)
         )
 
     items = accepted(feed_events(store.stream("payloads", files_per_batch))).where("created_at IS NOT NULL")
-    drain(store, "feed_items", items, read_feeds)
-    return store.read("feed_progress")
+    drain(store, "feed_items", items.selectExpr("*", "CAST(date(fetched_at) AS timestamp_ntz) fetch_day"), read_feeds)
+    totals = [*sums("taken", "passed_over"), F.max("newest").alias("newest_event")]
+    return store.read("feed_days").groupBy("cntrb_id").agg(*totals)
 
 
 def stream_late_events(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
@@ -62,6 +60,7 @@ def stream_late_events(spark: SparkSession, source: Source, files_per_batch: int
     end of the run, so that ``arrived_events`` then holds every event once.
     """
     store = open_store(spark, source)
+    fetch = ("repo_id", "data_collection_date")
 
     def set_aside() -> DataFrame:
         return lacking_key(store.read("late_events"), store.read("arrived_events"), "event_id")
@@ -69,13 +68,16 @@ def stream_late_events(spark: SparkSession, source: Source, files_per_batch: int
     def sort_out(batch: DataFrame, label: str) -> None:
         # A batch that is tried again may be stored in part already, so its own events are taken out first.
         stored = lacking_key(union_all([store.read("arrived_events"), set_aside()]), batch, "event_id")
-        earlier = having_key(stored, batch.select("repo_id").distinct(), "repo_id")
-        events = stage(with_lateness(union_all([batch.withColumn("is_new", F.lit(True)), earlier])))
-        arrivals = events.groupBy(*_ARRIVAL, "high_mark").agg(
-            F.expr("count_if(NOT is_late) AS on_time"), F.expr("count_if(is_late) AS late")
+        history = union_all([batch.withColumn("is_new", F.lit(True)), stored])
+        events = _with_high_marks(batch, history, store.read("event_arrivals"), *fetch)
+        is_late = f"(created_at < high_mark - INTERVAL {OVERLAP_DAYS} DAYS) IS TRUE"
+        arrivals = events.groupBy(*fetch, "high_mark").agg(
+            F.max("created_at").alias("newest"),
+            F.expr(f"count_if(NOT {is_late}) AS on_time"),
+            F.expr(f"count_if({is_late}) AS late"),
         )
-        on_time = events.where("is_new AND NOT is_late").select(*batch.columns)
-        late = lacking_key(events.where("is_late"), store.read("late_events"), "event_id").select(*batch.columns)
+        on_time = events.where(f"is_new AND NOT {is_late}").select(*batch.columns)
+        late = lacking_key(events.where(is_late), store.read("late_events"), "event_id").select(*batch.columns)
         concurrently(
             spark,
             lambda: store.patch("event_arrivals", arrivals, label),
@@ -85,31 +87,23 @@ def stream_late_events(spark: SparkSession, source: Source, files_per_batch: int
 
     drain(store, "arrived_events", store.stream("thread_events", files_per_batch), sort_out)
     store.append("arrived_events", set_aside())
-    return store.read("event_arrivals")
+    return store.read("event_arrivals").drop("newest")
 
 
-def with_lateness(events: DataFrame) -> DataFrame:
-    """Add ``high_mark``, the repository's newest event among those collected earlier, and ``is_late``."""
-    arrivals = with_running(
-        events.groupBy(*_ARRIVAL).agg(F.max("created_at").alias("newest")),
-        ["repo_id"],
-        ["data_collection_date"],
-        band=hour_number("data_collection_date"),
-        before={"high_mark": (F.max, F.col("newest"))},
-    )
-    is_late = F.expr(f"(created_at < high_mark - INTERVAL {OVERLAP_DAYS} DAYS) IS TRUE")
-    return lookup(events, arrivals.drop("newest"), _ARRIVAL).withColumn("is_late", is_late)
-
-
-def _with_verdicts(items: DataFrame) -> DataFrame:
-    """Add ``is_taken``. The window runs over a contributor's days of fetching, which the calendar bounds."""
-    dated = items.withColumn("day", F.col("fetched_at").cast("date"))
-    earlier_days = Window.partitionBy("cntrb_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        dated.groupBy("cntrb_id", "day")
-        .agg(F.max("created_at").alias("newest"))
-        .select("cntrb_id", "day", F.max("newest").over(earlier_days).alias("mark"))
-    )
-    return lookup(dated, marks, ["cntrb_id", "day"]).selectExpr(
-        *items.columns, "(created_at < mark) IS NOT TRUE AS is_taken"
+def _with_high_marks(batch: DataFrame, history: DataFrame, fetches: DataFrame, key: str, fetch: str) -> DataFrame:
+    """Stage the rows whose verdict a batch can change, each with the ``high_mark`` of its key's earlier fetches.
+
+    ``history`` holds all rows, the batch's among them, and ``fetches`` the ``newest`` time of each stored fetch.
+    The fetches before a key's first one in the batch are settled, and are stood for by a single row.
+    """
+    starts = batch.groupBy(key).agg(F.min(fetch).alias("start"))
+    affected = lookup(history, starts, key, "inner").where(f"{fetch} >= start").drop("start")
+    settled = lookup(fetches, starts, key, "inner").where(f"{fetch} < start")
+    per_fetch = [
+        affected.groupBy(key, fetch).agg(F.max("created_at").alias("newest")),
+        settled.groupBy(key).agg(F.max(fetch).alias(fetch), F.max("newest").alias("newest")),
+    ]
+    marks = with_running(
+        stage(union_all(per_fetch)), [key], [fetch], hour_number(fetch), before={"high_mark": (F.max, F.col("newest"))}
     )
+    return stage(lookup(affected, marks.drop("newest"), [key, fetch]))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import hour_number, leading_day
-from forgepulse.identity.addresses import linked_commits
+from forgepulse.identity.addresses import linked
 from forgepulse.ingest.pull_request_details import all_reviews
 from forgepulse.operators.joins import having_key, lookup, union_all
 from forgepulse.operators.ranking import top_per_group, with_running
@@ -74,7 +74,7 @@ def first_contributions(
 
 def all_actions(store: Store, scope: Scope = EVERYTHING) -> DataFrame:
     """Commits, reviews, comments and the opening and closing of threads, as actions."""
-    commits = linked_commits(store, scope).selectExpr(
+    commits = linked(store, store.read("commits", scope)).selectExpr(
         "repo_id", "cntrb_id", "'commit' AS action", "cmt_author_timestamp AS created_at", "cmt_commit_hash"
     )
     reviews = all_reviews(store, scope).selectExpr(
@@ -114,10 +114,11 @@ def pull_requests_opened(store: Store, scope: Scope) -> DataFrame:
 
 
 def commit_days(store: Store, scope: Scope) -> DataFrame:
-    """Commit rows as actions of their author at midnight of the author's day."""
+    """Commits as actions at midnight of their author's day, each with the number of ``file_rows`` it stands for."""
+    daily = store.read("commits", scope).groupBy("repo_id", "cmt_author_raw_email", "cntrb_id", "cmt_author_date")
     midnight = leading_day("cmt_author_date").cast("timestamp_ntz")
-    return linked_commits(store, scope).select(
-        "repo_id", "cntrb_id", F.lit("commit").alias("action"), midnight.alias("created_at")
+    return linked(store, daily.agg(F.count("*").alias("file_rows"))).select(
+        "repo_id", "cntrb_id", F.lit("commit").alias("action"), midnight.alias("created_at"), "file_rows"
     )
 
 

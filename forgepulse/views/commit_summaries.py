@@ -53,12 +53,14 @@ def rebuild_stale_group_summaries(
 ) -> DataFrame:
     """Rebuild the stale groups' rows of ``group_summaries/<grain>``, clear the flags, return the new rows.
 
-    ``all_groups`` counts every group as stale. The rows come from the commits and not from the repository
+    ``all_groups`` first flags every group. The rows come from the commits and not from the repository
     summaries, because a file name or hash that two repositories share counts once for their group.
     """
     store = open_store(spark, source)
     repos = store.read("repos")
-    stale = (repos if all_groups else repos.where("rg_recache = 1")).select("repo_group_id").distinct()
+    if all_groups:
+        repos = store.write("repos", repos.withColumn("rg_recache", F.lit(1)))
+    stale = repos.where("rg_recache = 1").select("repo_group_id").distinct()
     members = having_key(repos, stale, "repo_group_id")
     commits = having_key(spread(store.read("commits")), members, "repo_id")
     rows = stage(_reported(store, commits, members, date_role, attribution))

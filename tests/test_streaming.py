@@ -17,7 +17,7 @@ STREAMS = {
     "stream_issue_upsert": (["payloads"], "issues"),
     "stream_event_dedupe": (["payloads"], "distinct_events"),
     "stream_events_to_threads": (["payloads"], "event_matches"),
-    "stream_contributor_feed": (["payloads"], "feed_progress"),
+    "stream_contributor_feed": (["payloads"], "feed_days"),
     "stream_message_counts": (["messages"], "message_counts"),
     "stream_first_actions": (["messages", "thread_events"], "first_actions"),
     "stream_last_closer": (["thread_events"], "last_closers"),
