@@ -53,14 +53,15 @@ def with_canonical_address(rows: DataFrame, canonical: DataFrame, raw: str, name
     return joined.withColumn(name, F.coalesce("canonical", "address")).drop("address", "canonical")
 
 
-def linked(store: Store, commits: DataFrame) -> DataFrame:
-    """Rows from the store's commits with their author's account as ``cntrb_id``, which is null if there is none."""
-    owners = address_owners(store.read("contributors")).withColumnRenamed("address", "cmt_author_raw_email")
+def with_accounts(commits: DataFrame, contributors: DataFrame) -> DataFrame:
+    """Set ``cntrb_id`` of commit rows to the account that owns the author's address, or to null."""
+    owners = address_owners(contributors).withColumnRenamed("address", "cmt_author_raw_email")
+    return lookup(commits.drop("cntrb_id"), owners, "cmt_author_raw_email")
 
-    def link(rows: DataFrame) -> DataFrame:
-        return lookup(rows.drop("cntrb_id"), owners, "cmt_author_raw_email")
 
-    return completed(store, commits, "cntrb_id", link)
+def linked(store: Store, commits: DataFrame) -> DataFrame:
+    """Rows from the store's commits with their author's account as ``cntrb_id``, stored or looked up now."""
+    return completed(store, commits, "cntrb_id", lambda rows: with_accounts(rows, store.read("contributors")))
 
 
 def completed(store: Store, commits: DataFrame, column: str, complete: Callable[[DataFrame], DataFrame]) -> DataFrame:

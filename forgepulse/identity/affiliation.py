@@ -11,11 +11,18 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import EPOCH, leading_day, moment
-from forgepulse.identity.addresses import ROLES, aliases, canonical_addresses, completed, with_canonical_address
+from forgepulse.identity.addresses import (
+    ROLES,
+    aliases,
+    canonical_addresses,
+    completed,
+    with_accounts,
+    with_canonical_address,
+)
 from forgepulse.operators.joins import having_key
 from forgepulse.operators.upsert import update
 from forgepulse.session import spread, stage
@@ -54,14 +61,13 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
     """
     store = open_store(spark, source)
     commits, rules = store.read("commits"), store.read("email_rules")
-    mark = moment(since or _alias_mark(store))
+    since = since or _alias_mark(store)
     all_aliases = aliases(store.read("contributors"))
-    is_changed = F.coalesce(F.col("cntrb_last_modified") >= mark, F.lit(False))
-    earlier_aliases = all_aliases.where(~is_changed)
+    earlier_aliases = all_aliases.where(~_modified_since(since))
 
     roles = [f"'{role}', cmt_{role}_raw_email, cmt_{role}_date" for role in ROLES]
     people = commits.selectExpr("cmt_id", "repo_id", f"stack(2, {', '.join(roles)}) AS (role, raw, date)")
-    changes = having_key(people, all_aliases.where(is_changed).selectExpr("alias_email AS raw").distinct(), "raw")
+    changes = having_key(people, _changed_addresses(all_aliases, since).toDF("raw"), "raw")
     spans = employment_spans(rules)
     for state, known in {"old": earlier_aliases, "new": all_aliases}.items():
         changes = with_canonical_address(changes, canonical_addresses(known), "raw", f"{state}_email")
@@ -77,11 +83,22 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
         )
         merged = update(merged, new_values, ["cmt_id"])
     store.write("commits", merged)
-    after_newest = F.max("cntrb_last_modified") + F.expr("INTERVAL 1 MICROSECOND")
-    store.write("alias_mark", all_aliases.agg(F.greatest(after_newest, mark).alias("unprocessed_from")))
+    _advance_alias_mark(store, all_aliases, since)
     return changes.select("cmt_id", "role", "old_email", "old_affiliation", "new_email", "new_affiliation")
 
 
+def refresh_identities(store: Store) -> None:
+    """Link, affiliate and apply changed aliases as the three separate jobs do, but in one write of ``commits``."""
+    since, all_aliases = _alias_mark(store), aliases(store.read("contributors"))
+    commits = store.read("commits")
+    for role in ROLES:
+        changed = _changed_addresses(all_aliases, since).toDF(f"cmt_{role}_raw_email")
+        commits = update(commits, changed.selectExpr("*", "string(NULL) AS author_affiliation"), changed.columns)
+    flag_groups_stale(store, commits.where("author_affiliation IS NULL"))
+    store.write("commits", with_accounts(affiliated(store, commits), store.read("contributors")))
+    _advance_alias_mark(store, all_aliases, since)
+
+
 def affiliated(store: Store, commits: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
     """Rows from the store's commits with ``<role>_email`` and ``<role>_affiliation``, stored or worked out now."""
     alias_rows, rules = aliases(store.read("contributors")), store.read("email_rules")
@@ -143,6 +160,19 @@ def flag_groups_stale(store: Store, changed: DataFrame) -> None:
     store.write("repos", update(repos, flags, ["repo_group_id"]))
 
 
+def _modified_since(since: datetime) -> Column:
+    return F.coalesce(F.col("cntrb_last_modified") >= moment(since), F.lit(False))
+
+
+def _changed_addresses(alias_rows: DataFrame, since: datetime) -> DataFrame:
+    return alias_rows.where(_modified_since(since)).select("alias_email").distinct()
+
+
+def _advance_alias_mark(store: Store, alias_rows: DataFrame, since: datetime) -> None:
+    after_newest = F.max("cntrb_last_modified") + F.expr("INTERVAL 1 MICROSECOND")
+    store.write("alias_mark", alias_rows.agg(F.greatest(after_newest, moment(since)).alias("unprocessed_from")))
+
+
 def _alias_mark(store: Store) -> datetime:
     if not store.has_written("alias_mark"):
         return FIRST_ALIAS_MARK

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.insights.daily_metrics import HISTORY_DAYS, RECENT_DAYS, Calendar, active_values
 from forgepulse.insights.isolation import isolation_scores
-from forgepulse.operators.joins import lacking_key, lookup
+from forgepulse.operators.joins import having_key, lacking_key, lookup
 from forgepulse.operators.ranking import top_per_group
 from forgepulse.operators.upsert import replace_rows
 from forgepulse.scope import EVERYTHING, Scope
@@ -63,7 +63,8 @@ def top_insights(
     )
     chosen = top_per_group(newest, ["repo_group_id"], [F.desc("newest"), "strongest", "repo_id"], repos_per_group)
     repos = chosen.select("repo_id", "repo_group_id", "rg_name", "repo_git")
-    return lookup(store.read("insight_points"), repos, "repo_id", "inner")
+    # An inner join could broadcast the points, which are mostly zeros and look much smaller on disk than they are.
+    return lookup(having_key(store.read("insight_points"), repos, "repo_id"), repos, "repo_id")
 
 
 def classified_series(values: DataFrame, calendar: Calendar) -> DataFrame:

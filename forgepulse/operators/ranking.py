@@ -80,8 +80,8 @@ def with_overall_position(rows: DataFrame, order: Sequence[ColumnOrName], positi
     The bands are the partitions of a range shuffle. They are staged, because their sampled bounds could
     differ if they were computed twice.
     """
-    banded = stage(rows.repartitionByRange(*order).withColumn("_band", F.spark_partition_id()))
-    return _across_bands(banded, F.lit(True), [], order, position, {}, {})
+    banded = stage(rows.repartitionByRange(*order).withColumns({"_all": F.lit(0), "_band": F.spark_partition_id()}))
+    return _across_bands(banded, F.lit(True), ["_all"], order, position, {}, {}).drop("_all")
 
 
 def _across_bands(

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import moment
 from forgepulse.git.history import git_history_sync
-from forgepulse.identity.addresses import link_commits_to_contributors
-from forgepulse.identity.affiliation import UNKNOWN, affiliate_commits, reapply_changed_aliases
+from forgepulse.identity.affiliation import UNKNOWN, refresh_identities
 from forgepulse.identity.resolution import resolve_commit_authors
 from forgepulse.ingest import pull_request_details
 from forgepulse.ingest.activity import merge_activity
@@ -86,9 +85,7 @@ def git_collection_run(
     store = open_store(spark, source)
     git_history_sync(spark, store, scope, as_of)
     resolve_commit_authors(spark, store, as_of)
-    link_commits_to_contributors(spark, store)
-    affiliate_commits(spark, store)
-    reapply_changed_aliases(spark, store)
+    refresh_identities(store)
     concurrently(
         spark,
         lambda: commit_summaries.unknown_affiliation_cache(spark, store),

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import once
@@ -67,10 +68,8 @@ def part_of_speech_profile(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, lexicon: Mapping[str, str] = TAG_LEXICON
 ) -> DataFrame:
     """Per repository and ``tag``: how many ``words`` of its discussions have it, and their ``share``."""
-
-    def listed_tag(word: str) -> Column:
-        return F.coalesce(*[F.when(F.col(word).isin(words.split()), tag) for tag, words in lexicon.items()])
-
+    tags = {word: tag for tag, words in lexicon.items() for word in words.split()}
+    listed = spark.createDataFrame(pa.table({"word": list(tags), "listed": list(tags.values())}))
     messages = spread(discussion(open_store(spark, source), scope).select("repo_id", "msg_text"))
     tokens = F.regexp_extract_all(F.lower(F.regexp_replace("msg_text", _NO_PROSE, " ")), F.lit(_TOKEN))
     by_rule = " ".join(f"WHEN {condition} THEN '{tag}'" for tag, condition in TAG_RULES)
@@ -78,8 +77,9 @@ def part_of_speech_profile(
         messages.select("repo_id", once(tokens).alias("tokens"))
         .selectExpr("repo_id", "inline(arrays_zip(tokens, array_prepend(tokens, '.'))) AS (word, before)")
         .where("NOT contains('.,;:!?', word)")
-        .withColumn("previous", listed_tag("before"))
-        .groupBy("repo_id", F.coalesce(listed_tag("word"), F.expr(f"CASE {by_rule} END")).alias("tag"))
+        .join(listed, "word", "left")
+        .join(listed.toDF("before", "previous"), "before", "left")
+        .groupBy("repo_id", F.expr(f"coalesce(listed, CASE {by_rule} END) AS tag"))
         .agg(F.count("*").alias("words"))
     )
     return counts.withColumn("share", F.col("words") / F.sum("words").over(Window.partitionBy("repo_id")))

@@ -1,7 +1,7 @@
 from datetime import date
 
 from forgepulse import Store
-from forgepulse.identity.affiliation import affiliate_commits, reapply_changed_aliases
+from forgepulse.identity.affiliation import affiliate_commits, reapply_changed_aliases, refresh_identities
 from forgepulse.identity.people import identity_clusters
 from forgepulse.identity.resolution import resolve_commit_authors
 from tests.support import assert_matches_sql, at, commit, key_of, land, page, repo, rows
@@ -75,6 +75,26 @@ def test_reapplying_aliases_gives_a_full_run_and_then_finds_nothing(spark, small
     assert reapply_changed_aliases(spark, store).isEmpty()
 
 
+def test_a_refresh_redoes_the_rows_of_a_new_alias_in_either_role(spark, store_of):
+    store = store_of(
+        repos=[repo(1, group=1), repo(2, group=2)],
+        email_rules=[rule("corp.test", "Corp")],
+        commits=[commit(1, "ann@home.test"), commit(2, cmt_committer_raw_email="ann@home.test"), commit(3, repo_id=2)],
+    )
+    unflagged = store.read("repos")
+    refresh_identities(store)
+    store.write("repos", unflagged)
+    account = {"cntrb_id": key_of(1), "aliases": [alias("ann@home.test", "ann@corp.test", modified="2025-01-02")]}
+    land(store.source.path, "contributors", [account])
+    refresh_identities(store)
+    assert rows(store.read("commits"), "cmt_id", "cntrb_id", "author_affiliation", "committer_affiliation") == [
+        (1, key_of(1), "Corp", "Corp"),
+        (2, None, "Corp", "Corp"),
+        (3, None, "Corp", "Corp"),
+    ]
+    assert rows(store.read("repos"), "repo_id", "rg_recache") == [(1, 1), (2, 0)]
+
+
 def test_resolved_addresses_become_aliases_and_leave_the_unresolved_list(spark, store_of):
     def search(number, address, *items):
         return page(number, "user_search", {"items": items}, subject=address, repo_id=None)

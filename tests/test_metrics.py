@@ -11,7 +11,7 @@ from forgepulse.metrics import catalog, commits, contributors, issues, listings,
 from forgepulse.metrics.code_size import code_size_and_labor
 from forgepulse.metrics.licenses import license_coverage
 from forgepulse.plain_sql import plain_sql
-from tests.support import assert_same_rows, at, commit, duck, repo, rows
+from tests.support import assert_matches_sql, assert_same_rows, at, commit, duck, repo, rows
 
 METRICS = [name for family in catalog.FAMILIES.values() for name in family]
 
@@ -115,34 +115,14 @@ def test_code_size_of_loaded_line_counts(spark, loaded):
 
 
 def test_contributor_estimates_are_close(spark, small):
-    exact = duck(small).sql(
-        """SELECT repo_group_id, grain, if(grain = 'all', '1970-01-01', date_trunc(grain, time))::DATE,
-            count(*), count(DISTINCT cntrb_id)
-        FROM (
-            SELECT *, unnest(['month', 'year', 'all']) AS grain FROM (
-                SELECT repo_id, cntrb_id, msg_timestamp AS time FROM messages
-                UNION ALL SELECT repo_id, cntrb_id, created_at FROM thread_events)
-        ) JOIN repos USING (repo_id) WHERE cntrb_id IS NOT NULL GROUP BY ALL ORDER BY ALL"""
-    )
+    exact = duck(small).sql(plain_sql("active_contributors")).order("repo_group_id, grain, period_start")
     for found, true in zip(rows(contributors.approx_active_contributors(spark, small)), exact.fetchall(), strict=True):
         assert found[:4] == true[:4] and abs(found[4] - true[4]) <= max(2, 0.05 * true[4])
 
 
 def test_the_overview_agrees_with_its_metrics(spark, small, loaded):
     overview = repositories.repo_health_overview(spark, small)
-    expected = duck(small).sql(
-        f"""SELECT repo_id, repo_group_id, kind, backlog, throughput, avg_days_to_merge, coverage, code_lines, authors
-        FROM repos JOIN ({plain_sql("project_kind")}) USING (repo_id)
-            LEFT JOIN ({plain_sql("issue_health")}) USING (repo_id)
-            LEFT JOIN ({plain_sql("pull_request_review_summary")}) USING (repo_id)
-            LEFT JOIN ({plain_sql("license_coverage")}) USING (repo_id)
-            LEFT JOIN ({plain_sql("code_size_and_labor")} WHERE level = 'repo') USING (repo_id)
-            LEFT JOIN (
-                SELECT repo_id, max(position) - 1 AS authors FROM ({plain_sql("top_committers")})
-                WHERE year = 2024 GROUP BY ALL
-            ) USING (repo_id)"""
-    )
-    assert_same_rows(overview.drop("avg_libyear"), expected.fetchall())
+    assert_matches_sql(overview.drop("avg_libyear"), "health_without_libyear", small)
     lags = loaded.read("libyears").groupBy("repo_id").avg("libyear")
     assert_same_rows(overview.select("repo_id", "avg_libyear").dropna(), lags)
 

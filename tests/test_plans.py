@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from forgepulse import Scope, Store
 from forgepulse.metrics.issues import issue_participants
 from forgepulse.plans import collection, refresh
+from forgepulse.plans.analysis import ml_collection_run
 from forgepulse.plans.message_insights import message_insights_run
 from forgepulse.text.novelty import message_novelty
 from forgepulse.text.sentiment import message_sentiment
@@ -77,6 +78,16 @@ def test_a_git_run_leaves_summaries_that_match_its_commits(spark, tiny, tiny_sto
     assert_matches_sql(weeks.union(months).union(years), "repo_commit_summaries", str(tmp_path))
 
 
+def test_an_analysis_run_reports_its_tables_and_ends_the_phase(spark, tiny_store):
+    report = ml_collection_run(spark, tiny_store)
+    assert rows(report.dropna(subset="cluster"), "repo_id", "cluster") == rows(
+        tiny_store.read("repo_clusters"), "repo_id", "cluster"
+    )
+    totals = [tiny_store.read(name).count() for name in ("message_scores", "insight_records", "merge_probabilities")]
+    assert rows(report, "sum(messages)", "sum(anomalies)", "sum(open_pull_requests)") == [tuple(totals)]
+    assert tiny_store.read("repos").where("ml_status NOT IN ('Success', 'Ignore')").isEmpty()
+
+
 def test_a_failing_view_keeps_its_rows_and_does_not_stop_the_others(spark, tiny, tiny_store):
     refresh.refresh_views(spark, tiny_store)
     for name in refresh.VIEWS.keys() - {"libyear_by_month"}:

@@ -174,7 +174,8 @@ def test_topic_shares_add_up_and_the_run_is_recorded(spark, small):
     shares = topics.repo_topics(spark, store)
     assert all(abs(total - 1) < 1e-6 for _, total in rows(shares.groupBy("repo_id").sum("probability")))
     assert rows(shares.select("topic_id", "top_words").distinct()) == rows(store.read("topic_words"))
-    assert rows(store.read("topic_words"), "topic_id", "size(array_distinct(top_words))") == [(n + 1, 12) for n in range(8)]
+    sizes = rows(store.read("topic_words"), "topic_id", "size(array_distinct(top_words))")
+    assert sizes == [(topic, 12) for topic in range(1, 9)]
     run = store.read("topic_model_runs").first()
     assert 8 * run.documents == shares.count() and run.perplexity > 1
     assert LocalLDAModel.load((store.published(topics.MODEL) / "lda").path).vocabSize() == run.vocabulary_size
