@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from forgepulse.exports.records import write_records
 from forgepulse.functions.dates import EPOCH, check_period, period_start
 from forgepulse.metrics.catalog import Count, find_metric, metric_catalog
-from forgepulse.operators.joins import lookup, union_all
+from forgepulse.metrics.series import with_group
+from forgepulse.operators.joins import union_all
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently
 from forgepulse.settings import AS_OF
@@ -42,7 +43,7 @@ def export_metric_series(
 
     days = union_all(count.days(store, scope).withColumn("metric", F.lit(name)) for name, count in counts.items())
     daily = (
-        lookup(days, store.read("repos").select("repo_id", "repo_group_id"), "repo_id", "inner")
+        with_group(store, days)
         .selectExpr("metric", "day", "stack(2, 'repo', repo_id, 'group', repo_group_id) AS (scope, scope_id)")
         .groupBy("metric", "scope", "scope_id", "day")
         .count()

@@ -16,8 +16,7 @@ from forgepulse.functions.columns import ColumnOrName, column
 
 EPOCH = datetime(1970, 1, 1)
 PERIODS = ("day", "week", "month", "year")
-HOUR_SECONDS = 3600
-DAY_SECONDS = 86400
+UNIT_SECONDS = {"minutes": 60, "hours": 3600, "days": 86400}
 
 
 def moment(value: datetime) -> Column:
@@ -72,12 +71,12 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional hours from ``start`` to ``end``."""
-    return seconds_between(start, end) / HOUR_SECONDS
+    return seconds_between(start, end) / UNIT_SECONDS["hours"]
 
 
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional days from ``start`` to ``end``."""
-    return seconds_between(start, end) / DAY_SECONDS
+    return seconds_between(start, end) / UNIT_SECONDS["days"]
 
 
 def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:

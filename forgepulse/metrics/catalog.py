@@ -44,7 +44,8 @@ class Metric:
         """Run the query with the given options and cut out the metric."""
         if "periods" in inspect.signature(self.query).parameters:
             options["periods"] = [options.pop("period", "day")]
-        return self.query(spark, source, **options).where(self.where).select(*self.columns.split())
+        columns = self.columns.replace("repo_id", "repo_group_id") if options.get("per_group") else self.columns
+        return self.query(spark, source, **options).where(self.where).select(*columns.split())
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,7 @@ _PULL_REQUESTS = {
         "Merges over pull requests made ready", pull_requests.pull_request_acceptance_rate
     ),
     "pull_request_average_times": Metric(
-        "Mean hours to close, to respond and between responses", pull_requests.pull_request_monthly_times
+        "Mean times to close, to respond and between responses", pull_requests.pull_request_monthly_times
     ),
     "pull_request_average_commit_counts": Metric(
         "Mean commits per pull request", pull_requests.pull_request_monthly_effort, where="measure = 'commits'"

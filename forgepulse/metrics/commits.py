@@ -17,8 +17,8 @@ from forgepulse.functions.columns import once, sums
 from forgepulse.functions.dates import PERIODS, each_period, leading_day, period_start
 from forgepulse.identity.addresses import aliases, canonical_addresses, with_canonical_address
 from forgepulse.identity.affiliation import affiliated
-from forgepulse.metrics.series import PERIOD_KEY, first_days
-from forgepulse.operators.joins import lookup, union_all
+from forgepulse.metrics.series import PERIOD_KEY, first_days, with_group
+from forgepulse.operators.joins import union_all
 from forgepulse.operators.ranking import top_per_group, with_running
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import stage
@@ -37,31 +37,22 @@ _AUTHOR = ("cmt_author_date", "cmt_author_raw_email")
 
 
 def code_change_series(
-    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, periods: Sequence[str] = PERIODS
+    spark: SparkSession,
+    source: Source,
+    scope: Scope = EVERYTHING,
+    periods: Sequence[str] = PERIODS,
+    per_group: bool = False,
 ) -> DataFrame:
-    """Per repository and period of the author's day: commits, lines, committers and first-time authors."""
+    """Per repository and period of the author's day: commits, lines, committers and first-time authors.
+
+    With ``per_group`` each repository group is measured as if it were one repository.
+    """
     store = open_store(spark, source)
     commits = store.read("commits", scope)
-    authors = with_canonical_address(
-        _by_author_day(commits.dropDuplicates(["repo_id", *_AUTHOR, "cmt_author_name"]), scope),
-        canonical_addresses(aliases(store.read("contributors"))),
-        "cmt_author_raw_email",
-        "email",
-    )
-
-    def per_period(rows: DataFrame, *distinct: str) -> GroupedData:
-        return rows.select("*", each_period("day", periods)).groupBy(*PERIOD_KEY, *distinct)
-
-    changes = _by_author_day(whole_commits(commits, "cmt_author_date"), scope).withColumnsRenamed(
-        {"cmt_added": "added", "cmt_removed": "removed"}
-    )
-    counted = [
-        per_period(changes, "cmt_commit_hash").agg(F.lit(1).alias("commits"), *sums("added", "removed")),
-        per_period(authors, "cmt_author_name", "email").agg(F.lit(1).alias("committers")),
-        per_period(first_days(authors, "email", "day", scope)).agg(F.count("*").alias("new_authors")),
-    ]
-    measures = sums("commits", "added", "removed", "committers", "new_authors")
-    return union_all(counted).groupBy(*PERIOD_KEY).agg(*measures).fillna(0, "new_authors")
+    if not per_group:
+        return _code_changes(store, commits, scope, periods)
+    pooled = with_group(store, commits).withColumn("repo_id", F.col("repo_group_id"))
+    return _code_changes(store, pooled, scope, periods).withColumnRenamed("repo_id", "repo_group_id")
 
 
 def lines_changed_by_author(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
@@ -129,7 +120,7 @@ def top_committers(
     if year is not None:
         summaries = summaries.where(F.col("year") == year)
     if per_group:
-        summaries = lookup(summaries, store.read("repos").select("repo_id", "repo_group_id"), "repo_id")
+        summaries = with_group(store, summaries)
     group = ["repo_group_id" if per_group else "repo_id", "year"]
 
     ranked = with_running(
@@ -154,12 +145,15 @@ def top_committers(
 def top_repos_by_net_lines(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, year: int = REPORT_YEAR, count: int = 10
 ) -> DataFrame:
-    """Each group's repositories with the most net lines: of all time, and in ``year`` among those new in it."""
+    """Each group's repositories with the most net lines: of all time, and in ``year`` among those new in it.
+
+    The scope's window chooses repositories by when they were added.
+    """
     store = open_store(spark, source)
     yearly = repo_summaries(store, "year", scope).groupBy("repo_id", "year").agg(_net(), _commits())
     is_new = (F.col("year") == year) & (F.year("repo_added") == year)
     totals = (
-        yearly.join(store.read("repos"), "repo_id")
+        yearly.join(scope.during(store.read("repos"), "repo_added"), "repo_id")
         .withColumn("timeframe", F.explode(F.when(is_new, F.lit(["all", "new"])).otherwise(F.lit(["all"]))))
         .groupBy("timeframe", "repo_group_id", "repo_id")
         .agg(*sums("net", "commits"))
@@ -213,14 +207,37 @@ def calendar_year_commit_grid(
 def employer_contributions(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Per year, employer and repository group: added lines, net lines and distinct authors."""
     store = open_store(spark, source)
-    groups = store.read("repos").select("repo_id", "repo_group_id")
     return (
-        lookup(repo_summaries(store, "year", scope), groups, "repo_id", "inner")
+        with_group(store, repo_summaries(store, "year", scope))
         .groupBy("year", "affiliation", "repo_group_id")
         .agg(*sums("added"), _net(), F.count_distinct("email").alias("emails"))
     )
 
 
+def _code_changes(store: Store, commits: DataFrame, scope: Scope, periods: Sequence[str]) -> DataFrame:
+    """Hashes and authors are made distinct apart, as a joint aggregate would copy every row for each count."""
+    authors = with_canonical_address(
+        _by_author_day(commits.dropDuplicates(["repo_id", *_AUTHOR, "cmt_author_name"]), scope),
+        canonical_addresses(aliases(store.read("contributors"))),
+        "cmt_author_raw_email",
+        "email",
+    )
+
+    def per_period(rows: DataFrame, *distinct: str) -> GroupedData:
+        return rows.select("*", each_period("day", periods)).groupBy(*PERIOD_KEY, *distinct)
+
+    changes = _by_author_day(whole_commits(commits, "cmt_author_date"), scope).withColumnsRenamed(
+        {"cmt_added": "added", "cmt_removed": "removed"}
+    )
+    counted = [
+        per_period(changes, "cmt_commit_hash").agg(F.lit(1).alias("commits"), *sums("added", "removed")),
+        per_period(authors, "cmt_author_name", "email").agg(F.lit(1).alias("committers")),
+        per_period(first_days(authors, "email", "day", scope)).agg(F.count("*").alias("new_authors")),
+    ]
+    measures = sums("commits", "added", "removed", "committers", "new_authors")
+    return union_all(counted).groupBy(*PERIOD_KEY).agg(*measures).fillna(0, "new_authors")
+
+
 def _by_author_day(commits: DataFrame, scope: Scope) -> DataFrame:
     """The rows whose author's date is a ``day`` in the window."""
     dated = commits.withColumn("day", once(leading_day("cmt_author_date")))

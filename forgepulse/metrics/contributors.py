@@ -9,7 +9,7 @@ from forgepulse.functions.columns import sums
 from forgepulse.functions.dates import EPOCH, period_start
 from forgepulse.ingest.contributors import current_activity
 from forgepulse.metrics.issues import real_issues
-from forgepulse.metrics.series import first_days
+from forgepulse.metrics.series import first_days, with_group
 from forgepulse.operators.joins import having_key, left_join_all, lookup, union_all
 from forgepulse.operators.ranking import with_overall_position
 from forgepulse.scope import EVERYTHING, Scope
@@ -143,7 +143,7 @@ def approx_active_contributors(spark: SparkSession, source: Source, scope: Scope
     activity = messages.union(store.read("thread_events", scope).select(*messages.columns))
     known = scope.during(activity.where("cntrb_id IS NOT NULL"), "created_at")
     months = (
-        lookup(known, store.read("repos").select("repo_id", "repo_group_id"), "repo_id", "inner")
+        with_group(store, known)
         .groupBy("repo_group_id", period_start("created_at", "month").alias("month"))
         .agg(F.count("*").alias("actions"), F.hll_sketch_agg("cntrb_id", SKETCH_BITS).alias("sketch"))
     )

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.dates import PERIODS, days_between, hours_between, period_start
-from forgepulse.metrics.series import count_per_period, days_of
+from forgepulse.functions.dates import PERIODS, UNIT_SECONDS, days_between, period_start, seconds_between
+from forgepulse.metrics.series import count_per_period, days_of, with_group
 from forgepulse.operators.joins import left_join_all, lookup
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.sources.store import Source, Store, open_store
@@ -34,9 +34,8 @@ def pull_request_acceptance_rate(
     stored = store.read("pull_requests").selectExpr("pull_request_id", "true AS on_pull_request")
     as_issues = store.read("issues").where("pull_request IS NOT NULL").selectExpr("issue_id", "true AS on_issue")
     marked = lookup(lookup(scope.during(events, "created_at"), stored, "pull_request_id"), as_issues, "issue_id")
-    groups = store.read("repos").select("repo_id", "repo_group_id")
     return (
-        lookup(marked.where("on_pull_request OR on_issue"), groups, "repo_id", "inner")
+        with_group(store, marked.where("on_pull_request OR on_issue"))
         .groupBy("repo_group_id", period_start("created_at", period).alias(f"{period}_start"))
         .agg(F.expr("count_if(action = 'merged') AS merged"), F.expr("count_if(action <> 'merged') AS ready"))
         .where("merged > 0 AND ready > 0")
@@ -82,20 +81,23 @@ def review_durations(spark: SparkSession, source: Source, scope: Scope = EVERYTH
 
 
 def pull_request_monthly_times(
-    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, period: str = "month"
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, period: str = "month", unit: str = "hours"
 ) -> DataFrame:
-    """Mean hours to close and to respond, per repository, period of closing and whether they were merged.
+    """Mean times to close and to respond, per repository, period of closing and whether they were merged.
 
-    Only closed pull requests with a comment count.
+    Only closed pull requests with a comment count. ``unit`` is minutes, hours or days.
     """
+    if unit not in UNIT_SECONDS:
+        raise ValueError(f"unknown unit {unit!r}; choose one of {', '.join(UNIT_SECONDS)}")
     store = open_store(spark, source)
     commented = closed_pull_requests(store, scope).join(comment_times(store), "pull_request_id")
-    measures = {
-        "hours_to_close": hours_between("pr_created_at", "pr_closed_at"),
-        "hours_to_first_response": hours_between("pr_created_at", "first_comment"),
-        "hours_to_last_response": hours_between("pr_created_at", "last_comment"),
-        "hours_between_responses": hours_between("first_comment", "last_comment") / F.col("comment_count"),
+    seconds = {
+        "to_close": seconds_between("pr_created_at", "pr_closed_at"),
+        "to_first_response": seconds_between("pr_created_at", "first_comment"),
+        "to_last_response": seconds_between("pr_created_at", "last_comment"),
+        "between_responses": seconds_between("first_comment", "last_comment") / F.col("comment_count"),
     }
+    measures = {f"{unit}_{name}": span / UNIT_SECONDS[unit] for name, span in seconds.items()}
     return (
         _averages(commented, measures, period)
         .groupBy("repo_id", period, "merged_status")

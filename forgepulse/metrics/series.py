@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import sums
 from forgepulse.functions.dates import each_period
-from forgepulse.operators.joins import union_all
+from forgepulse.operators.joins import lookup, union_all
 from forgepulse.scope import Scope
+from forgepulse.sources.store import Store
 
 PERIOD_KEY = ("repo_id", "grain", "period_start")
 
 
+def with_group(store: Store, rows: DataFrame) -> DataFrame:
+    """The rows of tracked repositories, with their ``repo_group_id``."""
+    return lookup(rows, store.read("repos").select("repo_id", "repo_group_id"), "repo_id", "inner")
+
+
 def days_of(rows: DataFrame, time: str, scope: Scope) -> DataFrame:
     """The ``repo_id`` and ``day`` of each row whose time is set and lies in the scope's window."""
     return scope.during(rows.where(f"{time} IS NOT NULL"), time).selectExpr("repo_id", f"date({time}) AS day")

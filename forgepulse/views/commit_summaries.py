@@ -26,6 +26,7 @@ from forgepulse.sources.store import Source, Store, open_store
 GRAINS = {"week": "weekofyear(day)", "month": "month(day)", "year": "0"}
 
 _LINES = ("cmt_added", "cmt_removed", "cmt_whitespace")
+_NAMES = {"cmt_filename": "files", "cmt_commit_hash": "patches"}
 
 
 def repo_commit_summaries(
@@ -123,8 +124,8 @@ def repo_summaries(store: Store, grains: str | Sequence[str], scope: Scope = EVE
     if all(map(store.has_written, tables)):
         return union_all(store.read(table, scope) for table in tables).drop("files")
     facts = ["cmt_committer_date", "cmt_author_date", "cmt_author_raw_email", "author_email", "author_affiliation"]
-    commits = whole_commits(store.read("commits", scope), *facts).withColumn("cmt_filename", F.lit(""))
-    return summarise(_reported(store, commits, store.read("repos", scope)), "repo_id", *grains).drop("files")
+    commits = whole_commits(store.read("commits", scope), *facts)
+    return summarise(_reported(store, commits, store.read("repos", scope)), "repo_id", *grains)
 
 
 def whole_commits(commits: DataFrame, *facts: str) -> DataFrame:
@@ -134,15 +135,15 @@ def whole_commits(commits: DataFrame, *facts: str) -> DataFrame:
 
 
 def summarise(rows: DataFrame, owner: str, *grains: str) -> DataFrame:
-    """Total the reported commit rows per grain, ``owner`` column, address, employer and period."""
+    """Total the reported commit rows per grain, ``owner`` column, address, employer and period.
+
+    Of ``files`` and ``patches``, those are counted whose names the rows have.
+    """
     periods = ", ".join(f"'{grain}', {GRAINS[grain]}" for grain in grains)
     placed = rows.selectExpr("*", "year(day) AS year", f"stack({len(grains)}, {periods}) AS (grain, period)")
     return placed.groupBy("grain", owner, "email", "affiliation", "year", "period").agg(
-        F.sum("cmt_added").alias("added"),
-        F.sum("cmt_removed").alias("removed"),
-        F.sum("cmt_whitespace").alias("whitespace"),
-        F.count_distinct("cmt_filename").alias("files"),
-        F.count_distinct("cmt_commit_hash").alias("patches"),
+        *[F.sum(lines).alias(lines.removeprefix("cmt_")) for lines in _LINES],
+        *[F.count_distinct(name).alias(count) for name, count in _NAMES.items() if name in rows.columns],
     )
 
 
@@ -183,8 +184,7 @@ def _reported(
         F.col(f"{attribution}_email").alias("email"),
         F.col(f"{attribution}_affiliation").alias("affiliation"),
         leading_day(f"cmt_{date_role}_date").alias("day"),
-        "cmt_commit_hash",
-        "cmt_filename",
+        *[name for name in _NAMES if name in commits.columns],
         *_LINES,
     )
     return without_excluded(rows.where("day IS NOT NULL"), store.read("email_rules"), repos)

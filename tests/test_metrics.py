@@ -85,6 +85,30 @@ def test_the_share_of_top_committers(spark, store_of):
         leaders(1.1)
 
 
+def test_a_group_counts_a_shared_commit_and_author_once(spark, store_of):
+    store = store_of(repos=[repo(1, 7), repo(2, 7)], commits=[commit(1), commit(2, repo_id=2, cmt_commit_hash="h1")])
+    pooled = commits.code_change_series(spark, store, periods=["year"], per_group=True)
+    assert rows(pooled, "repo_group_id", "commits", "added", "committers", "new_authors") == [(7, 1, 20, 1, 1)]
+    assert rows(catalog.serve_metric(spark, store, "committers", per_group=True)) == [(7, date(2024, 3, 5), 1)]
+
+
+def test_top_repositories_among_those_added_in_a_window(spark, store_of):
+    store = store_of(repos=[repo(1), repo(2, repo_added=at("2024-12-05"))], commits=[commit(1), commit(2, repo_id=2)])
+    top = commits.top_repos_by_net_lines(spark, store, Scope(begin="2024-12"))
+    assert rows(top, "timeframe", "repo_id") == [("all", 2), ("new", 2)]
+
+
+def test_equal_times_of_one_closing_weigh_once_in_any_unit(spark, store_of):
+    closed = {"repo_id": 1, "pr_closed_at": at("2024-01-09")}
+    created = [at("2024-01-08"), at("2024-01-08"), at("2024-01-04")]
+    store = store_of(
+        pull_requests=[{"pull_request_id": n, "pr_created_at": time, **closed} for n, time in enumerate(created)],
+        messages=[{"pull_request_id": n, "msg_kind": "pull_request", "msg_timestamp": created[0]} for n in range(3)],
+    )
+    times = pull_requests.pull_request_monthly_times(spark, store, period="year", unit="days")
+    assert rows(times, "year", "pull_requests", "avg_days_to_close") == [(date(2024, 1, 1), 3, 3.0)]
+
+
 def test_annual_totals_take_the_periods_that_the_window_touches(spark, store_of):
     days = ["2023-10-31", "2023-11-01", "2024-02-29", "2024-03-01"]
     store = store_of(repos=[repo(1)], commits=[commit(n, day=day) for n, day in enumerate(days)])
