@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.exports.records import write_records
 from forgepulse.functions.columns import distinct_values
-from forgepulse.functions.dates import hour_number, iso_millis
+from forgepulse.functions.dates import iso_millis
 from forgepulse.ingest.pull_request_details import all_reviews
 from forgepulse.operators.joins import lookup, union_all
 from forgepulse.operators.ranking import with_running
@@ -132,13 +132,8 @@ def _message_parts(store: Store, threads: DataFrame) -> DataFrame:
     messages = store.read("messages").selectExpr(
         owners, "msg_id", "msg_kind", "cntrb_id", "msg_timestamp", "msg_text"
     )
-    numbered = with_running(
-        messages.where("thread_id IS NOT NULL"),
-        _THREAD,
-        ["msg_timestamp", "msg_id"],
-        band=hour_number("msg_timestamp"),
-        position="position",
-    )
+    owned = messages.where("thread_id IS NOT NULL")
+    numbered = with_running(owned, _THREAD, ["msg_timestamp", "msg_id"], position="position")
     created = iso_millis("msg_timestamp").alias("created_at")
     message = F.struct("position", "msg_id", "msg_kind", "cntrb_id", created, "msg_text")
     placed = numbered.select(*_THREAD, F.expr(f"(position - 1) DIV {PART_SIZE} AS part"), message.alias("message"))

@@ -82,8 +82,3 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole days from ``start`` to ``end``, cut toward zero."""
     return (column(end) - column(start)).cast("interval day").cast("bigint")
-
-
-def hour_number(time: ColumnOrName) -> Column:
-    """Whole hours since 1970: a coarse number that never falls as the time rises."""
-    return (column(time) - moment(EPOCH)).cast("interval hour").cast("bigint")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.dates import hour_number, utc_time
+from forgepulse.functions.dates import utc_time
 from forgepulse.functions.strings import non_empty, without_nul
 from forgepulse.ingest.merging import load_sound_items, merge_items, quarantine, stamped
 from forgepulse.operators.joins import lacking_key, lookup, union_all
@@ -71,10 +71,8 @@ def load_releases(spark: SparkSession, source: Source) -> DataFrame:
     releases = store.read("releases").select(
         "release_id", "repo_id", "tag_only", "tag_name", "author", "created_at", "published_at"
     )
-    time = F.expr("if(tag_only, created_at, published_at)")
-    band = F.struct(time.isNull(), -hour_number(time))
-    newest_first = [time.desc_nulls_last(), "release_id"]
-    return with_running(releases, ["repo_id", "tag_only"], newest_first, band, position="recency")
+    newest_first = [F.expr("if(tag_only, created_at, published_at)").desc_nulls_last(), "release_id"]
+    return with_running(releases, ["repo_id", "tag_only"], newest_first, position="recency")
 
 
 def release_items(payloads: DataFrame) -> DataFrame:

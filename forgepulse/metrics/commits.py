@@ -127,7 +127,6 @@ def top_committers(
         stage(summaries.groupBy(*group, "email").agg(_commits())),
         group,
         [F.desc("commits"), "email"],
-        band=F.struct(-F.col("commits"), F.substring("email", 1, 2)),
         position="position",
         before={"earlier": (F.sum, F.col("commits"))},
         totals={"total": F.col("commits")},

@@ -1,20 +1,22 @@
 """Ranks and running values within groups of any size.
 
 A plain window sorts a whole group in one task. The operators here never do: top-k picks are cut down
-before the shuffle, and running values split oversized groups into bands that are worked on separately.
+before the shuffle, and running values split oversized groups into slices that are worked on separately.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import ColumnOrName
+from forgepulse.functions.columns import ColumnOrName, sums
+from forgepulse.operators.joins import union_all
 from forgepulse.session import stage
 
-# A group with more rows than this is split into bands.
+# A group with more rows than this is split into slices.
 HOT_GROUP_ROWS = 50_000
 
 # The keys of at most this many of the largest groups are broadcast. Any other group holds less than this
@@ -45,7 +47,6 @@ def with_running(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[ColumnOrName],
-    band: Column,
     *,
     position: str | None = None,
     before: Mapping[str, Running] | None = None,
@@ -55,71 +56,78 @@ def with_running(
 
     ``position`` names a column that numbers the group's rows from 1. ``before`` maps column names to an
     aggregate of the rows that come earlier (null for the first), and ``totals`` to a value that is summed
-    over the whole group. ``band`` is a coarse value that never falls along ``order``, such as the hour of
-    a time; hot groups are cut where it changes.
+    over the whole group.
 
-    ``rows`` is read once more to find the hot groups, so stage it first if it is costly to compute.
+    The call counts the groups at once to find the hot ones, so stage ``rows`` first if they are costly.
     """
-    hot = (
-        rows.groupBy(F.struct(*group).alias("_hot_group"))
-        .count()
-        .where(F.col("count") > HOT_GROUP_ROWS)
-        .orderBy(F.desc("count"), "_hot_group")
-        .limit(MAX_HOT_GROUPS)
-        .drop("count")
-    )
-    is_hot = F.col("_hot_group").isNotNull()
-    marked = rows.join(F.broadcast(hot), F.struct(*group) == F.col("_hot_group"), "left")
-    banded = marked.withColumn("_band", F.when(is_hot, band))
-    return _across_bands(banded, is_hot, group, order, position, before or {}, totals or {}).drop("_hot_group")
+    windows = _Windows(group, order, position, before or {}, totals or {})
+    sizes = rows.groupBy(F.struct(*group).alias("_hot_group")).count()
+    largest = sizes.where(F.col("count") > HOT_GROUP_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_GROUPS)
+    keys = largest.drop("count").toArrow()
+    if not keys.num_rows:
+        return windows.over(rows, sliced=None)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(keys))
+    is_hot = F.struct(*group) == F.col("_hot_group")
+    return windows.over(rows.join(hot, is_hot, "left_anti"), windows.slice(rows.join(hot, is_hot, "left_semi")))
 
 
 def with_overall_position(rows: DataFrame, order: Sequence[ColumnOrName], position: str) -> DataFrame:
-    """Number all rows from 1 in ``order`` without bringing them into one task.
-
-    The bands are the partitions of a range shuffle. They are staged, because their sampled bounds could
-    differ if they were computed twice.
-    """
-    banded = stage(rows.repartitionByRange(*order).withColumns({"_all": F.lit(0), "_band": F.spark_partition_id()}))
-    return _across_bands(banded, F.lit(True), ["_all"], order, position, {}, {}).drop("_all")
-
-
-def _across_bands(
-    banded: DataFrame,
-    is_split: Column,
-    group: Sequence[str],
-    order: Sequence[ColumnOrName],
-    position: str | None,
-    before: Mapping[str, Running],
-    totals: Mapping[str, Column],
-) -> DataFrame:
-    """Run the windows band by band, each band led by one extra row that stands for the other bands."""
-    before = {**before, position: (F.sum, F.lit(1))} if position else before
-    valued = banded.withColumns({**{name: value for name, (_, value) in before.items()}, **totals})
-
-    per_band = (
-        valued.where(is_split)
-        .groupBy(*group, "_band")
-        .agg(
-            *[fold(name).alias(name) for name, (fold, _) in before.items()],
-            *[F.sum(name).alias(name) for name in totals],
+    """Number all rows from 1 in ``order``, as one group that is always sliced."""
+    windows = _Windows(["_all"], order, position, {}, {})
+    sliced = windows.slice(rows.withColumn("_all", F.lit(0)))
+    return windows.over(None, sliced).drop("_all")
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """The values that :func:`with_running` adds, and how they are carried from slice to slice."""
+
+    group: Sequence[str]
+    order: Sequence[ColumnOrName]
+    position: str | None
+    before: Mapping[str, Running]
+    totals: Mapping[str, Column]
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Cut groups into runs of about equal size, numbered in order by ``_slice``.
+
+        The slices are the partitions of a range shuffle, in which even identical rows are told apart by the
+        partition they come from. They are staged, because sampled bounds could differ if computed twice.
+        """
+        marked = rows.withColumn("_origin", F.spark_partition_id())
+        ranged = marked.repartitionByRange(*self.group, *self.order, "_origin").drop("_origin")
+        return stage(ranged.withColumn("_slice", F.spark_partition_id()))
+
+    def over(self, whole: DataFrame | None, sliced: DataFrame | None) -> DataFrame:
+        """Run the windows over whole groups and over slices, each slice led by a row that stands for the others."""
+        inputs = {name: value for name, (_, value) in self._running.items()} | dict(self.totals)
+        parts = [rows.withColumns(inputs) for rows in (whole, sliced) if rows is not None]
+        group, order = self.group, self.order
+        if sliced is not None:
+            parts.append(self._leads(parts[-1]))
+            group, order = [*group, "_slice"], [F.desc("_is_lead"), *order]
+
+        results = self._folds(group, order)
+        if self.position:
+            results[self.position] = F.coalesce(results[self.position], F.lit(0)) + 1
+        done = union_all(parts).withColumns(results)
+        return done if sliced is None else done.where("_is_lead IS NULL").drop("_is_lead", "_slice")
+
+    @property
+    def _running(self) -> Mapping[str, Running]:
+        return {**self.before, self.position: (F.sum, F.lit(1))} if self.position else self.before
+
+    def _folds(self, group: Sequence[str], order: Sequence[ColumnOrName]) -> dict[str, Column]:
+        everything = Window.partitionBy(*group)
+        earlier = everything.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        running = {name: fold(name).over(earlier) for name, (fold, _) in self._running.items()}
+        return running | {name: F.sum(name).over(everything) for name in self.totals}
+
+    def _leads(self, sliced: DataFrame) -> DataFrame:
+        """Per slice: the running values of the slices before it, and the totals of all slices but itself."""
+        per_slice = sliced.groupBy(*self.group, "_slice").agg(
+            *[fold(name).alias(name) for name, (fold, _) in self._running.items()], *sums(*self.totals)
         )
-    )
-    all_bands = Window.partitionBy(*group)
-    earlier_bands = all_bands.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    leads = per_band.select(
-        *group,
-        "_band",
-        F.lit(True).alias("_is_lead"),
-        *[fold(name).over(earlier_bands).alias(name) for name, (fold, _) in before.items()],
-        *[(F.sum(name).over(all_bands) - F.zeroifnull(name)).alias(name) for name in totals],
-    )
-
-    whole_band = Window.partitionBy(*group, "_band")
-    earlier_rows = whole_band.orderBy(F.desc("_is_lead"), *order).rowsBetween(Window.unboundedPreceding, -1)
-    results = {name: fold(name).over(earlier_rows) for name, (fold, _) in before.items()}
-    results |= {name: F.sum(name).over(whole_band) for name in totals}
-    if position:
-        results[position] = F.coalesce(results[position], F.lit(0)) + 1
-    both = valued.unionByName(leads, allowMissingColumns=True)
-    return both.withColumns(results).where("_is_lead IS NULL").drop("_is_lead", "_band")
+        others = self._folds(self.group, ["_slice"])
+        others |= {name: others[name] - F.zeroifnull(name) for name in self.totals}
+        return per_slice.withColumns({**others, "_is_lead": F.lit(True)})

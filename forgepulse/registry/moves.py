@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.dates import hour_number
 from forgepulse.ingest.merging import quarantine
 from forgepulse.operators.joins import having_key, lacking_key, left_join_all, lookup, union_all
 from forgepulse.operators.ranking import with_running
@@ -74,7 +73,6 @@ def urls_held(repos: DataFrame, checks: DataFrame) -> DataFrame:
         arrivals,
         ["repo_id"],
         [F.desc_nulls_last("fetched_at"), F.desc("payload_id")],
-        band=F.struct(F.isnull("fetched_at"), -hour_number("fetched_at")),
         before={"next_move": (F.min, F.col("fetched_at"))},
     )
     left_at = "if(bool_or(next_move IS NULL), NULL, max(next_move)) AS left_at"

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import sums
-from forgepulse.functions.dates import hour_number
 from forgepulse.ingest.contributors import feed_events
 from forgepulse.ingest.merging import apply_deliveries, first_in_page, touched
 from forgepulse.operators.joins import lacking_key, lookup, union_all
@@ -103,7 +102,5 @@ def _with_high_marks(batch: DataFrame, history: DataFrame, fetches: DataFrame, k
         affected.groupBy(key, fetch).agg(F.max("created_at").alias("newest")),
         settled.groupBy(key).agg(F.max(fetch).alias(fetch), F.max("newest").alias("newest")),
     ]
-    marks = with_running(
-        stage(union_all(per_fetch)), [key], [fetch], hour_number(fetch), before={"high_mark": (F.max, F.col("newest"))}
-    )
+    marks = with_running(stage(union_all(per_fetch)), [key], [fetch], before={"high_mark": (F.max, F.col("newest"))})
     return stage(lookup(affected, marks.drop("newest"), [key, fetch]))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import once
-from forgepulse.functions.dates import hour_number
 from forgepulse.functions.strings import ascii_words, strip
 from forgepulse.operators.ranking import with_running
 from forgepulse.scope import EVERYTHING, Scope
@@ -81,7 +80,7 @@ def discourse_acts(spark: SparkSession, source: Source) -> DataFrame:
 
 def thread_features(messages: DataFrame, *keep: str) -> DataFrame:
     """The features of each message, with its thread and the ``keep`` columns."""
-    trimmed = messages.withColumn("text", strip(F.coalesce("msg_text", F.lit(""))))
+    trimmed = spread(messages).withColumn("text", strip(F.coalesce("msg_text", F.lit(""))))
     sizes = rewritten(trimmed, "text", _NOT_MEASURED).selectExpr(
         "msg_id",
         "msg_timestamp",
@@ -90,10 +89,9 @@ def thread_features(messages: DataFrame, *keep: str) -> DataFrame:
         *[f"bigint({count}) AS num_{unit}s" for unit, count in _UNITS.items()],
     )
     placed = with_running(
-        sizes,
+        stage(sizes),
         THREAD,
         ["msg_timestamp", "msg_id"],
-        band=hour_number("msg_timestamp"),
         position="position",
         totals={f"all_{unit}s": F.col(f"num_{unit}s") for unit in _UNITS},
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.dates import hour_number, leading_day
+from forgepulse.functions.dates import leading_day
 from forgepulse.identity.addresses import linked
 from forgepulse.ingest.pull_request_details import all_reviews
 from forgepulse.operators.joins import having_key, lookup, union_all
@@ -31,13 +31,8 @@ def contributor_actions(spark: SparkSession, source: Source, scope: Scope = EVER
     """
     store = open_store(spark, source)
     tracked = lookup(all_actions(store, scope), store.read("repos").select("repo_id"), "repo_id", "inner")
-    ranked = with_running(
-        stage(tracked),
-        ["repo_id", "cntrb_id"],
-        [F.desc_nulls_first("created_at"), "action"],
-        band=-hour_number("created_at"),
-        position="action_rank",
-    )
+    newest_first = [F.desc_nulls_first("created_at"), "action"]
+    ranked = with_running(stage(tracked), ["repo_id", "cntrb_id"], newest_first, position="action_rank")
     logins = store.read("contributors").selectExpr("cntrb_id", "cntrb_login AS login")
     return lookup(ranked, logins, "cntrb_id").select(
         "repo_id", "cntrb_id", "login", "action", "created_at", "action_rank"

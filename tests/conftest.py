@@ -9,19 +9,19 @@ import pytest
 from forgepulse import Store
 from forgepulse.operators import ranking
 from forgepulse.session import build_session
-from tests.support import land
+from tests.support import THREE_PARTITIONS, land, settings
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving time, on which no result may depend."""
-    settings = {
+    local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -60,9 +60,11 @@ def tiny_store(spark, tiny, tmp_path) -> Store:
 
 
 @pytest.fixture
-def small_groups_are_hot(monkeypatch):
-    """Sends groups of a few rows down the path meant for huge ones."""
+def small_groups_are_hot(spark, monkeypatch):
+    """Sends groups of a few rows down the path meant for huge ones, and keeps their slices from being merged."""
     monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", 3)
+    with settings(spark, THREE_PARTITIONS):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -22,6 +22,8 @@ from forgepulse.sources.schemas import TABLES
 
 at = datetime.fromisoformat
 
+THREE_PARTITIONS = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def key_of(user: int, platform: int = 1) -> str:
     """The contributor key of a user."""

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -44,6 +45,7 @@ def test_lookup_matches_keys_of_different_widths_and_never_nulls(spark):
     assert rows(lookup(facts, table, "key")) == [(None, None), (1, "one"), (2, None)]
 
 
+@pytest.mark.usefixtures("small_groups_are_hot")
 @pytest.mark.parametrize(("hot_rows", "hot_groups"), [(10**6, 100), (20, 100), (20, 1)])
 def test_running_values_are_the_same_whichever_groups_are_split(spark, monkeypatch, hot_rows, hot_groups):
     monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", hot_rows)
@@ -55,7 +57,6 @@ def test_running_values_are_the_same_whichever_groups_are_split(spark, monkeypat
         frame(spark, "g at v", values),
         ["g"],
         ["at"],
-        band=F.floor(F.col("at") / 7),
         position="n",
         before={"most": (F.max, F.col("v"))},
         totals={"total": F.col("v")},
@@ -70,6 +71,15 @@ def test_running_values_are_the_same_whichever_groups_are_split(spark, monkeypat
     assert_same_rows(found.select("at", "n", "most", "total"), [(at, *expected(g, at)) for g, at, _ in values])
 
 
+def test_even_identical_rows_of_a_hot_group_are_shared_out(spark, small_groups_are_hot):
+    copies = spark.range(0, 800, 1, 8).selectExpr("id DIV 1000 AS g", "id DIV 1000 AS at")
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        numbered = ranking.with_running(copies, ["g"], ["at"], position="n")
+        found = rows(numbered, "n", "spark_partition_id()")
+    assert [n for n, _ in found] == list(range(1, 801))
+    assert max(Counter(task for _, task in found).values()) <= 300
+
+
 def test_overall_positions_run_across_partitions(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = ranking.with_overall_position(spark.range(1000), [F.desc("id")], "position")

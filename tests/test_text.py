@@ -14,9 +14,7 @@ from forgepulse.text.classifier import TokenClassifier
 from forgepulse.text.cleaning import discussion, normalize_messages
 from forgepulse.text.parts_of_speech import part_of_speech_profile
 from forgepulse.text.terms import Corpus, repo_term_weights
-from tests.support import assert_same_rows, at, duck, rows, settings
-
-OTHER_PARTITIONING = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.support import THREE_PARTITIONS, assert_same_rows, at, duck, rows, settings
 
 
 def comments(texts, repo_id=1, **columns):
@@ -75,7 +73,7 @@ def test_sentiment_beats_guessing_and_is_repeatable(spark, small):
 
     messages = store.read("messages").select("msg_id", "repo_id", "msg_text")
     assert rows(sentiment.with_sentiment(messages, TokenClassifier.load(store, "sentiment")).drop("msg_text")) == scores
-    with settings(spark, OTHER_PARTITIONING):
+    with settings(spark, THREE_PARTITIONS):
         assert rows(sentiment.message_sentiment(spark, small)) == scores
 
 
@@ -130,7 +128,7 @@ def test_texts_of_rare_words_are_reconstructed_worse(spark, small):
     vectors = novelty.with_word_vectors(discussion(store))
     reloaded = novelty.with_errors(vectors, novelty.saved_or_trained_novelty(store, vectors.limit(0)))
     assert rows(reloaded, "msg_id", "reconstruction_error") == rows(scores, "msg_id", "reconstruction_error")
-    with settings(spark, OTHER_PARTITIONING):
+    with settings(spark, THREE_PARTITIONS):
         assert rows(novelty.message_novelty(spark, small)) == rows(scores)
 
 
@@ -149,7 +147,7 @@ def test_clusters_are_a_fixed_point_of_k_means_drawn_on_the_principal_axes(spark
 
     model = clusters.ClusterModel.load(store)
     assert rows(model.assign(clusters.document_vectors(Corpus.of(store), model.vocabulary))) == found
-    with settings(spark, OTHER_PARTITIONING):
+    with settings(spark, THREE_PARTITIONS):
         assert rows(clusters.cluster_repos(spark, small)) == found
 
 
@@ -179,5 +177,5 @@ def test_topic_shares_add_up_and_the_run_is_recorded(spark, small):
     run = store.read("topic_model_runs").first()
     assert 8 * run.documents == shares.count() and run.perplexity > 1
     assert LocalLDAModel.load((store.published(topics.MODEL) / "lda").path).vocabSize() == run.vocabulary_size
-    with settings(spark, OTHER_PARTITIONING):
+    with settings(spark, THREE_PARTITIONS):
         assert rows(topics.repo_topics(spark, small)) == rows(shares)
