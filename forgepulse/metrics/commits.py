@@ -23,7 +23,7 @@ from forgepulse.operators.ranking import top_per_group, with_running
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import stage
 from forgepulse.settings import REPORT_YEAR
-from forgepulse.sources.store import Source, open_store
+from forgepulse.sources.store import Source, Store, open_store
 from forgepulse.views.commit_summaries import repo_summaries, whole_commits
 
 NET_LINES = "added - removed - whitespace"
@@ -214,7 +214,7 @@ def employer_contributions(spark: SparkSession, source: Source, scope: Scope = E
 
 
 def _code_changes(store: Store, commits: DataFrame, scope: Scope, periods: Sequence[str]) -> DataFrame:
-    """Hashes and authors are made distinct apart, as a joint aggregate would copy every row for each count."""
+    """Count hashes and authors in separate branches. One joint aggregate would copy every row for each count."""
     authors = with_canonical_address(
         _by_author_day(commits.dropDuplicates(["repo_id", *_AUTHOR, "cmt_author_name"]), scope),
         canonical_addresses(aliases(store.read("contributors"))),

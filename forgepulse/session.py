@@ -37,7 +37,10 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without ``master``, spark-submit decides where it runs."""
+    """A session with the recommended settings, over which ``settings`` win. Jobs run in any other session too.
+
+    Without ``master``, spark-submit decides where it runs.
+    """
     builder = SparkSession.builder.appName("forgepulse").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

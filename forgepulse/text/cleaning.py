@@ -34,16 +34,21 @@ class Rewrite(NamedTuple):
     sign: str | None = None
 
 
+# Line breaks and brackets, bold labels, tags, and code spans.
 _MARKUP = [
     Rewrite(r"[\r\n(){}]", " "),
     Rewrite(r"(?s)<strong>.*?</strong>", "", sign="</strong>"),
     Rewrite(r"<[^<>]*+>", "", sign="<"),
     Rewrite(r"`[^`]*+`", "", sign="`"),
 ]
+
+# Mentions and mail addresses, and words that start like a link.
 _ADDRESSES = [
     Rewrite(r"(?:(?<!\w)\w++)?@\w*+", " ", sign="@"),
     Rewrite(r"http(?<![^ ]http)[^ ]*+", "", sign="http"),
 ]
+
+# Separators become spaces; other punctuation, words of over 30 characters and digits go.
 _WORDS = [
     Rewrite(r"[._/&\t-\r-]", " "),
     Rewrite(r"\p{Punct}", ""),
@@ -52,6 +57,7 @@ _WORDS = [
     Rewrite(r"lgtm", "look good", sign="lgtm"),
     Rewrite(r"  +", " ", sign="  "),
 ]
+
 _CONTRACTIONS = {
     "won't": "will not",
     "can't": "can not",

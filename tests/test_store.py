@@ -1,10 +1,11 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from forgepulse import Scope, Store
-from forgepulse.session import SHARED_FOLDER_SETTING, concurrently, stage
+from forgepulse.session import SHARED_FOLDER_SETTING, concurrently, new_shared_folder, stage
 from forgepulse.sources import store as store_module
 from tests.support import repo, rows
 
@@ -73,6 +74,12 @@ def test_staged_rows_and_trial_stores_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in [*staged.inputFiles(), Store(spark).root.path])
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        new_shared_folder(cluster, "stage")
+
+
 def test_concurrent_steps_all_finish_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
