@@ -10,7 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.operators.joins import lookup
+from forgepulse.operators.hot_keys import hot_keys
+from forgepulse.operators.joins import salted_lookup
 from forgepulse.sources.store import Source, Store, open_store
 
 ROLES = ("author", "committer")
@@ -22,9 +23,9 @@ def link_commits_to_contributors(spark: SparkSession, source: Source) -> DataFra
     contributors = store.read("contributors")
     known = address_owners(contributors).join(canonical_addresses(aliases(contributors)), "address", "left")
     commits = store.read("commits").drop("cntrb_id")
-    joined = lookup(commits, known.withColumnRenamed("address", "cmt_author_raw_email"), "cmt_author_raw_email")
-    author_email = F.coalesce("canonical", "cmt_author_raw_email")
-    written = store.write("commits", joined.withColumn("author_email", author_email).drop("canonical"))
+    raw = "cmt_author_raw_email"
+    joined = salted_lookup(commits, known.withColumnRenamed("address", raw), raw, hot_keys(commits, raw))
+    written = store.write("commits", joined.withColumn("author_email", F.coalesce("canonical", raw)).drop("canonical"))
     return written.select("cmt_id", "repo_id", "cntrb_id", "author_email")
 
 
@@ -47,16 +48,23 @@ def address_owners(contributors: DataFrame) -> DataFrame:
     return held.where("address IS NOT NULL").groupBy("address").agg(F.min("cntrb_id").alias("cntrb_id"))
 
 
-def with_canonical_address(rows: DataFrame, canonical: DataFrame, raw: str, name: str) -> DataFrame:
+def hot_addresses(commits: DataFrame) -> DataFrame | None:
+    """The raw addresses on very many commit rows. Jobs that rewrite whole rows pass them on as ``hot``."""
+    return hot_keys(commits, F.explode(F.array(*[f"cmt_{role}_raw_email" for role in ROLES])))
+
+
+def with_canonical_address(
+    rows: DataFrame, canonical: DataFrame, raw: str, name: str, hot: DataFrame | None = None
+) -> DataFrame:
     """Add the column ``name``: the canonical address of ``raw``, which is itself if it has no alias."""
-    joined = lookup(rows.withColumn("address", F.col(raw)), canonical, "address")
+    joined = salted_lookup(rows.withColumn("address", F.col(raw)), canonical, "address", hot)
     return joined.withColumn(name, F.coalesce("canonical", "address")).drop("address", "canonical")
 
 
-def with_accounts(commits: DataFrame, contributors: DataFrame) -> DataFrame:
+def with_accounts(commits: DataFrame, contributors: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Set ``cntrb_id`` of commit rows to the account that owns the author's address, or to null."""
     owners = address_owners(contributors).withColumnRenamed("address", "cmt_author_raw_email")
-    return lookup(commits.drop("cntrb_id"), owners, "cmt_author_raw_email")
+    return salted_lookup(commits.drop("cntrb_id"), owners, "cmt_author_raw_email", hot)
 
 
 def linked(store: Store, commits: DataFrame) -> DataFrame:

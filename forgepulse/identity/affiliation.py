@@ -20,6 +20,7 @@ from forgepulse.identity.addresses import (
     aliases,
     canonical_addresses,
     completed,
+    hot_addresses,
     with_accounts,
     with_canonical_address,
 )
@@ -44,13 +45,12 @@ def affiliate_commits(spark: SparkSession, source: Source, clear: bool = False)
     """
     store = open_store(spark, source)
     commits = store.read("commits")
-    # The flags go first: after the commits are written, a restart could not tell which rows were new.
-    flag_groups_stale(store, commits if clear else commits.where("author_affiliation IS NULL"))
     if clear:
-        commits = with_employers(spread(commits), aliases(store.read("contributors")), store.read("email_rules"))
-    else:
-        commits = affiliated(store, spread(commits))
-    return store.write("commits", commits).select("cmt_id", *_AFFILIATION_COLUMNS)
+        commits = commits.withColumns(dict.fromkeys(_AFFILIATION_COLUMNS, F.lit(None).cast("string")))
+    # The flags go first: after the commits are written, a restart could not tell which rows were new.
+    flag_groups_stale(store, commits.where("author_affiliation IS NULL"))
+    written = store.write("commits", affiliated(store, spread(commits), hot=hot_addresses(commits)))
+    return written.select("cmt_id", *_AFFILIATION_COLUMNS)
 
 
 def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
     changes = stage(changes)
 
     flag_groups_stale(store, changes)
-    as_earlier = partial(with_employers, alias_rows=earlier_aliases, rules=rules)
+    as_earlier = partial(with_employers, alias_rows=earlier_aliases, rules=rules, hot=hot_addresses(commits))
     merged = completed(store, spread(commits), "author_affiliation", as_earlier)
     for role in ROLES:
         new_values = changes.where(F.col("role") == role).selectExpr(
@@ -91,27 +91,35 @@ def refresh_identities(store: Store) -> None:
     """Link, affiliate and apply changed aliases as the three separate jobs do, but in one write of ``commits``."""
     since, all_aliases = _alias_mark(store), aliases(store.read("contributors"))
     commits = store.read("commits")
+    hot = hot_addresses(commits)
     for role in ROLES:
         changed = _changed_addresses(all_aliases, since).toDF(f"cmt_{role}_raw_email")
         commits = update(commits, changed.selectExpr("*", "string(NULL) AS author_affiliation"), changed.columns)
     flag_groups_stale(store, commits.where("author_affiliation IS NULL"))
-    store.write("commits", with_accounts(affiliated(store, commits), store.read("contributors")))
+    store.write("commits", with_accounts(affiliated(store, commits, hot=hot), store.read("contributors"), hot))
     _advance_alias_mark(store, all_aliases, since)
 
 
-def affiliated(store: Store, commits: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
+def affiliated(
+    store: Store, commits: DataFrame, roles: Sequence[str] = ROLES, hot: DataFrame | None = None
+) -> DataFrame:
     """Rows from the store's commits with ``<role>_email`` and ``<role>_affiliation``, stored or worked out now."""
     alias_rows, rules = aliases(store.read("contributors")), store.read("email_rules")
-    return completed(store, commits, "author_affiliation", lambda rows: with_employers(rows, alias_rows, rules, roles))
+    complete = partial(with_employers, alias_rows=alias_rows, rules=rules, roles=roles, hot=hot)
+    return completed(store, commits, "author_affiliation", complete)
 
 
 def with_employers(
-    commits: DataFrame, alias_rows: DataFrame, rules: DataFrame, roles: Sequence[str] = ROLES
+    commits: DataFrame,
+    alias_rows: DataFrame,
+    rules: DataFrame,
+    roles: Sequence[str] = ROLES,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Set ``<role>_email`` and ``<role>_affiliation`` of commit rows. No lookup multiplies a row."""
     canonical, spans = canonical_addresses(alias_rows), employment_spans(rules)
     for role in roles:
-        commits = with_canonical_address(commits, canonical, f"cmt_{role}_raw_email", f"{role}_email")
+        commits = with_canonical_address(commits, canonical, f"cmt_{role}_raw_email", f"{role}_email", hot)
         commits = with_employer(commits, spans, f"{role}_email", f"cmt_{role}_date", f"{role}_affiliation")
     return commits
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.session import stage
+
 
 def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows per key to a table with few, such that a hot key is split over many tasks.
@@ -25,6 +27,23 @@ def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: st
     return facts.withColumn("_zero", zero).join(table.withColumn("_zero", zero), [*key, "_zero"], how).drop("_zero")
 
 
+def salted_lookup(facts: DataFrame, table: DataFrame, key: str, hot: DataFrame | None, how: str = "left") -> DataFrame:
+    """A :func:`lookup` that spreads the rows of the ``hot`` keys, as ``hot_keys`` lists them, from the start.
+
+    Adaptive execution splits a partition only once it is very large, which is late where much work per row
+    follows the join. Here a hot key's rows are salted by the partition they come from, and its rows of
+    ``table`` are copied once per salt.
+    """
+    if hot is None:
+        return lookup(facts, table, key, how)
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    # Staging the few copies keeps the size estimate of the table sound, so that a small one is still broadcast.
+    copies = stage(table.join(hot, is_hot).selectExpr(*table.columns, "explode(sequence(1, _shares - 1)) AS _salt"))
+    salt = F.expr("coalesce(spark_partition_id() % _shares, 0)")
+    salted = facts.join(hot, is_hot, "left").withColumn("_salt", salt).drop(*hot.columns)
+    return salted.join(table.withColumn("_salt", F.lit(0)).unionByName(copies), [key, "_salt"], how).drop("_salt")
+
+
 def having_key(rows: DataFrame, others: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return lookup(rows, others.select(_names(key)), key, "left_semi")

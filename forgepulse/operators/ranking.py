@@ -13,16 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import ColumnOrName, sums
+from forgepulse.operators.hot_keys import hot_keys
 from forgepulse.operators.joins import union_all
 from forgepulse.session import stage
 
-# A group with more rows than this is split into slices.
-HOT_GROUP_ROWS = 50_000
-
-# The keys of at most this many of the largest groups are broadcast. Any other group holds less than this
-# fraction of the rows, and is handled exactly by one task.
-MAX_HOT_GROUPS = 100_000
-
 # An aggregate that can be applied to its own results (sum, min or max), and the value it is taken of.
 Running = tuple[Callable[[str], Column], Column]
 
@@ -61,13 +55,10 @@ def with_running(
     The call counts the groups at once to find the hot ones, so stage ``rows`` first if they are costly.
     """
     windows = _Windows(group, order, position, before or {}, totals or {})
-    sizes = rows.groupBy(F.struct(*group).alias("_hot_group")).count()
-    largest = sizes.where(F.col("count") > HOT_GROUP_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_GROUPS)
-    keys = largest.drop("count").toArrow()
-    if not keys.num_rows:
+    hot = hot_keys(rows, F.struct(*group))
+    if hot is None:
         return windows.over(rows, sliced=None)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(keys))
-    is_hot = F.struct(*group) == F.col("_hot_group")
+    is_hot = F.struct(*group) == F.col("_hot_key")
     return windows.over(rows.join(hot, is_hot, "left_anti"), windows.slice(rows.join(hot, is_hot, "left_semi")))
 
 

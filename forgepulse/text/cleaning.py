@@ -34,10 +34,11 @@ class Rewrite(NamedTuple):
     sign: str | None = None
 
 
-# Line breaks and brackets, bold labels, tags, and code spans.
+# Line breaks and brackets, bold labels, tags, and code spans. A label that never ends is kept, and
+# takes the rest of the text with it so that this is searched only once.
 _MARKUP = [
     Rewrite(r"[\r\n(){}]", " "),
-    Rewrite(r"(?s)<strong>.*?</strong>", "", sign="</strong>"),
+    Rewrite(r"(?s)<strong>.*?</strong>|(<strong>.*)", "$1", sign="</strong>"),
     Rewrite(r"<[^<>]*+>", "", sign="<"),
     Rewrite(r"`[^`]*+`", "", sign="`"),
 ]

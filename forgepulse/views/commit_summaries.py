@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import sums
 from forgepulse.functions.dates import check_period, leading_day
-from forgepulse.identity.addresses import ROLES
+from forgepulse.identity.addresses import ROLES, hot_addresses
 from forgepulse.identity.affiliation import UNKNOWN, affiliated
-from forgepulse.operators.joins import having_key, lookup, union_all
+from forgepulse.operators.hot_keys import hot_keys
+from forgepulse.operators.joins import having_key, lookup, salted_lookup, union_all
 from forgepulse.operators.upsert import replace_rows, update
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, spread, stage
@@ -37,7 +38,7 @@ def repo_commit_summaries(
     ``date_role`` says whose date places a commit, and ``attribution`` who is credited with it.
     """
     store = open_store(spark, source)
-    rows = stage(_reported(store, spread(store.read("commits")), store.read("repos"), date_role, attribution))
+    rows = _stage_reported(store, spread(store.read("commits")), store.read("repos"), date_role, attribution)
 
     def write(grain: str) -> DataFrame:
         return store.write(f"repo_summaries/{grain}", summarise(rows, "repo_id", grain))
@@ -64,7 +65,7 @@ def rebuild_stale_group_summaries(
     stale = repos.where("rg_recache = 1").select("repo_group_id").distinct()
     members = having_key(repos, stale, "repo_group_id")
     commits = having_key(spread(store.read("commits")), members, "repo_id")
-    rows = stage(_reported(store, commits, members, date_role, attribution))
+    rows = _stage_reported(store, commits, members, date_role, attribution)
 
     def write(grain: str) -> DataFrame:
         name = f"group_summaries/{grain}"
@@ -125,7 +126,8 @@ def repo_summaries(store: Store, grains: str | Sequence[str], scope: Scope = EVE
         return union_all(store.read(table, scope) for table in tables).drop("files")
     facts = ["cmt_committer_date", "cmt_author_date", "cmt_author_raw_email", "author_email", "author_affiliation"]
     commits = whole_commits(store.read("commits", scope), *facts)
-    return summarise(_reported(store, commits, store.read("repos", scope)), "repo_id", *grains)
+    rows = _reported(affiliated(store, commits, ["author"]), "committer", "author")
+    return summarise(without_excluded(rows, store.read("email_rules"), store.read("repos", scope)), "repo_id", *grains)
 
 
 def whole_commits(commits: DataFrame, *facts: str) -> DataFrame:
@@ -147,12 +149,12 @@ def summarise(rows: DataFrame, owner: str, *grains: str) -> DataFrame:
     )
 
 
-def without_excluded(rows: DataFrame, rules: DataFrame, repos: DataFrame) -> DataFrame:
+def without_excluded(rows: DataFrame, rules: DataFrame, repos: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """The rows of the given repositories, with their group, whose ``email`` no exclusion rule matches.
 
     A rule holds for one group, or for all if its group is 0. Each repository is given the few hand-kept
     rules that hold for it, so that a single equality join serves where a match on endings would otherwise
-    need a nested loop over the rows.
+    need a nested loop over the rows. ``hot`` lists repositories to salt.
     """
     exclusions = rules.where("rule_kind IN ('exclude_email', 'exclude_domain')").selectExpr(
         "repo_group_id AS holds_for", "rule_kind", "match_text"
@@ -170,21 +172,27 @@ def without_excluded(rows: DataFrame, rules: DataFrame, repos: DataFrame) -> Dat
     )
     ruled_repos = lookup(repos.select("repo_id", "repo_group_id"), per_group, "repo_group_id")
     excluded = "array_contains(addresses, email) OR exists(endings, ending -> endswith(email, ending))"
-    return lookup(rows, ruled_repos, "repo_id", "inner").where(f"NOT ({excluded})").drop("addresses", "endings")
+    ruled = salted_lookup(rows, ruled_repos, "repo_id", hot, "inner")
+    return ruled.where(f"NOT ({excluded})").drop("addresses", "endings")
 
 
-def _reported(
-    store: Store, commits: DataFrame, repos: DataFrame, date_role: str = "committer", attribution: str = "author"
-) -> DataFrame:
-    """The dated, not excluded commit rows of ``repos``, cut down to what the summaries need."""
+def _stage_reported(store: Store, commits: DataFrame, repos: DataFrame, date_role: str, attribution: str) -> DataFrame:
+    """Stage the not excluded commit rows of ``repos``, so that their lookups serve all grains."""
     if not {date_role, attribution} <= set(ROLES):
         raise ValueError(f"date_role and attribution must each be one of {', '.join(ROLES)}")
-    rows = affiliated(store, commits, [attribution]).select(
+    stored = store.read("commits")
+    addresses, repo_ids = concurrently(store.spark, lambda: hot_addresses(stored), lambda: hot_keys(stored, "repo_id"))
+    rows = _reported(affiliated(store, commits, [attribution], addresses), date_role, attribution)
+    return stage(without_excluded(rows, store.read("email_rules"), repos, repo_ids))
+
+
+def _reported(commits: DataFrame, date_role: str, attribution: str) -> DataFrame:
+    """The dated ones of affiliated commit rows, cut down to what the summaries need."""
+    return commits.select(
         "repo_id",
         F.col(f"{attribution}_email").alias("email"),
         F.col(f"{attribution}_affiliation").alias("affiliation"),
         leading_day(f"cmt_{date_role}_date").alias("day"),
         *[name for name in _NAMES if name in commits.columns],
         *_LINES,
-    )
-    return without_excluded(rows.where("day IS NOT NULL"), store.read("email_rules"), repos)
+    ).where("day IS NOT NULL")

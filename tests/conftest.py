@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from forgepulse import Store
-from forgepulse.operators import ranking
+from forgepulse.operators import hot_keys
 from forgepulse.session import build_session
 from tests.support import THREE_PARTITIONS, land, settings
 
@@ -62,7 +62,7 @@ def tiny_store(spark, tiny, tmp_path) -> Store:
 @pytest.fixture
 def small_groups_are_hot(spark, monkeypatch):
     """Sends groups of a few rows down the path meant for huge ones, and keeps their slices from being merged."""
-    monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", 3)
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 3)
     with settings(spark, THREE_PARTITIONS):
         yield
 

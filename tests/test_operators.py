@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from forgepulse.operators import ranking
+from forgepulse.operators import hot_keys, ranking
 from forgepulse.operators.components import connected_components
-from forgepulse.operators.joins import lookup, with_children
+from forgepulse.operators.joins import lookup, salted_lookup, with_children
 from forgepulse.operators.paging import page_after
 from forgepulse.operators.principal_axes import PrincipalAxes
 from forgepulse.operators.thresholds import otsu_thresholds
@@ -39,6 +39,16 @@ def test_joins_split_a_hot_key_between_two_aggregates_on_it(spark, join):
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, small_groups_are_hot):
+    facts = spark.range(0, 2400, 1, 8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    table = spark.range(1000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}):
+        joined = salted_lookup(facts, table, "key", hot_keys.hot_keys(facts, "key"))
+        tasks = Counter(task for task, _ in rows(joined, "spark_partition_id()", "value"))
+    assert rows(joined) == rows(lookup(facts, table, "key"))
+    assert max(tasks.values()) < 400
+
+
 def test_lookup_matches_keys_of_different_widths_and_never_nulls(spark):
     facts = spark.sql("VALUES (1), (2), (NULL) AS t(key)")
     table = spark.sql("VALUES (1L, 'one'), (NULL, 'none') AS t(key, name)")
@@ -48,8 +58,8 @@ def test_lookup_matches_keys_of_different_widths_and_never_nulls(spark):
 @pytest.mark.usefixtures("small_groups_are_hot")
 @pytest.mark.parametrize(("hot_rows", "hot_groups"), [(10**6, 100), (20, 100), (20, 1)])
 def test_running_values_are_the_same_whichever_groups_are_split(spark, monkeypatch, hot_rows, hot_groups):
-    monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", hot_rows)
-    monkeypatch.setattr(ranking, "MAX_HOT_GROUPS", hot_groups)
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", hot_rows)
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", hot_groups)
     chance = random.Random(1)
     groups = ["hot"] * 20 + [None] * 10 + list("abcdefghij")
     values = [(chance.choice(groups), at, chance.choice([None, -4, 1, 7])) for at in range(300)]
