@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.joins import lookup
-from forgepulse.session import stage
+from forgepulse.session import send_with_tasks, stage
+
+send_with_tasks(__name__)
+
+# The graph is contracted until it has at most this many edges, which one task labels in less time than a pass takes.
+TASK_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,15 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): in every pass each node merges into the
     neighbour, or itself, that comes first in a fresh pseudo-random order. A pass removes a constant share
     of the nodes whatever the shape of the graph, so a chain of n nodes takes about log n passes over ever
-    smaller tables. It runs until no edge is left. Neighbours are only ever reduced by an aggregate, never
-    listed, so a node may have any number of them.
+    smaller tables. Neighbours are only ever reduced by an aggregate, never listed, so a node may have any
+    number of them. The label is one of the component's nodes.
     """
     merges: list[DataFrame] = []
     edges = stage(edges.where("a <> b"))
-    for seed in count():
-        if merges and edges.isEmpty():
-            break
-        ends = [f"struct(xxhash64({seed}, {end}) AS turn, {end} AS node)" for end in ("a", "b")]
+    while edges.count() > TASK_EDGES:
+        ends = [f"struct(xxhash64({len(merges)}, {end}) AS turn, {end} AS node)" for end in ("a", "b")]
         offers = edges.selectExpr(f"least({', '.join(ends)}) AS first", "explode(array(a, b)) AS node")
         merge = stage(offers.groupBy("node").agg(F.min("first")["node"].alias("component")))
         merges.append(merge)
@@ -34,10 +38,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = edges.drop(end).withColumnRenamed("component", end)
         edges = stage(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    labels = merges.pop()
+    labelled = edges.selectExpr("a AS node", "a AS component").schema
+    labels = stage(edges.coalesce(1).mapInArrow(_label_remainder, labelled))
     while merges:
         later = labels.selectExpr("node AS component", "component AS label")
         labels = lookup(merges.pop(), later, "component").selectExpr(
             "node", "coalesce(label, component) AS component"
         )
     return labels
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over the few edges that contraction leaves; a component's label is its smallest node."""
+    parent = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        for edge in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            low, high = sorted(map(root, edge))
+            parent[high] = low
+    if parent:
+        kind = batch["a"].type
+        yield pa.record_batch({"node": pa.array(parent, kind), "component": pa.array(map(root, parent), kind)})
