@@ -9,21 +9,24 @@ import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-import forgepulse
 from forgepulse.scope import EVERYTHING, Scope, parse_time
 from forgepulse.session import build_session
 from forgepulse.sources.store import Store
 
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = "dependencies exports git identity ingest insights metrics plans registry streaming text views".split()
+
 
 def available_jobs() -> dict[str, Job]:
     """The package's public functions of ``(spark, source, ...)``, by name."""
     jobs = {}
-    for found in pkgutil.walk_packages(forgepulse.__path__, "forgepulse."):
+    packages = [importlib.import_module(f"forgepulse.{name}") for name in _JOB_PACKAGES]
+    for found in chain(*[pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in packages]):
         module = importlib.import_module(found.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(function)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body and its lambdas mention it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def sums(*names: str) -> list[Column]:
     """The sum of each named column, under the same name."""
     return [F.expr(f"sum({name}) AS {name}") for name in names]

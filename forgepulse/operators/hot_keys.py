@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import ColumnOrName, column
+from forgepulse.session import cached, stage
 
 # A key with more rows than this is hot.
 HOT_KEY_ROWS = 50_000
@@ -22,5 +23,5 @@ def hot_keys(rows: DataFrame, key: ColumnOrName) -> DataFrame | None:
     """
     counts = rows.select(column(key).alias("_hot_key")).groupBy("_hot_key").count()
     hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    found = hottest.selectExpr("_hot_key", f"ceil(count / {HOT_KEY_ROWS}) AS _shares").toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
+    with cached(hottest.selectExpr("_hot_key", f"ceil(count / {HOT_KEY_ROWS}) AS _shares")) as found:
+        return None if found.isEmpty() else F.broadcast(stage(found))

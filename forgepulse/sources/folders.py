@@ -33,6 +33,10 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._file_system.open(self._location)

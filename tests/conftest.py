@@ -9,7 +9,7 @@ import pytest
 from forgepulse import Store
 from forgepulse.operators import hot_keys
 from forgepulse.session import build_session
-from tests.support import THREE_PARTITIONS, land, settings
+from tests.support import THREE_PARTITIONS, land, physical_plan, settings
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,6 +69,21 @@ def small_groups_are_hot(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of everything that is written while the test runs."""
+    plans = []
+    frame_type = type(spark.range(0))
+    write = frame_type.write.fget
+
+    def recording(frame):
+        plans.append(physical_plan(frame))
+        return write(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(recording))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def finished_cases() -> dict:
     return {}

@@ -84,6 +84,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _ordered(map(tuple, (frame.selectExpr(*columns) if columns else frame).collect()))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The operators that Spark would run, as text."""
+    return frame._jdf.queryExecution().sparkPlan().toString()
+
+
 def written_tables(store: Store) -> dict[str, list[tuple]]:
     """The current rows of every table that has been written to a store."""
     root = Path(store.root.path)

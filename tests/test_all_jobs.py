@@ -6,7 +6,7 @@ import pytest
 
 from forgepulse import Store
 from forgepulse.cli import available_jobs
-from tests.support import land, written_tables
+from tests.support import land, physical_plan, written_tables
 
 JOBS = {
     name: job
@@ -54,25 +54,6 @@ def empty_tables(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The physical plan of everything that is written while the test runs."""
-    plans = []
-    frame_type = type(spark.range(0))
-    write = frame_type.write.fget
-
-    def recording(frame):
-        plans.append(physical_plan(frame))
-        return write(frame)
-
-    monkeypatch.setattr(frame_type, "write", property(recording))
-    return plans
-
-
-def physical_plan(frame):
-    return frame._jdf.queryExecution().sparkPlan().toString()
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(spark, empty_tables, written_plans, together, name):
     def check(job):
