@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of a table. A small one in few files is dealt out over the cores."""
     location = Folder(spark, folder) / f"{name}.parquet"
     rows = spark.read.parquet(location.path)
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or not _BYTES_PER_TASK < (size := location.size()) <= SMALL_TABLE_BYTES:
+    cores, size = spark.sparkContext.defaultParallelism, location.size()
+    if not _BYTES_PER_TASK < size <= SMALL_TABLE_BYTES or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(min(size // _BYTES_PER_TASK + 1, cores))
