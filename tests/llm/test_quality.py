@@ -41,7 +41,7 @@ def test_junk_does_not_shape_a_profile(profiles):
     found = by_id(profiles, "lang")
     assert found.keys() == {"en", "de", None} and found[None].common is None
     assert found["en"].common[0] == "the" and set(found["en"].common) == {"the", "of", "and"}
-    assert found["en"].character_shares[1:5] == [0, 0, 0, 0]
+    assert found["en"].character_shares[2:] == [0, 0, 0, 0]
     assert sum(found["en"].word_shares) == pytest.approx(1)
 
 
