@@ -36,5 +36,6 @@ def lay_end_to_end(rows: DataFrame, group: str) -> Tape:
     pieces = stage(rows.groupBy(group, "piece").agg(*sums("size")))
     starts = with_running(pieces, [group], ["piece"], before={"piece_start": size}).drop("size")
     placed = with_running(rows, [group, "piece"], ["turn", "tie"], before={"start": size})
-    placed = placed.join(starts, [group, "piece"]).withColumn("start", F.zeroifnull("piece_start") + F.zeroifnull("start"))
+    start = F.zeroifnull("piece_start") + F.zeroifnull("start")
+    placed = placed.join(starts, [group, "piece"]).withColumn("start", start)
     return Tape(placed.drop("piece", "piece_start"), pieces.groupBy(group).agg(*sums("size")))

@@ -67,7 +67,8 @@ def test_copies_can_be_kept_together_and_shards_read_back(spark, tmp_path):
 def test_the_report_keeps_its_law(spark, small):
     placed = shard_placements(spark, small).collect()
     texts = {doc["doc_id"]: doc["text"].encode() for doc in table(small)}
-    assert sorted(row[:4] for row in placed) == [(i, len(t) + 8, zlib.crc32(t), "key") for i, t in sorted(texts.items())]
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text), "key") for doc_id, text in sorted(texts.items())]
+    assert sorted(row[:4] for row in placed) == expected
     assert {row.shard for row in placed} == set(range(24))
     assert {row.grown_shard for row in placed if row.grown_shard != row.shard} == {24}
     assert_gapless(placed)
