@@ -37,26 +37,35 @@ class WeightedMinHash:
         """The keys of a vector of ascending 64-bit hashes and positive weights; none if it is empty."""
         if not len(elements):
             return np.empty(0, np.int64)
-        parts = [slice(start, start + _SLICE) for start in range(0, len(elements), _SLICE)]
-        costs, samples = map(np.array, zip(*[self._sample(elements[part], weights[part]) for part in parts]))
+        parts = [
+            sample(elements[part], weights[part])
+            for sample, places in [(self._sample_ones, weights == 1), (self._sample, weights != 1)]
+            for part in _slices(np.flatnonzero(places))
+        ]
+        costs, samples = map(np.array, zip(*parts))
         best = np.take_along_axis(samples, costs.argmin(axis=0)[None], axis=0)
         numbers = np.arange(self.bands, dtype=np.uint64)
         return hash_together([numbers, *best.reshape(self.band_samples, self.bands).view(np.uint64)]).view(np.int64)
 
     def _sample(self, elements: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per sample, the least cost ln a and a hash of the element and the step t that have it."""
-        r, beta, cost_at_one = self._variables
-        rows, log_weights = elements % _DRAWN_ROWS, np.log(weights, dtype=np.float32)
-        # t = floor(ln(weight) / r + beta) and ln a = ln c - r (t - beta + 1). Most weights are 1, where t is 0.
-        costs = cost_at_one.take(rows, axis=0)
-        other = np.flatnonzero(log_weights)
-        spans = r[rows[other]]
-        costs[other] -= spans * np.floor(log_weights[other, None] / spans + beta[rows[other]])
-
-        least = costs.min(axis=0)
-        winners = (costs == least).argmax(axis=0)
-        drawn = rows[winners], np.arange(len(winners))
-        return least, elements[winners] + np.floor(log_weights[winners] / r[drawn] + beta[drawn]).astype(np.int64)
+        """Per sample, the least cost and a hash of the element and the step that have it.
+
+        The step is t = floor(ln(weight) / r + beta), and the cost is ln a = ln c - r (t - beta + 1).
+        """
+        r, beta, cost_at_one = (variable.take(elements % _DRAWN_ROWS, axis=0) for variable in self._variables)
+        steps = np.floor(np.log(weights, dtype=np.float32)[:, None] / r + beta)
+        costs = cost_at_one - r * steps
+        winners = costs.argmin(axis=0), np.arange(costs.shape[1])
+        return costs[winners], elements[winners[0]] + steps[winners].astype(np.int64)
+
+    def _sample_ones(self, elements: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for weights of 1, which most are. Their step is 0, so the order of their costs is known."""
+        ranks, ranked_rows = self._ranking
+        rows, samples = elements % _DRAWN_ROWS, np.arange(ranks.shape[1])
+        best_rows = ranked_rows[ranks.take(rows, axis=0).min(axis=0), samples]
+        holders = np.empty(_DRAWN_ROWS, np.int64)
+        holders[rows] = elements
+        return self._variables[2][best_rows, samples], holders[best_rows]
 
     @cached_property
     def _variables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,3 +73,15 @@ class WeightedMinHash:
         r, c = (random.standard_gamma(2, shape, np.float32) for _ in range(2))
         beta = random.random(shape, np.float32)
         return r, beta, np.log(c) - r * (1 - beta)
+
+    @cached_property
+    def _ranking(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per sample, the rank of each row by its cost at weight 1, and the row of each rank."""
+        ranked_rows = np.stack([costs.argsort().astype(np.int16) for costs in self._variables[2].T], axis=1)
+        ranks = np.empty_like(ranked_rows)
+        np.put_along_axis(ranks, ranked_rows, np.arange(_DRAWN_ROWS)[:, None], axis=0)
+        return ranks, ranked_rows
+
+
+def _slices(places: np.ndarray) -> list[np.ndarray]:
+    return [places[start : start + _SLICE] for start in range(0, len(places), _SLICE)]
