@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import sums
-from forgepulse.llm.words import chunks, gram_hashes, per_text, split_words, values_of
+from forgepulse.llm.words import chunks, gram_hashes, limit_batches, per_text, split_words, values_of
 from forgepulse.session import send_with_tasks, stage
 
 send_with_tasks(__name__)
@@ -64,6 +64,7 @@ def fit_shingle_weights(texts: DataFrame, size: int) -> ShingleWeights:
 
     The first finds the few shingles that may be frequent, and the second counts those exactly.
     """
+    limit_batches(texts.sparkSession)
     share = texts.sparkSession.sparkContext.broadcast
     estimates = texts.select("text").mapInArrow(partial(_undercount, size=size), "shingle bigint, count bigint")
     estimates = stage(estimates.groupBy("shingle").agg(*sums("count")))

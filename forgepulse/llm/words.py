@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import ColumnOrName
@@ -20,6 +20,7 @@ send_with_tasks(__name__)
 
 # Working arrays are many times the size of their texts, so tasks work on about this much text at a time.
 CHUNK_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Maps A to Z to lower case, and every ASCII byte that is no letter or digit to a space.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
@@ -28,6 +29,12 @@ _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in rang
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send tasks a few chunks at a time, unless the session says how much. Several copies are held."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 8 * CHUNK_BYTES)
+
+
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in runs of about ``CHUNK_BYTES``. No text is cut."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
@@ -41,6 +48,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Colum
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(text)
 
 
