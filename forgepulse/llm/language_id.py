@@ -12,6 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.columns import once
 from forgepulse.llm.byte_network import ByteNetwork
 from forgepulse.llm.rows import restore, set_aside, whole_text
 from forgepulse.llm.words import bounds_of, per_text, positions_in
@@ -102,7 +103,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     if model:
         identified = per_text(model.identify, "struct<lang: string, score: double>", whole_text())
         found = F.when(whole_text().rlike(_LETTER), identified).otherwise(found)
-    rows = set_aside(docs, found=found).withColumns({"lang_pred": F.col("found.lang"), "score": F.col("found.score")})
+    rows = set_aside(docs, found=once(found)).selectExpr("*", "found.lang AS lang_pred", "found.score")
     return restore(rows, docs, "lang_pred", "score")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from forgepulse.functions.columns import once
 from forgepulse.llm.rows import restore, set_aside, whole_text
 from forgepulse.llm.words import bounds_of, hash_strings, per_text
 from forgepulse.session import send_with_tasks
@@ -64,7 +65,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, sample_documents: int = 2
             held["encoder"] = _Encoder(held["definition"])
         return held["encoder"].count(texts, *held["table"])
 
-    return restore(set_aside(docs, n_tokens=per_text(count, "bigint", whole_text())), docs, "n_tokens")
+    return restore(set_aside(docs, n_tokens=once(per_text(count, "bigint", whole_text()))), docs, "n_tokens")
 
 
 def _checked_definition(tokenizer_file: str) -> str:

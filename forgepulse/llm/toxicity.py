@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import let, sums
+from forgepulse.functions.columns import let, once, sums
 from forgepulse.llm.rows import digest, restore, set_aside, whole_text
 from forgepulse.llm.words import Words, chunks, gram_hashes, hash_strings, per_text, split_words, values_of
 from forgepulse.operators.ranking import first_per_key
@@ -112,7 +112,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has the ``start`` and ``end`` of its words, its ``log_odds`` and its ``surprise``. A text without
     passages, such as an empty one, has the lowest score.
     """
-    rows = set_aside(docs, scanned=_scan(docs, model.lexicon))
+    rows = set_aside(docs, scanned=once(_scan(docs, model.lexicon)))
     rows = rows.withColumn("passages", model.chance.significant(F.col("scanned")))
     rows = rows.withColumn("score", 1 / (1 + F.exp(-model.intercept - model.slope * _evidence(F.col("passages")))))
     return restore(rows, docs, "passages", "score")

@@ -91,6 +91,12 @@ def test_the_jvm_only_operators_run_no_python_and_pair_no_rows(spark, tiny, writ
         assert not any(part in plan for part in ("Python", "Arrow", "Pandas", "RDD", "Cartesian", "NestedLoop"))
 
 
+@pytest.mark.parametrize("name, column", [("toxicity", "score"), ("language", "score"), ("tokens", "n_tokens")])
+def test_a_filter_on_a_result_does_not_compute_it_again(spark, tokenizer_file, name, column):
+    result = OPERATORS[name](stage(documents(spark, [(1, "some text")])), tokenizer_file)
+    assert physical_plan(result.where(f"{column} > 0")).count("ArrowEvalPython") == 1
+
+
 def test_the_pipeline_applies_every_decision(spark, small):
     result = corpus_pipeline.run(spark, small).collect()
     verdicts, overlaps = by_id(quality_verdicts(spark, small)), by_id(benchmark_overlaps(spark, small))
