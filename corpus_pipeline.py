@@ -1,4 +1,4 @@
-"""From raw documents to shuffled training shards.
+"""From raw documents to shuffled training shards: ``spark-submit corpus_pipeline.py <tables> <output>``.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return exactly the columns that they are given, whatever their names. Nulls, repeated rows and
@@ -7,6 +7,9 @@ empty tables are treated as each stage's operator describes.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.llm.decontamination import drop_contaminated
@@ -14,9 +17,9 @@ from forgepulse.llm.near_dedup import drop_near_duplicates
 from forgepulse.llm.quality import fit_language_profiles, judge_quality
 from forgepulse.llm.queries import SHARDS, production_mix
 from forgepulse.llm.rows import keeping_columns
-from forgepulse.llm.sharding import assign_shards, regular_tree
+from forgepulse.llm.sharding import assign_shards, regular_tree, write_shards
 from forgepulse.llm.tables import read_table
-from forgepulse.session import stage
+from forgepulse.session import build_session, stage
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mix and shard a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    arguments = parser.parse_args(argv)
+    write_shards(run(build_session(), arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

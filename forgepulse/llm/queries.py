@@ -132,7 +132,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of exact and near copies, named by its least id."""
-    return with_duplicate_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id", "class_size")
+    return with_duplicate_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id")
 
 
 def production_mix(docs: DataFrame) -> Mix:

@@ -97,8 +97,10 @@ def test_a_filter_on_a_result_does_not_compute_it_again(spark, tokenizer_file, n
     assert physical_plan(result.where(f"{column} > 0")).count("ArrowEvalPython") == 1
 
 
-def test_the_pipeline_applies_every_decision(spark, small):
-    result = corpus_pipeline.run(spark, small).collect()
+def test_the_pipeline_applies_every_decision(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([small, str(tmp_path / "shards")])
+    result = spark.read.parquet(str(tmp_path / "shards")).collect()
     verdicts, overlaps = by_id(quality_verdicts(spark, small)), by_id(benchmark_overlaps(spark, small))
     copies = Counter(row.doc_id for row in result)
     assert all(verdicts[doc_id].kept and not overlaps[doc_id].contaminated for doc_id in copies)
