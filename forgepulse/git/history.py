@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,13 @@ from forgepulse.functions.strings import strip, without_nul
 from forgepulse.git.headers import log_header, with_identities
 from forgepulse.git.patches import changed_files
 from forgepulse.identity.addresses import ROLES, aliases, canonical_addresses, with_canonical_address
+from forgepulse.identity.affiliation import flag_stale
 from forgepulse.operators.joins import having_key, lacking_key, union_all
 from forgepulse.operators.upsert import upsert, with_new_ids
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, stage
 from forgepulse.settings import AS_OF, VERSION
-from forgepulse.sources.store import Source, open_store
+from forgepulse.sources.store import Source, Store, open_store
 
 COMMIT = ("repo_id", "commit_hash")
 LINE_COUNTS = ("added", "removed", "whitespace")
@@ -32,36 +34,62 @@ def git_history_sync(
     One without text is ``kept`` if it is stored and ``unread`` if not. A stored commit that the history no
     longer lists is ``trimmed``. The table changes in a single write, so no commit is ever half stored.
 
-    Also maintains ``commit_messages``, and writes the to-do lists ``unread_commits`` and
-    ``commits_without_message``.
+    Repositories that lose rows are flagged stale. Also maintains ``commit_messages``, and writes the to-do lists
+    ``unread_commits`` and ``commits_without_message``.
     """
     store = open_store(spark, source)
-    listed = stage(read_history(store.read("git_log", scope)))
-    stored = store.read("commits").withColumnRenamed("cmt_commit_hash", "commit_hash")
-    pulled = listed.select("repo_id").distinct()
-
-    fresh = file_rows(listed.where("files IS NOT NULL"), store.read("contributors"))
-    synced = union_all(
-        [
-            lacking_key(stored, pulled, "repo_id"),
-            having_key(stored, listed.where("files IS NULL"), COMMIT),
-            _with_row_ids(fresh, stored, as_of),
-        ]
-    ).withColumnRenamed("commit_hash", "cmt_commit_hash")
-    texts = listed.where("commit_message IS NOT NULL").select(*COMMIT, "commit_message")
-    commits, messages, outcomes = concurrently(
-        spark,
-        lambda: store.write("commits", synced),
-        lambda: store.write("commit_messages", upsert(store.read("commit_messages"), texts, COMMIT)),
-        lambda: stage(_outcomes(listed, having_key(stored, pulled, "repo_id"))),
-    )
-    hashes = commits.selectExpr("repo_id", "cmt_commit_hash AS commit_hash").distinct()
-    concurrently(
-        spark,
-        lambda: store.write("commits_without_message", lacking_key(hashes, messages, COMMIT)),
-        lambda: store.write("unread_commits", outcomes.where("outcome = 'unread'").select(*COMMIT)),
-    )
-    return outcomes
+    sync = HistorySync.plan(store, scope, as_of)
+    # The flags go first: after the commits are written, a restart could not tell which rows are gone.
+    flag_stale(store, sync.shrunk)
+    sync.record(store.write("commits", sync.commits))
+    return sync.outcomes.drop("stored_rows")
+
+
+@dataclass(frozen=True)
+class HistorySync:
+    """The ``listed`` commits of pulled histories, each hash's outcome, and all ``commits`` as they are to be."""
+
+    store: Store
+    listed: DataFrame
+    outcomes: DataFrame
+    commits: DataFrame
+
+    @classmethod
+    def plan(cls, store: Store, scope: Scope, as_of: datetime) -> HistorySync:
+        """Read the histories and compare them with the stored commits. No table is written yet."""
+        listed = stage(read_history(store.read("git_log", scope)))
+        stored = store.read("commits").withColumnRenamed("cmt_commit_hash", "commit_hash")
+        pulled = listed.select("repo_id").distinct()
+
+        def synced() -> DataFrame:
+            fresh = file_rows(listed.where("files IS NOT NULL"), store.read("contributors"))
+            parts = [
+                lacking_key(stored, pulled, "repo_id"),
+                having_key(stored, listed.where("files IS NULL"), COMMIT),
+                stage(_with_row_ids(fresh, stored, as_of)),
+            ]
+            return union_all(parts).withColumnRenamed("commit_hash", "cmt_commit_hash")
+
+        outcomes = _outcomes(listed, having_key(stored, pulled, "repo_id"))
+        return cls(store, listed, *concurrently(store.spark, lambda: stage(outcomes), synced))
+
+    @property
+    def shrunk(self) -> DataFrame:
+        """The outcomes of the commits that lose rows."""
+        return self.outcomes.where("file_rows < stored_rows")
+
+    def record(self, written: DataFrame) -> None:
+        """Once the commits are ``written``, store their messages and the two to-do lists."""
+        store = self.store
+        texts = self.listed.where("commit_message IS NOT NULL").select(*COMMIT, "commit_message")
+        earlier = store.read("commit_messages")
+        hashes = written.selectExpr("repo_id", "cmt_commit_hash AS commit_hash").distinct()
+        concurrently(
+            store.spark,
+            lambda: store.write("commit_messages", upsert(earlier, texts, COMMIT)),
+            lambda: store.write("commits_without_message", lacking_key(hashes, earlier.unionByName(texts), COMMIT)),
+            lambda: store.write("unread_commits", self.outcomes.where("outcome = 'unread'").select(*COMMIT)),
+        )
 
 
 def read_history(git_log: DataFrame) -> DataFrame:
@@ -123,4 +151,5 @@ def _outcomes(listed: DataFrame, stored: DataFrame) -> DataFrame:
         f"{outcome} AS outcome",
         afterwards("array_size(files)", "stored_rows", "file_rows"),
         *[afterwards(f"aggregate(files.{name}, 0L, (a, b) -> a + b)", name, name) for name in LINE_COUNTS],
+        "stored_rows",
     )

@@ -24,7 +24,7 @@ from forgepulse.identity.addresses import (
     with_accounts,
     with_canonical_address,
 )
-from forgepulse.operators.joins import having_key
+from forgepulse.operators.joins import having_key, union_all
 from forgepulse.operators.upsert import update
 from forgepulse.session import spread, stage
 from forgepulse.sources.store import Source, Store, open_store
@@ -48,7 +48,7 @@ def affiliate_commits(spark: SparkSession, source: Source, clear: bool = False)
     if clear:
         commits = commits.withColumns(dict.fromkeys(_AFFILIATION_COLUMNS, F.lit(None).cast("string")))
     # The flags go first: after the commits are written, a restart could not tell which rows were new.
-    flag_groups_stale(store, commits.where("author_affiliation IS NULL"))
+    flag_stale(store, commits.where("author_affiliation IS NULL"))
     written = store.write("commits", affiliated(store, spread(commits), hot=hot_addresses(commits)))
     return written.select("cmt_id", *_AFFILIATION_COLUMNS)
 
@@ -61,7 +61,7 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
     """
     store = open_store(spark, source)
     commits, rules = store.read("commits"), store.read("email_rules")
-    since = since or _alias_mark(store)
+    since = since or alias_mark(store)
     all_aliases = aliases(store.read("contributors"))
     earlier_aliases = all_aliases.where(~_modified_since(since))
 
@@ -74,7 +74,7 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
         changes = with_employer(changes, spans, f"{state}_email", "date", f"{state}_affiliation")
     changes = stage(changes)
 
-    flag_groups_stale(store, changes)
+    flag_stale(store, changes)
     as_earlier = partial(with_employers, alias_rows=earlier_aliases, rules=rules, hot=hot_addresses(commits))
     merged = completed(store, spread(commits), "author_affiliation", as_earlier)
     for role in ROLES:
@@ -87,17 +87,21 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
     return changes.select("cmt_id", "role", "old_email", "old_affiliation", "new_email", "new_affiliation")
 
 
-def refresh_identities(store: Store) -> None:
-    """Link, affiliate and apply changed aliases as the three separate jobs do, but in one write of ``commits``."""
-    since, all_aliases = _alias_mark(store), aliases(store.read("contributors"))
-    commits = store.read("commits")
+def refresh_identities(store: Store, commits: DataFrame, *also_changed: DataFrame) -> DataFrame:
+    """Link, affiliate and apply changed aliases as the three separate jobs do, and write the rows as ``commits``.
+
+    The repositories of the affected rows are flagged stale, and so are those that occur in ``also_changed``.
+    """
+    since, all_aliases = alias_mark(store), aliases(store.read("contributors"))
     hot = hot_addresses(commits)
     for role in ROLES:
         changed = _changed_addresses(all_aliases, since).toDF(f"cmt_{role}_raw_email")
         commits = update(commits, changed.selectExpr("*", "string(NULL) AS author_affiliation"), changed.columns)
-    flag_groups_stale(store, commits.where("author_affiliation IS NULL"))
-    store.write("commits", with_accounts(affiliated(store, commits, hot=hot), store.read("contributors"), hot))
+    flag_stale(store, commits.where("author_affiliation IS NULL"), *also_changed)
+    complete = with_accounts(affiliated(store, commits, hot=hot), store.read("contributors"), hot)
+    written = store.write("commits", complete)
     _advance_alias_mark(store, all_aliases, since)
+    return written
 
 
 def affiliated(
@@ -160,12 +164,20 @@ def with_employer(rows: DataFrame, spans: DataFrame, email: str, date: str, name
     return rows.withColumn(name, F.expr(employer)).drop("_day", "_domain")
 
 
-def flag_groups_stale(store: Store, changed: DataFrame) -> None:
-    """Flag the groups of the repositories that occur in ``changed``, so that their summaries are rebuilt."""
+def flag_stale(store: Store, *changed: DataFrame) -> None:
+    """Flag the repositories that occur in ``changed``, and their groups, so that their summaries are rebuilt."""
     repos = store.read("repos")
-    affected = repos.join(changed.select("repo_id").distinct(), "repo_id", "left_semi")
-    flags = affected.selectExpr("repo_group_id", "1 AS rg_recache").distinct()
-    store.write("repos", update(repos, flags, ["repo_group_id"]))
+    ids = union_all(rows.select("repo_id") for rows in changed).distinct()
+    groups = repos.join(ids, "repo_id", "left_semi").selectExpr("repo_group_id", "1 AS rg_recache").distinct()
+    flagged = update(repos, ids.withColumn("repo_recache", F.lit(1)), ["repo_id"])
+    store.write("repos", update(flagged, groups, ["repo_group_id"]))
+
+
+def alias_mark(store: Store) -> datetime:
+    """The time from which on modified aliases have yet to be applied to the commits."""
+    if not store.has_written("alias_mark"):
+        return FIRST_ALIAS_MARK
+    return store.read("alias_mark").first().unprocessed_from
 
 
 def _modified_since(since: datetime) -> Column:
@@ -179,9 +191,3 @@ def _changed_addresses(alias_rows: DataFrame, since: datetime) -> DataFrame:
 def _advance_alias_mark(store: Store, alias_rows: DataFrame, since: datetime) -> None:
     after_newest = F.max("cntrb_last_modified") + F.expr("INTERVAL 1 MICROSECOND")
     store.write("alias_mark", alias_rows.agg(F.greatest(after_newest, moment(since)).alias("unprocessed_from")))
-
-
-def _alias_mark(store: Store) -> datetime:
-    if not store.has_written("alias_mark"):
-        return FIRST_ALIAS_MARK
-    return store.read("alias_mark").first().unprocessed_from

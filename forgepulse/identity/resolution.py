@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from forgepulse.functions.dates import moment
 from forgepulse.functions.keys import contributor_key
 from forgepulse.identity.addresses import address_owners
+from forgepulse.identity.affiliation import alias_mark
 from forgepulse.operators.joins import lookup
 from forgepulse.operators.upsert import upsert
 from forgepulse.session import concurrently, stage
 from forgepulse.settings import AS_OF, HUB
 from forgepulse.sources.pages import PAGE_ORDER, good_pages
-from forgepulse.sources.store import Source, open_store
+from forgepulse.sources.store import Source, Store, open_store
 
 
 def resolve_commit_authors(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
@@ -25,12 +26,17 @@ def resolve_commit_authors(spark: SparkSession, source: Source, as_of: datetime
     still without an account are written as ``unresolved_addresses``, for the next searches.
     """
     store = open_store(spark, source)
+    return resolve_authors(store, store.read("commits"), as_of)
+
+
+def resolve_authors(store: Store, commits: DataFrame, as_of: datetime) -> DataFrame:
+    """:func:`resolve_commit_authors` for any commit rows, stored or not."""
     contributors = store.read("contributors")
-    authors = (
-        store.read("commits")
-        .selectExpr("cmt_author_raw_email AS email", "cmt_author_name", "repo_id", "cmt_commit_hash")
-        .distinct()
-    )
+    # An alias dated before the mark would count as applied to the commits already.
+    dated = max(as_of, alias_mark(store))
+    authors = commits.selectExpr(
+        "cmt_author_raw_email AS email", "cmt_author_name", "repo_id", "cmt_commit_hash"
+    ).distinct()
     unowned = (
         lookup(authors, address_owners(contributors).withColumnRenamed("address", "email"), "email")
         .where("cntrb_id IS NULL")
@@ -55,8 +61,8 @@ def resolve_commit_authors(spark: SparkSession, source: Source, as_of: datetime
     resolved = addresses.where("status = 'resolved'")
     unresolved = addresses.where("status = 'unresolved'").select("email", "author_name", "commits")
     concurrently(
-        spark,
-        lambda: store.write("contributors", with_resolved_addresses(contributors, resolved, as_of)),
+        store.spark,
+        lambda: store.write("contributors", with_resolved_addresses(contributors, resolved, dated)),
         lambda: store.write("unresolved_addresses", unresolved),
     )
     return addresses

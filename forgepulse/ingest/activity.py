@@ -6,6 +6,8 @@ whose thread is still unknown is quarantined, and is picked up by a later run on
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,19 +16,18 @@ from forgepulse.functions.keys import contributor_key
 from forgepulse.functions.strings import delivered_text, without_nul
 from forgepulse.functions.urls import trailing_number
 from forgepulse.ingest.merging import IS_NEW, merge_items, touched
-from forgepulse.ingest.threads import THREAD_LINK, link_to_threads, merge_threads, stored_threads
+from forgepulse.ingest.threads import THREAD_LINK, link_to_threads, merge_threads
 from forgepulse.session import concurrently
 from forgepulse.settings import HUB, LAB
-from forgepulse.sources.pages import ORIGIN, identified_items
+from forgepulse.sources.pages import ORIGIN, identified_items, parsed_once
 from forgepulse.sources.store import Source, Store, open_store
 
 
 def load_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Route the hub's comments to their threads, upsert them into ``messages`` and return those touched."""
     store = open_store(spark, source)
-    payloads = store.read("payloads")
-    merge_threads(store, payloads, HUB)
-    return touched(merge_comments(store, hub_comments(payloads))).selectExpr(
+    pages = _pages_after_threads(store, HUB, "comments")
+    return touched(merge_comments(store, hub_comments(pages))).selectExpr(
         "platform_msg_id",
         "repo_id",
         "msg_kind",
@@ -41,9 +42,8 @@ def load_messages(spark: SparkSession, source: Source) -> DataFrame:
 def load_events(spark: SparkSession, source: Source) -> DataFrame:
     """Route the hub's events to their threads, upsert them into ``thread_events``, return those touched."""
     store = open_store(spark, source)
-    payloads = store.read("payloads")
-    merge_threads(store, payloads, HUB)
-    return touched(merge_events(store, hub_events(payloads))).selectExpr(
+    pages = _pages_after_threads(store, HUB, "events")
+    return touched(merge_events(store, hub_events(pages))).selectExpr(
         "repo_id", "event_src_id", "thread_kind", "thread_number", "action", "cntrb_id", "created_at", IS_NEW
     )
 
@@ -51,9 +51,7 @@ def load_events(spark: SparkSession, source: Source) -> DataFrame:
 def load_lab_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Upsert the lab's notes into ``messages`` and its events into ``thread_events``; return both kinds."""
     store = open_store(spark, source)
-    payloads = store.read("payloads")
-    merge_threads(store, payloads, LAB)
-    messages, events = merge_activity(store, payloads, LAB)
+    messages, events = merge_activity(store, _pages_after_threads(store, LAB, "lab_notes", "lab_events"), LAB)
 
     def report(merged: DataFrame, kind: str, src_id: str, content: str, time: str) -> DataFrame:
         return touched(merged).selectExpr(
@@ -82,14 +80,13 @@ def merge_activity(store: Store, payloads: DataFrame, platform: int) -> list[Dat
 
 def merge_comments(store: Store, comments: DataFrame) -> DataFrame:
     """Link comment items to the stored threads and merge them into ``messages``."""
-    linked = link_to_threads(comments, stored_threads(store)).withColumn("msg_kind", F.col("thread_kind"))
+    linked = link_to_threads(store, comments).withColumn("msg_kind", F.col("thread_kind"))
     return merge_items(store, "messages", linked, whole=THREAD_LINK)
 
 
 def merge_events(store: Store, events: DataFrame) -> DataFrame:
     """Link event items to the stored threads and merge them into ``thread_events``."""
-    linked = link_to_threads(events, stored_threads(store))
-    return merge_items(store, "thread_events", linked, whole=THREAD_LINK)
+    return merge_items(store, "thread_events", link_to_threads(store, events), whole=THREAD_LINK)
 
 
 def hub_comments(payloads: DataFrame) -> DataFrame:
@@ -149,6 +146,13 @@ def lab_events(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _pages_after_threads(store: Store, platform: int, *kinds: str) -> DataFrame:
+    """Merge a platform's threads, and meanwhile parse the pages of some kinds that name them."""
+    payloads = store.read("payloads")
+    steps = partial(parsed_once, payloads, kinds), partial(merge_threads, store, payloads, platform)
+    return concurrently(store.spark, *steps)[0]
+
+
 def _lab_thread_kind(field: str) -> Column:
     kind = f"CASE {field} WHEN 'Issue' THEN 'issue' WHEN 'MergeRequest' THEN 'pull_request' END"
     return F.expr(f"{kind} AS thread_kind")

@@ -8,10 +8,21 @@ from pyspark.sql import functions as F
 from forgepulse.functions.dates import utc_time
 from forgepulse.functions.keys import contributor_key
 from forgepulse.ingest.merging import IS_NEW, apply_deliveries, first_in_page, load_sound_items, merge_items
-from forgepulse.operators.joins import lookup
+from forgepulse.operators.joins import lookup, union_all
 from forgepulse.operators.ranking import with_overall_position
+from forgepulse.session import stage
 from forgepulse.settings import HUB, LAB
-from forgepulse.sources.pages import HUB_USER, LAB_USER, ORIGIN, accepted, page_items, parse_pages, read_items, reject
+from forgepulse.sources.pages import (
+    HUB_USER,
+    LAB_USER,
+    ORIGIN,
+    accepted,
+    good_pages,
+    page_items,
+    parse_pages,
+    read_items,
+    reject,
+)
 from forgepulse.sources.store import Source, Store, open_store
 
 # The kinds of page whose items embed accounts.
@@ -20,14 +31,25 @@ LAB_KINDS = ("lab_issues", "lab_merge_requests", "lab_notes")
 
 _HUB_SHAPE = f"""array<struct<user: {HUB_USER}, actor: {HUB_USER}, assignees: array<{HUB_USER}>,
     requested_reviewers: array<{HUB_USER}>>>"""
-_HUB_ACCOUNTS = """concat(array(item.user, item.actor), coalesce(item.assignees, array()),
-    coalesce(item.requested_reviewers, array()))"""
+_LAB_SHAPE = f"array<struct<author: {LAB_USER}>>"
+
+# The list of accounts in each field that an item may have.
+_ACCOUNTS = {
+    "user": "array(item.user)",
+    "actor": "array(item.actor)",
+    "assignees": "coalesce(item.assignees, array())",
+    "requested_reviewers": "coalesce(item.requested_reviewers, array())",
+    "author": "array(struct(item.author.id, item.author.username AS login, string(NULL) AS type))",
+}
 
 
 def load_contributors(spark: SparkSession, source: Source) -> DataFrame:
     """Upsert the accounts embedded in pages of both platforms into ``contributors``, and return all."""
     store = open_store(spark, source)
-    return merge_contributors(store, store.read("payloads")).selectExpr(
+    payloads = store.read("payloads")
+    hub = embedded_accounts(parse_pages(payloads, HUB_KINDS, _HUB_SHAPE), HUB)
+    lab = embedded_accounts(parse_pages(payloads, LAB_KINDS, _LAB_SHAPE), LAB)
+    return merge_contributors(store, hub.unionByName(lab)).selectExpr(
         "cntrb_id", "cntrb_login", "cntrb_type", "cntrb_canonical", IS_NEW
     )
 
@@ -41,25 +63,28 @@ def load_contributor_activity(spark: SparkSession, source: Source) -> DataFrame:
     store = open_store(spark, source)
     events = known_feed_events(feed_events(store.read("payloads")), store.read("contributors"))
     activity = merge_items(store, "contributor_activity", events)
-    marks = activity.groupBy("cntrb_id").agg(
-        F.max("data_collection_date").alias("last_fetched"), F.max("created_at").alias("newest_event")
-    )
-    everyone = store.read("contributors").select("cntrb_id", "cntrb_login").join(marks, "cntrb_id", "left")
-    store.write("feed_marks", everyone.orderBy("last_fetched", "cntrb_id"))
+    store.write("feed_marks", feed_marks(store, activity).orderBy("last_fetched", "cntrb_id"))
     return activity.select("event_id", "cntrb_id", "repo_git", "repo_name", "category", "created_at")
 
 
 def contributors_to_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Number the contributors with a login for the next feed fetch: never fetched first, then oldest."""
     store = open_store(spark, source)
-    if not store.has_written("feed_marks"):
-        load_contributor_activity(spark, store)
-    reachable = store.read("feed_marks").where("cntrb_login IS NOT NULL")
+    reachable = stage(feed_marks(store, current_activity(store)).where("cntrb_login IS NOT NULL"))
     return with_overall_position(reachable, ["last_fetched", "cntrb_id"], "position")
 
 
-def merge_contributors(store: Store, payloads: DataFrame) -> DataFrame:
-    """Merge the accounts seen in the pages. If one page disagrees with itself, its smallest value counts."""
+def feed_marks(store: Store, activity: DataFrame) -> DataFrame:
+    """Per current account: when its feed was last fetched, even if it was empty, and its newest event."""
+    fetches = good_pages(store.read("payloads"), "user_events").selectExpr("subject AS cntrb_id", "fetched_at")
+    events = activity.selectExpr("cntrb_id", "data_collection_date AS fetched_at", "created_at")
+    latest = F.max("fetched_at").alias("last_fetched"), F.max("created_at").alias("newest_event")
+    marks = union_all([fetches, events]).groupBy("cntrb_id").agg(*latest)
+    return store.read("contributors").select("cntrb_id", "cntrb_login").join(marks, "cntrb_id", "left")
+
+
+def merge_contributors(store: Store, mentions: DataFrame) -> DataFrame:
+    """Merge the accounts that pages mention. If one page disagrees with itself, its smallest value counts."""
 
     def merge(accounts: DataFrame) -> DataFrame:
         per_page = accounts.groupBy("cntrb_id", "payload_id", "kind", "fetched_at").agg(
@@ -67,23 +92,19 @@ def merge_contributors(store: Store, payloads: DataFrame) -> DataFrame:
         )
         return store.write("contributors", apply_deliveries(store.read("contributors"), "contributors", per_page))
 
-    return load_sound_items(store, "contributors", embedded_accounts(payloads), merge)
+    return load_sound_items(store, "contributors", mentions, merge)
 
 
-def embedded_accounts(payloads: DataFrame) -> DataFrame:
-    """One item per mention of an account in a good page. An id that does not fit a key is rejected."""
-    hub = page_items(parse_pages(payloads, HUB_KINDS, _HUB_SHAPE)).selectExpr(
-        *ORIGIN, f"{HUB} AS platform_id", f"inline({_HUB_ACCOUNTS})"
-    )
-    lab = page_items(parse_pages(payloads, LAB_KINDS, f"array<struct<author: {LAB_USER}>>")).selectExpr(
-        *ORIGIN, f"{LAB} AS platform_id", "item.author.id", "item.author.username AS login", "NULL AS type"
-    )
+def embedded_accounts(pages: DataFrame, platform: int) -> DataFrame:
+    """One item per mention of an account in a platform's parsed pages. An id too large for a key is rejected."""
+    items = page_items(pages)
+    lists = [accounts for field, accounts in _ACCOUNTS.items() if field in items.schema["item"].dataType.names]
     accounts = (
-        hub.unionByName(lab)
+        items.selectExpr(*ORIGIN, f"inline(flatten(CAST(array({', '.join(lists)}) AS array<array<{HUB_USER}>>)))")
         .where("id IS NOT NULL")
         .select(
             *ORIGIN,
-            contributor_key(F.col("platform_id"), "id").alias("cntrb_id"),
+            contributor_key(platform, "id").alias("cntrb_id"),
             F.expr("login AS cntrb_login"),
             F.expr("type AS cntrb_type"),
         )

@@ -35,12 +35,15 @@ def quarantine(store: Store, table: str, items: DataFrame) -> DataFrame:
     return store.write(name, replace_rows(store.read(name), rejects(items), items.select("payload_id")))
 
 
-def load_sound_items(store: Store, table: str, items: DataFrame, load: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def load_sound_items(
+    store: Store, table: str, items: DataFrame, load: Callable[[DataFrame], DataFrame], staged: bool = False
+) -> DataFrame:
     """Quarantine the items with a problem, pass the others to ``load``, and return its result.
 
-    The items are staged, so pages are parsed once and the load is planned with the true size of the batch.
+    The items are staged unless their pages were, so pages are parsed once and the load is planned with the true
+    size of the batch.
     """
-    items = stage(items)
+    items = items if staged else stage(items)
     return concurrently(store.spark, lambda: load(accepted(items)), lambda: quarantine(store, table, items))[0]
 
 
@@ -61,22 +64,29 @@ def stamped(rows: DataFrame, table: str) -> DataFrame:
 
 
 def apply_deliveries(
-    stored: DataFrame, table: str, deliveries: DataFrame, whole: Sequence[str] = ()
+    stored: DataFrame, table: str, deliveries: DataFrame, whole: Sequence[str] = (), ids_above: int = 0
 ) -> DataFrame:
     """The stored rows with deliveries merged in, of which there is at most one per key and page."""
     declared = TABLES[table]
     batch = stamped(latest_values(deliveries, declared.key, PAGE_ORDER, whole), table).drop("payload_id")
-    return upsert(stored, batch, declared.key, id_column=declared.id_column, whole=whole)
+    return upsert(stored, batch, declared.key, id_column=declared.id_column, ids_above=ids_above, whole=whole)
 
 
 def merge_items(
-    store: Store, table: str, items: DataFrame, *, whole: Sequence[str] = (), stored: DataFrame | None = None
+    store: Store,
+    table: str,
+    items: DataFrame,
+    *,
+    whole: Sequence[str] = (),
+    stored: DataFrame | None = None,
+    staged: bool = False,
 ) -> DataFrame:
     """Quarantine the faulty items, merge the others into a table, write it and return it.
 
     The result has the ``change`` column of :func:`upsert`. ``stored`` stands in for the table's rows.
     """
-    return load_sound_items(store, table, items, partial(merge_sound_items, store, table, whole=whole, stored=stored))
+    merge = partial(merge_sound_items, store, table, whole=whole, stored=stored)
+    return load_sound_items(store, table, items, merge, staged)
 
 
 def merge_sound_items(

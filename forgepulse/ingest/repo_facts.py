@@ -113,11 +113,14 @@ def load_repo_info(spark: SparkSession, source: Source) -> DataFrame:
     """Append one snapshot to ``repo_info`` per page of counters, and return the pages' snapshots.
 
     A counter that the page lacks is null, never 0. The fork parent and the archive flag of each
-    repository's last page go to ``repos``.
+    repository's last page go to ``repos``. A page with none of the known fields, such as an error message
+    sent with status 200, is quarantined.
     """
     store = open_store(spark, source)
+    parsed = _whole_pages(store.read("payloads"), "repo_info")
+    says_nothing = " AND ".join(f"doc.{field} IS NULL" for field in parsed.schema["doc"].dataType.names)
     pages = stage(
-        _whole_pages(store.read("payloads"), "repo_info").select(
+        reject(parsed, no_known_field=says_nothing).select(
             *ORIGIN,
             "repo_id",
             utc_time("doc.updatedAt").alias("last_updated"),

@@ -14,3 +14,6 @@ SELECT payload_id, repo_id, fetched_at AS data_collection_date,
         AND NOT EXISTS (FROM repo_info s WHERE s.repo_id = p.repo_id AND s.data_collection_date > p.fetched_at)
         AS is_latest
 FROM good_pages p WHERE kind = 'repo_info'
+    AND coalesce(doc ->> 'updatedAt', doc ->> 'forkCount', doc ->> 'isArchived', doc ->> 'parent',
+        doc ->> 'licenseInfo', doc ->> 'defaultBranchRef', doc ->> 'stargazers', doc ->> 'watchers',
+        doc ->> 'issue_count', doc ->> 'pr_count', doc ->> 'pr_merged') IS NOT NULL

@@ -11,10 +11,10 @@ from forgepulse.functions.dates import utc_time
 from forgepulse.functions.keys import contributor_key
 from forgepulse.functions.strings import delivered_text, without_nul
 from forgepulse.ingest.merging import IS_NEW, first_in_page, load_sound_items, merge_items, merge_sound_items, touched
-from forgepulse.operators.joins import lookup, union_all
+from forgepulse.operators.joins import having_key, lookup, union_all
 from forgepulse.session import concurrently
 from forgepulse.settings import HUB, LAB
-from forgepulse.sources.pages import ORIGIN, identified_items, reject
+from forgepulse.sources.pages import ORIGIN, identified_items, is_parsed, reject
 from forgepulse.sources.store import Source, Store, open_store
 
 THREAD = ("repo_id", "thread_kind", "thread_number")
@@ -127,25 +127,26 @@ def merge_threads(store: Store, payloads: DataFrame, platform: int) -> list[Data
     issues, pull_requests = field_maps[platform]
     return concurrently(
         store.spark,
-        lambda: merge_items(store, "issues", issues(payloads)),
-        lambda: merge_items(store, "pull_requests", pull_requests(payloads)),
+        lambda: merge_items(store, "issues", issues(payloads), staged=is_parsed(payloads)),
+        lambda: merge_items(store, "pull_requests", pull_requests(payloads), staged=is_parsed(payloads)),
     )
 
 
-def stored_threads(store: Store) -> DataFrame:
-    """One row per stored thread as the platform names it, with its id in ``THREAD_LINK``."""
-    issues = store.read("issues").selectExpr(
-        "repo_id", "'issue' AS thread_kind", "issue_number AS thread_number", "issue_id"
-    )
-    pull_requests = store.read("pull_requests").selectExpr(
-        "repo_id", "'pull_request' AS thread_kind", "pr_src_number AS thread_number", "pull_request_id"
-    )
-    return union_all([issues, pull_requests]).groupBy(*THREAD).agg(*[F.min(c).alias(c) for c in THREAD_LINK])
+def named_threads(issues: DataFrame, pull_requests: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per thread that the items name by kind and number, with its id in ``THREAD_LINK``."""
+    threads = [
+        issues.selectExpr("repo_id", "'issue' AS thread_kind", "issue_number AS thread_number", "issue_id"),
+        pull_requests.selectExpr(
+            "repo_id", "'pull_request' AS thread_kind", "pr_src_number AS thread_number", "pull_request_id"
+        ),
+    ]
+    named = having_key(union_all(threads), items, THREAD)
+    return named.groupBy(*THREAD).agg(*[F.min(link).alias(link) for link in THREAD_LINK])
 
 
-def link_to_threads(items: DataFrame, threads: DataFrame) -> DataFrame:
-    """Add ``THREAD_LINK`` to items that name a thread, and reject those whose thread is not stored."""
-    linked = lookup(items, threads, THREAD)
+def link_to_threads(store: Store, items: DataFrame) -> DataFrame:
+    """Add ``THREAD_LINK`` to items of parsed pages, and reject those whose thread is not stored."""
+    linked = lookup(items, named_threads(store.read("issues"), store.read("pull_requests"), items), THREAD)
     return reject(linked, unknown_thread="issue_id IS NULL AND pull_request_id IS NULL")
 
 

@@ -39,13 +39,15 @@ def upsert(
     key: Sequence[str],
     *,
     id_column: str | None = None,
+    ids_above: int = 0,
     whole: Sequence[str] = (),
 ) -> DataFrame:
     """The stored rows with a batch merged in, whose keys must be unique and not null.
 
     A null in the batch keeps the stored value, except in the ``whole`` columns. Stored rows keep their
     ``id_column`` and inserted ones get unused ids. The column ``change`` tells what happened to each row:
-    ``kept``, ``updated`` or ``inserted``. Merging the same batch again changes nothing.
+    ``kept``, ``updated`` or ``inserted``. Merging the same batch again changes nothing. If ``stored`` is only
+    a part of its table, ``ids_above`` must be the greatest id of the whole.
 
     These are two left joins. Unlike a full outer join they let Spark broadcast a small batch and leave the
     stored rows where they are, and unlike an anti join they both reuse the shuffles that made the batch.
@@ -72,7 +74,7 @@ def upsert(
     matched = batch.join(stored.selectExpr(*key, "true AS _is_stored"), list(key), "left")
     inserted = matched.where("_is_stored IS NULL").drop("_is_stored")
     if id_column:
-        inserted = with_new_ids(inserted, key, id_column, stored)
+        inserted = with_new_ids(inserted, key, id_column, stored, ids_above)
     return existing.unionByName(inserted.withColumn("change", F.lit("inserted")), allowMissingColumns=True)
 
 
@@ -89,13 +91,13 @@ def replace_rows(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFra
     return lacking_key(stored, keys, keys.columns).select(*stored.columns).unionByName(rows)
 
 
-def with_new_ids(rows: DataFrame, key: Sequence[str], id_column: str, stored: DataFrame) -> DataFrame:
-    """Give rows that are unique per key ids above every id in ``stored``.
+def with_new_ids(rows: DataFrame, key: Sequence[str], id_column: str, stored: DataFrame, above: int = 0) -> DataFrame:
+    """Give rows that are unique per key ids greater than every id in ``stored``, and than ``above``.
 
     A row's key picks one of many lanes, and each lane counts through its own residue class. No task sees
     all rows, and the ids depend on the keys alone, so a retried task hands out the same ones.
     """
-    highest = stored.selectExpr(f"coalesce(max({id_column}), 0)").scalar()
+    highest = stored.selectExpr(f"greatest(max({id_column}), {above:d})").scalar()
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(ID_LANES)))

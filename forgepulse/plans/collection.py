@@ -1,6 +1,6 @@
 """Collection runs: each loads the landed input of one phase and then records how far it got.
 
-Every stage is an idempotent write of whole tables, and the status is written last. A run that was stopped
+Every stage is an idempotent write, and the status is written last. A run that was stopped
 is therefore resumed by starting it again: it reads the same pages, and finished stages change nothing.
 """
 
@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import moment
-from forgepulse.git.history import git_history_sync
+from forgepulse.git.history import HistorySync
 from forgepulse.identity.affiliation import UNKNOWN, refresh_identities
-from forgepulse.identity.resolution import resolve_commit_authors
+from forgepulse.identity.resolution import resolve_authors
 from forgepulse.ingest import pull_request_details
 from forgepulse.ingest.activity import merge_activity
-from forgepulse.ingest.contributors import merge_contributors
+from forgepulse.ingest.contributors import embedded_accounts, merge_contributors
 from forgepulse.ingest.threads import merge_threads
 from forgepulse.metrics.issues import with_closers
-from forgepulse.operators.joins import left_join_all, lookup
+from forgepulse.operators.joins import left_join_all, lookup, union_all
 from forgepulse.operators.upsert import update
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, stage
 from forgepulse.settings import AS_OF, HUB, LAB, OVERLAP_DAYS
-from forgepulse.sources.pages import pages_of, parse_pages
+from forgepulse.sources.pages import pages_of, parse_pages, parsed_once
 from forgepulse.sources.store import Source, Store, open_store
 from forgepulse.views import commit_summaries
 
@@ -35,6 +35,9 @@ CORE_KINDS = {
 }
 SECONDARY_KINDS = ("reviews", "review_comments", "pull_commits", "pull_files", "lab_commits", "lab_changes")
 
+# The tables whose items need a stored parent.
+_CHILD_TABLES = ("messages", "thread_events", "pull_request_reviews", "pull_request_commits", "pull_request_files")
+
 
 def core_collection_run(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, full: bool = True
@@ -61,7 +64,8 @@ def secondary_collection_run(
     run has stored yet are quarantined until one has.
     """
     store = open_store(spark, source)
-    pages = due_pages(store, scope, SECONDARY_KINDS, None if full else "secondary_last_collected")
+    due = due_pages(store, scope, SECONDARY_KINDS, None if full else "secondary_last_collected")
+    pages = parsed_once(due, SECONDARY_KINDS)
     reviews, commits, files = concurrently(
         spark,
         lambda: pull_request_details.merge_reviews(store, pages),
@@ -70,7 +74,7 @@ def secondary_collection_run(
     )
     comments = pull_request_details.merge_review_comments(store, pages).where("msg_kind = 'review'")
     held = {"reviews": reviews, "review_comments": comments, "commits": commits, "files": files}
-    report = stage(_report(store.read("repos", scope), "secondary", pages, SECONDARY_KINDS, held))
+    report = stage(_report(store.read("repos", scope), "secondary", pages, held))
     _record_status(store, "secondary", report)
     return report.drop("was_collected")
 
@@ -80,16 +84,17 @@ def git_collection_run(
 ) -> DataFrame:
     """Sync the pulled histories, work out who made the commits and for whom, and rebuild the summaries.
 
+    ``commits`` is written once, and only the repositories and groups in which it changed are summarised again.
     Returns for each pulled repository its commits, and how many of them have a known account and employer.
     """
     store = open_store(spark, source)
-    git_history_sync(spark, store, scope, as_of)
-    resolve_commit_authors(spark, store, as_of)
-    refresh_identities(store)
+    sync = HistorySync.plan(store, scope, as_of)
+    resolve_authors(store, sync.commits, as_of)
+    sync.record(refresh_identities(store, sync.commits, sync.shrunk))
     concurrently(
         spark,
         lambda: commit_summaries.unknown_affiliation_cache(spark, store),
-        lambda: commit_summaries.repo_commit_summaries(spark, store),
+        lambda: commit_summaries.rebuild_stale_repo_summaries(store),
     )
     commit_summaries.rebuild_stale_group_summaries(spark, store)
 
@@ -114,20 +119,44 @@ def git_collection_run(
 
 
 def due_pages(store: Store, scope: Scope, kinds: tuple[str, ...], last_collected: str | None) -> DataFrame:
-    """The scope's pages of some kinds; given a column of ``repos``, only those from shortly before it on."""
+    """The scope's pages of some kinds; given a column of ``repos``, only those from shortly before it on.
+
+    An older page comes too while any of its items waits for a parent. Only its rejected items are then
+    ``retried``, because the others could overwrite what later pages have said.
+    """
     pages = pages_of(store.read("payloads", scope), *kinds)
     if last_collected is None:
-        return pages
+        return pages.withColumn("retried", F.lit(None).cast("array<int>"))
     marks = store.read("repos").selectExpr("repo_id", f"{last_collected} - INTERVAL {OVERLAP_DAYS} DAYS AS since")
-    return lookup(pages, marks, "repo_id").where("since IS NULL OR fetched_at >= since").drop("since")
+    waiting = (
+        union_all(store.read(f"rejected/{table}") for table in _CHILD_TABLES)
+        .groupBy("payload_id")
+        .agg(F.collect_set("position").alias("retried"), F.expr("bool_or(startswith(problem, 'unknown_')) AS waits"))
+        .where("waits")
+    )
+    marked = lookup(pages, marks, "repo_id").join(waiting, "payload_id", "left")
+    is_old = F.expr("(fetched_at < since) IS TRUE")
+    due = marked.where(~is_old | F.col("waits")).withColumn("retried", F.when(is_old, F.col("retried")))
+    return due.drop("since", "waits")
 
 
 def _collect_core(store: Store, platform: int, scope: Scope, full: bool) -> DataFrame:
+    kinds = CORE_KINDS[platform]
+    pages = parsed_once(due_pages(store, scope, kinds, None if full else "core_last_collected"), kinds)
+
+    def merge_accounts() -> DataFrame:
+        mentions = (embedded_accounts(parse_pages(pages.where("retried IS NULL"), kind), platform) for kind in kinds)
+        return merge_contributors(store, union_all(mentions))
+
+    report, _ = concurrently(store.spark, lambda: _merge_core(store, platform, scope, pages), merge_accounts)
+    _record_status(store, "core", report, "issues + pull_requests AS issue_pr_sum")
+    return report.drop("was_collected")
+
+
+def _merge_core(store: Store, platform: int, scope: Scope, pages: DataFrame) -> DataFrame:
+    """Merge threads, then their activity, then the closers that changed, and return the staged report."""
     repos = store.read("repos", scope).where(F.col("platform_id") == platform)
-    pages = due_pages(store, scope, CORE_KINDS[platform], None if full else "core_last_collected")
-    (issues, pull_requests), _ = concurrently(
-        store.spark, lambda: merge_threads(store, pages, platform), lambda: merge_contributors(store, pages)
-    )
+    issues, pull_requests = merge_threads(store, pages, platform)
     messages, events = merge_activity(store, pages, platform)
     held = {
         "issues": issues.where("pull_request IS NULL"),
@@ -135,21 +164,17 @@ def _collect_core(store: Store, platform: int, scope: Scope, full: bool) -> Data
         "events": events,
         "messages": messages,
     }
-    report, _ = concurrently(
-        store.spark,
-        lambda: stage(_report(repos, "core", pages, CORE_KINDS[platform], held)),
-        lambda: store.write("issues", with_closers(store.read("issues"), events)),
-    )
-    _record_status(store, "core", report, "issues + pull_requests AS issue_pr_sum")
-    return report.drop("was_collected")
+    closed = with_closers(issues.withColumn("former_closer", F.col("closer_id")), events)
+    changed = closed.where("closer_id IS DISTINCT FROM former_closer").drop("former_closer", "change")
+    return concurrently(
+        store.spark, lambda: stage(_report(repos, "core", pages, held)), lambda: store.patch("issues", changed)
+    )[0]
 
 
-def _report(
-    repos: DataFrame, phase: str, pages: DataFrame, kinds: tuple[str, ...], held: dict[str, DataFrame]
-) -> DataFrame:
+def _report(repos: DataFrame, phase: str, pages: DataFrame, held: dict[str, DataFrame]) -> DataFrame:
     """Per repository: the rows it holds in each table, its bad pages, and the status that follows."""
     verdicts = (
-        parse_pages(pages, kinds, "array<struct<id: bigint>>")
+        pages.where("retried IS NULL")
         .groupBy("repo_id")
         .agg(F.count("problem").alias("bad_pages"), F.expr("max(if(problem IS NULL, fetched_at, NULL)) AS newest"))
     )

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -35,6 +36,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_staged_in_block: ContextVar[list[Folder]] = ContextVar("staged_in_block")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, over which ``settings`` win. Jobs run in any other session too.
@@ -70,9 +73,23 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = new_shared_folder(spark, "stage")
     rows.write.parquet(folder.path)
     folder.remove_at_exit()
+    _staged_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Remove the folders that :func:`stage` makes within a block when the block ends."""
+    folders: list[Folder] = []
+    outer = _staged_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
@@ -92,7 +109,7 @@ def spread(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together and return their results. All finish before an error is raised."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

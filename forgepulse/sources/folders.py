@@ -53,6 +53,11 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Remove the folder now. Only for folders that this run made."""
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for folders that this run made."""
         self._file_system.deleteOnExit(self._location)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import ColumnOrName
+from forgepulse.operators.joins import union_all
+from forgepulse.session import stage
 
 PAGE_ORDER = ("fetched_at", "payload_id")
 
@@ -133,10 +135,12 @@ def parse_body(body: ColumnOrName, shape: str) -> Column:
     """A generator of one row: ``doc``, null unless it has the shape, and ``complete``, true for valid JSON.
 
     ``from_json`` alone takes an object for a list of one, and overlooks text after the document. Wrapping
-    the body in an object whose last field is reached only through valid JSON finds both faults in the
-    same pass. As a generator, the parse is not repeated by the filters that follow it.
+    the body in an object whose last field is reached only through valid JSON finds both faults, unless the
+    further text happens to continue that object. No such text could also continue a list, so the body is first
+    skimmed as the only element of one. As a generator, the parse is not repeated by the filters that follow it.
     """
-    wrapped = F.concat(F.lit('{"doc":'), body, F.lit(',"complete":true}'))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    wrapped = F.when(is_one_value, F.concat(F.lit('{"doc":'), body, F.lit(',"complete":true}'))).otherwise("{}")
     return F.inline(F.array(F.from_json(wrapped, f"doc {shape}, complete boolean", _STRICT_JSON)))
 
 
@@ -151,6 +155,9 @@ def parse_pages(payloads: DataFrame, kinds: str | Sequence[str], shape: str | No
     Several kinds can be read in one pass by giving a ``shape`` that they share.
     """
     kinds = [kinds] if isinstance(kinds, str) else kinds
+    if is_parsed(payloads):
+        (kind,) = kinds
+        return pages_of(payloads, kind).withColumn("doc", F.col("docs")[kind]).drop("docs")
     unnamed = " ".join(
         f"WHEN {name} IS NULL AND kind = '{kind}' THEN 'missing_{name}'"
         for kind in kinds
@@ -162,6 +169,17 @@ def parse_pages(payloads: DataFrame, kinds: str | Sequence[str], shape: str | No
     return parsed.selectExpr("* EXCEPT (complete)", problem)
 
 
+def parsed_once(payloads: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Stage the parsed pages of several kinds. They stand in for ``payloads`` with readers of one kind at a time."""
+    parsed = [parse_pages(payloads, kind).withColumn("docs", F.struct(F.col("doc").alias(kind))) for kind in kinds]
+    return stage(union_all(pages.drop("body", "doc") for pages in parsed))
+
+
+def is_parsed(payloads: DataFrame) -> bool:
+    """Whether the pages come from :func:`parsed_once`."""
+    return "docs" in payloads.columns
+
+
 def good_pages(payloads: DataFrame, kind: str) -> DataFrame:
     """The good pages of a kind, parsed."""
     return accepted(parse_pages(payloads, kind))
@@ -170,12 +188,13 @@ def good_pages(payloads: DataFrame, kind: str) -> DataFrame:
 def page_items(pages: DataFrame, items: str = "doc") -> DataFrame:
     """One row per non-null ``item`` of a good page, with its ``position``, and one row per bad page.
 
-    ``items`` is the SQL expression of the list to unnest.
+    ``items`` is the SQL expression of the list to unnest. If a page has a list of ``retried`` positions, only
+    those items are read.
     """
-    unnested = pages.selectExpr(
-        "* EXCEPT (body, doc)", f"posexplode_outer(if(problem IS NULL, {items}, NULL)) AS (position, item)"
-    )
-    return unnested.where("item IS NOT NULL OR problem IS NOT NULL")
+    unnested = pages.selectExpr("*", f"posexplode_outer(if(problem IS NULL, {items}, NULL)) AS (position, item)")
+    if "retried" in pages.columns:
+        unnested = unnested.where("retried IS NULL OR array_contains(retried, position)")
+    return unnested.drop("body", "doc").where("item IS NOT NULL OR problem IS NOT NULL")
 
 
 def read_items(payloads: DataFrame, kind: str, items: str = "doc") -> DataFrame:

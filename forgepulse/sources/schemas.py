@@ -13,11 +13,15 @@ from functools import cached_property
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns as DDL, its natural key, and the column of its surrogate id if it has one."""
+    """A table's columns as DDL, its natural key, and the column of its surrogate id if it has one.
+
+    Its files are ``sorted_by`` a column, so that a scan for a few values of it skips most of their pages.
+    """
 
     ddl: str
     key: tuple[str, ...] = ()
     id_column: str | None = None
+    sorted_by: str | None = None
 
     @cached_property
     def columns(self) -> dict[str, str]:
@@ -50,6 +54,8 @@ _RAW_INPUT = {
         """rule_id bigint, rule_kind string, match_text string, affiliation string, start_date date,
         is_active int, repo_group_id bigint"""
     ),
+    "tagged_sentences": Table("sentence_id bigint, words array<struct<word: string, tag: string>>"),
+    "emoticons": Table("emoticon string, meaning string"),
 }
 
 _REGISTRY = {
@@ -62,7 +68,7 @@ _REGISTRY = {
         ml_status string, ml_last_collected timestamp_ntz,
         issue_pr_sum bigint, commit_sum bigint,
         core_weight double, secondary_weight double, git_weight double, ml_weight double,
-        forked_from string, is_archived boolean""",
+        forked_from string, is_archived boolean, repo_recache int""",
         key=("repo_id",),
     ),
     "repo_groups": Table("repo_group_id bigint, rg_name string", key=("repo_group_id",)),
@@ -87,6 +93,9 @@ _PEOPLE = {
     ),
 }
 
+_SUMMARY = """email string, affiliation string, year int, period int,
+    added bigint, removed bigint, whitespace bigint, files bigint, patches bigint"""
+
 _COMMITS = {
     "commits": Table(
         f"""cmt_id bigint, repo_id bigint, cmt_commit_hash string,
@@ -98,13 +107,15 @@ _COMMITS = {
         cntrb_id string, author_email string, author_affiliation string,
         committer_email string, committer_affiliation string, {_PROVENANCE}""",
         key=("cmt_id",),
+        sorted_by="repo_id",
     ),
     "commit_messages": Table(
         "repo_id bigint, commit_hash string, commit_message string", key=("repo_id", "commit_hash")
     ),
+    # Summaries are replaced for a whole repository or group at a time.
+    "repo_summaries": Table(f"grain string, repo_id bigint, {_SUMMARY}", key=("repo_id",), sorted_by="repo_id"),
     "group_summaries": Table(
-        """grain string, repo_group_id bigint, email string, affiliation string, year int, period int,
-        added bigint, removed bigint, whitespace bigint, files bigint, patches bigint"""
+        f"grain string, repo_group_id bigint, {_SUMMARY}", key=("repo_group_id",), sorted_by="repo_group_id"
     ),
     "unknown_affiliations": Table(
         "role string, repo_group_id bigint, email string, domain string, added bigint"
@@ -125,6 +136,7 @@ _THREADS = {
         label_names array<string>, assignee_ids array<string>, closer_id string, {_PROVENANCE}""",
         key=("repo_id", "issue_src_id"),
         id_column="issue_id",
+        sorted_by="repo_id",
     ),
     "pull_requests": Table(
         f"""pull_request_id bigint, repo_id bigint, pr_src_id bigint, pr_src_number bigint, cntrb_id string,
@@ -137,12 +149,14 @@ _THREADS = {
         pr_review_submitted_at: timestamp_ntz>>, {_PROVENANCE}""",
         key=("repo_id", "pr_src_id"),
         id_column="pull_request_id",
+        sorted_by="repo_id",
     ),
     "thread_events": Table(
         f"""event_id bigint, repo_id bigint, event_src_id bigint, issue_id bigint, pull_request_id bigint,
         cntrb_id string, action string, created_at timestamp_ntz, {_PROVENANCE}""",
         key=("repo_id", "event_src_id"),
         id_column="event_id",
+        sorted_by="repo_id",
     ),
     "messages": Table(
         f"""msg_id bigint, repo_id bigint, platform_id int, platform_msg_id bigint, msg_kind string,
@@ -151,6 +165,7 @@ _THREADS = {
         file_path string, line bigint, {_PROVENANCE}""",
         key=("platform_id", "platform_msg_id"),
         id_column="msg_id",
+        sorted_by="repo_id",
     ),
     "thread_labels": _THREAD_CHILD,
     "thread_assignees": _THREAD_CHILD,
@@ -222,8 +237,10 @@ _INSIGHTS = {
     ),
     "topic_model_runs": Table(
         """model string, parameters string, parameters_hash string, documents bigint,
-        training_documents bigint, messages bigint, vocabulary_size int, perplexity double"""
+        training_documents bigint, messages bigint, vocabulary_size int, perplexity double,
+        coherence double, diversity double"""
     ),
+    "corpus_trainings": Table("trained_at timestamp_ntz"),
     "insight_records": Table(
         "repo_id bigint, metric string, day date, value bigint, pct_change double, score double",
         key=("repo_id", "metric", "day"),
@@ -239,30 +256,42 @@ _INSIGHTS = {
     ),
 }
 
+_EVENT_MATCH = Table(
+    """repo_id bigint, event_src_id bigint, thread_kind string, thread_number bigint,
+    seen_at timestamp_ntz, payload_id bigint, position int, outcome string, matched_at timestamp_ntz""",
+    key=("repo_id", "event_src_id"),
+    sorted_by="repo_id",
+)
+
+_FEED_ITEM = """payload_id bigint, kind string, fetched_at timestamp_ntz, fetch_day timestamp_ntz, event_id bigint,
+    cntrb_id string, repo_git string, repo_name string, category string, created_at timestamp_ntz"""
+
 _STREAM_RESULTS = {
     "issue_deliveries": Table(
         """payload_id bigint, kind string, fetched_at timestamp_ntz, repo_id bigint, issue_src_id bigint,
         issue_number bigint, reporter_id string, issue_title string, issue_body string, issue_state string,
         comment_count bigint, created_at timestamp_ntz, updated_at timestamp_ntz, closed_at timestamp_ntz,
-        label_names array<string>, assignee_ids array<string>"""
+        label_names array<string>, assignee_ids array<string>""",
+        sorted_by="repo_id",
     ),
     "distinct_events": Table("repo_id bigint, event_src_id bigint, action string, created_at timestamp_ntz"),
     "thread_landings": Table(
         "repo_id bigint, thread_kind string, thread_number bigint, landed_at timestamp_ntz",
         key=("repo_id", "thread_kind", "thread_number"),
+        sorted_by="repo_id",
     ),
-    "event_matches": Table(
-        """repo_id bigint, event_src_id bigint, thread_kind string, thread_number bigint,
-        seen_at timestamp_ntz, payload_id bigint, position int, outcome string, matched_at timestamp_ntz""",
-        key=("repo_id", "event_src_id"),
-    ),
+    "event_matches": _EVENT_MATCH,
+    "matched_events": _EVENT_MATCH,
+    "unmatched_events": _EVENT_MATCH,
     "message_counts": Table(
         "repo_id bigint, window_days int, window_start date, messages bigint, issue_comments bigint",
         key=("repo_id", "window_days", "window_start"),
+        sorted_by="repo_id",
     ),
     "activity_sessions": Table(
         "email string, session_start timestamp_ntz, session_end timestamp_ntz, file_rows bigint, added bigint",
-        key=("email",),
+        key=("email", "session_start"),
+        sorted_by="email",
     ),
     "first_actions": Table(
         """repo_id bigint, cntrb_id string, first_at timestamp_ntz, first_action string,
@@ -280,22 +309,23 @@ _STREAM_RESULTS = {
     "affiliation_totals": Table(
         "repo_id bigint, affiliation string, month date, file_rows bigint, added bigint, removed bigint",
         key=("repo_id", "affiliation", "month"),
+        sorted_by="repo_id",
     ),
-    "feed_items": Table(
-        """payload_id bigint, kind string, fetched_at timestamp_ntz, fetch_day timestamp_ntz, position int,
-        event_id bigint, cntrb_id string, repo_git string, repo_name string, category string,
-        created_at timestamp_ntz"""
-    ),
+    "feed_items": Table(f"{_FEED_ITEM}, position int", sorted_by="cntrb_id"),
+    "taken_feed_items": Table(_FEED_ITEM, key=("event_id", "cntrb_id", "fetch_day"), sorted_by="event_id"),
+    "feed_activity": _PEOPLE["contributor_activity"],
     "feed_days": Table(
         "cntrb_id string, fetch_day timestamp_ntz, newest timestamp_ntz, taken bigint, passed_over bigint",
         key=("cntrb_id", "fetch_day"),
+        sorted_by="cntrb_id",
     ),
-    "arrived_events": Table(_THREADS["thread_events"].ddl, key=("event_id",)),
-    "late_events": Table(_THREADS["thread_events"].ddl, key=("event_id",)),
+    "arrived_events": Table(_THREADS["thread_events"].ddl, key=("event_id",), sorted_by="repo_id"),
+    "late_events": Table(_THREADS["thread_events"].ddl, key=("event_id",), sorted_by="repo_id"),
     "event_arrivals": Table(
         """repo_id bigint, data_collection_date timestamp_ntz, newest timestamp_ntz, high_mark timestamp_ntz,
         on_time bigint, late bigint""",
         key=("repo_id", "data_collection_date"),
+        sorted_by="repo_id",
     ),
 }
 

@@ -12,27 +12,34 @@ operator. A table must have one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.operators.joins import having_key
+from forgepulse.operators.joins import having_key, lacking_key, union_all
 from forgepulse.operators.upsert import replace_rows
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import new_shared_folder
 from forgepulse.sources.folders import Folder
 from forgepulse.sources.schemas import TABLES, Table, declaration
 
-# A table is rewritten whole once reading it would have to apply more patches than this.
-MAX_PATCHES = 8
+# A table's newest appends or patches are merged once it has this many.
+MAX_SMALL_VERSIONS = 8
+
+# A scan is told up to this many wanted values one by one, and beyond that their range.
+MAX_LISTED_VALUES = 1000
 
 _MARKER = "_SUCCESS"
 _VERSION_NAME = re.compile(r"(\d{8})-(full|append|patch)(?:-(.+))?")
 
+# The label of a version that stands for a run of earlier ones, and the flag of a patch's removed keys.
+_MERGED_LABEL = re.compile(r"merged\.(\d+)-\d+")
+_REMOVED = "_is_removed"
+
 
 class _Version(NamedTuple):
     folder: Folder
@@ -40,6 +47,11 @@ class _Version(NamedTuple):
     kind: str
     label: str | None
 
+    @property
+    def covers_from(self) -> int:
+        merged = _MERGED_LABEL.fullmatch(self.label or "")
+        return int(merged[1]) if merged else self.number
+
     def is_complete(self) -> bool:
         return (self.folder / _MARKER).exists()
 
@@ -80,15 +92,41 @@ class Store:
             rows = having_key(rows, members, "repo_id").select(*rows.columns)
         return rows
 
+    def read_near(self, name: str, batch: DataFrame) -> DataFrame:
+        """The current rows that share their ``sorted_by`` value with a row of a batch, and possibly others.
+
+        The values reach the scan, which skips the pages without them. The cost follows the batch, not the table.
+        """
+        column, rows = declaration(name).sorted_by, self.read(name)
+        values = [value for (value,) in batch.select(column).dropna().distinct().take(MAX_LISTED_VALUES + 1)]
+        if len(values) <= MAX_LISTED_VALUES:
+            return rows.where(F.col(column).isin(values))
+        return rows.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of a source table as a stream, including those that land later."""
         if not self.source:
             raise ValueError("streams read files, so the store needs a source folder")
-        reader = self.spark.readStream.schema(TABLES[name].ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but accepts a pattern that matches one.
-        return reader.parquet(f"{self.source.path}/{{{name}.parquet}}")
+        return self._stream_files(name, f"{self.source.path}/{{{name}.parquet}}", files_per_batch)
+
+    def follow(
+        self, name: str, reader: str, files_per_batch: int | None = None, key: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The :meth:`stream` of a table together with the rows that jobs have inserted into it up to now.
+
+        Rows with a ``key`` that is new to this ``reader`` are first copied to ``arrivals/<reader>/<name>``, once
+        per version of the table. Updates and removals are not passed on.
+        """
+        arrivals = f"arrivals/{reader}/{name}"
+        if self.has_written(name):
+            seen = self._initial(name)
+            if handed_over := [version.folder for version in self._versions(arrivals)]:
+                seen = seen.unionByName(self._scan(name, handed_over))
+            unseen = lacking_key(self.read(name), seen, key or TABLES[name].key)
+            self._write(arrivals, unseen, "append", self.published(name).name)
+        inserted = self._stream_files(name, f"{(self.root / arrivals).path}/*", files_per_batch)
+        return self.stream(name, files_per_batch).union(inserted)
 
     def write(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace a table and return the written rows.
@@ -97,6 +135,13 @@ class Store:
         """
         return self._write(name, rows, "full", label)
 
+    def replace_repos(self, name: str, rows: DataFrame, scope: Scope) -> DataFrame:
+        """Let rows take the place of those that the scope's repositories have in a table, and return them."""
+        if scope.all_time() == EVERYTHING or not self.has_written(name):
+            return self.write(name, rows)
+        self.write(name, replace_rows(self.read(name), rows, self.read(name, scope).select("repo_id").distinct()))
+        return self.read(name, scope)
+
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows to a table without rewriting it, and return them.
 
@@ -104,16 +149,22 @@ class Store:
         """
         if any(version.kind == "patch" for version in self._live_versions(name)):
             raise ValueError(f"{name} has patches; add rows with patch() or replace it with write()")
+        self._merge_small_versions(name)
         return self._write(name, rows, "append", label)
 
-    def patch(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def patch(
+        self, name: str, rows: DataFrame, label: str | None = None, removing: DataFrame | None = None
+    ) -> DataFrame:
         """Let rows take the place of the stored ones with the same key, and return them.
 
-        Only the given rows are written, so the cost of a small update does not grow with the table.
+        Stored rows whose key is in ``removing`` go as well. Only the given rows and keys are written, so the cost
+        of a small update does not grow with the table.
         """
-        if sum(version.kind == "patch" for version in self._live_versions(name)) >= MAX_PATCHES:
-            self.write(name, self._current(name))
-        return self._write(name, rows, "patch", label)
+        self._merge_small_versions(name)
+        if removing is None:
+            return self._write(name, rows, "patch", label)
+        removed = removing.select(*declaration(name).key).withColumn(_REMOVED, F.lit(True))
+        return _without_removed(self._write(name, union_all([rows, removed]), "patch", label))
 
     def has_written(self, name: str) -> bool:
         """Whether any job has written this table, model or export."""
@@ -137,26 +188,43 @@ class Store:
         return versions[-1].folder
 
     def superseded(self, name: str) -> list[str]:
-        """The paths of a table's folders that a later full write has made unnecessary."""
-        live = self._live_versions(name)
-        if not live or live[0].kind != "full":
-            return []
-        return [version.folder.path for version in self._versions(name) if version.number < live[0].number]
+        """The paths of a table's folders that later writes have made unnecessary."""
+        live = {version.number for version in self._live_versions(name)}
+        older = [version for version in self._versions(name) if version.number < max(live, default=0)]
+        return [version.folder.path for version in older if version.number not in live]
 
     def _versions(self, name: str) -> list[_Version]:
         matches = [(child, _VERSION_NAME.fullmatch(child.name)) for child in (self.root / name).children()]
         return [_Version(child, int(match[1]), match[2], match[3]) for child, match in matches if match]
 
     def _live_versions(self, name: str) -> list[_Version]:
-        """The complete versions from the last full one on, oldest first."""
+        """The complete versions from the last full one on that no later one stands for, oldest first."""
         live: list[_Version] = []
         for version in reversed(self._versions(name)):
-            if version.is_complete():
+            if (not live or version.number < live[0].covers_from) and version.is_complete():
                 live.insert(0, version)
                 if version.kind == "full":
                     break
         return live
 
+    def _merge_small_versions(self, name: str) -> None:
+        """Keep a table's live folders few by merging the newest, two at least.
+
+        An older version joins them only once the later ones outweigh it, so large ones are seldom written again.
+        """
+        live = self._live_versions(name)
+        if sum(version.kind != "full" for version in live) < MAX_SMALL_VERSIONS:
+            return
+        sizes = [version.folder.size() for version in live]
+        run = live[next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -2) :]
+        kinds, label = {version.kind for version in run}, f"merged.{run[0].covers_from}-{run[-1].number}"
+        if kinds == {"append"}:
+            self._write(name, self._scan(name, [version.folder for version in run]), "append", label)
+        elif kinds == {"patch"}:
+            self._write(name, self._merged_patches(name, run), "patch", label)
+        else:
+            self.write(name, self._current(name))
+
     def _current(self, name: str) -> DataFrame:
         versions = self._live_versions(name)
         written = [version.folder for version in versions if version.kind != "patch"]
@@ -166,12 +234,22 @@ class Store:
             rows = self._initial(name).unionByName(self._scan(name, written))
         else:
             rows = self._initial(name)
-        for version in versions:
-            if version.kind == "patch":
-                patch = self._scan(name, [version.folder])
-                rows = replace_rows(rows, patch, patch.select(*TABLES[name].key))
+        if patches := [version for version in versions if version.kind == "patch"]:
+            keys = self._scan(name, [patch.folder for patch in patches]).select(*declaration(name).key)
+            rows = replace_rows(rows, _without_removed(self._merged_patches(name, patches)), keys)
         return rows
 
+    def _merged_patches(self, name: str, versions: list[_Version]) -> DataFrame:
+        """For each key, the rows or the removal in the last patch that has it."""
+        table = declaration(name)
+        reader = self.spark.read.schema(f"{table.ddl}, {_REMOVED} boolean")
+        patches = [reader.parquet(version.folder.path) for version in versions]
+        return reduce(lambda rows, patch: replace_rows(rows, patch, patch.select(*table.key)), patches)
+
+    def _stream_files(self, name: str, pattern: str, files_per_batch: int | None) -> DataFrame:
+        reader = self.spark.readStream.schema(TABLES[name].ddl)
+        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(pattern)
+
     def _initial(self, name: str) -> DataFrame:
         table = declaration(name)
         if name in self._tables:
@@ -191,6 +269,8 @@ class Store:
     def _write(self, name: str, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         if table := declaration(name):
             rows = _conform(rows, table)
+            if table.sorted_by:
+                rows = rows.sortWithinPartitions(table.sorted_by)
         labelled = [version for version in self._versions(name) if version.label == label] if label else []
         folder = next((version.folder for version in labelled if version.is_complete()), None)
         if folder is None:
@@ -207,6 +287,10 @@ def open_store(spark: SparkSession, source: Source) -> Store:
     return source if isinstance(source, Store) else Store(spark, source)
 
 
+def _without_removed(patch: DataFrame) -> DataFrame:
+    return patch.where(F.isnull(_REMOVED)).drop(_REMOVED)
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     """The declared columns in their order and types, null where absent, followed by any others."""
     declared, present = table.columns, rows.columns

@@ -1,4 +1,4 @@
-"""Streams of stored comments and events, reduced to running counts and firsts and lasts."""
+"""Streams of landed and loaded comments and events, reduced to running counts and firsts and lasts."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def stream_message_counts(spark: SparkSession, source: Source, files_per_batch:
         )
         fold_into(store, "message_counts", share, total, label)
 
-    messages = store.stream("messages", files_per_batch)
+    messages = store.follow("messages", "message_counts", files_per_batch)
     drain(store, "message_counts", messages.selectExpr("repo_id", "msg_kind", "date(msg_timestamp) day"), count)
     return store.read("message_counts")
 
@@ -43,11 +43,11 @@ def stream_message_counts(spark: SparkSession, source: Source, files_per_batch:
 def stream_first_actions(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """Keep each contributor's first and latest comment or event per repository in ``first_actions``."""
     store = open_store(spark, source)
-    comments = store.stream("messages", files_per_batch).selectExpr(
+    comments = store.follow("messages", "first_actions", files_per_batch).selectExpr(
         "repo_id", "cntrb_id", "msg_timestamp AS created_at", "'comment' AS action"
     )
     seen = (
-        comments.union(store.stream("thread_events", files_per_batch).select(*comments.columns))
+        comments.union(store.follow("thread_events", "first_actions", files_per_batch).select(*comments.columns))
         .where("cntrb_id IS NOT NULL")
         .groupBy("repo_id", "cntrb_id")
         .agg(
@@ -63,4 +63,5 @@ def stream_first_actions(spark: SparkSession, source: Source, files_per_batch: i
 def stream_last_closer(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """Keep each issue's latest closing in ``last_closers``. A late old event never replaces a newer one."""
     store = open_store(spark, source)
-    return keep_current(store, "last_closers", last_closings(store.stream("thread_events", files_per_batch)))
+    events = store.follow("thread_events", "last_closers", files_per_batch)
+    return keep_current(store, "last_closers", last_closings(events))

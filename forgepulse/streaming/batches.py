@@ -2,7 +2,8 @@
 
 Rows can arrive months late and must still count, so these streams set no watermark and drop nothing. Each
 call works through the files that have landed since the last one and then returns; its position is kept in
-the store, so calling it on a schedule keeps the tables current.
+the store, so calling it on a schedule keeps the tables current. A batch reads only the part of the history
+that lies near its own keys, and writes only what it changes.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from forgepulse.operators.joins import having_key
+from forgepulse.session import cached, short_lived_stages
 from forgepulse.sources.schemas import TABLES
 from forgepulse.sources.store import Store
 
@@ -24,10 +26,15 @@ def drain(
     After a stop, Spark hands over the unfinished batch again under the same label, and the store skips
     the labelled writes that were already complete.
     """
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        with short_lived_stages():
+            handle(batch, f"{name}-{number}")
+
     (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", (store.root / "streams" / name).path)
-        .foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
+        .foreachBatch(handle_batch)
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
@@ -48,5 +55,6 @@ def fold_into(
 ) -> None:
     """Combine a batch's share of a table with the stored rows of the same keys, and write only those."""
     key = TABLES[table].key
-    stored = having_key(store.read(table), share.select(*key).distinct(), key)
-    store.patch(table, combine(stored.unionByName(share)), label)
+    with cached(share):
+        stored = having_key(store.read_near(table, share), share.select(*key).distinct(), key)
+        store.patch(table, combine(stored.unionByName(share)), label)

@@ -1,4 +1,4 @@
-"""Streams of commit rows."""
+"""Streams of landed and synced commit rows. A commit that a sync writes anew is not counted again."""
 
 from __future__ import annotations
 
@@ -9,12 +9,16 @@ from forgepulse.functions.columns import sums
 from forgepulse.functions.dates import EPOCH, leading_day, moment, period_start, seconds_between
 from forgepulse.identity.addresses import aliases
 from forgepulse.identity.affiliation import with_employers
+from forgepulse.operators.joins import lookup
+from forgepulse.session import cached
 from forgepulse.sources.store import Source, open_store
 from forgepulse.streaming.batches import drain, fold_into
 
 # A longer pause than this ends an author's session.
 SESSION_GAP_SECONDS = 30 * 60
 
+_COMMIT = ("repo_id", "cmt_commit_hash")
+
 
 def stream_activity_sessions(
     spark: SparkSession, source: Source, files_per_batch: int | None = None
@@ -22,11 +26,11 @@ def stream_activity_sessions(
     """Keep each author's bursts of commits, across repositories, in ``activity_sessions``.
 
     Rows within one half hour of the clock always share a session, so a batch is first reduced to one span
-    per author and half hour. However busy an author is, the spans that are then sorted and joined with
-    their stored sessions are bounded by the calendar.
+    per author and half hour. However busy an author is, the calendar bounds those spans. They are sorted
+    together with just the stored sessions that reach into the same stretch of time.
     """
     store = open_store(spark, source)
-    commits = store.stream("commits", files_per_batch).selectExpr(
+    commits = store.follow("commits", "activity_sessions", files_per_batch, _COMMIT).selectExpr(
         "cmt_author_raw_email AS email", "cmt_author_timestamp AS time", "cmt_added"
     )
 
@@ -38,7 +42,9 @@ def stream_activity_sessions(
             F.count("*").alias("file_rows"),
             F.sum("cmt_added").alias("added"),
         )
-        fold_into(store, "activity_sessions", spans.drop("slot"), join_spans, label)
+        with cached(spans.drop("slot")) as new:
+            reached = _sessions_in_reach(store.read_near("activity_sessions", new), new)
+            store.patch("activity_sessions", join_spans(reached.unionByName(new)), label, removing=reached)
 
     drain(store, "activity_sessions", commits.where("time IS NOT NULL"), extend)
     return store.read("activity_sessions")
@@ -52,7 +58,7 @@ def stream_affiliate_commits(
     The rows are appended to ``affiliated_commits``, and the totals are kept in ``affiliation_totals``.
     """
     store = open_store(spark, source)
-    commits = store.stream("commits", files_per_batch).selectExpr(
+    commits = store.follow("commits", "affiliated_commits", files_per_batch, _COMMIT).selectExpr(
         "cmt_id",
         "repo_id",
         "cmt_commit_hash",
@@ -93,3 +99,10 @@ def join_spans(spans: DataFrame) -> DataFrame:
         )
         .drop("session")
     )
+
+
+def _sessions_in_reach(sessions: DataFrame, spans: DataFrame) -> DataFrame:
+    stretches = spans.groupBy("email").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
+    gap = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
+    in_reach = f"session_end >= first - {gap} AND session_start <= last + {gap}"
+    return lookup(sessions, stretches, "email", "inner").where(in_reach).select(*sessions.columns)

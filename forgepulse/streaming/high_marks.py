@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import sums
 from forgepulse.ingest.contributors import feed_events
-from forgepulse.ingest.merging import apply_deliveries, first_in_page, touched
-from forgepulse.operators.joins import lacking_key, lookup, union_all
+from forgepulse.ingest.merging import first_in_page, stamped
+from forgepulse.operators.joins import having_key, lacking_key, lookup, union_all
 from forgepulse.operators.ranking import with_running
+from forgepulse.operators.upsert import latest_values
 from forgepulse.session import concurrently, stage
 from forgepulse.settings import OVERLAP_DAYS
-from forgepulse.sources.pages import accepted
+from forgepulse.sources.pages import PAGE_ORDER, accepted
 from forgepulse.sources.store import Source, open_store
 from forgepulse.streaming.batches import drain
 
@@ -25,26 +26,32 @@ from forgepulse.streaming.batches import drain
 def stream_contributor_feed(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """Read contributors' feeds, passing over events older than the newest one fetched on an earlier day.
 
-    Taken events are upserted into ``contributor_activity``, and stay there. Returns per contributor the items
-    taken and passed over, and the newest event; ``feed_days`` keeps the same for each day of fetching.
+    Taken events are upserted into ``feed_activity``. One leaves again if an earlier fetch arrives late and
+    leaves it no taken delivery. Returns per contributor the items taken and passed over, and the newest event;
+    ``feed_days`` keeps the same for each day of fetching.
     """
     store = open_store(spark, source)
-    activity = "contributor_activity"
+    is_taken = "(created_at < high_mark) IS NOT TRUE"
+
+    def merge_events(items: DataFrame, label: str) -> None:
+        usable = first_in_page(items.where(f"{is_taken} AND repo_git <> ''").drop("high_mark"), ["event_id"])
+        store.patch("taken_feed_items", usable, label, removing=items)
+        ids = items.select("event_id").distinct()
+        deliveries = having_key(store.read_near("taken_feed_items", ids), ids, "event_id").drop("fetch_day")
+        events = stamped(latest_values(deliveries, ["event_id"], PAGE_ORDER), "feed_activity").drop("payload_id")
+        store.patch("feed_activity", events, label, removing=ids)
 
     def read_feeds(batch: DataFrame, label: str) -> None:
         new = store.append("feed_items", batch, label)
-        marked = _with_high_marks(new, store.read("feed_items"), store.read("feed_days"), "cntrb_id", "fetch_day")
-        is_taken = "(created_at < high_mark) IS NOT TRUE"
+        history, fetches = store.read_near("feed_items", new), store.read_near("feed_days", new)
+        marked = _with_high_marks(new, history, fetches, "cntrb_id", "fetch_day")
         days = marked.groupBy("cntrb_id", "fetch_day").agg(
             F.max("created_at").alias("newest"),
             F.expr(f"count_if({is_taken}) AS taken"),
             F.expr(f"count_if(NOT {is_taken}) AS passed_over"),
         )
-        usable = marked.where(f"{is_taken} AND event_id IS NOT NULL AND repo_git <> ''").drop("fetch_day", "high_mark")
-        merged = apply_deliveries(store.read(activity), activity, first_in_page(usable, ["event_id"]))
-        concurrently(
-            spark, lambda: store.patch("feed_days", days, label), lambda: store.patch(activity, touched(merged), label)
-        )
+        identified = marked.where("event_id IS NOT NULL")
+        concurrently(spark, lambda: store.patch("feed_days", days, label), lambda: merge_events(identified, label))
 
     items = accepted(feed_events(store.stream("payloads", files_per_batch))).where("created_at IS NOT NULL")
     drain(store, "feed_items", items.selectExpr("*", "CAST(date(fetched_at) AS timestamp_ntz) fetch_day"), read_feeds)
@@ -56,19 +63,16 @@ def stream_late_events(spark: SparkSession, source: Source, files_per_batch: int
     """Find the events that a two-day overlap would miss, and return the counts per repository and fetch.
 
     Events on time go to ``arrived_events``. Late ones are set aside in ``late_events`` and backfilled at the
-    end of the run, so that ``arrived_events`` then holds every event once.
+    end of their batch, so that ``arrived_events`` then holds every event once.
     """
     store = open_store(spark, source)
     fetch = ("repo_id", "data_collection_date")
 
-    def set_aside() -> DataFrame:
-        return lacking_key(store.read("late_events"), store.read("arrived_events"), "event_id")
-
     def sort_out(batch: DataFrame, label: str) -> None:
         # A batch that is tried again may be stored in part already, so its own events are taken out first.
-        stored = lacking_key(union_all([store.read("arrived_events"), set_aside()]), batch, "event_id")
+        stored = lacking_key(store.read_near("arrived_events", batch), batch, "event_id")
         history = union_all([batch.withColumn("is_new", F.lit(True)), stored])
-        events = _with_high_marks(batch, history, store.read("event_arrivals"), *fetch)
+        events = _with_high_marks(batch, history, store.read_near("event_arrivals", batch), *fetch)
         is_late = f"(created_at < high_mark - INTERVAL {OVERLAP_DAYS} DAYS) IS TRUE"
         arrivals = events.groupBy(*fetch, "high_mark").agg(
             F.max("created_at").alias("newest"),
@@ -76,16 +80,16 @@ def stream_late_events(spark: SparkSession, source: Source, files_per_batch: int
             F.expr(f"count_if({is_late}) AS late"),
         )
         on_time = events.where(f"is_new AND NOT {is_late}").select(*batch.columns)
-        late = lacking_key(events.where(is_late), store.read("late_events"), "event_id").select(*batch.columns)
+        late = lacking_key(events.where(is_late), store.read_near("late_events", batch), "event_id")
         concurrently(
             spark,
             lambda: store.patch("event_arrivals", arrivals, label),
             lambda: store.append("arrived_events", on_time, label),
-            lambda: store.append("late_events", late, label),
+            lambda: store.append("late_events", late.select(*batch.columns), label),
         )
+        store.append("arrived_events", events.where(f"is_new AND {is_late}").select(*batch.columns), f"{label}-late")
 
-    drain(store, "arrived_events", store.stream("thread_events", files_per_batch), sort_out)
-    store.append("arrived_events", set_aside())
+    drain(store, "arrived_events", store.follow("thread_events", "arrived_events", files_per_batch), sort_out)
     return store.read("event_arrivals").drop("newest")
 
 

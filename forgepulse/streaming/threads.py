@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from forgepulse.ingest.activity import hub_events
 from forgepulse.ingest.merging import apply_deliveries, first_in_page, rejects, touched
-from forgepulse.ingest.threads import THREAD, hub_issues, hub_pull_requests, stored_threads
+from forgepulse.ingest.threads import THREAD, hub_issues, hub_pull_requests, named_threads
 from forgepulse.operators.joins import having_key, lookup, union_all
 from forgepulse.operators.ranking import first_per_key
-from forgepulse.session import cached, concurrently
+from forgepulse.session import cached, concurrently, stage
 from forgepulse.sources.pages import accepted, pages_of
 from forgepulse.sources.schemas import TABLES
 from forgepulse.sources.store import Source, Store, open_store
@@ -30,13 +30,17 @@ def stream_issue_upsert(spark: SparkSession, source: Source, files_per_batch: in
     """
     store = open_store(spark, source)
     key = TABLES["issues"].key
+    highest_id = _highest_id(store.read("issues"))
 
     def merge(items: DataFrame, label: str) -> None:
+        nonlocal highest_id
         with cached(items):
             store.append("rejected/issues", rejects(items), label)
             new = store.append("issue_deliveries", first_in_page(accepted(items), key), label)
-        deliveries = having_key(store.read("issue_deliveries"), new.select(*key).distinct(), key)
-        store.patch("issues", touched(apply_deliveries(store.read("issues"), "issues", deliveries)), label)
+        deliveries = having_key(store.read_near("issue_deliveries", new), new.select(*key).distinct(), key)
+        merged = apply_deliveries(store.read_near("issues", new), "issues", deliveries, ids_above=highest_id)
+        patch = store.patch("issues", touched(merged), label)
+        highest_id = max(highest_id, _highest_id(patch))
 
     drain(store, "issues", hub_issues(store.stream("payloads", files_per_batch)), merge)
     return store.read("issues").select(
@@ -47,19 +51,17 @@ def stream_issue_upsert(spark: SparkSession, source: Source, files_per_batch: in
 def stream_event_dedupe(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """Append each distinct event to ``distinct_events`` once, however often and late it is delivered.
 
-    A copy can come any time later, so what has been seen cannot expire. The table itself serves as that
-    memory, rather than a second copy of it in the executors' state.
+    A copy can come any time later, so the keyed state that remembers what has been seen never expires.
     """
     store = open_store(spark, source)
-    columns = list(TABLES["distinct_events"].columns)
     events = accepted(hub_events(store.stream("payloads", files_per_batch))).where("created_at IS NOT NULL")
+    unseen = events.select(*TABLES["distinct_events"].columns).dropDuplicates()
 
-    def append_unseen(batch: DataFrame, label: str) -> None:
-        is_copy = F.expr(" AND ".join(f"batch.{name} <=> seen.{name}" for name in columns))
-        seen = store.read("distinct_events").alias("seen")
-        store.append("distinct_events", batch.distinct().alias("batch").join(seen, is_copy, "left_anti"), label)
+    def append(batch: DataFrame, label: str) -> None:
+        # State advances only if a batch is computed, and a write that was complete before a stop would not do that.
+        store.append("distinct_events", stage(batch), label)
 
-    drain(store, "distinct_events", events.select(*columns), append_unseen)
+    drain(store, "distinct_events", unseen, append)
     return store.read("distinct_events")
 
 
@@ -69,8 +71,7 @@ def stream_events_to_threads(
     """Match streamed events to their threads, which may land later, and return each event's ``outcome``.
 
     ``event_matches`` is kept current batch by batch: an event is matched again when an earlier delivery of
-    it arrives or its thread lands. Each run ends by splitting it into ``matched_events`` and
-    ``unmatched_events``.
+    it arrives or its thread lands. So are its two halves, ``matched_events`` and ``unmatched_events``.
     """
     store = open_store(spark, source)
 
@@ -80,17 +81,22 @@ def stream_events_to_threads(
         )
         with cached(events), cached(_landings(pages)) as landings:
             fold_into(store, "thread_landings", landings, _earliest_landing, label)
-            store.patch("event_matches", _with_outcomes(store, _affected_events(store, events, landings)), label)
+            affected = stage(_affected_events(store, events, landings))
+        changed = store.patch("event_matches", _with_outcomes(store, affected), label)
+        matched, unmatched = changed.where(_IS_MATCHED), changed.where(f"NOT {_IS_MATCHED}")
+        concurrently(
+            spark,
+            lambda: store.patch("matched_events", matched, label, removing=unmatched),
+            lambda: store.patch("unmatched_events", unmatched, label, removing=matched),
+        )
 
     pages = pages_of(store.stream("payloads", files_per_batch), "events", "issues", "pulls")
     drain(store, "event_matches", pages, match)
-    matches = store.read("event_matches").drop("payload_id", "position")
-    concurrently(
-        spark,
-        lambda: store.write("matched_events", matches.where(_IS_MATCHED)),
-        lambda: store.write("unmatched_events", matches.where(f"NOT {_IS_MATCHED}")),
-    )
-    return matches
+    return store.read("event_matches").drop("payload_id", "position")
+
+
+def _highest_id(issues: DataFrame) -> int:
+    return issues.agg(F.zeroifnull(F.max("issue_id"))).first()[0]
 
 
 def _landings(pages: DataFrame) -> DataFrame:
@@ -108,7 +114,7 @@ def _earliest_landing(landings: DataFrame) -> DataFrame:
 def _affected_events(store: Store, events: DataFrame, landings: DataFrame) -> DataFrame:
     """The first delivery of each event that this batch delivered, or whose thread it delivered."""
     key = TABLES["event_matches"].key
-    earlier = store.read("event_matches").select(*events.columns)
+    earlier = store.read_near("event_matches", union_all([events, landings])).select(*events.columns)
     deliveries = [
         events,
         having_key(earlier, events.select(*key).distinct(), key),
@@ -118,7 +124,8 @@ def _affected_events(store: Store, events: DataFrame, landings: DataFrame) -> Da
 
 
 def _with_outcomes(store: Store, events: DataFrame) -> DataFrame:
-    known = lookup(lookup(events, stored_threads(store), THREAD), store.read("thread_landings"), THREAD)
+    threads = named_threads(store.read_near("issues", events), store.read_near("pull_requests", events), events)
+    known = lookup(lookup(events, threads, THREAD), store.read_near("thread_landings", events), THREAD)
     outcome = f"""CASE WHEN thread_number IS NULL THEN 'unmappable'
         WHEN coalesce(issue_id, pull_request_id) IS NOT NULL THEN 'stored'
         WHEN landed_at <= seen_at THEN 'landed'

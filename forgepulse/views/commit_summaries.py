@@ -1,6 +1,7 @@
 """Commit totals per author, employer and calendar period, for repositories and for groups.
 
-The commit metrics read these summaries in place of the much larger ``commits`` table.
+The commit metrics read these summaries in place of the much larger ``commits`` table. They place a commit by its
+committer's date and credit its author. Summaries by other roles go to tables of their own, which no metric reads.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from forgepulse.sources.store import Source, Store, open_store
 # fall into period 52 or 53, and the last days of December into period 1.
 GRAINS = {"week": "weekofyear(day)", "month": "month(day)", "year": "0"}
 
+_USUAL_ROLES = ("committer", "author")
 _LINES = ("cmt_added", "cmt_removed", "cmt_whitespace")
 _NAMES = {"cmt_filename": "files", "cmt_commit_hash": "patches"}
 
@@ -38,14 +40,24 @@ def repo_commit_summaries(
     ``date_role`` says whose date places a commit, and ``attribution`` who is credited with it.
     """
     store = open_store(spark, source)
-    rows = _stage_reported(store, spread(store.read("commits")), store.read("repos"), date_role, attribution)
+    rows = _stage_reported(store, store.read("commits"), store.read("repos"), date_role, attribution)
 
     def write(grain: str) -> DataFrame:
-        return store.write(f"repo_summaries/{grain}", summarise(rows, "repo_id", grain))
+        return store.write(_table("repo", grain, date_role, attribution), summarise(rows, "repo_id", grain))
 
     return union_all(concurrently(spark, *[partial(write, grain) for grain in GRAINS]))
 
 
+def rebuild_stale_repo_summaries(store: Store) -> None:
+    """Rebuild the summaries of the repositories flagged stale, or of all if there are none yet; clear the flags."""
+    repos = store.read("repos")
+    if all(store.has_written(_table("repo", grain, *_USUAL_ROLES)) for grain in GRAINS):
+        _replace_summaries(store, "repo", "repo_id", repos.where("repo_recache = 1"), *_USUAL_ROLES)
+    else:
+        repo_commit_summaries(store.spark, store)
+    store.write("repos", repos.withColumn("repo_recache", F.lit(0)))
+
+
 def rebuild_stale_group_summaries(
     spark: SparkSession,
     source: Source,
@@ -56,7 +68,8 @@ def rebuild_stale_group_summaries(
     """Rebuild the stale groups' rows of ``group_summaries/<grain>``, clear the flags, return the new rows.
 
     ``all_groups`` first flags every group. The rows come from the commits and not from the repository
-    summaries, because a file name or hash that two repositories share counts once for their group.
+    summaries, because a file name or hash that two repositories share counts once for their group. The flags
+    belong to the summaries by the usual roles, so a rebuild by others leaves them set.
     """
     store = open_store(spark, source)
     repos = store.read("repos")
@@ -64,16 +77,10 @@ def rebuild_stale_group_summaries(
         repos = store.write("repos", repos.withColumn("rg_recache", F.lit(1)))
     stale = repos.where("rg_recache = 1").select("repo_group_id").distinct()
     members = having_key(repos, stale, "repo_group_id")
-    commits = having_key(spread(store.read("commits")), members, "repo_id")
-    rows = _stage_reported(store, commits, members, date_role, attribution)
-
-    def write(grain: str) -> DataFrame:
-        name = f"group_summaries/{grain}"
-        return store.write(name, replace_rows(store.read(name), summarise(rows, "repo_group_id", grain), stale))
-
-    written = union_all(concurrently(spark, *[partial(write, grain) for grain in GRAINS]))
-    store.write("repos", update(repos, stale.withColumn("rg_recache", F.lit(0)), ["repo_group_id"]))
-    return having_key(written, stale, "repo_group_id").select(*written.columns)
+    written = _replace_summaries(store, "group", "repo_group_id", members, date_role, attribution)
+    if (date_role, attribution) == _USUAL_ROLES:
+        store.write("repos", update(repos, stale.withColumn("rg_recache", F.lit(0)), ["repo_group_id"]))
+    return written
 
 
 def unknown_affiliation_cache(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,7 +93,7 @@ def unknown_affiliation_cache(spark: SparkSession, source: Source) -> DataFrame:
     stale = store.read("repos").where("rg_recache = 1").select("repo_id", "repo_group_id")
     roles = ", ".join(f"'{role}', {role}_email, {role}_affiliation" for role in ROLES)
     unknown = (
-        affiliated(store, lookup(store.read("commits"), stale, "repo_id", "inner"))
+        affiliated(store, lookup(store.read_near("commits", stale), stale, "repo_id", "inner"))
         .selectExpr("repo_group_id", "cmt_added", f"stack(2, {roles}) AS (role, email, affiliation)")
         .where(F.col("affiliation") == UNKNOWN)
         .groupBy("role", "repo_group_id", "email")
@@ -114,19 +121,24 @@ def daily_commit_counts(spark: SparkSession, source: Source, scope: Scope = EVER
 
 
 def repo_summaries(store: Store, grains: str | Sequence[str], scope: Scope = EVERYTHING) -> DataFrame:
-    """The repository summaries of some grains, as last written or else computed now, without ``files``.
-
-    No metric counts files, so commits can be taken whole before their employers are looked up.
-    """
+    """The repository summaries of some grains, as last written or else computed now, without ``files``."""
     grains = [grains] if isinstance(grains, str) else grains
     for grain in grains:
         check_period(grain, tuple(GRAINS))
-    tables = [f"repo_summaries/{grain}" for grain in grains]
+    tables = [_table("repo", grain, *_USUAL_ROLES) for grain in grains]
     if all(map(store.has_written, tables)):
         return union_all(store.read(table, scope) for table in tables).drop("files")
+    return summaries_of_days(store, grains, scope.all_time())
+
+
+def summaries_of_days(store: Store, grains: Sequence[str], scope: Scope) -> DataFrame:
+    """Repository summaries of the commits whose day lies in the scope's window, without ``files``.
+
+    No metric counts files, so commits can be taken whole before their employers are looked up.
+    """
     facts = ["cmt_committer_date", "cmt_author_date", "cmt_author_raw_email", "author_email", "author_affiliation"]
     commits = whole_commits(store.read("commits", scope), *facts)
-    rows = _reported(affiliated(store, commits, ["author"]), "committer", "author")
+    rows = scope.during(_reported(affiliated(store, commits, ["author"]), *_USUAL_ROLES), "day")
     return summarise(without_excluded(rows, store.read("email_rules"), store.read("repos", scope)), "repo_id", *grains)
 
 
@@ -176,13 +188,35 @@ def without_excluded(rows: DataFrame, rules: DataFrame, repos: DataFrame, hot: D
     return ruled.where(f"NOT ({excluded})").drop("addresses", "endings")
 
 
+def _table(level: str, grain: str, date_role: str, attribution: str) -> str:
+    roles = "" if (date_role, attribution) == _USUAL_ROLES else f"_of_{attribution}s_by_{date_role}_date"
+    return f"{level}_summaries/{grain}{roles}"
+
+
+def _replace_summaries(store: Store, level: str, owner: str, repos: DataFrame, *roles: str) -> DataFrame:
+    """Replace the summaries of the owners of ``repos``, also if no rows remain, and return the new rows.
+
+    Only their commits are read and only their rows are written.
+    """
+    if repos.isEmpty():
+        return store.read(_table(level, "year", *roles)).limit(0)
+    rows = _stage_reported(store, store.read_near("commits", repos), repos, *roles)
+    owners = repos.select(owner).distinct()
+
+    def patch(grain: str) -> DataFrame:
+        return store.patch(_table(level, grain, *roles), summarise(rows, owner, grain), removing=owners)
+
+    return union_all(concurrently(store.spark, *[partial(patch, grain) for grain in GRAINS]))
+
+
 def _stage_reported(store: Store, commits: DataFrame, repos: DataFrame, date_role: str, attribution: str) -> DataFrame:
     """Stage the not excluded commit rows of ``repos``, so that their lookups serve all grains."""
     if not {date_role, attribution} <= set(ROLES):
         raise ValueError(f"date_role and attribution must each be one of {', '.join(ROLES)}")
-    stored = store.read("commits")
-    addresses, repo_ids = concurrently(store.spark, lambda: hot_addresses(stored), lambda: hot_keys(stored, "repo_id"))
-    rows = _reported(affiliated(store, commits, [attribution], addresses), date_role, attribution)
+    counts = partial(hot_addresses, commits), partial(hot_keys, commits, "repo_id")
+    addresses, repo_ids = concurrently(store.spark, *counts)
+    wanted = having_key(spread(commits), repos, "repo_id")
+    rows = _reported(affiliated(store, wanted, [attribution], addresses), date_role, attribution)
     return stage(without_excluded(rows, store.read("email_rules"), repos, repo_ids))
 
 

@@ -20,6 +20,7 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")

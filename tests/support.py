@@ -55,6 +55,14 @@ def commit(cmt_id: int, email: str = "ann@corp.test", day: str = "2024-03-05", *
     return {**row, **people, **counts, **columns}
 
 
+def log_text(patch="", parents="a1", name="Ann", email="ann@corp.test", date="2024-03-05 10:00:00 +0130") -> str:
+    """The header and patch of a commit by one person in both roles."""
+    people = "".join(
+        f"{role}_name: {name}\n{role}_email: {email}\n{role}_date:{date}\n" for role in ("author", "committer")
+    )
+    return f"{people}parents: {parents}\nEndPatch\n{patch}"
+
+
 def repo(repo_id: int, group: int = 1, **columns: object) -> dict:
     """A repository on the hub."""
     return {

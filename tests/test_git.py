@@ -6,14 +6,7 @@ from forgepulse import Scope, Store
 from forgepulse.git.headers import UNKNOWN_TIME, commit_headers
 from forgepulse.git.history import git_history_sync
 from forgepulse.git.patches import commit_patch_stats, count_section
-from tests.support import assert_same_rows, at, commit, duck, rows
-
-
-def log_text(patch="", parents="a1", name="Ann", email="ann@corp.test", date="2024-03-05 10:00:00 +0130"):
-    people = "".join(
-        f"{role}_name: {name}\n{role}_email: {email}\n{role}_date:{date}\n" for role in ("author", "committer")
-    )
-    return f"{people}parents: {parents}\nEndPatch\n{patch}"
+from tests.support import assert_same_rows, at, commit, duck, log_text, rows
 
 
 def listed(commit_hash, text, repo_id=1, message=None):

@@ -82,11 +82,11 @@ def test_a_refresh_redoes_the_rows_of_a_new_alias_in_either_role(spark, store_of
         commits=[commit(1, "ann@home.test"), commit(2, cmt_committer_raw_email="ann@home.test"), commit(3, repo_id=2)],
     )
     unflagged = store.read("repos")
-    refresh_identities(store)
+    refresh_identities(store, store.read("commits"))
     store.write("repos", unflagged)
     account = {"cntrb_id": key_of(1), "aliases": [alias("ann@home.test", "ann@corp.test", modified="2025-01-02")]}
     land(store.source.path, "contributors", [account])
-    refresh_identities(store)
+    refresh_identities(store, store.read("commits"))
     assert rows(store.read("commits"), "cmt_id", "cntrb_id", "author_affiliation", "committer_affiliation") == [
         (1, key_of(1), "Corp", "Corp"),
         (2, None, "Corp", "Corp"),

@@ -32,6 +32,8 @@ def test_bad_pages_come_with_their_reason_and_null_elements_are_no_items(store_o
         page(6, "issues", '[{"id": 5}] and more'),
         page(7, "issues", "[{'id': 5}]"),
         page(8, "issues", None),
+        page(9, "issues", '[{"id": 5}], "x": 1'),
+        page(10, "issues", '[{"id": 5}], "complete": true}'),
     ]
     items = read_items(store_of(payloads=pages).read("payloads"), "issues")
     assert rows(items, "payload_id", "position", "problem") == [
@@ -39,9 +41,7 @@ def test_bad_pages_come_with_their_reason_and_null_elements_are_no_items(store_o
         (3, None, "status_502"),
         (4, None, "missing_repo_id"),
         (5, None, "wrong_shape"),
-        (6, None, "invalid_json"),
-        (7, None, "invalid_json"),
-        (8, None, "invalid_json"),
+        *[(payload_id, None, "invalid_json") for payload_id in range(6, 11)],
     ]
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from forgepulse import Scope, Store
-from forgepulse.session import SHARED_FOLDER_SETTING, concurrently, new_shared_folder, stage
+from forgepulse.session import SHARED_FOLDER_SETTING, concurrently, new_shared_folder, short_lived_stages, stage
 from forgepulse.sources import store as store_module
 from tests.support import repo, rows
 
@@ -51,13 +51,37 @@ def test_a_labelled_append_happens_once(spark, store_of):
     assert rows(store.read("repo_groups")) == [(1, "a"), (2, "b")]
 
 
-def test_patches_replace_rows_by_key_and_are_compacted(spark, store_of, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    store = store_of(repo_groups=[{"repo_group_id": 9, "rg_name": "seed"}])
+def live_folders(store, name):
+    return len((store.root / name).children()) - len(store.superseded(name))
+
+
+def test_patches_replace_and_remove_rows_by_key_and_are_merged(spark, store_of, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_SMALL_VERSIONS", 2)
+    store = store_of(repo_groups=[{"repo_group_id": 8, "rg_name": "gone"}, {"repo_group_id": 9, "rg_name": "seed"}])
+    assert store.patch("repo_groups", groups(spark, (0, "a")), removing=groups(spark, (0, ""), (8, ""))).count() == 1
     for turn in range(4):
         store.patch("repo_groups", groups(spark, (turn, "first"), (turn - 1, "second")))
     assert rows(store.read("repo_groups"), "rg_name") == [("first",), *[("second",)] * 4, ("seed",)]
-    assert len(store.superseded("repo_groups")) == 2
+    assert live_folders(store, "repo_groups") == 2
+
+
+def test_small_appends_are_merged_without_rewriting_a_large_one(spark, store_of, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_SMALL_VERSIONS", 3)
+    store = store_of()
+    large = store.append("repo_groups", spark.range(100_000).toDF("repo_group_id")).inputFiles()
+    for turn in [*range(6), 2]:
+        store.append("repo_groups", groups(spark, (-1 - turn, "small")), f"batch-{turn}")
+        assert live_folders(store, "repo_groups") <= 3
+    assert rows(store.read("repo_groups"), "count(*)", "min(repo_group_id)") == [(100_006, -6)]
+    assert set(large) < set(store.read("repo_groups").inputFiles())
+
+
+def test_only_the_stages_of_a_block_end_with_it(spark):
+    lasting = stage(spark.range(3))
+    with short_lived_stages():
+        [[file]] = concurrently(spark, lambda: stage(spark.range(0, 3, 1, 1)).inputFiles())
+        assert Path(file.removeprefix("file://")).exists()
+    assert not Path(file.removeprefix("file://")).exists() and lasting.count() == 3
 
 
 def test_any_dataframe_can_stand_in_for_a_table(spark):

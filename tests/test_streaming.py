@@ -25,6 +25,15 @@ STREAMS = {
     "stream_activity_sessions": (["commits"], "activity_sessions"),
     "stream_affiliate_commits": (["commits"], "affiliation_totals"),
 }
+
+# Written tables that a stream does not return, and that must not depend on the order of arrival either.
+FURTHER_RESULTS = {
+    "stream_issue_upsert": ["rejected/issues"],
+    "stream_events_to_threads": ["matched_events", "unmatched_events"],
+    "stream_contributor_feed": ["feed_activity"],
+    "stream_late_events": ["arrived_events", "late_events"],
+    "stream_affiliate_commits": ["affiliated_commits"],
+}
 STANDING_TABLES = ["issues", "pull_requests", "contributors", "email_rules"]
 
 
@@ -50,6 +59,9 @@ def test_shuffled_batches_with_stops_before_and_after_a_write(spark, small, tmp_
                 job(spark, stopping, files_per_batch=1)
         land_third(2)
         assert_matches_sql(job(spark, store, files_per_batch=1), stream, small)
+        if stream in FURTHER_RESULTS:
+            job(spark, at_once := Store(spark, small))
+            assert all(rows(store.read(table)) == rows(at_once.read(table)) for table in FURTHER_RESULTS[stream])
 
     together(check)
 
@@ -106,4 +118,9 @@ def test_feed_events_are_taken_once_and_old_ones_passed_over(spark, store_of):
 
     store = store_of(payloads=[feed(1, "20"), feed(2, "10"), feed(30, "21", "20", "15")])
     assert rows(stream_contributor_feed(spark, store)) == [("someone", 4, 1, at("2024-12-21"))]
-    assert rows(store.read("contributor_activity"), "event_id") == [(10,), (20,), (21,)]
+    assert rows(store.read("feed_activity"), "event_id") == [(10,), (20,), (21,)]
+
+    land(store.source.path, "payloads", [feed(-1, "12")])
+    assert rows(stream_contributor_feed(spark, store)) == [("someone", 4, 2, at("2024-12-21"))]
+    assert rows(store.read("feed_activity"), "event_id") == [(12,), (20,), (21,)]
+    assert not store.has_written("contributor_activity")

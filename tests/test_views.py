@@ -18,11 +18,13 @@ def test_exclusions_match_endings_literally_and_only_in_their_group(spark, store
     assert rows(yearly, "repo_id", "email") == [(1, "ann@corp.test"), (1, "x@botsXtest")]
 
 
-def test_date_and_credit_can_follow_either_role(spark, store_of):
+def test_date_and_credit_can_follow_either_role_without_changing_a_metric(spark, store_of):
     row = commit(1, day="2023-01-01", cmt_committer_raw_email="bob@corp.test", cmt_committer_date="2024-06-01")
     store = store_of(repos=[repo(1)], commits=[row])
     summaries.repo_commit_summaries(spark, store, date_role="author", attribution="committer")
-    assert rows(store.read("repo_summaries/week"), "email", "year", "period") == [("bob@corp.test", 2023, 52)]
+    weeks = store.read("repo_summaries/week_of_committers_by_author_date")
+    assert rows(weeks, "email", "year", "period") == [("bob@corp.test", 2023, 52)]
+    assert rows(author_code_development(spark, store), "email") == [("ann@corp.test",)]
     with pytest.raises(ValueError, match="date_role"):
         summaries.repo_commit_summaries(spark, store, date_role="anyone")
 
