@@ -7,7 +7,8 @@ summaries, from which excluded addresses are absent.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -24,7 +25,7 @@ from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import stage
 from forgepulse.settings import REPORT_YEAR
 from forgepulse.sources.store import Source, Store, open_store
-from forgepulse.views.commit_summaries import repo_summaries, whole_commits
+from forgepulse.views.commit_summaries import repo_summaries, summaries_of_days, whole_commits
 
 NET_LINES = "added - removed - whitespace"
 OTHER_CONTRIBUTORS = "other_contributors"
@@ -89,15 +90,18 @@ def annual_commit_totals(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, period: str = "month"
 ) -> DataFrame:
     """Net lines and commits per repository and year, over the weeks, months or years the window touches."""
-    summaries = repo_summaries(open_store(spark, source), period, scope)
-
-    def number(time: datetime) -> int:
-        return 100 * time.year + {"week": time.isocalendar().week, "month": time.month, "year": 0}[period]
-
-    if scope.begin:
-        summaries = summaries.where(f"100 * year + period >= {number(scope.begin)}")
-    if scope.end:
-        summaries = summaries.where(f"100 * year + period <= {number(scope.end)}")
+    store = open_store(spark, source)
+    if period == "week" and scope != scope.all_time():
+        # A week that spans New Year shares its number with one far away in each of its years, so days are filtered.
+        begin = scope.begin and str(scope.begin.date() - timedelta(scope.begin.weekday()))
+        end = scope.end and str(scope.end.date() + timedelta(6 - scope.end.weekday()))
+        summaries = summaries_of_days(store, [period], replace(scope, begin=begin, end=end))
+    else:
+        summaries = repo_summaries(store, period, scope)
+        for time, compared in ((scope.begin, ">="), (scope.end, "<=")):
+            if time:
+                month = time.month if period == "month" else 0
+                summaries = summaries.where(f"100 * year + period {compared} {100 * time.year + month}")
     return summaries.groupBy("repo_id", "year").agg(_net(), _commits())
 
 
@@ -216,7 +220,7 @@ def employer_contributions(spark: SparkSession, source: Source, scope: Scope = E
 def _code_changes(store: Store, commits: DataFrame, scope: Scope, periods: Sequence[str]) -> DataFrame:
     """Count hashes and authors in separate branches. One joint aggregate would copy every row for each count."""
     authors = with_canonical_address(
-        _by_author_day(commits.dropDuplicates(["repo_id", *_AUTHOR, "cmt_author_name"]), scope),
+        _by_author_day(commits.dropDuplicates(["repo_id", *_AUTHOR, "cmt_author_name"]), scope.all_time()),
         canonical_addresses(aliases(store.read("contributors"))),
         "cmt_author_raw_email",
         "email",
@@ -230,7 +234,7 @@ def _code_changes(store: Store, commits: DataFrame, scope: Scope, periods: Seque
     )
     counted = [
         per_period(changes, "cmt_commit_hash").agg(F.lit(1).alias("commits"), *sums("added", "removed")),
-        per_period(authors, "cmt_author_name", "email").agg(F.lit(1).alias("committers")),
+        per_period(scope.during(authors, "day"), "cmt_author_name", "email").agg(F.lit(1).alias("committers")),
         per_period(first_days(authors, "email", "day", scope)).agg(F.count("*").alias("new_authors")),
     ]
     measures = sums("commits", "added", "removed", "committers", "new_authors")

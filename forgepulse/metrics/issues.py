@@ -16,16 +16,25 @@ from forgepulse.functions.dates import (
     seconds_between,
     whole_days_between,
 )
-from forgepulse.metrics.series import count_per_period, days_of, first_days
-from forgepulse.operators.joins import lookup
+from forgepulse.metrics.series import count_if_per_period, days_of, first_days
+from forgepulse.operators.joins import lookup, union_all
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.settings import AS_OF
 from forgepulse.sources.store import Source, Store, open_store
-from forgepulse.views.threads import last_closings
+from forgepulse.views.threads import last_closings, of_threads
 
 # The days that a period's comments are spread over for their mean.
 PERIOD_DAYS = {"week": 7, "month": 30, "year": 365}
 
+# The time at which an issue counts in each measure that it takes part in by itself.
+_OWN_TIMES = {
+    "opened": "created_at",
+    "still_open": "if(issue_state = 'open', created_at, NULL)",
+    "since_closed": "if(issue_state = 'closed', created_at, NULL)",
+    "closed": "closed_at",
+}
+_MEASURES = (*_OWN_TIMES, "events", "first_time_openers", "first_time_closers")
+
 
 def issue_activity_series(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, periods: Sequence[str] = PERIODS
@@ -34,7 +43,8 @@ def issue_activity_series(
 
     ``still_open`` and ``since_closed`` split the issues opened in the period by their present state.
     """
-    return count_per_period(issue_days(open_store(spark, source), scope), periods)
+    days = _measured_days(open_store(spark, source), scope)
+    return count_if_per_period(days, {name: f"measure = '{name}'" for name in _MEASURES}, periods)
 
 
 def issue_lifetimes(
@@ -45,13 +55,13 @@ def issue_lifetimes(
     An open issue is abandoned if it was last updated in an earlier calendar year.
     """
     store = open_store(spark, source)
+    issues = scope.during(real_issues(store, scope), "created_at")
     events = (
-        store.read("thread_events")
+        of_threads(store.read("thread_events"), issues, "issue_id", scope)
         .groupBy("issue_id")
         .agg(F.count("*").alias("event_count"), F.max("created_at").alias("last_event_at"))
     )
     is_open = F.col("issue_state") == "open"
-    issues = scope.during(real_issues(store, scope), "created_at")
     return issues.join(events, "issue_id", "left").select(
         "issue_id",
         "repo_id",
@@ -70,23 +80,25 @@ def issue_closers_and_participants(spark: SparkSession, source: Source) -> DataF
     """Write each issue's last closer to ``issues``, and return it with the number of participants."""
     store = open_store(spark, source)
     issues = store.write("issues", with_closers(store.read("issues"), store.read("thread_events")))
-    return _participants(store, issues.where("pull_request IS NULL"))
+    return _participants(_comments(store), issues.where("pull_request IS NULL"))
 
 
 def issue_participants(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Per issue: who closed it last, and how many people closed or commented on it. Writes nothing."""
     store = open_store(spark, source)
     issues = scope.during(real_issues(store, scope), "created_at")
-    return _participants(store, with_closers(issues, store.read("thread_events")))
+    events = of_threads(store.read("thread_events"), issues, "issue_id", scope)
+    return _participants(of_threads(_comments(store), issues, "issue_id", scope), with_closers(issues, events))
 
 
 def issue_health(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Per repository: open issues, the share closed, and the mean times to closing and to a first comment."""
     store = open_store(spark, source)
-    first_comments = _comments(store).groupBy("issue_id").agg(F.min("msg_timestamp").alias("first_comment"))
+    issues = scope.during(real_issues(store, scope), "created_at")
+    comments = of_threads(_comments(store), issues, "issue_id", scope)
+    first_comments = comments.groupBy("issue_id").agg(F.min("msg_timestamp").alias("first_comment"))
     return (
-        scope.during(real_issues(store, scope), "created_at")
-        .join(first_comments, "issue_id", "left")
+        issues.join(first_comments, "issue_id", "left")
         .groupBy("repo_id")
         .agg(
             F.count("*").alias("issues"),
@@ -125,32 +137,38 @@ def real_issues(store: Store, scope: Scope = EVERYTHING) -> DataFrame:
 
 def issue_days(store: Store, scope: Scope) -> dict[str, DataFrame]:
     """For each measure of issue activity, the repository and day of everything it counts."""
+    days = _measured_days(store, scope)
+    return {name: days.where(F.col("measure") == name).drop("measure") for name in _MEASURES}
+
+
+def with_closers(issues: DataFrame, events: DataFrame) -> DataFrame:
+    """Set ``closer_id`` to the actor of the issue's latest closing. An earlier closer never stands in."""
+    closers = last_closings(events).select("issue_id", "closer_id")
+    return issues.drop("closer_id").join(closers, "issue_id", "left")
+
+
+def _measured_days(store: Store, scope: Scope) -> DataFrame:
+    """The repository, day and ``measure`` of everything counted. One scan serves all of an issue's own times."""
     issues = real_issues(store, scope)
     events = lookup(
         store.read("thread_events").drop("repo_id"), issues.select("issue_id", "repo_id"), "issue_id", "inner"
     )
-    return {
-        "opened": days_of(issues, "created_at", scope),
-        "still_open": days_of(issues.where("issue_state = 'open'"), "created_at", scope),
-        "since_closed": days_of(issues.where("issue_state = 'closed'"), "created_at", scope),
-        "closed": days_of(issues, "closed_at", scope),
+    times = ", ".join(f"'{name}', {time}" for name, time in _OWN_TIMES.items())
+    own = issues.selectExpr("repo_id", f"stack({len(_OWN_TIMES)}, {times}) AS (measure, time)")
+    others = {
         "events": days_of(events, "created_at", scope),
         "first_time_openers": first_days(issues, "reporter_id", "created_at", scope),
         "first_time_closers": first_days(events.where("action = 'closed'"), "cntrb_id", "created_at", scope),
     }
-
-
-def with_closers(issues: DataFrame, events: DataFrame) -> DataFrame:
-    """Set ``closer_id`` to the actor of the issue's latest closing. An earlier closer never stands in."""
-    closers = last_closings(events).select("issue_id", "closer_id")
-    return issues.drop("closer_id").join(closers, "issue_id", "left")
+    tagged = [days.withColumn("measure", F.lit(name)) for name, days in others.items()]
+    return union_all([days_of(own, "time", scope, "measure"), *tagged])
 
 
 def _comments(store: Store) -> DataFrame:
     return store.read("messages").where("msg_kind = 'issue'")
 
 
-def _participants(store: Store, issues: DataFrame) -> DataFrame:
-    people = _comments(store).select("issue_id", "cntrb_id").union(issues.select("issue_id", "closer_id"))
+def _participants(comments: DataFrame, issues: DataFrame) -> DataFrame:
+    people = comments.select("issue_id", "cntrb_id").union(issues.select("issue_id", "closer_id"))
     counts = people.groupBy("issue_id").agg(F.count_distinct("cntrb_id").alias("participants"))
     return issues.join(counts, "issue_id").select("issue_id", "repo_id", "closer_id", "participants")

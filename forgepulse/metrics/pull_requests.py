@@ -12,7 +12,7 @@ from forgepulse.metrics.series import count_per_period, days_of, with_group
 from forgepulse.operators.joins import left_join_all, lookup
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.sources.store import Source, Store, open_store
-from forgepulse.views.threads import COUNTED_ACTIONS, action_counts, comment_times, with_commit_count
+from forgepulse.views.threads import COUNTED_ACTIONS, action_counts, comment_times, of_threads, with_commit_count
 
 # A response time is an outlier if it is more than this many standard deviations from its repository's mean.
 OUTLIER_DEVIATIONS = 3
@@ -56,15 +56,15 @@ def review_summary(spark: SparkSession, source: Source, scope: Scope = EVERYTHIN
     The rate is merges and readiness for review over closings.
     """
     store = open_store(spark, source)
+    pull_requests = _with_days_to_merge(store, scope)
     events = (
-        store.read("thread_events")
+        of_threads(store.read("thread_events"), pull_requests, "pull_request_id", scope)
         .where("action IN ('merged', 'ready_for_review', 'closed')")
         .groupBy("pull_request_id")
         .agg(F.expr("count_if(action <> 'closed') AS accepting"), F.expr("count_if(action = 'closed') AS closing"))
     )
     return (
-        _with_days_to_merge(store, scope)
-        .join(events, "pull_request_id", "left")
+        pull_requests.join(events, "pull_request_id", "left")
         .groupBy("repo_id")
         .agg(
             F.expr("try_divide(nullif(sum(accepting), 0), sum(closing)) AS acceptance_rate"),
@@ -90,7 +90,7 @@ def pull_request_monthly_times(
     if unit not in UNIT_SECONDS:
         raise ValueError(f"unknown unit {unit!r}; choose one of {', '.join(UNIT_SECONDS)}")
     store = open_store(spark, source)
-    commented = closed_pull_requests(store, scope).join(comment_times(store), "pull_request_id")
+    commented = _closed_and_commented(store, scope)
     seconds = {
         "to_close": seconds_between("pr_created_at", "pr_closed_at"),
         "to_first_response": seconds_between("pr_created_at", "first_comment"),
@@ -116,14 +116,14 @@ def pull_request_monthly_effort(
     Commits are measured for pull requests that have any; the rest for those with a comment and an event.
     """
     store = open_store(spark, source)
-    closed = with_commit_count(store, closed_pull_requests(store, scope))
-    discussed = comment_times(store).join(action_counts(store), "pull_request_id")
+    closed = closed_pull_requests(store, scope)
+    discussed = comment_times(store, closed, scope).join(action_counts(store, closed, scope), "pull_request_id")
     measures = {
         "commits": F.nullifzero("commit_count"),
         "comments": F.col("comment_count"),
         **{action: F.col(f"{action}_count") for action in COUNTED_ACTIONS},
     }
-    return _averages(left_join_all(closed, "pull_request_id", discussed), measures, period)
+    return _averages(left_join_all(with_commit_count(store, closed), "pull_request_id", discussed), measures, period)
 
 
 def pull_request_status_counts(
@@ -145,11 +145,7 @@ def pull_request_first_response_report(
 ) -> DataFrame:
     """Per closed, commented pull request: days to the first comment, and whether that is an outlier."""
     store = open_store(spark, source)
-    responses = (
-        closed_pull_requests(store, scope)
-        .join(comment_times(store), "pull_request_id")
-        .withColumn("days", days_between("pr_created_at", "first_comment"))
-    )
+    responses = _closed_and_commented(store, scope).withColumn("days", days_between("pr_created_at", "first_comment"))
     # Rounding can give equal values a tiny spread, so whether they differ at all is tested exactly.
     usual = responses.groupBy("repo_id").agg(
         F.avg("days").alias("mean"), F.expr("if(min(days) < max(days), stddev_samp(days), NULL) AS spread")
@@ -181,6 +177,11 @@ def closed_pull_requests(store: Store, scope: Scope) -> DataFrame:
     return closed.withColumn("merged_status", F.expr("if(pr_merged_at IS NULL, 'Rejected', 'Merged')"))
 
 
+def _closed_and_commented(store: Store, scope: Scope) -> DataFrame:
+    closed = closed_pull_requests(store, scope)
+    return closed.join(comment_times(store, closed, scope), "pull_request_id")
+
+
 def _with_days_to_merge(store: Store, scope: Scope) -> DataFrame:
     pull_requests = scope.during(store.read("pull_requests", scope), "pr_created_at")
     return pull_requests.withColumn("days_to_merge", days_between("pr_created_at", "pr_merged_at"))

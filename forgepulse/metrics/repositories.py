@@ -16,7 +16,7 @@ from forgepulse.metrics.contributors import project_kind
 from forgepulse.metrics.issues import issue_health
 from forgepulse.metrics.licenses import license_coverage
 from forgepulse.metrics.pull_requests import review_summary
-from forgepulse.metrics.series import count_per_period, days_of
+from forgepulse.metrics.series import count_if_per_period, days_of
 from forgepulse.operators.joins import left_join_all, lookup
 from forgepulse.operators.ranking import first_per_key
 from forgepulse.registry.registration import all_groups
@@ -122,12 +122,10 @@ def message_activity_series(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, periods: Sequence[str] = PERIODS
 ) -> DataFrame:
     """Per repository and period: its comments on issues, pull requests, reviews and commits, and in all."""
-    messages = open_store(spark, source).read("messages", scope)
-    days = {
-        f"{kind}_comments": days_of(messages.where(F.col("msg_kind") == kind), "msg_timestamp", scope)
-        for kind in MESSAGE_KINDS
-    }
-    return count_per_period(days, periods).withColumn("messages", F.expr(" + ".join(days)))
+    messages = open_store(spark, source).read("messages", scope).where(F.col("msg_kind").isin(*MESSAGE_KINDS))
+    days = scope.during(messages, "msg_timestamp").withColumn("day", F.to_date("msg_timestamp")).dropna(subset="day")
+    kinds = {f"{kind}_comments": f"msg_kind = '{kind}'" for kind in MESSAGE_KINDS}
+    return count_if_per_period(days, kinds, periods).withColumn("messages", F.expr(" + ".join(kinds)))
 
 
 def message_days(store: Store, scope: Scope) -> dict[str, DataFrame]:

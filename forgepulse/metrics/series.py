@@ -21,15 +21,15 @@ def with_group(store: Store, rows: DataFrame) -> DataFrame:
     return lookup(rows, store.read("repos").select("repo_id", "repo_group_id"), "repo_id", "inner")
 
 
-def days_of(rows: DataFrame, time: str, scope: Scope) -> DataFrame:
+def days_of(rows: DataFrame, time: str, scope: Scope, *keep: str) -> DataFrame:
     """The ``repo_id`` and ``day`` of each row whose time is set and lies in the scope's window."""
-    return scope.during(rows.where(f"{time} IS NOT NULL"), time).selectExpr("repo_id", f"date({time}) AS day")
+    return scope.during(rows.where(f"{time} IS NOT NULL"), time).selectExpr("repo_id", f"date({time}) AS day", *keep)
 
 
 def first_days(rows: DataFrame, person: str, time: str, scope: Scope) -> DataFrame:
-    """The ``repo_id`` and ``day`` of each known person's first row in each repository, within the window."""
-    dated = scope.during(rows.where(f"{person} IS NOT NULL AND {time} IS NOT NULL"), time)
-    return dated.groupBy("repo_id", person).agg(F.expr(f"date(min({time})) AS day")).drop(person)
+    """The ``repo_id`` and ``day`` of each known person's first row ever in a repository, if it is in the window."""
+    dated = rows.where(f"{person} IS NOT NULL AND {time} IS NOT NULL")
+    return days_of(dated.groupBy("repo_id", person).agg(F.min(time).alias(time)), time, scope)
 
 
 def count_per_period(measures: Mapping[str, DataFrame], periods: Sequence[str]) -> DataFrame:
@@ -38,8 +38,11 @@ def count_per_period(measures: Mapping[str, DataFrame], periods: Sequence[str])
     The rows are counted per day first, so each further grain costs only a pass over the daily counts.
     """
     tagged = union_all(days.withColumn("measure", F.lit(index)) for index, days in enumerate(measures.values()))
-    daily = tagged.groupBy("repo_id", "day").agg(
-        *[F.expr(f"count_if(measure = {index}) AS {name}") for index, name in enumerate(measures)]
-    )
-    by_period = daily.select("*", each_period("day", periods))
-    return by_period.groupBy(*PERIOD_KEY).agg(*sums(*measures))
+    return count_if_per_period(tagged, {name: f"measure = {index}" for index, name in enumerate(measures)}, periods)
+
+
+def count_if_per_period(days: DataFrame, conditions: Mapping[str, str], periods: Sequence[str]) -> DataFrame:
+    """The same counts in one pass over one table, of the rows that meet each named SQL condition."""
+    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
+    by_period = days.groupBy("repo_id", "day").agg(*counts).select("*", each_period("day", periods))
+    return by_period.groupBy(*PERIOD_KEY).agg(*sums(*conditions))

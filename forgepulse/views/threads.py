@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import hours_between
 from forgepulse.ingest.pull_request_details import fetched_hashes
-from forgepulse.operators.joins import left_join_all, lookup, with_children
+from forgepulse.operators.joins import having_key, left_join_all, lookup, with_children
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.sources.store import Source, Store, open_store
 
@@ -65,7 +65,7 @@ def pull_request_responses(spark: SparkSession, source: Source, scope: Scope = E
         "pull_request_id", "repo_id", "cntrb_id", "pr_created_at", "pr_closed_at"
     )
     responses = (
-        store.read("messages")
+        of_threads(store.read("messages"), pull_requests, "pull_request_id", scope)
         .where("msg_kind IN ('pull_request', 'review')")
         .selectExpr("pull_request_id", "msg_timestamp", "cntrb_id AS msg_cntrb_id")
         .distinct()
@@ -81,8 +81,8 @@ def pull_request_response_times(spark: SparkSession, source: Source, scope: Scop
     wide = left_join_all(
         with_commit_count(store, tracked),
         "pull_request_id",
-        comment_times(store),
-        action_counts(store),
+        comment_times(store, pull_requests, scope),
+        action_counts(store, pull_requests, scope),
         change_sizes(store, pull_requests, scope),
     )
     return wide.select(
@@ -102,9 +102,18 @@ def pull_request_response_times(spark: SparkSession, source: Source, scope: Scop
     )
 
 
-def comment_times(store: Store) -> DataFrame:
+def of_threads(children: DataFrame, threads: DataFrame, key: str, scope: Scope) -> DataFrame:
+    """The comments or events of the threads that a scope has chosen, so that no others are aggregated.
+
+    A child belongs where its thread does, whatever its own ``repo_id`` says. Without a scope, all pass.
+    """
+    return children if scope == EVERYTHING else having_key(children, threads, key)
+
+
+def comment_times(store: Store, pull_requests: DataFrame, scope: Scope) -> DataFrame:
     """Per commented pull request: its first and last comment, and how many distinct times they have."""
     comments = store.read("messages").where("msg_kind = 'pull_request'")
+    comments = of_threads(comments, pull_requests, "pull_request_id", scope)
     return comments.groupBy("pull_request_id").agg(
         F.min("msg_timestamp").alias("first_comment"),
         F.max("msg_timestamp").alias("last_comment"),
@@ -112,10 +121,11 @@ def comment_times(store: Store) -> DataFrame:
     )
 
 
-def action_counts(store: Store) -> DataFrame:
+def action_counts(store: Store, pull_requests: DataFrame, scope: Scope) -> DataFrame:
     """Per pull request with any event: ``<action>_count`` for each of the counted actions."""
     counts = [F.expr(f"count_if(action = '{action}') AS {action}_count") for action in COUNTED_ACTIONS]
-    return store.read("thread_events").groupBy("pull_request_id").agg(*counts)
+    events = of_threads(store.read("thread_events"), pull_requests, "pull_request_id", scope)
+    return events.groupBy("pull_request_id").agg(*counts)
 
 
 def last_closings(events: DataFrame) -> DataFrame:
