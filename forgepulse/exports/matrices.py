@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.metrics.commits import employer_contributions
+from forgepulse.operators.joins import lookup, union_all
+from forgepulse.operators.ranking import with_overall_position
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import stage
 from forgepulse.sources.store import Source, open_store
@@ -18,15 +20,31 @@ def affiliation_year_matrix(
 ) -> DataFrame:
     """Write one CSV matrix per year to ``exports/affiliation_matrix``, and return its cells as rows.
 
-    Employers are the rows and groups the columns, and the cells hold ``measure``. Both are lists kept by
-    hand, so a matrix stays the size of a spreadsheet however many commits stand behind it.
+    Employers are the rows and groups the columns, and the cells hold ``measure``. A large year is written by
+    several tasks: its files, joined in the order of their names, are the matrix with one header line.
     """
     if measure not in MEASURES:
         raise ValueError(f"unknown measure {measure!r}; choose one of {', '.join(MEASURES)}")
     store = open_store(spark, source)
     cells = stage(employer_contributions(spark, store, scope))
-    matrices = cells.groupBy("year", "affiliation").pivot("repo_group_id").agg(F.sum(measure))
     with store.publishing("exports/affiliation_matrix") as folder:
-        sheets = matrices.repartition("year").sortWithinPartitions("year", "affiliation")
-        sheets.write.partitionBy("year").csv(folder.path, header=True, escape='"', nullValue="0")
+        _csv_lines(cells, measure).write.partitionBy("year").text(folder.path)
     return cells
+
+
+def _csv_lines(cells: DataFrame, measure: str) -> DataFrame:
+    """Each ``year``'s lines in order. Rows are shuffled as their few filled cells; the zeros are added last."""
+    groups = stage(with_overall_position(cells.select("repo_group_id").distinct(), ["repo_group_id"], "place"))
+    names = groups.selectExpr("array_join(sort_array(collect_list(repo_group_id)), ',')").scalar()
+    filled = lookup(cells, groups, "repo_group_id").groupBy("year", "affiliation")
+    rows = filled.agg(F.expr(f"sort_array(collect_list(struct(int(place) AS place, {measure} AS value))) AS filled"))
+    headers, order = cells.select("year").distinct(), ("year", "affiliation")
+    ordered = union_all([headers, rows]).repartitionByRange(*order).sortWithinPartitions(*order)
+
+    gap = "cell.place - zeroifnull(get(filled, i - 1).place) - 1"
+    values = f"transform(filled, (cell, i) -> repeat(',0', {gap}) || ',' || cell.value)"
+    line = F.expr(
+        f"""concat('"', replace(affiliation, '"', '""'), '"', array_join({values}, ''),
+        repeat(',0', {groups.count()} - element_at(filled, -1).place))"""
+    )
+    return ordered.select("year", F.coalesce(line, F.concat(F.lit("affiliation,"), names)))

@@ -1,7 +1,7 @@
 """Exporting threads and contributors as JSON records with their children nested.
 
-A record has to fit into one row. The rare thread or contributor with more than ``PART_SIZE`` children is
-therefore continued in further records, numbered by ``part``; nothing is left out.
+By default each is one record, which has to fit into one row and one task. Where a thread or contributor may have
+millions of children, give a ``part_size``: longer lists are then continued in further records, numbered by ``part``.
 """
 
 from __future__ import annotations
@@ -9,22 +9,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.exports.records import write_records
 from forgepulse.functions.columns import distinct_values
 from forgepulse.functions.dates import iso_millis
-from forgepulse.ingest.pull_request_details import all_reviews
-from forgepulse.operators.joins import lookup, union_all
+from forgepulse.ingest.pull_request_details import PULL_REQUEST, all_reviews, load_pull_request_files
+from forgepulse.ingest.threads import load_thread_children
+from forgepulse.operators.joins import having_key, lookup, union_all
 from forgepulse.operators.ranking import with_running
 from forgepulse.scope import EVERYTHING, Scope
+from forgepulse.session import concurrently
 from forgepulse.sources.store import Source, Store, open_store
 from forgepulse.views.actions import contributor_actions
 
-PART_SIZE = 10_000
-
 _THREAD = ("thread_kind", "thread_id")
+_PULL_REQUEST_LISTS = ("reviews", "files", "assignees")
 
 
 def export_nested_threads(
@@ -33,30 +34,60 @@ def export_nested_threads(
     scope: Scope = EVERYTHING,
     updated_since: str | datetime | None = None,
     after: Sequence | None = None,
+    part_size: int | None = None,
 ) -> DataFrame:
-    """Write every real issue and pull request, with messages and reviews, to ``exports/threads``.
+    """Write every real issue and pull request, with its stored children, to ``exports/threads``.
 
     Returns an outline of the records as they read back. ``updated_since`` keeps only recently changed
     threads, and ``after``, a pair of thread kind and id, only those that follow it.
     """
     store = open_store(spark, source)
-    threads = Scope(begin=updated_since).during(_threads(store, scope), "updated_at")
+    threads = union_all([_issues(store, scope), _pull_requests(store, scope)])
+    threads = Scope(begin=updated_since).during(threads, "updated_at")
     if after is not None:
         kind, thread_id = after
         same_kind = (F.col("thread_kind") == kind) & (F.col("thread_id") > thread_id)
         threads = threads.where((F.col("thread_kind") > kind) | same_kind)
-    records = lookup(_message_parts(store, threads), threads, _THREAD, "inner")
+    are_all = scope == EVERYTHING and updated_since is None and after is None
     outline = ["repo_id", "thread_number", "created_at", "labels", "people"]
     parts = "sort_array(collect_list(struct(part, messages.msg_id AS ids)))"
     return (
-        write_records(store, "threads", records.select(*threads.columns, "part", "messages"))
+        write_records(store, "threads", _with_messages(store, threads, are_all, part_size))
         .groupBy(*_THREAD, *outline)
         .agg(F.expr(f"flatten({parts}.ids) AS message_ids"))
         .withColumnRenamed("created_at", "created_iso")
     )
 
 
-def export_contributor_histories(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def export_pull_request_changes(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, part_size: int | None = None
+) -> DataFrame:
+    """Load the landed pull requests, files and assignees, and write each one's record to ``exports/pull_requests``.
+
+    Returns, from the records as they read back, the paths of the changed files, their lines, and the assignees.
+    """
+    store = open_store(spark, source)
+    concurrently(spark, lambda: load_pull_request_files(spark, store), lambda: load_thread_children(spark, store))
+    records = _with_messages(store, _pull_requests(store, scope), are_all=False, part_size=part_size)
+    lines = [f"aggregate(files.{name}, 0L, (a, b) -> a + zeroifnull(b)) {name}" for name in ("additions", "deletions")]
+    return (
+        write_records(store, "pull_requests", records)
+        .where("part = 0")
+        .withColumn("assignee_ids", distinct_values("assignees.cntrb_id"))
+        .selectExpr(
+            "repo_id",
+            "src_id AS pr_src_id",
+            "thread_number AS pr_src_number",
+            "files.file_path AS file_paths",
+            *lines,
+            "assignee_ids",
+        )
+    )
+
+
+def export_contributor_histories(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, part_size: int | None = None
+) -> DataFrame:
     """Write each contributor's actions per repository, newest first, to ``exports/contributors``.
 
     Returns, from the records as they read back, the number of actions and the newest one's time.
@@ -66,7 +97,7 @@ def export_contributor_histories(spark: SparkSession, source: Source, scope: Sco
     records = (
         contributor_actions(spark, store, scope)
         .where("cntrb_id IS NOT NULL")
-        .groupBy("cntrb_id", "login", "repo_id", F.expr(f"(action_rank - 1) DIV {PART_SIZE} AS part"))
+        .groupBy("cntrb_id", "login", "repo_id", _part("action_rank", part_size))
         .agg(F.sort_array(F.collect_list(action)).alias("actions"))
     )
     return (
@@ -76,69 +107,79 @@ def export_contributor_histories(spark: SparkSession, source: Source, scope: Sco
     )
 
 
-def _threads(store: Store, scope: Scope) -> DataFrame:
-    issues = (
-        store.read("issues", scope)
-        .where("pull_request IS NULL")
-        .selectExpr(
-            "'issue' AS thread_kind",
-            "issue_id AS thread_id",
-            "repo_id",
-            "issue_number AS thread_number",
-            "issue_title AS title",
-            "issue_state AS state",
-            "reporter_id AS cntrb_id",
-            "created_at",
-            "updated_at",
-            "closed_at",
-            "label_names AS labels",
-            "assignee_ids AS people",
-        )
+def _issues(store: Store, scope: Scope) -> DataFrame:
+    issues = store.read("issues", scope).where("pull_request IS NULL")
+    lists = {"labels": distinct_values("label_names"), "people": distinct_values("assignee_ids")}
+    return issues.withColumns(lists).selectExpr(
+        "'issue' AS thread_kind",
+        "issue_id AS thread_id",
+        "repo_id",
+        "issue_src_id AS src_id",
+        "issue_number AS thread_number",
+        "issue_title AS title",
+        "issue_state AS state",
+        "reporter_id AS cntrb_id",
+        "created_at",
+        "updated_at",
+        "closed_at",
+        *lists,
     )
+
+
+def _pull_requests(store: Store, scope: Scope) -> DataFrame:
+    def nested(children: DataFrame, key: Sequence[str], name: str, *fields: str | Column) -> DataFrame:
+        return children.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+
     submitted = iso_millis("pr_review_submitted_at").alias("submitted_at")
-    review = F.struct(submitted, "pr_review_src_id", "cntrb_id", "pr_review_state", "pr_review_body")
-    reviews = (
-        all_reviews(store, scope)
-        .groupBy("pull_request_id")
-        .agg(F.sort_array(F.collect_list(review)).alias("reviews"))
+    review = submitted, "pr_review_src_id", "cntrb_id", "pr_review_state", "pr_review_body"
+    changed = store.read("pull_request_files", scope)
+    assigned = store.read("thread_assignees", scope).where("thread_kind = 'pull_request'")
+    assigned = assigned.withColumnsRenamed({"thread_src_id": "pr_src_id", "name": "login"})
+    pull_requests = store.read("pull_requests", scope).drop("reviews")
+    for children in (
+        nested(all_reviews(store, scope), ["pull_request_id"], "reviews", *review),
+        nested(changed, PULL_REQUEST, "files", "file_path", "additions", "deletions"),
+        nested(assigned, ["repo_id", "pr_src_id"], "assignees", "cntrb_id", "login"),
+    ):
+        pull_requests = pull_requests.join(children, children.columns[:-1], "left")
+    lists = {"labels": distinct_values("label_names"), "people": distinct_values("reviews.cntrb_id")}
+    return pull_requests.withColumns(lists).selectExpr(
+        "'pull_request' AS thread_kind",
+        "pull_request_id AS thread_id",
+        "repo_id",
+        "pr_src_id AS src_id",
+        "pr_src_number AS thread_number",
+        "pr_src_title AS title",
+        "pr_src_state AS state",
+        "cntrb_id",
+        "pr_created_at AS created_at",
+        "pr_updated_at AS updated_at",
+        "pr_closed_at AS closed_at",
+        *lists,
+        *[f"coalesce({name}, array()) AS {name}" for name in _PULL_REQUEST_LISTS],
     )
-    pull_requests = (
-        store.read("pull_requests", scope)
-        .drop("reviews")
-        .join(reviews, "pull_request_id", "left")
-        .selectExpr(
-            "'pull_request' AS thread_kind",
-            "pull_request_id AS thread_id",
-            "repo_id",
-            "pr_src_number AS thread_number",
-            "pr_src_title AS title",
-            "pr_src_state AS state",
-            "cntrb_id",
-            "pr_created_at AS created_at",
-            "pr_updated_at AS updated_at",
-            "pr_closed_at AS closed_at",
-            "label_names AS labels",
-            "reviews.cntrb_id AS people",
-            "reviews",
-        )
-    )
-    lists = {name: distinct_values(name) for name in ("labels", "people")}
-    return union_all([issues, pull_requests]).withColumns(lists)
 
 
-def _message_parts(store: Store, threads: DataFrame) -> DataFrame:
-    """Each thread's messages in order of time, in lists of at most ``PART_SIZE``. Part 0 may be empty."""
+def _with_messages(store: Store, threads: DataFrame, are_all: bool, part_size: int | None) -> DataFrame:
+    """The threads' records, each ``part`` with its ``messages`` in order of time. Only part 0 has the other lists."""
     owners = "stack(2, 'issue', issue_id, 'pull_request', pull_request_id) AS (thread_kind, thread_id)"
-    messages = store.read("messages").selectExpr(
-        owners, "msg_id", "msg_kind", "cntrb_id", "msg_timestamp", "msg_text"
-    )
-    owned = messages.where("thread_id IS NOT NULL")
-    numbered = with_running(owned, _THREAD, ["msg_timestamp", "msg_id"], position="position")
-    created = iso_millis("msg_timestamp").alias("created_at")
-    message = F.struct("position", "msg_id", "msg_kind", "cntrb_id", created, "msg_text")
-    placed = numbered.select(*_THREAD, F.expr(f"(position - 1) DIV {PART_SIZE} AS part"), message.alias("message"))
-    return (
+    messages = store.read("messages").selectExpr(owners, "msg_id", "msg_kind", "cntrb_id", "msg_timestamp", "msg_text")
+    owned = messages.where("thread_id IS NOT NULL") if are_all else having_key(messages, threads, _THREAD)
+    if part_size:
+        owned = with_running(owned, _THREAD, ["msg_timestamp", "msg_id"], position="position")
+    message = F.struct("msg_id", "msg_kind", "cntrb_id", iso_millis("msg_timestamp").alias("created_at"), "msg_text")
+    timed = F.struct("msg_timestamp", message.alias("message")).alias("timed")
+    placed = owned.select(*_THREAD, _part("position", part_size), timed)
+    parts = (
         union_all([placed, threads.selectExpr(*_THREAD, "0L AS part")])
         .groupBy(*_THREAD, "part")
-        .agg(F.sort_array(F.collect_list("message")).alias("messages"))
+        .agg(F.sort_array(F.collect_list("timed"))["message"].alias("messages"))
     )
+    first_only = {name: F.when(F.col("part") == 0, F.col(name)) for name in _PULL_REQUEST_LISTS}
+    return lookup(parts, threads, _THREAD, "inner").withColumns(first_only).select(*threads.columns, "part", "messages")
+
+
+def _part(position: str, part_size: int | None) -> Column:
+    if part_size is not None and part_size < 1:
+        raise ValueError("a part holds at least one child")
+    return F.expr(f"({position} - 1) DIV {part_size:d} AS part" if part_size else "0L AS part")

@@ -9,7 +9,7 @@ from forgepulse.exports import nested
 from forgepulse.exports.inventory import export_license_inventory, exported_inventory
 from forgepulse.exports.matrices import affiliation_year_matrix
 from forgepulse.exports.metric_series import export_metric_series
-from tests.support import at, commit, repo, rows
+from tests.support import at, commit, key_of, page, repo, rows
 
 
 def records(store, name):
@@ -31,9 +31,30 @@ def threads(store_of):
     )
 
 
-def test_a_long_thread_continues_in_further_records_and_loses_nothing(spark, threads, monkeypatch):
-    monkeypatch.setattr(nested, "PART_SIZE", 2)
-    outline = rows(nested.export_nested_threads(spark, threads), "thread_kind", "thread_id", "people", "message_ids")
+def test_a_thread_is_one_record_however_long(spark, store_of):
+    messages = [{"msg_id": n, "issue_id": 1, "msg_timestamp": at("2024-01-01")} for n in range(10_001)]
+    store = store_of(issues=[{"issue_id": 1, "repo_id": 1}], messages=messages)
+    nested.export_nested_threads(spark, store)
+    [record] = records(store, "threads")
+    assert [message["msg_id"] for message in record["messages"]] == list(range(10_001))
+
+
+def test_files_and_assignees_are_nested_without_multiplying(spark, store_of):
+    pulls = [{"id": 5, "number": 2, "assignees": [{"id": 2, "login": "bo"}, {"id": 1, "login": "al"}]}, {"id": 6}]
+    files = [{"path": "b", "additions": 1}, {"path": "B", "additions": 2, "deletions": 3}]
+    store = store_of(payloads=[page(1, "pulls", pulls), page(2, "pull_files", files, subject="2")])
+    assert rows(nested.export_pull_request_changes(spark, store)) == [
+        (1, 5, 2, ["B", "b"], 3, 3, [key_of(1), key_of(2)]),
+        (1, 6, None, [], 0, 0, []),
+    ]
+    record = min(records(store, "pull_requests"), key=lambda record: record["src_id"])
+    assert [assignee["login"] for assignee in record["assignees"]] == ["al", "bo"]
+    assert record["files"][1] == {"file_path": "b", "additions": 1, "deletions": None}
+
+
+def test_a_long_thread_can_continue_in_further_records_and_loses_nothing(spark, threads):
+    exported = nested.export_nested_threads(spark, threads, part_size=2)
+    outline = rows(exported, "thread_kind", "thread_id", "people", "message_ids")
     assert outline == [("issue", 1, [], [4, 3, 2, 1, 0]), ("issue", 2, [], []), ("pull_request", 1, ["a", "z"], [])]
     parts = sorted((record for record in records(threads, "threads") if record["messages"]), key=lambda r: r["part"])
     assert [len(part["messages"]) for part in parts] == [2, 2, 1]
@@ -69,13 +90,31 @@ def test_the_inventory_is_found_by_repository_and_licence(spark, store_of):
     assert rows(exported_inventory(spark, store, 50_000)) == [(50_000, "b", ["MIT"], [])]
 
 
+def sheets(store):
+    def read(year):
+        return list(csv.reader(line for file in sorted(year.glob("part-*")) for line in file.open(newline="")))
+
+    return {year.name: read(year) for year in Path(store.published("exports/affiliation_matrix").path).glob("year=*")}
+
+
+def test_a_matrix_takes_any_number_of_groups_and_any_employers_name(spark, store_of):
+    rule = {"rule_kind": "affiliation", "match_text": "x.test", "is_active": 1, "start_date": at("2000-01-01").date()}
+    store = store_of(
+        repos=[repo(n, group=n) for n in range(10_001)],
+        commits=[commit(n, "eve@x.test" if n == 5000 else "ann@corp.test", repo_id=n) for n in range(10_001)],
+        email_rules=[{**rule, "affiliation": 'X, "Inc"'}],
+    )
+    assert affiliation_year_matrix(spark, store).count() == 10_001
+    header, _, employer = sheets(store)["year=2024"]
+    assert header == ["affiliation", *map(str, range(10_001))]
+    assert employer == ['X, "Inc"', *["0"] * 5000, "10", *["0"] * 5000]
+
+
 def test_each_year_gets_a_matrix_of_employers_and_groups(spark, store_of):
     commits = [commit(1), commit(2, "eve@x.edu", repo_id=2), commit(3, day="2023-01-01")]
     store = store_of(repos=[repo(1, group=1), repo(2, group=7)], commits=commits)
     affiliation_year_matrix(spark, store)
-    folder = Path(store.published("exports/affiliation_matrix").path)
-    sheets = {file.parent.name: list(csv.reader(file.read_text().splitlines())) for file in folder.rglob("*.csv")}
-    assert sheets == {
+    assert sheets(store) == {
         "year=2023": [["affiliation", "1", "7"], ["(Unknown)", "10", "0"]],
         "year=2024": [["affiliation", "1", "7"], ["(Academic)", "0", "10"], ["(Unknown)", "10", "0"]],
     }
