@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import days_between, moment
-from forgepulse.operators.joins import lookup
+from forgepulse.operators.joins import having_key, lookup
 from forgepulse.operators.ranking import first_per_key
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, stage
@@ -45,7 +45,8 @@ def pull_request_features(
     """The facts that predict a merge, for open pull requests of the last 200 days with a commit and a comment."""
     store = open_store(spark, source)
     recent = store.read("pull_requests", scope).where(_is_recent_and_open(as_of))
-    described = with_facts(store, recent, _comments(store), scope).where("commit_count > 0 AND comment_count > 0")
+    comments = having_key(_comments(store), recent, "pull_request_id")
+    described = with_facts(store, recent, comments, scope).where("commit_count > 0 AND comment_count > 0")
     return described.select(
         "pull_request_id",
         "repo_id",
@@ -67,7 +68,7 @@ def merge_probability(spark: SparkSession, source: Source, as_of: datetime = AS_
     model is used instead.
     """
     store = open_store(spark, source)
-    comments = with_sentiment(_comments(store), saved_or_trained_sentiment(store))
+    comments = with_sentiment(_comments(store), saved_or_trained_sentiment(store), store.read("emoticons"))
     # Decimals add up to the same mean in any order.
     mood = F.avg(F.col("score").cast("decimal(10,9)")).cast("double").alias("sentiment")
     described = with_facts(store, store.read("pull_requests"), comments, EVERYTHING, mood)

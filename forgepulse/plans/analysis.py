@@ -1,19 +1,21 @@
-"""The last phase of collection: running all the models over what the other phases have stored."""
+"""The last phase of collection: running the models over what the other phases have stored.
+
+Every stage is an idempotent write, and the status is written last, so a stopped run is resumed by starting it again.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import sums
 from forgepulse.functions.dates import moment
-from forgepulse.insights.anomalies import metric_anomalies
-from forgepulse.insights.merge_outlook import merge_probability
+from forgepulse.insights.anomalies import ANOMALY, metric_anomalies
 from forgepulse.operators.joins import left_join_all
 from forgepulse.operators.upsert import update
 from forgepulse.plans.message_insights import message_insights_run
+from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently
 from forgepulse.settings import AS_OF
 from forgepulse.sources.store import Source, open_store
@@ -21,32 +23,49 @@ from forgepulse.text.clusters import cluster_repos
 from forgepulse.text.discourse import discourse_acts
 from forgepulse.text.topics import repo_topics
 
+# Clusters and topics follow what is talked about, so they are learned anew after about 23 days.
+MAX_MODEL_AGE = timedelta(seconds=2_000_000)
+
+_COUNTS = ("questions", "positive", "negative", "novel", "watched_metrics", "anomalies")
 
-def ml_collection_run(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
-    """Run the message, merge, anomaly, discourse, cluster and topic jobs, and mark the phase as done.
 
-    Returns one row per repository with a digest of what they found.
+def ml_collection_run(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Run the cluster, topic, discourse, anomaly and message jobs for the scope's repositories, and end the phase.
+
+    The first run trains the models on all repositories, and later ones reuse them. Once clusters and topics are
+    too old they are learned again, for all repositories, since their numbers change. Returns one row per repository
+    with a digest of the findings. One in the state ``Ignore`` is analysed too, but keeps its status and time.
     """
-    store = open_store(spark, source)
-    (periods, merges), clusters, topics, *_ = concurrently(
+    store, scope = open_store(spark, source), scope.all_time()
+    retrain = store.read("corpus_trainings").where(F.col("trained_at") >= moment(as_of - MAX_MODEL_AGE)).isEmpty()
+    clusters, topics, _, days, _ = concurrently(
         spark,
-        # The merge model reads sentiment, so it waits for the model that the message analysis saves.
-        lambda: (message_insights_run(spark, store), merge_probability(spark, store, as_of)),
-        lambda: cluster_repos(spark, store),
-        lambda: repo_topics(spark, store),
-        lambda: discourse_acts(spark, store),
-        lambda: metric_anomalies(spark, store, as_of=as_of),
-    )
-    repos = store.read("repos")
-    done = repos.where("ml_status IS DISTINCT FROM 'Ignore'").select(
-        "repo_id", F.lit("Success").alias("ml_status"), moment(as_of).alias("ml_last_collected")
+        lambda: cluster_repos(spark, store, scope=scope, retrain=retrain),
+        lambda: repo_topics(spark, store, scope=scope, retrain=retrain),
+        lambda: discourse_acts(spark, store, scope, retrain=False),
+        lambda: metric_anomalies(spark, store, scope, as_of),
+        lambda: message_insights_run(spark, store, scope),
     )
-    return left_join_all(
-        store.write("repos", update(repos, done, ["repo_id"])).select("repo_id"),
+    if retrain:
+        store.append("corpus_trainings", spark.range(1).select(moment(as_of).alias("trained_at")))
+    done = store.read("repos", scope).where("ml_status IS DISTINCT FROM 'Ignore'")
+    status = done.select("repo_id", F.lit("Success").alias("ml_status"), moment(as_of).alias("ml_last_collected"))
+    store.write("repos", update(store.read("repos"), status, ["repo_id"]))
+
+    def per_repo(rows: DataFrame, *aggregates: str) -> DataFrame:
+        return rows.groupBy("repo_id").agg(*map(F.expr, aggregates))
+
+    moods = ["count_if(sentiment = 1) AS positive", "count_if(sentiment = -1) AS negative", "count_if(is_novel) novel"]
+    report = left_join_all(
+        store.read("repos", scope),
         "repo_id",
-        clusters.select("repo_id", "cluster"),
-        topics.groupBy("repo_id").agg(F.expr("max_by(topic_id, struct(probability, -topic_id)) AS main_topic")),
-        periods.groupBy("repo_id").agg(*sums("messages", "novel_count")),
-        store.read("insight_records").groupBy("repo_id").agg(F.count("*").alias("anomalies")),
-        merges.groupBy("repo_id").agg(F.count("*").alias("open_pull_requests")),
-    ).fillna(0, ["messages", "novel_count", "anomalies", "open_pull_requests"])
+        clusters.selectExpr("repo_id", "message_count AS messages", "cluster"),
+        per_repo(topics, "max_by(topic_id, struct(probability, -topic_id)) AS top_topic"),
+        per_repo(store.read("discourse_acts", scope), "count_if(discourse_act = 'question') AS questions"),
+        per_repo(store.read("message_scores", scope), *moods),
+        per_repo(days, "count(DISTINCT metric) AS watched_metrics", f"count_if(anomaly_class = {ANOMALY}) anomalies"),
+    )
+    columns = ["repo_id", "messages", "cluster", "top_topic", *_COUNTS, "ml_status", "ml_last_collected"]
+    return report.select(*columns).fillna(0, ["messages", *_COUNTS])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators.joins import having_key
 from forgepulse.operators.ranking import first_per_key
+from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, spread, stage
 from forgepulse.sources.store import Source, Store, open_store
 from forgepulse.text import novelty, sentiment
@@ -18,16 +19,16 @@ _COUNTED = {"messages": "true", **sentiment.class_conditions("sentiment"), "nove
 _SUMMARY_VALUES = ("positive_ratio", "negative_ratio", "novel_count")
 
 
-def message_insights_run(spark: SparkSession, source: Source) -> DataFrame:
-    """Score the unscored discussion messages, and return each repository's mood in 15-day periods.
+def message_insights_run(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+    """Score the scope's unscored discussion messages, and return each repository's mood in 15-day periods.
 
     The first run trains and saves the sentiment and novelty models; later ones reuse them. Writes
     ``message_scores``, the periods as ``message_summary``, each repository's last 30 days as
     ``message_daily_counts``, and its latest period's percent shift from earlier ones as ``message_shifts``.
     """
     store = open_store(spark, source)
-    score_new_messages(store)
-    scores = store.read("message_scores")
+    score_new_messages(store, scope)
+    scores = store.read("message_scores", scope)
     periods = sentiment.count_in_periods(scores, **_COUNTED).selectExpr(
         "repo_id",
         "period_start",
@@ -38,24 +39,26 @@ def message_insights_run(spark: SparkSession, source: Source) -> DataFrame:
     )
     summary, _ = concurrently(
         spark,
-        lambda: store.write("message_summary", periods),
-        lambda: store.write("message_daily_counts", recent_daily_counts(scores)),
+        lambda: store.replace_repos("message_summary", periods, scope),
+        lambda: store.replace_repos("message_daily_counts", recent_daily_counts(scores), scope),
     )
-    store.write("message_shifts", latest_shifts(summary))
+    store.replace_repos("message_shifts", latest_shifts(summary), scope)
     return summary
 
 
-def score_new_messages(store: Store) -> None:
+def score_new_messages(store: Store, scope: Scope) -> None:
     """Append sentiment and novelty to ``message_scores`` for the messages that are not in it yet.
 
     A new message is compared with the errors of all its repository's messages. Earlier verdicts stay.
     """
-    scored = store.read("message_scores")
-    messages = spread(discussion(store).select("msg_id", "repo_id", "msg_timestamp", "msg_text"))
+    scored = store.read("message_scores", scope)
+    messages = spread(discussion(store, scope).select("msg_id", "repo_id", "msg_timestamp", "msg_text"))
     unscored = messages.join(scored, "msg_id", "left_anti")
-    with_mood = sentiment.with_sentiment(unscored, sentiment.saved_or_trained_sentiment(store))
+    with_mood = sentiment.with_sentiment(unscored, sentiment.saved_or_trained_sentiment(store), store.read("emoticons"))
     vectors = stage(novelty.with_word_vectors(with_mood))
-    errors = stage(novelty.with_errors(vectors, novelty.saved_or_trained_novelty(store, vectors)))
+    # Whichever repositories come first, the model of usual messages is learned from all.
+    usual = vectors if scope == EVERYTHING else novelty.with_word_vectors(discussion(store))
+    errors = stage(novelty.with_errors(vectors, novelty.saved_or_trained_novelty(store, usual)))
     earlier = having_key(scored, errors.select("repo_id").distinct(), "repo_id").select(*errors.columns)
     store.append("message_scores", novelty.with_novelty(errors, errors.unionByName(earlier)))
 

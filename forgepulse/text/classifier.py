@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from forgepulse.session import cached, concurrently
 from forgepulse.sources.store import Store
 
-# The model knows this many of the commonest tokens, among those that enough examples hold.
-VOCABULARY_SIZE = 20_000
+# Tokens are hashed to this many values, which bounds the model however many there are. No token is left out for
+# its rank; the model knows every hash that enough examples hold to tell anything.
+TOKEN_HASHES = 1 << 20
 MIN_EXAMPLES_PER_TOKEN = 3
 
 # One in this many examples is withheld from the trial fit.
@@ -38,7 +39,8 @@ class TokenClassifier:
         indexer = StringIndexer(inputCol="label", outputCol="_class", stringOrderType="alphabetAsc").fit(examples)
         if not indexer.labels:
             return cls(None)
-        vectorizer = CountVectorizerModel.from_vocabulary(_vocabulary(examples), "tokens", "_vector", binary=True)
+        examples = _with_hashes(examples)
+        vectorizer = CountVectorizerModel.from_vocabulary(_held_hashes(examples), "_hashes", "_vector", binary=True)
         bayes = NaiveBayes(
             modelType="bernoulli",
             featuresCol="_vector",
@@ -68,7 +70,7 @@ class TokenClassifier:
         if not self.model:
             return rows.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(1.0)})
         confidence = F.array_max(vector_to_array("_probabilities")).alias("confidence")
-        return self.model.transform(rows).select(*rows.columns, "predicted", confidence)
+        return self.model.transform(_with_hashes(rows)).select(*rows.columns, "predicted", confidence)
 
 
 def is_withheld(*key: str | Column) -> Column:
@@ -99,8 +101,13 @@ def train_classifier(store: Store, name: str, examples: DataFrame) -> TokenClass
         return concurrently(store.spark, final, trial)[0]
 
 
-def _vocabulary(examples: DataFrame) -> list[str]:
-    counts = examples.selectExpr("explode(array_distinct(tokens)) AS token").groupBy("token").count()
-    common = counts.where(F.col("count") >= MIN_EXAMPLES_PER_TOKEN).orderBy(F.desc("count"), "token")
-    # MLlib refuses an empty vocabulary; no token is empty, so this one never occurs.
-    return [row.token for row in common.take(VOCABULARY_SIZE)] or [""]
+def _with_hashes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_hashes", F.expr(f"transform(tokens, token -> string(pmod(hash(token), {TOKEN_HASHES})))"))
+
+
+def _held_hashes(examples: DataFrame) -> list[str]:
+    """Were the hashes that no example holds features too, their absence would count for the largest class."""
+    counts = examples.selectExpr("explode(array_distinct(_hashes)) AS hashed").groupBy("hashed").count()
+    held = counts.where(F.col("count") >= MIN_EXAMPLES_PER_TOKEN).toArrow()["hashed"].to_pylist()
+    # MLlib refuses an empty vocabulary; no hash is empty, so this one never occurs.
+    return sorted(held) or [""]

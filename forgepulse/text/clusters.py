@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.vectors import DECIMALS, as_matrix
 from forgepulse.operators.principal_axes import PrincipalAxes
+from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import cached, concurrently, stage
 from forgepulse.sources.arrays import load_arrays, save_arrays
 from forgepulse.sources.store import Source, Store, open_store
@@ -50,12 +51,24 @@ class ClusterModel:
         )
 
 
-def cluster_repos(spark: SparkSession, source: Source, clusters: int = 4, seed: int = 0) -> DataFrame:
+def cluster_repos(
+    spark: SparkSession,
+    source: Source,
+    clusters: int = 4,
+    seed: int = 0,
+    scope: Scope = EVERYTHING,
+    retrain: bool = True,
+) -> DataFrame:
     """Cluster the repositories' TF-IDF vectors by k-means, save the model, and write ``repo_clusters``.
 
-    ``x`` and ``y`` place each repository on the first two principal axes of the training vectors.
+    ``x`` and ``y`` place each repository on the first two principal axes of the training vectors. Returns the
+    scope's repositories. Unless ``retrain``, a saved model is used, and only these are placed anew.
     """
     store = open_store(spark, source)
+    if not retrain and store.has_written(MODEL):
+        model = ClusterModel.load(store)
+        vectors = document_vectors(Corpus.of(store, scope), model.vocabulary)
+        return store.replace_repos("repo_clusters", model.assign(vectors), scope)
     corpus = Corpus.of(store)
     vocabulary = stage(corpus.vocabulary(corpus.terms()))
     vectors = stage(document_vectors(corpus, vocabulary))
@@ -67,7 +80,8 @@ def cluster_repos(spark: SparkSession, source: Source, clusters: int = 4, seed:
     )
     model = ClusterModel(vocabulary, centres, plane)
     model.save(store)
-    return store.write("repo_clusters", model.assign(vectors))
+    store.write("repo_clusters", model.assign(vectors))
+    return store.read("repo_clusters", scope)
 
 
 def document_vectors(corpus: Corpus, vocabulary: DataFrame) -> DataFrame:

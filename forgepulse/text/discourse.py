@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import once
 from forgepulse.functions.strings import ascii_words, strip
+from forgepulse.operators.joins import left_join_all
 from forgepulse.operators.ranking import with_running
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import spread, stage
 from forgepulse.sources.store import Source, open_store
-from forgepulse.text.classifier import is_withheld, train_classifier
+from forgepulse.text.classifier import TokenClassifier, is_withheld, train_classifier
 from forgepulse.text.cleaning import Rewrite, discussion, rewritten
+from forgepulse.text.parts_of_speech import TAGGER, tag_shares, train_tagger
 
+MODEL = "discourse"
 THREAD = ("repo_id", "issue_id", "pull_request_id")
 
 # The words of each emotion. A word may serve several.
@@ -55,9 +58,33 @@ def emotion_counts(
     lexicon: Mapping[str, Sequence[str]] = EMOTION_LEXICON,
 ) -> DataFrame:
     """Per message, how often it uses the words of each emotion of the lexicon, in any case."""
+    return count_emotions(open_store(spark, source).read("messages", scope), lexicon)
+
+
+def discourse_acts(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, retrain: bool = True) -> DataFrame:
+    """Learn discourse acts from the labelled threads, label the scope's comments, and write ``discourse_acts``.
+
+    The model and its accuracy on whole withheld threads are saved too. Unless ``retrain``, a saved model is used.
+    """
+    store = open_store(spark, source)
+    reuse = not retrain and store.has_written(f"models/{MODEL}")
+    tagger = store.read(TAGGER) if reuse else train_tagger(store)
+    comments = stage(act_evidence(discussion(store, scope), tagger))
+    if reuse:
+        classifier = TokenClassifier.load(store, MODEL)
+    else:
+        everywhere = comments if scope == EVERYTHING else act_evidence(discussion(store), tagger)
+        examples = everywhere.where("label IS NOT NULL").withColumn("weight", F.lit(1))
+        classifier = train_classifier(store, MODEL, examples)
+    labelled = classifier.predict(comments).selectExpr("msg_id", "repo_id", "position", "predicted AS discourse_act")
+    return store.replace_repos("discourse_acts", labelled, scope).drop("repo_id")
+
+
+def count_emotions(messages: DataFrame, lexicon: Mapping[str, Sequence[str]] = EMOTION_LEXICON) -> DataFrame:
+    """Each ``msg_id`` with one count per emotion."""
     lexicon = {emotion: [word.lower() for word in words] for emotion, words in lexicon.items()}
     listed = sorted({word for words in lexicon.values() for word in words})
-    messages = spread(open_store(spark, source).read("messages", scope).select("msg_id", "msg_text"))
+    messages = spread(messages.select("msg_id", "msg_text"))
     hits = messages.select("msg_id", once(F.filter(ascii_words("msg_text"), lambda w: w.isin(listed))).alias("hits"))
 
     def count(words: list[str]) -> Column:
@@ -66,18 +93,6 @@ def emotion_counts(
     return hits.select("msg_id", *[count(words).alias(emotion) for emotion, words in lexicon.items()])
 
 
-def discourse_acts(spark: SparkSession, source: Source) -> DataFrame:
-    """Learn discourse acts from the labelled threads, label every comment, and write ``discourse_acts``.
-
-    The model and its accuracy on whole withheld threads are saved too.
-    """
-    store = open_store(spark, source)
-    comments = stage(act_evidence(discussion(store)))
-    examples = comments.where("label IS NOT NULL").withColumn("weight", F.lit(1))
-    labelled = train_classifier(store, "discourse", examples).predict(comments)
-    return store.write("discourse_acts", labelled.selectExpr("msg_id", "position", "predicted AS discourse_act"))
-
-
 def thread_features(messages: DataFrame, *keep: str) -> DataFrame:
     """The features of each message, with its thread and the ``keep`` columns."""
     trimmed = spread(messages).withColumn("text", strip(F.coalesce("msg_text", F.lit(""))))
@@ -105,8 +120,8 @@ def thread_features(messages: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def act_evidence(messages: DataFrame) -> DataFrame:
-    """Each message's ``tokens``: its words, its place and size, and how it and its neighbours begin.
+def act_evidence(messages: DataFrame, tagger: DataFrame) -> DataFrame:
+    """Each message's ``tokens``: its words, emotions, grammar, place and size, and how it and its neighbours begin.
 
     Every message sends its cues to the positions before and after it, so neighbours meet in a grouping by
     position and no task has to hold a whole thread. Labels are never among the tokens.
@@ -130,10 +145,16 @@ def act_evidence(messages: DataFrame) -> DataFrame:
         F.max("msg_id").alias("msg_id"), F.flatten(F.collect_list("cues")).alias("cues")
     )
     words = f"regexp_extract_all(lower(coalesce(msg_text, '')), {_TOKEN})"
-    return contexts.join(messages.select("msg_id", "msg_text", "discourse_label"), "msg_id").select(
+    felt = ", ".join(f"'{emotion} ' || nullifzero(least({emotion}, 3))" for emotion in EMOTION_LEXICON)
+    emotions = count_emotions(messages).selectExpr("msg_id", f"array({felt}) AS emotions")
+    shares = tag_shares(spread(messages.select("msg_id", "msg_text")), "msg_id", tagger)
+    grammar = shares.groupBy("msg_id").agg(F.expr("collect_list(tag || ' share ' || int(4 * share)) AS grammar"))
+    texts = contexts.join(messages.select("msg_id", "msg_text", "discourse_label"), "msg_id")
+    return left_join_all(texts, "msg_id", emotions, grammar).select(
         "msg_id",
+        "repo_id",
         "position",
-        F.expr(f"array_union({words}, array_compact(cues)) AS tokens"),
+        F.expr(f"array_union({words}, array_compact(cues || emotions || coalesce(grammar, array()))) AS tokens"),
         F.col("discourse_label").alias("label"),
         is_withheld(*THREAD).alias("withheld"),
     )

@@ -1,8 +1,8 @@
 """The grammatical make-up of each repository's discussions, in Penn Treebank tags.
 
-The tagger is rule based, in the manner of a transformation tagger's first pass: function words come from a
-lexicon, other words are tagged by their ending and by the word before them, and what remains is a noun.
-That is too coarse for parsing a sentence, but errors largely even out in shares over whole discussions.
+The tagger backs off from what it has learned to rules. A word gets the commonest tag that hand-tagged sentences
+give it beside the same neighbour, or else anywhere. Of the words they lack, function words come from a lexicon,
+others are tagged by their ending and by the word before them, and what remains is a noun.
 """
 
 from __future__ import annotations
@@ -14,11 +14,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import once
+from forgepulse.operators.joins import lookup
+from forgepulse.operators.ranking import first_per_key
 from forgepulse.scope import EVERYTHING, Scope
-from forgepulse.session import spread
-from forgepulse.sources.store import Source, open_store
+from forgepulse.session import concurrently, spread, stage
+from forgepulse.sources.store import Source, Store, open_store
+from forgepulse.text.classifier import is_withheld
 from forgepulse.text.cleaning import discussion
 
+TAGGER = "models/parts_of_speech"
+
+# The contexts in which tags are learned, the most telling first.
+CONTEXTS = ("before || ' > ' || word", "word || ' < ' || after", "word")
+
 # The words of each tag that no rule of endings would find.
 TAG_LEXICON = {
     "CC": "and but nor or yet",
@@ -68,18 +76,61 @@ def part_of_speech_profile(
     spark: SparkSession, source: Source, scope: Scope = EVERYTHING, lexicon: Mapping[str, str] = TAG_LEXICON
 ) -> DataFrame:
     """Per repository and ``tag``: how many ``words`` of its discussions have it, and their ``share``."""
-    tags = {word: tag for tag, words in lexicon.items() for word in words.split()}
-    listed = spark.createDataFrame(pa.table({"word": list(tags), "listed": list(tags.values())}))
-    messages = spread(discussion(open_store(spark, source), scope).select("repo_id", "msg_text"))
+    store = open_store(spark, source)
+    messages = spread(discussion(store, scope).select("repo_id", "msg_text"))
+    return tag_shares(messages, "repo_id", train_tagger(store, lexicon), lexicon)
+
+
+def train_tagger(store: Store, lexicon: Mapping[str, str] = TAG_LEXICON) -> DataFrame:
+    """Learn from ``tagged_sentences``, and save and return the commonest ``tag`` of each ``context``.
+
+    ``model_quality/parts_of_speech`` gets the accuracy of a trial on withheld sentences, and that of the rules alone.
+    """
+    sentences = store.read("tagged_sentences").withColumn("words", F.expr("filter(words, w -> w.word IS NOT NULL)"))
+    sentences = sentences.withColumn("tokens", F.transform("words.word", lambda word: F.lower(word)))
+    examples = _in_context(sentences.withColumn("withheld", is_withheld("tokens")), "withheld", label="words.tag")
+    examples = examples.where("label IS NOT NULL")
+
+    def trial() -> None:
+        guesses = _with_tags(examples.where("withheld"), stage(_learn(examples.where("NOT withheld"))), lexicon)
+        quality = ["count(*) AS withheld", "avg(int(tag = label)) AS accuracy", "avg(int(by_rules = label)) baseline"]
+        store.write("model_quality/parts_of_speech", guesses.selectExpr(*quality))
+
+    return concurrently(store.spark, lambda: store.write(TAGGER, _learn(examples)), trial)[0]
+
+
+def tag_shares(messages: DataFrame, key: str, tagger: DataFrame, lexicon: Mapping[str, str] = TAG_LEXICON) -> DataFrame:
+    """Per ``key`` and ``tag``: the ``words`` of the messages that have it, and their ``share`` of the key's."""
     tokens = F.regexp_extract_all(F.lower(F.regexp_replace("msg_text", _NO_PROSE, " ")), F.lit(_TOKEN))
+    words = _in_context(messages.select(key, once(tokens).alias("tokens")), key).where("NOT contains('.,;:!?', word)")
+    counts = _with_tags(words, tagger, lexicon).groupBy(key, "tag").agg(F.count("*").alias("words"))
+    return counts.withColumn("share", F.col("words") / F.sum("words").over(Window.partitionBy(key)))
+
+
+def _in_context(texts: DataFrame, keep: str, **parallel: str) -> DataFrame:
+    """One row per ``word`` of the ``tokens``, with those ``before`` and ``after`` it and its item of other lists."""
+    lists = {"word": "tokens", "before": "array_prepend(tokens, '.')", "after": "slice(tokens, 2, size(tokens))"}
+    lists |= parallel
+    words = texts.selectExpr(keep, f"inline(arrays_zip({', '.join(lists.values())})) AS ({', '.join(lists)})")
+    return words.where("word IS NOT NULL").fillna(".", "after")
+
+
+def _learn(examples: DataFrame) -> DataFrame:
+    """A word needs one example. A neighbour overrules it only with two that agree, since hand tags have slips."""
+    contexts = ", ".join(f"{context}, {1 if context == 'word' else 2}" for context in CONTEXTS)
+    votes = examples.selectExpr("label AS tag", f"stack({len(CONTEXTS)}, {contexts}) AS (context, needed)")
+    counted = votes.groupBy("context", "tag", "needed").count().where("count >= needed")
+    return first_per_key(counted, ["context"], [F.desc("count"), "tag"]).select("context", "tag")
+
+
+def _with_tags(words: DataFrame, tagger: DataFrame, lexicon: Mapping[str, str]) -> DataFrame:
+    """Add the ``tag`` of each word's first known context, or else the one ``by_rules``."""
+    tags = {word: tag for tag, listed in lexicon.items() for word in listed.split()}
+    listed = words.sparkSession.createDataFrame(pa.table({"word": list(tags), "listed": list(tags.values())}))
+    words = words.join(listed, "word", "left").join(listed.toDF("before", "previous"), "before", "left")
+    learned = [f"learned_{number}" for number in range(len(CONTEXTS))]
+    for context, name in zip(CONTEXTS, learned):
+        words = lookup(words.withColumn("context", F.expr(context)), tagger.withColumnRenamed("tag", name), "context")
     by_rule = " ".join(f"WHEN {condition} THEN '{tag}'" for tag, condition in TAG_RULES)
-    counts = (
-        messages.select("repo_id", once(tokens).alias("tokens"))
-        .selectExpr("repo_id", "inline(arrays_zip(tokens, array_prepend(tokens, '.'))) AS (word, before)")
-        .where("NOT contains('.,;:!?', word)")
-        .join(listed, "word", "left")
-        .join(listed.toDF("before", "previous"), "before", "left")
-        .groupBy("repo_id", F.expr(f"coalesce(listed, CASE {by_rule} END) AS tag"))
-        .agg(F.count("*").alias("words"))
-    )
-    return counts.withColumn("share", F.col("words") / F.sum("words").over(Window.partitionBy("repo_id")))
+    ruled = words.withColumn("by_rules", F.expr(f"coalesce(listed, CASE {by_rule} END)"))
+    return ruled.withColumn("tag", F.coalesce(*learned, "by_rules"))

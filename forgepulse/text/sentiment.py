@@ -34,11 +34,13 @@ def message_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Learn sentiment from the hand-labelled messages, score all, and write ``message_sentiment``.
 
     ``sentiment`` is -1, 0 or 1, ``confidence`` its probability and ``score`` their product. The model and
-    its accuracy on withheld labels are saved too.
+    its accuracy on withheld labels are saved too. A table ``emoticons`` (``emoticon``, ``meaning``) may name
+    more emoticons than the built-in ones; where one stands between white space, it is read as its meaning.
     """
     store = open_store(spark, source)
     messages = spread(store.read("messages").select("msg_id", "repo_id", "msg_text"))
-    return store.write("message_sentiment", with_sentiment(messages, train_sentiment(store)).drop("msg_text"))
+    scored = with_sentiment(messages, train_sentiment(store), store.read("emoticons"))
+    return store.write("message_sentiment", scored.drop("msg_text"))
 
 
 def sentiment_trend(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
@@ -58,7 +60,7 @@ def sentiment_trend(spark: SparkSession, source: Source, scope: Scope = EVERYTHI
 def train_sentiment(store: Store) -> TokenClassifier:
     """Fit, test and save the sentiment model."""
     weights = " ".join(f"WHEN {label} THEN {weight}" for label, weight in CLASS_WEIGHTS.items())
-    examples = with_mood_tokens(_labelled(store.read("messages"))).select(
+    examples = with_mood_tokens(_labelled(store.read("messages")), store.read("emoticons")).select(
         "tokens",
         F.expr("string(sentiment_label) AS label"),
         F.expr(f"CASE sentiment_label {weights} END AS weight"),
@@ -72,9 +74,9 @@ def saved_or_trained_sentiment(store: Store) -> TokenClassifier:
     return TokenClassifier.load(store, MODEL) if store.has_written(f"models/{MODEL}") else train_sentiment(store)
 
 
-def with_sentiment(messages: DataFrame, classifier: TokenClassifier) -> DataFrame:
+def with_sentiment(messages: DataFrame, classifier: TokenClassifier, emoticons: DataFrame | None = None) -> DataFrame:
     """Add ``sentiment``, ``confidence`` and ``score``, which depend on ``msg_text`` alone."""
-    return classifier.predict(with_mood_tokens(messages)).selectExpr(
+    return classifier.predict(with_mood_tokens(messages, emoticons)).selectExpr(
         *messages.columns,
         "coalesce(int(predicted), 0) AS sentiment",
         "confidence",
@@ -82,13 +84,16 @@ def with_sentiment(messages: DataFrame, classifier: TokenClassifier) -> DataFram
     )
 
 
-def with_mood_tokens(messages: DataFrame) -> DataFrame:
+def with_mood_tokens(messages: DataFrame, emoticons: DataFrame | None = None) -> DataFrame:
     """Add the text's ``tokens``. One that follows a negation in its clause becomes a token of its own."""
     text = F.col("_text")
     plain = F.regexp_extract_all(F.regexp_replace(text, NEGATION, " not "), F.lit(TOKEN))
     negated = F.regexp_extract_all(F.array_join(F.regexp_extract_all(text, F.lit(NEGATION)), " "), F.lit(TOKEN))
     tokens = F.concat(plain, F.transform(negated, lambda token: F.concat(F.lit("not "), token)))
-    lowered = messages.withColumn("_text", F.expr("replace(lower(coalesce(msg_text, '')), '’', \"'\")"))
+    spelled = messages.withColumn("_text", F.coalesce("msg_text", F.lit("")))
+    if emoticons is not None and not emoticons.isEmpty():
+        spelled = _with_meanings(spelled, emoticons)
+    lowered = spelled.withColumn("_text", F.expr("replace(lower(_text), '’', \"'\")"))
     return rewritten(lowered, "_text", EMOTICONS).withColumn("tokens", once(tokens)).drop("_text")
 
 
@@ -119,5 +124,14 @@ def percent_of_earlier(value: str) -> Column:
     return F.try_divide(100 * F.col(value), F.avg(value).over(earlier))
 
 
+def _with_meanings(messages: DataFrame, emoticons: DataFrame) -> DataFrame:
+    """Spell out the emoticons in ``_text``. One that is listed twice has the smaller of its meanings."""
+    listed = emoticons.dropna().groupBy("emoticon").agg(F.min("meaning").alias("meaning"))
+    meanings = listed.selectExpr("map_from_entries(collect_list(struct(emoticon, meaning)))").scalar()
+    pieces = F.split("_text", r"(?<=\s)|(?=\s)")
+    spelled = F.transform(pieces, lambda piece: F.coalesce(F.try_element_at("_meanings", piece), piece))
+    return messages.withColumn("_meanings", meanings).withColumn("_text", F.array_join(spelled, "")).drop("_meanings")
+
+
 def _labelled(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("sentiment_label").isin(*CLASSES.values()))

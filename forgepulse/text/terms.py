@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.columns import once
 from forgepulse.functions.vectors import with_ml_vector
 from forgepulse.operators.joins import having_key
+from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import spread, stage
 from forgepulse.sources.store import Source, Store, open_store
 from forgepulse.text.cleaning import discussion
@@ -39,13 +40,15 @@ class Corpus:
     training_count: int
 
     @classmethod
-    def of(cls, store: Store) -> Corpus:
-        """Count each repository's messages and choose the training documents."""
-        messages = discussion(store).select("repo_id", "msg_text")
-        sizes = stage(messages.groupBy("repo_id").agg(F.count("*").alias("message_count")))
+    def of(cls, store: Store, scope: Scope = EVERYTHING) -> Corpus:
+        """Count each repository's messages and choose the training documents, then keep those in the scope."""
+        messages = discussion(store, scope).select("repo_id", "msg_text")
+        sizes = stage(discussion(store).groupBy("repo_id").agg(F.count("*").alias("message_count")))
         is_large = F.col("message_count") > TRAINING_MESSAGES
         large, total = sizes.agg(F.count_if(is_large), F.count("*")).first()
         in_training, count = (is_large, large) if large >= MIN_TRAINING_DOCUMENTS else (F.lit(True), total)
+        if scope != EVERYTHING:
+            sizes = having_key(sizes, messages.select("repo_id").distinct(), "repo_id")
         return cls(spread(messages), sizes.withColumn("in_training", in_training), count)
 
     def terms(self, longest: int = LONGEST_PHRASE) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.vectors import DECIMALS, with_ml_vector
+from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import cached, concurrently, stage
 from forgepulse.sources.store import Source, Store, open_store
 from forgepulse.text.cleaning import STOP_WORDS
@@ -22,17 +24,20 @@ MODEL = "models/repo_topics"
 TOP_WORDS = 12
 ITERATIONS = 20
 
-# Online learning looks at about this many documents per step; a smaller corpus is read whole every time.
-DOCUMENTS_PER_STEP = 1_000_000
 
-
-def repo_topics(spark: SparkSession, source: Source, topics: int = 8, seed: int = 0) -> DataFrame:
+def repo_topics(
+    spark: SparkSession, source: Source, topics: int = 8, seed: int = 0, scope: Scope = EVERYTHING, retrain: bool = True
+) -> DataFrame:
     """Learn topics by latent Dirichlet allocation, and write each repository's shares as ``repo_topics``.
 
-    Also saves the model with its vocabulary, writes ``topic_words``, and appends the run's parameters and
-    perplexity to ``topic_model_runs``. A repository without vocabulary words gets equal shares.
+    Every step of learning draws on all training documents. Also saves the model with its vocabulary, writes
+    ``topic_words``, and appends the run's parameters, perplexity, coherence and diversity to ``topic_model_runs``.
+    A repository without vocabulary words gets equal shares. Returns the scope's repositories. Unless ``retrain``,
+    a saved model is used, and only their shares are written anew.
     """
     store = open_store(spark, source)
+    if not retrain and store.has_written(MODEL):
+        return store.replace_repos("repo_topics", _shares_by_saved_model(store, scope), scope)
     corpus = Corpus.of(store)
     words = corpus.terms(longest=1).where(~F.col("term").isin(STOP_WORDS))
     vocabulary = stage(corpus.vocabulary(words))
@@ -43,7 +48,7 @@ def repo_topics(spark: SparkSession, source: Source, topics: int = 8, seed: int
         "seed": seed,
         "maxIter": ITERATIONS,
         "learningOffset": 1.0,
-        "subsamplingRate": min(1.0, DOCUMENTS_PER_STEP / max(corpus.training_count, 1)),
+        "subsamplingRate": 1.0,
     }
     model, perplexity = None, None
     if names:
@@ -51,15 +56,36 @@ def repo_topics(spark: SparkSession, source: Source, topics: int = 8, seed: int
             model = LDA(optimizer="online", **parameters).fit(training)
             perplexity = math.exp(model.logPerplexity(training))
 
-    top_words = F.from_json(F.lit(json.dumps(_likeliest_words(model, names, topics))), "array<array<string>>")
+    likeliest = _likeliest_words(model, topics)
+    top_words = _constant([[names[index] for index in indices] for indices in likeliest], "array<array<string>>")
     topic_words = spark.range(1).select(F.posexplode(top_words)).selectExpr("pos + 1 AS topic_id", "col top_words")
     shares = topic_shares(vectors, model, topics).withColumn("top_words", F.get(top_words, F.col("topic_id") - 1))
-    return concurrently(
+    quality, *_ = concurrently(
         spark,
+        lambda: {"perplexity": perplexity, **topic_quality(vectors.where("in_training"), likeliest)},
         lambda: store.write("repo_topics", shares),
         lambda: store.write("topic_words", topic_words),
-        lambda: _save(store, model, vocabulary, _run_record(corpus, parameters, len(names), perplexity)),
-    )[0]
+    )
+    _save(store, model, vocabulary, _run_record(corpus, parameters, len(names), quality))
+    return store.read("repo_topics", scope)
+
+
+def topic_quality(vectors: DataFrame, likeliest: list[list[int]]) -> dict[str, float | None]:
+    """How well the ``likeliest`` words of the topics, given by index, go together and tell the topics apart.
+
+    ``coherence`` is the mean normalised pointwise mutual information of each topic's pairs of words in the
+    documents, from -1 (never together) to 1 (never apart). ``diversity`` is the share of the words that are distinct.
+    """
+    pairs = [list(pair) for indices in likeliest for pair in combinations(indices, 2)]
+    words = [index for indices in likeliest for index in indices]
+    held = vectors.select(F.array_intersect("indices", _constant(words, "array<int>")).alias("held"))
+    met = held.select("held", F.posexplode(_constant(pairs, "array<array<int>>"))).selectExpr(
+        "pos", "int(array_contains(held, col[0])) AS a", "int(array_contains(held, col[1])) AS b"
+    )
+    shares = met.groupBy("pos").agg(F.expr("avg(a) * avg(b) AS by_chance"), F.expr("avg(a * b) AS joint"))
+    information = "CASE joint WHEN 0 THEN -1 WHEN 1 THEN 1 ELSE ln(by_chance) / ln(joint) - 1 END"
+    (coherence,) = shares.selectExpr(f"round(avg({information}), {DECIMALS})").first()
+    return {"coherence": coherence, "diversity": len(set(words)) / len(words) if words else None}
 
 
 def topic_shares(vectors: DataFrame, model: LocalLDAModel | None, topics: int) -> DataFrame:
@@ -73,14 +99,26 @@ def topic_shares(vectors: DataFrame, model: LocalLDAModel | None, topics: int) -
     )
 
 
-def _likeliest_words(model: LocalLDAModel | None, names: list[str], topics: int) -> list[list[str]]:
+def _shares_by_saved_model(store: Store, scope: Scope) -> DataFrame:
+    folder, corpus, topic_words = store.published(MODEL), Corpus.of(store, scope), store.read("topic_words")
+    model = LocalLDAModel.load((folder / "lda").path) if (folder / "lda").exists() else None
+    vocabulary = store.spark.read.parquet((folder / "vocabulary").path)
+    vectors = corpus.vectors(term_counts(corpus.terms(longest=1), vocabulary), "occurrences")
+    shares = topic_shares(vectors, model, topic_words.count())
+    return shares.join(topic_words, "topic_id").select(*shares.columns, "top_words")
+
+
+def _constant(value: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _likeliest_words(model: LocalLDAModel | None, topics: int) -> list[list[int]]:
     if not model:
         return [[]] * topics
-    weights = model.topicsMatrix().toArray().T.round(DECIMALS)
-    return [[names[index] for index in np.argsort(-topic, kind="stable")[:TOP_WORDS]] for topic in weights]
+    return np.argsort(-model.topicsMatrix().toArray().T.round(DECIMALS), kind="stable")[:, :TOP_WORDS].tolist()
 
 
-def _run_record(corpus: Corpus, parameters: dict, vocabulary_size: int, perplexity: float | None) -> DataFrame:
+def _run_record(corpus: Corpus, parameters: dict, vocabulary_size: int, quality: dict[str, float | None]) -> DataFrame:
     as_text = json.dumps(parameters, sort_keys=True)
     return corpus.documents.agg(
         F.lit(as_text).alias("parameters"),
@@ -89,7 +127,7 @@ def _run_record(corpus: Corpus, parameters: dict, vocabulary_size: int, perplexi
         F.count_if("in_training").alias("training_documents"),
         F.sum("message_count").alias("messages"),
         F.lit(vocabulary_size).alias("vocabulary_size"),
-        F.lit(perplexity).alias("perplexity"),
+        *[F.lit(value).alias(name) for name, value in quality.items()],
     )
 
 

@@ -78,14 +78,28 @@ def test_a_git_run_leaves_summaries_that_match_its_commits(spark, tiny, tiny_sto
     assert_matches_sql(weeks.union(months).union(years), "repo_commit_summaries", str(tmp_path))
 
 
-def test_an_analysis_run_reports_its_tables_and_ends_the_phase(spark, tiny_store):
-    report = ml_collection_run(spark, tiny_store)
-    assert rows(report.dropna(subset="cluster"), "repo_id", "cluster") == rows(
-        tiny_store.read("repo_clusters"), "repo_id", "cluster"
-    )
-    totals = [tiny_store.read(name).count() for name in ("message_scores", "insight_records", "merge_probabilities")]
-    assert rows(report, "sum(messages)", "sum(anomalies)", "sum(open_pull_requests)") == [tuple(totals)]
-    assert tiny_store.read("repos").where("ml_status NOT IN ('Success', 'Ignore')").isEmpty()
+def test_an_analysis_run_reports_its_tables_and_reuses_its_models(spark, tiny):
+    store = Store(spark, tiny)
+    report = ml_collection_run(spark, store)
+    clusters = rows(store.read("repo_clusters"), "repo_id", "cluster")
+    assert rows(report.where("messages > 0"), "repo_id", "cluster") == clusters
+    scores, acts = store.read("message_scores"), store.read("discourse_acts")
+    counted = [scores, scores.where("sentiment = 1"), acts.where("discourse_act = 'question'")]
+    totals = tuple(table.count() for table in [*counted, store.read("insight_records")])
+    assert rows(report, "sum(messages)", "sum(positive)", "sum(questions)", "sum(anomalies)") == [totals]
+    assert store.read("repos").where("ml_status NOT IN ('Success', 'Ignore')").isEmpty()
+
+    def models():
+        return [store.published(f"models/{name}").name for name in ("repo_topics", "sentiment", "discourse")]
+
+    tables, saved = written_tables(store), models()
+    assert rows(ml_collection_run(spark, store, Scope([1]))) == rows(report.where("repo_id = 1"))
+    assert written_tables(store) == tables and models() == saved
+
+    with pytest.raises(Stopped):
+        ml_collection_run(spark, StoppingStore(store, "message_shifts"), Scope([1]), as_of=at("2025-01-25"))
+    assert models()[0] != saved[0] and models()[1:] == saved[1:]
+    assert rows(store.read("repos")) == tables["repos"]
 
 
 def test_a_failing_view_keeps_its_rows_and_does_not_stop_the_others(spark, tiny, tiny_store):

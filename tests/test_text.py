@@ -12,7 +12,7 @@ from forgepulse import Store
 from forgepulse.text import clusters, discourse, novelty, sentiment, topics
 from forgepulse.text.classifier import TokenClassifier
 from forgepulse.text.cleaning import discussion, normalize_messages
-from forgepulse.text.parts_of_speech import part_of_speech_profile
+from forgepulse.text.parts_of_speech import TAGGER, part_of_speech_profile, train_tagger
 from forgepulse.text.terms import Corpus, repo_term_weights
 from tests.support import THREE_PARTITIONS, assert_same_rows, at, duck, rows, settings
 
@@ -63,6 +63,37 @@ def test_parts_of_speech(spark, store_of):
     assert_same_rows(profile, [(1, tag, count, count / 11) for tag, count in expected.items()])
 
 
+def test_hand_tagged_sentences_teach_the_tagger_context(spark, store_of):
+    def sentence(text):
+        return {"words": [dict(zip(["word", "tag"], word.split("/"))) for word in text.split()]}
+
+    taught = [*["The/DT fix/NN"] * 3, *["Please/UH fix/VB it"] * 2, "a/DT fix/JJ"]
+    sentences = [*map(sentence, taught), {"words": None}, {"words": [None]}]
+    store = store_of(tagged_sentences=sentences, messages=comments(["Please fix a fix"]))
+    assert rows(part_of_speech_profile(spark, store), "tag", "words") == [("DT", 1), ("NN", 1), ("UH", 1), ("VB", 1)]
+
+
+def test_the_tagger_beats_its_rules_on_withheld_sentences(spark, small):
+    store = Store(spark, small)
+    train_tagger(store)
+    quality = store.read("model_quality/parts_of_speech").first()
+    assert quality.withheld > 500 and quality.accuracy > max(0.88, quality.baseline + 0.1)
+
+
+def test_supplied_emoticons_are_read_as_their_meanings(spark, store_of):
+    lessons = comments(["good"] * 8, 2, sentiment_label=1) + comments(["bad"] * 8, 3, sentiment_label=-1)
+    emoticons = [{"emoticon": "^_^", "meaning": "Good"}, {"emoticon": "T_T", "meaning": "bad"}, {"emoticon": "x"}]
+    store = store_of(messages=lessons + comments(["so\n^_^", "T_T", "good", "bad"]), emoticons=emoticons)
+    scores = [score for _, score in rows(sentiment.message_sentiment(spark, store), "msg_id", "score")]
+    assert scores[:2] == scores[2:4] and scores[0] > 0 > scores[1]
+
+
+def test_topic_coherence_and_diversity(spark):
+    vectors = spark.sql("VALUES array(0, 1), array(0, 1, 2), array(2), array(3) AS t(indices)")
+    assert topics.topic_quality(vectors, [[0, 1], [0, 2]]) == {"coherence": 0.5, "diversity": 0.75}
+    assert topics.topic_quality(vectors, [[0, 3]]) == {"coherence": -1, "diversity": 1}
+
+
 def test_sentiment_beats_guessing_and_is_repeatable(spark, small):
     store = Store(spark, small)
     scores = rows(sentiment.message_sentiment(spark, store))
@@ -101,14 +132,17 @@ def test_discourse_acts_beat_guessing_on_withheld_threads(spark, small):
     assert rows(acts, "msg_id", "position") == rows(discourse.discourse_features(spark, store), "msg_id", "position")
 
     without_labels = discussion(store).selectExpr("* EXCEPT (discourse_label)", "string(NULL) AS discourse_label")
-    again = TokenClassifier.load(store, "discourse").predict(discourse.act_evidence(without_labels))
+    evidence = discourse.act_evidence(without_labels, store.read(TAGGER))
+    again = TokenClassifier.load(store, "discourse").predict(evidence)
     assert rows(again, "msg_id", "position", "predicted") == rows(acts)
 
 
-def test_a_comment_knows_how_its_neighbours_begin(store_of):
-    evidence = discourse.act_evidence(store_of(messages=comments(["Why?", "Because", "Thanks"])).read("messages"))
+def test_a_comment_knows_its_emotions_its_grammar_and_how_its_neighbours_begin(store_of):
+    store = store_of(messages=comments(["Why?", "Because we hope", "Thanks"]))
+    evidence = discourse.act_evidence(store.read("messages"), train_tagger(store))
     tokens = set(evidence.where("position = 2").first().tokens)
     assert {"because", "previous opens why", "previous asks true", "next opens thanks", "next asks false"} <= tokens
+    assert {"anticipation 1", "IN share 1", "PRP share 1", "VBP share 1"} <= tokens and "anger 0" not in tokens
 
 
 def test_texts_of_rare_words_are_reconstructed_worse(spark, small):
