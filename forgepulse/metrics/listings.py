@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.urls import repo_address
-from forgepulse.operators.joins import having_key
-from forgepulse.operators.paging import page_after
+from forgepulse.operators.joins import having_key, union_all
+from forgepulse.operators.paging import all_pages, page_after
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.sources.store import Source, open_store
 
@@ -21,6 +20,9 @@ BROWSABLE = {
     "messages": "msg_id",
 }
 
+# The tables that are also listed for each repository on its own.
+LISTED_PER_REPO = ("issues", "pull_requests", "messages")
+
 
 def releases(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """The stored releases and bare tags, each dated by its publication or else its creation."""
@@ -42,23 +44,6 @@ def last_scanned(spark: SparkSession, source: Source, table: str, scope: Scope =
     return having_key(rows, newest, newest.columns)
 
 
-def find_repos(
-    spark: SparkSession,
-    source: Source,
-    name: str | None = None,
-    owner: str | None = None,
-    group: str | None = None,
-    checkout_root: str = ".",
-) -> DataFrame:
-    """The repositories with a name, owner and group name, in any case, and where each is checked out."""
-    repos = open_store(spark, source).read("repos").withColumn("owner", repo_address("repo_git")["owner"])
-    for column, wanted in {"repo_name": name, "owner": owner, "rg_name": group}.items():
-        if wanted is not None:
-            repos = repos.where(F.lower(column) == F.lower(F.lit(wanted)))
-    checkout = F.concat(F.lit(f"{checkout_root.rstrip('/')}/repo_id="), "repo_id").alias("checkout")
-    return repos.select("repo_id", "repo_group_id", "rg_name", "owner", "repo_name", "repo_git", checkout)
-
-
 def browse(
     spark: SparkSession,
     source: Source,
@@ -67,7 +52,27 @@ def browse(
     after: int | str | None = None,
     size: int = 100,
 ) -> DataFrame:
-    """One page of a table: the ``size`` rows whose id follows ``after``, with ``has_next_page``."""
+    """One page of a table: the ``size`` rows whose id follows ``after``, ``next_cursor`` and ``has_next_page``."""
     if table not in BROWSABLE:
         raise ValueError(f"cannot browse {table!r}; choose one of {', '.join(BROWSABLE)}")
     return page_after(open_store(spark, source).read(table, scope), BROWSABLE[table], after, size)
+
+
+def page_by_key(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:
+    """Every page of every listing: of each browsable table, and of each repository's threads and messages.
+
+    A page has its number, its keys as text, and the cursors with which :func:`browse` returns it and the next.
+    """
+    store = open_store(spark, source)
+
+    def entries(table: str) -> DataFrame:
+        key = BROWSABLE[table]
+        listings = "2, 'all', bigint(NULL), 'repo', repo_id" if table in LISTED_PER_REPO else "1, 'all', bigint(NULL)"
+        return store.read(table).selectExpr(
+            f"'{table}' AS entity",
+            f"stack({listings}) AS (scope, repo_id)",
+            f"if(typeof({key}) = 'string', NULL, try_cast({key} AS bigint)) AS number",
+            f"string({key}) AS key",
+        )
+
+    return all_pages(union_all(map(entries, BROWSABLE)), ["entity", "scope", "repo_id"], ["number", "key"], size)

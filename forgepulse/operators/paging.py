@@ -2,18 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.operators.ranking import with_running
+
 
 def page_after(rows: DataFrame, key: str, after: int | str | None, size: int) -> DataFrame:
-    """The ``size`` rows whose unique ``key`` follows ``after``, with ``has_next_page``.
+    """The ``size`` rows whose unique ``key`` follows ``after``, with ``next_cursor`` and ``has_next_page``.
 
     The key filter reaches the scan and each task keeps only its own first rows, so a late page costs no
     more than an early one.
     """
+    _check_size(size)
+    remaining = rows if after is None else rows.where(F.col(key) > F.lit(after).cast(rows.schema[key].dataType))
+    page = remaining.orderBy(key).limit(size)
+    more = remaining.limit(size + 1).select(F.count("*") > size).scalar()
+    return page.withColumns({"next_cursor": page.select(F.max(key).cast("string")).scalar(), "has_next_page": more})
+
+
+def all_pages(entries: DataFrame, listing: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """Cut each listing, however long, into pages. The last column of ``order`` is the entries' key."""
+    _check_size(size)
+    entry, key = F.struct(*order), order[-1]
+    placed = with_running(
+        entries, listing, order, position="position", before={"previous": (F.max, entry)}, totals={"total": F.lit(1)}
+    )
+    return placed.groupBy(*listing, F.expr(f"(position - 1) DIV {size:d} AS page")).agg(
+        F.min_by(F.col("previous")[key], "position").alias("after_cursor"),
+        F.sort_array(F.collect_list(entry))[key].alias("item_keys"),
+        F.max_by(key, "position").alias("next_cursor"),
+        F.expr("max(position) < max(total) AS has_next_page"),
+    )
+
+
+def _check_size(size: int) -> None:
     if size < 1:
         raise ValueError("a page holds at least one row")
-    remaining = rows if after is None else rows.where(F.col(key) > after)
-    more = remaining.limit(size + 1).select(F.count("*") > size).scalar()
-    return remaining.orderBy(key).limit(size).withColumn("has_next_page", more)

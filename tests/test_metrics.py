@@ -151,12 +151,29 @@ def test_the_overview_agrees_with_its_metrics(spark, small, loaded):
     assert_same_rows(overview.select("repo_id", "avg_libyear").dropna(), lags)
 
 
-def test_finding_and_browsing(spark, store_of):
-    store = store_of(repos=[repo(n, group=n % 2) for n in range(1, 6)])
-    found = listings.find_repos(spark, store, name="REPO3", owner="Owner", group="Group 1", checkout_root="/src/")
-    assert rows(found, "repo_id", "checkout") == [(3, "/src/repo_id=3")]
-    assert rows(listings.browse(spark, store, "repos", after=1, size=2), "repo_id", "has_next_page") == [
-        (2, True),
-        (3, True),
+def test_every_page_is_what_its_cursor_asks_for(spark, store_of):
+    stored = [{"issue_id": issue_id, "repo_id": repo_id} for issue_id, repo_id in [(9, 1), (10, 7), (11, 1), (100, 1)]]
+    store = store_of(issues=stored, contributors=[{"cntrb_id": "10"}, {"cntrb_id": "9"}])
+    pages = rows(listings.page_by_key(spark, store, size=2))
+    assert pages == [
+        ("contributors", "all", None, 0, None, ["10", "9"], "9", False),
+        ("issues", "all", None, 0, None, ["9", "10"], "10", True),
+        ("issues", "all", None, 1, "10", ["11", "100"], "100", False),
+        ("issues", "repo", 1, 0, None, ["9", "11"], "11", True),
+        ("issues", "repo", 1, 1, "11", ["100"], "100", False),
+        ("issues", "repo", 7, 0, None, ["10"], "10", False),
     ]
+    for entity, _, repo_id, _, after, keys, *ending in pages:
+        asked = listings.browse(spark, store, entity, Scope(repo_id and [repo_id]), after, size=2).collect()
+        assert [[str(row[0]), *row[-2:]] for row in asked] == [[key, *ending] for key in keys]
+
+
+def test_pages_of_listings_that_no_task_could_hold(spark, tiny, small_groups_are_hot):
+    pages = rows(listings.page_by_key(spark, tiny).where("entity = 'commits'"), "page", "after_cursor", "item_keys")
+    keys = [str(key) for (key,) in duck(tiny).sql("SELECT cmt_id FROM commits ORDER BY 1").fetchall()]
+    assert pages == [(n // 10, keys[n - 1] if n else None, keys[n : n + 10]) for n in range(0, len(keys), 10)]
+
+
+def test_the_overview_of_a_repositorys_group(spark, store_of):
+    store = store_of(repos=[repo(n, group=n % 2) for n in range(1, 6)])
     assert rows(repositories.repo_group_overview(spark, store, Scope([2])), "sub_projects") == [(2,)]

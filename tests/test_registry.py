@@ -1,4 +1,7 @@
+import pytest
+
 from forgepulse.registry import collection, moves, registration
+from forgepulse.registry.lookups import find_repos
 from tests.support import at, page, repo, rows
 
 
@@ -64,3 +67,33 @@ def test_weights_are_written_to_the_repositories(spark, store_of):
     store = store_of(repos=[sized])
     collection.collection_weights(spark, store)
     assert rows(store.read("repos"), "core_weight", "ml_weight", "round(git_weight, 6)") == [(116, 19, 2.8)]
+
+
+def test_lookups_by_owner_group_and_name(spark, store_of):
+    store = store_of(
+        repos=[
+            repo(1, group=5, rg_name="Tools", repo_name="Docs", repo_git="https://h.example/ann/Docs.git"),
+            repo(2, group=6, rg_name="TOOLS", repo_name="Docs", repo_git="https://h.example/joanna/Docs"),
+            repo(3, group=7, rg_name="Été", repo_name="x", repo_git="nowhere"),
+            repo(4, group=7, rg_name="Été", repo_name=None),
+        ]
+    )
+    assert rows(find_repos(spark, store), "lookup", "asked_scope", "asked_name", "hit_id") == [
+        ("group", "tools", "", 5),
+        ("group", "tools", "", 6),
+        ("group", "Été", "", 7),
+        ("name", "tools", "docs", 1),
+        ("name", "tools", "docs", 2),
+        ("name", "Été", "x", 3),
+        ("owner", "", "x", 3),
+        ("owner", "ann", "Docs", 1),
+        ("owner", "ann", "Docs", 2),
+        ("owner", "joanna", "Docs", 2),
+    ]
+    assert rows(find_repos(spark, store, "Docs", owner="-ann", storage_folder="/src/")) == [
+        ("owner", "-ann", "Docs", 1, 5, "h.example/ann/Docs.git", "/src/5/h.example-ann-DocsDocs")
+    ]
+    assert rows(find_repos(spark, store, group="tOOls"), "hit_id", "url") == [(5, None), (6, None)]
+    assert find_repos(spark, store, "unknown", group="tools").isEmpty()
+    with pytest.raises(ValueError, match="ask by"):
+        find_repos(spark, store, owner="ann")
