@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-VERSION = "0.1.0"
+VERSION = "0.2.0"
 
 # "Now" for callers that pass no `as_of`. No job reads the clock, so a rerun reproduces its result.
 AS_OF = datetime(2025, 1, 1)
