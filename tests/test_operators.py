@@ -169,5 +169,5 @@ def test_principal_axes_agree_with_a_singular_value_decomposition(spark):
 
 def test_pages_by_key(spark):
     table = spark.range(10).repartition(3)
-    assert rows(page_after(table, "id", None, 2)) == [(0, True), (1, True)]
-    assert rows(page_after(table, "id", 7, 2)) == [(8, False), (9, False)]
+    assert rows(page_after(table, "id", None, 2)) == [(0, "1", True), (1, "1", True)]
+    assert rows(page_after(table, "id", 7, 2)) == [(8, "9", False), (9, "9", False)]
