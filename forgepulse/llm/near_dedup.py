@@ -162,15 +162,22 @@ def _verify_tile(tile: pa.Table, weights: ShingleWeights, threshold: float) -> p
     bounds = bounds_of([*map(len, shingles)])
     sizes, values = np.diff(bounds), np.concatenate(values)
     totals = np.add.reduceat(values, bounds[:-1])
-    distinct, columns = np.unique(np.concatenate(shingles), return_inverse=True)
+    _, columns, holders = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    # What two texts have in common weighs no more than the shingles that either shares with any text here.
+    shareable = np.add.reduceat(values * (holders[columns] > 1), bounds[:-1])
     nodes, blocks, classes = (tile[name].to_numpy().copy() for name in ("node", "block", "class"))
     buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
     is_one_block = blocks.min() == blocks.max()
 
-    links, spread_out = [], np.zeros(len(distinct))
+    def is_enough(common: np.ndarray, text: int, others: np.ndarray) -> np.ndarray:
+        # The margin keeps a pair that is exactly at the threshold from being lost to the order of additions.
+        return common / (totals[text] + totals[others] - common) >= threshold - 1e-9
+
+    links, spread_out = [], np.zeros(len(holders))
     for text in range(len(nodes) - 1):
         later = np.arange(text + 1, len(nodes))
         later = later[(classes[later] != classes[text]) & (is_one_block | (blocks[later] != blocks[text]))]
+        later = later[is_enough(np.minimum(shareable[text], shareable[later]), text, later)]
         later = later[(buckets[later] == buckets[text]).any(axis=1)]
         if not len(later):
             continue
@@ -178,8 +185,7 @@ def _verify_tile(tile: pa.Table, weights: ShingleWeights, threshold: float) -> p
         spread_out[columns[own]] = values[own]
         common = np.add.reduceat(np.minimum(spread_out[columns[theirs]], values[theirs]), bounds_of(sizes[later])[:-1])
         spread_out[columns[own]] = 0
-        # The margin keeps a pair that is exactly at the threshold from being lost to the order of additions.
-        for other in later[common / (totals[text] + totals[later] - common) >= threshold - 1e-9]:
+        for other in later[is_enough(common, text, later)]:
             if classes[other] != classes[text]:
                 links.append((nodes[text], nodes[other]))
                 classes[classes == classes[other]] = classes[text]
