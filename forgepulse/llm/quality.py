@@ -27,6 +27,9 @@ CHARACTER_CLASSES = (SMALL_LETTER, r"\s", r"[\p{Lu}\p{Lt}]", r"""[.,;:!?'"()\p{P
 # The words that tell a language are its articles, pronouns and particles, which have at most this many letters.
 COMMON_WORD_LETTERS = 5
 
+# A text's say in the shares of words grows with its vocabulary up to this size, and not with its length.
+FULL_SAY_WORDS = 200
+
 SYMBOLS = "#*$%&|<>"
 
 # A word is repeated if it lies in a run of this many words that its text has more than once.
@@ -64,10 +67,11 @@ class QualityRules:
 def fit_language_profiles(docs: DataFrame, common_words: int = 16, min_documents: int = 10) -> DataFrame:
     """One row per ``lang``: its ``character_shares``, its ``common`` words and their ``word_shares``.
 
-    The corpus itself will do as ``docs``, junk and all: character shares are medians over the documents, and only
-    short runs of small letters can be common words, ties going to the first. The last word share is that of all
-    other words. A language needs ``min_documents`` texts that are not empty. The row with a null ``lang`` serves
-    all other documents: it has the character shares of the whole corpus, and no words.
+    The corpus itself will do as ``docs``, junk and all. Character shares are medians over the documents. Word
+    shares are means in which neither very long nor repetitive texts prevail, and the last is that of all other
+    words. Only short runs of small letters can be common words, ties going to the first. A language needs
+    ``min_documents`` texts that are not empty. The row with a null ``lang`` serves all other documents: it has
+    the character shares of the whole corpus, and no words.
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("text <> ''")
 
@@ -78,9 +82,10 @@ def fit_language_profiles(docs: DataFrame, common_words: int = 16, min_documents
     characters = shares.rollup("lang").agg(medians.alias("character_shares"), F.count("*").alias("documents"))
     characters = characters.where(f"grouping(lang) = 1 OR lang IS NOT NULL AND documents >= {min_documents:d}")
 
-    spoken = texts.where("lang IS NOT NULL").select("lang", F.explode(_words()).alias("word"))
+    spoken = texts.where("lang IS NOT NULL").select("lang", once(_words()).alias("words"))
+    spoken = spoken.withColumn("weight", once(_weight_per_word("words"))).withColumn("word", F.explode("words"))
     short_word = F.when(F.length("word") <= COMMON_WORD_LETTERS, F.col("word")).alias("word")
-    counts = stage(spoken.groupBy("lang", short_word).count())
+    counts = stage(spoken.groupBy("lang", short_word).agg(F.sum("weight").alias("count")))
     plain = counts.where(F.col("word").rlike(rf"\A{SMALL_LETTER}+\z"))
     top = top_per_group(plain, ["lang"], [F.desc("count"), "word"], common_words)
     top = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("position", "word", "count"))).alias("top"))
@@ -129,6 +134,11 @@ def _words() -> Column:
     return F.regexp_extract_all("text", F.lit(SPACED_WORD), 0)
 
 
+def _weight_per_word(words: str) -> Column:
+    """A text's say shared out among its words, as a whole number so that sums do not depend on their order."""
+    return F.ceil(F.try_divide(F.least(F.size(F.array_distinct(words)), F.lit(FULL_SAY_WORDS)) * 2**16, F.size(words)))
+
+
 def _with_profile(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     overall = profiles.where("lang IS NULL").select("character_shares").scalar()
     return lookup(rows, profiles, "lang").withColumn("character_shares", F.coalesce("character_shares", overall))

@@ -32,6 +32,7 @@ def prose(seed, common=("the", "the", "of", "and"), count=300):
 @pytest.fixture(scope="module")
 def profiles(spark):
     english = [(seed, prose(seed)) for seed in range(20)] + [(20, "| " * 5000), (21, prose(21).upper()), (22, None)]
+    english += [(23, " ".join(random_words(0, 200_000)))] + [(seed, "spam " * 300) for seed in range(60, 70)]
     german = [(seed, prose(seed, ("der", "und")), "de") for seed in range(30, 40)]
     others = [(50, prose(50, ("le",)), "fr"), (None, prose(51), None)]
     return fit_language_profiles(documents(spark, english + german + others), common_words=3)
