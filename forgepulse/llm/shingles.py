@@ -80,7 +80,8 @@ def fit_shingle_weights(texts: DataFrame, size: int) -> ShingleWeights:
 
     # Every text also reports the place -1, whose count is then the number of distinct texts.
     found = texts.select("digest", per_text(suspects_in, "array<bigint>", "text").alias("places")).distinct()
-    counted = found.select(F.explode("places").alias("place")).groupBy("place").count()
+    # For a plain explode, Spark would test the lists for being empty first, and compute them twice to do so.
+    counted = found.select(F.explode_outer("places").alias("place")).groupBy("place").count()
     counted = counted.where(f"place = -1 OR count > {floor}").toArrow().sort_by("place")
     places, counts = counted["place"].to_numpy(), counted["count"].to_numpy()
     n_texts = counts.max(initial=0)
