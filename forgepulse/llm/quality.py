@@ -109,7 +109,7 @@ def judge_quality(docs: DataFrame, profiles: DataFrame, rules: QualityRules = Qu
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
     measures = {
         "n_words": F.col("n_words"),
-        "word_chars": (F.length("text") - F.col("character_counts")[1]).cast("long"),
+        "word_chars": (F.col("n_chars") - F.col("character_counts")[1]).cast("long"),
         "n_symbols": F.length(F.regexp_replace("unclassed", f"[^{SYMBOLS}]+", "")).cast("long"),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long"),
         "n_repeat_words": _repeated_words(F.col("words")),
@@ -117,7 +117,7 @@ def judge_quality(docs: DataFrame, profiles: DataFrame, rules: QualityRules = Qu
         "word_distance": _distance(_with_rest(_common_word_counts()), F.col("word_shares")),
     }
     # A generator keeps a later filter on the verdict from computing the measures all over again.
-    together = F.struct(F.length("text").alias("n_chars"), *[value.alias(name) for name, value in measures.items()])
+    together = F.struct(*[value.alias(name) for name, value in measures.items()])
     measured = measured.withColumn("measures", once(together)).drop("n_words")
 
     reason = (
@@ -145,12 +145,19 @@ def _with_profile(rows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _with_character_counts(rows: DataFrame) -> DataFrame:
-    """Count by taking one class after another out of the text, which soon leaves little; the rest is ``unclassed``."""
-    left = ["text", *[f"left_{step}" for step in range(1, len(CHARACTER_CLASSES))], "unclassed"]
+    """Count by taking one class after another out of the text; what remains is ``unclassed``.
+
+    Runs of a to z and spaces go first and together. They are most of a text, so the costlier patterns see little.
+    """
+    left = [*[f"left_{step}" for step in range(len(CHARACTER_CLASSES))], "unclassed"]
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    rows = rows.withColumns({"n_chars": F.length("text"), "spaces": spaces})
+    rows = rows.withColumn(left[0], F.regexp_replace("text", "[a-z ]+", ""))
     for members, (before, after) in zip(CHARACTER_CLASSES, pairwise(left)):
         rows = rows.withColumn(after, F.regexp_replace(before, f"{members}+", ""))
-    counts = [F.length(before) - F.length(after) for before, after in pairwise(left)]
-    return rows.withColumn("character_counts", F.array(*counts, F.length("unclassed")))
+    # The spaces belong to the second class, so they count as left after the first.
+    sizes = [F.col("n_chars"), F.length(left[1]) + F.col("spaces"), *map(F.length, left[2:]), F.lit(0)]
+    return rows.withColumn("character_counts", once(F.array(*[before - after for before, after in pairwise(sizes)])))
 
 
 def _common_word_counts() -> Column:
@@ -185,8 +192,17 @@ def _repeated_words(words: Column) -> Column:
         has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(has_repeats, let(singles, lambda found: cover(hashes, found)))
 
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WORDS)
-    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + shift) for shift in range(REPEAT_WORDS)]))
+    def lengthened(runs: Column, by: int) -> Column:
+        def pair_up(known: Column) -> Column:
+            count = F.size(known) - by
+            return F.zip_with(F.slice(known, 1, count), F.slice(known, by + 1, count), lambda a, b: F.xxhash64(a, b))
+
+        return let(runs, pair_up)
+
+    # Hashes of runs are made from those of shorter runs, so each word is hashed as a string only once.
+    hashes, length = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while by := min(length, REPEAT_WORDS - length):
+        hashes, length = lengthened(hashes, by), length + by
     return F.zeroifnull(F.when(F.size(words) > REPEAT_WORDS, let(hashes, count))).cast("long")
 
 
