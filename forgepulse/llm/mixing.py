@@ -1,9 +1,12 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal blocks of words.
 
-Each source's documents are shuffled by a seed, laid end to end once per epoch, and cut into blocks. The source's
-block k, counted from 0, bids the quotient target / (2k + 1). The highest bids win, and fill one shard after another
-in that order. Every shard thus gets a whole number of blocks from each source, and any run of shards from the first
-on is itself apportioned to the targets, so training can stop after any of them.
+A source's bid for its block k, counted from 0, is the quotient target / (2k + 1). The highest bids win, and fill one
+shard after another in that order. Every shard thus gets a whole number of blocks from each source, and any run of
+shards from the first on is itself apportioned to the targets, so training can stop after any of them.
+
+A seed then selects the blocks that meet these quotas. It shuffles each source's documents, which are laid end to end
+once per epoch and cut into blocks, and the first blocks are taken. That is as random as picking among fixed blocks,
+but it cuts only one document of a source instead of one for every block.
 """
 
 from __future__ import annotations

@@ -11,7 +11,8 @@ classes. Three passes settle every pair that shares a bucket:
 1. Each block is verified on its own. That is all that most buckets need.
 2. Where a bucket spans blocks and still has several classes, one text of its largest class visits all its blocks.
    This joins a large group of near copies at linear cost.
-3. Every text that is still outside its bucket's largest class visits all the bucket's blocks.
+3. Every text that is still outside its bucket's largest class visits all the bucket's blocks. This costs the
+   product of those texts and the bucket's size, spread over as many tasks as it takes.
 """
 
 from __future__ import annotations
