@@ -12,26 +12,28 @@ exactly, without shuffling the others, and every task gets them all.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import sums
 from forgepulse.llm.words import chunks, gram_hashes, limit_batches, per_text, split_words, values_of
-from forgepulse.session import send_with_tasks, stage
+from forgepulse.session import send_with_tasks
 
 send_with_tasks(__name__)
 
 RARITY = 1 << 19
 
+# The counters of all tasks are added up in this many stripes, each by a task of its own.
+_STRIPES = 256
+_STRIPE = "stripe bigint, type string, counts binary"
+
 
 @dataclass(frozen=True)
 class ShingleWeights:
@@ -62,57 +64,57 @@ def count_shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.
 def fit_shingle_weights(texts: DataFrame, size: int) -> ShingleWeights:
     """Count document frequencies over all ``texts`` (``digest``, ``text``) in two passes.
 
-    The first finds the few shingles that may be frequent, and the second counts those exactly.
+    The first counts shingles by hash into a fixed number of slots, so many that the usual one stays far below the
+    floor. A frequent shingle must lie in a slot above it, and the second pass counts just those exactly.
     """
-    limit_batches(texts.sparkSession)
     share = texts.sparkSession.sparkContext.broadcast
-    estimates = texts.select("text").mapInArrow(partial(_undercount, size=size), "shingle bigint, count bigint")
-    estimates = stage(estimates.groupBy("shingle").agg(*sums("count")))
-    (total,) = estimates.where("shingle IS NULL").agg(F.zeroifnull(F.sum("count"))).first()
-    floor = max(math.ceil(total / RARITY), 1)
-    suspects = estimates.where(f"shingle IS NOT NULL AND count > {floor - total // (2 * RARITY)}")
-    suspects = share(np.sort(suspects.toArrow()["shingle"].to_numpy()))
+    slot_counts = _count_by_slot(texts, size, slots=4 * RARITY)
+    floor = max(math.ceil(slot_counts.sum() / RARITY), 1)
+    is_crowded = share(slot_counts > floor)
 
     def suspects_in(chunk: pa.Array) -> pa.Array:
-        places = np.arange(len(suspects.value))
-        found = (values_of(shingles, suspects.value, places, -1) for shingles, _ in count_shingles(chunk, size))
-        return pa.array([np.append(own[own >= 0], -1) for own in found], pa.list_(pa.int64()))
-
-    # Every text also reports the place -1, whose count is then the number of distinct texts.
-    found = texts.select("digest", per_text(suspects_in, "array<bigint>", "text").alias("places")).distinct()
-    # For a plain explode, Spark would test the lists for being empty first, and compute them twice to do so.
-    counted = found.select(F.explode_outer("places").alias("place")).groupBy("place").count()
-    counted = counted.where(f"place = -1 OR count > {floor}").toArrow().sort_by("place")
-    places, counts = counted["place"].to_numpy(), counted["count"].to_numpy()
-    n_texts = counts.max(initial=0)
+        crowded = is_crowded.value
+        found = [shingles[crowded[shingles % len(crowded)]] for shingles, _ in count_shingles(chunk, size)]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    suspects = texts.select("digest", per_text(suspects_in, "array<bigint>", "text").alias("suspects")).distinct()
+    # Every text also reports a null, whose count is then the number of distinct texts.
+    reported = suspects.selectExpr("explode(array_append(suspects, bigint(NULL))) AS shingle")
+    counted = reported.groupBy("shingle").count().where(f"shingle IS NULL OR count > {floor}").toArrow()
+    n_texts = counted["count"].to_numpy().max(initial=0)
+    frequent, counts = (column.to_numpy() for column in counted.drop_null().sort_by("shingle").columns)
 
     def idf(frequency: np.ndarray | int) -> np.ndarray:
         return 1 + np.log((1 + n_texts) / (1 + frequency))
 
-    return ShingleWeights(size, share((suspects.value[places[1:]], idf(counts[1:]) / idf(min(floor, n_texts)))))
+    return ShingleWeights(size, share((frequent, idf(counts) / idf(min(floor, n_texts)))))
 
 
-def _undercount(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """In how many of a partition's texts each shingle is, too low by at most one per 2 * RARITY shingles read.
+def _count_by_slot(texts: DataFrame, size: int, slots: int) -> np.ndarray:
+    """For each slot, how many distinct shingles of all the texts, text by text, have their hash in it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(slots, np.int64)
+        for batch in batches:
+            for shingles, _ in count_shingles(batch["text"], size):
+                np.add.at(counts, shingles % slots, 1)
+        return _packed(dict(enumerate(np.array_split(counts, _STRIPES))))
+
+    limit_batches(texts.sparkSession)
+    per_task = texts.select("text").mapInArrow(count, _STRIPE).repartition("stripe")
+    totals = _added(per_task.mapInArrow(lambda batches: _packed(_added(batches)), _STRIPE).toArrow().to_batches())
+    return np.concatenate([totals[stripe] for stripe in range(_STRIPES)]) if totals else np.zeros(slots, np.int64)
+
+
+def _packed(stripes: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Each stripe's counts in the narrowest type that holds them, which is mostly one byte."""
+    narrow = {stripe: counts.astype(np.min_scalar_type(counts.max(initial=0))) for stripe, counts in stripes.items()}
+    if rows := [{"stripe": stripe, "type": own.dtype.str, "counts": own.tobytes()} for stripe, own in narrow.items()]:
+        yield pa.RecordBatch.from_pylist(rows)
 
-    Shingles are counted in blocks, and those that a block has once are left out, which is nearly all.
-    Null stands for all shingles, and is counted exactly.
-    """
 
-    def counted(block: list[np.ndarray], least: int) -> pa.RecordBatch:
-        shingles, counts = np.unique(np.concatenate(block), return_counts=True)
-        kept = counts >= least
-        keys = pa.concat_arrays([pa.array(shingles[kept]), pa.nulls(1, pa.int64())])
-        return pa.record_batch({"shingle": keys, "count": np.append(counts[kept], counts.sum())})
-
-    block, held, read = [], 0, 0
-    for batch in batches:
-        for shingles, _ in count_shingles(batch["text"], size):
-            block.append(shingles)
-            held, read = held + len(shingles), read + len(shingles)
-            # A full block may lose two and loses one. That leaves one for the last block, however short it is.
-            if held >= 4 * RARITY:
-                yield counted(block, least=2)
-                block, held = [], 0
-    if block:
-        yield counted(block, least=2 if read >= 2 * RARITY else 1)
+def _added(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    totals = defaultdict(int)
+    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+        totals[row["stripe"]] += np.frombuffer(row["counts"], row["type"]).astype(np.int64)
+    return totals
