@@ -39,9 +39,13 @@ def git_history_sync(
     """
     store = open_store(spark, source)
     sync = HistorySync.plan(store, scope, as_of)
-    # The flags go first: after the commits are written, a restart could not tell which rows are gone.
-    flag_stale(store, sync.shrunk)
-    sync.record(store.write("commits", sync.commits))
+
+    def write_commits() -> None:
+        # The flags go first: after the commits are written, a restart could not tell which rows are gone.
+        flag_stale(store, sync.shrunk)
+        store.write("commits", sync.commits)
+
+    concurrently(spark, write_commits, sync.write_messages)
     return sync.outcomes.drop("stored_rows")
 
 
@@ -78,12 +82,12 @@ class HistorySync:
         """The outcomes of the commits that lose rows."""
         return self.outcomes.where("file_rows < stored_rows")
 
-    def record(self, written: DataFrame) -> None:
-        """Once the commits are ``written``, store their messages and the two to-do lists."""
+    def write_messages(self) -> None:
+        """Store the commits' messages and the two to-do lists."""
         store = self.store
         texts = self.listed.where("commit_message IS NOT NULL").select(*COMMIT, "commit_message")
         earlier = store.read("commit_messages")
-        hashes = written.selectExpr("repo_id", "cmt_commit_hash AS commit_hash").distinct()
+        hashes = self.commits.selectExpr("repo_id", "cmt_commit_hash AS commit_hash").distinct()
         concurrently(
             store.spark,
             lambda: store.write("commit_messages", upsert(earlier, texts, COMMIT)),

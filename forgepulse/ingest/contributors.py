@@ -47,8 +47,8 @@ def load_contributors(spark: SparkSession, source: Source) -> DataFrame:
     """Upsert the accounts embedded in pages of both platforms into ``contributors``, and return all."""
     store = open_store(spark, source)
     payloads = store.read("payloads")
-    hub = embedded_accounts(parse_pages(payloads, HUB_KINDS, _HUB_SHAPE), HUB)
-    lab = embedded_accounts(parse_pages(payloads, LAB_KINDS, _LAB_SHAPE), LAB)
+    hub = embedded_accounts(HUB, parse_pages(payloads, HUB_KINDS, _HUB_SHAPE))
+    lab = embedded_accounts(LAB, parse_pages(payloads, LAB_KINDS, _LAB_SHAPE))
     return merge_contributors(store, hub.unionByName(lab)).selectExpr(
         "cntrb_id", "cntrb_login", "cntrb_type", "cntrb_canonical", IS_NEW
     )
@@ -95,12 +95,16 @@ def merge_contributors(store: Store, mentions: DataFrame) -> DataFrame:
     return load_sound_items(store, "contributors", mentions, merge)
 
 
-def embedded_accounts(pages: DataFrame, platform: int) -> DataFrame:
+def embedded_accounts(platform: int, *parsed: DataFrame) -> DataFrame:
     """One item per mention of an account in a platform's parsed pages. An id too large for a key is rejected."""
-    items = page_items(pages)
-    lists = [accounts for field, accounts in _ACCOUNTS.items() if field in items.schema["item"].dataType.names]
+
+    def listed(items: DataFrame) -> DataFrame:
+        lists = [accounts for field, accounts in _ACCOUNTS.items() if field in items.schema["item"].dataType.names]
+        return items.selectExpr(*ORIGIN, f"CAST(array({', '.join(lists)}) AS array<array<{HUB_USER}>>) AS lists")
+
     accounts = (
-        items.selectExpr(*ORIGIN, f"inline(flatten(CAST(array({', '.join(lists)}) AS array<array<{HUB_USER}>>)))")
+        union_all(listed(page_items(pages)) for pages in parsed)
+        .selectExpr(*ORIGIN, "inline(flatten(lists))")
         .where("id IS NOT NULL")
         .select(
             *ORIGIN,

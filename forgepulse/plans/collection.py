@@ -89,8 +89,8 @@ def git_collection_run(
     """
     store = open_store(spark, source)
     sync = HistorySync.plan(store, scope, as_of)
-    resolve_authors(store, sync.commits, as_of)
-    sync.record(refresh_identities(store, sync.commits, sync.shrunk))
+    concurrently(spark, lambda: resolve_authors(store, sync.commits, as_of), sync.write_messages)
+    refresh_identities(store, sync.commits, sync.shrunk)
     concurrently(
         spark,
         lambda: commit_summaries.unknown_affiliation_cache(spark, store),
@@ -145,8 +145,8 @@ def _collect_core(store: Store, platform: int, scope: Scope, full: bool) -> Data
     pages = parsed_once(due_pages(store, scope, kinds, None if full else "core_last_collected"), kinds)
 
     def merge_accounts() -> DataFrame:
-        mentions = (embedded_accounts(parse_pages(pages.where("retried IS NULL"), kind), platform) for kind in kinds)
-        return merge_contributors(store, union_all(mentions))
+        due = pages.where("retried IS NULL")
+        return merge_contributors(store, embedded_accounts(platform, *[parse_pages(due, kind) for kind in kinds]))
 
     report, _ = concurrently(store.spark, lambda: _merge_core(store, platform, scope, pages), merge_accounts)
     _record_status(store, "core", report, "issues + pull_requests AS issue_pr_sum")
