@@ -8,9 +8,9 @@ significant segments are combined by the sum statistic of Karlin and Altschul (1
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +27,19 @@ from forgepulse.session import send_with_tasks, stage
 
 send_with_tasks(__name__)
 
-# A word counts as two terms, itself and its first letters, so that a rare form is known by its relatives.
-STEM_LETTERS = 5
+# A word counts as several terms, itself and its stems of these lengths, so that a rare form is known by its relatives.
+# Shorter stems would pass an insult's score on to harmless words.
+STEM_LETTERS = (4, 6)
+
+# A text counts a term at most this often. Insults recur where chance words do not, but no one text may prevail.
+MAX_TIMES = 2
 
 # Terms are hashed to this many values, which bounds the size of a lexicon.
 TERM_HASHES = 1 << 24
 
-# A term scores if its odds are at least twelvefold and the likelihood-ratio test puts them at p < 0.0001.
+# A term scores if several toxic texts have it, its odds are at least twelvefold, and its likelihood-ratio statistic
+# is one that independent occurrences reach with p < 0.0001.
+MIN_TOXIC_TEXTS = 2
 MIN_LOG_ODDS = 2.5
 MIN_TEST_STATISTIC = 15.1
 
@@ -43,6 +49,10 @@ WORD_PENALTY = 0.03
 # A passage is significant if a clean text of the same length is expected to have at most this many as strong.
 MAX_EXPECTED = 0.1
 
+# What is left out of a term's counts is told by a text's label and the times that it has the term.
+_NOTHING = (0, 0)
+_LEFT_OUT = [_NOTHING, *product((0, 1), range(1, MAX_TIMES + 1))]
+
 _SEGMENT = pa.struct({"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64()})
 _SCANNED = "struct<n_words: bigint, segments: array<struct<start: int, end: int, log_odds: double>>>"
 
@@ -85,25 +95,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 500_000,
     """Learn from the documents that ``labels`` marks as ``toxic`` 1 or 0; other labels are ignored.
 
     At most ``max_labels`` labelled documents are used, chosen by a hash of their ids. A document labelled both
-    ways is toxic. A term counts once per text, and copies of a text count once. ``prior`` is the weight, in
-    texts, of the Dirichlet prior that a term is equally common on both sides. Without examples of both kinds
-    no term scores, and all texts get the same score.
+    ways is toxic. A term counts up to ``MAX_TIMES`` per text, and copies of a text count once. ``prior`` is the
+    weight, in occurrences, of the Dirichlet prior that a term is equally common on both sides. Without examples
+    of both kinds no term scores, and all texts get the same score.
     """
     examples = _examples(docs, labels, max_labels)
-    counts = examples.mapInArrow(_count_terms, "term bigint, toxic bigint, clean bigint")
-    counts = stage(counts.groupBy("term").agg(*sums("toxic", "clean")))
-    toxic, clean = counts.agg(*sums("toxic", "clean")).fillna(0).first()
-    share = (toxic + 1) / (toxic + clean + 2)
+    counts = examples.mapInArrow(_count_terms, "term bigint, toxic bigint, clean bigint, toxic_texts bigint")
+    counts = stage(counts.groupBy("term").agg(*sums("toxic", "clean", "toxic_texts")))
+    lexicons = _lexicons(counts, prior)
 
     # Each example is scanned as if it had been left out of the counts, so it scores like an unseen text.
-    def unseen(kind: str, label: int) -> DataFrame:
-        lexicon = _lexicon(counts.withColumn(kind, F.greatest(F.col(kind) - 1, F.lit(0))), share, prior)
-        return examples.where(F.col("toxic") == label).select("toxic", _scan(docs, lexicon).alias("scanned"))
+    def unseen(label: int) -> DataFrame:
+        scanned = _scan(docs, [lexicons[label, times] for times in range(1, MAX_TIMES + 1)])
+        return examples.where(F.col("toxic") == label).select("toxic", scanned.alias("scanned"))
 
-    scanned = stage(unseen("clean", 0).unionByName(unseen("toxic", 1)))
+    scanned = stage(unseen(0).unionByName(unseen(1)))
     chance = _fit_chance(scanned.where("toxic = 0").select("scanned.*"))
     levels = scanned.groupBy("toxic", F.round(_evidence(chance.significant(F.col("scanned"))), 2).alias("evidence"))
-    return ToxicityModel(_lexicon(counts, share, prior), chance, *_fit_curve(sorted(levels.count().collect())))
+    return ToxicityModel(lexicons[_NOTHING], chance, *_fit_curve(sorted(levels.count().collect())))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -112,7 +121,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has the ``start`` and ``end`` of its words, its ``log_odds`` and its ``surprise``. A text without
     passages, such as an empty one, has the lowest score.
     """
-    rows = set_aside(docs, scanned=once(_scan(docs, model.lexicon)))
+    rows = set_aside(docs, scanned=once(_scan(docs, [model.lexicon])))
     rows = rows.withColumn("passages", model.chance.significant(F.col("scanned")))
     rows = rows.withColumn("score", 1 / (1 + F.exp(-model.intercept - model.slope * _evidence(F.col("passages")))))
     return restore(rows, docs, "passages", "score")
@@ -161,43 +170,70 @@ def _least_shingles(texts: pa.Array) -> pa.Array:
 
 
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words, and for each of their vocabulary the term of the word (row 0) and of its stem (row 1)."""
+    """The words, and for each of their vocabulary the term of the word (row 0) and those of its stems."""
     words = split_words(pc.utf8_lower(texts))
-    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS)
-    return words, (np.stack([hash_strings(words.vocabulary), ~hash_strings(stems)]) % TERM_HASHES).astype(np.int64)
+    stems = [~hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, size)) + size for size in STEM_LETTERS]
+    return words, (np.stack([hash_strings(words.vocabulary), *stems]) % TERM_HASHES).astype(np.int64)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of each chunk a term occurs."""
+    """How often the toxic and the clean texts of each chunk count a term, and how many toxic texts have it."""
     for batch in batches:
         labels = batch["toxic"].to_numpy()
         for texts in chunks(batch["text"]):
             words, terms = _terms(texts)
-            pairs, _ = np.unique(words.owners() * TERM_HASHES + terms[:, words.codes], return_counts=True)
-            term, place, total = np.unique(pairs % TERM_HASHES, return_inverse=True, return_counts=True)
-            toxic = np.bincount(place[labels[pairs // TERM_HASHES] == 1], minlength=len(term))
+            pairs, times = np.unique(words.owners() * TERM_HASHES + terms[:, words.codes], return_counts=True)
+            term, place = np.unique(pairs % TERM_HASHES, return_inverse=True)
+            times, label = np.minimum(times, MAX_TIMES), labels[pairs // TERM_HASHES]
+            parts = {"toxic": times * label, "clean": times * (1 - label), "toxic_texts": label}
+            totals = {name: np.bincount(place, part).astype(np.int64) for name, part in parts.items()}
             labels = labels[len(texts) :]
-            yield pa.record_batch({"term": term, "toxic": toxic, "clean": total - toxic})
+            yield pa.record_batch({"term": term, **totals})
 
 
-def _lexicon(counts: DataFrame, toxic_share: float, prior: float) -> Lexicon:
+def _lexicons(counts: DataFrame, prior: float) -> dict[tuple[int, int], Lexicon]:
+    """The lexicon for each way in which a text can be ``_LEFT_OUT`` of the counts."""
+    toxic, clean = counts.agg(*sums("toxic", "clean")).fillna(0).first()
+    toxic_share = (toxic + 1) / (toxic + clean + 2)
+    log_odds = [_log_odds(label, times, toxic_share, prior) for label, times in _LEFT_OUT]
+    scoring = counts.select("term", once(F.array(*log_odds)).alias("log_odds")).where("array_max(log_odds) > 0")
+    table = scoring.toArrow().sort_by("term")
+    terms, columns = table["term"].to_numpy(), pc.list_flatten(table["log_odds"]).to_numpy().reshape(-1, len(_LEFT_OUT))
+    return {left_out: Lexicon(terms[own > 0], own[own > 0]) for left_out, own in zip(_LEFT_OUT, columns.T)}
+
+
+def _log_odds(label: int, times: int, toxic_share: float, prior: float) -> Column:
+    """A term's log-odds without one text of that ``label`` that counts it so many ``times``; 0 unless it scores."""
+    in_toxic = F.greatest(F.col("toxic") - times * label, F.lit(0))
+    in_clean = F.greatest(F.col("clean") - times * (1 - label), F.lit(0))
     # Each side's count as it would be if that side were all the examples.
-    toxic, clean = F.col("toxic") / toxic_share, F.col("clean") / (1 - toxic_share)
-    total = F.col("toxic") + F.col("clean")
+    toxic, clean, total = in_toxic / toxic_share, in_clean / (1 - toxic_share), in_toxic + in_clean
     log_odds = F.log((toxic + prior) / (clean + prior))
-    statistic = 2 * (F.col("toxic") * F.log(toxic / total) + F.zeroifnull(F.col("clean") * F.log(clean / total)))
-    scoring = counts.where(F.when(log_odds >= MIN_LOG_ODDS, statistic >= MIN_TEST_STATISTIC))
-    table = scoring.select("term", log_odds).toArrow().sort_by("term")
-    return Lexicon(*(column.to_numpy() for column in table.columns))
+    statistic = 2 * (in_toxic * F.log(toxic / total) + F.zeroifnull(in_clean * F.log(clean / total)))
+    is_high = (F.col("toxic_texts") - label >= MIN_TOXIC_TEXTS) & (log_odds >= MIN_LOG_ODDS)
+    return F.when(F.when(is_high, statistic >= MIN_TEST_STATISTIC), log_odds).otherwise(0.0)
+
+
+def _word_scores(words: Words, terms: np.ndarray, lexicons: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The best log-odds of each word's terms. A term that its text has k times reads lexicon k, or else the last."""
+    log_odds = np.stack([values_of(terms, *lexicon, default=0.0) for lexicon in lexicons])
+    places = np.flatnonzero(log_odds.any(axis=(0, 1))[words.codes])
+    codes = words.codes[places]
+    pairs = words.owners()[places] * TERM_HASHES + terms[:, codes]
+    _, pair, times = np.unique(pairs, return_inverse=True, return_counts=True)
+    chosen = np.minimum(times, len(lexicons))[pair].reshape(1, *pairs.shape) - 1
+    scores = np.zeros(len(words.codes))
+    scores[places] = np.take_along_axis(log_odds[:, :, codes], chosen, axis=0).max(axis=(0, 1))
+    return scores
 
 
-def _scan(docs: DataFrame, lexicon: Lexicon) -> Column:
-    """The number of words and the maximal segments of the column ``text``."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(lexicon))
+def _scan(docs: DataFrame, lexicons: Sequence[Lexicon]) -> Column:
+    """The number of words and the maximal segments of the column ``text``, by :func:`_word_scores`."""
+    shared = docs.sparkSession.sparkContext.broadcast([*map(tuple, lexicons)])
 
     def scan(texts: pa.Array) -> pa.Array:
         words, terms = _terms(texts)
-        scores = values_of(terms, *shared.value, default=0.0).max(axis=0)[words.codes]
+        scores = _word_scores(words, terms, shared.value)
         segments = []
         for start, end in pairwise(words.bounds):
             places = np.flatnonzero(scores[start:end])

@@ -47,6 +47,25 @@ def test_passages_are_found_wherever_they_are(spark, model):
     assert all(not row.passages and 0 < row.score < 0.05 for row in found.values())
 
 
+def test_few_texts_teach_a_recurring_stem_but_one_text_teaches_nothing(spark):
+    # Made-up insults. No form occurs twice, and the forms share just their first four letters.
+    toxic = [text_with(seed, {10: f"zorg{seed}a", 30: f"zorg{seed}b"}) for seed in range(3)]
+    toxic.append(text_with(3, dict.fromkeys(range(0, 80, 4), "teapot")))
+    texts = toxic + [text_with(seed, {}) for seed in range(100, 140)]
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts))], LABELS)
+    unseen = [text_with(500, {3: "zorgling", 9: "zorgs", 12: "zorged"}), "teapot " * 20, "zorro " * 20]
+    found = by_id(score_toxicity(numbered(spark, unseen), fit_toxicity(numbered(spark, texts), labels)))
+    assert [[passage[:2] for passage in found[i].passages] for i in range(3)] == [[(3, 13)], [], []]
+    assert found[0].score > 0.7 and found[1].score == found[2].score < 0.1
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_kind_teach_no_term(spark, label):
+    texts = [text_with(seed, {}, count=400) for seed in range(30)]
+    labels = spark.createDataFrame([(i, label) for i in range(len(texts))], LABELS)
+    assert not len(fit_toxicity(numbered(spark, texts), labels).lexicon.terms)
+
+
 def test_without_labels_all_texts_score_alike(spark):
     docs = numbered(spark, ["some words", None])
     scored = score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame([], LABELS)))
@@ -61,3 +80,10 @@ def test_accuracy_on_held_out_documents(spark, data_dir):
     held_out = [label for label in table(folder, "labels") if is_held_out(label["doc_id"])]
     clean, toxic = ([found[row["doc_id"]].predicted for row in held_out if row["toxic"] == kind] for kind in (0, 1))
     assert sum(toxic) > 0.9 * len(toxic) and sum(clean) < 0.005 * len(clean)
+
+
+def test_a_few_hundred_labels_find_most_toxic_documents(spark, small):
+    found = by_id(toxicity_scores(spark, small))
+    held_out = [label for label in table(small, "labels") if is_held_out(label["doc_id"])]
+    clean, toxic = ([found[row["doc_id"]].predicted for row in held_out if row["toxic"] == kind] for kind in (0, 1))
+    assert sum(toxic) > 0.8 * len(toxic) and not sum(clean)
