@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.rows import digest, restore, set_aside, whole_text
-from forgepulse.llm.shingles import ShingleWeights, fit_shingle_weights
+from forgepulse.llm.shingles import ShingleWeights, weigh_and_sign
 from forgepulse.llm.weighted_minhash import WeightedMinHash
-from forgepulse.llm.words import bounds_of, per_text, positions_in
+from forgepulse.llm.words import bounds_of, positions_in
 from forgepulse.operators.components import connected_components
 from forgepulse.operators.joins import lookup
 from forgepulse.operators.ranking import first_per_key
-from forgepulse.session import send_with_tasks, stage
+from forgepulse.session import send_with_tasks, stage, stage_outcome
 
 send_with_tasks(__name__)
 
@@ -70,17 +70,14 @@ def _text_classes(docs: DataFrame, threshold: float, shingle_words: int, minhash
     """Per distinct text: its ``digest``, ``class_id`` and ``class_size``, and whether it ``is_first`` of its class."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
-    rows = docs.select("doc_id", digest(whole_text()).alias("digest"), whole_text().alias("text"))
-    weights = fit_shingle_weights(rows, shingle_words)
+    copies = docs.select("doc_id", whole_text().alias("text")).groupBy("text")
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    distinct = distinct.withColumn("digest", digest("text"))
+    return stage_outcome(docs.sparkSession, lambda: _classify(distinct, threshold, shingle_words, minhash))
 
-    def sign(chunk: pa.Array) -> pa.Array:
-        return pa.array([minhash.band_keys(*vector) for vector in weights.vectors(chunk)], pa.list_(pa.int64()))
-
-    signed = rows.withColumns({"buckets": per_text(sign, "array<bigint>", "text"), "bytes": F.octet_length("text")})
-    copies = signed.groupBy("digest", "bytes", "buckets")
-    texts = copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    texts = stage(texts.withColumn("node", F.monotonically_increasing_id()))
 
+def _classify(distinct: DataFrame, threshold: float, shingle_words: int, minhash: WeightedMinHash) -> DataFrame:
+    rows, texts, weights = weigh_and_sign(distinct, shingle_words, minhash.band_keys)
     verify = partial(_verify_tile, weights=weights, threshold=threshold)
     texts = _with_class(texts, _link(texts, rows, verify))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
@@ -94,14 +91,13 @@ def _link(texts: DataFrame, rows: DataFrame, verify: partial) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        members = tiles.select("tile", "node", "block", "class", "buckets", "text")
+        members = tiles.select("tile", "node", "block", "class", "buckets", "text", "frequencies")
         return members.groupBy("tile").applyInArrow(lambda tile: verify(tile), "a bigint, b bigint")
 
     seats = texts.select("node", F.explode("buckets").alias("bucket"))
     shared = seats.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("count")).where("count > 1")
     seats = stage(lookup(seats, shared.drop("count"), "bucket", "inner"))
-    candidates = lookup(rows.select("digest", "text"), stage(_blocks(texts, seats)), "digest", "inner")
-    candidates = stage(candidates.drop("digest").dropDuplicates(["node"]))
+    candidates = stage(rows.select("node", "text").join(stage(_blocks(texts, seats)), "node"))
 
     components = connected_components(links_in(candidates.selectExpr("*", "block AS tile", "node AS class")))
     seats = seats.select("node", "bucket").join(candidates.select("node", "block"), "node")
@@ -125,7 +121,7 @@ def _blocks(texts: DataFrame, seats: DataFrame) -> DataFrame:
     load = F.sum(F.greatest("bytes", F.lit(MIN_TEXT_BYTES)))
     parts = texts.groupBy("component").agg(F.ceil(load / BLOCK_BYTES).alias("parts"))
     block = F.shiftrightunsigned(F.xxhash64("component", F.pmod(F.xxhash64("digest"), "parts")), 1)
-    return lookup(texts, parts, "component").select("node", "digest", "buckets", block.alias("block"))
+    return lookup(texts, parts, "component").select("node", "buckets", "frequencies", block.alias("block"))
 
 
 def _unsettled(seats: DataFrame) -> DataFrame:
@@ -159,7 +155,7 @@ def _visits(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
 
 def _verify_tile(tile: pa.Table, weights: ShingleWeights, threshold: float) -> pa.Table:
     """Compare each text with the later ones that share a bucket but not its class, and link classes that are alike."""
-    shingles, values = zip(*weights.vectors(tile["text"].combine_chunks()))
+    shingles, values = zip(*weights.vectors(tile))
     bounds = bounds_of([*map(len, shingles)])
     sizes, values = np.diff(bounds), np.concatenate(values)
     totals = np.add.reduceat(values, bounds[:-1])

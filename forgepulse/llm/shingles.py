@@ -3,49 +3,51 @@
 A shingle weighs its count in the text times 1 + ln((1 + N) / (1 + df)), where df of the corpus's N distinct texts
 have it. Boilerplate therefore counts for little when two texts are compared.
 
-Document frequencies have a floor: shingles that are rarer than one in ``RARITY`` of all shingles are equally rare.
-Otherwise being copied would itself lower the weight of just those shingles that near copies share. The floor also
-proves that fewer than ``RARITY`` shingles have a weight of their own, however large the corpus. They are found
-exactly, without shuffling the others, and every task gets them all.
+Every document frequency is exact, and no task holds them all. The texts are cut into bundles, and the range of hashes
+into stripes, both of bounded size. A bundle reports each of its shingles once, with a count, so even one that all
+texts have crowds no task. A stripe adds the reports up and tells each bundle the totals that are above one.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forgepulse.llm.words import chunks, gram_hashes, limit_batches, per_text, split_words, values_of
-from forgepulse.session import send_with_tasks
+from forgepulse.llm.words import bounds_of, chunks, gram_hashes, limit_batches, split_words, values_of
+from forgepulse.session import send_with_tasks, stage
 
 send_with_tasks(__name__)
 
-RARITY = 1 << 19
+# A bundle holds about this much text, and a stripe about as many shingles as a bundle.
+BUNDLE_BYTES = 8 << 20
 
-# The counters of all tasks are added up in this many stripes, each by a task of its own.
-_STRIPES = 256
-_STRIPE = "stripe bigint, type string, counts binary"
+_COUNTS = "bundle bigint, stripe bigint, shingles binary, counts binary"
+_COUNTS_SCHEMA = pa.schema({"bundle": pa.int64(), "stripe": pa.int64(), "shingles": pa.binary(), "counts": pa.binary()})
 
 
 @dataclass(frozen=True)
 class ShingleWeights:
-    """The words in a shingle, and the frequent shingles with their weights, relative to a rare one's."""
+    """The words in a shingle, and the distinct texts in the corpus. Weights are relative to a unique shingle's."""
 
     size: int
-    frequent: Broadcast
+    n_texts: int
 
-    def vectors(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per text, the hashes of its distinct shingles in ascending order, and their weights."""
-        for shingles, counts in count_shingles(texts, self.size):
-            yield shingles, counts * values_of(shingles, *self.frequent.value, default=1.0)
+    def vectors(self, texts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per ``text`` with its ``frequencies``, the ascending hashes of its distinct shingles, and their weights."""
+        counted = count_shingles(texts["text"].combine_chunks(), self.size)
+        for (shingles, counts), packed in zip(counted, texts["frequencies"].to_pylist(), strict=True):
+            yield shingles, self.weigh(counts, _unpacked(packed, len(shingles)))
+
+    def weigh(self, counts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """The weights of shingles with these counts in a text and these document frequencies."""
+        return counts * (1 - np.log((1.0 + frequencies) / 2, dtype=np.float64) / (1 + np.log((1 + self.n_texts) / 2)))
 
 
 def count_shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -61,60 +63,93 @@ def count_shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.
             yield np.unique(shingles.view(np.int64), return_counts=True)
 
 
-def fit_shingle_weights(texts: DataFrame, size: int) -> ShingleWeights:
-    """Count document frequencies over all ``texts`` (``digest``, ``text``) in two passes.
+def weigh_and_sign(
+    texts: DataFrame, size: int, sign: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[DataFrame, DataFrame, ShingleWeights]:
+    """Count document frequencies over ``texts``, which have each ``text`` once, and sign every text's vector.
 
-    The first counts shingles by hash into a fixed number of slots, so many that the usual one stays far below the
-    floor. A frequent shingle must lie in a slot above it, and the second pass counts just those exactly.
+    Returns the texts, each numbered as a ``node``; their signatures; and the weights. In place of the text, a
+    signature has the ``frequencies`` of its shingles and the ``buckets`` that ``sign`` gives for its vector.
     """
-    share = texts.sparkSession.sparkContext.broadcast
-    slot_counts = _count_by_slot(texts, size, slots=4 * RARITY)
-    floor = max(math.ceil(slot_counts.sum() / RARITY), 1)
-    is_crowded = share(slot_counts > floor)
+    texts = stage(_bundled(texts))
+    n_texts, n_bytes = texts.agg(F.count("*"), F.sum("bytes")).fillna(0).first()
+    weights = ShingleWeights(size, n_texts)
+    repeated = stage(_repeated_shingles(texts, size, stripes=n_bytes // BUNDLE_BYTES + 1))
+
+    def sign_bundle(bundle: pa.Table, totals: pa.Table) -> pa.Table:
+        known, frequencies, _ = _joined(totals)
+        order = known.argsort()
+        known, frequencies, packed, buckets = known[order], frequencies[order], [], []
+        for shingles, counts in count_shingles(bundle["text"].combine_chunks(), size):
+            own = values_of(shingles, known, frequencies, default=1)
+            packed.append(_packed(own))
+            buckets.append(sign(shingles, weights.weigh(counts, own)))
+        signed = bundle.drop_columns(["text", "bundle"]).append_column("frequencies", pa.array(packed, pa.binary()))
+        return signed.append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
+
+    added = {"frequencies": F.lit(None).cast("binary"), "buckets": F.lit(None).cast("array<bigint>")}
+    schema = texts.drop("text", "bundle").withColumns(added).schema
+    signatures = texts.groupBy("bundle").cogroup(repeated.groupBy("bundle")).applyInArrow(sign_bundle, schema)
+    return texts.drop("bundle"), stage(signatures), weights
+
+
+def _bundled(texts: DataFrame) -> DataFrame:
+    """Add each text's ``node``, ``bytes`` and ``bundle``, which is a run of neighbours named by its first node."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = bounds_of(batch["bytes"].to_numpy())[:-1] // BUNDLE_BYTES
+            yield batch.append_column("bundle", batch["node"].take(np.searchsorted(runs, runs)))
 
-    def suspects_in(chunk: pa.Array) -> pa.Array:
-        crowded = is_crowded.value
-        found = [shingles[crowded[shingles % len(crowded)]] for shingles, _ in count_shingles(chunk, size)]
-        return pa.array(found, pa.list_(pa.int64()))
+    limit_batches(texts.sparkSession)
+    texts = texts.withColumns({"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text")})
+    return texts.mapInArrow(cut, texts.withColumn("bundle", F.lit(None).cast("long")).schema)
 
-    suspects = texts.select("digest", per_text(suspects_in, "array<bigint>", "text").alias("suspects")).distinct()
-    # Every text also reports a null, whose count is then the number of distinct texts.
-    reported = suspects.selectExpr("explode(array_append(suspects, bigint(NULL))) AS shingle")
-    counted = reported.groupBy("shingle").count().where(f"shingle IS NULL OR count > {floor}").toArrow()
-    n_texts = counted["count"].to_numpy().max(initial=0)
-    frequent, counts = (column.to_numpy() for column in counted.drop_null().sort_by("shingle").columns)
 
-    def idf(frequency: np.ndarray | int) -> np.ndarray:
-        return 1 + np.log((1 + n_texts) / (1 + frequency))
+def _repeated_shingles(texts: DataFrame, size: int, stripes: int) -> DataFrame:
+    """By ``bundle`` and ``stripe``, the ``shingles`` that several texts of the corpus have, and their ``counts``."""
 
-    return ShingleWeights(size, share((frequent, idf(counts) / idf(min(floor, n_texts)))))
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.array([(stripe << 64) // stripes - (1 << 63) for stripe in range(stripes)], np.int64)
+        for batch in batches:
+            for bundle in batch["bundle"].unique().to_pylist():
+                own = count_shingles(batch["text"].filter(pc.equal(batch["bundle"], bundle)), size)
+                shingles, counts = np.unique(np.concatenate([found for found, _ in own]), return_counts=True)
+                parts = enumerate(pairwise([*np.searchsorted(shingles, starts), len(shingles)]))
+                rows = [_row(bundle, stripe, shingles[a:b], counts[a:b]) for stripe, (a, b) in parts if a < b]
+                yield pa.RecordBatch.from_pylist(rows, _COUNTS_SCHEMA)
 
+    reports = texts.select("bundle", "text").mapInArrow(report, _COUNTS)
+    return reports.groupBy("stripe").applyInArrow(lambda stripe: _add_up(stripe), _COUNTS)
 
-def _count_by_slot(texts: DataFrame, size: int, slots: int) -> np.ndarray:
-    """For each slot, how many distinct shingles of all the texts, text by text, have their hash in it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots, np.int64)
-        for batch in batches:
-            for shingles, _ in count_shingles(batch["text"], size):
-                np.add.at(counts, shingles % slots, 1)
-        return _packed(dict(enumerate(np.array_split(counts, _STRIPES))))
+def _add_up(reports: pa.Table) -> pa.Table:
+    """A stripe's reports with the corpus's totals for their counts, and without the shingles of just one text."""
+    shingles, counts, bounds = _joined(reports)
+    _, places = np.unique(shingles, return_inverse=True)
+    totals, rows = np.bincount(places, counts).astype(np.int64)[places], []
+    for bundle, stripe, (a, b) in zip(reports["bundle"].to_pylist(), reports["stripe"].to_pylist(), pairwise(bounds)):
+        if len(repeated := a + np.flatnonzero(totals[a:b] > 1)):
+            rows.append(_row(bundle, stripe, shingles[repeated], totals[repeated]))
+    return pa.Table.from_pylist(rows, _COUNTS_SCHEMA)
 
-    limit_batches(texts.sparkSession)
-    per_task = texts.select("text").mapInArrow(count, _STRIPE).repartition("stripe")
-    totals = _added(per_task.mapInArrow(lambda batches: _packed(_added(batches)), _STRIPE).toArrow().to_batches())
-    return np.concatenate([totals[stripe] for stripe in range(_STRIPES)]) if totals else np.zeros(slots, np.int64)
+
+def _row(bundle: int, stripe: int, shingles: np.ndarray, counts: np.ndarray) -> dict:
+    return {"bundle": bundle, "stripe": stripe, "shingles": shingles.tobytes(), "counts": _packed(counts)}
+
+
+def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles and the counts of all rows end to end, and the bounds of the rows in them."""
+    hashes = rows["shingles"].to_pylist()
+    sizes = [len(own) // 8 for own in hashes]
+    counts = np.concatenate([np.empty(0, np.int64), *map(_unpacked, rows["counts"].to_pylist(), sizes)], dtype=np.int64)
+    return np.frombuffer(b"".join(hashes), np.int64), counts, bounds_of(sizes)
 
 
-def _packed(stripes: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Each stripe's counts in the narrowest type that holds them, which is mostly one byte."""
-    narrow = {stripe: counts.astype(np.min_scalar_type(counts.max(initial=0))) for stripe, counts in stripes.items()}
-    if rows := [{"stripe": stripe, "type": own.dtype.str, "counts": own.tobytes()} for stripe, own in narrow.items()]:
-        yield pa.RecordBatch.from_pylist(rows)
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in the narrowest type that holds them, which is mostly one byte."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0))).tobytes()
 
 
-def _added(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    totals = defaultdict(int)
-    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-        totals[row["stripe"]] += np.frombuffer(row["counts"], row["type"]).astype(np.int64)
-    return totals
+def _unpacked(packed: bytes, length: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // length if length else 1}")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -90,6 +91,20 @@ def short_lived_stages() -> Iterator[None]:
             folder.remove()
 
 
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``compute`` returns, and free the disk that the steps towards them took.
+
+    Spark drops each step's shuffle as soon as the step is over, and the folders staged on the way go at the end.
+    """
+    outside, before = copy_context(), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        with short_lived_stages():
+            return outside.run(stage, compute())
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""

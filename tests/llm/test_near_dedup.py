@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 from forgepulse.llm import near_dedup, shingles
 from forgepulse.llm.near_dedup import drop_near_duplicates, with_duplicate_classes
 from forgepulse.llm.queries import duplicate_classes
-from forgepulse.llm.rows import digest
 from forgepulse.llm.weighted_minhash import WeightedMinHash
 from tests.llm.support import documents, folded_words, numbered, random_words, table
 from tests.support import rows
 
 
-def tf_idf(texts, floor=1):
+def tf_idf(texts):
     """The vector of each distinct text."""
     counts = {}
     for text in set(texts):
         words = folded_words(text.lower())
         counts[text] = Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1) if words else 0))
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + max(n, floor))) for shingle, n in frequency.items()}
+    idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in frequency.items()}
     return {text: {shingle: n * idf[shingle] for shingle, n in own.items()} for text, own in counts.items()}
 
 
@@ -60,8 +59,8 @@ def test_samples_agree_as_often_as_vectors_are_similar(size):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_frequent_shingles_are_counted_exactly(spark, monkeypatch, partitions):
-    monkeypatch.setattr(shingles, "RARITY", 200)
+def test_all_shingles_are_counted_exactly(spark, monkeypatch, partitions):
+    monkeypatch.setattr(shingles, "BUNDLE_BYTES", 5000)
     passages = {every: random_words(-every, 6) for every in (2, 3, 5, 6, 7, 20)}
     texts = [
         " ".join(random_words(100 + i, 20) + [w for every, words in passages.items() if i % every == 0 for w in words])
@@ -69,11 +68,22 @@ def test_frequent_shingles_are_counted_exactly(spark, monkeypatch, partitions):
     ]
     texts += texts[:1] * 10
     vectors = tf_idf(texts)
-    floor = math.ceil(sum(len(vectors[text]) for text in texts) / 200)
-    docs = numbered(spark, texts).repartition(partitions).withColumn("digest", digest("text"))
-    ((_, weights),) = shingles.fit_shingle_weights(docs, 5).vectors(pa.array(texts[:1]))
-    expected = np.sort([*tf_idf(texts, floor)[texts[0]].values()])
-    assert np.sort(weights) == pytest.approx(expected / expected.max()) and len(set(expected)) > 3
+    distinct = numbered(spark, texts).select("text").distinct().repartition(partitions)
+    nodes, signatures, weights = shingles.weigh_and_sign(distinct, 5, lambda _, values: values.view(np.int64))
+    found = nodes.select("node", "text").join(signatures, "node").toArrow()
+    assert sorted(found["text"].to_pylist()) == sorted(vectors) and len(set(vectors[texts[0]].values())) > 3
+    for row, (_, verified) in zip(found.to_pylist(), weights.vectors(found), strict=True):
+        expected = np.sort([*vectors[row["text"]].values()])
+        assert np.sort(verified) == pytest.approx(expected / expected.max())
+        assert row["buckets"] == verified.view(np.int64).tolist()
+
+
+def test_copies_of_another_text_do_not_change_a_class(spark):
+    passage = random_words(1, 184)
+    texts = [" ".join(passage + random_words(seed, 20)) for seed in (2, 3)] + [" ".join(random_words(4, 2000))] * 600
+    expected = classes_by_all_pairs(texts)
+    assert expected[:3] == [0, 1, 2]
+    assert rows(with_duplicate_classes(numbered(spark, texts)), "doc_id", "class_id") == list(enumerate(expected))
 
 
 def test_classes_by_hand(spark):
