@@ -15,12 +15,15 @@ from forgepulse.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-# An element's random variables are one of this many rows drawn in advance, chosen by its hash.
+# An element's random variables are one of this many rows drawn in advance, chosen by its hash. Elements that share
+# a row can tie in cost. The least hash then wins, so a sample does not depend on how a vector is sliced.
 _DRAWN_ROWS = 1 << 14
 
 # A long vector is sampled in slices of this many elements, which bounds the working memory.
 _SLICE = 4096
 
+_GREATEST_HASH = np.iinfo(np.int64).max
+
 
 @dataclass(frozen=True)
 class WeightedMinHash:
@@ -42,13 +45,14 @@ class WeightedMinHash:
             for sample, places in [(self._sample_ones, weights == 1), (self._sample, weights != 1)]
             for part in _slices(np.flatnonzero(places))
         ]
-        costs, samples = map(np.array, zip(*parts))
-        best = np.take_along_axis(samples, costs.argmin(axis=0)[None], axis=0)
+        costs, winners, steps = map(np.array, zip(*parts))
+        cheapest = np.where(costs == costs.min(axis=0), winners, _GREATEST_HASH)
+        best = np.take_along_axis(winners + steps, cheapest.argmin(axis=0)[None], axis=0)
         numbers = np.arange(self.bands, dtype=np.uint64)
         return hash_together([numbers, *best.reshape(self.band_samples, self.bands).view(np.uint64)]).view(np.int64)
 
-    def _sample(self, elements: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per sample, the least cost and a hash of the element and the step that have it.
+    def _sample(self, elements: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per sample, the least cost, the least element that has it, and that element's step.
 
         The step is t = floor(ln(weight) / r + beta), and the cost is ln a = ln c - r (t - beta + 1).
         """
@@ -56,16 +60,17 @@ class WeightedMinHash:
         steps = np.floor(np.log(weights, dtype=np.float32)[:, None] / r + beta)
         costs = cost_at_one - r * steps
         winners = costs.argmin(axis=0), np.arange(costs.shape[1])
-        return costs[winners], elements[winners[0]] + steps[winners].astype(np.int64)
+        return costs[winners], elements[winners[0]], steps[winners].astype(np.int64)
 
-    def _sample_ones(self, elements: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _sample_ones(self, elements: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same for weights of 1, which most are. Their step is 0, so the order of their costs is known."""
         ranks, ranked_rows = self._ranking
         rows, samples = elements % _DRAWN_ROWS, np.arange(ranks.shape[1])
         best_rows = ranked_rows[ranks.take(rows, axis=0).min(axis=0), samples]
         holders = np.empty(_DRAWN_ROWS, np.int64)
-        holders[rows] = elements
-        return self._variables[2][best_rows, samples], holders[best_rows]
+        holders[rows] = _GREATEST_HASH
+        np.minimum.at(holders, rows, elements)
+        return self._variables[2][best_rows, samples], holders[best_rows], np.zeros(len(samples), np.int64)
 
     @cached_property
     def _variables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
