@@ -2,7 +2,8 @@
 
 A source's bid for its block k, counted from 0, is the quotient target / (2k + 1). The highest bids win, and fill one
 shard after another in that order. Every shard thus gets a whole number of blocks from each source, and any run of
-shards from the first on is itself apportioned to the targets, so training can stop after any of them.
+shards from the first on is itself apportioned to the targets, so training can stop after any of them. A source's last
+block is only as long as the rest of its target, so even a source far smaller than a block gets its share.
 
 A seed then selects the blocks that meet these quotas. It shuffles each source's documents, which are laid end to end
 once per epoch and cut into blocks, and the first blocks are taken. That is as random as picking among fixed blocks,
@@ -35,7 +36,7 @@ class Mix(NamedTuple):
     ``documents`` has every row once, with its ``size``, its source's ``source_size`` and ``target``, and the words
     ``taken`` from it, repeats counted. ``draws`` has a row once for each ``epoch`` that takes at least half of it,
     with the ``mix_shard`` that holds its middle. ``quotas`` has the ``blocks`` of ``block_size`` words that each
-    ``mix_shard`` gets from each ``source``.
+    ``mix_shard`` gets from each ``source``; a source's last block may be shorter.
     """
 
     documents: DataFrame
@@ -51,8 +52,9 @@ def mix_sources(
 
     Words stand between ASCII white space. Null is a source like any other. Weights given twice add up, and a source
     without a positive weight gives nothing. A target stops at ``max_epochs`` times its source's size, and the excess
-    is shared among the others by weight. What is taken of a source is its target in whole blocks. It is read to its
-    end before any document is repeated, and at most one document is cut. Texts without words are never drawn.
+    is shared among the others by weight. What is taken of a source is its target to the nearest word, and a word at
+    least if that is positive. It is read to its end before any document is repeated, and at most one document is
+    cut. Texts without words are never drawn.
     """
     if budget < 0 or min(max_epochs, shards) < 1:
         raise ValueError("the budget may not be negative, and there must be an epoch and a shard")
@@ -69,8 +71,8 @@ def mix_sources(
     targets = stage(_targets(tape.totals, weights, budget, max_epochs))
     seats, block_size = _apportion(targets, shards)
 
-    won = seats.groupBy("origin").agg((F.count("*") * block_size).alias("quota"))
-    rows = lookup(tape.rows, stage(targets.join(won, "origin", "left").fillna({"quota": 0})), "origin")
+    last_seats = seats.where("is_last").selectExpr("origin", "mix_shard AS last_shard")
+    rows = lookup(tape.rows, stage(targets.join(last_seats, "origin", "left")), "origin")
     starts = F.expr(f"transform(sequence(0, {max_epochs - 1:d}), epoch -> start + epoch * source_size)")
     parts = F.transform(starts, lambda start: F.least(F.greatest(F.col("quota") - start, F.lit(0)), "size"))
     documents = rows.withColumn("taken", F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total + part))
@@ -78,8 +80,9 @@ def mix_sources(
     middles = F.transform(starts, lambda start: start + F.expr("(size - 1) DIV 2"))
     draws = rows.select("*", F.posexplode(middles).alias("epoch", "middle")).where("size > 0 AND middle < quota")
     draws = draws.withColumn("block", F.expr(f"middle DIV {block_size}"))
-    # Sources that win no block have no row here, so there are at most MAX_BLOCKS.
-    draws = draws.join(F.broadcast(seats), ["origin", "block"])
+    # Last blocks come with their source's row, so at most MAX_BLOCKS are broadcast, however many sources there are.
+    draws = draws.join(F.broadcast(seats.where("NOT is_last").drop("is_last")), ["origin", "block"], "left")
+    draws = draws.withColumn("mix_shard", F.coalesce("mix_shard", "last_shard"))
     return Mix(
         restore(documents, docs, "size", "source_size", "target", "taken"),
         restore(draws, docs, "epoch", "mix_shard"),
@@ -102,6 +105,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: in
 
     Sources reach their caps in the order of cap by weight. Supposing that just those before a source are capped
     gives a level that is never too high, and right for one source, so the greatest of these is the level.
+    The ``quota`` is the target in whole words.
     """
     weight = F.sum(F.col("weight").cast("double")).alias("weight")
     given = weights.groupBy(_origin().alias("origin")).agg(weight).where("weight > 0 AND NOT isnan(weight)")
@@ -115,21 +119,23 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     rest = budget * F.col("all_sizes") - F.zeroifnull("caps_before")
     level = sources.agg(F.max(F.try_divide(rest, F.col("all_weight") - F.zeroifnull("weight_before")))).first()[0]
     target = F.least(F.col("weight") * (level or 0.0), "cap")
-    return sources.select("origin", F.col("size").alias("source_size"), target.alias("target"))
+    quota = F.when(target > 0, F.greatest(F.round(target).cast("long"), F.lit(1))).otherwise(0)
+    return sources.select("origin", F.col("size").alias("source_size"), target.alias("target"), quota.alias("quota"))
 
 
 def _apportion(targets: DataFrame, shards: int) -> tuple[DataFrame, int]:
-    """The ``mix_shard`` of each winning ``block`` of each source, and the size of a block.
+    """The ``mix_shard`` of each ``block`` of each source and whether it ``is_last``, and the size of a block.
 
-    A source bids only with the blocks that begin below its target, so it never exceeds that by a whole block.
+    A source bids with the blocks that begin below its quota. All get a seat, in the order of their bids.
     """
     bidders = targets.where("target > 0")
     total, smallest = bidders.agg(F.round(F.sum("target")), F.min("target")).fillna(0).first()
     block_size = max(int(smallest / (shards * BLOCKS_PER_SHARD)), math.ceil(total / MAX_BLOCKS), 1)
-    winners = math.ceil(total / block_size)
+    bidders = bidders.withColumn("last_block", F.expr(f"(quota - 1) DIV {block_size}"))
+    n_seats = bidders.agg(F.sum(F.col("last_block") + 1)).first()[0] or 1
 
-    blocks = F.sequence(F.lit(0), F.ceil(F.col("target") / block_size) - 1)
+    blocks = F.sequence(F.lit(0), "last_block")
     bids = bidders.withColumn("block", F.explode(blocks)).withColumn("quotient", F.expr("target / (2 * block + 1)"))
-    seats = _in_order(bids, [F.desc("quotient"), "origin"], position="seat").where(F.col("seat") <= winners)
-    shard = F.expr(f"int((seat - 1) * {shards:d} DIV {max(winners, 1)})")
-    return stage(seats.select("origin", "block", shard.alias("mix_shard"))), block_size
+    seats = _in_order(bids, [F.desc("quotient"), "origin"], position="seat")
+    shard = f"int((seat - 1) * {shards:d} DIV {n_seats}) AS mix_shard"
+    return stage(seats.selectExpr("origin", "block", shard, "block = last_block AS is_last")), block_size

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from forgepulse.llm import mixing
 from forgepulse.llm.mixing import mix_sources
 from forgepulse.llm.queries import source_mix
 from tests.llm.support import by_id, documents, spaced_words, table
@@ -63,7 +64,7 @@ def test_a_source_is_read_to_its_end_before_it_repeats(mix):
 
 def test_quotas_are_those_of_the_highest_quotients(mix):
     targets, won, expected = {None: 900, "big": 2700, "small": 400}, Counter(), Counter()
-    seats = 4000 // mix.block_size
+    seats = sum(math.ceil(target / mix.block_size) for target in targets.values())
     for seat in range(seats):
         bidding = [source for source in targets if won[source] < math.ceil(targets[source] / mix.block_size)]
         winner = max(bidding, key=lambda source: targets[source] / (2 * won[source] + 1))
@@ -72,6 +73,19 @@ def test_quotas_are_those_of_the_highest_quotients(mix):
     assert {(shard, source): blocks for shard, source, blocks in rows(mix.quotas)} == expected
 
 
+def test_a_source_far_smaller_than_a_block_gets_its_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BLOCKS", 10)
+    sources = ["tiny"] + ["small"] * 30 + ["big"] * 269
+    docs = documents(spark, [(i, "word " * 10, "en", source) for i, source in enumerate(sources)])
+    weights = spark.createDataFrame([("tiny", 1), ("small", 1), ("big", 1)], WEIGHTS)
+    mix = mix_sources(docs, weights, budget=1.5, max_epochs=2, shards=3)
+    assert mix.block_size == 450
+    taken = rows(mix.documents.groupBy("source", "target").sum("taken"))
+    assert taken == [("big", 3880, 3880), ("small", 600, 600), ("tiny", 20, 20)]
+    assert rows(mix.draws.where("source = 'tiny'"), "epoch", "mix_shard") == [(0, 2), (1, 2)]
+    assert rows(mix.draws.groupBy("mix_shard").count()) == [(0, 180), (1, 180), (2, 90)]
+
+
 def test_only_the_seed_changes_the_choice(docs, weights, mix, small_groups_are_hot):
     def taken(seed):
         return rows(mix_sources(docs.repartition(4), weights, 1.0, 2, 3, seed).documents, "doc_id", "taken")
