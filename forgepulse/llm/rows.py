@@ -34,9 +34,9 @@ def keeping_columns(rows: DataFrame, inputs: Sequence[str], step: Callable[[Data
     return step(rows.toDF(*names)).select(*names).toDF(*rows.columns)
 
 
-def whole_text() -> Column:
-    """A document's ``text``, empty if it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    """A document's text, empty if it is null."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def digest(text: ColumnOrName) -> Column:

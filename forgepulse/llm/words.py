@@ -28,6 +28,9 @@ _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in rang
 # 2^64 divided by the golden ratio, the usual multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+# The shifts and multipliers of the SplitMix64 finaliser.
+_SCRAMBLE = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
 
 def limit_batches(spark: SparkSession) -> None:
     """Have Spark send tasks a few chunks at a time, unless the session says how much. Several copies are held."""
@@ -106,6 +109,16 @@ def hash_together(columns: np.ndarray | list[np.ndarray]) -> np.ndarray:
     return combined ^ (combined >> np.uint64(32))
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one map of unsigned 64-bit values in which every bit of the result depends on all bits given."""
+    values = values + _MIXER
+    for shift, multiplier in _SCRAMBLE:
+        values ^= values >> shift
+        values *= multiplier
+    values ^= values >> 31
+    return values
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for each run of ``size`` consecutive words."""
     count = max(len(hashes) - size + 1, 0)
