@@ -13,8 +13,8 @@ from forgepulse.session import send_with_tasks, stage
 
 send_with_tasks(__name__)
 
-# The graph is contracted until it has at most this many edges, which one task labels in less time than a pass takes.
-TASK_EDGES = 100_000
+# A task unites edges until it knows about this many nodes, and then starts afresh, which bounds its memory.
+TASK_NODES = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,45 +23,54 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): in every pass each node merges into the
     neighbour, or itself, that comes first in a fresh pseudo-random order. A pass removes a constant share
     of the nodes whatever the shape of the graph, so a chain of n nodes takes about log n passes over ever
-    smaller tables. Neighbours are only ever reduced by an aggregate, never listed, so a node may have any
+    smaller tables. It removes more, as each task first turns whatever its own edges connect into a star around
+    the first node. Neighbours are only ever reduced by an aggregate, never listed, so a node may have any
     number of them. The label is one of the component's nodes.
     """
     merges: list[DataFrame] = []
-    edges = stage(edges.where("a <> b"))
-    while edges.count() > TASK_EDGES:
-        ends = [f"struct(xxhash64({len(merges)}, {end}) AS turn, {end} AS node)" for end in ("a", "b")]
-        offers = edges.selectExpr(f"least({', '.join(ends)}) AS first", "explode(array(a, b)) AS node")
-        merge = stage(offers.groupBy("node").agg(F.min("first")["node"].alias("component")))
-        merges.append(merge)
+    while not (edges := stage(_as_stars(edges, len(merges)))).isEmpty():
+        first = F.min(F.struct(F.xxhash64(F.lit(len(merges)), "a"), "a"))["a"].alias("component")
+        merges.append(stage(edges.selectExpr("a", "explode(array(a, b)) AS node").groupBy("node").agg(first)))
         for end in ("a", "b"):
-            edges = lookup(edges, merge.withColumnRenamed("node", end), end, "inner")
+            edges = lookup(edges, merges[-1].withColumnRenamed("node", end), end, "inner")
             edges = edges.drop(end).withColumnRenamed("component", end)
-        edges = stage(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    labelled = edges.selectExpr("a AS node", "a AS component").schema
-    labels = stage(edges.coalesce(1).mapInArrow(_label_remainder, labelled))
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     while merges:
         later = labels.selectExpr("node AS component", "component AS label")
-        labels = lookup(merges.pop(), later, "component").selectExpr(
-            "node", "coalesce(label, component) AS component"
-        )
+        labels = lookup(merges.pop(), later, "component").selectExpr("node", "coalesce(label, component) AS component")
     return labels
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the few edges that contraction leaves; a component's label is its smallest node."""
-    parent = {}
+def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Edges that connect the same nodes. Each leads from an ``a`` that precedes its ``b`` in the seed's order."""
+    limit = TASK_NODES
 
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[tuple, tuple] = {}
+        for batch in batches:
+            a_turns, a_nodes, b_turns, b_nodes = (column.to_pylist() for column in batch.columns)
+            for a, b in zip(zip(a_turns, a_nodes), zip(b_turns, b_nodes)):
+                if len(parents) >= limit:
+                    yield _stars(parents, batch["a"].type)
+                    parents = {}
+                first, later = sorted([_root(parents, a), _root(parents, b)])
+                parents[later] = first
+        if parents:
+            yield _stars(parents, batch["a"].type)
 
-    for batch in batches:
-        for edge in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted(map(root, edge))
-            parent[high] = low
-    if parent:
-        kind = batch["a"].type
-        yield pa.record_batch({"node": pa.array(parent, kind), "component": pa.array(map(root, parent), kind)})
+    edges = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    turns = edges.selectExpr(f"xxhash64({seed}, a) AS a_turn", "a", f"xxhash64({seed}, b) AS b_turn", "b")
+    return turns.mapInArrow(unite, edges.schema)
+
+
+def _root(parents: dict[tuple, tuple], node: tuple) -> tuple:
+    while parents.setdefault(node, node) != node:
+        parents[node] = parents[parents[node]]
+        node = parents[node]
+    return node
+
+
+def _stars(parents: dict[tuple, tuple], kind: pa.DataType) -> pa.RecordBatch:
+    rays = [(_root(parents, node)[1], node[1]) for node in parents if parents[node] != node]
+    return pa.record_batch([pa.array(ends, kind) for ends in zip(*rays)], ["a", "b"])
