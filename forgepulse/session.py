@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Python tasks hold several copies of a batch, and working arrays that are many times its size.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,6 +38,7 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **_SMALL_BATCHES,
 }
 
 _staged_in_block: ContextVar[list[Folder]] = ContextVar("staged_in_block")
@@ -70,12 +74,9 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors, and it tells the optimizer the true
     size of the rows. The folder is made for this call alone and is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_shared_folder(spark, "stage")
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
+    staged, folder = _written(rows)
     _staged_in_block.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return staged
 
 
 @contextmanager
@@ -91,18 +92,38 @@ def short_lived_stages() -> Iterator[None]:
             folder.remove()
 
 
-def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Stage the rows that ``compute`` returns, and free the disk that the steps towards them took.
+def stage_outcome(rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` makes of some rows, and free the disk that the steps towards it took.
 
-    Spark drops each step's shuffle as soon as the step is over, and the folders staged on the way go at the end.
+    The steps run in a session of their own, in which Spark drops each shuffle as soon as its step is over, so the
+    caller's settings stay as they are. The folders staged on the way go at the end.
     """
-    outside, before = copy_context(), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    spark = rows.sparkSession
+    own = spark.newSession()
+    for name, value in (_SMALL_BATCHES | spark.conf.getAll | _PROMPT_CLEANUP).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
         with short_lived_stages():
-            return outside.run(stage, compute())
+            outcome, folder = _written(compute(own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")))
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.catalog.dropGlobalTempView(view)
+    _staged_in_block.get([]).append(folder)
+    return spark.read.schema(outcome.schema).parquet(folder.path)
+
+
+def stage_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the staged result of the one before. Only the last two results lie on disk at a time."""
+    results: list[Folder] = []
+    for step in steps:
+        with short_lived_stages():
+            rows, folder = _written(step(rows))
+        if results:
+            results.pop().remove()
+        results.append(folder)
+    _staged_in_block.get([]).extend(results)
+    return rows
 
 
 @contextmanager
@@ -131,3 +152,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def send_with_tasks(module_name: str) -> None:
     """Pickle a module's functions into the tasks that call them, so executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _written(rows: DataFrame) -> tuple[DataFrame, Folder]:
+    folder = new_shared_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder
