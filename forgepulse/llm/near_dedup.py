@@ -11,14 +11,14 @@ classes. Three passes settle every pair that shares a bucket:
 1. Each block is verified on its own. That is all that most buckets need.
 2. Where a bucket spans blocks and still has several classes, one text of its largest class visits all its blocks.
    This joins a large group of near copies at linear cost.
-3. Every text that is still outside its bucket's largest class visits all the bucket's blocks. This costs the
-   product of those texts and the bucket's size, spread over as many tasks as it takes.
+3. Texts that are alike but stay under the threshold, such as pages of one template, fill buckets that are still
+   unsettled. These are exchanged for finer ones, by an exact prefix filter: two texts can reach the threshold only if
+   they share one of their rarest shingles. Every text outside the largest class of such a shingle's bucket then
+   visits that bucket's blocks.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,6 +42,11 @@ MIN_TEXT_BYTES = 2 << 10
 # In the second pass, all of a block's visitors count as coming from this block, so that they share one tile.
 _ENVOYS = -1
 
+# This margin keeps a pair that is exactly at the threshold from being lost to the order of additions.
+_MARGIN = 1e-9
+
+_LINKS = "a bigint, b bigint"
+
 
 def with_duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, minhash: WeightedMinHash = WeightedMinHash()
@@ -73,13 +78,12 @@ def _text_classes(docs: DataFrame, threshold: float, shingle_words: int, minhash
     copies = docs.select("doc_id", whole_text().alias("text")).groupBy("text")
     distinct = copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     distinct = distinct.withColumn("digest", digest("text"))
-    return stage_outcome(docs.sparkSession, lambda: _classify(distinct, threshold, shingle_words, minhash))
+    return stage_outcome(distinct, lambda texts: _classify(texts, threshold - _MARGIN, shingle_words, minhash))
 
 
 def _classify(distinct: DataFrame, threshold: float, shingle_words: int, minhash: WeightedMinHash) -> DataFrame:
-    rows, texts, weights = weigh_and_sign(distinct, shingle_words, minhash.band_keys)
-    verify = partial(_verify_tile, weights=weights, threshold=threshold)
-    texts = _with_class(texts, _link(texts, rows, verify))
+    rows, texts, weights = weigh_and_sign(distinct, shingle_words, minhash.band_keys, threshold)
+    texts = _with_class(texts, _link(texts, rows, weights, threshold))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
     classes = texts.groupBy("class").agg(first, F.sum("copies").alias("class_size"))
     return lookup(texts, classes, "class").selectExpr(
@@ -87,12 +91,21 @@ def _classify(distinct: DataFrame, threshold: float, shingle_words: int, minhash
     )
 
 
-def _link(texts: DataFrame, rows: DataFrame, verify: partial) -> DataFrame:
+def _link(texts: DataFrame, rows: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
 
     def links_in(tiles: DataFrame) -> DataFrame:
         members = tiles.select("tile", "node", "block", "class", "buckets", "text", "frequencies")
-        return members.groupBy("tile").applyInArrow(lambda tile: verify(tile), "a bigint, b bigint")
+        return members.groupBy("tile").applyInArrow(lambda tile: _verify_tile(tile, weights, threshold), _LINKS)
+
+    @F.arrow_udf("array<bigint>")
+    def prefix(text: pa.Array, frequencies: pa.Array) -> pa.Array:
+        found = weights.prefixes(pa.table({"text": text, "frequencies": frequencies}), threshold)
+        return pa.array(list(found), pa.list_(pa.int64()))
+
+    def by_rare_shingle(seats: DataFrame) -> DataFrame:
+        seated = candidates.join(seats.select("node").distinct(), "node", "left_semi")
+        return stage(seated.select("node", "block", F.explode(prefix("text", "frequencies")).alias("bucket")))
 
     seats = texts.select("node", F.explode("buckets").alias("bucket"))
     shared = seats.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("count")).where("count > 1")
@@ -101,13 +114,20 @@ def _link(texts: DataFrame, rows: DataFrame, verify: partial) -> DataFrame:
 
     components = connected_components(links_in(candidates.selectExpr("*", "block AS tile", "node AS class")))
     seats = seats.select("node", "bucket").join(candidates.select("node", "block"), "node")
-    for choose_visitors in (_envoys, _outsiders):
-        seats = stage(_unsettled(_with_class(seats.select("node", "bucket", "block"), components)))
-        if seats.isEmpty():
-            break
-        tiles = lookup(_visits(seats, choose_visitors(seats)), candidates.drop("block"), "node", "inner")
-        components = connected_components(links_in(tiles).union(components.select("node", "component")))
-    return components
+
+    def unsettled(seats: DataFrame) -> DataFrame:
+        return stage(_unsettled(_with_class(seats.select("node", "bucket", "block"), components)))
+
+    def after_visits(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
+        tiles = lookup(_visits(hosts, visitors), candidates.drop("block"), "node", "inner")
+        links = stage(links_in(tiles))
+        return components if links.isEmpty() else connected_components(links.union(components))
+
+    if (seats := unsettled(seats)).isEmpty():
+        return components
+    components = after_visits(seats, _envoys(seats))
+    seats = unsettled(by_rare_shingle(unsettled(seats)))
+    return after_visits(seats, seats.where("class <> largest.class"))
 
 
 def _with_class(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -116,7 +136,7 @@ def _with_class(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 def _blocks(texts: DataFrame, seats: DataFrame) -> DataFrame:
     """The texts that share a bucket, each with its ``block``. Connected ones are in as few blocks as hold them."""
-    neighbourhoods = connected_components(seats.selectExpr("node AS a", "least AS b").distinct())
+    neighbourhoods = connected_components(seats.selectExpr("node AS a", "least AS b"))
     texts = texts.join(neighbourhoods, "node")
     load = F.sum(F.greatest("bytes", F.lit(MIN_TEXT_BYTES)))
     parts = texts.groupBy("component").agg(F.ceil(load / BLOCK_BYTES).alias("parts"))
@@ -138,10 +158,6 @@ def _envoys(seats: DataFrame) -> DataFrame:
     return seats.where("node = largest.envoy").withColumn("block", F.lit(_ENVOYS).cast("long"))
 
 
-def _outsiders(seats: DataFrame) -> DataFrame:
-    return seats.where("class <> largest.class")
-
-
 def _visits(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
     """The texts of each ``tile`` of two blocks: the visitors from either, and the hosts in the other that they meet."""
 
@@ -167,8 +183,7 @@ def _verify_tile(tile: pa.Table, weights: ShingleWeights, threshold: float) -> p
     is_one_block = blocks.min() == blocks.max()
 
     def is_enough(common: np.ndarray, text: int, others: np.ndarray) -> np.ndarray:
-        # The margin keeps a pair that is exactly at the threshold from being lost to the order of additions.
-        return common / (totals[text] + totals[others] - common) >= threshold - 1e-9
+        return common / (totals[text] + totals[others] - common) >= threshold
 
     links, spread_out = [], np.zeros(len(holders))
     for text in range(len(nodes) - 1):

@@ -6,6 +6,8 @@ have it. Boilerplate therefore counts for little when two texts are compared.
 Every document frequency is exact, and no task holds them all. The texts are cut into bundles, and the range of hashes
 into stripes, both of bounded size. A bundle reports each of its shingles once, with a count, so even one that all
 texts have crowds no task. A stripe adds the reports up and tells each bundle the totals that are above one.
+Bundles and stripes both grow in number with the corpus, so reports reach the stripes through as many tiers of relays
+as it takes for no sender to address more than a fixed number.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.words import bounds_of, chunks, gram_hashes, limit_batches, split_words, values_of
+from forgepulse.llm.words import bounds_of, chunks, gram_hashes, split_words, values_of
 from forgepulse.session import send_with_tasks, stage
 
 send_with_tasks(__name__)
@@ -28,6 +30,9 @@ send_with_tasks(__name__)
 # A bundle holds about this much text, and a stripe about as many shingles as a bundle.
 BUNDLE_BYTES = 8 << 20
 
+# A sender cuts its report into about this many pieces at most. One tier of relays takes a corpus past 100 TB.
+FAN_OUT = 4096
+
 _COUNTS = "bundle bigint, stripe bigint, shingles binary, counts binary"
 _COUNTS_SCHEMA = pa.schema({"bundle": pa.int64(), "stripe": pa.int64(), "shingles": pa.binary(), "counts": pa.binary()})
 
@@ -41,14 +46,29 @@ class ShingleWeights:
 
     def vectors(self, texts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per ``text`` with its ``frequencies``, the ascending hashes of its distinct shingles, and their weights."""
-        counted = count_shingles(texts["text"].combine_chunks(), self.size)
-        for (shingles, counts), packed in zip(counted, texts["frequencies"].to_pylist(), strict=True):
-            yield shingles, self.weigh(counts, _unpacked(packed, len(shingles)))
+        return ((shingles, values) for shingles, values, _ in self._described(texts))
+
+    def prefixes(self, texts: pa.Table, threshold: float) -> Iterator[np.ndarray]:
+        """Per text, some shingles of which it has one in common with any text whose similarity reaches ``threshold``.
+
+        With all shingles in one order, rarest first, what two texts share lies from their first common shingle on.
+        From there on must therefore lie that share of either's weight. Shingles of just one text are left out.
+        """
+        for shingles, values, frequencies in self._described(texts):
+            commonest_first = frequencies.argsort(kind="stable")[::-1]
+            prefix = commonest_first[values[commonest_first].cumsum() >= threshold * values.sum()]
+            yield shingles[prefix[frequencies[prefix] > 1]]
 
     def weigh(self, counts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
         """The weights of shingles with these counts in a text and these document frequencies."""
         return counts * (1 - np.log((1.0 + frequencies) / 2, dtype=np.float64) / (1 + np.log((1 + self.n_texts) / 2)))
 
+    def _described(self, texts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        counted = count_shingles(texts["text"].combine_chunks(), self.size)
+        for (shingles, counts), packed in zip(counted, texts["frequencies"].to_pylist(), strict=True):
+            frequencies = _unpacked(packed, len(shingles))
+            yield shingles, self.weigh(counts, frequencies), frequencies
+
 
 def count_shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per text, the hashes of its distinct shingles in ascending order, and how often it has each.
@@ -64,12 +84,13 @@ def count_shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.
 
 
 def weigh_and_sign(
-    texts: DataFrame, size: int, sign: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    texts: DataFrame, size: int, sign: Callable[[np.ndarray, np.ndarray], np.ndarray], threshold: float = 0.0
 ) -> tuple[DataFrame, DataFrame, ShingleWeights]:
     """Count document frequencies over ``texts``, which have each ``text`` once, and sign every text's vector.
 
     Returns the texts, each numbered as a ``node``; their signatures; and the weights. In place of the text, a
-    signature has the ``frequencies`` of its shingles and the ``buckets`` that ``sign`` gives for its vector.
+    signature has the ``frequencies`` of its shingles and the ``buckets`` that ``sign`` gives for its vector. It has
+    no buckets if the shingles that no other text has already keep its similarity to any under ``threshold``.
     """
     texts = stage(_bundled(texts))
     n_texts, n_bytes = texts.agg(F.count("*"), F.sum("bytes")).fillna(0).first()
@@ -77,13 +98,12 @@ def weigh_and_sign(
     repeated = stage(_repeated_shingles(texts, size, stripes=n_bytes // BUNDLE_BYTES + 1))
 
     def sign_bundle(bundle: pa.Table, totals: pa.Table) -> pa.Table:
-        known, frequencies, _ = _joined(totals)
-        order = known.argsort()
-        known, frequencies, packed, buckets = known[order], frequencies[order], [], []
+        frequencies, packed, buckets = _by_shingle(totals), [], []
         for shingles, counts in count_shingles(bundle["text"].combine_chunks(), size):
-            own = values_of(shingles, known, frequencies, default=1)
+            own = values_of(shingles, *frequencies, default=1)
+            values = weights.weigh(counts, own)
             packed.append(_packed(own))
-            buckets.append(sign(shingles, weights.weigh(counts, own)))
+            buckets.append(sign(shingles, values) if values @ (own > 1) >= threshold * values.sum() else [])
         signed = bundle.drop_columns(["text", "bundle"]).append_column("frequencies", pa.array(packed, pa.binary()))
         return signed.append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
 
@@ -101,39 +121,76 @@ def _bundled(texts: DataFrame) -> DataFrame:
             runs = bounds_of(batch["bytes"].to_numpy())[:-1] // BUNDLE_BYTES
             yield batch.append_column("bundle", batch["node"].take(np.searchsorted(runs, runs)))
 
-    limit_batches(texts.sparkSession)
     texts = texts.withColumns({"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text")})
     return texts.mapInArrow(cut, texts.withColumn("bundle", F.lit(None).cast("long")).schema)
 
 
 def _repeated_shingles(texts: DataFrame, size: int, stripes: int) -> DataFrame:
     """By ``bundle`` and ``stripe``, the ``shingles`` that several texts of the corpus have, and their ``counts``."""
+    first_stripes = min(FAN_OUT, stripes)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = np.array([(stripe << 64) // stripes - (1 << 63) for stripe in range(stripes)], np.int64)
         for batch in batches:
             for bundle in batch["bundle"].unique().to_pylist():
                 own = count_shingles(batch["text"].filter(pc.equal(batch["bundle"], bundle)), size)
                 shingles, counts = np.unique(np.concatenate([found for found, _ in own]), return_counts=True)
-                parts = enumerate(pairwise([*np.searchsorted(shingles, starts), len(shingles)]))
-                rows = [_row(bundle, stripe, shingles[a:b], counts[a:b]) for stripe, (a, b) in parts if a < b]
-                yield pa.RecordBatch.from_pylist(rows, _COUNTS_SCHEMA)
+                yield from _cut(bundle, shingles, counts, first_stripes).to_batches()
+
+    return _totals(texts.select("bundle", "text").mapInArrow(report, _COUNTS), first_stripes, stripes)
 
-    reports = texts.select("bundle", "text").mapInArrow(report, _COUNTS)
-    return reports.groupBy("stripe").applyInArrow(lambda stripe: _add_up(stripe), _COUNTS)
+
+def _totals(reports: DataFrame, stripes: int, needed: int) -> DataFrame:
+    """Answer reports that are cut into so many ``stripes``, where only the ``needed`` number would each fit a task.
+
+    A wider stripe is dealt to several relays. Each adds up its part and reports that, cut finer, as a bundle would.
+    """
+    if stripes == needed:
+        return reports.groupBy("stripe").applyInArrow(lambda stripe: _add_up(stripe), _COUNTS)
+    relays, finer = -(-needed // stripes), min(stripes * FAN_OUT, needed)
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        shingles, counts, _ = _joined(received)
+        distinct, places = np.unique(shingles, return_inverse=True)
+        return _cut(received["relay"][0].as_py(), distinct, np.bincount(places, counts).astype(np.int64), finer)
+
+    def pass_back(received: pa.Table, totals: pa.Table) -> pa.Table:
+        shingles, _, bounds = _joined(received)
+        return _answers(received, shingles, values_of(shingles, *_by_shingle(totals), default=1), bounds)
+
+    relay = F.col("stripe") * relays + F.pmod(F.xxhash64("bundle"), F.lit(relays))
+    dealt = stage(reports.withColumn("relay", relay)).groupBy("relay")
+    totals = stage(_totals(dealt.applyInArrow(pass_on, _COUNTS), finer, needed))
+    return dealt.cogroup(totals.groupBy("bundle")).applyInArrow(pass_back, _COUNTS)
+
+
+def _cut(bundle: int, shingles: np.ndarray, counts: np.ndarray, stripes: int) -> pa.Table:
+    """A report on ascending shingles, as one row for each stripe that has any."""
+    stripe = ((shingles >> 32) + (1 << 31)) * stripes >> 32
+    parts = pairwise([*np.flatnonzero(np.diff(stripe, prepend=-1)), len(stripe)])
+    return pa.Table.from_pylist([_row(bundle, stripe[a], shingles[a:b], counts[a:b]) for a, b in parts], _COUNTS_SCHEMA)
 
 
 def _add_up(reports: pa.Table) -> pa.Table:
-    """A stripe's reports with the corpus's totals for their counts, and without the shingles of just one text."""
     shingles, counts, bounds = _joined(reports)
     _, places = np.unique(shingles, return_inverse=True)
-    totals, rows = np.bincount(places, counts).astype(np.int64)[places], []
+    return _answers(reports, shingles, np.bincount(places, counts).astype(np.int64)[places], bounds)
+
+
+def _answers(reports: pa.Table, shingles: np.ndarray, totals: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    """The reports with the corpus's totals for their counts, and without the shingles of just one text."""
+    rows = []
     for bundle, stripe, (a, b) in zip(reports["bundle"].to_pylist(), reports["stripe"].to_pylist(), pairwise(bounds)):
         if len(repeated := a + np.flatnonzero(totals[a:b] > 1)):
             rows.append(_row(bundle, stripe, shingles[repeated], totals[repeated]))
     return pa.Table.from_pylist(rows, _COUNTS_SCHEMA)
 
 
+def _by_shingle(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    shingles, totals, _ = _joined(answers)
+    order = shingles.argsort()
+    return shingles[order], totals[order]
+
+
 def _row(bundle: int, stripe: int, shingles: np.ndarray, counts: np.ndarray) -> dict:
     return {"bundle": bundle, "stripe": stripe, "shingles": shingles.tobytes(), "counts": _packed(counts)}
 

@@ -1,6 +1,12 @@
 """Banded signatures by improved consistent weighted sampling (Ioffe, 2010).
 
-Two weighted sets draw the same sample with a probability equal to their weighted Jaccard similarity.
+Two weighted sets draw the same sample with a probability equal to their weighted Jaccard similarity. For each sample
+an element has random variables r and c, both Gamma(2, 1), and a uniform beta. Its step is t = floor(ln(weight) / r +
+beta), its cost is c / exp(r (t - beta + 1)), and the sample is the cheapest element with its step.
+
+The variables come from the element's whole hash and the sample's number, by way of three exponential ones, a, b and
+d: c = a + b, r = d + ln(c / a) and beta = d / r. They have just the same joint law, but the cost is now a / exp(r t).
+At a weight up to 1 that is at least a, so most elements are out after one multiplication.
 """
 
 from __future__ import annotations
@@ -10,19 +16,18 @@ from functools import cached_property
 
 import numpy as np
 
-from forgepulse.llm.words import hash_together
+from forgepulse.llm.words import hash_together, scrambled
 from forgepulse.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-# An element's random variables are one of this many rows drawn in advance, chosen by its hash. Elements that share
-# a row can tie in cost. The least hash then wins, so a sample does not depend on how a vector is sliced.
-_DRAWN_ROWS = 1 << 14
-
 # A long vector is sampled in slices of this many elements, which bounds the working memory.
-_SLICE = 4096
+_SLICE = 2048
+
+# The least cost is exponential with the total weight as its rate. It is first sought up to this many times its mean.
+_FIRST_REACH = 8.0
 
-_GREATEST_HASH = np.iinfo(np.int64).max
+_GREATEST = np.iinfo(np.uint64).max
 
 
 @dataclass(frozen=True)
@@ -37,56 +42,40 @@ class WeightedMinHash:
     seed: int = 0
 
     def band_keys(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The keys of a vector of ascending 64-bit hashes and positive weights; none if it is empty."""
+        """The keys of a vector of distinct 64-bit hashes and positive weights; none if it is empty."""
         if not len(elements):
             return np.empty(0, np.int64)
-        parts = [
-            sample(elements[part], weights[part])
-            for sample, places in [(self._sample_ones, weights == 1), (self._sample, weights != 1)]
-            for part in _slices(np.flatnonzero(places))
-        ]
-        costs, winners, steps = map(np.array, zip(*parts))
-        cheapest = np.where(costs == costs.min(axis=0), winners, _GREATEST_HASH)
-        best = np.take_along_axis(winners + steps, cheapest.argmin(axis=0)[None], axis=0)
+        elements, reach = scrambled(elements.view(np.uint64)), _FIRST_REACH / weights.sum()
+        costs, samples = self._cheapest(elements, weights, reach)
+        while costs.max() > reach:
+            reach *= 2
+            costs, samples = self._cheapest(elements, weights, reach)
         numbers = np.arange(self.bands, dtype=np.uint64)
-        return hash_together([numbers, *best.reshape(self.band_samples, self.bands).view(np.uint64)]).view(np.int64)
-
-    def _sample(self, elements: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per sample, the least cost, the least element that has it, and that element's step.
-
-        The step is t = floor(ln(weight) / r + beta), and the cost is ln a = ln c - r (t - beta + 1).
-        """
-        r, beta, cost_at_one = (variable.take(elements % _DRAWN_ROWS, axis=0) for variable in self._variables)
-        steps = np.floor(np.log(weights, dtype=np.float32)[:, None] / r + beta)
-        costs = cost_at_one - r * steps
-        winners = costs.argmin(axis=0), np.arange(costs.shape[1])
-        return costs[winners], elements[winners[0]], steps[winners].astype(np.int64)
-
-    def _sample_ones(self, elements: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The same for weights of 1, which most are. Their step is 0, so the order of their costs is known."""
-        ranks, ranked_rows = self._ranking
-        rows, samples = elements % _DRAWN_ROWS, np.arange(ranks.shape[1])
-        best_rows = ranked_rows[ranks.take(rows, axis=0).min(axis=0), samples]
-        holders = np.empty(_DRAWN_ROWS, np.int64)
-        holders[rows] = _GREATEST_HASH
-        np.minimum.at(holders, rows, elements)
-        return self._variables[2][best_rows, samples], holders[best_rows], np.zeros(len(samples), np.int64)
-
-    @cached_property
-    def _variables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        random, shape = np.random.default_rng(self.seed), (_DRAWN_ROWS, self.bands * self.band_samples)
-        r, c = (random.standard_gamma(2, shape, np.float32) for _ in range(2))
-        beta = random.random(shape, np.float32)
-        return r, beta, np.log(c) - r * (1 - beta)
+        return hash_together([numbers, *samples.reshape(self.band_samples, self.bands)]).view(np.int64)
+
+    def _cheapest(self, elements: np.ndarray, weights: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """Per sample, the least cost, and the sum of the element that has it and its step. Exact up to ``reach``."""
+        least, winners = np.full(len(self._multipliers), np.inf), np.zeros_like(self._multipliers)
+        limits = np.where(weights > 1, np.uint64(_GREATEST), np.uint64(min(int(reach * 2**64), _GREATEST)))
+        for start in range(0, len(elements), _SLICE):
+            part = slice(start, start + _SLICE)
+            draws = elements[part, None] * self._multipliers
+            hopeful = np.flatnonzero(draws <= limits[part, None])
+            element, sample = np.divmod(hopeful, len(least))
+            costs, steps = _costs(draws.take(hopeful), weights[part][element])
+            np.minimum.at(least, sample, costs)
+            best = np.flatnonzero(costs == least[sample])
+            winners[sample[best]] = elements[part][element[best]] + steps[best].astype(np.int64).view(np.uint64)
+        return least, winners
 
     @cached_property
-    def _ranking(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per sample, the rank of each row by its cost at weight 1, and the row of each rank."""
-        ranked_rows = np.stack([costs.argsort().astype(np.int16) for costs in self._variables[2].T], axis=1)
-        ranks = np.empty_like(ranked_rows)
-        np.put_along_axis(ranks, ranked_rows, np.arange(_DRAWN_ROWS)[:, None], axis=0)
-        return ranks, ranked_rows
+    def _multipliers(self) -> np.ndarray:
+        return np.random.default_rng(self.seed).integers(2**64, size=self.bands * self.band_samples, dtype=np.uint64) | 1
 
 
-def _slices(places: np.ndarray) -> list[np.ndarray]:
-    return [places[start : start + _SLICE] for start in range(0, len(places), _SLICE)]
+def _costs(draws: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    a = -np.log1p(((draws >> 12) + 0.5) / -(2.0**52))
+    b, d = -np.log((scrambled(draws).view(np.uint32) + 0.5) / 2.0**32).reshape(-1, 2).T
+    r = d + np.log1p(b / a)
+    steps = np.floor((np.log(weights) + d) / r)
+    return a * np.exp(-r * steps), steps

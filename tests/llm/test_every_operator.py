@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from forgepulse.llm.decontamination import mark_contamination
+from forgepulse.llm.fingerprints import with_fingerprints, with_phrases
 from forgepulse.llm.language_id import fit_language_model, identify_languages
 from forgepulse.llm.line_dedup import remove_repeated_lines
 from forgepulse.llm.near_dedup import with_duplicate_classes
@@ -32,12 +33,13 @@ OPERATORS = {
     "tokens": count_tokens,
     "mix": lambda docs, _: production_mix(docs).documents,
     "copies": lambda docs, _: with_duplicate_classes(docs),
+    "fingerprints": lambda docs, _: with_phrases(with_fingerprints(docs), level=2),
 }
 STAGES = dict(corpus_pipeline.STAGES)
 
 # Names that the operators work with, and names that they add, in another case.
 WORKING_NAMES = [*"_own_0 _kept_0 _zero _rank digest count words start turn origin owner class node".split(), "a.b `c"]
-ADDED_NAMES = "Host Score N_Words Kept Reason Shard Slot Removed N_Tokens Size Taken Epoch Class_Id".split()
+ADDED_NAMES = "Host Score N_Words Kept Reason Shard Slot Removed N_Tokens Size Taken Epoch Class_Id Fingerprint".split()
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +87,13 @@ def test_an_empty_table_gives_no_rows(spark, tokenizer_file, tiny, together, nam
     together(check)
 
 
+def test_an_operator_with_settings_of_its_own_leaves_the_session_alone(spark):
+    before = spark.conf.getAll
+    classes = with_duplicate_classes(documents(spark, [(1, "some text"), (2, "Some text")]))
+    assert classes.sparkSession is spark and spark.conf.getAll == before
+    assert rows(classes, "class_id") == [(1,), (1,)]
+
+
 @pytest.mark.parametrize("query", [url_verdicts, quality_verdicts, shard_placements])
 def test_the_jvm_only_operators_run_no_python_and_pair_no_rows(spark, tiny, written_plans, query):
     for plan in [physical_plan(query(spark, tiny)), *written_plans]:

@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,8 +57,9 @@ def test_samples_agree_as_often_as_vectors_are_similar(size):
     assert agreeing.mean() == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.06)
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_all_shingles_are_counted_exactly(spark, monkeypatch, partitions):
+@pytest.mark.parametrize("partitions, fan_out", [(1, shingles.FAN_OUT), (7, shingles.FAN_OUT), (7, 3)])
+def test_all_shingles_are_counted_exactly(spark, monkeypatch, partitions, fan_out):
+    monkeypatch.setattr(shingles, "FAN_OUT", fan_out)
     monkeypatch.setattr(shingles, "BUNDLE_BYTES", 5000)
     passages = {every: random_words(-every, 6) for every in (2, 3, 5, 6, 7, 20)}
     texts = [
@@ -78,6 +78,40 @@ def test_all_shingles_are_counted_exactly(spark, monkeypatch, partitions):
         assert row["buckets"] == verified.view(np.int64).tolist()
 
 
+def test_twice_the_text_sends_twice_the_reports(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "BUNDLE_BYTES", 5000)
+    monkeypatch.setattr(shingles, "FAN_OUT", 16)
+    totals, sent = shingles._totals, []
+
+    def counting(reports, *stripes):
+        sent[-1] += reports.count()
+        return totals(reports, *stripes)
+
+    monkeypatch.setattr(shingles, "_totals", counting)
+    for count in (250, 500):
+        sent.append(0)
+        texts = numbered(spark, [" ".join(random_words(seed, 100)) for seed in range(count)])
+        shingles.weigh_and_sign(texts.select("text"), 5, lambda *_: [])
+    assert 1.8 < sent[1] / sent[0] < 2.4
+
+
+def test_pages_of_one_template_are_shipped_a_bounded_number_of_times(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 10 * near_dedup.MIN_TEXT_BYTES)
+    visits, shipped = near_dedup._visits, []
+
+    def counting(*seats):
+        shipped.append(visits(*seats).count())
+        return visits(*seats)
+
+    monkeypatch.setattr(near_dedup, "_visits", counting)
+    # Each page shares a passage with the one before it and another with the one after it, so no shingle is unique.
+    template, passages = random_words(0, 400), [random_words(seed, 15) for seed in range(1, 602)]
+    texts = [" ".join(before + template + after) for before, after in zip(passages, passages[1:])]
+    assert drop_near_duplicates(numbered(spark, [*texts, texts[7] + " again"])).count() == len(texts)
+    with_envoys, with_outsiders = (count / (len(texts) + 1) for count in shipped)
+    assert 0 < with_envoys <= 1 + WeightedMinHash().bands and 0 < with_outsiders <= 2
+
+
 def test_copies_of_another_text_do_not_change_a_class(spark):
     passage = random_words(1, 184)
     texts = [" ".join(passage + random_words(seed, 20)) for seed in (2, 3)] + [" ".join(random_words(4, 2000))] * 600

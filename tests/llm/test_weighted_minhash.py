@@ -19,7 +19,7 @@ def test_samples_do_not_depend_on_the_slices(monkeypatch, pattern):
     assert (MINHASH.band_keys(elements, weights) == expected).all()
 
 
-def test_weights_of_one_break_ties_like_any_others():
+def test_weights_of_one_are_sampled_like_any_others():
     elements, ones = hashes(4000), np.ones(4000)
     assert (MINHASH.band_keys(elements, ones) == MINHASH.band_keys(elements, ones + 1e-12)).all()
 
@@ -31,3 +31,28 @@ def test_long_vectors_of_unequal_length_agree_as_often_as_they_are_similar():
         shorter = longer[np.arange(10_000) % 5 > 0]
         agreeing.append(MINHASH.band_keys(longer, np.ones(10_000)) == MINHASH.band_keys(shorter, np.ones(8000)))
     assert np.mean(agreeing) == pytest.approx(0.8, abs=0.01)
+
+
+@pytest.mark.parametrize("reach", [0.01, 1e9])
+def test_passing_over_costly_elements_changes_no_sample(monkeypatch, reach):
+    elements, weights = hashes(3000), np.resize([1.0, 0.07, 0.5, 3.0, 0.99], 3000)
+    expected = MINHASH.band_keys(elements, weights)
+    monkeypatch.setattr(weighted_minhash, "_FIRST_REACH", reach)
+    assert (MINHASH.band_keys(elements, weights) == expected).all()
+
+
+def test_very_long_vectors_of_mixed_weights_agree_as_often_as_they_are_similar():
+    weights, agreeing = np.r_[np.ones(6250), np.full(100_000, 0.5), np.ones(6250)], []
+    for seed in range(4):
+        elements = np.random.default_rng(seed).permutation(hashes(len(weights), seed))
+        a, b = (MINHASH.band_keys(elements[part], weights[part]) for part in (slice(6250, None), slice(-6250)))
+        agreeing.append(a == b)
+    assert np.mean(agreeing) == pytest.approx(0.8, abs=0.02)
+
+
+def test_the_samples_of_a_band_are_independent():
+    minhash, agreeing = WeightedMinHash(), []
+    for seed in range(500):
+        elements = hashes(10, seed)
+        agreeing.append(minhash.band_keys(elements, np.ones(10)) == minhash.band_keys(elements[2:], np.ones(8)))
+    assert np.mean(agreeing) == pytest.approx(0.8**6, abs=0.012) and np.any(agreeing, axis=1).all()
