@@ -1,19 +1,17 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal blocks of words.
 
-A source's bid for its block k, counted from 0, is the quotient target / (2k + 1). The highest bids win, and fill one
-shard after another in that order. Every shard thus gets a whole number of blocks from each source, and any run of
-shards from the first on is itself apportioned to the targets, so training can stop after any of them. A source's last
-block is only as long as the rest of its target, so even a source far smaller than a block gets its share.
+The mix has a fixed number of blocks, its seats, spread evenly over the shards. A source's bid for its block k, counted
+from 0, is the quotient target / (2k + 1). The highest bids win the seats, one shard after another. Every shard thus
+gets a whole number of blocks from each source, and any run of shards from the first on is itself apportioned to the
+targets, so training can stop after any of them.
 
-A seed then selects the blocks that meet these quotas. It shuffles each source's documents, which are laid end to end
+A seed then selects the blocks that fill these quotas. It shuffles each source's documents, which are laid end to end
 once per epoch and cut into blocks, and the first blocks are taken. That is as random as picking among fixed blocks,
 but it cuts only one document of a source instead of one for every block.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,42 +20,46 @@ from pyspark.sql import functions as F
 from forgepulse.llm.rows import SPACED_WORD, restore, set_aside, whole_text
 from forgepulse.llm.tape import lay_end_to_end
 from forgepulse.operators.joins import lookup
-from forgepulse.operators.ranking import Running, with_running
+from forgepulse.operators.ranking import with_running
 from forgepulse.session import stage
 
-# Blocks are so small that the smallest target has this many in each shard, unless there would be over MAX_BLOCKS.
-BLOCKS_PER_SHARD = 16
-MAX_BLOCKS = 1_000_000
-
 
 class Mix(NamedTuple):
     """What :func:`mix_sources` decides.
 
-    ``documents`` has every row once, with its ``size``, its source's ``source_size`` and ``target``, and the words
-    ``taken`` from it, repeats counted. ``draws`` has a row once for each ``epoch`` that takes at least half of it,
-    with the ``mix_shard`` that holds its middle. ``quotas`` has the ``blocks`` of ``block_size`` words that each
-    ``mix_shard`` gets from each ``source``; a source's last block may be shorter.
+    ``documents`` has every row once, with its ``size``, its source's ``source_size``, ``target`` and ``quotas`` of
+    blocks by shard, and the words ``taken`` from it, repeats counted. ``draws`` has a row once for each ``epoch``
+    that takes at least half of it, with the ``mix_shard`` that holds its middle. ``quotas`` has the ``blocks`` that
+    each ``mix_shard`` gets from each ``source``, where it gets any.
     """
 
     documents: DataFrame
     draws: DataFrame
     quotas: DataFrame
-    block_size: int
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: int = 1, shards: int = 24, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    budget: float = 1.0,
+    max_epochs: int = 1,
+    shards: int = 24,
+    seed: int = 0,
+    block_size: int = 1024,
 ) -> Mix:
     """Take ``budget`` times the corpus's words from the sources, in proportion to ``weights`` (``source``, ``weight``).
 
     Words stand between ASCII white space. Null is a source like any other. Weights given twice add up, and a source
     without a positive weight gives nothing. A target stops at ``max_epochs`` times its source's size, and the excess
-    is shared among the others by weight. What is taken of a source is its target to the nearest word, and a word at
-    least if that is positive. It is read to its end before any document is repeated, and at most one document is
-    cut. Texts without words are never drawn.
+    is shared among the others by weight.
+
+    A source gives the blocks of ``block_size`` words that it wins, as far as its epochs fill them. Equal quotients
+    go to the source that sorts first, null before all. One with a positive target that wins no seat gets an extra
+    one in the last shard. Smaller blocks come nearer to the targets, at no more cost. A source is read to its end
+    before any document is repeated, and at most one is cut. Texts without words are never drawn.
     """
-    if budget < 0 or min(max_epochs, shards) < 1:
-        raise ValueError("the budget may not be negative, and there must be an epoch and a shard")
+    if budget < 0 or min(max_epochs, shards, block_size) < 1:
+        raise ValueError("the budget may not be negative, and there must be an epoch, a shard and a word in a block")
     tape = lay_end_to_end(
         set_aside(
             docs,
@@ -69,25 +71,23 @@ def mix_sources(
         "origin",
     )
     targets = stage(_targets(tape.totals, weights, budget, max_epochs))
-    seats, block_size = _apportion(targets, shards)
+    sources = targets.join(_apportion(targets, shards, block_size), "origin", "left")
+    sources = sources.withColumn("seats", F.expr(f"coalesce(seats, array_repeat(0L, {shards:d}))"))
+    per_shard = F.expr("transform(seats, (so_far, shard) -> so_far - zeroifnull(get(seats, shard - 1)))")
+    sources = stage(sources.withColumns({"quotas": per_shard, "won": F.array_max("seats") * block_size}))
 
-    last_seats = seats.where("is_last").selectExpr("origin", "mix_shard AS last_shard")
-    rows = lookup(tape.rows, stage(targets.join(last_seats, "origin", "left")), "origin")
+    rows = lookup(tape.rows, sources, "origin")
     starts = F.expr(f"transform(sequence(0, {max_epochs - 1:d}), epoch -> start + epoch * source_size)")
-    parts = F.transform(starts, lambda start: F.least(F.greatest(F.col("quota") - start, F.lit(0)), "size"))
+    parts = F.transform(starts, lambda start: F.least(F.greatest(F.col("won") - start, F.lit(0)), "size"))
     documents = rows.withColumn("taken", F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total + part))
 
     middles = F.transform(starts, lambda start: start + F.expr("(size - 1) DIV 2"))
-    draws = rows.select("*", F.posexplode(middles).alias("epoch", "middle")).where("size > 0 AND middle < quota")
-    draws = draws.withColumn("block", F.expr(f"middle DIV {block_size}"))
-    # Last blocks come with their source's row, so at most MAX_BLOCKS are broadcast, however many sources there are.
-    draws = draws.join(F.broadcast(seats.where("NOT is_last").drop("is_last")), ["origin", "block"], "left")
-    draws = draws.withColumn("mix_shard", F.coalesce("mix_shard", "last_shard"))
+    draws = rows.select("*", F.posexplode(middles).alias("epoch", "middle")).where("size > 0 AND middle < won")
+    draws = draws.withColumn("mix_shard", F.expr(f"size(filter(seats, so_far -> so_far * {block_size:d} <= middle))"))
     return Mix(
-        restore(documents, docs, "size", "source_size", "target", "taken"),
+        restore(documents, docs, "size", "source_size", "target", "quotas", "taken"),
         restore(draws, docs, "epoch", "mix_shard"),
-        seats.groupBy("mix_shard", "origin.source").agg(F.count("*").alias("blocks")),
-        block_size,
+        sources.selectExpr("origin.source", "posexplode(quotas) AS (mix_shard, blocks)").where("blocks > 0"),
     )
 
 
@@ -96,22 +96,18 @@ def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source"))
 
 
-def _in_order(rows: DataFrame, order: list[Column | str], **values: str | Mapping[str, Running | Column]) -> DataFrame:
-    return with_running(rows.withColumn("_all", F.lit(0)), ["_all"], order, **values).drop("_all")
-
-
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Each source's ``source_size`` and ``target``: its weight times a common level, or its cap if that is less.
 
     Sources reach their caps in the order of cap by weight. Supposing that just those before a source are capped
     gives a level that is never too high, and right for one source, so the greatest of these is the level.
-    The ``quota`` is the target in whole words.
     """
     weight = F.sum(F.col("weight").cast("double")).alias("weight")
     given = weights.groupBy(_origin().alias("origin")).agg(weight).where("weight > 0 AND NOT isnan(weight)")
     sources = sizes.join(given, "origin", "left").withColumn("cap", F.expr(f"nvl2(weight, size * {max_epochs:d}, 0)"))
-    sources = _in_order(
-        stage(sources),
+    sources = with_running(
+        stage(sources.withColumn("everyone", F.lit(0))),
+        ["everyone"],
         [F.col("cap") / F.col("weight"), "origin"],
         before={"caps_before": (F.sum, F.col("cap")), "weight_before": (F.sum, F.col("weight"))},
         totals={"all_sizes": F.col("size"), "all_weight": F.col("weight")},
@@ -119,23 +115,34 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     rest = budget * F.col("all_sizes") - F.zeroifnull("caps_before")
     level = sources.agg(F.max(F.try_divide(rest, F.col("all_weight") - F.zeroifnull("weight_before")))).first()[0]
     target = F.least(F.col("weight") * (level or 0.0), "cap")
-    quota = F.when(target > 0, F.greatest(F.round(target).cast("long"), F.lit(1))).otherwise(0)
-    return sources.select("origin", F.col("size").alias("source_size"), target.alias("target"), quota.alias("quota"))
+    return sources.select("origin", F.col("size").alias("source_size"), target.alias("target"))
 
 
-def _apportion(targets: DataFrame, shards: int) -> tuple[DataFrame, int]:
-    """The ``mix_shard`` of each ``block`` of each source and whether it ``is_last``, and the size of a block.
+def _apportion(targets: DataFrame, shards: int, block_size: int) -> DataFrame:
+    """For each source with a positive target, the ``seats`` that it has won by the end of each shard.
 
-    A source bids with the blocks that begin below its quota. All get a seat, in the order of their bids.
+    The bids down to any quotient number a source's share of some total, rounded, and the rounding of n sources adds
+    up to n / 2 at most. So only about 2n bids around the end of a shard are in doubt, and only those are listed and
+    ranked, however many blocks the mix has.
     """
     bidders = targets.where("target > 0")
-    total, smallest = bidders.agg(F.round(F.sum("target")), F.min("target")).fillna(0).first()
-    block_size = max(int(smallest / (shards * BLOCKS_PER_SHARD)), math.ceil(total / MAX_BLOCKS), 1)
-    bidders = bidders.withColumn("last_block", F.expr(f"(quota - 1) DIV {block_size}"))
-    n_seats = bidders.agg(F.sum(F.col("last_block") + 1)).first()[0] or 1
-
-    blocks = F.sequence(F.lit(0), "last_block")
-    bids = bidders.withColumn("block", F.explode(blocks)).withColumn("quotient", F.expr("target / (2 * block + 1)"))
-    seats = _in_order(bids, [F.desc("quotient"), "origin"], position="seat")
-    shard = f"int((seat - 1) * {shards:d} DIV {n_seats}) AS mix_shard"
-    return stage(seats.selectExpr("origin", "block", shard, "block = last_block AS is_last")), block_size
+    n_sources, total = bidders.agg(F.count("*"), F.sum(F.col("target").cast("decimal(28, 6)"))).first()
+    n_seats = int(float(total or 0) / block_size + 0.5)
+
+    def rounded_share(beyond: float) -> Column:
+        return F.greatest(F.floor((F.col("filled") + beyond) * F.col("target") / float(total or 1) + 0.5), F.lit(0))
+
+    ends = bidders.withColumn("shard", F.expr(f"explode(sequence(1, {shards:d}))"))
+    ends = ends.withColumn("filled", F.expr(f"shard * {n_seats}L DIV {shards:d}"))
+    bids = ends.withColumn("certain", rounded_share(-n_sources / 2 - 1))
+    bids = bids.withColumn("block", F.explode(F.sequence("certain", rounded_share(n_sources / 2 + 1))))
+    ranked = with_running(
+        bids.withColumn("quotient", F.expr("target / (2 * block + 1)")),
+        ["shard"],
+        [F.desc("quotient"), "origin"],
+        position="place",
+        totals={"all_certain": F.expr("if(block = certain, certain, 0)")},
+    )
+    held = f"greatest(min(certain) + count_if(all_certain + place <= filled), int(shard = {shards:d})) AS held"
+    by_shard = F.sort_array(F.collect_list(F.struct("shard", "held")))["held"]
+    return ranked.groupBy("origin", "shard").agg(F.expr(held)).groupBy("origin").agg(by_shard.alias("seats"))

@@ -45,6 +45,9 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 
+# Half a block is then within a hundredth of the target even of a source with a few documents.
+MIX_BLOCK_WORDS = 16
+
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host, path and verdict, with the site ``rule`` or else the ``pattern`` that decided it."""
@@ -125,9 +128,9 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that the production mix takes from every document."""
+    """The words that the production mix takes from every document, and its source's blocks in each shard."""
     mixed = production_mix(read_table(spark, folder, "documents")).documents
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "quotas")
 
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +143,8 @@ def production_mix(docs: DataFrame) -> Mix:
     sources = docs.select(F.col("source").cast("string")).distinct()
     sources = with_overall_position(sources, [F.asc_nulls_last("source")], "position")
     weight = F.get(F.lit(list(SOURCE_WEIGHTS)), ((F.col("position") - 1) % len(SOURCE_WEIGHTS)).cast("int"))
-    return mix_sources(docs, sources.withColumn("weight", weight), MIX_BUDGET, MAX_EPOCHS, SHARDS)
+    weights = sources.withColumn("weight", weight)
+    return mix_sources(docs, weights, MIX_BUDGET, MAX_EPOCHS, SHARDS, block_size=MIX_BLOCK_WORDS)
 
 
 def _is_held_out() -> Column:

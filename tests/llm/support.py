@@ -6,7 +6,9 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
@@ -65,3 +67,12 @@ def folded_words(text: str | None) -> list[str]:
 def is_held_out(doc_id: int) -> bool:
     """Whether models must not learn from a document."""
     return zlib.crc32(str(doc_id).encode()) % 3 == 1
+
+
+def spark_hash(*values: str | int | np.int32) -> int:
+    """Spark's xxhash64 of texts, longs and ints."""
+    state = 42
+    for value in values:
+        data = value.encode() if isinstance(value, str) else np.asarray(value).tobytes()
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)

@@ -1,12 +1,11 @@
-import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from forgepulse.llm import mixing
 from forgepulse.llm.mixing import mix_sources
 from forgepulse.llm.queries import source_mix
-from tests.llm.support import by_id, documents, spaced_words, table
+from tests.llm.support import by_id, documents, spaced_words, spark_hash, table
 from tests.support import rows
 
 WEIGHTS = "source string, weight int"
@@ -24,6 +23,32 @@ def reshared(sizes, weights, budget, epochs):
         open_sources -= over
 
 
+def seat_by_seat(targets, block_size, shards, divisor=lambda won: 2 * won + 1):
+    """The blocks of each source and shard, with every seat going to the highest quotient or the first of equals."""
+    bidders = sorted((source for source in targets if targets[source]), key=lambda s: (s is not None, s))
+    seats, won, quotas = int(sum(targets.values()) / block_size + 0.5), Counter(), Counter()
+    for shard in range(shards):
+        while won.total() < (shard + 1) * seats // shards:
+            winner = max(bidders, key=lambda source: targets[source] / divisor(won[source]))
+            won[winner] += 1
+            quotas[winner, shard] += 1
+    return quotas + Counter((source, shards - 1) for source in bidders if not won[source])
+
+
+def words_taken(docs, quotas, block_size, epochs=2, seed=0):
+    """Shuffle each source, write its words out once per epoch, and take as many blocks as it has won."""
+    taken = Counter()
+    for source in {source for source, _ in quotas}:
+        own = sorted((spark_hash(np.int32(seed), i), i, text) for i, text, its in docs if its == source)
+        tape = [i for _, i, text in own for _ in spaced_words(text)] * epochs
+        taken.update(tape[: block_size * sum(blocks for (its, _), blocks in quotas.items() if its == source)])
+    return taken
+
+
+def quotas_of(mix):
+    return {(source, shard): blocks for source, shard, blocks in rows(mix.quotas)}
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     sources = ["big"] * 300 + ["small"] * 20 + [None] * 70 + ["unweighted"] * 10
@@ -39,7 +64,7 @@ def weights(spark):
 
 @pytest.fixture(scope="module")
 def mix(docs, weights):
-    return mix_sources(docs, weights, budget=1.0, max_epochs=2, shards=3)
+    return mix_sources(docs, weights, budget=1.0, max_epochs=2, shards=3, block_size=8)
 
 
 def test_a_capped_source_leaves_its_excess_to_the_others(mix):
@@ -52,7 +77,7 @@ def test_a_capped_source_leaves_its_excess_to_the_others(mix):
         ("unweighted", 100, 0),
         ("wordless", 0, 0),
     ]
-    assert mix.block_size == 8 and all(abs(taken - target) < 8 for _, _, target, taken in found)
+    assert all(abs(taken - target) < 8 for _, _, target, taken in found)
 
 
 def test_a_source_is_read_to_its_end_before_it_repeats(mix):
@@ -62,33 +87,32 @@ def test_a_source_is_read_to_its_end_before_it_repeats(mix):
     assert copies == +Counter({doc_id: (n + 5) // 10 for doc_id, n in rows(mix.documents, "doc_id", "taken")})
 
 
-def test_quotas_are_those_of_the_highest_quotients(mix):
-    targets, won, expected = {None: 900, "big": 2700, "small": 400}, Counter(), Counter()
-    seats = sum(math.ceil(target / mix.block_size) for target in targets.values())
-    for seat in range(seats):
-        bidding = [source for source in targets if won[source] < math.ceil(targets[source] / mix.block_size)]
-        winner = max(bidding, key=lambda source: targets[source] / (2 * won[source] + 1))
-        won[winner] += 1
-        expected[seat * 3 // seats, winner] += 1
-    assert {(shard, source): blocks for shard, source, blocks in rows(mix.quotas)} == expected
+@pytest.mark.parametrize("block_size", [1, 470, 800])
+def test_the_highest_quotients_decide_what_is_taken(docs, weights, block_size):
+    mix = mix_sources(docs, weights, budget=1.0, max_epochs=2, shards=3, block_size=block_size)
+    targets = {None: 900, "big": 2700, "small": 400}
+    quotas, texts = seat_by_seat(targets, block_size, 3), rows(docs.dropna(subset="doc_id"), "doc_id", "text", "source")
+    assert quotas_of(mix) == quotas
+    taken = +Counter(dict(rows(mix.documents, "doc_id", "taken")))
+    assert taken == words_taken(texts, quotas, block_size)
+    if block_size == 800:
+        assert taken != words_taken(texts, seat_by_seat(targets, block_size, 3, lambda won: won + 1), block_size)
 
 
-def test_a_source_far_smaller_than_a_block_gets_its_target(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_BLOCKS", 10)
-    sources = ["tiny"] + ["small"] * 30 + ["big"] * 269
+def test_equal_quotients_go_to_the_first_source_and_a_seatless_one_gets_an_extra_block(spark):
+    sources = ["b"] * 10 + [None] * 10 + ["a"] * 10 + ["tiny"]
     docs = documents(spark, [(i, "word " * 10, "en", source) for i, source in enumerate(sources)])
-    weights = spark.createDataFrame([("tiny", 1), ("small", 1), ("big", 1)], WEIGHTS)
-    mix = mix_sources(docs, weights, budget=1.5, max_epochs=2, shards=3)
-    assert mix.block_size == 450
-    taken = rows(mix.documents.groupBy("source", "target").sum("taken"))
-    assert taken == [("big", 3880, 3880), ("small", 600, 600), ("tiny", 20, 20)]
-    assert rows(mix.draws.where("source = 'tiny'"), "epoch", "mix_shard") == [(0, 2), (1, 2)]
-    assert rows(mix.draws.groupBy("mix_shard").count()) == [(0, 180), (1, 180), (2, 90)]
+    weights = spark.createDataFrame([(source, 1) for source in set(sources)], WEIGHTS)
+    mix = mix_sources(docs, weights, budget=1.0, max_epochs=2, shards=5, block_size=60)
+    assert quotas_of(mix) == dict.fromkeys([(None, 0), ("a", 1), ("b", 2), (None, 3), ("a", 4), ("tiny", 4)], 1)
+    assert rows(mix.documents.groupBy("source").sum("taken")) == [(None, 120), ("a", 120), ("b", 60), ("tiny", 20)]
+    assert rows(mix.draws.where("source = 'tiny'"), "epoch", "mix_shard") == [(0, 4), (1, 4)]
+    assert rows(mix.draws.groupBy("mix_shard").count()) == [(0, 6), (1, 6), (2, 6), (3, 6), (4, 8)]
 
 
 def test_only_the_seed_changes_the_choice(docs, weights, mix, small_groups_are_hot):
     def taken(seed):
-        return rows(mix_sources(docs.repartition(4), weights, 1.0, 2, 3, seed).documents, "doc_id", "taken")
+        return rows(mix_sources(docs.repartition(4), weights, 1.0, 2, 3, seed, 8).documents, "doc_id", "taken")
 
     assert taken(0) == rows(mix.documents, "doc_id", "taken") != taken(1)
 
@@ -105,3 +129,7 @@ def test_the_report_meets_its_targets(spark, small):
         assert 0 <= row.taken <= 2 * row.size
         taken[source] += row.taken
     assert taken == pytest.approx(targets, rel=0.005)
+    quotas = seat_by_seat({row.source: row.target for row in found.values()}, block_size=16, shards=24)
+    expected = words_taken([(doc["doc_id"], doc["text"], doc["source"]) for doc in docs], quotas, block_size=16)
+    for doc_id, row in found.items():
+        assert (row.taken, row.quotas) == (expected[doc_id], [quotas[row.source, shard] for shard in range(24)])
