@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.columns import ColumnOrName, let
 from forgepulse.llm.rows import restore, set_aside
 from forgepulse.llm.tape import lay_end_to_end
+from forgepulse.operators.ranking import with_running
 
 LEVELS = ("region", "rack", "shard")
 
@@ -73,17 +74,14 @@ def descend(key: ColumnOrName, tree: Sequence[Shard], seed: int = 0) -> Column:
 def assign_shards(docs: DataFrame, tree: Sequence[Shard], key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add each row's ``region``, ``rack`` and ``shard``, and its ``slot``, which counts from 0 within the shard.
 
-    Rows with equal keys share a shard, so ``key="text"`` keeps copies together. Slots follow a hash of the ids,
-    which shuffles each shard. Repeated rows get a slot each.
+    Rows with equal keys share a shard, so ``key="text"`` keeps copies together. Slots follow a hash of the id and of
+    which of its occurrences a row is. That shuffles each shard, and repeated rows are neighbours only by chance.
     """
-    placed = set_aside(
-        docs,
-        place=descend(key, tree, seed),
-        turn=F.xxhash64(F.lit(seed + 1), "doc_id"),
-        tie=F.xxhash64("text"),
-        size=F.lit(1),
-    )
-    numbered = lay_end_to_end(placed.select("*", "place.*").drop("place"), "shard").rows
+    hashes = {"id": F.xxhash64(F.lit(seed + 1), "doc_id"), "tie": F.xxhash64("text")}
+    rows = set_aside(docs, place=descend(key, tree, seed), **hashes)
+    counted = with_running(rows, ["id"], ["tie"], position="occurrence")
+    placed = counted.selectExpr("* EXCEPT (place)", "place.*", "xxhash64(id, occurrence) AS turn", "1 AS size")
+    numbered = lay_end_to_end(placed, "shard").rows
     return restore(numbered.withColumnRenamed("start", "slot"), docs, *LEVELS, "slot")
 
 

@@ -1,11 +1,13 @@
+import math
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from forgepulse.llm.queries import shard_placements
 from forgepulse.llm.sharding import Shard, assign_shards, descend, regular_tree, write_shards
-from tests.llm.support import documents, numbered, table
+from tests.llm.support import documents, numbered, spark_hash, table
 from tests.support import rows
 
 KEYS = 48_000
@@ -24,6 +26,33 @@ def assert_gapless(placed):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def place_of(key, leaves):
+    """The region, rack and shard that draw the longest straws, one level after the other."""
+    path = []
+    for level in range(3):
+        weights = Counter()
+        for leaf in leaves:
+            weights[leaf[level]] += leaf.weight
+        draws = {name: spark_hash(spark_hash(np.int32(0), key), *np.int32([*path, name])) for name in weights}
+        path.append(max(weights, key=lambda name: math.log(((draws[name] % 2**64 >> 11) + 1) / 2**53) / weights[name]))
+        leaves = [leaf for leaf in leaves if leaf[level] == path[-1]]
+    return tuple(path)
+
+
+def test_places_and_slots_are_those_of_plain_python_and_repeats_lie_apart(spark):
+    tree = [leaf._replace(weight=1 + leaf.shard % 3 / 2) for leaf in regular_tree(14)]
+    occurrences = [(doc_id, number) for doc_id in range(700) for number in (1, 2)]
+    expected, filled = [], Counter()
+    for doc_id, _ in sorted(occurrences, key=lambda row: spark_hash(spark_hash(np.int32(1), row[0]), row[1])):
+        place = place_of(doc_id, tree)
+        expected.append((doc_id, *place, filled[place]))
+        filled[place] += 1
+    docs = documents(spark, [(doc_id, "text") for doc_id, _ in occurrences])
+    found = rows(assign_shards(docs, tree), "doc_id", "region", "rack", "shard", "slot")
+    assert found == sorted(expected)
+    assert sum(second[-1] - first[-1] == 1 for first, second in zip(found[::2], found[1::2])) < 35
+
+
 def test_shares_follow_weights_and_rows_move_only_towards_a_change(spark):
     before = regular_tree(36)
     after = [leaf._replace(weight=4.0) if leaf.shard == 5 else leaf for leaf in before]
