@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +16,9 @@ from forgepulse.functions.columns import once
 from forgepulse.llm.byte_network import ByteNetwork
 from forgepulse.llm.rows import restore, set_aside, whole_text
 from forgepulse.llm.words import bounds_of, per_text, positions_in
+from forgepulse.operators.joins import lookup
 from forgepulse.operators.ranking import top_per_group
-from forgepulse.session import send_with_tasks
+from forgepulse.session import send_with_tasks, stage
 
 send_with_tasks(__name__)
 
@@ -25,9 +26,6 @@ UNDETERMINED = "und"
 
 WINDOW_BYTES = 64
 
-# Training reads this many characters of an example, from a place that its hash chooses.
-EXCERPT_CHARS = 512
-
 # So many windows pass through the network at once; their responses then fit the processor's cache.
 _BATCH_WINDOWS = 128
 
@@ -71,25 +69,30 @@ def fit_language_model(
     """Train on the documents that have a ``lang`` and a letter; None if there are none.
 
     The network sees a sample that a hash of the texts chooses: ``examples_per_language`` of each language, and
-    evenly fewer if that would be more than ``max_examples``. It has ``filters`` filters of each of the ``widths``;
-    raise that number for dozens of languages.
+    evenly fewer if that would be more than ``max_examples``. Executors draw ``epochs`` windows from anywhere in each
+    example, and more where a language has too few examples, so that all are shown equally often. The network has
+    ``filters`` filters of each of the ``widths``; raise that number for dozens of languages.
     """
     known = docs.select(F.col("lang").cast("string"), whole_text().alias("text"), F.col("doc_id"))
     known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    start = F.pmod("turn", F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-    known = known.withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    known = known.select("lang", "turn", F.substr("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
-    sample = top_per_group(known, ["lang"], ["turn"], examples_per_language).orderBy("position", "lang")
-    examples = sample.limit(max_examples).toArrow()
-    if not examples.num_rows:
+    known = known.selectExpr("lang", "text", f"shiftrightunsigned(xxhash64({seed:d}, doc_id, text), 1) AS turn")
+    chosen = _sample(stage(known.select("lang", "turn").distinct()), examples_per_language, max_examples)
+    if not (n_languages := chosen.select("lang").distinct().count()):
         return None
 
-    languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
+    per_language = epochs * min(examples_per_language, max_examples // n_languages)
+    shares = chosen.groupBy("lang").agg(F.ceil(per_language / F.count("*")).alias("windows"))
+    examples = known.join(F.broadcast(chosen.join(shares, "lang")), ["lang", "turn"]).distinct()
+    drawn = F.arrow_udf(_draw_windows, "binary")("text", "turn", "windows")
+    pool = examples.select("lang", "turn", drawn.alias("windows")).toArrow().sort_by("lang").sort_by("turn")
+
+    languages, labels = np.unique(pool["lang"].to_numpy(), return_inverse=True)
+    labels = np.repeat(labels, pc.binary_length(pool["windows"]).to_numpy() // WINDOW_BYTES)
+    windows = np.frombuffer(b"".join(pool["windows"].to_pylist()), np.uint8).reshape(-1, WINDOW_BYTES)
     random = np.random.default_rng(seed)
     network = ByteNetwork(len(languages), widths, filters, random)
-    # A rare language is shown as often as a common one, so an epoch is as long as if all had enough examples.
-    steps = epochs * min(len(languages) * examples_per_language, max_examples) // _BATCH_WINDOWS + 1
-    network.train(_training_batches(examples["excerpt"].combine_chunks(), labels, random), steps)
+    batches = np.array_split(random.permutation(len(labels)), len(labels) // _BATCH_WINDOWS + 1)
+    network.train(((windows[batch], labels[batch]) for batch in batches), len(batches))
     return LanguageModel(languages.tolist(), network)
 
 
@@ -119,14 +122,25 @@ def _all_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return windows, bounds_of(sizes + WINDOW_BYTES)[:-1], sizes
 
 
-def _training_batches(
-    excerpts: pa.Array, labels: np.ndarray, random: np.random.Generator
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Random windows of all languages alike. Half are cut short, which teaches the network texts of a few words."""
-    windows, starts, sizes = _all_windows(excerpts)
-    chances = 1 / np.bincount(labels)[labels]
-    while True:
-        chosen = random.choice(len(labels), _BATCH_WINDOWS, p=chances / chances.sum())
-        lengths = np.minimum(random.integers(4, 2 * WINDOW_BYTES, _BATCH_WINDOWS), WINDOW_BYTES)
-        offsets = random.integers(np.maximum(sizes[chosen] - lengths, 0) + 1)
-        yield windows[starts[chosen] + offsets] * (np.arange(WINDOW_BYTES) < lengths[:, None]), labels[chosen]
+def _sample(turns: DataFrame, per_language: int, limit: int) -> DataFrame:
+    """The least turns of each language, of all languages in rotation up to the limit.
+
+    Turns are even over 63 bits, so a language's count tells under which turn its least ones lie, but for a chance
+    below 10^-20. Only those are ranked, however large the language.
+    """
+    likely = lookup(turns, turns.groupBy("lang").count(), "lang")
+    likely = likely.where(F.col("turn") / 2.0**63 * F.col("count") <= 2 * per_language + 100)
+    ranked = top_per_group(likely, ["lang"], ["turn"], per_language).orderBy("position", "lang")
+    return stage(ranked.limit(limit).select("lang", "turn"))
+
+
+def _draw_windows(texts: pa.Array, seeds: pa.Array, counts: pa.Array) -> pa.Array:
+    """Random windows of each text, end to end. Half are cut short, which teaches the network texts of a few words."""
+    windows, starts, sizes = _all_windows(texts)
+    drawn = []
+    for start, size, seed, count in zip(starts, sizes, seeds.to_pylist(), counts.to_pylist()):
+        random = np.random.default_rng(seed)
+        lengths = np.minimum(random.integers(4, 2 * WINDOW_BYTES, count), WINDOW_BYTES)
+        offsets = random.integers(np.maximum(size - lengths, 0) + 1)
+        drawn.append((windows[start + offsets] * (np.arange(WINDOW_BYTES) < lengths[:, None])).tobytes())
+    return pa.array(drawn, pa.binary())

@@ -1,3 +1,5 @@
+from copy import deepcopy
+
 import numpy as np
 import pytest
 
@@ -57,6 +59,40 @@ def test_the_whole_text_decides(spark, model):
     ]
 
 
+def identified_byte_by_byte(model, text):
+    data, network, total = f" {text.lower()} ".encode(), model.network, 0
+    for start in range(0, len(data), 60):
+        window, pooled = data[start : start + 64].ljust(64, b"\0"), []
+        for kernel in network.kernels:
+            runs = [window[at : at + len(kernel)] for at in range(65 - len(kernel))]
+            pooled += np.max([sum(own[byte] for own, byte in zip(kernel, run)) for run in runs], axis=0).tolist()
+        odds = np.exp(pooled @ network.output + network.bias)
+        total += np.log(odds / odds.sum()) * min(len(data) - start, 60)
+    odds = np.exp(total / len(data))
+    return model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+
+
+def test_predictions_are_those_of_a_pass_over_one_byte_at_a_time(spark, model, tiny):
+    texts = ["a", "Schön", "x" * 59, *SENTENCES.values(), *[doc["text"] for doc in table(tiny)[:25]]]
+    found = rows(identify_languages(numbered(spark, texts), model), "doc_id", "lang_pred", "score")
+    assert found == [(i, *identified_byte_by_byte(model, text)) for i, text in enumerate(texts)]
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = deepcopy(model)
+    undecided.network.output[:], undecided.network.bias[:] = 0, [-1, 0, 0]
+    assert rows(identify_languages(numbered(spark, [SENTENCES["ru"]]), undecided), "lang_pred") == [("en",)]
+
+
+def test_training_sees_both_ends_of_a_long_text(spark):
+    # Two made-up languages, each of which turns to other letters halfway through its only text.
+    texts = {"one": "aba cab " * 2000 + "sus tut " * 2000, "two": "ded fed " * 2000 + "xyx zyz " * 2000}
+    model = fit_language_model(documents(spark, [(1, text, lang) for lang, text in texts.items()]), epochs=5)
+    asked = identify_languages(numbered(spark, ["cab aba", "tut sus", "fed ded", "zyz xyx"]), model)
+    expected = [(i, lang, True) for i, lang in enumerate(["one", "one", "two", "two"])]
+    assert rows(asked, "doc_id", "lang_pred", "score > 0.9") == expected
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     for row in identify_languages(numbered(spark, [*ODD_TEXTS, "42"]), model).collect():
         has_letter = any(character.isalpha() for character in row.text or "")
