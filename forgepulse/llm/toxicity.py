@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import let, once, sums
-from forgepulse.llm.rows import digest, restore, set_aside, whole_text
-from forgepulse.llm.words import Words, chunks, gram_hashes, hash_strings, per_text, split_words, values_of
-from forgepulse.operators.ranking import first_per_key
+from forgepulse.llm.rows import restore, set_aside, whole_text
+from forgepulse.llm.words import Words, chunks, hash_strings, per_text, split_words, values_of
 from forgepulse.session import send_with_tasks, stage
 
 send_with_tasks(__name__)
@@ -95,7 +94,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 500_000,
     """Learn from the documents that ``labels`` marks as ``toxic`` 1 or 0; other labels are ignored.
 
     At most ``max_labels`` labelled documents are used, chosen by a hash of their ids. A document labelled both
-    ways is toxic. A term counts up to ``MAX_TIMES`` per text, and copies of a text count once. ``prior`` is the
+    ways is toxic. A term counts up to ``MAX_TIMES`` per text, and exact copies count once. ``prior`` is the
     weight, in occurrences, of the Dirichlet prior that a term is equally common on both sides. Without examples
     of both kinds no term scores, and all texts get the same score.
     """
@@ -119,7 +118,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each text's significant ``passages`` and its ``score``, the probability that it is toxic.
 
     A passage has the ``start`` and ``end`` of its words, its ``log_odds`` and its ``surprise``. A text without
-    passages, such as an empty one, has the lowest score.
+    passages, such as an empty one, has the lowest score. Of overlapping segments with equal scores the shortest
+    counts, and equal segments that lie apart are a passage each.
     """
     rows = set_aside(docs, scanned=once(_scan(docs, [model.lexicon])))
     rows = rows.withColumn("passages", model.chance.significant(F.col("scanned")))
@@ -152,21 +152,11 @@ def maximal_segments(scored: Iterable[tuple[int, float]], penalty: float) -> lis
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
-    """The labelled texts, thinned so that a much copied one cannot make all its words look toxic."""
+    """Each labelled text once, so that a much copied one cannot make all its words look toxic."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_labels))
-    texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
-    texts = texts.select("text", "toxic", per_text(_least_shingles, "bigint", "text").alias("family"))
-    return stage(first_per_key(texts, ["family", "toxic"], [digest("text")]).drop("family"))
-
-
-def _least_shingles(texts: pa.Array) -> pa.Array:
-    """The least hash of five words in a row, which a text shares with most of its near copies."""
-    words = split_words(texts)
-    hashes = words.hashes()
-    least = [gram_hashes(hashes[a:b], min(5, b - a)).min() if a < b else 0 for a, b in pairwise(words.bounds)]
-    return pa.array(np.array(least, np.uint64).view(np.int64))
+    return stage(docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").drop("doc_id").distinct())
 
 
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:

@@ -1,6 +1,8 @@
 import math
 import random
-from collections import Counter
+import statistics
+import unicodedata
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -22,6 +24,37 @@ def measures_of(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def class_counts(text):
+    kinds = [("Ll", "Lo", "Lm", "M"), (), ("Lu", "Lt"), ("Pd", "Pi", "Pf"), ("N",), ("",)]
+    listed = {**dict.fromkeys(" \t\n\x0b\x0c\r", 1), **dict.fromkeys(".,;:!?'\"()", 3)}
+    counts = [0] * len(kinds)
+    for character, count in Counter(text).items():
+        category = unicodedata.category(character)
+        counts[listed.get(character) or next(i for i, own in enumerate(kinds) if category.startswith(own))] += count
+    return counts
+
+
+def profile_of(texts):
+    """Median shares of the classes of characters, the common words, and their weights followed by that of the rest."""
+    shares = [[(2000 * count // len(text) + 1) // 2 for count in class_counts(text)] for text in texts]
+    weights = Counter()
+    for words in map(spaced_words, texts):
+        say = math.ceil(min(len(set(words)), 200) * 2**16 / max(len(words), 1))
+        weights.update({word: count * say for word, count in Counter(words).items()})
+    plain = [word for word in weights if len(word) <= 5 and class_counts(word)[0] == len(word)]
+    common = sorted(plain, key=lambda word: (-weights[word], word))[:16]
+    return [*map(statistics.median, zip(*shares))], common, with_rest(weights, common)
+
+
+def with_rest(counts, common):
+    return [*(own := [counts[word] for word in common]), counts.total() - sum(own)]
+
+
+def jensen_shannon(a, b):
+    pairs = [(x / sum(a), y / sum(b)) for x, y in zip(a, b)]
+    return math.sqrt(abs(sum(one * math.log2(2 * one / (p + q)) for p, q in pairs for one in (p, q) if one)) / 2)
+
+
 def prose(seed, common=("the", "the", "of", "and"), count=300):
     """Made-up text in which a third of the words are common ones."""
     draw = random.Random(seed)
@@ -91,3 +124,24 @@ def test_the_report_has_exact_measures_and_agrees_with_the_labels(spark, small):
     judged = [(found[label["doc_id"]], label["quality"]) for label in table(small, "labels")]
     junk, good = ([row.kept for row, label in judged if label == kind and not row.base_failed] for kind in (0, 1))
     assert sum(good) > 0.99 * len(good) and sum(junk) < 0.1 * len(junk)
+
+
+def test_distances_and_verdicts_are_those_of_plain_python(spark, small):
+    found, by_language = by_id(quality_verdicts(spark, small)), defaultdict(list)
+    for doc in table(small):
+        by_language[doc["lang"]].append(doc)
+    for docs in by_language.values():
+        characters, common, weights = profile_of([doc["text"] for doc in docs])
+        for doc in docs:
+            row, text, words = found[doc["doc_id"]], doc["text"], spaced_words(doc["text"])
+            by_characters = jensen_shannon(class_counts(text), characters)
+            by_words = jensen_shannon(with_rest(Counter(words), common), weights)
+            assert (row.character_distance, row.word_distance) == pytest.approx((by_characters, by_words))
+            strays = len(text) >= 150 and by_characters**2 > 0.15**2 + 12 / len(text)
+            strays |= len(words) >= 40 and by_words**2 > 0.22**2 + 4 / len(words)
+            assert row.kept == (not row.base_failed and not strays)
+
+
+def test_of_equally_common_words_the_first_are_chosen(spark):
+    profiles = fit_language_profiles(numbered(spark, ["zu b é a zu"]), common_words=3, min_documents=1)
+    assert by_id(profiles, "lang")["en"].common == ["zu", "a", "b"]

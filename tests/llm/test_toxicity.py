@@ -1,10 +1,13 @@
+import math
+from collections import Counter
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from forgepulse.llm.queries import toxicity_scores
 from forgepulse.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
-from tests.llm.support import ODD_TEXTS, by_id, is_held_out, numbered, random_words, table
+from tests.llm.support import ODD_TEXTS, by_id, folded_words, is_held_out, numbered, random_words, table
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -22,6 +25,77 @@ def test_the_scan_finds_every_maximal_segment(scores):
     assert maximal_segments(positive, penalty=1) == best_segments(scores, 0, len(scores))
 
 
+def test_of_equal_segments_the_shortest_counts_and_those_apart_all_do():
+    assert maximal_segments([(0, 2), (3, 2), (9, 2)], penalty=1) == [(0, 1, 2), (3, 4, 2), (9, 10, 2)]
+
+
+class PlainModel:
+    """The lexicon, the law of chance and the evidence, worked out word by word from texts and their labels."""
+
+    def __init__(self, examples):
+        self.counts, self.toxic_texts = [Counter(), Counter()], Counter()
+        for text, label in examples:
+            self.counts[label].update(self.times(text))
+            self.toxic_texts.update(self.times(text).keys() if label else [])
+        self.share = (self.counts[1].total() + 1) / (self.counts[0].total() + self.counts[1].total() + 2)
+        clean = [text for text, label in examples if not label]
+        chance = [score for text in clean for *_, score in self.segments(text, left_out=0)]
+        self.rate = (len(chance) + 1) / (sum(len(folded_words(text)) for text in clean) + 1)
+        self.decay = (len(chance) + 1) / (sum(score - 2.5 for score in chance) + 1)
+
+    def terms(self, text):
+        return [[word, (4, word[:4]), (6, word[:6])] for word in folded_words(text)]
+
+    def times(self, text):
+        return {term: min(count, 2) for term, count in Counter(sum(self.terms(text), [])).items()}
+
+    def log_odds(self, term, left_out, times):
+        counts = [self.counts[label][term] - times * (label == left_out) for label in (0, 1)]
+        scaled = counts[0] / (1 - self.share), counts[1] / self.share
+        odds = math.log((scaled[1] + 1) / (scaled[0] + 1))
+        statistic = 2 * sum(count * math.log(whole / sum(counts)) for count, whole in zip(counts, scaled) if count)
+        return odds if self.toxic_texts[term] - (left_out == 1) >= 2 and odds >= 2.5 and statistic >= 15.1 else 0
+
+    def segments(self, text, left_out):
+        times = self.times(text)
+        scores = [max(self.log_odds(term, left_out, times[term]) for term in own) or -0.03 for own in self.terms(text)]
+        return best_segments(scores, 0, len(scores))
+
+    def evidence(self, text, left_out=None):
+        trials = math.log(self.rate * len(folded_words(text)))
+        surprises = [self.decay * (score - 2.5) - trials for *_, score in self.segments(text, left_out)]
+        if not (kept := [surprise for surprise in surprises if math.exp(-surprise) <= 0.1]):
+            return 0
+        total, count = sum(kept), len(kept)
+        joint = total - math.log(total ** (count - 1) / math.factorial(count) / math.factorial(count - 1))
+        return math.log1p(max(joint, *kept))
+
+
+def test_scores_are_those_of_plain_python_and_a_shared_line_costs_no_example(spark):
+    # Made-up insults, a few of them in clean texts too. All texts end in the same long line.
+    footer = " " + " ".join(random_words(9999, 60))
+    toxic = [text_with(seed, {seed % 9: "Grumpkin", 15: f"snarlish{seed % 4}"}, 20) for seed in range(24)]
+    toxic += [text_with(seed, {3: "grumpkin"} if seed % 2 else {}, 20) for seed in range(24, 30)]
+    clean = [text_with(seed, {5: "grumpy"} if seed % 40 == 0 else {}, 20) for seed in range(100, 260)]
+    examples = [(text + footer, int(text in toxic)) for text in toxic + clean]
+    labels = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(examples)], LABELS)
+    fitted, plain = fit_toxicity(numbered(spark, [text for text, _ in examples]), labels), PlainModel(examples)
+    assert (fitted.chance.rate, fitted.chance.decay) == pytest.approx((plain.rate, plain.decay), rel=1e-5)
+
+    def curve(evidence):
+        return 1 / (1 + math.exp(-fitted.intercept - fitted.slope * evidence))
+
+    # At the best curve, the errors against the softened labels neither add up to anything nor follow the evidence.
+    levels = [(round(plain.evidence(text, label), 2), (1 / 162, 31 / 32)[label]) for text, label in examples]
+    for power in (0, 1):
+        assert sum((curve(level) - wanted) * level**power for level, wanted in levels) == pytest.approx(0, abs=1e-6)
+    twice = text_with(502, {0: "grumpkin", 1: "snarlish", 2: "grumpkin"}, 900) + " grumpkin snarls grumpkin"
+    unseen = [text_with(500, {}), text_with(501, {7: "grumpkins", 9: "snarl"}), "grumpy", twice]
+    found = by_id(score_toxicity(numbered(spark, unseen), fitted))
+    assert [found[i].score for i in range(4)] == pytest.approx([curve(plain.evidence(t)) for t in unseen], rel=1e-5)
+    assert len(found[3].passages) == 2
+
+
 def text_with(seed, inserted, count=80):
     words = random_words(seed, count, vocabulary=300)
     return " ".join(inserted.get(place, word) for place, word in enumerate(words))
