@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from forgepulse.llm.queries import SHARDS, production_mix
 from forgepulse.llm.rows import keeping_columns
 from forgepulse.llm.sharding import assign_shards, regular_tree, write_shards
 from forgepulse.llm.tables import read_table
-from forgepulse.session import build_session, stage
+from forgepulse.session import build_session, stage_in_turn
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's region, rack, shard and slot, in place of any columns with those names."""
+    """Add every row's region, rack, shard and slot, in place of any such columns. Repeats are shuffled apart."""
     return assign_shards(docs, regular_tree(SHARDS))
 
 
@@ -59,10 +60,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    steps = [partial(apply, spark, sf_dir=sf_dir) for _, apply in STAGES]
+    return stage_in_turn(read_table(spark, sf_dir, "documents"), steps)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
