@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.scope import EVERYTHING, Scope
-from forgepulse.session import send_with_tasks
+from forgepulse.session import send_with_tasks, stage
 from forgepulse.sources.schemas import TABLES
 from forgepulse.sources.store import Source, Store, open_store
 from forgepulse.views.latest import latest_scan
@@ -105,4 +105,4 @@ def _count_and_store(store: Store, files: DataFrame, language: Column, names: Co
     key = TABLES["imports"].key
     found = files.select("repo_id", "scan_date", language.alias("language"), F.explode(names).alias("dep_name"))
     counts = found.where("dep_name <> ''").groupBy(*key).agg(F.count("*").alias("dep_count"))
-    return store.patch("imports", counts).drop("scan_date")
+    return store.replace_keys("imports", stage(counts)).drop("scan_date")

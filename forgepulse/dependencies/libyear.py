@@ -38,7 +38,7 @@ def dependency_libyear(spark: SparkSession, source: Source, scope: Scope = EVERY
     """
     store = open_store(spark, source)
     declared = readable(store, "current", _current_dependencies(store, scope))
-    libyears = store.patch("libyears", _one_per_name(with_libyear(declared, store.read("payloads"))))
+    libyears = store.replace_keys("libyears", stage(_one_per_name(with_libyear(declared, store.read("payloads")))))
     undated = lacking_key(declared, libyears, ["repo_id", "name"])
     store.write("undated_dependencies", undated.select("repo_id", "file_path", *REQUIREMENT))
     return libyears.drop("scan_date")

@@ -154,7 +154,7 @@ def _collect_core(store: Store, platform: int, scope: Scope, full: bool) -> Data
 
 
 def _merge_core(store: Store, platform: int, scope: Scope, pages: DataFrame) -> DataFrame:
-    """Merge threads, then their activity, then the closers that changed, and return the staged report."""
+    """Merge threads, then their activity, then the closers if any changed, and return the staged report."""
     repos = store.read("repos", scope).where(F.col("platform_id") == platform)
     issues, pull_requests = merge_threads(store, pages, platform)
     messages, events = merge_activity(store, pages, platform)
@@ -165,10 +165,12 @@ def _merge_core(store: Store, platform: int, scope: Scope, pages: DataFrame) ->
         "messages": messages,
     }
     closed = with_closers(issues.withColumn("former_closer", F.col("closer_id")), events)
-    changed = closed.where("closer_id IS DISTINCT FROM former_closer").drop("former_closer", "change")
-    return concurrently(
-        store.spark, lambda: stage(_report(repos, "core", pages, held)), lambda: store.patch("issues", changed)
-    )[0]
+
+    def write_closers() -> None:
+        if not closed.where("closer_id IS DISTINCT FROM former_closer").isEmpty():
+            store.write("issues", closed.drop("former_closer", "change"))
+
+    return concurrently(store.spark, lambda: stage(_report(repos, "core", pages, held)), write_closers)[0]
 
 
 def _report(repos: DataFrame, phase: str, pages: DataFrame, held: dict[str, DataFrame]) -> DataFrame:

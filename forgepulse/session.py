@@ -68,13 +68,13 @@ def new_shared_folder(spark: SparkSession, prefix: str) -> Folder:
     return Folder(spark, shared) / f"{prefix}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them back, in their own session or the ``reader``.
 
     This cuts lineage in a way that survives the loss of executors, and it tells the optimizer the true
     size of the rows. The folder is made for this call alone and is removed when the application ends.
     """
-    staged, folder = _written(rows)
+    staged, folder = _written(rows, reader)
     _staged_in_block.get([]).append(folder)
     return staged
 
@@ -105,12 +105,13 @@ def stage_outcome(rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) ->
     view = f"rows_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:
+        moved = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
         with short_lived_stages():
-            outcome, folder = _written(compute(own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")))
+            outcome, folder = _written(compute(moved), spark)
     finally:
         spark.catalog.dropGlobalTempView(view)
     _staged_in_block.get([]).append(folder)
-    return spark.read.schema(outcome.schema).parquet(folder.path)
+    return outcome
 
 
 def stage_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
@@ -154,8 +155,8 @@ def send_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def _written(rows: DataFrame) -> tuple[DataFrame, Folder]:
+def _written(rows: DataFrame, reader: SparkSession | None = None) -> tuple[DataFrame, Folder]:
     folder = new_shared_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder.path)
     folder.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder.path), folder

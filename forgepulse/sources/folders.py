@@ -37,6 +37,10 @@ class Folder:
         """The bytes of a file, or of all files in a folder."""
         return self._file_system.getContentSummary(self._location).getLength()
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._file_system.mkdirs(self._location)
+
     def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._file_system.open(self._location)

@@ -7,7 +7,7 @@ others, such as views and model scores, take their columns from that job and are
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 
@@ -15,13 +15,15 @@ from functools import cached_property
 class Table:
     """A table's columns as DDL, its natural key, and the column of its surrogate id if it has one.
 
-    Its files are ``sorted_by`` a column, so that a scan for a few values of it skips most of their pages.
+    Its files are ``sorted_by`` a column, so that a scan for a few values of it skips most of their pages. A table
+    that changes a little at a time is ``partitioned_by`` a whole number, given as SQL on its key.
     """
 
     ddl: str
     key: tuple[str, ...] = ()
     id_column: str | None = None
     sorted_by: str | None = None
+    partitioned_by: str | None = None
 
     @cached_property
     def columns(self) -> dict[str, str]:
@@ -30,6 +32,17 @@ class Table:
         return dict(piece.split(maxsplit=1) for piece in pieces)
 
 
+def _month(time: str) -> str:
+    return f"year({time}) * 100 + month({time})"
+
+
+def _bucket(number: str, width: int) -> str:
+    """Runs of neighbouring ids share one of 4096 buckets. Ids rise with time, so recent rows lie in few."""
+    return f"int(pmod({number} DIV {width}, 4096))"
+
+
+_BY_REPO = _bucket("repo_id", 256)
+
 # Which job wrote a row, in which version of the library, from what input, and when that input was fetched.
 _PROVENANCE = "tool_source string, tool_version string, data_source string, data_collection_date timestamp_ntz"
 
@@ -113,9 +126,13 @@ _COMMITS = {
         "repo_id bigint, commit_hash string, commit_message string", key=("repo_id", "commit_hash")
     ),
     # Summaries are replaced for a whole repository or group at a time.
-    "repo_summaries": Table(f"grain string, repo_id bigint, {_SUMMARY}", key=("repo_id",), sorted_by="repo_id"),
+    "repo_summaries": Table(
+        f"grain string, repo_id bigint, {_SUMMARY}", key=("repo_id",), sorted_by="repo_id", partitioned_by=_BY_REPO
+    ),
     "group_summaries": Table(
-        f"grain string, repo_group_id bigint, {_SUMMARY}", key=("repo_group_id",), sorted_by="repo_group_id"
+        f"grain string, repo_group_id bigint, {_SUMMARY}",
+        key=("repo_group_id",),
+        partitioned_by=_bucket("repo_group_id", 4),
     ),
     "unknown_affiliations": Table(
         "role string, repo_group_id bigint, email string, domain string, added bigint"
@@ -137,6 +154,7 @@ _THREADS = {
         key=("repo_id", "issue_src_id"),
         id_column="issue_id",
         sorted_by="repo_id",
+        partitioned_by=_bucket("issue_src_id", 1 << 20),
     ),
     "pull_requests": Table(
         f"""pull_request_id bigint, repo_id bigint, pr_src_id bigint, pr_src_number bigint, cntrb_id string,
@@ -220,12 +238,14 @@ _REPOSITORY_FACTS = {
     "imports": Table(
         "repo_id bigint, language string, dep_name string, scan_date timestamp_ntz, dep_count bigint",
         key=("repo_id", "language", "dep_name", "scan_date"),
+        partitioned_by=_month("scan_date"),
     ),
     "libyears": Table(
         """repo_id bigint, name string, scan_date timestamp_ntz, ecosystem string, dep_type string,
         requirement string, current_version string, latest_version string, current_release timestamp_ntz,
         latest_release timestamp_ntz, libyear double""",
         key=("repo_id", "name", "scan_date"),
+        partitioned_by=_month("scan_date"),
     ),
 }
 
@@ -260,25 +280,31 @@ _EVENT_MATCH = Table(
     """repo_id bigint, event_src_id bigint, thread_kind string, thread_number bigint,
     seen_at timestamp_ntz, payload_id bigint, position int, outcome string, matched_at timestamp_ntz""",
     key=("repo_id", "event_src_id"),
-    sorted_by="repo_id",
+    partitioned_by=_BY_REPO,
+)
+
+_FETCHED_EVENT = Table(
+    _THREADS["thread_events"].ddl,
+    key=("event_id", "data_collection_date"),
+    partitioned_by=_month("data_collection_date"),
 )
 
 _FEED_ITEM = """payload_id bigint, kind string, fetched_at timestamp_ntz, fetch_day timestamp_ntz, event_id bigint,
     cntrb_id string, repo_git string, repo_name string, category string, created_at timestamp_ntz"""
+_BY_FEED_EVENT = _bucket("event_id", 1 << 24)
 
 _STREAM_RESULTS = {
-    "issue_deliveries": Table(
-        """payload_id bigint, kind string, fetched_at timestamp_ntz, repo_id bigint, issue_src_id bigint,
-        issue_number bigint, reporter_id string, issue_title string, issue_body string, issue_state string,
-        comment_count bigint, created_at timestamp_ntz, updated_at timestamp_ntz, closed_at timestamp_ntz,
-        label_names array<string>, assignee_ids array<string>""",
-        sorted_by="repo_id",
+    "distinct_events": Table(
+        "repo_id bigint, event_src_id bigint, action string, created_at timestamp_ntz", sorted_by="event_src_id"
+    ),
+    "dedupe_batches": Table("newest_fetch timestamp_ntz, deliveries bigint, backfilled bigint"),
+    "dedupe_progress": Table(
+        "batch bigint, watermark timestamp_ntz, state_rows bigint, forgotten bigint, dropped_as_late bigint"
     ),
-    "distinct_events": Table("repo_id bigint, event_src_id bigint, action string, created_at timestamp_ntz"),
     "thread_landings": Table(
         "repo_id bigint, thread_kind string, thread_number bigint, landed_at timestamp_ntz",
         key=("repo_id", "thread_kind", "thread_number"),
-        sorted_by="repo_id",
+        partitioned_by=_BY_REPO,
     ),
     "event_matches": _EVENT_MATCH,
     "matched_events": _EVENT_MATCH,
@@ -286,21 +312,23 @@ _STREAM_RESULTS = {
     "message_counts": Table(
         "repo_id bigint, window_days int, window_start date, messages bigint, issue_comments bigint",
         key=("repo_id", "window_days", "window_start"),
-        sorted_by="repo_id",
+        partitioned_by=_month("window_start"),
     ),
     "activity_sessions": Table(
         "email string, session_start timestamp_ntz, session_end timestamp_ntz, file_rows bigint, added bigint",
-        key=("email", "session_start"),
-        sorted_by="email",
+        key=("email", "session_end"),
+        partitioned_by=_month("session_end"),
     ),
     "first_actions": Table(
         """repo_id bigint, cntrb_id string, first_at timestamp_ntz, first_action string,
         last_at timestamp_ntz, actions bigint""",
         key=("repo_id", "cntrb_id"),
+        partitioned_by=_BY_REPO,
     ),
     "last_closers": Table(
         "issue_id bigint, event_id bigint, closed_at timestamp_ntz, closer_id string, times_closed bigint",
         key=("issue_id",),
+        partitioned_by=_bucket("issue_id", 1 << 20),
     ),
     "affiliated_commits": Table(
         """cmt_id bigint, repo_id bigint, cmt_commit_hash string, email string, affiliation string, day date,
@@ -309,23 +337,25 @@ _STREAM_RESULTS = {
     "affiliation_totals": Table(
         "repo_id bigint, affiliation string, month date, file_rows bigint, added bigint, removed bigint",
         key=("repo_id", "affiliation", "month"),
-        sorted_by="repo_id",
+        partitioned_by=_month("month"),
+    ),
+    "feed_items": Table(
+        f"{_FEED_ITEM}, position int", key=("fetch_day", "payload_id", "position"), partitioned_by=_month("fetch_day")
     ),
-    "feed_items": Table(f"{_FEED_ITEM}, position int", sorted_by="cntrb_id"),
-    "taken_feed_items": Table(_FEED_ITEM, key=("event_id", "cntrb_id", "fetch_day"), sorted_by="event_id"),
-    "feed_activity": _PEOPLE["contributor_activity"],
+    "taken_feed_items": Table(_FEED_ITEM, key=("event_id", "cntrb_id", "fetch_day"), partitioned_by=_BY_FEED_EVENT),
+    "feed_activity": replace(_PEOPLE["contributor_activity"], partitioned_by=_BY_FEED_EVENT),
     "feed_days": Table(
         "cntrb_id string, fetch_day timestamp_ntz, newest timestamp_ntz, taken bigint, passed_over bigint",
         key=("cntrb_id", "fetch_day"),
-        sorted_by="cntrb_id",
+        partitioned_by=_month("fetch_day"),
     ),
-    "arrived_events": Table(_THREADS["thread_events"].ddl, key=("event_id",), sorted_by="repo_id"),
-    "late_events": Table(_THREADS["thread_events"].ddl, key=("event_id",), sorted_by="repo_id"),
+    "arrived_events": _FETCHED_EVENT,
+    "late_events": _FETCHED_EVENT,
     "event_arrivals": Table(
         """repo_id bigint, data_collection_date timestamp_ntz, newest timestamp_ntz, high_mark timestamp_ntz,
         on_time bigint, late bigint""",
         key=("repo_id", "data_collection_date"),
-        sorted_by="repo_id",
+        partitioned_by=_month("data_collection_date"),
     ),
 }
 

@@ -5,40 +5,36 @@ changes. Every write goes to a new numbered folder under ``<root>/<table>/`` and
 ``_SUCCESS`` marker exists. A job can therefore read the table it is replacing, readers never see half a
 write, and a job that is stopped leaves the previous state in place.
 
+A folder holds plain Parquet: the whole table, rows to add to it, or some whole partitions of it. The last serves
+tables that change a little at a time, of which a job then reads and writes only the partitions that it touches.
+
 Nothing is ever deleted here; retiring the folders listed by :meth:`Store.superseded` is left to the
 operator. A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
+import copy
+import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.operators.joins import having_key, lacking_key, union_all
+from forgepulse.operators.joins import having_key
 from forgepulse.operators.upsert import replace_rows
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import new_shared_folder
 from forgepulse.sources.folders import Folder
 from forgepulse.sources.schemas import TABLES, Table, declaration
 
-# A table's newest appends or patches are merged once it has this many.
-MAX_SMALL_VERSIONS = 8
-
-# A scan is told up to this many wanted values one by one, and beyond that their range.
-MAX_LISTED_VALUES = 1000
-
 _MARKER = "_SUCCESS"
-_VERSION_NAME = re.compile(r"(\d{8})-(full|append|patch)(?:-(.+))?")
-
-# The label of a version that stands for a run of earlier ones, and the flag of a patch's removed keys.
-_MERGED_LABEL = re.compile(r"merged\.(\d+)-\d+")
-_REMOVED = "_is_removed"
+_VERSION_NAME = re.compile(r"(\d{8})-(full|append|partitions)(?:-(.+))?")
+_PARTITION = "part"
 
 
 class _Version(NamedTuple):
@@ -47,14 +43,13 @@ class _Version(NamedTuple):
     kind: str
     label: str | None
 
-    @property
-    def covers_from(self) -> int:
-        merged = _MERGED_LABEL.fullmatch(self.label or "")
-        return int(merged[1]) if merged else self.number
-
     def is_complete(self) -> bool:
         return (self.folder / _MARKER).exists()
 
+    def partitions(self) -> dict[int, Folder]:
+        named = [(child.name.partition("=")[2], child) for child in self.folder.children()]
+        return {int(number): folder for number, folder in named if number}
+
 
 class Store:
     """Tables read from ``source`` and written under ``root``.
@@ -92,41 +87,29 @@ class Store:
             rows = having_key(rows, members, "repo_id").select(*rows.columns)
         return rows
 
-    def read_near(self, name: str, batch: DataFrame) -> DataFrame:
-        """The current rows that share their ``sorted_by`` value with a row of a batch, and possibly others.
+    def read_near(self, name: str, batch: DataFrame, onward: bool = False) -> DataFrame:
+        """At least the rows in the partitions that a batch falls into; if ``onward``, also in all later ones."""
+        if (stored := self._partitions(name)) is None:
+            return self.read(name)
+        touched = _touched(name, batch)
+        first = min(touched) if onward and touched else math.inf
+        return self._scan(name, [folder for number, folder in stored.items() if number in touched or number > first])
 
-        The values reach the scan, which skips the pages without them. The cost follows the batch, not the table.
-        """
-        column, rows = declaration(name).sorted_by, self.read(name)
-        values = [value for (value,) in batch.select(column).dropna().distinct().take(MAX_LISTED_VALUES + 1)]
-        if len(values) <= MAX_LISTED_VALUES:
-            return rows.where(F.col(column).isin(values))
-        return rows.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
+    def with_tables(self, **tables: DataFrame) -> Store:
+        """The same store, with these DataFrames in place of source tables."""
+        other = copy.copy(self)
+        other.root, other._tables = self.root, self._tables | tables
+        return other
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of a source table as a stream, including those that land later."""
         if not self.source:
             raise ValueError("streams read files, so the store needs a source folder")
+        reader = self.spark.readStream.schema(TABLES[name].ddl)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but accepts a pattern that matches one.
-        return self._stream_files(name, f"{self.source.path}/{{{name}.parquet}}", files_per_batch)
-
-    def follow(
-        self, name: str, reader: str, files_per_batch: int | None = None, key: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The :meth:`stream` of a table together with the rows that jobs have inserted into it up to now.
-
-        Rows with a ``key`` that is new to this ``reader`` are first copied to ``arrivals/<reader>/<name>``, once
-        per version of the table. Updates and removals are not passed on.
-        """
-        arrivals = f"arrivals/{reader}/{name}"
-        if self.has_written(name):
-            seen = self._initial(name)
-            if handed_over := [version.folder for version in self._versions(arrivals)]:
-                seen = seen.unionByName(self._scan(name, handed_over))
-            unseen = lacking_key(self.read(name), seen, key or TABLES[name].key)
-            self._write(arrivals, unseen, "append", self.published(name).name)
-        inserted = self._stream_files(name, f"{(self.root / arrivals).path}/*", files_per_batch)
-        return self.stream(name, files_per_batch).union(inserted)
+        return reader.parquet(f"{self.source.path}/{{{name}.parquet}}")
 
     def write(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace a table and return the written rows.
@@ -147,24 +130,45 @@ class Store:
 
         A write with a ``label`` happens once: repeating it returns the rows written the first time.
         """
-        if any(version.kind == "patch" for version in self._live_versions(name)):
-            raise ValueError(f"{name} has patches; add rows with patch() or replace it with write()")
-        self._merge_small_versions(name)
+        if self._partitions(name) is not None:
+            raise ValueError(f"{name} is kept in partitions; add rows with replace_keys() or replace it with write()")
         return self._write(name, rows, "append", label)
 
-    def patch(
+    def replace_keys(
         self, name: str, rows: DataFrame, label: str | None = None, removing: DataFrame | None = None
     ) -> DataFrame:
         """Let rows take the place of the stored ones with the same key, and return them.
 
-        Stored rows whose key is in ``removing`` go as well. Only the given rows and keys are written, so the cost
-        of a small update does not grow with the table.
+        Stored rows whose key is in ``removing`` go as well. Both are read several times, so stage costly ones.
         """
-        self._merge_small_versions(name)
-        if removing is None:
-            return self._write(name, rows, "patch", label)
-        removed = removing.select(*declaration(name).key).withColumn(_REMOVED, F.lit(True))
-        return _without_removed(self._write(name, union_all([rows, removed]), "patch", label))
+        key = declaration(name).key
+        keys = rows.select(*key) if removing is None else rows.select(*key).union(removing.select(*key))
+        self.rewrite(name, keys, lambda stored: replace_rows(stored, _declared(rows, name), keys.distinct()), label)
+        return rows
+
+    def rewrite(
+        self, name: str, batch: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> None:
+        """Replace the partitions that a batch falls into by what ``change`` makes of their rows, once per ``label``.
+
+        A table that is not in partitions yet, as after :meth:`write`, is rewritten whole this one time.
+        """
+        if self._labelled(name, label):
+            return
+        table, stored = declaration(name), self._partitions(name)
+        if stored is None:
+            replaced, rows = [], self.read(name)
+        elif touched := _touched(name, batch):
+            replaced = [folder for number, folder in stored.items() if number in touched]
+            rows = self._scan(name, replaced)
+        else:
+            return
+        placed = _declared(change(rows), name).withColumn(_PARTITION, F.expr(table.partitioned_by))
+        with self.publishing(name, "partitions", label) as folder:
+            placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder.path)
+            # Spark leaves out a partition without rows, whose earlier folder would then stay in force.
+            for earlier in replaced:
+                (folder / earlier.name).create()
 
     def has_written(self, name: str) -> bool:
         """Whether any job has written this table, model or export."""
@@ -189,80 +193,60 @@ class Store:
 
     def superseded(self, name: str) -> list[str]:
         """The paths of a table's folders that later writes have made unnecessary."""
-        live = {version.number for version in self._live_versions(name)}
-        older = [version for version in self._versions(name) if version.number < max(live, default=0)]
-        return [version.folder.path for version in older if version.number not in live]
+        live = self._live_versions(name)
+        used = {version.folder.path for version in live}
+        if (partitions := self._partitions(name)) is not None:
+            used = {folder.path.rpartition("/")[0] for folder in partitions.values()}
+        older = [version for version in self._versions(name) if live and version.number < live[-1].number]
+        return [version.folder.path for version in older if version.folder.path not in used]
 
     def _versions(self, name: str) -> list[_Version]:
         matches = [(child, _VERSION_NAME.fullmatch(child.name)) for child in (self.root / name).children()]
         return [_Version(child, int(match[1]), match[2], match[3]) for child, match in matches if match]
 
     def _live_versions(self, name: str) -> list[_Version]:
-        """The complete versions from the last full one on that no later one stands for, oldest first."""
+        """The complete versions from the last full one on, oldest first."""
         live: list[_Version] = []
         for version in reversed(self._versions(name)):
-            if (not live or version.number < live[0].covers_from) and version.is_complete():
+            if version.is_complete():
                 live.insert(0, version)
                 if version.kind == "full":
                     break
         return live
 
-    def _merge_small_versions(self, name: str) -> None:
-        """Keep a table's live folders few by merging the newest, two at least.
+    def _labelled(self, name: str, label: str | None) -> Folder | None:
+        labelled = [version for version in self._versions(name) if version.label == label] if label else []
+        return next((version.folder for version in labelled if version.is_complete()), None)
 
-        An older version joins them only once the later ones outweigh it, so large ones are seldom written again.
-        """
-        live = self._live_versions(name)
-        if sum(version.kind != "full" for version in live) < MAX_SMALL_VERSIONS:
-            return
-        sizes = [version.folder.size() for version in live]
-        run = live[next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -2) :]
-        kinds, label = {version.kind for version in run}, f"merged.{run[0].covers_from}-{run[-1].number}"
-        if kinds == {"append"}:
-            self._write(name, self._scan(name, [version.folder for version in run]), "append", label)
-        elif kinds == {"patch"}:
-            self._write(name, self._merged_patches(name, run), "patch", label)
-        else:
-            self.write(name, self._current(name))
+    def _partitions(self, name: str) -> dict[int, Folder] | None:
+        """The newest folder of each partition, or None if the table is not kept in partitions."""
+        versions = [version for version in self._live_versions(name) if version.kind == "partitions"]
+        return dict(item for version in versions for item in version.partitions().items()) if versions else None
 
     def _current(self, name: str) -> DataFrame:
         versions = self._live_versions(name)
-        written = [version.folder for version in versions if version.kind != "patch"]
-        if versions and versions[0].kind == "full":
-            rows = self._scan(name, written)
-        elif written:
-            rows = self._initial(name).unionByName(self._scan(name, written))
-        else:
-            rows = self._initial(name)
-        if patches := [version for version in versions if version.kind == "patch"]:
-            keys = self._scan(name, [patch.folder for patch in patches]).select(*declaration(name).key)
-            rows = replace_rows(rows, _without_removed(self._merged_patches(name, patches)), keys)
-        return rows
-
-    def _merged_patches(self, name: str, versions: list[_Version]) -> DataFrame:
-        """For each key, the rows or the removal in the last patch that has it."""
-        table = declaration(name)
-        reader = self.spark.read.schema(f"{table.ddl}, {_REMOVED} boolean")
-        patches = [reader.parquet(version.folder.path) for version in versions]
-        return reduce(lambda rows, patch: replace_rows(rows, patch, patch.select(*table.key)), patches)
-
-    def _stream_files(self, name: str, pattern: str, files_per_batch: int | None) -> DataFrame:
-        reader = self.spark.readStream.schema(TABLES[name].ddl)
-        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(pattern)
+        if not versions:
+            return self._initial(name)
+        if versions[-1].kind == "partitions":
+            return self._scan(name, [*self._partitions(name).values()])
+        written = self._scan(name, [version.folder for version in versions])
+        return written if versions[0].kind == "full" else self._initial(name).unionByName(written)
 
     def _initial(self, name: str) -> DataFrame:
         table = declaration(name)
         if name in self._tables:
             given = self._tables[name]
-            return _conform(given, table).select(*table.columns) if table else given
+            return _declared(given, name) if table else given
         if self.source and (file := self.source / f"{name}.parquet").exists():
             return self._scan(name, [file])
         if not table:
             raise LookupError(f"no table named {name!r}; has the job that writes it been run?")
-        return _conform(self.spark.range(1).where("false").select(), table)
+        return self._scan(name, [])
 
     def _scan(self, name: str, folders: list[Folder]) -> DataFrame:
         table = declaration(name)
+        if not folders:
+            return _conform(self.spark.range(1).where("false").select(), table)
         reader = self.spark.read.schema(table.ddl) if table else self.spark.read
         return reader.parquet(*[folder.path for folder in folders])
 
@@ -271,9 +255,7 @@ class Store:
             rows = _conform(rows, table)
             if table.sorted_by:
                 rows = rows.sortWithinPartitions(table.sorted_by)
-        labelled = [version for version in self._versions(name) if version.label == label] if label else []
-        folder = next((version.folder for version in labelled if version.is_complete()), None)
-        if folder is None:
+        if (folder := self._labelled(name, label)) is None:
             with self.publishing(name, kind, label) as folder:
                 rows.write.parquet(folder.path)
         return self.spark.read.schema(rows.schema).parquet(folder.path)
@@ -287,8 +269,13 @@ def open_store(spark: SparkSession, source: Source) -> Store:
     return source if isinstance(source, Store) else Store(spark, source)
 
 
-def _without_removed(patch: DataFrame) -> DataFrame:
-    return patch.where(F.isnull(_REMOVED)).drop(_REMOVED)
+def _touched(name: str, batch: DataFrame) -> set[int]:
+    """The partitions of a table that a batch falls into. Their declarations bound how many there can be."""
+    return {number for (number,) in batch.selectExpr(declaration(name).partitioned_by).distinct().collect()}
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    return _conform(rows, declaration(name)).select(*declaration(name).columns)
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:

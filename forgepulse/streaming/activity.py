@@ -1,13 +1,12 @@
-"""Streams of landed and loaded comments and events, reduced to running counts and firsts and lasts."""
+"""Streams of landed comments and events, reduced to running counts and firsts and lasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import sums
 from forgepulse.sources.store import Source, open_store
-from forgepulse.streaming.batches import drain, fold_into, keep_current
+from forgepulse.streaming.batches import keep_current
 from forgepulse.views.threads import last_closings
 
 # The lengths of the windows that messages are counted in. One of each starts every midnight.
@@ -15,39 +14,27 @@ WINDOW_DAYS = (1, 7)
 
 
 def stream_message_counts(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
-    """Keep each repository's daily and sliding weekly message counts current in ``message_counts``.
-
-    A batch is counted per day first, so it is the daily counts, not the messages, that slide.
-    """
+    """Keep each repository's daily and sliding weekly message counts current in ``message_counts``."""
     store = open_store(spark, source)
-    counts = ("messages", "issue_comments")
     windows = [f"{length}, day - {back}" for length in WINDOW_DAYS for back in range(length)]
-
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("repo_id", "window_days", "window_start").agg(*sums(*counts))
-
-    def count(messages: DataFrame, label: str) -> None:
-        daily = messages.groupBy("repo_id", "day").agg(
-            F.count("*").alias("messages"), F.expr("count_if(msg_kind = 'issue') AS issue_comments")
-        )
-        share = daily.selectExpr(
-            "repo_id", f"stack({len(windows)}, {', '.join(windows)}) AS (window_days, window_start)", *counts
-        )
-        fold_into(store, "message_counts", share, total, label)
-
-    messages = store.follow("messages", "message_counts", files_per_batch)
-    drain(store, "message_counts", messages.selectExpr("repo_id", "msg_kind", "date(msg_timestamp) day"), count)
-    return store.read("message_counts")
+    counts = (
+        store.stream("messages", files_per_batch)
+        .selectExpr("repo_id", "msg_kind = 'issue' AS on_issue", "date(msg_timestamp) AS day")
+        .selectExpr("*", f"stack({len(windows)}, {', '.join(windows)}) AS (window_days, window_start)")
+        .groupBy("repo_id", "window_days", "window_start")
+        .agg(F.count("*").alias("messages"), F.count_if("on_issue").alias("issue_comments"))
+    )
+    return keep_current(store, "message_counts", counts)
 
 
 def stream_first_actions(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """Keep each contributor's first and latest comment or event per repository in ``first_actions``."""
     store = open_store(spark, source)
-    comments = store.follow("messages", "first_actions", files_per_batch).selectExpr(
+    comments = store.stream("messages", files_per_batch).selectExpr(
         "repo_id", "cntrb_id", "msg_timestamp AS created_at", "'comment' AS action"
     )
     seen = (
-        comments.union(store.follow("thread_events", "first_actions", files_per_batch).select(*comments.columns))
+        comments.union(store.stream("thread_events", files_per_batch).select(*comments.columns))
         .where("cntrb_id IS NOT NULL")
         .groupBy("repo_id", "cntrb_id")
         .agg(
@@ -63,5 +50,4 @@ def stream_first_actions(spark: SparkSession, source: Source, files_per_batch: i
 def stream_last_closer(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """Keep each issue's latest closing in ``last_closers``. A late old event never replaces a newer one."""
     store = open_store(spark, source)
-    events = store.follow("thread_events", "last_closers", files_per_batch)
-    return keep_current(store, "last_closers", last_closings(events))
+    return keep_current(store, "last_closers", last_closings(store.stream("thread_events", files_per_batch)))

@@ -1,9 +1,9 @@
 """Running a stream into the store with every micro-batch taking effect exactly once.
 
-Rows can arrive months late and must still count, so these streams set no watermark and drop nothing. Each
-call works through the files that have landed since the last one and then returns; its position is kept in
-the store, so calling it on a schedule keeps the tables current. A batch reads only the part of the history
-that lies near its own keys, and writes only what it changes.
+A stream reads the files that land in one table of the source folder, and nothing that other jobs write to the store.
+Each call works through the files that are new since the last one and then returns; its position and its keyed state
+are kept in the store, so calling it on a schedule keeps the tables current. Rows can arrive months late and still
+count. A batch rewrites only the partitions of a table that it changes.
 """
 
 from __future__ import annotations
@@ -11,34 +11,35 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from forgepulse.operators.joins import having_key
-from forgepulse.session import cached, short_lived_stages
-from forgepulse.sources.schemas import TABLES
+from forgepulse.session import short_lived_stages, stage
 from forgepulse.sources.store import Store
 
 
 def drain(
     store: Store, name: str, rows: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
-) -> None:
-    """Pass each new micro-batch of a stream to ``handle``, together with a label for its writes.
+) -> list[StreamingQueryProgress]:
+    """Pass each new micro-batch of a stream to ``handle``, with a label for its writes; return Spark's last reports.
 
-    After a stop, Spark hands over the unfinished batch again under the same label, and the store skips
-    the labelled writes that were already complete.
+    After a stop, Spark hands over the unfinished batch again under the same label, and the store skips the
+    labelled writes that were already complete. The batch is staged first: keyed state advances only if a batch is
+    computed in full, and must not do so twice.
     """
 
     def handle_batch(batch: DataFrame, number: int) -> None:
         with short_lived_stages():
-            handle(batch, f"{name}-{number}")
+            handle(stage(batch, store.spark), f"{name}-{number}")
 
-    (
+    query = (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", (store.root / "streams" / name).path)
         .foreachBatch(handle_batch)
         .trigger(availableNow=True)
         .start()
-        .awaitTermination()
     )
+    query.awaitTermination()
+    return query.recentProgress
 
 
 def keep_current(store: Store, table: str, aggregate: DataFrame) -> DataFrame:
@@ -46,15 +47,12 @@ def keep_current(store: Store, table: str, aggregate: DataFrame) -> DataFrame:
 
     Each batch brings the full new value of the keys it changed, so writing it twice does no harm.
     """
-    drain(store, table, aggregate, lambda changed, _: store.patch(table, changed), mode="update")
+    drain(store, table, aggregate, lambda changed, _: store.replace_keys(table, changed), mode="update")
     return store.read(table)
 
 
 def fold_into(
     store: Store, table: str, share: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str
 ) -> None:
-    """Combine a batch's share of a table with the stored rows of the same keys, and write only those."""
-    key = TABLES[table].key
-    with cached(share):
-        stored = having_key(store.read_near(table, share), share.select(*key).distinct(), key)
-        store.patch(table, combine(stored.unionByName(share)), label)
+    """Combine a batch's share of a table with the stored rows of the partitions that it falls into."""
+    store.rewrite(table, share, lambda stored: combine(stored.unionByName(share)), label)

@@ -1,4 +1,4 @@
-"""Streams of landed and synced commit rows. A commit that a sync writes anew is not counted again."""
+"""Streams of landed commit rows. Every row that lands counts, also a repeated one."""
 
 from __future__ import annotations
 
@@ -10,14 +10,14 @@ from forgepulse.functions.dates import EPOCH, leading_day, moment, period_start,
 from forgepulse.identity.addresses import aliases
 from forgepulse.identity.affiliation import with_employers
 from forgepulse.operators.joins import lookup
-from forgepulse.session import cached
+from forgepulse.session import stage
 from forgepulse.sources.store import Source, open_store
 from forgepulse.streaming.batches import drain, fold_into
 
 # A longer pause than this ends an author's session.
 SESSION_GAP_SECONDS = 30 * 60
 
-_COMMIT = ("repo_id", "cmt_commit_hash")
+_GAP = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
 
 
 def stream_activity_sessions(
@@ -30,7 +30,7 @@ def stream_activity_sessions(
     together with just the stored sessions that reach into the same stretch of time.
     """
     store = open_store(spark, source)
-    commits = store.follow("commits", "activity_sessions", files_per_batch, _COMMIT).selectExpr(
+    commits = store.stream("commits", files_per_batch).selectExpr(
         "cmt_author_raw_email AS email", "cmt_author_timestamp AS time", "cmt_added"
     )
 
@@ -42,9 +42,10 @@ def stream_activity_sessions(
             F.count("*").alias("file_rows"),
             F.sum("cmt_added").alias("added"),
         )
-        with cached(spans.drop("slot")) as new:
-            reached = _sessions_in_reach(store.read_near("activity_sessions", new), new)
-            store.patch("activity_sessions", join_spans(reached.unionByName(new)), label, removing=reached)
+        new = stage(spans.drop("slot"))
+        earliest_ends = new.selectExpr(f"session_start - {_GAP} AS session_end")
+        reached = stage(_sessions_in_reach(store.read_near("activity_sessions", earliest_ends, onward=True), new))
+        store.replace_keys("activity_sessions", stage(join_spans(reached.unionByName(new))), label, removing=reached)
 
     drain(store, "activity_sessions", commits.where("time IS NOT NULL"), extend)
     return store.read("activity_sessions")
@@ -58,7 +59,7 @@ def stream_affiliate_commits(
     The rows are appended to ``affiliated_commits``, and the totals are kept in ``affiliation_totals``.
     """
     store = open_store(spark, source)
-    commits = store.follow("commits", "affiliated_commits", files_per_batch, _COMMIT).selectExpr(
+    commits = store.stream("commits", files_per_batch).selectExpr(
         "cmt_id",
         "repo_id",
         "cmt_commit_hash",
@@ -103,6 +104,5 @@ def join_spans(spans: DataFrame) -> DataFrame:
 
 def _sessions_in_reach(sessions: DataFrame, spans: DataFrame) -> DataFrame:
     stretches = spans.groupBy("email").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
-    gap = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
-    in_reach = f"session_end >= first - {gap} AND session_start <= last + {gap}"
+    in_reach = f"session_end >= first - {_GAP} AND session_start <= last + {_GAP}"
     return lookup(sessions, stretches, "email", "inner").where(in_reach).select(*sessions.columns)

@@ -2,7 +2,7 @@
 
 "Earlier" goes by the recorded time of the fetch and not by arrival. A fetch that arrives late can thus change
 the verdict on rows seen before it, so a batch also goes over the stored rows of any later fetches of its keys.
-While fetches arrive in order there are none.
+While fetches arrive in order there are none, and of the months before the batch only one row per fetch is read.
 """
 
 from __future__ import annotations
@@ -35,23 +35,26 @@ def stream_contributor_feed(spark: SparkSession, source: Source, files_per_batch
 
     def merge_events(items: DataFrame, label: str) -> None:
         usable = first_in_page(items.where(f"{is_taken} AND repo_git <> ''").drop("high_mark"), ["event_id"])
-        store.patch("taken_feed_items", usable, label, removing=items)
+        store.replace_keys("taken_feed_items", usable, label, removing=items)
         ids = items.select("event_id").distinct()
         deliveries = having_key(store.read_near("taken_feed_items", ids), ids, "event_id").drop("fetch_day")
         events = stamped(latest_values(deliveries, ["event_id"], PAGE_ORDER), "feed_activity").drop("payload_id")
-        store.patch("feed_activity", events, label, removing=ids)
+        store.replace_keys("feed_activity", stage(events), label, removing=ids)
 
     def read_feeds(batch: DataFrame, label: str) -> None:
-        new = store.append("feed_items", batch, label)
-        history, fetches = store.read_near("feed_items", new), store.read_near("feed_days", new)
-        marked = _with_high_marks(new, history, fetches, "cntrb_id", "fetch_day")
+        store.replace_keys("feed_items", batch, label)
+        history = store.read_near("feed_items", batch, onward=True)
+        marked = _with_high_marks(batch, history, store.read("feed_days"), "cntrb_id", "fetch_day")
         days = marked.groupBy("cntrb_id", "fetch_day").agg(
             F.max("created_at").alias("newest"),
             F.expr(f"count_if({is_taken}) AS taken"),
             F.expr(f"count_if(NOT {is_taken}) AS passed_over"),
         )
-        identified = marked.where("event_id IS NOT NULL")
-        concurrently(spark, lambda: store.patch("feed_days", days, label), lambda: merge_events(identified, label))
+        concurrently(
+            spark,
+            lambda: store.replace_keys("feed_days", days, label),
+            lambda: merge_events(marked.where("event_id IS NOT NULL"), label),
+        )
 
     items = accepted(feed_events(store.stream("payloads", files_per_batch))).where("created_at IS NOT NULL")
     drain(store, "feed_items", items.selectExpr("*", "CAST(date(fetched_at) AS timestamp_ntz) fetch_day"), read_feeds)
@@ -62,34 +65,30 @@ def stream_contributor_feed(spark: SparkSession, source: Source, files_per_batch
 def stream_late_events(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """Find the events that a two-day overlap would miss, and return the counts per repository and fetch.
 
-    Events on time go to ``arrived_events``. Late ones are set aside in ``late_events`` and backfilled at the
-    end of their batch, so that ``arrived_events`` then holds every event once.
+    Late events are set aside in ``late_events``. They are backfilled into ``arrived_events`` together with
+    their batch's events on time, so that this table holds every event once.
     """
     store = open_store(spark, source)
     fetch = ("repo_id", "data_collection_date")
 
     def sort_out(batch: DataFrame, label: str) -> None:
         # A batch that is tried again may be stored in part already, so its own events are taken out first.
-        stored = lacking_key(store.read_near("arrived_events", batch), batch, "event_id")
-        history = union_all([batch.withColumn("is_new", F.lit(True)), stored])
-        events = _with_high_marks(batch, history, store.read_near("event_arrivals", batch), *fetch)
+        stored = lacking_key(store.read_near("arrived_events", batch, onward=True), batch, "event_id")
+        events = _with_high_marks(batch, union_all([batch, stored]), store.read("event_arrivals"), *fetch)
         is_late = f"(created_at < high_mark - INTERVAL {OVERLAP_DAYS} DAYS) IS TRUE"
         arrivals = events.groupBy(*fetch, "high_mark").agg(
             F.max("created_at").alias("newest"),
             F.expr(f"count_if(NOT {is_late}) AS on_time"),
             F.expr(f"count_if({is_late}) AS late"),
         )
-        on_time = events.where(f"is_new AND NOT {is_late}").select(*batch.columns)
-        late = lacking_key(events.where(is_late), store.read_near("late_events", batch), "event_id")
         concurrently(
             spark,
-            lambda: store.patch("event_arrivals", arrivals, label),
-            lambda: store.append("arrived_events", on_time, label),
-            lambda: store.append("late_events", late.select(*batch.columns), label),
+            lambda: store.replace_keys("event_arrivals", arrivals, label),
+            lambda: store.replace_keys("late_events", events.where(is_late), label),
+            lambda: store.replace_keys("arrived_events", batch, label),
         )
-        store.append("arrived_events", events.where(f"is_new AND {is_late}").select(*batch.columns), f"{label}-late")
 
-    drain(store, "arrived_events", store.follow("thread_events", "arrived_events", files_per_batch), sort_out)
+    drain(store, "arrived_events", store.stream("thread_events", files_per_batch), sort_out)
     return store.read("event_arrivals").drop("newest")
 
 

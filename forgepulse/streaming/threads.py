@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.ingest.activity import hub_events
-from forgepulse.ingest.merging import apply_deliveries, first_in_page, rejects, touched
+from forgepulse.ingest.merging import apply_deliveries, rejects, touched
 from forgepulse.ingest.threads import THREAD, hub_issues, hub_pull_requests, named_threads
 from forgepulse.operators.joins import having_key, lookup, union_all
 from forgepulse.operators.ranking import first_per_key
-from forgepulse.session import cached, concurrently, stage
-from forgepulse.sources.pages import accepted, pages_of
+from forgepulse.operators.upsert import latest_values
+from forgepulse.session import concurrently, stage
+from forgepulse.sources.pages import PAGE_ORDER, accepted, pages_of, parse_pages
 from forgepulse.sources.schemas import TABLES
 from forgepulse.sources.store import Source, Store, open_store
 from forgepulse.streaming.batches import drain, fold_into
@@ -25,46 +26,28 @@ _IS_MATCHED = "outcome IN ('stored', 'landed', 'waited')"
 def stream_issue_upsert(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``issues`` current from a stream of pages, and return every issue.
 
-    Pages count in the order they were fetched, not in the order they arrive. Each delivery is therefore
-    kept in ``issue_deliveries``, and an issue that a batch touches is merged again from all of its own.
+    Pages count in the order they were fetched, not in the order they arrive. Keyed state therefore holds
+    each column of each delivered issue together with the page that it came from.
     """
     store = open_store(spark, source)
     key = TABLES["issues"].key
     highest_id = _highest_id(store.read("issues"))
+    items = hub_issues(_without_repeated_items(store.stream("payloads", files_per_batch)))
+    latest = latest_values(accepted(items).drop("position"), key, PAGE_ORDER)
 
-    def merge(items: DataFrame, label: str) -> None:
+    def merge(batch: DataFrame, label: str) -> None:
         nonlocal highest_id
-        with cached(items):
-            store.append("rejected/issues", rejects(items), label)
-            new = store.append("issue_deliveries", first_in_page(accepted(items), key), label)
-        deliveries = having_key(store.read_near("issue_deliveries", new), new.select(*key).distinct(), key)
-        merged = apply_deliveries(store.read_near("issues", new), "issues", deliveries, ids_above=highest_id)
-        patch = store.patch("issues", touched(merged), label)
-        highest_id = max(highest_id, _highest_id(patch))
-
-    drain(store, "issues", hub_issues(store.stream("payloads", files_per_batch)), merge)
+        store.append("rejected/issues", rejects(batch), label)
+        changed = accepted(batch).drop("position")
+        merged = apply_deliveries(store.read_near("issues", changed), "issues", changed, ids_above=highest_id)
+        highest_id = max(highest_id, _highest_id(store.replace_keys("issues", stage(touched(merged)), label)))
+
+    drain(store, "issues", union_all([latest, rejects(items)]), merge, mode="update")
     return store.read("issues").select(
         *key, "issue_number", "reporter_id", "issue_title", "issue_state", "created_at", "updated_at", "closed_at"
     )
 
 
-def stream_event_dedupe(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
-    """Append each distinct event to ``distinct_events`` once, however often and late it is delivered.
-
-    A copy can come any time later, so the keyed state that remembers what has been seen never expires.
-    """
-    store = open_store(spark, source)
-    events = accepted(hub_events(store.stream("payloads", files_per_batch))).where("created_at IS NOT NULL")
-    unseen = events.select(*TABLES["distinct_events"].columns).dropDuplicates()
-
-    def append(batch: DataFrame, label: str) -> None:
-        # State advances only if a batch is computed, and a write that was complete before a stop would not do that.
-        store.append("distinct_events", stage(batch), label)
-
-    drain(store, "distinct_events", unseen, append)
-    return store.read("distinct_events")
-
-
 def stream_events_to_threads(
     spark: SparkSession, source: Source, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -79,15 +62,15 @@ def stream_events_to_threads(
         events = accepted(hub_events(pages)).selectExpr(
             *THREAD, "event_src_id", "fetched_at AS seen_at", "payload_id", "position"
         )
-        with cached(events), cached(_landings(pages)) as landings:
-            fold_into(store, "thread_landings", landings, _earliest_landing, label)
-            affected = stage(_affected_events(store, events, landings))
-        changed = store.patch("event_matches", _with_outcomes(store, affected), label)
+        landings = stage(_landings(pages))
+        fold_into(store, "thread_landings", landings, _earliest_landing, label)
+        affected = stage(_affected_events(store, stage(events), landings))
+        changed = store.replace_keys("event_matches", stage(_with_outcomes(store, affected)), label)
         matched, unmatched = changed.where(_IS_MATCHED), changed.where(f"NOT {_IS_MATCHED}")
         concurrently(
             spark,
-            lambda: store.patch("matched_events", matched, label, removing=unmatched),
-            lambda: store.patch("unmatched_events", unmatched, label, removing=matched),
+            lambda: store.replace_keys("matched_events", matched, label, removing=unmatched),
+            lambda: store.replace_keys("unmatched_events", unmatched, label, removing=matched),
         )
 
     pages = pages_of(store.stream("payloads", files_per_batch), "events", "issues", "pulls")
@@ -95,6 +78,14 @@ def stream_events_to_threads(
     return store.read("event_matches").drop("payload_id", "position")
 
 
+def _without_repeated_items(payloads: DataFrame) -> DataFrame:
+    """The parsed issue pages, in which only an issue's first item is left. A stream cannot rank rows for that."""
+    ids = F.expr("transform(doc, item -> if(item.pull_request.url IS NULL, item.id, NULL))")
+    firsts = "transform(doc, (item, i) -> if(array_position(ids, ids[i]) <= i, NULL, item))"
+    pages = parse_pages(payloads, "issues").withColumn("ids", ids)
+    return pages.selectExpr("* EXCEPT (doc, ids)", f"struct({firsts} AS issues) AS docs")
+
+
 def _highest_id(issues: DataFrame) -> int:
     return issues.agg(F.zeroifnull(F.max("issue_id"))).first()[0]
 
@@ -124,7 +115,7 @@ def _affected_events(store: Store, events: DataFrame, landings: DataFrame) -> Da
 
 
 def _with_outcomes(store: Store, events: DataFrame) -> DataFrame:
-    threads = named_threads(store.read_near("issues", events), store.read_near("pull_requests", events), events)
+    threads = named_threads(store.read("issues"), store.read("pull_requests"), events)
     known = lookup(lookup(events, threads, THREAD), store.read_near("thread_landings", events), THREAD)
     outcome = f"""CASE WHEN thread_number IS NULL THEN 'unmappable'
         WHEN coalesce(issue_id, pull_request_id) IS NOT NULL THEN 'stored'

@@ -16,6 +16,7 @@ from forgepulse.functions.columns import sums
 from forgepulse.functions.dates import check_period, leading_day
 from forgepulse.identity.addresses import ROLES, hot_addresses
 from forgepulse.identity.affiliation import UNKNOWN, affiliated
+from forgepulse.identity.exclusions import exclusions, without_excluded
 from forgepulse.operators.hot_keys import hot_keys
 from forgepulse.operators.joins import having_key, lookup, salted_lookup, union_all
 from forgepulse.operators.upsert import replace_rows, update
@@ -27,6 +28,9 @@ from forgepulse.sources.store import Source, Store, open_store
 # fall into period 52 or 53, and the last days of December into period 1.
 GRAINS = {"week": "weekofyear(day)", "month": "month(day)", "year": "0"}
 
+# A scan is told up to this many wanted repositories, and skips the pages without them. More would be on most pages.
+MAX_LISTED_REPOS = 1000
+
 _USUAL_ROLES = ("committer", "author")
 _LINES = ("cmt_added", "cmt_removed", "cmt_whitespace")
 _NAMES = {"cmt_filename": "files", "cmt_commit_hash": "patches"}
@@ -93,7 +97,7 @@ def unknown_affiliation_cache(spark: SparkSession, source: Source) -> DataFrame:
     stale = store.read("repos").where("rg_recache = 1").select("repo_id", "repo_group_id")
     roles = ", ".join(f"'{role}', {role}_email, {role}_affiliation" for role in ROLES)
     unknown = (
-        affiliated(store, lookup(store.read_near("commits", stale), stale, "repo_id", "inner"))
+        affiliated(store, lookup(_commits_near(store, stale), stale, "repo_id", "inner"))
         .selectExpr("repo_group_id", "cmt_added", f"stack(2, {roles}) AS (role, email, affiliation)")
         .where(F.col("affiliation") == UNKNOWN)
         .groupBy("role", "repo_group_id", "email")
@@ -139,7 +143,9 @@ def summaries_of_days(store: Store, grains: Sequence[str], scope: Scope) -> Data
     facts = ["cmt_committer_date", "cmt_author_date", "cmt_author_raw_email", "author_email", "author_affiliation"]
     commits = whole_commits(store.read("commits", scope), *facts)
     rows = scope.during(_reported(affiliated(store, commits, ["author"]), *_USUAL_ROLES), "day")
-    return summarise(without_excluded(rows, store.read("email_rules"), store.read("repos", scope)), "repo_id", *grains)
+    grouped = lookup(rows, store.read("repos", scope).select("repo_id", "repo_group_id"), "repo_id", "inner")
+    excluded = exclusions(store, store.read("commits", scope), "author")
+    return summarise(without_excluded(grouped, excluded), "repo_id", *grains)
 
 
 def whole_commits(commits: DataFrame, *facts: str) -> DataFrame:
@@ -161,31 +167,10 @@ def summarise(rows: DataFrame, owner: str, *grains: str) -> DataFrame:
     )
 
 
-def without_excluded(rows: DataFrame, rules: DataFrame, repos: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """The rows of the given repositories, with their group, whose ``email`` no exclusion rule matches.
-
-    A rule holds for one group, or for all if its group is 0. Each repository is given the few hand-kept
-    rules that hold for it, so that a single equality join serves where a match on endings would otherwise
-    need a nested loop over the rows. ``hot`` lists repositories to salt.
-    """
-    exclusions = rules.where("rule_kind IN ('exclude_email', 'exclude_domain')").selectExpr(
-        "repo_group_id AS holds_for", "rule_kind", "match_text"
-    )
-    per_group = (
-        repos.select("repo_group_id")
-        .distinct()
-        .selectExpr("repo_group_id", "explode(array(0L, repo_group_id)) AS holds_for")
-        .join(exclusions, "holds_for", "left")
-        .groupBy("repo_group_id")
-        .agg(
-            F.expr("collect_set(match_text) FILTER (WHERE rule_kind = 'exclude_email') AS addresses"),
-            F.expr("collect_set(match_text) FILTER (WHERE rule_kind = 'exclude_domain') AS endings"),
-        )
-    )
-    ruled_repos = lookup(repos.select("repo_id", "repo_group_id"), per_group, "repo_group_id")
-    excluded = "array_contains(addresses, email) OR exists(endings, ending -> endswith(email, ending))"
-    ruled = salted_lookup(rows, ruled_repos, "repo_id", hot, "inner")
-    return ruled.where(f"NOT ({excluded})").drop("addresses", "endings")
+def _commits_near(store: Store, repos: DataFrame) -> DataFrame:
+    """The commits of some repositories, and possibly others."""
+    listed = [repo_id for (repo_id,) in repos.select("repo_id").take(MAX_LISTED_REPOS + 1)]
+    return store.read("commits", Scope(listed) if len(listed) <= MAX_LISTED_REPOS else EVERYTHING)
 
 
 def _table(level: str, grain: str, date_role: str, attribution: str) -> str:
@@ -196,17 +181,19 @@ def _table(level: str, grain: str, date_role: str, attribution: str) -> str:
 def _replace_summaries(store: Store, level: str, owner: str, repos: DataFrame, *roles: str) -> DataFrame:
     """Replace the summaries of the owners of ``repos``, also if no rows remain, and return the new rows.
 
-    Only their commits are read and only their rows are written.
+    Only their commits are read and only their partitions are written.
     """
     if repos.isEmpty():
         return store.read(_table(level, "year", *roles)).limit(0)
-    rows = _stage_reported(store, store.read_near("commits", repos), repos, *roles)
+    rows = _stage_reported(store, _commits_near(store, repos), repos, *roles)
     owners = repos.select(owner).distinct()
 
-    def patch(grain: str) -> DataFrame:
-        return store.patch(_table(level, grain, *roles), summarise(rows, owner, grain), removing=owners)
+    def replace(grain: str) -> DataFrame:
+        table, new = _table(level, grain, *roles), summarise(rows, owner, grain)
+        store.rewrite(table, owners, lambda stored: replace_rows(stored, new, owners))
+        return having_key(store.read_near(table, owners), owners, owner).select(*new.columns)
 
-    return union_all(concurrently(store.spark, *[partial(patch, grain) for grain in GRAINS]))
+    return union_all(concurrently(store.spark, *[partial(replace, grain) for grain in GRAINS]))
 
 
 def _stage_reported(store: Store, commits: DataFrame, repos: DataFrame, date_role: str, attribution: str) -> DataFrame:
@@ -214,10 +201,11 @@ def _stage_reported(store: Store, commits: DataFrame, repos: DataFrame, date_rol
     if not {date_role, attribution} <= set(ROLES):
         raise ValueError(f"date_role and attribution must each be one of {', '.join(ROLES)}")
     counts = partial(hot_addresses, commits), partial(hot_keys, commits, "repo_id")
-    addresses, repo_ids = concurrently(store.spark, *counts)
+    addresses, repo_ids, excluded = concurrently(store.spark, *counts, partial(exclusions, store, commits, attribution))
     wanted = having_key(spread(commits), repos, "repo_id")
     rows = _reported(affiliated(store, wanted, [attribution], addresses), date_role, attribution)
-    return stage(without_excluded(rows, store.read("email_rules"), repos, repo_ids))
+    grouped = salted_lookup(rows, repos.select("repo_id", "repo_group_id"), "repo_id", repo_ids, "inner")
+    return stage(without_excluded(grouped, excluded))
 
 
 def _reported(commits: DataFrame, date_role: str, attribution: str) -> DataFrame:

@@ -100,7 +100,7 @@ def physical_plan(frame: DataFrame) -> str:
 def written_tables(store: Store) -> dict[str, list[tuple]]:
     """The current rows of every table that has been written to a store."""
     root = Path(store.root.path)
-    names = {str(file.parents[1].relative_to(root)) for file in root.rglob("[0-9]*-*/part-*.parquet")}
+    names = {str(file.parents[1].relative_to(root)) for file in root.rglob("[0-9]*-*/part[-=]*")}
     return {name: rows(store.read(name)) for name in sorted(names)}
 
 

@@ -2,12 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from forgepulse import Scope, Store
 from forgepulse.cli import available_jobs
 from forgepulse.plans.collection import CORE_KINDS, core_collection_run
-from tests.support import physical_plan, rows
+from tests.support import physical_plan
 
 PER_THREAD = """
     issue_health issue_lifetimes pull_request_response_times pull_request_monthly_times pull_request_monthly_effort
@@ -39,10 +40,29 @@ def test_a_core_run_parses_each_kind_of_page_once(spark, tiny, written_plans):
     assert sum(plan.count("from_json(") for plan in written_plans) == len(CORE_KINDS[1])
 
 
-def test_a_batch_reads_a_small_part_of_a_long_history(spark):
-    store = Store(spark)
-    store.append("arrived_events", spark.range(0, 1_000_000, 1, 2).selectExpr("id AS event_id", "id % 5000 AS repo_id"))
-    near = store.read_near("arrived_events", spark.sql("VALUES 70, 71 AS t(repo_id)"))
-    assert len(rows(near)) == 400
-    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 50_000
+class CountingStore(Store):
+    """Notes every file of stored events that a job is given to read. The totals per fetch are its result."""
+
+    def __init__(self, *arguments):
+        super().__init__(*arguments)
+        self.files = set()
+
+    def _scan(self, name, folders):
+        scan = super()._scan(name, folders)
+        self.files.update(scan.inputFiles() if name != "event_arrivals" else [])
+        return scan
+
+
+def test_a_batch_over_two_thousand_repositories_reads_a_small_part_of_a_long_history(spark, tmp_path):
+    def land_events(first, count, months):
+        time = f"TIMESTAMP_NTZ '2024-12-20' - make_interval(0, int(id DIV 2000 % {months}))"
+        columns = "id AS event_id", "id % 2000 AS repo_id", f"{time} AS created_at", "created_at data_collection_date"
+        events = spark.range(first, first + count).selectExpr(*columns)
+        events.write.mode("append").parquet(str(tmp_path / "thread_events.parquet"))
+
+    store = CountingStore(spark, str(tmp_path), str(tmp_path / "store"))
+    for first, count, months in [(0, 240_000, 30), (240_000, 2000, 1)]:
+        land_events(first, count, months)
+        counts = available_jobs()["stream_late_events"](spark, store)
+    assert counts.selectExpr("sum(on_time)").first()[0] == 242_000
+    assert sum(pq.read_metadata(file.removeprefix("file://")).num_rows for file in store.files) == 8000

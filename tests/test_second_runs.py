@@ -5,11 +5,11 @@ from datetime import date
 import pytest
 
 from forgepulse import Store
-from forgepulse.ingest.activity import load_messages
 from forgepulse.ingest.contributors import contributors_to_refresh, load_contributor_activity
 from forgepulse.plans import collection
 from forgepulse.streaming.activity import stream_message_counts
-from tests.support import Stopped, StoppingStore, at, key_of, land, log_text, page, repo, rows
+from forgepulse.streaming.commits import stream_affiliate_commits
+from tests.support import Stopped, StoppingStore, at, commit, key_of, land, log_text, page, repo, rows
 
 PATCH = "diff --git a/f b/f\n--- a/f\n+++ b/f\n+one\n+two\n"
 DERIVED = [f"{level}_summaries/{grain}" for level in ("repo", "group") for grain in ("week", "month", "year")]
@@ -45,12 +45,12 @@ def test_a_git_run_after_a_trim_a_new_alias_and_a_stop_equals_a_fresh_one(spark,
     kept = Store(spark, fresh.source.path, before.root.path)
     with pytest.raises(Stopped):
         collection.git_collection_run(spark, StoppingStore(kept, "commits", written=True))
+    stale = rows(kept.read("repos").where("repo_recache = 1"), "repo_id")
     collection.git_collection_run(spark, kept)
     assert git_results(kept) == git_results(fresh)
     yearly = rows(kept.read("group_summaries/year"), "repo_group_id", "affiliation", "added")
     assert yearly == [(1, "(Unknown)", 2), (2, "Corp", 2), (3, "Corp", 2)]
-    rewritten = spark.read.parquet(kept.published("repo_summaries/year").path)
-    assert set(rows(rewritten, "repo_id")) == {(1,), (2,)}
+    assert stale == [(1,), (2,)]
 
 
 def test_an_incremental_run_loads_a_review_once_its_pull_request_has_landed(spark, store_of):
@@ -92,14 +92,17 @@ def test_a_new_account_is_due_at_once_and_an_empty_feed_counts_as_fetched(spark,
     assert queue == [(1, "user2", None), (2, "user1", at("2025-01-01 01:00"))]
 
 
-def test_a_loaded_comment_reaches_the_streams_once(spark, store_of):
-    def comments(hour, *ids):
-        shared = {"issue_url": "https://hub.example/o/r/issues/1", "created_at": "2024-05-06T07:00:00Z"}
-        return page(hour, "comments", [{"id": comment_id, **shared} for comment_id in ids])
+def test_a_comment_that_is_stored_before_it_lands_is_counted_once(spark, store_of):
+    first, second = ({"msg_id": n, "repo_id": 1, "msg_timestamp": at("2024-05-06")} for n in (1, 2))
+    store = store_of(messages=[first])
+    store.write("messages", store_of(messages=[first, second]).read("messages"))
+    stream_message_counts(spark, store)
+    land(store.source.path, "messages", [second])
+    assert rows(stream_message_counts(spark, store).where("window_days = 1"), "messages") == [(2,)]
 
-    landed = {"msg_id": 1, "repo_id": 1, "platform_id": 1, "platform_msg_id": 1, "msg_timestamp": at("2024-05-06")}
-    store = store_of(issues=[{"issue_id": 1, "repo_id": 1, "issue_number": 1}], messages=[landed])
-    for delivered, expected in [(comments(1, 1, 2), 2), (comments(2, 2, 3), 3)]:
-        land(store.source.path, "payloads", [delivered])
-        load_messages(spark, store)
-        assert rows(stream_message_counts(spark, store).where("window_days = 1"), "messages") == [(expected,)]
+
+def test_every_row_of_a_commit_that_lands_in_two_parts_is_counted(spark, store_of):
+    store = store_of(commits=[commit(1, cmt_commit_hash="same")])
+    stream_affiliate_commits(spark, store)
+    land(store.source.path, "commits", [commit(n, cmt_commit_hash="same") for n in (2, 3)])
+    assert rows(stream_affiliate_commits(spark, store), "file_rows", "added") == [(3, 30)]

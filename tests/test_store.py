@@ -5,8 +5,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from forgepulse import Scope, Store
-from forgepulse.session import SHARED_FOLDER_SETTING, concurrently, new_shared_folder, short_lived_stages, stage
-from forgepulse.sources import store as store_module
+from forgepulse.session import (
+    SHARED_FOLDER_SETTING,
+    concurrently,
+    new_shared_folder,
+    short_lived_stages,
+    stage,
+    stage_in_turn,
+    stage_outcome,
+)
 from tests.support import repo, rows
 
 
@@ -51,29 +58,42 @@ def test_a_labelled_append_happens_once(spark, store_of):
     assert rows(store.read("repo_groups")) == [(1, "a"), (2, "b")]
 
 
-def live_folders(store, name):
-    return len((store.root / name).children()) - len(store.superseded(name))
+def actions(spark, *pairs):
+    return spark.sql(f"SELECT *, 'ann' AS cntrb_id FROM VALUES {', '.join(map(repr, pairs))} AS t(repo_id, actions)")
 
 
-def test_patches_replace_and_remove_rows_by_key_and_are_merged(spark, store_of, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_SMALL_VERSIONS", 2)
-    store = store_of(repo_groups=[{"repo_group_id": 8, "rg_name": "gone"}, {"repo_group_id": 9, "rg_name": "seed"}])
-    assert store.patch("repo_groups", groups(spark, (0, "a")), removing=groups(spark, (0, ""), (8, ""))).count() == 1
-    for turn in range(4):
-        store.patch("repo_groups", groups(spark, (turn, "first"), (turn - 1, "second")))
-    assert rows(store.read("repo_groups"), "rg_name") == [("first",), *[("second",)] * 4, ("seed",)]
-    assert live_folders(store, "repo_groups") == 2
+def test_only_touched_partitions_are_rewritten_and_an_emptied_one_stays_empty(spark, store_of):
+    store = store_of(first_actions=[{"repo_id": n, "cntrb_id": "ann", "actions": 0} for n in (1, 2, 300, 600)])
+    store.replace_keys("first_actions", actions(spark, (1, 1)))
+    untouched = store.read_near("first_actions", actions(spark, (601, 0)))
+    assert rows(untouched, "repo_id") == [(600,)]
+    for count in (2, 3):
+        store.replace_keys("first_actions", actions(spark, (1, count), (900, count)), "once", actions(spark, (300, 0)))
+    assert rows(store.read("first_actions"), "repo_id", "actions") == [(1, 2), (2, 0), (600, 0), (900, 2)]
+    assert set(untouched.inputFiles()) < set(store.read("first_actions").inputFiles())
+    assert rows(store.read_near("first_actions", actions(spark, (300, 0)), onward=True), "repo_id") == [(600,), (900,)]
 
+    assert store.superseded("first_actions") == []
+    store.replace_keys("first_actions", actions(spark, (600, 4)))
+    assert [Path(path).name for path in store.superseded("first_actions")] == ["00000001-partitions"]
+    with pytest.raises(ValueError, match="partitions"):
+        store.append("first_actions", actions(spark, (5, 5)))
+    store.write("first_actions", actions(spark, (5, 5)))
+    store.replace_keys("first_actions", actions(spark, (700, 7)))
+    assert rows(store.read("first_actions"), "repo_id") == [(5,), (700,)]
 
-def test_small_appends_are_merged_without_rewriting_a_large_one(spark, store_of, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_SMALL_VERSIONS", 3)
-    store = store_of()
-    large = store.append("repo_groups", spark.range(100_000).toDF("repo_group_id")).inputFiles()
-    for turn in [*range(6), 2]:
-        store.append("repo_groups", groups(spark, (-1 - turn, "small")), f"batch-{turn}")
-        assert live_folders(store, "repo_groups") <= 3
-    assert rows(store.read("repo_groups"), "count(*)", "min(repo_group_id)") == [(100_006, -6)]
-    assert set(large) < set(store.read("repo_groups").inputFiles())
+
+def test_steps_in_turn_free_earlier_results_and_a_side_session_changes_no_setting(spark):
+    seen, before = [], spark.conf.getAll
+
+    def doubled(numbers):
+        seen.extend(numbers.inputFiles())
+        assert numbers.sparkSession.conf.get("spark.sql.session.timeZone") == before["spark.sql.session.timeZone"]
+        return numbers.selectExpr("2 * id AS id")
+
+    result = stage_in_turn(spark.range(2), [doubled, doubled, lambda numbers: stage_outcome(numbers, doubled)])
+    assert rows(result) == [(0,), (8,)] and result.sparkSession is spark and spark.conf.getAll == before
+    assert seen and not any(Path(file.removeprefix("file://")).exists() for file in seen)
 
 
 def test_only_the_stages_of_a_block_end_with_it(spark):

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from forgepulse import Store
 from forgepulse.cli import available_jobs
 from forgepulse.streaming.commits import stream_activity_sessions
+from forgepulse.streaming.deduplication import stream_event_dedupe
 from forgepulse.streaming.high_marks import stream_contributor_feed, stream_late_events
 from forgepulse.streaming.threads import stream_events_to_threads, stream_issue_upsert
 from tests.support import StoppingStore, assert_matches_sql, at, commit, land, page, rows
@@ -66,8 +67,30 @@ def test_shuffled_batches_with_stops_before_and_after_a_write(spark, small, tmp_
     together(check)
 
 
+def test_the_memory_for_copies_stays_level_and_late_pages_are_backfilled(spark, store_of):
+    def fetch(day, *days):
+        """A page with the ten events of each of some days."""
+        ids = [10 * own + n for own in days for n in range(10)]
+        return page(24 * day, "events", [{"id": n, "created_at": "2020-01-01T00:00:00Z"} for n in ids])
+
+    store = store_of()
+    for day in range(2, 16, 2):
+        land(store.source.path, "payloads", [fetch(day, day - 2, day)])
+    stream_event_dedupe(spark, store, files_per_batch=1)
+    held = [count for _, count in rows(store.read("dedupe_progress"), "batch", "state_rows")]
+    assert store.read("distinct_events").count() == 80 and len(held) >= 7 and held[4:7] == [30] * 3
+
+    # A page from behind the watermark with old and new events, and a fetch that repeats long forgotten ones.
+    land(store.source.path, "payloads", [fetch(3, 2, 3), fetch(16, 0)])
+    found = rows(stream_event_dedupe(spark, store), "event_src_id")
+    assert found == [(n,) for n in range(150) if n // 10 % 2 == 0 or n // 10 == 3]
+    assert rows(store.read("dedupe_progress"), "sum(dropped_as_late)") == [(20,)]
+    assert rows(store.read("dedupe_batches"), "sum(deliveries)", "sum(backfilled)") == [(170, 20)]
+
+
 def test_a_late_old_page_fills_gaps_but_overwrites_nothing(spark, store_of):
-    store = store_of(payloads=[page(5, "issues", [{"id": 1, "title": "new"}]), page(6, "issues", "[")])
+    twice = [{"id": 1, "title": "new"}, {"id": 1, "state": "repeated"}]
+    store = store_of(payloads=[page(5, "issues", twice), page(6, "issues", "[")])
     stream_issue_upsert(spark, store)
     ids = rows(store.read("issues"), "issue_id")
     land(store.source.path, "payloads", [page(1, "issues", [{"id": 1, "title": "old", "state": "open"}])])
