@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import once
+from forgepulse.functions.stems import stem
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import send_with_tasks, spread
 from forgepulse.sources.store import Source, Store, open_store
@@ -72,29 +73,18 @@ _CONTRACTIONS = {
     "'s": " is",
 }
 
-# A light stemmer: plurals; then -ing, -ed and -ly; then a doubled consonant and a final e.
-_ENDINGS = [
-    Rewrite(r"ie(?<=[a-z]{4})[sd](?![a-z])", "y", sign="ie"),
-    Rewrite(r"s(?![a-z])(?<=[a-z]{2}[a-z&&[^sui]]s)", ""),
-    Rewrite(r"ing(?![a-z])(?<=[a-z]{6})", "", sign="ing"),
-    Rewrite(r"ed(?![a-z])(?<=[a-z]{2}[a-df-z]ed)", "", sign="ed"),
-    Rewrite(r"ly(?![a-z])(?<=[a-z]{6})", "", sign="ly"),
-    Rewrite(r"[bdegmnprt](?![a-z])(?<=[a-z]{3}e|[a-z]{2}(?:bb|dd|gg|mm|nn|pp|rr|tt))", ""),
-]
-
 
 def normalize_messages(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Each message as ``clean_text``, without markup, code, mentions, links, punctuation or digits.
 
-    ``terms`` is the same text with contractions expanded, stop words dropped and the other words stemmed.
+    ``terms`` is the same text with contractions expanded, stop words dropped and the other words stemmed by Porter2.
     """
     messages = open_store(spark, source).read("messages", scope).select("msg_id", "msg_text")
     cleaned = with_clean_text(spread(messages)).withColumn("terms", F.expr("if(contains(prose, \"'\"), prose, NULL)"))
     expansions = [Rewrite(rf"{short}\b", long) for short, long in _CONTRACTIONS.items()]
     expanded = _as_plain_words(rewritten(cleaned, "terms", expansions), "terms")
     kept = F.filter(F.split(F.coalesce("terms", "clean_text"), " "), lambda word: ~word.isin(STOP_WORDS))
-    stemmed = rewritten(expanded.withColumn("terms", F.array_join(kept, " ")), "terms", _ENDINGS)
-    return stemmed.select("msg_id", "clean_text", "terms")
+    return expanded.select("msg_id", "clean_text", F.array_join(F.transform(kept, stem), " ").alias("terms"))
 
 
 def discussion(store: Store, scope: Scope = EVERYTHING) -> DataFrame:
