@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.columns import sums
 from forgepulse.session import cached, concurrently
 from forgepulse.sources.store import Store
 
@@ -39,8 +40,8 @@ class TokenClassifier:
         indexer = StringIndexer(inputCol="label", outputCol="_class", stringOrderType="alphabetAsc").fit(examples)
         if not indexer.labels:
             return cls(None)
-        examples = _with_hashes(examples)
-        vectorizer = CountVectorizerModel.from_vocabulary(_held_hashes(examples), "_hashes", "_vector", binary=True)
+        examples = with_hashes(examples)
+        vectorizer = token_counter(examples, binary=True)
         bayes = NaiveBayes(
             modelType="bernoulli",
             featuresCol="_vector",
@@ -55,7 +56,9 @@ class TokenClassifier:
 
     @classmethod
     def load(cls, store: Store, name: str) -> TokenClassifier:
-        """The classifier last saved under a name."""
+        """The classifier last saved under a name. It has no model if there is none, or if it had no examples."""
+        if not store.has_written(f"models/{name}"):
+            return cls(None)
         folder = store.published(f"models/{name}") / "classifier"
         return cls(PipelineModel.load(folder.path) if folder.exists() else None)
 
@@ -70,7 +73,7 @@ class TokenClassifier:
         if not self.model:
             return rows.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(1.0)})
         confidence = F.array_max(vector_to_array("_probabilities")).alias("confidence")
-        return self.model.transform(_with_hashes(rows)).select(*rows.columns, "predicted", confidence)
+        return self.model.transform(with_hashes(rows)).select(*rows.columns, "predicted", confidence)
 
 
 def is_withheld(*key: str | Column) -> Column:
@@ -78,6 +81,23 @@ def is_withheld(*key: str | Column) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(WITHHOLD_ONE_IN)) == 0
 
 
+def is_validating(*key: str | Column) -> Column:
+    """As many other keys, on which a fit is tuned before it is tested on the withheld ones."""
+    return F.pmod(F.xxhash64(*key), F.lit(WITHHOLD_ONE_IN)) == 1
+
+
+def accuracy_report(guesses: DataFrame, *averaged: str, **rivals: Column) -> DataFrame:
+    """One row on ``withheld`` rows of ``label`` and ``predicted``: the ``accuracy``, and the commonest label's share.
+
+    It also has the mean of the ``averaged`` columns, and the accuracy of each rival guess under its name.
+    """
+    guessed = {"accuracy": F.col("predicted"), **rivals}
+    hits = [F.count_if(guess == F.col("label")).alias(name) for name, guess in guessed.items()]
+    per_label = guesses.groupBy("label").agg(F.count("*").alias("n"), *hits, *sums(*averaged))
+    means = [f"sum({name}) / sum(n) AS {name}" for name in (*guessed, *averaged)]
+    return per_label.selectExpr("coalesce(sum(n), 0) AS withheld", "max(n) / sum(n) AS baseline", *means)
+
+
 def train_classifier(store: Store, name: str, examples: DataFrame) -> TokenClassifier:
     """Fit on all examples and save the model; beside that, test a trial fit on the ``withheld`` ones.
 
@@ -91,23 +111,23 @@ def train_classifier(store: Store, name: str, examples: DataFrame) -> TokenClass
 
     def trial() -> None:
         guesses = TokenClassifier.fit(examples.where("NOT withheld")).predict(examples.where("withheld"))
-        per_label = guesses.groupBy("label").agg(F.count("*").alias("n"), F.expr("count_if(predicted = label) hits"))
-        quality = per_label.selectExpr(
-            "coalesce(sum(n), 0) AS withheld", "sum(hits) / sum(n) AS accuracy", "max(n) / sum(n) AS baseline"
-        )
-        store.write(f"model_quality/{name}", quality)
+        store.write(f"model_quality/{name}", accuracy_report(guesses))
 
     with cached(examples):
         return concurrently(store.spark, final, trial)[0]
 
 
-def _with_hashes(rows: DataFrame) -> DataFrame:
+def with_hashes(rows: DataFrame) -> DataFrame:
+    """Add the ``_hashes`` of the ``tokens``, which are what a model reads."""
     return rows.withColumn("_hashes", F.expr(f"transform(tokens, token -> string(pmod(hash(token), {TOKEN_HASHES})))"))
 
 
-def _held_hashes(examples: DataFrame) -> list[str]:
-    """Were the hashes that no example holds features too, their absence would count for the largest class."""
+def token_counter(examples: DataFrame, binary: bool) -> CountVectorizerModel:
+    """Turns ``_hashes`` into a ``_vector`` of those that enough examples hold.
+
+    Were the hashes that no example holds features too, their absence would count for the largest class.
+    """
     counts = examples.selectExpr("explode(array_distinct(_hashes)) AS hashed").groupBy("hashed").count()
     held = counts.where(F.col("count") >= MIN_EXAMPLES_PER_TOKEN).toArrow()["hashed"].to_pylist()
     # MLlib refuses an empty vocabulary; no hash is empty, so this one never occurs.
-    return sorted(held) or [""]
+    return CountVectorizerModel.from_vocabulary(sorted(held) or [""], "_hashes", "_vector", binary=binary)

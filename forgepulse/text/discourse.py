@@ -64,15 +64,14 @@ def emotion_counts(
 def discourse_acts(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, retrain: bool = True) -> DataFrame:
     """Learn discourse acts from the labelled threads, label the scope's comments, and write ``discourse_acts``.
 
-    The model and its accuracy on whole withheld threads are saved too. Unless ``retrain``, a saved model is used.
+    The model and its accuracy on whole withheld threads are saved too. Unless ``retrain``, a saved model is used,
+    provided that it had labels to learn from.
     """
     store = open_store(spark, source)
-    reuse = not retrain and store.has_written(f"models/{MODEL}")
-    tagger = store.read(TAGGER) if reuse else train_tagger(store)
+    classifier = TokenClassifier(None) if retrain else TokenClassifier.load(store, MODEL)
+    tagger = store.read(TAGGER) if classifier.model else train_tagger(store)
     comments = stage(act_evidence(discussion(store, scope), tagger))
-    if reuse:
-        classifier = TokenClassifier.load(store, MODEL)
-    else:
+    if not classifier.model:
         everywhere = comments if scope == EVERYTHING else act_evidence(discussion(store), tagger)
         examples = everywhere.where("label IS NOT NULL").withColumn("weight", F.lit(1))
         classifier = train_classifier(store, MODEL, examples)
@@ -152,7 +151,7 @@ def act_evidence(messages: DataFrame, tagger: DataFrame) -> DataFrame:
     texts = contexts.join(messages.select("msg_id", "msg_text", "discourse_label"), "msg_id")
     return left_join_all(texts, "msg_id", emotions, grammar).select(
         "msg_id",
-        "repo_id",
+        *THREAD,
         "position",
         F.expr(f"array_union({words}, array_compact(cues || emotions || coalesce(grammar, array()))) AS tokens"),
         F.col("discourse_label").alias("label"),
