@@ -34,3 +34,9 @@ def as_matrix(indices: pa.ListArray, values: pa.ListArray, size: int) -> np.ndar
     rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
     matrix[rows, indices.flatten().to_numpy()] = values.flatten().to_numpy()
     return matrix
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length one; a row of zeros stays."""
+    lengths = np.linalg.norm(matrix.astype(np.float64), axis=1, keepdims=True).astype(matrix.dtype)
+    return matrix / np.where(lengths > 0, lengths, 1)

@@ -58,21 +58,26 @@ def with_word_vectors(messages: DataFrame) -> DataFrame:
     )
 
 
-def train_novelty(store: Store, vectors: DataFrame) -> PrincipalAxes:
-    """Fit the model, fit it again without what it finds unusual so that it does not learn that, and save it."""
-    first = PrincipalAxes.fit(vectors, VECTOR_SIZE, BOTTLENECK)
+def fit_usual(vectors: DataFrame, size: int) -> PrincipalAxes:
+    """Fit a model, and fit it again without what it finds unusual, so that it does not learn that."""
+    first = PrincipalAxes.fit(vectors, size, BOTTLENECK)
     scored = stage(vectors.select("repo_id", "indices", "values", first.reconstruction_error().alias("error")))
     usual = lookup(scored, otsu_thresholds(scored, "repo_id", "error"), "repo_id").where("error <= threshold")
-    model = PrincipalAxes.fit(usual, VECTOR_SIZE, BOTTLENECK)
+    return PrincipalAxes.fit(usual, size, BOTTLENECK)
+
+
+def train_novelty(store: Store, vectors: DataFrame) -> PrincipalAxes:
+    """Fit and save the model of hashed words."""
+    model = fit_usual(vectors, VECTOR_SIZE)
     with store.publishing(MODEL) as folder:
         save_arrays(folder, **asdict(model))
     return model
 
 
 def saved_or_trained_novelty(store: Store, vectors: DataFrame) -> PrincipalAxes:
-    """The store's novelty model, which is trained on the vectors now if there is none."""
-    if store.has_written(MODEL):
-        return PrincipalAxes(**load_arrays(store.published(MODEL)))
+    """The store's novelty model, which is trained on the vectors now if there is none or if it has seen no word."""
+    if store.has_written(MODEL) and (saved := PrincipalAxes(**load_arrays(store.published(MODEL)))).mean.any():
+        return saved
     return train_novelty(store, vectors)
 
 
