@@ -9,8 +9,10 @@ from forgepulse.functions.columns import once, sums
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import spread
 from forgepulse.sources.store import Source, Store, open_store
-from forgepulse.text.classifier import TokenClassifier, is_withheld, train_classifier
+from forgepulse.text.classifier import TokenClassifier, is_validating, is_withheld
 from forgepulse.text.cleaning import Rewrite, rewritten
+from forgepulse.text.emoticons import with_meanings
+from forgepulse.text.one_vs_rest import train_one_vs_rest
 
 MODEL = "sentiment"
 PERIOD_DAYS = 15
@@ -33,8 +35,8 @@ TOKEN = r"(\p{L}++|[!?\p{So}])"
 def message_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Learn sentiment from the hand-labelled messages, score all, and write ``message_sentiment``.
 
-    ``sentiment`` is -1, 0 or 1, ``confidence`` its probability and ``score`` their product. The model and
-    its accuracy on withheld labels are saved too. A table ``emoticons`` (``emoticon``, ``meaning``) may name
+    ``sentiment`` is -1, 0 or 1, ``confidence`` its calibrated probability and ``score`` their product. The model,
+    one class against the rest on TF-IDF, is saved with its accuracy on withheld labels. A table ``emoticons`` may name
     more emoticons than the built-in ones; where one stands between white space, it is read as its meaning.
     """
     store = open_store(spark, source)
@@ -65,23 +67,23 @@ def train_sentiment(store: Store) -> TokenClassifier:
         F.expr("string(sentiment_label) AS label"),
         F.expr(f"CASE sentiment_label {weights} END AS weight"),
         is_withheld("msg_id").alias("withheld"),
+        is_validating("msg_id").alias("calibrates"),
     )
-    return train_classifier(store, MODEL, examples)
+    return train_one_vs_rest(store, MODEL, examples)
 
 
 def saved_or_trained_sentiment(store: Store) -> TokenClassifier:
-    """The store's sentiment model, which is trained now if there is none."""
-    return TokenClassifier.load(store, MODEL) if store.has_written(f"models/{MODEL}") else train_sentiment(store)
+    """The store's sentiment model, which is trained now if there is none or if it had no labels to learn from."""
+    saved = TokenClassifier.load(store, MODEL)
+    return saved if saved.model else train_sentiment(store)
 
 
 def with_sentiment(messages: DataFrame, classifier: TokenClassifier, emoticons: DataFrame | None = None) -> DataFrame:
     """Add ``sentiment``, ``confidence`` and ``score``, which depend on ``msg_text`` alone."""
-    return classifier.predict(with_mood_tokens(messages, emoticons)).selectExpr(
-        *messages.columns,
-        "coalesce(int(predicted), 0) AS sentiment",
-        "confidence",
-        "sentiment * confidence AS score",
-    )
+    # Rounding hides the order in which MLlib added up its gradients.
+    mood = "coalesce(int(predicted), 0) AS sentiment", "greatest(round(confidence, 6), 1 / 3) AS confidence"
+    scored = classifier.predict(with_mood_tokens(messages, emoticons)).selectExpr(*messages.columns, *mood)
+    return scored.withColumn("score", F.col("sentiment") * F.col("confidence"))
 
 
 def with_mood_tokens(messages: DataFrame, emoticons: DataFrame | None = None) -> DataFrame:
@@ -91,8 +93,8 @@ def with_mood_tokens(messages: DataFrame, emoticons: DataFrame | None = None) ->
     negated = F.regexp_extract_all(F.array_join(F.regexp_extract_all(text, F.lit(NEGATION)), " "), F.lit(TOKEN))
     tokens = F.concat(plain, F.transform(negated, lambda token: F.concat(F.lit("not "), token)))
     spelled = messages.withColumn("_text", F.coalesce("msg_text", F.lit("")))
-    if emoticons is not None and not emoticons.isEmpty():
-        spelled = _with_meanings(spelled, emoticons)
+    if emoticons is not None:
+        spelled = with_meanings(spelled, "_text", emoticons)
     lowered = spelled.withColumn("_text", F.expr("replace(lower(_text), '’', \"'\")"))
     return rewritten(lowered, "_text", EMOTICONS).withColumn("tokens", once(tokens)).drop("_text")
 
@@ -124,14 +126,5 @@ def percent_of_earlier(value: str) -> Column:
     return F.try_divide(100 * F.col(value), F.avg(value).over(earlier))
 
 
-def _with_meanings(messages: DataFrame, emoticons: DataFrame) -> DataFrame:
-    """Spell out the emoticons in ``_text``. One that is listed twice has the smaller of its meanings."""
-    listed = emoticons.dropna().groupBy("emoticon").agg(F.min("meaning").alias("meaning"))
-    meanings = listed.selectExpr("map_from_entries(collect_list(struct(emoticon, meaning)))").scalar()
-    pieces = F.split("_text", r"(?<=\s)|(?=\s)")
-    spelled = F.transform(pieces, lambda piece: F.coalesce(F.try_element_at("_meanings", piece), piece))
-    return messages.withColumn("_meanings", meanings).withColumn("_text", F.array_join(spelled, "")).drop("_meanings")
-
-
 def _labelled(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("sentiment_label").isin(*CLASSES.values()))

@@ -6,15 +6,16 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.ml.clustering import LocalLDAModel
 
 from forgepulse import Store
-from forgepulse.text import clusters, discourse, novelty, sentiment, topics
+from forgepulse.text import clusters, discourse, emoticons, novelty, sentiment, topics
 from forgepulse.text.classifier import TokenClassifier
 from forgepulse.text.cleaning import discussion, normalize_messages
 from forgepulse.text.parts_of_speech import TAGGER, part_of_speech_profile, train_tagger
 from forgepulse.text.terms import Corpus, repo_term_weights
-from tests.support import THREE_PARTITIONS, assert_same_rows, at, duck, rows, settings
+from tests.support import THREE_PARTITIONS, assert_same_rows, at, duck, land, rows, settings
 
 
 def comments(texts, repo_id=1, **columns):
@@ -82,12 +83,22 @@ def test_the_tagger_beats_its_rules_on_withheld_sentences(spark, small):
 
 def test_supplied_emoticons_are_read_as_their_meanings(spark, store_of):
     lessons = comments(["good"] * 8, 2, sentiment_label=1) + comments(["bad"] * 8, 3, sentiment_label=-1)
-    emoticons = [{"emoticon": "^_^", "meaning": "Good"}, {"emoticon": "T_T", "meaning": "bad"}, {"emoticon": "x"}]
-    store = store_of(messages=lessons + comments(["so\n^_^", "T_T", "good", "bad"]), emoticons=emoticons)
+    table = [{"emoticon": "^_^", "meaning": "Good"}, {"emoticon": "T_T", "meaning": "bad"}, {"emoticon": "x"}]
+    store = store_of(messages=lessons + comments(["so\n^_^", "T_T", "good", "bad"]), emoticons=table)
     scores = [score for _, score in rows(sentiment.message_sentiment(spark, store), "msg_id", "score")]
     assert scores[:2] == scores[2:4] and scores[0] > 0 > scores[1]
 
 
+@pytest.mark.parametrize("shared", [0, emoticons.MAX_SHARED_EMOTICONS])
+def test_emoticons_come_from_a_tab_separated_file_of_any_size(spark, store_of, tmp_path, monkeypatch, shared):
+    monkeypatch.setattr(emoticons, "MAX_SHARED_EMOTICONS", shared)
+    (tmp_path / "moods.tsv").write_bytes('\ufeff"_"\tsad\t-1\r\n:o\twow\n:o\tamazed\n\n:|\n\tnone\n'.encode())
+    table = emoticons.load_emoticons(spark, store_of(), str(tmp_path / "moods.tsv"))
+    assert rows(table) == [('"_"', "sad"), (":o", "amazed")]
+    texts = spark.createDataFrame([(':o "_"\n:o',), (':o "_"\n:o',), ("a:o",), ("",)], "text string")
+    assert rows(emoticons.with_meanings(texts, "text", table)) == [("",), ("a:o",), *[("amazed sad\namazed",)] * 2]
+
+
 def test_topic_coherence_and_diversity(spark):
     vectors = spark.sql("VALUES array(0, 1), array(0, 1, 2), array(2), array(3) AS t(indices)")
     assert topics.topic_quality(vectors, [[0, 1], [0, 2]]) == {"coherence": 0.5, "diversity": 0.75}
@@ -99,6 +110,7 @@ def test_sentiment_beats_guessing_and_is_repeatable(spark, small):
     scores = rows(sentiment.message_sentiment(spark, store))
     quality = store.read("model_quality/sentiment").first()
     assert quality.withheld > 100 and quality.accuracy > quality.baseline + 0.25
+    assert quality.accuracy > quality.bayes_accuracy - 0.03 and abs(quality.confidence - quality.accuracy) < 0.08
     assert len(scores) == store.read("messages").count()
     assert all(1 / 3 <= confidence <= 1 and score == label * confidence for *_, label, confidence, score in scores)
 
@@ -116,10 +128,13 @@ def test_negation_and_emoticons_inform_the_sentiment(spark, store_of):
     assert [label for _, label in rows(scores, "msg_id", "sentiment")] == [-1, 1, 1, 1, -1]
 
 
-def test_models_without_labels_or_with_one(spark, store_of):
+def test_models_without_labels_with_later_ones_or_with_one(spark, store_of):
     unlabelled = store_of(messages=comments(["a", None], sentiment_label=7))
     assert rows(sentiment.message_sentiment(spark, unlabelled), "sentiment", "confidence") == [(0, 1.0)] * 2
     assert rows(discourse.discourse_acts(spark, unlabelled), "position", "discourse_act") == [(1, None), (2, None)]
+    land(unlabelled.source.path, "messages", comments(["a"], 2, sentiment_label=1, discourse_label="question"))
+    assert sentiment.saved_or_trained_sentiment(unlabelled).model
+    assert rows(discourse.discourse_acts(spark, unlabelled, retrain=False), "discourse_act") == [("question",)] * 3
     one_sided = store_of(messages=comments(["a"], sentiment_label=-1))
     assert rows(sentiment.message_sentiment(spark, one_sided), "score") == [(-1.0,)]
 
