@@ -68,6 +68,16 @@ def merge_probability(spark: SparkSession, source: Source, as_of: datetime = AS_
     model is used instead.
     """
     store = open_store(spark, source)
+    closed, wanted = closed_and_open(store, as_of)
+    if retrain:
+        model, _ = concurrently(spark, lambda: _fit_and_save(store, closed), lambda: _report_trial(store, closed))
+    else:
+        model = load_merge_model(store)
+    return store.write("merge_probabilities", predict_merges(model, wanted))
+
+
+def closed_and_open(store: Store, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """The seven features of all closed pull requests, with the ``label`` 1 if merged, and of the recent open ones."""
     comments = with_sentiment(_comments(store), saved_or_trained_sentiment(store), store.read("emoticons"))
     # Decimals add up to the same mean in any order.
     mood = F.avg(F.col("score").cast("decimal(10,9)")).cast("double").alias("sentiment")
@@ -84,12 +94,7 @@ def merge_probability(spark: SparkSession, source: Source, as_of: datetime = AS_
         )
     )
     closed = rows.where("pr_closed_at IS NOT NULL").select("*", _age_days(F.col("pr_closed_at")))
-    wanted = rows.where("is_wanted").select("*", _age_days(moment(as_of)))
-    if retrain:
-        model, _ = concurrently(spark, lambda: _fit_and_save(store, closed), lambda: _report_trial(store, closed))
-    else:
-        model = load_merge_model(store)
-    return store.write("merge_probabilities", predict_merges(model, wanted))
+    return closed, rows.where("is_wanted").select("*", _age_days(moment(as_of)))
 
 
 def with_facts(
