@@ -19,6 +19,7 @@ from forgepulse.ingest.repo_facts import current_badges
 from forgepulse.metrics import commits, contributors, issues, licenses, listings, pull_requests, repositories
 from forgepulse.metrics.code_size import code_size_and_labor
 from forgepulse.metrics.series import count_per_period
+from forgepulse.metrics.series_models import Model, SeriesQuery, weekday_trend
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.settings import AS_OF
 from forgepulse.sources.store import Source, Store, open_store
@@ -254,6 +255,19 @@ def register_metric(name: str, metric: Metric, family: str = "custom") -> None:
     FAMILIES.setdefault(family, {})[name] = metric
 
 
+def register_series_model(name: str, model: Model, columns: str, description: str) -> None:
+    """Add a metric that is your own function of one daily series, as :class:`SeriesQuery` describes it."""
+    register_metric(name, Metric(description, SeriesQuery(model, columns)), family="models")
+
+
+register_series_model(
+    "weekday_trend",
+    weekday_trend,
+    columns="total bigint, slope double, rmse double, forecast double",
+    description="Trend with weekday levels, and its sum over the next two weeks",
+)
+
+
 def serve_metric(
     spark: SparkSession,
     source: Source,
@@ -271,6 +285,13 @@ def serve_metric(
     return metric.run(spark, source, scope=scope, **options)
 
 
+def registered_metric_trends(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The trend of each repository's daily measures and a two-week forecast, served by the model ``weekday_trend``."""
+    return serve_metric(spark, source, "weekday_trend", scope, as_of)
+
+
 def metric_catalog(spark: SparkSession) -> DataFrame:
     """One row per metric: its name, family, description and parameters."""
     rows = [
