@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -51,8 +52,10 @@ PHASES = (
 )
 
 
-def collection_queue(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
-    """Fill each phase's free places, write them as ``collection_queue`` and mark them Collecting.
+def collection_queue(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, phases: Collection[str] | None = None
+) -> DataFrame:
+    """Fill the free places of some or all ``phases``, write them as ``collection_queue`` and mark them Collecting.
 
     Failed collections are first reset so that they are tried again. New repositories come first, the
     smallest leading; then those whose last collection is older than the phase's interval, oldest first.
@@ -64,6 +67,8 @@ def collection_queue(spark: SparkSession, source: Source, as_of: datetime = AS_O
     free = states.groupBy("phase").agg(F.expr("max(places) - count_if(status = 'Collecting') AS free"))
     order = [F.desc("full_collection"), F.asc_nulls_last("size"), "waiting_since", "repo_id"]
     candidates = states.where("full_collection OR waiting_since IS NOT NULL")
+    if phases is not None:
+        candidates = candidates.where(F.col("phase").isin(list(phases)))
     leading = top_per_group(candidates, ["phase"], order, max(phase.places for phase in PHASES))
     chosen = leading.join(free, "phase").where("position <= free")
     queue = store.write("collection_queue", chosen.select("phase", "position", "repo_id", "full_collection"))

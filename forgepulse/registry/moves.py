@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.ingest.merging import quarantine
-from forgepulse.operators.joins import having_key, lacking_key, left_join_all, lookup, union_all
+from forgepulse.operators.joins import having_key, lacking_key, lookup, union_all
 from forgepulse.operators.ranking import with_running
 from forgepulse.registry.collection import PHASES
 from forgepulse.session import cached, concurrently, stage
@@ -36,17 +36,20 @@ def detect_repo_moves(spark: SparkSession, source: Source) -> DataFrame:
         store.append("former_repo_urls", lacking_key(former, store.read("former_repo_urls"), ["repo_id", "url"]))
 
         current = held.where("left_at IS NULL").select("repo_id", "url")
-        gone = checks.where(F.col("status") == GONE).selectExpr("repo_id", "true AS is_gone").distinct()
-        changes = {phase.status: F.expr(f"if(is_gone, 'Ignore', {phase.status})") for phase in PHASES}
-        updated = left_join_all(repos, "repo_id", current, gone).withColumns(
-            {"repo_git": F.col("url"), **changes}
-        )
-        written = store.write("repos", updated.drop("url", "is_gone"))
+        moved = repos.join(current, "repo_id", "left").withColumn("repo_git", F.col("url")).drop("url")
+        written = store.write("repos", with_gone_ignored(moved, checks))
     return lookup(held, written.select("repo_id", "core_status"), "repo_id", "inner").selectExpr(
         "repo_id", "url", "left_at IS NULL AS is_current", "left_at", "core_status"
     )
 
 
+def with_gone_ignored(repos: DataFrame, checks: DataFrame) -> DataFrame:
+    """The repositories, with every phase set to ``Ignore`` for those that a check has found gone."""
+    gone = checks.where(F.col("status") == GONE).selectExpr("repo_id", "true AS is_gone").distinct()
+    statuses = {phase.status: F.expr(f"if(is_gone, 'Ignore', {phase.status})") for phase in PHASES}
+    return repos.join(gone, "repo_id", "left").withColumns(statuses).drop("is_gone")
+
+
 def repo_checks(payloads: DataFrame) -> DataFrame:
     """The checks that found a repository moved or gone, each move with the ``url`` it leads to."""
     checks = pages_of(payloads, "repo_check").where(F.col("status").isin(MOVED, GONE))
