@@ -69,12 +69,16 @@ def resolve_authors(store: Store, commits: DataFrame, as_of: datetime) -> DataFr
 
 
 def best_search_matches(payloads: DataFrame) -> DataFrame:
-    """For each searched ``email``, the best-scored account of its latest search; the first of equals."""
+    """For each searched ``email``, the best-scored account of its latest search; the first of equals.
+
+    A page without a list of items, such as an error message sent with status 200, is no search.
+    """
     offers = """filter(
         transform(doc.items, (x, i) -> struct(x.score AS score, -i AS earliness, x.id AS id, x.login AS login)),
         x -> x.score IS NOT NULL AND x.id IS NOT NULL AND x.login IS NOT NULL)"""
     latest = (
         good_pages(payloads, "user_search")
+        .where("doc.items IS NOT NULL")
         .selectExpr("subject AS email", *PAGE_ORDER, f"array_max({offers}) AS best")
         .groupBy("email")
         .agg(F.max_by("best", F.struct(*PAGE_ORDER)).alias("best"))

@@ -4,7 +4,7 @@ WITH unowned AS (
         count(DISTINCT (repo_id, cmt_commit_hash)) AS commits
     FROM commits ANTI JOIN address_owners ON address = cmt_author_raw_email GROUP BY ALL
 ), latest AS (
-    SELECT payload_id FROM good_pages WHERE kind = 'user_search'
+    SELECT payload_id FROM good_pages WHERE kind = 'user_search' AND json_type(doc, '$.items') = 'ARRAY'
     QUALIFY row_number() OVER (PARTITION BY subject ORDER BY fetched_at DESC, payload_id DESC) = 1
 ), winners AS (
     SELECT subject AS email, item ->> 'login' AS login, try_cast(item ->> 'id' AS BIGINT) AS id,

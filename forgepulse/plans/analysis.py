@@ -16,7 +16,6 @@ from forgepulse.operators.joins import left_join_all
 from forgepulse.operators.upsert import update
 from forgepulse.plans.message_insights import message_insights_run
 from forgepulse.scope import EVERYTHING, Scope
-from forgepulse.session import concurrently
 from forgepulse.settings import AS_OF
 from forgepulse.sources.store import Source, open_store
 from forgepulse.text.clusters import cluster_repos
@@ -40,14 +39,11 @@ def ml_collection_run(
     """
     store, scope = open_store(spark, source), scope.all_time()
     retrain = store.read("corpus_trainings").where(F.col("trained_at") >= moment(as_of - MAX_MODEL_AGE)).isEmpty()
-    clusters, topics, _, days, _ = concurrently(
-        spark,
-        lambda: cluster_repos(spark, store, scope=scope, retrain=retrain),
-        lambda: repo_topics(spark, store, scope=scope, retrain=retrain),
-        lambda: discourse_acts(spark, store, scope, retrain=False),
-        lambda: metric_anomalies(spark, store, scope, as_of),
-        lambda: message_insights_run(spark, store, scope),
-    )
+    clusters = cluster_repos(spark, store, scope=scope, retrain=retrain)
+    topics = repo_topics(spark, store, scope=scope, retrain=retrain)
+    discourse_acts(spark, store, scope, retrain=False)
+    days = metric_anomalies(spark, store, scope, as_of)
+    message_insights_run(spark, store, scope)
     if retrain:
         store.append("corpus_trainings", spark.range(1).select(moment(as_of).alias("trained_at")))
     done = store.read("repos", scope).where("ml_status IS DISTINCT FROM 'Ignore'")
