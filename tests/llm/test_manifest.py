@@ -57,7 +57,7 @@ def listed(proven):
 GIVEN = [
     *[(i, text, "en", "web") for i, text in enumerate(ODD_TEXTS)],
     *[(100 - i, f"text {i}", "de", None) for i in range(37)],
-    *[(200 + i, "x", lang, "web") for i, lang in enumerate([None, None, "", "Z", "é", "\U0001f600", "￿"])],
+    *[(200 + i, "x", lang, "web") for i, lang in enumerate([None, None, "", "Z", "é", "\U0001f600", "\uffff"])],
     *[(300, "twice", "fr", "web")] * 2,
     (300, "same id", "fr", "web"),
     (None, None, None, None),
