@@ -13,8 +13,8 @@ from forgepulse.session import send_with_tasks, stage
 
 send_with_tasks(__name__)
 
-# A task unites edges until it knows about this many nodes, and then starts afresh, which bounds its memory.
-TASK_NODES = 200_000
+# A task is given about this many edges. Should it get more, it starts afresh once it knows twice as many nodes.
+TASK_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,9 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of them. The label is one of the component's nodes.
     """
     merges: list[DataFrame] = []
-    while not (edges := stage(_as_stars(edges, len(merges)))).isEmpty():
+    while count := (edges := stage(_simplified(edges))).count():
+        stars = _as_stars(edges.coalesce(1 + count // TASK_EDGES), len(merges))
         first = F.min(F.struct(F.xxhash64(F.lit(len(merges)), "a"), "a"))["a"].alias("component")
-        merges.append(stage(edges.selectExpr("a", "explode(array(a, b)) AS node").groupBy("node").agg(first)))
+        merges.append(stage(stars.selectExpr("a", "explode(array(a, b)) AS node").groupBy("node").agg(first)))
         for end in ("a", "b"):
             edges = lookup(edges, merges[-1].withColumnRenamed("node", end), end, "inner")
             edges = edges.drop(end).withColumnRenamed("component", end)
@@ -42,9 +43,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _simplified(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
 def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Edges that connect the same nodes. Each leads from an ``a`` that precedes its ``b`` in the seed's order."""
-    limit = TASK_NODES
+    limit = 2 * TASK_EDGES
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents: dict[tuple, tuple] = {}
@@ -59,7 +64,6 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
         if parents:
             yield _stars(parents, batch["a"].type)
 
-    edges = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     turns = edges.selectExpr(f"xxhash64({seed}, a) AS a_turn", "a", f"xxhash64({seed}, b) AS b_turn", "b")
     return turns.mapInArrow(unite, edges.schema)
 

@@ -129,9 +129,9 @@ def test_new_ids_are_unused_and_do_not_depend_on_partitioning(spark):
     assert rows(with_new_ids(keys.repartition(3), ["key"], "id", stored)) == numbered
 
 
-@pytest.mark.parametrize("task_nodes", [2, 200, components.TASK_NODES])
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, monkeypatch, task_nodes):
-    monkeypatch.setattr(components, "TASK_NODES", task_nodes)
+@pytest.mark.parametrize("task_edges", [1, 200, components.TASK_EDGES])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(components, "TASK_EDGES", task_edges)
     chain = random.Random(2).sample(range(600), 600)
     edges = [*zip(chain, chain[1:]), *[(1000, leaf) for leaf in range(1001, 1400)]]
     edges += [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (3000, 3000)]
