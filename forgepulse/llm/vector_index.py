@@ -177,7 +177,7 @@ def _hits(space: Space, same_label: bool, hosts: pa.RecordBatch, visitors: pa.Re
             query, row = np.nonzero(scores >= lows[some].min(axis=1, keepdims=True))
             score, query, row = scores[query, row], some[query], members[row]
             fits = ((labels[row] == labels[len(hosts) + query]) == same_label) & (ids[row] != own_ids[query])
-            pair, window = np.nonzero(fits[:, None] & (lows[query] <= score[:, None]) & (score[:, None] <= highs[query]))
+            window, pair = np.nonzero(fits & (lows[query].T <= score) & (score <= highs[query].T))
             yield np.stack([numbers[query[pair]], window, score[pair], ids[row[pair]]])
 
 

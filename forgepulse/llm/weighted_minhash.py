@@ -70,7 +70,8 @@ class WeightedMinHash:
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
-        return np.random.default_rng(self.seed).integers(2**64, size=self.bands * self.band_samples, dtype=np.uint64) | 1
+        random = np.random.default_rng(self.seed)
+        return random.integers(2**64, size=self.bands * self.band_samples, dtype=np.uint64) | 1
 
 
 def _costs(draws: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.llm import vector_index
@@ -66,10 +65,8 @@ def test_odd_rows(spark):
     given += [(10 + i, [1.1, bad], 2) for i, bad in enumerate([None, math.nan, math.inf, -math.inf, 1e30])]
     found = mined(spark, given)
     assert found == by_all_pairs(given)
-    assert [row[1:4] for row in found if row[0] == 0][::2] == [(1, 1, 6), (1, 2, 6), (1, 3, 4), (1, 4, 50)] + [
-        (3, 1, 7),
-        (3, 2, 100),
-    ]
+    by_hand = [(1, 1, 6), (1, 2, 6), (1, 3, 4), (1, 4, 50), (3, 1, 7), (3, 2, 100)]
+    assert [row[1:4] for row in found if row[0] == 0] == sorted(2 * by_hand)
 
 
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
