@@ -13,7 +13,7 @@ from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, stage
 from forgepulse.sources.arrays import load_arrays, save_arrays
 from forgepulse.sources.store import Source, Store, open_store
-from forgepulse.text.chain_model import ChainModel
+from forgepulse.text.chain_model import ChainModel, fit_chain_model, label_chains
 from forgepulse.text.classifier import accuracy_report
 from forgepulse.text.cleaning import discussion
 from forgepulse.text.discourse import THREAD, act_evidence
@@ -38,7 +38,7 @@ def thread_act_sequences(
     if not model:
         everywhere = comments if scope == EVERYTHING else stage(act_evidence(discussion(store), tagger))
         model, _ = concurrently(spark, lambda: _fit_and_save(store, everywhere), lambda: _try_out(store, everywhere))
-    acts = model.label(comments.drop("label", "withheld"), THREAD).selectExpr(
+    acts = label_chains(comments.drop("label", "withheld"), THREAD, model).selectExpr(
         "msg_id",
         "repo_id",
         "position",
@@ -59,7 +59,7 @@ def saved_sequence_model(store: Store) -> ChainModel | None:
 
 
 def _fit_and_save(store: Store, comments: DataFrame) -> ChainModel:
-    model = ChainModel.fit(comments, THREAD)
+    model = fit_chain_model(comments, THREAD)
     with store.publishing(f"models/{MODEL}") as folder:
         save_arrays(folder, **vars(model))
     return model
@@ -67,8 +67,8 @@ def _fit_and_save(store: Store, comments: DataFrame) -> ChainModel:
 
 def _try_out(store: Store, comments: DataFrame) -> None:
     """Write the accuracy of a fit without the withheld threads on those, and what their act scores alone reach."""
-    model = ChainModel.fit(comments.where("NOT withheld"), THREAD)
+    model = fit_chain_model(comments.where("NOT withheld"), THREAD)
     acts = F.lit(model.labels.tolist()).cast("array<string>")
     alone = F.get(acts, F.expr("int(array_position(scores, array_max(scores))) - 1"))
-    guesses = model.label(comments.where("withheld"), THREAD).where("label IS NOT NULL")
+    guesses = label_chains(comments.where("withheld"), THREAD, model).where("label IS NOT NULL")
     store.write(f"model_quality/{MODEL}", accuracy_report(guesses, accuracy_without_transitions=alone))

@@ -41,58 +41,6 @@ class ChainModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    @classmethod
-    def fit(
-        cls, rows: DataFrame, chain: Sequence[str], penalty: float = 3.0, passes: int = 40, tolerance: float = 0.003
-    ) -> ChainModel:
-        """Learn from rows of ``position``, ``tokens`` and ``label``. A row without a label breaks its chain.
-
-        ``penalty`` is the precision of the Gaussian prior on all numbers; the other two end the search.
-        """
-        examples = rows.where("label IS NOT NULL").select(*chain, "position", "label", _hashes().alias("hashes"))
-        run = F.sort_array(F.collect_list(F.struct("position", "label", "hashes"))).alias("run")
-        runs = stage(examples.groupBy(*chain, F.expr(f"position DIV {TRAINING_SLICE}")).agg(run).select("run"))
-        examples = runs.select(F.inline("run"))
-        labels = sorted(label for (label,) in examples.select("label").distinct().collect())
-        held = examples.select(F.explode("hashes").alias("hash")).groupBy("hash").count()
-        held = held.where(f"count >= {MIN_EXAMPLES_PER_TOKEN} OR hash = {_ALWAYS}").toArrow().sort_by("hash")
-        hashes, counts = held["hash"].to_numpy(), held["count"].to_numpy()
-        if not labels:
-            return cls(np.array(labels, str), hashes, np.zeros((0, 0)), np.zeros((0, 0)))
-
-        def model_at(point: np.ndarray) -> ChainModel:
-            return cls(np.array(labels), hashes, *np.split(on_grid(point).reshape(-1, len(labels)), [len(hashes)]))
-
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            shared = rows.sparkSession.sparkContext.broadcast(vars(model_at(point)))
-            total = summed(runs, lambda batch: cls(**shared.value).loss_and_gradient(batch["run"]), 1 + len(point))
-            shared.unpersist()
-            return total[0] + penalty / 2 * (point @ point), total[1:] + penalty * point
-
-        uses = np.repeat(np.r_[counts, np.full(len(labels), counts[0] / len(labels))], len(labels))
-        with cached(runs):
-            return model_at(minimise(objective, uses / len(labels) + penalty, passes, tolerance))
-
-    def label(self, rows: DataFrame, chain: Sequence[str]) -> DataFrame:
-        """Replace ``tokens`` by each row's ``scores`` and its label ``predicted`` in its chain's best sequence.
-
-        Also adds that sequence's ``total``, and the ``next_scores`` of the transitions from the row's label.
-        Positions must count from 1 without gaps. A model without labels gives nulls, empty lists and 0.
-        """
-        if not len(self.labels):
-            nothing = F.array().cast("array<double>")
-            blank = {"scores": nothing, "total": F.lit(0.0), "predicted": F.lit(None).cast("string")}
-            return rows.drop("tokens").withColumns({**blank, "next_scores": nothing})
-        shared = rows.sparkSession.sparkContext.broadcast(vars(self))
-
-        @F.arrow_udf("array<double>")
-        def score(hashes: pa.Array) -> pa.Array:
-            return pa.array(list(ChainModel(**shared.value).scores(hashes)), pa.list_(pa.float64()))
-
-        solved = with_best_states(rows.withColumn("scores", score(_hashes())).drop("tokens"), chain, self.transitions)
-        by_state = {"predicted": F.lit(self.labels.tolist()), "next_scores": F.lit(self.transitions.tolist())}
-        return solved.withColumns({name: F.get(values, "state") for name, values in by_state.items()}).drop("state")
-
     def scores(self, hashes: pa.Array) -> np.ndarray:
         """The score of each label for each list of token hashes."""
         rows, features = self._features(hashes)
@@ -122,6 +70,59 @@ class ChainModel:
         return rows[is_known], places[is_known]
 
 
+def fit_chain_model(
+    rows: DataFrame, chain: Sequence[str], penalty: float = 3.0, passes: int = 40, tolerance: float = 0.003
+) -> ChainModel:
+    """Learn from rows of ``position``, ``tokens`` and ``label``. A row without a label breaks its chain.
+
+    ``penalty`` is the precision of the Gaussian prior on all numbers; the other two end the search.
+    """
+    examples = rows.where("label IS NOT NULL").select(*chain, "position", "label", _hashes().alias("hashes"))
+    run = F.sort_array(F.collect_list(F.struct("position", "label", "hashes"))).alias("run")
+    runs = stage(examples.groupBy(*chain, F.expr(f"position DIV {TRAINING_SLICE}")).agg(run).select("run"))
+    examples = runs.select(F.inline("run"))
+    labels = np.array(sorted(label for (label,) in examples.select("label").distinct().collect()), str)
+    held = examples.select(F.explode("hashes").alias("hash")).groupBy("hash").count()
+    held = held.where(f"count >= {MIN_EXAMPLES_PER_TOKEN} OR hash = {_ALWAYS}").toArrow().sort_by("hash")
+    hashes, counts = held["hash"].to_numpy(), held["count"].to_numpy()
+    if not len(labels):
+        return ChainModel(labels, hashes, np.zeros((0, 0)), np.zeros((0, 0)))
+
+    def numbers_at(point: np.ndarray) -> list[np.ndarray]:
+        return [labels, hashes, *np.split(on_grid(point).reshape(-1, len(labels)), [len(hashes)])]
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        shared = rows.sparkSession.sparkContext.broadcast(numbers_at(point))
+        total = summed(runs, lambda batch: ChainModel(*shared.value).loss_and_gradient(batch["run"]), 1 + len(point))
+        shared.unpersist()
+        return total[0] + penalty / 2 * (point @ point), total[1:] + penalty * point
+
+    uses = np.repeat(np.r_[counts, np.full(len(labels), counts[0] / len(labels))], len(labels))
+    with cached(runs):
+        return ChainModel(*numbers_at(minimise(objective, uses / len(labels) + penalty, passes, tolerance)))
+
+
+def label_chains(rows: DataFrame, chain: Sequence[str], model: ChainModel) -> DataFrame:
+    """Replace ``tokens`` by each row's ``scores`` and its label ``predicted`` in its chain's best sequence.
+
+    Also adds that sequence's ``total``, and the ``next_scores`` of the transitions from the row's label.
+    Positions must count from 1 without gaps. A model without labels gives nulls, empty lists and 0.
+    """
+    if not len(model.labels):
+        nothing = F.array().cast("array<double>")
+        blank = {"scores": nothing, "total": F.lit(0.0), "predicted": F.lit(None).cast("string")}
+        return rows.drop("tokens").withColumns({**blank, "next_scores": nothing})
+    shared = rows.sparkSession.sparkContext.broadcast(vars(model))
+
+    @F.arrow_udf("array<double>")
+    def score(hashes: pa.Array) -> pa.Array:
+        return pa.array(list(ChainModel(**shared.value).scores(hashes)), pa.list_(pa.float64()))
+
+    solved = with_best_states(rows.withColumn("scores", score(_hashes())).drop("tokens"), chain, model.transitions)
+    by_state = {"predicted": F.lit(model.labels.tolist()), "next_scores": F.lit(model.transitions.tolist())}
+    return solved.withColumns({name: F.get(values, "state") for name, values in by_state.items()}).drop("state")
+
+
 def _hashes() -> Column:
     return F.expr(f"array_union(array({_ALWAYS}), transform(tokens, token -> pmod(hash(token), {TOKEN_HASHES})))")
 

@@ -12,7 +12,7 @@ from forgepulse import Scope, Store
 from forgepulse.operators import best_paths
 from forgepulse.operators.descent import minimise
 from forgepulse.text.act_sequences import saved_sequence_model, thread_act_sequences
-from forgepulse.text.chain_model import ChainModel
+from forgepulse.text.chain_model import ChainModel, fit_chain_model, label_chains
 from forgepulse.text.cleaning import discussion
 from forgepulse.text.discourse import THREAD
 from tests.support import at, land, rows
@@ -93,9 +93,9 @@ def test_transitions_label_comments_that_say_nothing_however_the_examples_are_pa
         for position in range(2 + thread % 7)
     ]
     comments = spark.createDataFrame(steps, "thread int, position bigint, tokens array<string>, label string")
-    model = ChainModel.fit(comments, ["thread"], passes=8)
-    assert model.label(comments, ["thread"]).where("predicted <> label").isEmpty()
-    again = ChainModel.fit(comments.repartition(3), ["thread"], passes=8)
+    model = fit_chain_model(comments, ["thread"], passes=8)
+    assert label_chains(comments, ["thread"], model).where("predicted <> label").isEmpty()
+    again = fit_chain_model(comments.repartition(3), ["thread"], passes=8)
     assert np.array_equal(again.weights, model.weights) and np.array_equal(again.transitions, model.transitions)
 
 
