@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import once
+from forgepulse.functions.stems import stem
 from forgepulse.functions.strings import ascii_words, strip
 from forgepulse.operators.joins import left_join_all
 from forgepulse.operators.ranking import with_running
@@ -56,9 +57,13 @@ def emotion_counts(
     source: Source,
     scope: Scope = EVERYTHING,
     lexicon: Mapping[str, Sequence[str]] = EMOTION_LEXICON,
+    stemmed: bool = False,
 ) -> DataFrame:
-    """Per message, how often it uses the words of each emotion of the lexicon, in any case."""
-    return count_emotions(open_store(spark, source).read("messages", scope), lexicon)
+    """Per message, how often it uses the words of each emotion of the lexicon, in any case.
+
+    If ``stemmed``, every word with the stem of a listed one counts too.
+    """
+    return count_emotions(open_store(spark, source).read("messages", scope), lexicon, stemmed)
 
 
 def discourse_acts(spark: SparkSession, source: Source, scope: Scope = EVERYTHING, retrain: bool = True) -> DataFrame:
@@ -79,12 +84,18 @@ def discourse_acts(spark: SparkSession, source: Source, scope: Scope = EVERYTHIN
     return store.replace_repos("discourse_acts", labelled, scope).drop("repo_id")
 
 
-def count_emotions(messages: DataFrame, lexicon: Mapping[str, Sequence[str]] = EMOTION_LEXICON) -> DataFrame:
+def count_emotions(
+    messages: DataFrame, lexicon: Mapping[str, Sequence[str]] = EMOTION_LEXICON, stemmed: bool = False
+) -> DataFrame:
     """Each ``msg_id`` with one count per emotion."""
-    lexicon = {emotion: [word.lower() for word in words] for emotion, words in lexicon.items()}
+    lexicon, used = {name: [word.lower() for word in words] for name, words in lexicon.items()}, ascii_words("msg_text")
+    if stemmed:
+        stems = F.transform(F.lit([*lexicon.values()]), lambda words: F.transform(words, stem))
+        lexicon = dict(zip(lexicon, messages.sparkSession.range(1).select(stems).first()[0]))
+        used = F.transform(used, stem)
     listed = sorted({word for words in lexicon.values() for word in words})
     messages = spread(messages.select("msg_id", "msg_text"))
-    hits = messages.select("msg_id", once(F.filter(ascii_words("msg_text"), lambda w: w.isin(listed))).alias("hits"))
+    hits = messages.select("msg_id", once(F.filter(used, lambda word: word.isin(listed))).alias("hits"))
 
     def count(words: list[str]) -> Column:
         return F.size(F.filter("hits", lambda hit: hit.isin(words))).cast("bigint")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import once
+from forgepulse.functions.stems import stem
 from forgepulse.functions.vectors import with_ml_vector
 from forgepulse.operators.joins import having_key
 from forgepulse.scope import EVERYTHING, Scope
@@ -51,13 +52,14 @@ class Corpus:
             sizes = having_key(sizes, messages.select("repo_id").distinct(), "repo_id")
         return cls(spread(messages), sizes.withColumn("in_training", in_training), count)
 
-    def terms(self, longest: int = LONGEST_PHRASE) -> DataFrame:
-        """One row of ``repo_id`` and ``term`` for each run of up to ``longest`` words of a message."""
+    def terms(self, longest: int = LONGEST_PHRASE, stemmed: bool = False) -> DataFrame:
+        """One row of ``repo_id`` and ``term`` for each run of up to ``longest`` words, or stems, of a message."""
+        words = F.transform(words_of("msg_text"), stem) if stemmed else words_of("msg_text")
         shifted = ", ".join(f"slice(words, {start + 1}, size(words))" for start in range(longest))
         names = [f"word_{start}" for start in range(longest)]
         phrases = ", ".join(" || ' ' || ".join(names[: length + 1]) for length in range(longest))
         return (
-            self.messages.select("repo_id", once(words_of("msg_text")).alias("words"))
+            self.messages.select("repo_id", once(words).alias("words"))
             .selectExpr("repo_id", f"inline(arrays_zip({shifted})) AS ({', '.join(names)})")
             .selectExpr("repo_id", f"explode(array({phrases})) AS term")
             .where("term IS NOT NULL")
@@ -96,11 +98,14 @@ class Corpus:
         return with_ml_vector(laid_out, size).select("features")
 
 
-def repo_term_weights(spark: SparkSession, source: Source) -> DataFrame:
-    """TF-IDF weights of each repository's words and phrases. Saves the vocabulary as ``term_vocabulary``."""
+def repo_term_weights(spark: SparkSession, source: Source, stemmed: bool = False) -> DataFrame:
+    """TF-IDF weights of each repository's words and phrases. Saves the vocabulary as ``term_vocabulary``.
+
+    If ``stemmed``, all forms of a word count as its stem.
+    """
     store = open_store(spark, source)
     corpus = Corpus.of(store)
-    terms = corpus.terms()
+    terms = corpus.terms(stemmed=stemmed)
     vocabulary = store.write("term_vocabulary", corpus.vocabulary(terms))
     return term_weights(terms, vocabulary).select("repo_id", "term", "occurrences", "weight")
 

@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 
 from forgepulse.functions.stems import stem
+from forgepulse.text.discourse import emotion_counts
+from forgepulse.text.terms import repo_term_weights
 from forgepulse.text.vocabulary import word_stems
 from tests.support import duck, rows
 
@@ -104,6 +106,14 @@ def test_forms_are_gathered_and_counted(spark, store_of):
     assert rows(word_stems(spark, store_of(messages=messages))) == [("fix", ["fix", "fixed", "fixes"], "fix", 7, 3, 2)]
 
 
+def test_emotions_and_terms_can_be_counted_by_stem(spark, store_of):
+    texts = {1: "Loved it, loving it", 2: "it hopes"}
+    store = store_of(messages=[{"msg_id": n, "repo_id": n, "msg_kind": "issue", "msg_text": texts[n]} for n in texts])
+    assert rows(emotion_counts(spark, store, stemmed=True), "joy", "anticipation") == [(0, 1), (2, 0)]
+    repeated = repo_term_weights(spark, store, stemmed=True).where("occurrences = 2")
+    assert rows(repeated, "term") == [("love",), ("love it",)]
+
+
 def test_the_given_comments_have_each_word_under_one_stem(spark, small):
     uses, holders = Counter(), defaultdict(set)
     for msg_id, repo_id, text in duck(small).sql("SELECT msg_id, repo_id, msg_text FROM messages").fetchall():
