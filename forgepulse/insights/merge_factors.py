@@ -61,11 +61,11 @@ def boosted_merge_probability(spark: SparkSession, source: Source, as_of: dateti
 def fit_trees(closed: DataFrame, seed: int = 0) -> GBTClassificationModel | None:
     """Boost until the loss on the validating pull requests no longer falls; None if there are none to learn from."""
     known = closed.where(~is_withheld("pull_request_id")).withColumn("validates", is_validating("pull_request_id"))
-    count, validating = known.agg(F.count("*"), F.count_if("validates")).first()
+    count, validating, merged = known.agg(F.count("*"), F.count_if("validates"), F.sum("label")).first()
     if count == validating:
         return None
     trees = GBTClassifier(
-        maxIter=MAX_TREES if validating else 1,
+        maxIter=MAX_TREES if validating and 0 < merged < count else 1,
         maxDepth=TREE_DEPTH,
         stepSize=STEP_SIZE,
         minInstancesPerNode=MIN_LEAF_ROWS,
