@@ -43,7 +43,7 @@ def git_history_sync(
     def write_commits() -> None:
         # The flags go first: after the commits are written, a restart could not tell which rows are gone.
         flag_stale(store, sync.shrunk)
-        store.write("commits", sync.commits)
+        store.write_near("commits", sync.commits, sync.listed.select("repo_id"))
 
     concurrently(spark, write_commits, sync.write_messages)
     return sync.outcomes.drop("stored_rows")
@@ -90,7 +90,7 @@ class HistorySync:
         hashes = self.commits.selectExpr("repo_id", "cmt_commit_hash AS commit_hash").distinct()
         concurrently(
             store.spark,
-            lambda: store.write("commit_messages", upsert(earlier, texts, COMMIT)),
+            lambda: store.write_near("commit_messages", upsert(earlier, texts, COMMIT), texts.select("repo_id")),
             lambda: store.write("commits_without_message", lacking_key(hashes, earlier.unionByName(texts), COMMIT)),
             lambda: store.write("unread_commits", self.outcomes.where("outcome = 'unread'").select(*COMMIT)),
         )

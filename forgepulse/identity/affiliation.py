@@ -87,21 +87,24 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
     return changes.select("cmt_id", "role", "old_email", "old_affiliation", "new_email", "new_affiliation")
 
 
-def refresh_identities(store: Store, commits: DataFrame, *also_changed: DataFrame) -> DataFrame:
+def refresh_identities(store: Store, commits: DataFrame, *also_changed: DataFrame) -> None:
     """Link, affiliate and apply changed aliases as the three separate jobs do, and write the rows as ``commits``.
 
-    The repositories of the affected rows are flagged stale, and so are those that occur in ``also_changed``.
+    The repositories of the affected rows are flagged stale, and so are those that occur in ``also_changed``. In
+    all others, the rows must be the stored ones.
     """
     since, all_aliases = alias_mark(store), aliases(store.read("contributors"))
     hot = hot_addresses(commits)
     for role in ROLES:
         changed = _changed_addresses(all_aliases, since).toDF(f"cmt_{role}_raw_email")
         commits = update(commits, changed.selectExpr("*", "string(NULL) AS author_affiliation"), changed.columns)
-    flag_stale(store, commits.where("author_affiliation IS NULL"), *also_changed)
+    affected = [commits.where("author_affiliation IS NULL"), *also_changed]
+    flag_stale(store, *affected)
+    links = commits.selectExpr("repo_id", "cmt_author_raw_email", "cntrb_id AS former").distinct()
+    affected.append(with_accounts(links, store.read("contributors")).where("cntrb_id IS DISTINCT FROM former"))
     complete = with_accounts(affiliated(store, commits, hot=hot), store.read("contributors"), hot)
-    written = store.write("commits", complete)
+    store.write_near("commits", complete, union_all(rows.select("repo_id") for rows in affected))
     _advance_alias_mark(store, all_aliases, since)
-    return written
 
 
 def affiliated(

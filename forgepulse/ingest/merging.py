@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.operators.joins import lacking_key, union_all
 from forgepulse.operators.ranking import first_per_key
 from forgepulse.operators.upsert import latest_values, replace_rows, upsert
 from forgepulse.session import concurrently, stage
@@ -92,9 +93,25 @@ def merge_items(
 def merge_sound_items(
     store: Store, table: str, items: DataFrame, *, whole: Sequence[str] = (), stored: DataFrame | None = None
 ) -> DataFrame:
-    """The part of :func:`merge_items` that follows the quarantine."""
-    stored = store.read(table) if stored is None else stored
-    return store.write(table, apply_deliveries(stored, table, first_in_page(items, TABLES[table].key), whole))
+    """The part of :func:`merge_items` that follows the quarantine.
+
+    The first load writes the whole table. Later ones rewrite only the partitions of their keys, if it has any.
+    """
+    declared = TABLES[table]
+    deliveries = first_in_page(items, declared.key)
+    if stored is not None or not (declared.partitioned_by and store.has_written(table)):
+        stored = store.read(table) if stored is None else stored
+        return store.write(table, apply_deliveries(stored, table, deliveries, whole))
+    ids_above = highest_id(store.read(table), declared.id_column)
+    changed = stage(touched(apply_deliveries(store.read_near(table, items), table, deliveries, whole, ids_above)))
+    store.replace_keys(table, changed)
+    kept = lacking_key(store.read(table), changed, declared.key).withColumn("change", F.lit("kept"))
+    return union_all([changed, kept])
+
+
+def highest_id(rows: DataFrame, id_column: str) -> int:
+    """The greatest id in use, or 0."""
+    return rows.agg(F.zeroifnull(F.max(id_column))).first()[0]
 
 
 def touched(merged: DataFrame) -> DataFrame:

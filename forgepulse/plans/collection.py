@@ -84,7 +84,7 @@ def git_collection_run(
 ) -> DataFrame:
     """Sync the pulled histories, work out who made the commits and for whom, and rebuild the summaries.
 
-    ``commits`` is written once, and only the repositories and groups in which it changed are summarised again.
+    Only the partitions of ``commits`` that change are written, once, and only what changed is summarised again.
     Returns for each pulled repository its commits, and how many of them have a known account and employer.
     """
     store = open_store(spark, source)
@@ -167,8 +167,8 @@ def _merge_core(store: Store, platform: int, scope: Scope, pages: DataFrame) ->
     closed = with_closers(issues.withColumn("former_closer", F.col("closer_id")), events)
 
     def write_closers() -> None:
-        if not closed.where("closer_id IS DISTINCT FROM former_closer").isEmpty():
-            store.write("issues", closed.drop("former_closer", "change"))
+        if not (changed := stage(closed.where("closer_id IS DISTINCT FROM former_closer"))).isEmpty():
+            store.replace_keys("issues", changed)
 
     return concurrently(store.spark, lambda: stage(_report(repos, "core", pages, held)), write_closers)[0]
 

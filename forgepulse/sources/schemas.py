@@ -16,7 +16,7 @@ class Table:
     """A table's columns as DDL, its natural key, and the column of its surrogate id if it has one.
 
     Its files are ``sorted_by`` a column, so that a scan for a few values of it skips most of their pages. A table
-    that changes a little at a time is ``partitioned_by`` a whole number, given as SQL on its key.
+    that changes a little at a time is ``partitioned_by`` a whole number, given as SQL, that never changes for a row.
     """
 
     ddl: str
@@ -33,12 +33,12 @@ class Table:
 
 
 def _month(time: str) -> str:
-    return f"year({time}) * 100 + month({time})"
+    return f"zeroifnull(year({time}) * 100 + month({time}))"
 
 
 def _bucket(number: str, width: int) -> str:
     """Runs of neighbouring ids share one of 4096 buckets. Ids rise with time, so recent rows lie in few."""
-    return f"int(pmod({number} DIV {width}, 4096))"
+    return f"zeroifnull(pmod({number} DIV {width}, 4096))"
 
 
 _BY_REPO = _bucket("repo_id", 256)
@@ -121,9 +121,12 @@ _COMMITS = {
         committer_email string, committer_affiliation string, {_PROVENANCE}""",
         key=("cmt_id",),
         sorted_by="repo_id",
+        partitioned_by=_BY_REPO,
     ),
     "commit_messages": Table(
-        "repo_id bigint, commit_hash string, commit_message string", key=("repo_id", "commit_hash")
+        "repo_id bigint, commit_hash string, commit_message string",
+        key=("repo_id", "commit_hash"),
+        partitioned_by=_BY_REPO,
     ),
     # Summaries are replaced for a whole repository or group at a time.
     "repo_summaries": Table(
@@ -168,6 +171,7 @@ _THREADS = {
         key=("repo_id", "pr_src_id"),
         id_column="pull_request_id",
         sorted_by="repo_id",
+        partitioned_by=_bucket("pr_src_id", 1 << 20),
     ),
     "thread_events": Table(
         f"""event_id bigint, repo_id bigint, event_src_id bigint, issue_id bigint, pull_request_id bigint,
@@ -175,6 +179,7 @@ _THREADS = {
         key=("repo_id", "event_src_id"),
         id_column="event_id",
         sorted_by="repo_id",
+        partitioned_by=_bucket("event_src_id", 1 << 24),
     ),
     "messages": Table(
         f"""msg_id bigint, repo_id bigint, platform_id int, platform_msg_id bigint, msg_kind string,
@@ -184,6 +189,7 @@ _THREADS = {
         key=("platform_id", "platform_msg_id"),
         id_column="msg_id",
         sorted_by="repo_id",
+        partitioned_by=_bucket("platform_msg_id", 1 << 20),
     ),
     "thread_labels": _THREAD_CHILD,
     "thread_assignees": _THREAD_CHILD,

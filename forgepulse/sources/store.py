@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from forgepulse.operators.joins import having_key
 from forgepulse.operators.upsert import replace_rows
 from forgepulse.scope import EVERYTHING, Scope
-from forgepulse.session import new_shared_folder
+from forgepulse.session import new_shared_folder, stage
 from forgepulse.sources.folders import Folder
 from forgepulse.sources.schemas import TABLES, Table, declaration
 
@@ -118,6 +118,19 @@ class Store:
         """
         return self._write(name, rows, "full", label)
 
+    def write_near(self, name: str, rows: DataFrame, batch: DataFrame) -> None:
+        """Replace a table by rows that differ from it only in the partitions that a batch falls into.
+
+        Only those are written, unless this is the table's first write.
+        """
+        if self._partitions(name) is not None:
+            batch = stage(batch.distinct())
+            rows = rows.where(F.expr(declaration(name).partitioned_by).isin(_touched(name, batch)))
+        if self.has_written(name):
+            self.rewrite(name, batch, lambda _: rows)
+        else:
+            self.write(name, rows)
+
     def replace_repos(self, name: str, rows: DataFrame, scope: Scope) -> DataFrame:
         """Let rows take the place of those that the scope's repositories have in a table, and return them."""
         if scope.all_time() == EVERYTHING or not self.has_written(name):
@@ -139,7 +152,8 @@ class Store:
     ) -> DataFrame:
         """Let rows take the place of the stored ones with the same key, and return them.
 
-        Stored rows whose key is in ``removing`` go as well. Both are read several times, so stage costly ones.
+        Stored rows whose key is in ``removing`` go as well. Both are read several times, so stage costly ones. The
+        key must tell the partition.
         """
         key = declaration(name).key
         keys = rows.select(*key) if removing is None else rows.select(*key).union(removing.select(*key))
@@ -164,8 +178,9 @@ class Store:
         else:
             return
         placed = _declared(change(rows), name).withColumn(_PARTITION, F.expr(table.partitioned_by))
+        placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, table.sorted_by or table.key[0])
         with self.publishing(name, "partitions", label) as folder:
-            placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder.path)
+            placed.write.partitionBy(_PARTITION).parquet(folder.path)
             # Spark leaves out a partition without rows, whose earlier folder would then stay in force.
             for earlier in replaced:
                 (folder / earlier.name).create()

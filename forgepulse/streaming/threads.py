@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.ingest.activity import hub_events
-from forgepulse.ingest.merging import apply_deliveries, rejects, touched
+from forgepulse.ingest.merging import apply_deliveries, highest_id, rejects, touched
 from forgepulse.ingest.threads import THREAD, hub_issues, hub_pull_requests, named_threads
 from forgepulse.operators.joins import having_key, lookup, union_all
 from forgepulse.operators.ranking import first_per_key
@@ -31,16 +31,16 @@ def stream_issue_upsert(spark: SparkSession, source: Source, files_per_batch: in
     """
     store = open_store(spark, source)
     key = TABLES["issues"].key
-    highest_id = _highest_id(store.read("issues"))
+    used = highest_id(store.read("issues"), "issue_id")
     items = hub_issues(_without_repeated_items(store.stream("payloads", files_per_batch)))
     latest = latest_values(accepted(items).drop("position"), key, PAGE_ORDER)
 
     def merge(batch: DataFrame, label: str) -> None:
-        nonlocal highest_id
+        nonlocal used
         store.append("rejected/issues", rejects(batch), label)
         changed = accepted(batch).drop("position")
-        merged = apply_deliveries(store.read_near("issues", changed), "issues", changed, ids_above=highest_id)
-        highest_id = max(highest_id, _highest_id(store.replace_keys("issues", stage(touched(merged)), label)))
+        merged = apply_deliveries(store.read_near("issues", changed), "issues", changed, ids_above=used)
+        used = max(used, highest_id(store.replace_keys("issues", stage(touched(merged)), label), "issue_id"))
 
     drain(store, "issues", union_all([latest, rejects(items)]), merge, mode="update")
     return store.read("issues").select(
@@ -86,10 +86,6 @@ def _without_repeated_items(payloads: DataFrame) -> DataFrame:
     return pages.selectExpr("* EXCEPT (doc, ids)", f"struct({firsts} AS issues) AS docs")
 
 
-def _highest_id(issues: DataFrame) -> int:
-    return issues.agg(F.zeroifnull(F.max("issue_id"))).first()[0]
-
-
 def _landings(pages: DataFrame) -> DataFrame:
     issues = accepted(hub_issues(pages)).selectExpr("repo_id", "'issue'", "issue_number", "fetched_at")
     pull_requests = accepted(hub_pull_requests(pages)).selectExpr(

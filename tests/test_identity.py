@@ -107,6 +107,7 @@ def test_resolved_addresses_become_aliases_and_leave_the_unresolved_list(spark,
             search(1, "a@x.test", {"id": 4, "score": 9.0}, best, {"id": 6, "login": "six", "score": 2.0}),
             search(2, "b@x.test", best),
             search(3, "b@x.test"),
+            page(4, "user_search", {"message": "rate limit"}, subject="a@x.test"),
         ],
     )
     found = rows(resolve_commit_authors(spark, store), "email", "login", "new_contributor")

@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
-from forgepulse import Store
+from forgepulse import Scope, Store
 from forgepulse.ingest.contributors import contributors_to_refresh, load_contributor_activity
+from forgepulse.ingest.threads import load_issues
 from forgepulse.plans import collection
 from forgepulse.streaming.activity import stream_message_counts
 from forgepulse.streaming.commits import stream_affiliate_commits
@@ -53,6 +54,35 @@ def test_a_git_run_after_a_trim_a_new_alias_and_a_stop_equals_a_fresh_one(spark,
     assert stale == [(1,), (2,)]
 
 
+def files_with(store, table, condition):
+    return rows(store.read(table).where(condition), "_metadata.file_path")
+
+
+def test_a_git_run_for_one_repository_rewrites_only_the_commits_that_change(spark, store_of):
+    done = {"author_affiliation": "(Unknown)"}
+    store = store_of(
+        repos=[repo(n) for n in (1, 1000, 2000)],
+        commits=[commit(1, repo_id=1000, **done), commit(2, "bo@corp.test", repo_id=2000, **done)],
+        contributors=[{"cntrb_id": key_of(7), "cntrb_canonical": "bo@corp.test"}],
+        git_log=[pulled("a", 1, "ann@home.test")],
+    )
+    store.rewrite("commits", store.read("commits"), lambda stored: stored)
+    untouched = files_with(store, "commits", "repo_id = 1000")
+    collection.git_collection_run(spark, store, Scope([1]))
+    assert rows(store.read("commits"), "repo_id", "cntrb_id") == [(1, None), (1000, None), (2000, key_of(7))]
+    assert files_with(store, "commits", "repo_id = 1000") == untouched
+
+
+def test_a_later_load_leaves_the_files_of_old_issues_alone(spark, store_of):
+    store = store_of(issues=[{"issue_id": 10**6, "repo_id": 1, "issue_src_id": 1}])
+    store.rewrite("issues", store.read("issues"), lambda stored: stored)
+    untouched = files_with(store, "issues", "issue_src_id = 1")
+    land(store.source.path, "payloads", [page(1, "issues", [{"id": 10**9, "number": 2}])])
+    assert rows(load_issues(spark, store), "issue_src_id", "is_new") == [(1, False), (10**9, True)]
+    assert rows(store.read("issues"), "issue_id > 1000000") == [(False,), (True,)]
+    assert files_with(store, "issues", "issue_src_id = 1") == untouched
+
+
 def test_an_incremental_run_loads_a_review_once_its_pull_request_has_landed(spark, store_of):
     reviews = [page(1, "reviews", [{"id": 5}], subject="2"), page(200, "reviews", [], subject="2")]
     store = store_of(repos=[repo(1)], payloads=reviews)
