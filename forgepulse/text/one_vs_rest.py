@@ -1,8 +1,8 @@
 """A classifier of several classes made of one logistic regression per class, on TF-IDF vectors of tokens.
 
-Each regression learns to tell its class from all others, so their outputs neither add up to one nor share a scale.
-A last, small regression turns their margins into probabilities. It learns from examples that the others have not
-seen, on which they are as sure of themselves as on new texts.
+Each regression learns to tell its class from all others, so their opinions neither add up to one nor share a scale.
+A last, small regression turns them into probabilities. It learns from examples that the others have not seen, on which
+they are as sure of themselves as on new texts.
 """
 
 from __future__ import annotations
@@ -15,80 +15,83 @@ from pyspark.ml.feature import IDF, IndexToString, Normalizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.session import cached, concurrently, stage
+from forgepulse.session import concurrently, stage
 from forgepulse.sources.store import Store
 from forgepulse.text.classifier import TokenClassifier, accuracy_report, token_counter, with_hashes
 
-# The strength of the Gaussian prior on the coefficients, in examples.
-PENALTY = 60.0
+# The strength of the Gaussian prior on the coefficients, in examples, and the most passes that a regression takes.
+PENALTY = 1.0
+MAX_PASSES = 50
 
 
 def train_one_vs_rest(store: Store, name: str, examples: DataFrame) -> TokenClassifier:
     """Learn from all rows of ``tokens``, ``label`` and ``weight``, save the model, and report on a trial fit.
 
-    The trial learns from the examples that neither are ``withheld`` nor ``calibrate``. Its calibration serves the
-    final model too. ``model_quality/<name>`` gets its accuracy and mean confidence on the withheld examples, beside
-    those of Naive Bayes. With fewer than two classes there is nothing to tell apart, and Naive Bayes is the model.
+    The trial learns from the labels of the examples that neither are ``withheld`` nor ``calibrate``. Its calibration
+    serves the final model too. ``model_quality/<name>`` gets its accuracy and mean confidence on the withheld examples,
+    beside those of Naive Bayes. If the examples are too few to spare any, all serve for everything and none counts as
+    withheld. With fewer than two classes there is nothing to tell apart, and Naive Bayes is the model.
     """
     examples = stage(examples)
-    known, withheld = examples.where("NOT withheld"), examples.where("withheld")
-    labels = sorted(label for (label,) in examples.select("label").distinct().collect())
+    parts = examples.select("label", "withheld", "calibrates").distinct().collect()
+    labels = sorted({part.label for part in parts})
     if len(labels) < 2:
-        final = TokenClassifier.fit(examples)
-        trial = bayes = TokenClassifier.fit(known)
+        final = trial = bayes = TokenClassifier.fit(examples)
+    elif sum(not part.withheld for part in parts) < 2 * len(labels):
+        final = trial = bayes = _fit(examples, labels, split=False)[0]
     else:
-        learning, calibrating = _split(examples, len(labels))
-        margins, trial_margins, bayes = concurrently(
+        (final, trial), bayes = concurrently(
             store.spark,
-            lambda: _fit_margins(examples, labels),
-            lambda: _fit_margins(learning, labels),
-            lambda: TokenClassifier.fit(known),
+            lambda: _fit(examples, labels, split=True),
+            lambda: TokenClassifier.fit(examples.where("NOT withheld")),
         )
-        calibration = _fit_calibration(PipelineModel(trial_margins).transform(with_hashes(calibrating)), labels)
-        final, trial = (TokenClassifier(PipelineModel(own + calibration)) for own in (margins, trial_margins))
-        if learning is examples:
-            withheld = withheld.limit(0)
 
+    withheld = examples.where("false" if trial is final else "withheld")
     beside = bayes.predict(withheld).withColumnsRenamed({"predicted": "by_bayes", "confidence": "bayes_confidence"})
     quality = accuracy_report(trial.predict(beside), "confidence", "bayes_confidence", bayes_accuracy=F.col("by_bayes"))
     concurrently(store.spark, lambda: final.save(store, name), lambda: store.write(f"model_quality/{name}", quality))
     return final
 
 
-def _split(examples: DataFrame, n_labels: int) -> tuple[DataFrame, DataFrame]:
-    """The examples to learn from and to calibrate on. If either would lack a class, all examples serve for both."""
-    known = examples.where("NOT withheld")
-    if known.select("label", "calibrates").distinct().count() < 2 * n_labels:
-        return examples, examples
-    return known.where("NOT calibrates"), known.where("calibrates")
-
-
-def _fit_margins(examples: DataFrame, labels: list[str]) -> list[Transformer]:
-    """The steps from hashed tokens to the ``_margins`` of all classes."""
-    hashed, size = with_hashes(examples), examples.count()
+def _fit(examples: DataFrame, labels: list[str], split: bool) -> list[TokenClassifier]:
+    """The final classifier, and if the examples are ``split``, the trial one."""
+    hashed = with_hashes(examples)
     counter = token_counter(hashed, binary=False)
     weights = IDF(inputCol="_vector", outputCol="_weighted").fit(counter.transform(hashed))
     vectoriser = [counter, weights, Normalizer(inputCol="_weighted", outputCol="_features")]
-
-    def fit_class(number: int) -> Transformer:
-        regression = _regression(f"_{number}", "_features", regParam=PENALTY / size)
-        return regression.fit(vectors.withColumn("_class", (F.col("label") == labels[number]).cast("double")))
-
-    with cached(PipelineModel(vectoriser).transform(hashed).select("label", "weight", "_features")) as vectors:
-        regressions = concurrently(examples.sparkSession, *[partial(fit_class, n) for n in range(len(labels))])
-    margins = VectorAssembler(inputCols=[own.getRawPredictionCol() for own in regressions], outputCol="_margins")
-    return [*vectoriser, *regressions, margins]
-
-
-def _fit_calibration(scored: DataFrame, labels: list[str]) -> list[Transformer]:
-    """The steps from ``_margins`` to the probabilities and the ``predicted`` label."""
-    classes = scored.withColumn("_class", F.array_position(F.lit(labels), F.col("label")) - 1.0)
-    with cached(classes.select("_class", "weight", "_margins")) as examples:
-        regression = _regression("", "_margins", regParam=1 / examples.count(), family="multinomial").fit(examples)
-    return [regression, IndexToString(inputCol="_predicted", outputCol="predicted", labels=labels)]
-
-
-def _regression(suffix: str, features: str, **settings: object) -> LogisticRegression:
-    outputs = {"rawPredictionCol": "_evidence", "probabilityCol": "_probabilities", "predictionCol": "_predicted"}
-    named = {setting: column + suffix for setting, column in outputs.items()}
-    return LogisticRegression(featuresCol=features, labelCol="_class", weightCol="weight", **named, **settings)
+    number = (F.array_position(F.lit(labels), F.col("label")) - 1.0).alias("_class")
+    vectors = PipelineModel(vectoriser).transform(hashed)
+    vectors = stage(vectors.select(number, "weight", "withheld", "calibrates", "_features"))
+
+    lessons = [vectors, vectors.where("NOT withheld AND NOT calibrates")] if split else [vectors]
+    fits = concurrently(examples.sparkSession, *[partial(_fit_each_class, own, len(labels)) for own in lessons])
+    unseen = PipelineModel(fits[-1]).transform(vectors.where("calibrates") if split else vectors)
+    calibration = _regress(stage(unseen.select("_class", "weight", "_opinions")), "_opinions", "")
+    names = IndexToString(inputCol="_predicted", outputCol="predicted", labels=labels)
+    return [TokenClassifier(PipelineModel([*vectoriser, *own, calibration, names])) for own in fits]
+
+
+def _fit_each_class(vectors: DataFrame, classes: int) -> list[Transformer]:
+    """The steps from ``_features`` to the ``_opinions`` of all classes' regressions."""
+
+    def fit(number: int) -> Transformer:
+        return _regress(vectors.withColumn("_class", F.expr(f"double(_class = {number})")), "_features", f"_{number}")
+
+    regressions = concurrently(vectors.sparkSession, *[partial(fit, number) for number in range(classes)])
+    opinions = VectorAssembler(inputCols=[own.getProbabilityCol() for own in regressions], outputCol="_opinions")
+    return [*regressions, opinions]
+
+
+def _regress(examples: DataFrame, features: str, suffix: str) -> Transformer:
+    return LogisticRegression(
+        featuresCol=features,
+        labelCol="_class",
+        weightCol="weight",
+        rawPredictionCol=f"_evidence{suffix}",
+        probabilityCol=f"_probabilities{suffix}",
+        predictionCol=f"_predicted{suffix}",
+        regParam=PENALTY / examples.count(),
+        standardization=False,
+        maxIter=MAX_PASSES,
+        tol=1e-4,
+    ).fit(examples)
