@@ -55,6 +55,9 @@ _LAST_SUFFIXES = {"": "al ance ence er ic able ible ant ement ment ent ism ate i
 # The endings that count only after certain letters.
 _ONLY_AFTER = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
 
+# Every ending of every step ends in one of these, so about half of all words can skip the steps.
+_MAY_CHANGE = r"(?:[seiy']|ed|ng|[aul]l|[eo]r|on|sm|ic|nt)\z|^'"
+
 _SYLLABLE = "[^aeiouy]*+[aeiouy]++[^aeiouy]"
 _BEFORE_R1 = f"^(?>gener|commun|arsen|{_SYLLABLE}|.*)"
 _BEFORE_R2 = f"{_BEFORE_R1}(?:{_SYLLABLE}|.*)"
@@ -71,7 +74,7 @@ def stem(word: ColumnOrName) -> Column:
 
     marked = F.regexp_replace(F.regexp_replace(word, "^'", ""), "(^|[aeiouy])y", "$1Y")
     return (
-        F.when((F.length(word) < 3) | word.isin(_INVARIANT), word)
+        F.when((F.length(word) < 3) | ~word.rlike(_MAY_CHANGE) | word.isin(_INVARIANT), word)
         .when(word.isin(*_IRREGULAR), _as_map(_IRREGULAR)[word])
         .otherwise(F.replace(let(marked, by_rules), F.lit("Y"), F.lit("y")))
     )

@@ -1,4 +1,4 @@
-"""Sparse vectors as two plain columns: ascending ``indices`` and their ``values``."""
+"""Vectors as two plain columns: ascending ``indices`` and their ``values``. A column of dense ones has no indices."""
 
 from __future__ import annotations
 
@@ -31,8 +31,11 @@ def with_ml_vector(rows: DataFrame, size: int) -> DataFrame:
 def as_matrix(indices: pa.ListArray, values: pa.ListArray, size: int) -> np.ndarray:
     """One Arrow batch of vectors as a dense matrix, for use inside a task."""
     matrix = np.zeros((len(indices), size))
-    rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
-    matrix[rows, indices.flatten().to_numpy()] = values.flatten().to_numpy()
+    if indices.null_count:
+        matrix[:, : len(values[0])] = values.flatten().to_numpy().reshape(len(values), -1)
+    else:
+        rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
+        matrix[rows, indices.flatten().to_numpy()] = values.flatten().to_numpy()
     return matrix
 
 

@@ -94,7 +94,7 @@ def comment_words(store: Store, scope: Scope) -> DataFrame:
 
 
 def with_mean_vectors(comments: DataFrame, words: DataFrame, size: int) -> DataFrame:
-    """Replace ``words`` by a vector of length one in ``indices`` and ``values``; it is zero if there is no word.
+    """Replace ``words`` by a dense vector of length one in ``indices`` and ``values``, or by zero if there is none.
 
     An unknown word counts as a rare one. The vocabulary may be too large to broadcast, and a vector is far larger than
     its word, so each bundle of comments fetches the vector of each of its words once.
@@ -102,17 +102,16 @@ def with_mean_vectors(comments: DataFrame, words: DataFrame, size: int) -> DataF
 
     def average(bundle: pa.Table, fetched: pa.Table) -> pa.Table:
         values = _mean_directions(bundle["words"].combine_chunks(), fetched, size)
-        bounds = np.arange(len(bundle) + 1) * size
-        indices = pa.ListArray.from_arrays(bounds, np.tile(np.arange(size, dtype=np.int32), len(bundle)))
-        kept = bundle.drop_columns(["words", "bundle"]).append_column("indices", indices)
-        return kept.append_column("values", pa.ListArray.from_arrays(bounds, values.ravel()))
+        listed = pa.ListArray.from_arrays(np.arange(len(bundle) + 1) * size, values.astype(np.float32).ravel())
+        return bundle.drop_columns(["words", "bundle"]).append_column("values", listed)
 
     n_bundles = 1 + comments.agg(F.zeroifnull(F.sum(F.size("words") + 32))).first()[0] // BUNDLE_WORDS
     bundled = comments.withColumn("bundle", F.pmod(F.xxhash64("msg_id"), F.lit(n_bundles)))
     wanted = bundled.select(F.col("bundle").alias("asking"), F.explode(F.array_append("words", RARE)).alias("word"))
     fetched = lookup(wanted.distinct(), words.select("word", "vector"), "word", "inner")
-    schema = f"{comments.drop('words').schema.toDDL()}, indices array<int>, values array<double>"
-    return bundled.groupBy("bundle").cogroup(fetched.groupBy("asking")).applyInArrow(average, schema)
+    bundles = bundled.groupBy("bundle").cogroup(fetched.groupBy("asking"))
+    averaged = bundles.applyInArrow(average, f"{comments.drop('words').schema.toDDL()}, values array<float>")
+    return averaged.withColumn("indices", F.lit(None).cast("array<int>"))
 
 
 def _mean_directions(texts: pa.Array, known: pa.Table, size: int) -> np.ndarray:
