@@ -355,6 +355,11 @@ _STREAM_RESULTS = {
         key=("cntrb_id", "fetch_day"),
         partitioned_by=_month("fetch_day"),
     ),
+    "feed_days_by_month": Table(
+        "cntrb_id string, fetch_day timestamp_ntz, newest timestamp_ntz",
+        key=("cntrb_id", "fetch_day"),
+        partitioned_by=_month("fetch_day"),
+    ),
     "arrived_events": _FETCHED_EVENT,
     "late_events": _FETCHED_EVENT,
     "event_arrivals": Table(
@@ -363,6 +368,11 @@ _STREAM_RESULTS = {
         key=("repo_id", "data_collection_date"),
         partitioned_by=_month("data_collection_date"),
     ),
+    "event_arrivals_by_month": Table(
+        "repo_id bigint, data_collection_date timestamp_ntz, newest timestamp_ntz",
+        key=("repo_id", "data_collection_date"),
+        partitioned_by=_month("data_collection_date"),
+    ),
 }
 
 TABLES: dict[str, Table] = (

@@ -2,7 +2,7 @@
 
 "Earlier" goes by the recorded time of the fetch and not by arrival. A fetch that arrives late can thus change
 the verdict on rows seen before it, so a batch also goes over the stored rows of any later fetches of its keys.
-While fetches arrive in order there are none, and of the months before the batch only one row per fetch is read.
+While fetches arrive in order there are none, and each month before the batch is read as one row per key.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from forgepulse.operators.upsert import latest_values
 from forgepulse.session import concurrently, stage
 from forgepulse.settings import OVERLAP_DAYS
 from forgepulse.sources.pages import PAGE_ORDER, accepted
-from forgepulse.sources.store import Source, open_store
-from forgepulse.streaming.batches import drain
+from forgepulse.sources.schemas import TABLES
+from forgepulse.sources.store import Source, Store, open_store
+from forgepulse.streaming.batches import drain, fold_into
 
 
 def stream_contributor_feed(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
@@ -44,7 +45,7 @@ def stream_contributor_feed(spark: SparkSession, source: Source, files_per_batch
     def read_feeds(batch: DataFrame, label: str) -> None:
         store.replace_keys("feed_items", batch, label)
         history = store.read_near("feed_items", batch, onward=True)
-        marked = _with_high_marks(batch, history, store.read("feed_days"), "cntrb_id", "fetch_day")
+        marked = _with_high_marks(batch, history, _fetches(store, "feed_days", batch, label), "cntrb_id", "fetch_day")
         days = marked.groupBy("cntrb_id", "fetch_day").agg(
             F.max("created_at").alias("newest"),
             F.expr(f"count_if({is_taken}) AS taken"),
@@ -74,7 +75,8 @@ def stream_late_events(spark: SparkSession, source: Source, files_per_batch: int
     def sort_out(batch: DataFrame, label: str) -> None:
         # A batch that is tried again may be stored in part already, so its own events are taken out first.
         stored = lacking_key(store.read_near("arrived_events", batch, onward=True), batch, "event_id")
-        events = _with_high_marks(batch, union_all([batch, stored]), store.read("event_arrivals"), *fetch)
+        fetches = _fetches(store, "event_arrivals", batch, label)
+        events = _with_high_marks(batch, union_all([batch, stored]), fetches, *fetch)
         is_late = f"(created_at < high_mark - INTERVAL {OVERLAP_DAYS} DAYS) IS TRUE"
         arrivals = events.groupBy(*fetch, "high_mark").agg(
             F.max("created_at").alias("newest"),
@@ -92,6 +94,18 @@ def stream_late_events(spark: SparkSession, source: Source, files_per_batch: int
     return store.read("event_arrivals").drop("newest")
 
 
+def _fetches(store: Store, table: str, batch: DataFrame, label: str) -> DataFrame:
+    """The ``newest`` time of each key's stored fetches, where those of a month before the batch count as one.
+
+    The batch is first added to the table of such months.
+    """
+    (key, fetch), monthly = TABLES[table].key, f"{table}_by_month"
+    share = batch.selectExpr(key, f"CAST(trunc(date({fetch}), 'month') AS timestamp_ntz) {fetch}", "created_at newest")
+    fold_into(store, monthly, share, lambda rows: rows.groupBy(key, fetch).agg(F.max("newest").alias("newest")), label)
+    earlier = store.read(monthly).where(F.col(fetch) < share.agg(F.min(fetch)).scalar())
+    return earlier.union(store.read_near(table, batch, onward=True).select(*earlier.columns))
+
+
 def _with_high_marks(batch: DataFrame, history: DataFrame, fetches: DataFrame, key: str, fetch: str) -> DataFrame:
     """Stage the rows whose verdict a batch can change, each with the ``high_mark`` of its key's earlier fetches.
 

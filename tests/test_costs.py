@@ -1,6 +1,7 @@
 """A small request, or a small batch, does little work."""
 
 import re
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,15 +42,15 @@ def test_a_core_run_parses_each_kind_of_page_once(spark, tiny, written_plans):
 
 
 class CountingStore(Store):
-    """Notes every file of stored events that a job is given to read. The totals per fetch are its result."""
+    """Notes, by table, every file that a job is given to read."""
 
     def __init__(self, *arguments):
         super().__init__(*arguments)
-        self.files = set()
+        self.files = defaultdict(set)
 
     def _scan(self, name, folders):
         scan = super()._scan(name, folders)
-        self.files.update(scan.inputFiles() if name != "event_arrivals" else [])
+        self.files[name].update(scan.inputFiles())
         return scan
 
 
@@ -65,4 +66,5 @@ def test_a_batch_over_two_thousand_repositories_reads_a_small_part_of_a_long_his
         land_events(first, count, months)
         counts = available_jobs()["stream_late_events"](spark, store)
     assert counts.selectExpr("sum(on_time)").first()[0] == 242_000
-    assert sum(pq.read_metadata(file.removeprefix("file://")).num_rows for file in store.files) == 8000
+    stored_events = store.files["arrived_events"] | store.files["late_events"]
+    assert sum(pq.read_metadata(file.removeprefix("file://")).num_rows for file in stored_events) == 8000

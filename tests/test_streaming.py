@@ -132,6 +132,8 @@ def test_late_events_are_set_aside_and_backfilled(spark, store_of):
     stream_late_events(spark, store)
     assert rows(store.read("late_events"), "event_id") == [(1,), (3,)]
     assert rows(store.read("arrived_events"), "event_id") == [(1,), (2,), (3,), (4,)]
+    land(store.source.path, "thread_events", [{**event(5, "17", "01"), "data_collection_date": at("2024-03-01")}])
+    assert rows(stream_late_events(spark, store))[-1] == (1, at("2024-03-01"), at("2024-01-20"), 0, 1)
 
 
 def test_feed_events_are_taken_once_and_old_ones_passed_over(spark, store_of):
