@@ -7,7 +7,7 @@ Sums of doubles depend on their order, and an optimiser blows such differences u
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,15 @@ _REMEMBERED_STEPS = 8
 
 
 def on_grid(values: np.ndarray) -> np.ndarray:
-    """The values rounded to multiples of 2^-20, whose sums are exact up to 2^33."""
+    """The values rounded to multiples of 2^-20, whose plain sums are exact up to 2^33."""
     return np.rint(np.asarray(values, np.float64) * 2**20) / 2**20
 
 
+def sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The sums of the rows of ``values`` in each of so many numbered groups."""
+    return np.stack([np.bincount(groups, column, count) for column in values.T], axis=1)
+
+
 def as_stripes(values: np.ndarray) -> pa.RecordBatch:
     """An array as rows of ``stripe`` and ``sums``, without those that are all zero."""
     parts = {start: values.ravel()[start : start + STRIPE] for start in range(0, values.size, STRIPE)}
@@ -39,16 +44,20 @@ def as_stripes(values: np.ndarray) -> pa.RecordBatch:
 
 
 def add_stripes(stripes: DataFrame, size: int) -> np.ndarray:
-    """The sum of the flat arrays of that size which tasks have returned :func:`as_stripes`."""
+    """The sum of the flat arrays of that size which tasks have put :func:`on_grid` and returned :func:`as_stripes`.
+
+    MLlib adds by way of a running mean, whose last bits depend on the order. Rounding to the grid again removes that
+    error as long as it is under half a step, which for sums of up to some millions it is by far.
+    """
     added = stripes.groupBy("stripe").agg(vector_to_array(Summarizer.sum(array_to_vector("sums")))).toArrow()
     total = np.zeros(size)
     for start, sums in zip(added[0].to_pylist(), added[1]):
         total[start : start + STRIPE] = sums.values.to_numpy()
-    return total
+    return on_grid(total)
 
 
 def summed(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """The sum of the flat arrays of that size which ``term`` gives for the batches of some rows."""
+    """The sum of the flat arrays of that size, all :func:`on_grid`, which ``term`` gives for the batches of rows."""
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_stripes(sum(map(term, batches), np.zeros(size)))
@@ -64,22 +73,48 @@ def minimise(
     ``curvature`` is a guess at the second derivatives, which saves most passes where they differ widely. The search
     ends after so many ``passes``, or once a step gains less than the share ``tolerance`` of the value.
     """
-    point, history, length = np.zeros_like(curvature), deque(maxlen=_REMEMBERED_STEPS), 1.0
-    value, gradient = objective(point)
-    for _ in range(passes - 1):
-        step = -length * _newton_step(gradient, curvature, history)
-        if not step.any():
-            break
-        new_value, new_gradient = objective(point + step)
-        if new_value > value + 1e-4 * (gradient @ step):
-            length /= 4
-            continue
-        if step @ (new_gradient - gradient) > 0:
-            history.append((step, new_gradient - gradient))
-        gain, point, value, gradient, length = value - new_value, point + step, new_value, new_gradient, 1.0
-        if gain <= tolerance * abs(value):
+    return minimise_each(lambda points: [objective(points[0])], curvature[None], passes, tolerance)[0]
+
+
+def minimise_each(
+    objectives: Callable[[np.ndarray], Iterable[tuple[float, np.ndarray]]],
+    curvatures: np.ndarray,
+    passes: int,
+    tolerance: float,
+) -> np.ndarray:
+    """The same for several functions, one per row, which ``objectives`` evaluates together in a single pass.
+
+    The searches share nothing else, so each ends where it would alone.
+    """
+    searches = [_Search(curvature, tolerance) for curvature in curvatures]
+    for _ in range(passes):
+        if all(search.has_ended for search in searches):
             break
-    return point
+        found = objectives(np.stack([search.point + search.step for search in searches]))
+        for search, (value, gradient) in zip(searches, found):
+            if not search.has_ended:
+                search.advance(value, gradient)
+    return np.stack([search.point for search in searches])
+
+
+class _Search:
+    """The best ``point`` so far, and the ``step`` from it that is to be tried next."""
+
+    def __init__(self, curvature: np.ndarray, tolerance: float) -> None:
+        self.curvature, self.tolerance = curvature, tolerance
+        self.point = self.step = self.gradient = np.zeros_like(curvature)
+        self.value, self.history, self.has_ended = np.inf, deque(maxlen=_REMEMBERED_STEPS), False
+
+    def advance(self, value: float, gradient: np.ndarray) -> None:
+        """Take the step that led to this value and gradient, or shorten it if it gained too little."""
+        if value > self.value + 1e-4 * (self.gradient @ self.step):
+            self.step = self.step / 4
+            return
+        if self.step @ (gradient - self.gradient) > 0:
+            self.history.append((self.step, gradient - self.gradient))
+        gain, self.point, self.value, self.gradient = self.value - value, self.point + self.step, value, gradient
+        self.step = -_newton_step(gradient, self.curvature, self.history)
+        self.has_ended = gain <= self.tolerance * abs(value) or not self.step.any()
 
 
 def _newton_step(gradient: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:

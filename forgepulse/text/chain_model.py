@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.best_paths import with_best_states
-from forgepulse.operators.descent import minimise, on_grid, summed
+from forgepulse.operators.descent import minimise, on_grid, sum_by, summed
 from forgepulse.session import cached, send_with_tasks, stage
 from forgepulse.text.classifier import MIN_EXAMPLES_PER_TOKEN, TOKEN_HASHES
 
@@ -44,7 +44,7 @@ class ChainModel:
     def scores(self, hashes: pa.Array) -> np.ndarray:
         """The score of each label for each list of token hashes."""
         rows, features = self._features(hashes)
-        return _sum_by(rows, self.weights[features], len(hashes))
+        return sum_by(rows, self.weights[features], len(hashes))
 
     def loss_and_gradient(self, runs: pa.Array) -> np.ndarray:
         """Minus the log-likelihood of some runs, followed by its gradient for the weights and the transitions."""
@@ -60,7 +60,7 @@ class ChainModel:
         of_labels[everyone, truth] -= 1
         of_pairs -= np.bincount(previous * size + truth, follows, size * size).reshape(size, size)
         rows, features = self._features(steps.field("hashes"))
-        return np.r_[loss, _sum_by(features, on_grid(of_labels)[rows], len(self.hashes)).ravel(), of_pairs.ravel()]
+        return np.r_[loss, sum_by(features, on_grid(of_labels)[rows], len(self.hashes)).ravel(), of_pairs.ravel()]
 
     def _features(self, hashes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The row of each token that the model knows, and its place among the model's hashes."""
@@ -127,10 +127,6 @@ def _hashes() -> Column:
     return F.expr(f"array_union(array({_ALWAYS}), transform(tokens, token -> pmod(hash(token), {TOKEN_HASHES})))")
 
 
-def _sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    return np.stack([np.bincount(groups, column, count) for column in values.T], axis=1)
-
-
 def _forward_backward(
     scores: np.ndarray, transitions: np.ndarray, follows: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
