@@ -1,97 +1,239 @@
 """A classifier of several classes made of one logistic regression per class, on TF-IDF vectors of tokens.
 
 Each regression learns to tell its class from all others, so their opinions neither add up to one nor share a scale.
-A last, small regression turns them into probabilities. It learns from examples that the others have not seen, on which
-they are as sure of themselves as on new texts.
+A last, small softmax regression turns them into probabilities. It learns from examples that the others have not seen,
+on which they are as sure of themselves as on new texts.
+
+The classes' regressions, the trial's included, all learn in the same passes over the examples.
+Every sum is exact, so the same examples give the same model however they are partitioned.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, IndexToString, Normalizer, VectorAssembler
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.session import concurrently, stage
+from forgepulse.functions.columns import once
+from forgepulse.operators.descent import minimise_each, on_grid, sum_by, summed
+from forgepulse.session import cached, concurrently, send_with_tasks, stage
+from forgepulse.sources.arrays import load_arrays, save_arrays
 from forgepulse.sources.store import Store
-from forgepulse.text.classifier import TokenClassifier, accuracy_report, token_counter, with_hashes
+from forgepulse.text.classifier import MIN_EXAMPLES_PER_TOKEN, TOKEN_HASHES, TokenClassifier, accuracy_report
+
+send_with_tasks(__name__)
 
-# The strength of the Gaussian prior on the coefficients, in examples, and the most passes that a regression takes.
+# The strength of the Gaussian prior, in examples, on the tokens' coefficients and on those of the calibration.
 PENALTY = 1.0
+CALIBRATION_PENALTY = 0.5
+
+# A regression ends after so many passes, or once one lowers its loss by less than this share.
 MAX_PASSES = 50
+TOLERANCE = 1e-3
+
+
+@dataclass(frozen=True)
+class OneVsRest:
+    """The ascending ``labels`` and token ``hashes``, and the hashes' inverse document frequencies as ``rarities``.
+
+    ``weights`` has a column per label, a row per hash, and a last row of intercepts. So has ``calibration``, with
+    a row per label's opinion in place of the hashes.
+    """
+
+    labels: np.ndarray
+    hashes: np.ndarray
+    rarities: np.ndarray
+    weights: np.ndarray
+    calibration: np.ndarray
 
+    def probabilities(self, hashes: pa.Array) -> np.ndarray:
+        """The probability of each label for each list of token hashes."""
+        return _softmax(_opinions(_vectors(hashes, self.hashes, self.rarities), self.weights), self.calibration)
 
-def train_one_vs_rest(store: Store, name: str, examples: DataFrame) -> TokenClassifier:
-    """Learn from all rows of ``tokens``, ``label`` and ``weight``, save the model, and report on a trial fit.
 
-    The trial learns from the labels of the examples that neither are ``withheld`` nor ``calibrate``. Its calibration
-    serves the final model too. ``model_quality/<name>`` gets its accuracy and mean confidence on the withheld examples,
-    beside those of Naive Bayes. If the examples are too few to spare any, all serve for everything and none counts as
-    withheld. With fewer than two classes there is nothing to tell apart, and Naive Bayes is the model.
+def train_one_vs_rest(store: Store, name: str, examples: DataFrame) -> OneVsRest | None:
+    """Learn from all rows of ``tokens``, ``label`` and a whole ``weight``, save the model, and report on a trial fit.
+
+    ``model_quality/<name>`` gets the trial's accuracy and mean confidence on the ``withheld`` examples, beside those
+    of Naive Bayes. None counts as withheld if there is no trial. Without examples there is no model either.
     """
     examples = stage(examples)
-    parts = examples.select("label", "withheld", "calibrates").distinct().collect()
-    labels = sorted({part.label for part in parts})
-    if len(labels) < 2:
-        final = trial = bayes = TokenClassifier.fit(examples)
-    elif sum(not part.withheld for part in parts) < 2 * len(labels):
-        final = trial = bayes = _fit(examples, labels, split=False)[0]
-    else:
-        (final, trial), bayes = concurrently(
-            store.spark,
-            lambda: _fit(examples, labels, split=True),
-            lambda: TokenClassifier.fit(examples.where("NOT withheld")),
-        )
-
-    withheld = examples.where("false" if trial is final else "withheld")
-    beside = bayes.predict(withheld).withColumnsRenamed({"predicted": "by_bayes", "confidence": "bayes_confidence"})
-    quality = accuracy_report(trial.predict(beside), "confidence", "bayes_confidence", bayes_accuracy=F.col("by_bayes"))
-    concurrently(store.spark, lambda: final.save(store, name), lambda: store.write(f"model_quality/{name}", quality))
+    (final, trial), bayes = concurrently(
+        store.spark, lambda: fit_one_vs_rest(examples), lambda: TokenClassifier.fit(examples.where("NOT withheld"))
+    )
+    with store.publishing(f"models/{name}") as folder:
+        save_arrays(folder, **(vars(final) if final else {}))
+    beside = bayes.predict(examples.where("withheld" if trial else "false"))
+    beside = beside.withColumnsRenamed({"predicted": "by_bayes", "confidence": "bayes_confidence"})
+    guesses = with_predictions(beside, trial)
+    quality = accuracy_report(guesses, "confidence", "bayes_confidence", bayes_accuracy=F.col("by_bayes"))
+    store.write(f"model_quality/{name}", quality)
     return final
 
 
-def _fit(examples: DataFrame, labels: list[str], split: bool) -> list[TokenClassifier]:
-    """The final classifier, and if the examples are ``split``, the trial one."""
-    hashed = with_hashes(examples)
-    counter = token_counter(hashed, binary=False)
-    weights = IDF(inputCol="_vector", outputCol="_weighted").fit(counter.transform(hashed))
-    vectoriser = [counter, weights, Normalizer(inputCol="_weighted", outputCol="_features")]
-    number = (F.array_position(F.lit(labels), F.col("label")) - 1.0).alias("_class")
-    vectors = PipelineModel(vectoriser).transform(hashed)
-    vectors = stage(vectors.select(number, "weight", "withheld", "calibrates", "_features"))
-
-    lessons = [vectors, vectors.where("NOT withheld AND NOT calibrates")] if split else [vectors]
-    fits = concurrently(examples.sparkSession, *[partial(_fit_each_class, own, len(labels)) for own in lessons])
-    unseen = PipelineModel(fits[-1]).transform(vectors.where("calibrates") if split else vectors)
-    calibration = _regress(stage(unseen.select("_class", "weight", "_opinions")), "_opinions", "")
-    names = IndexToString(inputCol="_predicted", outputCol="predicted", labels=labels)
-    return [TokenClassifier(PipelineModel([*vectoriser, *own, calibration, names])) for own in fits]
-
-
-def _fit_each_class(vectors: DataFrame, classes: int) -> list[Transformer]:
-    """The steps from ``_features`` to the ``_opinions`` of all classes' regressions."""
-
-    def fit(number: int) -> Transformer:
-        return _regress(vectors.withColumn("_class", F.expr(f"double(_class = {number})")), "_features", f"_{number}")
-
-    regressions = concurrently(vectors.sparkSession, *[partial(fit, number) for number in range(classes)])
-    opinions = VectorAssembler(inputCols=[own.getProbabilityCol() for own in regressions], outputCol="_opinions")
-    return [*regressions, opinions]
-
-
-def _regress(examples: DataFrame, features: str, suffix: str) -> Transformer:
-    return LogisticRegression(
-        featuresCol=features,
-        labelCol="_class",
-        weightCol="weight",
-        rawPredictionCol=f"_evidence{suffix}",
-        probabilityCol=f"_probabilities{suffix}",
-        predictionCol=f"_predicted{suffix}",
-        regParam=PENALTY / examples.count(),
-        standardization=False,
-        maxIter=MAX_PASSES,
-        tol=1e-4,
-    ).fit(examples)
+def saved_one_vs_rest(store: Store, name: str) -> OneVsRest | None:
+    """The model last saved under a name; None if there is none, or if it had no examples to learn from."""
+    arrays = load_arrays(store.published(f"models/{name}")) if store.has_written(f"models/{name}") else None
+    return OneVsRest(**arrays) if arrays else None
+
+
+def fit_one_vs_rest(examples: DataFrame, tolerance: float = TOLERANCE) -> tuple[OneVsRest | None, OneVsRest | None]:
+    """The final model and the trial one. The examples are read several times, so stage costly ones.
+
+    The trial learns from the labels of the examples that are marked neither ``withheld`` nor ``calibrates``.
+    Its calibration serves the final model too. If some class has too few examples to spare any, there is no trial,
+    and the final model is calibrated on its own examples.
+    """
+    role = F.expr("CASE WHEN withheld THEN 'tests' WHEN calibrates THEN 'calibrates' ELSE 'teaches' END")
+    examples = examples.select("label", "weight", role.alias("role"), _hashes().alias("hashes"))
+    parts = examples.groupBy("label", "role").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    held = examples.select(F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("hash").count()
+    held = held.where(F.col("count") >= MIN_EXAMPLES_PER_TOKEN)
+    parts, held = concurrently(examples.sparkSession, parts.collect, lambda: held.toArrow().sort_by("hash"))
+    if not parts:
+        return None, None
+    labels = sorted({part.label for part in parts})
+    has_trial = len(labels) > 1 and sum(part.role != "tests" for part in parts) == 2 * len(labels)
+    hashes, holders, total = held["hash"].to_numpy(), held["count"].to_numpy(), sum(part.n for part in parts)
+    rarities = np.log((total + 1) / (holders + 1))
+    vocabulary = examples.sparkSession.sparkContext.broadcast((hashes, rarities))
+
+    @F.arrow_udf("array<struct<place: int, value: double>>")
+    def vector(own: pa.Array) -> pa.Array:
+        return _vectors(own, *vocabulary.value)
+
+    lessons = examples.select(
+        "role",
+        (F.array_position(F.lit(labels), F.col("label")) - 1).alias("class"),
+        (F.col("weight") * (total / sum(part.weight for part in parts))).alias("weight"),
+        vector("hashes").alias("vector"),
+    )
+    # The squares of a vector's values add up to 1, so this is about the sum of each token's squares.
+    squares = holders * rarities**2
+    curvature = np.r_[squares * total / max(squares.sum(), 1) / 4 + PENALTY, total / 4]
+    with cached(lessons):
+        fits = _regress(lessons, len(labels), has_trial, curvature, tolerance)
+        calibration = _calibrate(lessons.where("role = 'calibrates'") if has_trial else lessons, fits[-1], tolerance)
+    models = [OneVsRest(np.array(labels, str), hashes, rarities, weights, calibration) for weights in fits]
+    return models[0], models[1] if has_trial else None
+
+
+def with_predictions(rows: DataFrame, model: OneVsRest | None) -> DataFrame:
+    """Add the likeliest label of the ``tokens`` as ``predicted``, and its probability as ``confidence``.
+
+    Of equally likely labels the first wins. Without a model, the label is null and the confidence 1.
+    """
+    if not model:
+        return TokenClassifier(None).predict(rows)
+    shared = rows.sparkSession.sparkContext.broadcast(vars(model))
+
+    @F.arrow_udf("struct<predicted: string, confidence: double>")
+    def guess(hashes: pa.Array) -> pa.Array:
+        own = OneVsRest(**shared.value)
+        probabilities = own.probabilities(hashes)
+        likeliest = pa.array(own.labels[probabilities.argmax(axis=1)], pa.string())
+        return pa.record_batch({"predicted": likeliest, "confidence": probabilities.max(axis=1)}).to_struct_array()
+
+    return rows.withColumn("_guess", once(guess(_hashes()))).select(*rows.columns, "_guess.*")
+
+
+def _regress(
+    lessons: DataFrame, classes: int, has_trial: bool, curvature: np.ndarray, tolerance: float
+) -> list[np.ndarray]:
+    """The weights of the final regressions and of any trial ones, all of which are columns of one matrix meanwhile."""
+    fits, size = 1 + has_trial, len(curvature)
+    own_class, is_final = np.tile(np.arange(classes), fits), np.arange(fits * classes) < classes
+    prior = np.r_[np.full(size - 1, PENALTY), 0]
+
+    def losses_and_gradients(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+        teaches = batch["role"].to_numpy(zero_copy_only=False) == "teaches"
+        counted = batch["weight"].to_numpy()[:, None] * (teaches[:, None] | is_final)
+        is_member, margins = batch["class"].to_numpy()[:, None] == own_class, _margins(batch["vector"], weights)
+        losses = on_grid(counted * (np.logaddexp(0, margins) - is_member * margins)).sum(axis=0)
+        errors, (rows, places, values) = counted * (_sigmoid(margins) - is_member), _entries(batch["vector"])
+        return np.vstack([losses, sum_by(places, on_grid(errors[rows] * values), size)]).ravel()
+
+    def objectives(points: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+        shared = lessons.sparkSession.sparkContext.broadcast(points.T)
+        totals = summed(lessons, lambda batch: losses_and_gradients(batch, shared.value), points.size + len(points))
+        shared.unpersist()
+        for point, total in zip(points, totals.reshape(-1, len(points)).T):
+            yield total[0] + prior @ point**2 / 2, total[1:] + prior * point
+
+    found = minimise_each(objectives, np.tile(curvature, (fits * classes, 1)), MAX_PASSES, tolerance)
+    return np.hsplit(found.T, fits)
+
+
+def _calibrate(lessons: DataFrame, weights: np.ndarray, tolerance: float) -> np.ndarray:
+    """The softmax regression on the opinions. It is small enough for Newton's method, which needs few passes."""
+    shared, classes = lessons.sparkSession.sparkContext.broadcast(weights), np.eye(weights.shape[1])
+    point = np.zeros((len(classes) + 1, len(classes)))
+
+    def derivatives(batch: pa.RecordBatch) -> np.ndarray:
+        """For each opinion's row of coefficients: their first derivatives, then their second ones by all others."""
+        opinions, counted = _opinions(batch["vector"], shared.value), batch["weight"].to_numpy()[:, None]
+        guesses = _softmax(opinions, point)
+        errors = guesses - classes[batch["class"].to_numpy()]
+        spreads = guesses[:, :, None] * (classes - guesses[:, None])
+        bends = (spreads[:, :, None] * opinions[:, None, :, None]).reshape(len(batch), -1)
+        terms = np.hstack([errors, bends]) * counted
+        return np.concatenate([on_grid(terms * opinion[:, None]).sum(axis=0) for opinion in opinions.T])
+
+    gained = 0.0
+    for _ in range(MAX_PASSES):
+        totals = summed(lessons, derivatives, point.size * (1 + point.size)).reshape(len(point), -1)
+        gradient = (totals[:, : len(classes)] + CALIBRATION_PENALTY * point).ravel()
+        curvature = totals[:, len(classes) :].reshape(point.size, -1) + CALIBRATION_PENALTY * np.eye(point.size)
+        step = np.linalg.solve(curvature, gradient)
+        point, gained = point - step.reshape(point.shape), gained + gradient @ step
+        if gradient @ step <= tolerance * gained:
+            break
+    return point
+
+
+def _hashes() -> Column:
+    return F.expr(f"transform(tokens, token -> pmod(hash(token), {TOKEN_HASHES}))")
+
+
+def _vectors(hashes: pa.Array, known: np.ndarray, rarities: np.ndarray) -> pa.Array:
+    """Each list's TF-IDF vector of length 1 over the known hashes, and after those a 1 for the intercept."""
+    held, rows = hashes.flatten().to_numpy(), hashes.value_parent_indices().to_numpy()
+    is_known, width = np.isin(held, known), len(known) + 1
+    cells = rows[is_known] * width + np.searchsorted(known, held[is_known])
+    cells, counts = np.unique(np.r_[cells, np.arange(len(hashes)) * width + len(known)], return_counts=True)
+    rows, places = np.divmod(cells, width)
+    values = counts * np.r_[rarities, 0][places]
+    lengths = np.sqrt(np.bincount(rows, values**2, len(hashes)))
+    values = np.where(places == len(known), 1, values / np.where(lengths > 0, lengths, 1)[rows])
+    entries = pa.record_batch({"place": places.astype(np.int32), "value": values}).to_struct_array()
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(hashes) + 1)), entries)
+
+
+def _entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and place of every entry, and the values as a column."""
+    entries, rows = vectors.flatten(), vectors.value_parent_indices().to_numpy()
+    return rows, entries.field("place").to_numpy(), entries.field("value").to_numpy()[:, None]
+
+
+def _margins(vectors: pa.Array, weights: np.ndarray) -> np.ndarray:
+    rows, places, values = _entries(vectors)
+    return sum_by(rows, weights[places] * values, len(vectors))
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
+
+
+def _opinions(vectors: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """By how much each class's regression thinks it likelier than a random class, and a 1 for the intercept."""
+    return np.c_[_sigmoid(_margins(vectors, weights)) - 1 / weights.shape[1], np.ones(len(vectors))]
+
+
+def _softmax(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    # Unlike a matrix product, this rounds a row in the same way wherever it stands in its batch.
+    scores = (inputs[:, :, None] * weights).sum(axis=1)
+    return np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))

@@ -9,10 +9,10 @@ from forgepulse.functions.columns import once, sums
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import spread
 from forgepulse.sources.store import Source, Store, open_store
-from forgepulse.text.classifier import TokenClassifier, is_validating, is_withheld
+from forgepulse.text.classifier import is_validating, is_withheld
 from forgepulse.text.cleaning import Rewrite, rewritten
 from forgepulse.text.emoticons import with_meanings
-from forgepulse.text.one_vs_rest import train_one_vs_rest
+from forgepulse.text.one_vs_rest import OneVsRest, saved_one_vs_rest, train_one_vs_rest, with_predictions
 
 MODEL = "sentiment"
 PERIOD_DAYS = 15
@@ -59,10 +59,11 @@ def sentiment_trend(spark: SparkSession, source: Source, scope: Scope = EVERYTHI
     )
 
 
-def train_sentiment(store: Store) -> TokenClassifier:
-    """Fit, test and save the sentiment model."""
+def train_sentiment(store: Store) -> OneVsRest | None:
+    """Fit, test and save the sentiment model; None if no message is labelled."""
     weights = " ".join(f"WHEN {label} THEN {weight}" for label, weight in CLASS_WEIGHTS.items())
-    examples = with_mood_tokens(_labelled(store.read("messages")), store.read("emoticons")).select(
+    labelled = spread(_labelled(store.read("messages")).select("msg_id", "msg_text", "sentiment_label"))
+    examples = with_mood_tokens(labelled, store.read("emoticons")).select(
         "tokens",
         F.expr("string(sentiment_label) AS label"),
         F.expr(f"CASE sentiment_label {weights} END AS weight"),
@@ -72,17 +73,15 @@ def train_sentiment(store: Store) -> TokenClassifier:
     return train_one_vs_rest(store, MODEL, examples)
 
 
-def saved_or_trained_sentiment(store: Store) -> TokenClassifier:
+def saved_or_trained_sentiment(store: Store) -> OneVsRest | None:
     """The store's sentiment model, which is trained now if there is none or if it had no labels to learn from."""
-    saved = TokenClassifier.load(store, MODEL)
-    return saved if saved.model else train_sentiment(store)
+    return saved_one_vs_rest(store, MODEL) or train_sentiment(store)
 
 
-def with_sentiment(messages: DataFrame, classifier: TokenClassifier, emoticons: DataFrame | None = None) -> DataFrame:
+def with_sentiment(messages: DataFrame, model: OneVsRest | None, emoticons: DataFrame | None = None) -> DataFrame:
     """Add ``sentiment``, ``confidence`` and ``score``, which depend on ``msg_text`` alone."""
-    # Rounding hides the order in which MLlib added up its gradients.
     mood = "coalesce(int(predicted), 0) AS sentiment", "greatest(round(confidence, 6), 1 / 3) AS confidence"
-    scored = classifier.predict(with_mood_tokens(messages, emoticons)).selectExpr(*messages.columns, *mood)
+    scored = with_predictions(with_mood_tokens(messages, emoticons), model).selectExpr(*messages.columns, *mood)
     return scored.withColumn("score", F.col("sentiment") * F.col("confidence"))
 
 

@@ -13,6 +13,7 @@ from forgepulse import Store
 from forgepulse.text import clusters, discourse, emoticons, novelty, sentiment, topics
 from forgepulse.text.classifier import TokenClassifier
 from forgepulse.text.cleaning import discussion, normalize_messages
+from forgepulse.text.one_vs_rest import saved_one_vs_rest
 from forgepulse.text.parts_of_speech import TAGGER, part_of_speech_profile, train_tagger
 from forgepulse.text.terms import Corpus, repo_term_weights
 from tests.support import THREE_PARTITIONS, assert_same_rows, at, duck, land, rows, settings
@@ -115,7 +116,7 @@ def test_sentiment_beats_guessing_and_is_repeatable(spark, small):
     assert all(1 / 3 <= confidence <= 1 and score == label * confidence for *_, label, confidence, score in scores)
 
     messages = store.read("messages").select("msg_id", "repo_id", "msg_text")
-    assert rows(sentiment.with_sentiment(messages, TokenClassifier.load(store, "sentiment")).drop("msg_text")) == scores
+    assert rows(sentiment.with_sentiment(messages, saved_one_vs_rest(store, "sentiment")).drop("msg_text")) == scores
     with settings(spark, THREE_PARTITIONS):
         assert rows(sentiment.message_sentiment(spark, small)) == scores
 
@@ -133,7 +134,7 @@ def test_models_without_labels_with_later_ones_or_with_one(spark, store_of):
     assert rows(sentiment.message_sentiment(spark, unlabelled), "sentiment", "confidence") == [(0, 1.0)] * 2
     assert rows(discourse.discourse_acts(spark, unlabelled), "position", "discourse_act") == [(1, None), (2, None)]
     land(unlabelled.source.path, "messages", comments(["a"], 2, sentiment_label=1, discourse_label="question"))
-    assert sentiment.saved_or_trained_sentiment(unlabelled).model
+    assert sentiment.saved_or_trained_sentiment(unlabelled).labels.tolist() == ["1"]
     assert rows(discourse.discourse_acts(spark, unlabelled, retrain=False), "discourse_act") == [("question",)] * 3
     one_sided = store_of(messages=comments(["a"], sentiment_label=-1))
     assert rows(sentiment.message_sentiment(spark, one_sided), "score") == [(-1.0,)]
