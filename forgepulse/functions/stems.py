@@ -2,11 +2,13 @@
 
 Each step looks for the longest of its endings, and acts only if that one lies in the step's region. R1 begins after the
 first consonant that follows a vowel, and R2 after the next such. A y that acts as a consonant is written Y meanwhile.
+
+Patterns are the costly part, so each is tried only on the words whose last letters allow a match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column
@@ -56,7 +58,8 @@ _LAST_SUFFIXES = {"": "al ance ence er ic able ible ant ement ment ent ism ate i
 _ONLY_AFTER = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
 
 # Every ending of every step ends in one of these, so about half of all words can skip the steps.
-_MAY_CHANGE = r"(?:[seiy']|ed|ng|[aul]l|[eo]r|on|sm|ic|nt)\z|^'"
+_LAST_LETTERS = "s e i y '".split()
+_LAST_PAIRS = "ed ng al ul ll er or on sm ic nt".split()
 
 _SYLLABLE = "[^aeiouy]*+[aeiouy]++[^aeiouy]"
 _BEFORE_R1 = f"^(?>gener|commun|arsen|{_SYLLABLE}|.*)"
@@ -73,8 +76,10 @@ def stem(word: ColumnOrName) -> Column:
         return let(starts, lambda regions: let(let(marked, _singular), partial(_stripped, regions[0], regions[1])))
 
     marked = F.regexp_replace(F.regexp_replace(word, "^'", ""), "(^|[aeiouy])y", "$1Y")
+    marked = F.when(word.startswith("'") | word.contains("y"), marked).otherwise(word)
+    may_change = _ends_like(word, _LAST_LETTERS) | _ends_like(word, _LAST_PAIRS) | word.startswith("'")
     return (
-        F.when((F.length(word) < 3) | ~word.rlike(_MAY_CHANGE) | word.isin(_INVARIANT), word)
+        F.when((F.length(word) < 3) | ~may_change | word.isin(_INVARIANT), word)
         .when(word.isin(*_IRREGULAR), _as_map(_IRREGULAR)[word])
         .otherwise(F.replace(let(marked, by_rules), F.lit("Y"), F.lit("y")))
     )
@@ -83,7 +88,7 @@ def stem(word: ColumnOrName) -> Column:
 def _stripped(r1: Column, r2: Column, word: Column) -> Column:
     steps: list[Callable[[Column], Column]] = [
         partial(_without_verb_ending, r1),
-        lambda rest: F.regexp_replace(rest, r"(?<=.[^aeiouy])[yY]\z", "i"),
+        _with_final_i,
         partial(_replaced, _DOUBLE_SUFFIXES, r1),
         lambda rest: _replaced(_DERIVATIONS, F.when(rest.endswith("ative"), r2).otherwise(r1), rest),
         partial(_replaced, _LAST_SUFFIXES, r2),
@@ -99,11 +104,12 @@ def _singular(marked: Column) -> Column:
         return (
             F.when(word.endswith("sses"), _cut(word, 2))
             .when(word.endswith("ies") | word.endswith("ied"), _cut(word, F.when(F.length(word) > 4, 2).otherwise(1)))
-            .when(word.rlike(r"^[^aeiouy]*+[aeiouy].*[^su]s\z"), _cut(word, 1))
+            .when(word.endswith("s") & word.rlike(r"^[^aeiouy]*+[aeiouy].*[^su]s\z"), _cut(word, 1))
             .otherwise(word)
         )
 
-    return let(F.regexp_replace(marked, r"'(?:s'?)?\z", ""), without_plural)
+    owner = F.when(marked.contains("'"), F.regexp_replace(marked, r"'(?:s'?)?\z", "")).otherwise(marked)
+    return let(owner, without_plural)
 
 
 def _without_verb_ending(r1: Column, word: Column) -> Column:
@@ -117,8 +123,16 @@ def _without_verb_ending(r1: Column, word: Column) -> Column:
             .otherwise(F.regexp_replace(rest, r"([bdfgmnprt])\1\z", "$1"))
         )
 
-    without_ending = let(F.regexp_replace(word, r"(?:ed|ing)(?:ly)?\z", ""), mended)
-    return F.when(word.rlike(r"eed(?:ly)?\z"), _replaced({"ee": "eed eedly"}, r1, word)).otherwise(without_ending)
+    return (
+        F.when(~_ends_like(word, ["ed", "ing", "ly"]), word)
+        .when(word.endswith("eed") | word.endswith("eedly"), _replaced({"ee": "eed eedly"}, r1, word))
+        .otherwise(let(F.regexp_replace(word, r"(?:ed|ing)(?:ly)?\z", ""), mended))
+    )
+
+
+def _with_final_i(word: Column) -> Column:
+    """Step 1c: a final y becomes i after a consonant that does not open the word."""
+    return F.when(_ends_like(word, "yY"), F.regexp_replace(word, r"(?<=.[^aeiouy])[yY]\z", "i")).otherwise(word)
 
 
 def _without_silent_letter(r1: Column, r2: Column, word: Column) -> Column:
@@ -139,7 +153,14 @@ def _replaced(table: Mapping[str, str], region: Column, word: Column) -> Column:
 
     # Of the matches that reach the end, the leftmost is the longest.
     tail = F.right(word, F.lit(max(map(len, replacements))))
-    return let(F.regexp_extract(tail, rf"(?:{'|'.join(patterns)})\z", 0), replace)
+    longest = F.regexp_extract(tail, rf"(?:{'|'.join(patterns)})\z", 0)
+    return F.when(_ends_like(word, replacements), let(longest, replace)).otherwise(word)
+
+
+def _ends_like(word: Column, endings: Collection[str]) -> Column:
+    """Whether a word ends as one of the endings does, over the length of the shortest."""
+    letters = min(map(len, endings))
+    return F.substring(word, -letters, letters).isin(sorted({ending[-letters:] for ending in endings}))
 
 
 def _cut(word: Column, letters: Column | int) -> Column:
