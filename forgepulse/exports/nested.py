@@ -2,6 +2,7 @@
 
 By default each is one record, which has to fit into one row and one task. Where a thread or contributor may have
 millions of children, give a ``part_size``: longer lists are then continued in further records, numbered by ``part``.
+That holds for messages, reviews, files and assignees alike. Every part repeats the thread's own fields.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from forgepulse.sources.store import Source, Store, open_store
 from forgepulse.views.actions import contributor_actions
 
 _THREAD = ("thread_kind", "thread_id")
-_PULL_REQUEST_LISTS = ("reviews", "files", "assignees")
 
 
 def export_nested_threads(
@@ -50,11 +50,10 @@ def export_nested_threads(
         threads = threads.where((F.col("thread_kind") > kind) | same_kind)
     are_all = scope == EVERYTHING and updated_since is None and after is None
     outline = ["repo_id", "thread_number", "created_at", "labels", "people"]
-    parts = "sort_array(collect_list(struct(part, messages.msg_id AS ids)))"
     return (
-        write_records(store, "threads", _with_messages(store, threads, are_all, part_size))
+        write_records(store, "threads", _records(store, threads, scope, are_all, part_size))
         .groupBy(*_THREAD, *outline)
-        .agg(F.expr(f"flatten({parts}.ids) AS message_ids"))
+        .agg(_rejoined("messages.msg_id").alias("message_ids"))
         .withColumnRenamed("created_at", "created_iso")
     )
 
@@ -68,20 +67,18 @@ def export_pull_request_changes(
     """
     store = open_store(spark, source)
     concurrently(spark, lambda: load_pull_request_files(spark, store), lambda: load_thread_children(spark, store))
-    records = _with_messages(store, _pull_requests(store, scope), are_all=False, part_size=part_size)
-    lines = [f"aggregate(files.{name}, 0L, (a, b) -> a + zeroifnull(b)) {name}" for name in ("additions", "deletions")]
+    records = _records(store, _pull_requests(store, scope), scope, are_all=False, part_size=part_size)
+    lines = [
+        F.expr(f"sum(aggregate(files.{name}, 0L, (total, own) -> total + zeroifnull(own))) AS {name}")
+        for name in ("additions", "deletions")
+    ]
+    assignee_ids = distinct_values(_rejoined("assignees.cntrb_id")).alias("assignee_ids")
     return (
         write_records(store, "pull_requests", records)
-        .where("part = 0")
-        .withColumn("assignee_ids", distinct_values("assignees.cntrb_id"))
-        .selectExpr(
-            "repo_id",
-            "src_id AS pr_src_id",
-            "thread_number AS pr_src_number",
-            "files.file_path AS file_paths",
-            *lines,
-            "assignee_ids",
-        )
+        .groupBy("thread_id", "repo_id", "src_id", "thread_number")
+        .agg(_rejoined("files.file_path").alias("file_paths"), *lines, assignee_ids)
+        .drop("thread_id")
+        .withColumnsRenamed({"src_id": "pr_src_id", "thread_number": "pr_src_number"})
     )
 
 
@@ -127,22 +124,9 @@ def _issues(store: Store, scope: Scope) -> DataFrame:
 
 
 def _pull_requests(store: Store, scope: Scope) -> DataFrame:
-    def nested(children: DataFrame, key: Sequence[str], name: str, *fields: str | Column) -> DataFrame:
-        return children.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
-
-    submitted = iso_millis("pr_review_submitted_at").alias("submitted_at")
-    review = submitted, "pr_review_src_id", "cntrb_id", "pr_review_state", "pr_review_body"
-    changed = store.read("pull_request_files", scope)
-    assigned = store.read("thread_assignees", scope).where("thread_kind = 'pull_request'")
-    assigned = assigned.withColumnsRenamed({"thread_src_id": "pr_src_id", "name": "login"})
-    pull_requests = store.read("pull_requests", scope).drop("reviews")
-    for children in (
-        nested(all_reviews(store, scope), ["pull_request_id"], "reviews", *review),
-        nested(changed, PULL_REQUEST, "files", "file_path", "additions", "deletions"),
-        nested(assigned, ["repo_id", "pr_src_id"], "assignees", "cntrb_id", "login"),
-    ):
-        pull_requests = pull_requests.join(children, children.columns[:-1], "left")
-    lists = {"labels": distinct_values("label_names"), "people": distinct_values("reviews.cntrb_id")}
+    reviewers = all_reviews(store, scope).groupBy("pull_request_id").agg(F.collect_set("cntrb_id").alias("reviewers"))
+    pull_requests = store.read("pull_requests", scope).join(reviewers, "pull_request_id", "left")
+    lists = {"labels": distinct_values("label_names"), "people": distinct_values("reviewers")}
     return pull_requests.withColumns(lists).selectExpr(
         "'pull_request' AS thread_kind",
         "pull_request_id AS thread_id",
@@ -156,27 +140,61 @@ def _pull_requests(store: Store, scope: Scope) -> DataFrame:
         "pr_updated_at AS updated_at",
         "pr_closed_at AS closed_at",
         *lists,
-        *[f"coalesce({name}, array()) AS {name}" for name in _PULL_REQUEST_LISTS],
     )
 
 
-def _with_messages(store: Store, threads: DataFrame, are_all: bool, part_size: int | None) -> DataFrame:
-    """The threads' records, each ``part`` with its ``messages`` in order of time. Only part 0 has the other lists."""
+def _records(store: Store, threads: DataFrame, scope: Scope, are_all: bool, part_size: int | None) -> DataFrame:
+    """The threads' records, each ``part`` with its share of every list. One shuffle gathers all kinds of children."""
+
+    def placed(name: str, children: DataFrame) -> DataFrame:
+        if part_size:
+            children = with_running(children, _THREAD, ["order"], position="position")
+        return children.select(*_THREAD, _part("position", part_size), F.struct("order", "child").alias(name))
+
+    details = _pull_request_details(store, threads, scope)
+    lists = {**details, "messages": _messages(store, threads, are_all)}
+    parts = (
+        union_all([threads.selectExpr(*_THREAD, "0L AS part"), *[placed(*item) for item in lists.items()]])
+        .groupBy(*_THREAD, "part")
+        .agg(*[F.sort_array(F.collect_list(name))["child"].alias(name) for name in lists])
+        .withColumns({name: F.when(F.col("thread_kind") == "pull_request", F.col(name)) for name in details})
+    )
+    return lookup(parts, threads, _THREAD, "inner").select(*threads.columns, "part", *lists)
+
+
+def _messages(store: Store, threads: DataFrame, are_all: bool) -> DataFrame:
+    """Each message of the threads as a ``child``, with the ``order`` that it has in its list."""
     owners = "stack(2, 'issue', issue_id, 'pull_request', pull_request_id) AS (thread_kind, thread_id)"
     messages = store.read("messages").selectExpr(owners, "msg_id", "msg_kind", "cntrb_id", "msg_timestamp", "msg_text")
     owned = messages.where("thread_id IS NOT NULL") if are_all else having_key(messages, threads, _THREAD)
-    if part_size:
-        owned = with_running(owned, _THREAD, ["msg_timestamp", "msg_id"], position="position")
     message = F.struct("msg_id", "msg_kind", "cntrb_id", iso_millis("msg_timestamp").alias("created_at"), "msg_text")
-    timed = F.struct("msg_timestamp", message.alias("message")).alias("timed")
-    placed = owned.select(*_THREAD, _part("position", part_size), timed)
-    parts = (
-        union_all([placed, threads.selectExpr(*_THREAD, "0L AS part")])
-        .groupBy(*_THREAD, "part")
-        .agg(F.sort_array(F.collect_list("timed"))["message"].alias("messages"))
+    return owned.select(*_THREAD, F.struct("msg_timestamp", "msg_id").alias("order"), message.alias("child"))
+
+
+def _pull_request_details(store: Store, threads: DataFrame, scope: Scope) -> dict[str, DataFrame]:
+    """The same for the lists that only pull requests have, by name. A child's first two fields give its order."""
+    owners = threads.where("thread_kind = 'pull_request'").selectExpr(
+        *_THREAD, "repo_id", "thread_id AS pull_request_id", "src_id AS pr_src_id", "thread_number AS pr_src_number"
     )
-    first_only = {name: F.when(F.col("part") == 0, F.col(name)) for name in _PULL_REQUEST_LISTS}
-    return lookup(parts, threads, _THREAD, "inner").withColumns(first_only).select(*threads.columns, "part", "messages")
+
+    def owned(children: DataFrame, key: Sequence[str], *fields: str | Column) -> DataFrame:
+        children = children.select(*key, F.struct(*fields[:2]).alias("order"), F.struct(*fields).alias("child"))
+        return lookup(children, owners.select(*key, *_THREAD).distinct(), key, "inner").drop(*key)
+
+    submitted = iso_millis("pr_review_submitted_at").alias("submitted_at")
+    review = submitted, "pr_review_src_id", "cntrb_id", "pr_review_state", "pr_review_body"
+    assigned = store.read("thread_assignees", scope).where("thread_kind = 'pull_request'")
+    assigned = assigned.withColumnsRenamed({"thread_src_id": "pr_src_id", "name": "login"})
+    return {
+        "reviews": owned(all_reviews(store, scope), ["pull_request_id"], *review),
+        "files": owned(store.read("pull_request_files", scope), PULL_REQUEST, "file_path", "additions", "deletions"),
+        "assignees": owned(assigned, ["repo_id", "pr_src_id"], "cntrb_id", "login"),
+    }
+
+
+def _rejoined(values: str) -> Column:
+    """An aggregate that puts a list together again from the parts of a record."""
+    return F.expr(f"flatten(sort_array(collect_list(struct(part, {values} AS own))).own)")
 
 
 def _part(position: str, part_size: int | None) -> Column:

@@ -62,6 +62,24 @@ def test_a_long_thread_can_continue_in_further_records_and_loses_nothing(spark,
     assert texts == [text for _, text in reversed(rows(threads.read("messages"), "msg_id", "msg_text"))]
 
 
+def test_reviews_files_and_assignees_continue_in_further_records_too(spark, store_of, small_groups_are_hot):
+    paths = [f"file{n}" for n in range(7)]
+    reviews = [{"pr_review_src_id": n, "pr_review_submitted_at": at(f"2024-01-0{9 - n}")} for n in range(5)]
+    store = store_of(
+        pull_requests=[{"pull_request_id": 1, "repo_id": 1, "pr_src_id": 5, "pr_src_number": 2, "reviews": reviews}],
+        payloads=[
+            page(1, "pulls", [{"id": 5, "number": 2, "assignees": [{"id": n, "login": f"u{n}"} for n in (3, 1, 2)]}]),
+            page(2, "pull_files", [{"path": path, "additions": 2} for path in reversed(paths)], subject="2"),
+        ],
+    )
+    exported = nested.export_pull_request_changes(spark, store, part_size=2)
+    assert rows(exported) == [(1, 5, 2, paths, 14, 0, [key_of(n) for n in (1, 2, 3)])]
+    parts = sorted(records(store, "pull_requests"), key=lambda record: record["part"])
+    sizes = {name: [len(part[name]) for part in parts] for name in ("files", "reviews", "assignees")}
+    assert sizes == {"files": [2, 2, 2, 1], "reviews": [2, 2, 1, 0], "assignees": [2, 1, 0, 0]}
+    assert [review["pr_review_src_id"] for part in parts for review in part["reviews"]] == [4, 3, 2, 1, 0]
+
+
 def test_threads_can_be_exported_since_a_date_or_after_a_key(spark, threads):
     key = ("thread_kind", "thread_id")
     assert rows(nested.export_nested_threads(spark, threads, updated_since="2024-02"), *key) == [("issue", 2)]
