@@ -40,8 +40,8 @@ def mine_hard_negatives(
         raise ValueError("ask for a positive and a negative, in a window that lies between 0 and 200 percent")
     rows = embeddings.select(
         F.col("vec_id").cast("long"), F.col("label").cast("string"), quantised("embedding", scale), is_anchor
-    )
-    index = VectorIndex.build(rows.toDF("id", "label", "vector", "is_anchor"), **index_options)
+    ).toDF("id", "label", "vector", "is_anchor")
+    index = VectorIndex.build(rows, max(positives, negatives), **index_options)
     anchors = index.rows.where("is_anchor").withColumnRenamed("number", "query")
 
     ranked = F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("positives")

@@ -2,8 +2,11 @@
 
 A :class:`SplitTree` of bounded size says which leaves a query must see. The vectors stay in a table, where
 neighbouring leaves form a cell, and a query travels once to each cell in which it has leaves. A cell's vectors and
-its visitors are both dealt into bounded shares, so copies of one vector or a crowd of queries make more tiles and not
+its visitors are both dealt into bounded shares, so a dense region or a crowd of queries makes more tiles and not
 larger ones. A tile scores its leaves exactly and returns just the best of each window.
+
+Rows of one label and vector tie for every query, and ties go to the smaller id. Of such copies only the first few can
+therefore ever be found, and only they are scored, however many there are.
 """
 
 from __future__ import annotations
@@ -43,19 +46,27 @@ _QUERY = ["query", "id", "label", "vector", "lows", "highs"]
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The indexed ``rows``, each with its ``leaf`` and a ``number`` of its own, and the tree with its ranges."""
+    """The indexed ``rows``, each with its ``leaf`` and a ``number`` of its own, and the tree with its ranges.
+
+    The ``contenders`` are the rows that can be among a query's best ``depth``.
+    """
 
     rows: DataFrame
+    contenders: DataFrame
+    depth: int
     space: Space
     tree: Broadcast
     ranges: Broadcast
 
     @classmethod
-    def build(cls, rows: DataFrame, leaf_rows: int = 1024, max_sample: int = 1 << 23, seed: int = 0) -> VectorIndex:
+    def build(
+        cls, rows: DataFrame, depth: int, leaf_rows: int = 1024, max_sample: int = 1 << 23, seed: int = 0
+    ) -> VectorIndex:
         """Index all rows of ``id``, ``label`` and ``vector`` in which nothing is null and whose products fit a long.
 
         Split points come from a sample that is large enough to keep leaves under about ``leaf_rows``, but has at
-        most ``max_sample`` components in all. The distance ranges cover every row.
+        most ``max_sample`` components in all. The distance ranges cover every row. A search may ask for up to
+        ``depth`` rows per window.
         """
         square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
         rows = rows.dropna(subset=["id", "label"]).withColumn("square", once(square))
@@ -85,8 +96,10 @@ class VectorIndex:
         ranges = tree.empty_ranges()
         for side, values in zip(ranges, ends):
             side.flat[slots.to_numpy()] = values.to_numpy()
-        placed = stage(rows.drop("square").withColumn("leaf", leaf_of("vector")))
-        return cls(placed, space, shared, rows.sparkSession.sparkContext.broadcast(ranges))
+        content = F.unhex(F.sha2(F.concat(F.col("vector").cast("string"), "label"), 256))
+        placed = stage(rows.drop("square").withColumns({"leaf": leaf_of("vector"), "content": content}))
+        shared_ranges = rows.sparkSession.sparkContext.broadcast(ranges)
+        return cls(placed.drop("content"), _contenders(placed, depth), depth, space, shared, shared_ranges)
 
     def route(self, queries: DataFrame) -> DataFrame:
         """Each query once for every ``cell`` that it must visit, with the ``leaves`` there that are not ruled out.
@@ -114,8 +127,10 @@ class VectorIndex:
 
         These have the query's label or else any other, and never its id. Ties go to the smaller id.
         """
+        if count > self.depth:
+            raise ValueError(f"the index was built for at most {self.depth} rows per window")
         tile_rows = max(TILE_VALUES // max(self.space.size, 64), 1)
-        hosts = self.rows.selectExpr("number", "id", "label", "vector", "leaf", f"leaf DIV {LEAVES_PER_CELL} AS cell")
+        hosts = self.contenders.withColumn("cell", F.expr(f"leaf DIV {LEAVES_PER_CELL}"))
         visits = stage(visits)
 
         def shares(side: DataFrame, name: str) -> DataFrame:
@@ -134,6 +149,17 @@ class VectorIndex:
         return top_per_group(found, ["query", "window"], [F.desc("score"), "id"], count, "rank")
 
 
+def _contenders(rows: DataFrame, depth: int) -> DataFrame:
+    """Of each ``content``, the rows with the first ``depth`` ids and one more, as a query passes over its own id.
+
+    The last such ids are found from digests alone, and only the contents that have so many ids get one.
+    """
+    firsts = top_per_group(rows.select("content", "id").distinct(), ["content"], ["id"], depth + 1)
+    lasts = stage(firsts.where(F.col("position") > depth).selectExpr("content", "id AS last"))
+    contending = lookup(rows, lasts, "content").where("last IS NULL OR id <= last")
+    return contending.select("number", "id", "label", "vector", "leaf")
+
+
 def _windows(queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The lows and highs by query and window. A query with fewer windows than others is given empty ones."""
     return padded(queries["lows"], GREATEST_SCORE), padded(queries["highs"], LEAST_SCORE)

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.llm import vector_index
@@ -58,6 +59,19 @@ def test_copies_ties_and_unequal_lengths_in_many_tiles(spark, monkeypatch):
     assert mined(spark, given, leaf_rows=16) == by_all_pairs(given)
 
 
+def test_a_crowd_of_copies_is_indexed_whole_but_only_its_first_ids_are_scored(spark):
+    copies = spark.range(0, 30_000, 1, 3).selectExpr("id", "string(id % 2) AS label", "array(3L, 4L) AS vector")
+    index = vector_index.VectorIndex.build(copies, depth=5)
+    assert index.rows.count() == 30_000 and rows(index.contenders, "id") == [(i,) for i in range(12)]
+    with pytest.raises(ValueError, match="at most 5"):
+        index.search(copies, 6, same_label=True)
+
+
+def test_an_anchor_that_is_repeated_among_the_first_copies_still_gets_all_its_rows(spark):
+    given = [(i, [1.0, 0.5], i % 2) for i in [*range(200), *[0] * 7, 3]]
+    assert mined(spark, given) == by_all_pairs(given) != []
+
+
 def test_odd_rows(spark):
     given = [(0, [1.0, 0.0], 1), (0, [1.0, 0.0], 1), (1, [1.25], 1), (2, [-1.0, 1.0], 1), (3, [], 1)]
     given += [(4, [1.0, 5.0, 1.0], 2), (5, [0.999], 2), (6, [1.25], 2), (6, [1.25], 2), (7, [0.0, 1.0], 2)]
