@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import ColumnOrName, column, once
+from forgepulse.functions.columns import ColumnOrName, column, once, sums
 from forgepulse.operators.joins import lookup, union_all
 from forgepulse.operators.ranking import with_overall_position
 from forgepulse.session import send_with_tasks, stage
@@ -106,7 +106,7 @@ def audit(manifest: Manifest, rows: DataFrame) -> DataFrame:
     Equal rows are reported once, under their ``key`` and with their number of ``copies``. A row's ``found_leaf`` is
     folded with the ``proof`` of the recorded ``leaf`` into ``folded_root``, and the row is ``verified`` if that is
     the manifest's ``root``. Of several leaves with its key, a row gets its own or else the first. If there is none,
-    it has no proof and is not verified.
+    it has no proof and is not verified. Rows that are gone show only in :func:`absent_entries`.
     """
     found = rows.select(manifest.key, leaf_digest(manifest.fields)).toDF("key", "found_leaf")
     found = found.groupBy(F.struct("key").alias("key"), "found_leaf").agg(F.count("*").alias("copies"))
@@ -123,6 +123,17 @@ def audit(manifest: Manifest, rows: DataFrame) -> DataFrame:
     return folded.withColumns({"root": root, "verified": F.coalesce(F.col("folded_root") == root, F.lit(False))})
 
 
+def absent_entries(manifest: Manifest, rows: DataFrame) -> DataFrame:
+    """Each recorded ``key`` and ``leaf`` that the rows hold less often than the manifest, and the ``absent`` copies.
+
+    An altered row is absent as it was recorded. A copy of the dataset is complete if this finds nothing.
+    """
+    recorded = manifest.entries.selectExpr("key", "leaf", "1 AS absent")
+    found = rows.select(leaf_digest(manifest.fields).alias("leaf"), F.col(manifest.key).alias("key"))
+    balance = union_all([recorded, found.withColumn("absent", F.lit(-1))]).groupBy("key", "leaf")
+    return balance.agg(*sums("absent")).where("absent > 0")
+
+
 def prove(manifest: Manifest, entries: DataFrame) -> DataFrame:
     """Add to any of a manifest's entries their ``proof``, and the ``subroot`` and ``root`` that it leads to.
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forgepulse.llm import manifest as manifest_module
-from forgepulse.llm.manifest import Manifest, audit, build_manifest, missing_nodes, multiproofs, prove
+from forgepulse.llm.manifest import Manifest, absent_entries, audit, build_manifest, missing_nodes, multiproofs, prove
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import rows
 
@@ -127,3 +127,14 @@ def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):
     empty = build_manifest(nothing, FIELDS)
     assert empty.root is None and rows(audit(empty, nothing)) == []
     assert rows(audit(empty, lone), "verified") == [(False,)]
+
+
+def test_deleted_and_altered_rows_are_absent_and_added_ones_are_not(spark):
+    def dataset(*given):
+        return spark.createDataFrame(given, "doc_id bigint, lang string, text string").coalesce(1)
+
+    whole = [(1, "en", "a"), (2, "en", "b"), (None, None, None), *[(3, "de", "c")] * 3]
+    recorded = build_manifest(dataset(*whole), ["doc_id", "lang", "text"])
+    assert absent_entries(recorded, dataset(*whole, *whole, (9, "en", "new"))).isEmpty()
+    damaged = dataset((1, "en", "a"), (2, "en", "B"), (3, "de", "c"))
+    assert set(rows(absent_entries(recorded, damaged), "key", "absent")) == {(None, 1), (2, 1), (3, 2)}
