@@ -5,13 +5,16 @@ the same way until one is left, the root. Where to cut is decided by determinist
 1986; Mehlhorn, Sundar and Uhrig, 1997), which looks at a few neighbours and never at a position. Equal passages thus
 get the same phrases on every level, apart from a few at their ends, wherever they stand in whichever text.
 
-Every text is parsed where it is read, so nothing is shuffled.
+Every text is parsed where it is read, so nothing is shuffled. It is parsed a piece at a time, and between pieces each
+level remembers only the few names that are still undecided, so the working memory does not grow with a text's length.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -29,19 +32,32 @@ send_with_tasks(__name__)
 # Each toss shortens the labels: from 64 bits to 128 values, then to 14, 8 and 6.
 _TOSSES = 4
 
+# Whether a name begins a phrase depends on the next name and on this many before it.
+_CONTEXT = _TOSSES + 1
+
+# So many bytes are parsed at a time. This decides speed and memory, but no result.
+PIECE_BYTES = 1 << 17
+
 _EMPTY_BIN = np.iinfo(np.uint64).max
 _PHRASES = "array<struct<name: bigint, start: bigint, end: bigint>>"
 
 
 class _Level(NamedTuple):
-    """The phrases of several texts in a row: their names, their first bytes, and whether they open a text."""
+    """Successive phrases of texts that lie in a row: their names, first bytes, and whether they open or close one."""
+
+    names: np.ndarray = np.empty(0, np.uint64)
+    starts: np.ndarray = np.empty(0, np.int64)
+    opens: np.ndarray = np.empty(0, bool)
+    closes: np.ndarray = np.empty(0, bool)
+
+    def only(self, some: slice | np.ndarray) -> _Level:
+        return _Level(*[values[some] for values in self])
 
-    names: np.ndarray
-    starts: np.ndarray
-    opens: np.ndarray
+    def followed_by(self, *others: _Level) -> _Level:
+        return _Level(*map(np.concatenate, zip(self, *others)))
 
-    def closes(self) -> np.ndarray:
-        return np.roll(self.opens, -1)
+    def joined(self, firsts: np.ndarray, lengths: np.ndarray, names: np.ndarray) -> _Level:
+        return _Level(names, self.starts[firsts], self.opens[firsts], self.closes[firsts + lengths - 1])
 
 
 def with_fingerprints(
@@ -101,8 +117,8 @@ def with_phrases(docs: DataFrame, level: int) -> DataFrame:
 def _fingerprints(texts: pa.Array, bins: int, lowest_level: int) -> pa.Array:
     data, bounds = _laid_out(texts)
     roots, least = np.zeros(len(texts), np.uint64), np.full((len(texts), bins), _EMPTY_BIN)
-    for height, level in enumerate(_parse(data, bounds), 1):
-        is_root = level.opens & level.closes()
+    for height, level in _parse(data, bounds):
+        is_root = level.opens & level.closes
         counted = np.flatnonzero(is_root | (height >= lowest_level))
         names, owners = level.names[counted], np.searchsorted(bounds, level.starts[counted], "right") - 1
         roots[owners[is_root[counted]]] = level.names[is_root]
@@ -115,10 +131,9 @@ def _fingerprints(texts: pa.Array, bins: int, lowest_level: int) -> pa.Array:
 
 def _phrases(texts: pa.Array, level: int) -> pa.Array:
     data, bounds = _laid_out(texts)
-    nothing = _Level(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool))
-    found = next((own for height, own in enumerate(_parse(data, bounds), 1) if height == level), nothing)
+    found = _Level().followed_by(*[own for height, own in _parse(data, bounds) if height == level])
     owners = np.searchsorted(bounds, found.starts, "right") - 1
-    ends = np.where(found.closes(), bounds[owners + 1], np.roll(found.starts, -1))
+    ends = np.where(found.closes, bounds[owners + 1], np.roll(found.starts, -1))
     fields = {"name": found.names.view(np.int64), "start": found.starts - bounds[owners], "end": ends - bounds[owners]}
     return pa.ListArray.from_arrays(np.searchsorted(found.starts, bounds), pa.record_batch(fields).to_struct_array())
 
@@ -128,35 +143,68 @@ def _laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(raw), np.uint8), bounds_of([*map(len, raw)])
 
 
-def _parse(data: np.ndarray, bounds: np.ndarray) -> Iterator[_Level]:
-    """The levels from the first up. A text takes part until it is a single phrase."""
-    opens = np.zeros(len(data) + 1, bool)
-    opens[bounds] = True
-    level = _Level(scrambled(np.arange(256, dtype=np.uint64))[data], np.arange(len(data)), opens[:-1])
-    while len(level.names):
-        level = _join_phrases(_join_runs(level))
-        yield level
-        if (is_root := level.opens & level.closes()).any():
-            level = _Level(*[values[~is_root] for values in level])
-
-
-def _join_runs(level: _Level) -> _Level:
-    """Give each run of equal names a single one, as coin tossing needs neighbours that differ."""
-    firsts = np.flatnonzero(level.opens | (level.names != np.roll(level.names, 1)))
-    lengths = np.diff(firsts, append=len(level.names))
-    return _Level(level.names[firsts] + lengths.view(np.uint64), level.starts[firsts], level.opens[firsts])
-
-
-def _join_phrases(level: _Level) -> _Level:
-    """Cut before every label that is greater than both its neighbours, unless that leaves a name on its own."""
-    labels, openings = level.names, np.flatnonzero(level.opens)
-    for _ in range(_TOSSES):
-        labels = _toss(labels, openings)
-    is_peak = (labels > np.roll(labels, 1)) & (labels > np.roll(labels, -1))
-    firsts = np.flatnonzero(level.opens | is_peak & ~np.roll(level.opens, 1) & ~level.closes())
-    places = np.arange(len(labels)) - np.repeat(firsts, np.diff(firsts, append=len(labels)))
-    names = np.add.reduceat(scrambled(level.names + (places.view(np.uint64) << 48)), firsts)
-    return _Level(names, level.starts[firsts], level.opens[firsts])
+def _parse(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, _Level]]:
+    """The phrases that each piece of the texts settles, with their level. A text takes part until it is one phrase."""
+    byte_names, joiners = scrambled(np.arange(256, dtype=np.uint64)), defaultdict(_Joiner)
+    for start in range(0, len(data), PIECE_BYTES):
+        end = min(start + PIECE_BYTES, len(data))
+        is_bound = np.zeros(end - start + 1, bool)
+        is_bound[bounds[slice(*np.searchsorted(bounds, [start, end + 1]))] - start] = True
+        level = _Level(byte_names[data[start:end]], np.arange(start, end), is_bound[:-1], is_bound[1:])
+        for height in count(1):
+            level = joiners[height].feed(level)
+            yield height, level
+            if (is_root := level.opens & level.closes).all():
+                break
+            if is_root.any():
+                level = level.only(~is_root)
+
+
+class _Joiner:
+    """Turns the names of one level, given piece by piece, into the phrases of the next."""
+
+    def __init__(self) -> None:
+        # The last run, which the next piece may continue, and how often its name has been repeated.
+        self.run, self.repeats = _Level(), 0
+        # The names of the unfinished phrase, after so many that are settled and serve only as its context.
+        self.tail, self.settled = _Level(), 0
+
+    def feed(self, piece: _Level) -> _Level:
+        """The phrases that no later name can change any more."""
+        runs = self._join_runs(self.run.followed_by(piece))
+        return self._join_phrases(self.tail.followed_by(runs)) if len(runs.names) else runs
+
+    def _join_runs(self, level: _Level) -> _Level:
+        """Give each run of equal names a single one, as coin tossing needs neighbours that differ."""
+        edges = _edges(level, level.names != np.roll(level.names, 1), 0)
+        firsts, lengths = edges[:-1], np.diff(edges)
+        names = level.names[firsts] + lengths.view(np.uint64)
+        names[:1] += np.uint64(self.repeats)
+        self.repeats = max(len(level.names) - edges[-1] - 1, 0) + (0 if len(names) else self.repeats)
+        self.run = level.only(slice(edges[-1], edges[-1] + 1))
+        return level.joined(firsts, lengths, names)
+
+    def _join_phrases(self, level: _Level) -> _Level:
+        """Cut before every label that is greater than both its neighbours, unless that leaves a name on its own."""
+        labels, openings = level.names, np.flatnonzero(level.opens)
+        for _ in range(_TOSSES):
+            labels = _toss(labels, openings)
+        is_peak = (labels > np.roll(labels, 1)) & (labels > np.roll(labels, -1))
+        is_peak[-1] = False
+        edges = _edges(level, is_peak & ~np.roll(level.opens, 1) & ~level.closes, self.settled)
+        firsts, lengths = edges[:-1], np.diff(edges)
+        places = np.arange(edges[0], edges[-1]) - np.repeat(firsts, lengths)
+        parts = scrambled(level.names[edges[0] : edges[-1]] + (places.view(np.uint64) << 48))
+        self.settled = 0 if level.closes[-1] else min(edges[-1], _CONTEXT)
+        self.tail = level.only(slice(edges[-1] - self.settled, None))
+        return level.joined(firsts, lengths, np.add.reduceat(parts, firsts - edges[0]))
+
+
+def _edges(level: _Level, is_cut: np.ndarray, first: int) -> np.ndarray:
+    """The place ``first``, and all later cuts and ends of texts. What follows the last of them is unfinished."""
+    is_edge = np.append(is_cut | level.opens, level.closes[-1])
+    is_edge[:first], is_edge[first] = False, True
+    return np.flatnonzero(is_edge)
 
 
 def _toss(labels: np.ndarray, openings: np.ndarray) -> np.ndarray:

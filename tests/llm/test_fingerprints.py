@@ -1,9 +1,12 @@
 import random
+import tracemalloc
 from itertools import groupby, pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from forgepulse.llm import fingerprints
 from forgepulse.llm.fingerprints import likeness, with_fingerprints, with_phrases
 from tests.llm.support import ODD_TEXTS, by_id, numbered, random_words, table
 from tests.support import physical_plan, rows
@@ -98,3 +101,24 @@ def test_the_last_byte_of_a_very_long_text_counts(spark):
     (first,), (second,) = rows(found, "fingerprint")
     assert first[:16] != second[:16] and first[17:] == second[17:]
     assert "Exchange" not in physical_plan(found)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 64, 1000])
+def test_no_result_depends_on_where_the_pieces_end(monkeypatch, piece_bytes):
+    draw = random.Random(piece_bytes)
+    short = ["".join(draw.choices("abc", k=draw.randrange(40))) for _ in range(40)]
+    texts = ["", "a" * 300, "a" * 301, "", "ab" * 200 + "c" * 90, *short, " ".join(random_words(4, 300)), "é", ""]
+    whole = [fingerprints._phrases(pa.array(texts), level) for level in (1, 3)]
+    monkeypatch.setattr(fingerprints, "PIECE_BYTES", piece_bytes)
+    assert fingerprints._fingerprints(pa.array(texts), 64, 2).to_pylist() == [*map(fingerprint_of, texts)]
+    assert [fingerprints._phrases(pa.array(texts), level) for level in (1, 3)] == whole
+
+
+def test_parsing_a_very_long_text_takes_little_more_memory_than_the_text():
+    text = pa.array([random.Random(5).randbytes(10_000_000).hex()])
+    tracemalloc.start()
+    try:
+        fingerprints._fingerprints(text, 64, 2)
+        assert tracemalloc.get_traced_memory()[1] < 3 * text.nbytes
+    finally:
+        tracemalloc.stop()
