@@ -1,14 +1,17 @@
-"""The best sequence of states along chains of any length, by the Viterbi algorithm.
+"""The best sequence of states along chains of any length, and the probability of every state on the way.
 
 A chain is cut into slices of bounded length. Each slice of a longer chain is first reduced to a small matrix: its best
 total from every state before it to every state at its end. These matrices are the steps of a much shorter chain, which
 is solved in the same way and so fixes the states between the slices. Each slice then finds its own part of the path.
-No task ever holds more of a chain than slices, and the result is that of solving the chain in one piece.
+No task ever holds more of a chain than slices, and the result is that of the Viterbi algorithm on the whole chain.
+
+With the odds of all paths added up in place of the best one's, the same steps are the forward-backward algorithm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,13 @@ send_with_tasks(__name__)
 
 SLICE_STEPS = 256
 
-_PATH = "array<struct<entry: int, state: int, total: double>>"
+
+class _Method(NamedTuple):
+    """How alternative paths ``combine``, how a slice is solved ``within`` its ends, and the SQL type of an ``end``."""
+
+    combine: np.ufunc
+    within: Callable[[pa.Array, pa.Array, pa.Array, pa.Array, np.ndarray], pa.Array]
+    end: str
 
 
 def with_best_states(rows: DataFrame, chain: Sequence[str], transitions: np.ndarray) -> DataFrame:
@@ -32,38 +41,52 @@ def with_best_states(rows: DataFrame, chain: Sequence[str], transitions: np.ndar
     total adds the scores of its states and ``transitions[a, b]`` wherever b follows a. Of equally good paths, the
     same input always gives the same one.
     """
-    steps = rows.select(F.struct(*chain).alias("chain"), "position", "scores", F.struct(*rows.columns).alias("row"))
-    return _solve(steps, transitions).select("row.*", "state", "total")
+    solved = _solve(_as_steps(rows, chain), transitions, _Method(np.maximum, _path, "int"))
+    return solved.selectExpr("row.*", "outcome AS state", "total")
 
 
-def _solve(steps: DataFrame, transitions: np.ndarray) -> DataFrame:
-    """Each step's ``row``, with the ``entry`` state before it, its own ``state``, and the ``total``.
+def with_state_probabilities(rows: DataFrame, chain: Sequence[str], transitions: np.ndarray) -> DataFrame:
+    """Add the ``probabilities`` of each row's states, given the whole chain, and the chain's ``log_odds``.
 
-    A step's ``scores`` are given by state, or else by entry and state.
+    Rows and totals are those of :func:`with_best_states`. A path has the probability exp(total - ``log_odds``).
+    """
+    solved = _solve(_as_steps(rows, chain), transitions, _Method(np.logaddexp, _probabilities, "array<double>"))
+    return solved.selectExpr("row.*", "outcome AS probabilities", "total AS log_odds")
+
+
+def _as_steps(rows: DataFrame, chain: Sequence[str]) -> DataFrame:
+    return rows.select(F.struct(*chain).alias("chain"), "position", "scores", F.struct(*rows.columns).alias("row"))
+
+
+def _solve(steps: DataFrame, transitions: np.ndarray, method: _Method) -> DataFrame:
+    """Each step's ``row``, what the chain settles at its ``entry`` and ``exit``, its ``outcome``, and the ``total``.
+
+    A step's ``scores`` are given by state, or else by the state before it and its own.
     """
 
     @F.arrow_udf("array<double>")
     def across(scores: pa.Array, numbers: pa.Array) -> pa.Array:
-        return _across(scores, numbers, transitions)
+        return _across(scores, numbers, transitions, method.combine)
 
-    @F.arrow_udf(_PATH)
+    @F.arrow_udf(f"array<struct<entry: {method.end}, exit: {method.end}, outcome: {method.end}, total: double>>")
     def path(scores: pa.Array, numbers: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
-        return _path(scores, numbers, entries, exits, transitions)
+        return method.within(scores, numbers, entries, exits, transitions)
 
     number = F.expr(f"(position - 1) DIV {SLICE_STEPS} + 1").alias("number")
     ordered = F.sort_array(F.collect_list(F.struct("position", "scores", "row"))).alias("steps")
     slices = stage(steps.groupBy("chain", number).agg(ordered))
     if (seconds := slices.where("number = 2")).isEmpty():
-        slices = slices.selectExpr("*", "int(NULL) AS entry", "int(NULL) AS state", "double(NULL) AS total")
+        free = F.lit(None).cast(method.end)
+        slices = slices.withColumns({"entry": free, "exit": free, "total": F.lit(None).cast("double")})
     else:
         shorter = having_key(slices, seconds, "chain").withColumns(
             {"position": "number", "scores": across("steps.scores", "number"), "row": F.struct("chain", "number")}
         )
-        ends = _solve(shorter, np.zeros_like(transitions)).select("row.*", "entry", "state", "total")
+        ends = _solve(shorter, np.zeros_like(transitions), method).select("row.*", "entry", "exit", "total")
         slices = slices.join(ends, ["chain", "number"], "left")
-    solved = slices.withColumn("path", path("steps.scores", "number", "entry", "state"))
+    solved = slices.withColumn("path", path("steps.scores", "number", "entry", "exit"))
     return solved.select("total", F.inline(F.arrays_zip("steps", "path"))).selectExpr(
-        "steps.row", "path.entry", "path.state", "coalesce(total, path.total) AS total"
+        "steps.row", "path.entry", "path.exit", "path.outcome", "coalesce(total, path.total) AS total"
     )
 
 
@@ -78,10 +101,10 @@ def _in_step(scores: pa.Array, numbers: pa.Array, transitions: np.ndarray) -> It
         yield live, values[starts[live] + step] + transitions * follows[:, None, None]
 
 
-def _across(scores: pa.Array, numbers: pa.Array, transitions: np.ndarray) -> pa.Array:
+def _across(scores: pa.Array, numbers: pa.Array, transitions: np.ndarray, combine: np.ufunc) -> pa.Array:
     best = np.tile(np.where(np.eye(len(transitions)), 0, -np.inf), (len(scores), 1, 1))
     for live, gains in _in_step(scores, numbers, transitions):
-        best[live] = (best[live, :, :, None] + gains[:, None]).max(axis=2)
+        best[live] = combine.reduce(best[live, :, :, None] + gains[:, None], axis=2)
     return pa.array(list(best.reshape(len(scores), -1)))
 
 
@@ -101,5 +124,33 @@ def _path(scores: pa.Array, numbers: pa.Array, entries: pa.Array, exits: pa.Arra
     for step, (live, came_from) in reversed([*enumerate(choices)]):
         states[bounds[live] + step] = state[live]
         before[bounds[live] + step] = state[live] = came_from[np.arange(len(live)), state[live]]
-    found = pa.record_batch({"entry": before, "state": states, "total": totals})
+    found = pa.record_batch({"entry": before, "exit": states, "outcome": states, "total": totals})
     return pa.ListArray.from_arrays(bounds, found.to_struct_array())
+
+
+def _probabilities(
+    scores: pa.Array, numbers: pa.Array, entries: pa.Array, exits: pa.Array, transitions: np.ndarray
+) -> pa.Array:
+    """An entry holds the log odds of all ways to each state before a step, and an exit those of all ways on from it."""
+    size, lengths = len(transitions), scores.value_lengths().to_numpy()
+    bounds, steps = np.r_[0, lengths.cumsum()], [*_in_step(scores, numbers, transitions)]
+    before, reached, after = np.empty((3, bounds[-1], size))
+    forward, backward = _rows_or(entries, np.where(np.arange(size), -np.inf, 0)), _rows_or(exits, np.zeros(size))
+    for step, (live, gains) in enumerate(steps):
+        before[bounds[live] + step] = forward[live]
+        reached[bounds[live] + step] = forward[live] = np.logaddexp.reduce(forward[live, :, None] + gains, axis=1)
+    totals = np.repeat(np.logaddexp.reduce(forward + backward, axis=1), lengths)
+    for step, (live, gains) in reversed([*enumerate(steps)]):
+        after[bounds[live] + step] = backward[live]
+        backward[live] = np.logaddexp.reduce(gains + backward[live, None], axis=2)
+
+    found = {"entry": before, "exit": after, "outcome": np.exp(reached + after - totals[:, None])}
+    offsets = np.arange(len(totals) + 1) * size
+    lists = {name: pa.ListArray.from_arrays(offsets, values.ravel()) for name, values in found.items()}
+    return pa.ListArray.from_arrays(bounds, pa.record_batch({**lists, "total": totals}).to_struct_array())
+
+
+def _rows_or(lists: pa.Array, default: np.ndarray) -> np.ndarray:
+    rows = np.tile(default, (len(lists), 1))
+    rows[lists.is_valid().to_numpy(zero_copy_only=False)] = lists.flatten().to_numpy().reshape(-1, len(default))
+    return rows

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.vectors import DECIMALS
+from forgepulse.operators.best_paths import with_state_probabilities
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, stage
 from forgepulse.sources.arrays import load_arrays, save_arrays
@@ -32,13 +34,7 @@ def thread_act_sequences(
     Without labels there are no acts, and that total is 0. Unless ``retrain``, a saved model is used if there is one.
     """
     store = open_store(spark, source)
-    model = None if retrain else saved_sequence_model(store)
-    tagger = store.read(TAGGER) if model else train_tagger(store)
-    comments = stage(act_evidence(discussion(store, scope), tagger))
-    if not model:
-        everywhere = comments if scope == EVERYTHING else stage(act_evidence(discussion(store), tagger))
-        model, _ = concurrently(spark, lambda: _fit_and_save(store, everywhere), lambda: _try_out(store, everywhere))
-    acts = label_chains(comments.drop("label", "withheld"), THREAD, model).selectExpr(
+    acts = _best_sequences(store, scope, retrain)[1].selectExpr(
         "msg_id",
         "repo_id",
         "position",
@@ -50,6 +46,33 @@ def thread_act_sequences(
     return store.replace_repos("thread_act_sequences", acts, scope).drop("repo_id")
 
 
+def act_confidences(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+    """How sure the chain model is of each comment's act, having read the whole thread. Writes ``act_confidences``.
+
+    ``act`` is that of the thread's best sequence, and ``sequence_probability`` the chance that all of it is right.
+    ``act_probabilities`` adds up all sequences that give the comment each act, in ascending order of acts, and
+    ``confidence`` is that of its own. Threads of low confidence are the ones worth labelling by hand next.
+    The saved model is used, or learned first if there is none. Without labels the list is empty and the rest null.
+    """
+    store = open_store(spark, source)
+    model, comments = _best_sequences(store, scope, retrain=False)
+    if len(model.labels):
+        comments = with_state_probabilities(comments.drop("next_scores"), THREAD, model.transitions)
+    else:
+        comments = comments.withColumns({"probabilities": F.col("scores"), "log_odds": F.lit(None).cast("double")})
+    state = F.array_position(F.lit(model.labels.tolist()).cast("array<string>"), F.col("predicted")).cast("int") - 1
+    rated = comments.select(
+        "msg_id",
+        *THREAD,
+        "position",
+        F.col("predicted").alias("act"),
+        F.round(F.get("probabilities", state), DECIMALS).alias("confidence"),
+        F.transform("probabilities", lambda share: F.round(share, DECIMALS)).alias("act_probabilities"),
+        F.round(F.exp(F.col("total") - F.col("log_odds")), DECIMALS).alias("sequence_probability"),
+    )
+    return store.replace_repos("act_confidences", rated, scope)
+
+
 def saved_sequence_model(store: Store) -> ChainModel | None:
     """The model that was saved last; None if there is none, or if it had no labels to learn from."""
     if not store.has_written(f"models/{MODEL}"):
@@ -58,6 +81,17 @@ def saved_sequence_model(store: Store) -> ChainModel | None:
     return model if len(model.labels) else None
 
 
+def _best_sequences(store: Store, scope: Scope, retrain: bool) -> tuple[ChainModel, DataFrame]:
+    """The model, learned from all repositories whichever are asked for, and the scope's comments labelled by it."""
+    model = None if retrain else saved_sequence_model(store)
+    tagger = store.read(TAGGER) if model else train_tagger(store)
+    comments = stage(act_evidence(discussion(store, scope), tagger))
+    if not model:
+        examples = comments if scope == EVERYTHING else stage(act_evidence(discussion(store), tagger))
+        model, _ = concurrently(store.spark, lambda: _fit_and_save(store, examples), lambda: _try_out(store, examples))
+    return model, label_chains(comments.drop("label", "withheld"), THREAD, model)
+
+
 def _fit_and_save(store: Store, comments: DataFrame) -> ChainModel:
     model = fit_chain_model(comments, THREAD)
     with store.publishing(f"models/{MODEL}") as folder:

@@ -11,7 +11,7 @@ import pytest
 from forgepulse import Scope, Store
 from forgepulse.operators import best_paths
 from forgepulse.operators.descent import minimise
-from forgepulse.text.act_sequences import saved_sequence_model, thread_act_sequences
+from forgepulse.text.act_sequences import act_confidences, saved_sequence_model, thread_act_sequences
 from forgepulse.text.chain_model import ChainModel, fit_chain_model, label_chains
 from forgepulse.text.cleaning import discussion
 from forgepulse.text.discourse import THREAD
@@ -36,6 +36,22 @@ def best_total(scores, transitions):
     return best.max()
 
 
+def log_odds_of(scores, transitions):
+    """Of all paths together: by adding them up if there are few, and otherwise step by step."""
+    if len(transitions) ** len(scores) < 400:
+        return np.logaddexp.reduce(all_totals(scores, transitions))
+    odds = np.array(scores[0])
+    for own in scores[1:]:
+        odds = np.logaddexp.reduce(odds[:, None] + transitions) + own
+    return np.logaddexp.reduce(odds)
+
+
+def probability_of(state, place, scores, transitions):
+    """The share of the odds that remains once all other states are forbidden in that place."""
+    forced = [*scores[:place], np.where(np.arange(len(transitions)) == state, scores[place], -np.inf)]
+    return np.exp(log_odds_of(forced + scores[place + 1 :], transitions) - log_odds_of(scores, transitions))
+
+
 def test_paths_joined_from_slices_are_the_best_of_all(spark, monkeypatch):
     monkeypatch.setattr(best_paths, "SLICE_STEPS", 4)
     random = np.random.default_rng(0)
@@ -53,6 +69,23 @@ def test_paths_joined_from_slices_are_the_best_of_all(spark, monkeypatch):
         assert {*totals} == {total_of(path, scores, transitions)} == {best_total(scores, transitions)}
 
 
+def test_probabilities_joined_from_slices_are_those_of_all_paths(spark, monkeypatch):
+    monkeypatch.setattr(best_paths, "SLICE_STEPS", 4)
+    random = np.random.default_rng(2)
+    # States persist, so evidence carries across many slices. The odds themselves would overflow.
+    transitions = random.normal(size=(3, 3)) + 4 * np.eye(3)
+    lengths = {None: 5, 1: 1, 2: 4, 3: 16, 4: 17, 5: 70}
+    chains = {key: random.normal(900, 1, (length, 3)).tolist() for key, length in lengths.items()}
+    steps = [(key, position, own) for key, scores in chains.items() for position, own in enumerate(scores, 1)]
+    given = spark.createDataFrame(steps[::-1], "key int, position bigint, scores array<double>")
+    found = best_paths.with_state_probabilities(given, ["key"], transitions).collect()
+    assert len(found) == len(steps)
+    for key, position, _, probabilities, log_odds in found:
+        expected = [probability_of(state, position - 1, chains[key], transitions) for state in range(3)]
+        assert probabilities == pytest.approx(expected, abs=1e-8)
+        assert log_odds == pytest.approx(log_odds_of(chains[key], transitions), abs=1e-8)
+
+
 def test_the_loss_is_that_of_all_paths_and_its_gradient_that_of_small_steps():
     random = np.random.default_rng(1)
     model = ChainModel(np.array([*"abc"]), np.array([-1, 4, 9]), random.normal(size=(3, 3)), random.normal(size=(3, 3)))
@@ -99,9 +132,14 @@ def test_transitions_label_comments_that_say_nothing_however_the_examples_are_pa
     assert np.array_equal(again.weights, model.weights) and np.array_equal(again.transitions, model.transitions)
 
 
-def test_every_thread_gets_its_best_sequence_and_a_saved_model_repeats_it(spark, small):
+@pytest.fixture(scope="module")
+def trained(spark, small):
     store = Store(spark, small)
-    acts = thread_act_sequences(spark, store)
+    return store, thread_act_sequences(spark, store)
+
+
+def test_every_thread_gets_its_best_sequence_and_a_saved_model_repeats_it(spark, trained):
+    store, acts = trained
     quality, model = store.read("model_quality/act_sequences").first(), saved_sequence_model(store)
     assert quality.withheld > 100 and quality.accuracy > quality.baseline + 0.35
 
@@ -121,11 +159,32 @@ def test_every_thread_gets_its_best_sequence_and_a_saved_model_repeats_it(spark,
     assert rows(store.read("thread_act_sequences")) == before and store.superseded("models/act_sequences") == []
 
 
+def test_confidences_are_those_of_the_saved_model_and_low_where_it_errs(spark, trained):
+    store, acts = trained
+    model, threads = saved_sequence_model(store), defaultdict(list)
+    rated = act_confidences(spark, store).join(acts, ["msg_id", "position", "act"])
+    found = rated.join(discussion(store).select("msg_id", "discourse_label"), "msg_id").orderBy("position").collect()
+    assert len(found) == acts.count() and store.superseded("models/act_sequences") == []
+    for row in found:
+        assert sum(row.act_probabilities) == pytest.approx(1, abs=1e-5)
+        threads[tuple(row[name] for name in THREAD)].append(row)
+    for comments in threads.values():
+        scores, middle = [row.act_scores for row in comments], comments[len(comments) // 2]
+        alone = probability_of(model.labels.tolist().index(middle.act), middle.position - 1, scores, model.transitions)
+        whole = np.exp(middle.thread_score - log_odds_of(scores, model.transitions))
+        assert (middle.confidence, middle.sequence_probability) == pytest.approx((alone, whole), abs=1e-6)
+
+    labelled = [(row.confidence, row.act == row.discourse_label) for row in found if row.discourse_label]
+    right, wrong = ([confidence for confidence, is_right in labelled if is_right == kind] for kind in (True, False))
+    assert np.mean(right) > np.mean(wrong)
+
+
 def test_without_labels_there_are_no_acts_until_some_arrive(spark, store_of):
     def comment(msg_id, label=None):
         return {"msg_id": msg_id, "msg_kind": "issue", "msg_timestamp": at("2024-01-01"), "discourse_label": label}
 
     store = store_of(messages=[comment(1)])
     assert rows(thread_act_sequences(spark, store)) == [(1, 1, None, [], [], 0)]
+    assert rows(act_confidences(spark, store), "act", "confidence", "act_probabilities") == [(None, None, [])]
     land(store.source.path, "messages", [comment(2, "question")])
     assert rows(thread_act_sequences(spark, store, retrain=False)) == [(n, n, "question", [0], [0], 0) for n in (1, 2)]
