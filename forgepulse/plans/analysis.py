@@ -17,7 +17,8 @@ from forgepulse.operators.upsert import update
 from forgepulse.plans.message_insights import message_insights_run
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.settings import AS_OF
-from forgepulse.sources.store import Source, open_store
+from forgepulse.sources.store import Source, Store, open_store
+from forgepulse.text.act_sequences import thread_act_sequences
 from forgepulse.text.clusters import cluster_repos
 from forgepulse.text.discourse import discourse_acts
 from forgepulse.text.topics import repo_topics
@@ -29,21 +30,29 @@ _COUNTS = ("questions", "positive", "negative", "novel", "watched_metrics", "ano
 
 
 def ml_collection_run(
-    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, as_of: datetime = AS_OF
+    spark: SparkSession,
+    source: Source,
+    scope: Scope = EVERYTHING,
+    as_of: datetime = AS_OF,
+    whole_threads: bool = False,
+    learned_vectors: bool = False,
 ) -> DataFrame:
     """Run the cluster, topic, discourse, anomaly and message jobs for the scope's repositories, and end the phase.
 
     The first run trains the models on all repositories, and later ones reuse them. Once clusters and topics are
     too old they are learned again, for all repositories, since their numbers change. Returns one row per repository
     with a digest of the findings. One in the state ``Ignore`` is analysed too, but keeps its status and time.
+
+    With ``whole_threads``, the acts written to ``discourse_acts`` are those of each thread's best sequence. With
+    ``learned_vectors``, novelty goes by learned word vectors. Both take longer to train than the usual models.
     """
     store, scope = open_store(spark, source), scope.all_time()
     retrain = store.read("corpus_trainings").where(F.col("trained_at") >= moment(as_of - MAX_MODEL_AGE)).isEmpty()
     clusters = cluster_repos(spark, store, scope=scope, retrain=retrain)
     topics = repo_topics(spark, store, scope=scope, retrain=retrain)
-    discourse_acts(spark, store, scope, retrain=False)
+    _label_acts(store, scope, whole_threads)
     days = metric_anomalies(spark, store, scope, as_of)
-    message_insights_run(spark, store, scope)
+    message_insights_run(spark, store, scope, learned_vectors)
     if retrain:
         store.append("corpus_trainings", spark.range(1).select(moment(as_of).alias("trained_at")))
     done = store.read("repos", scope).where("ml_status IS DISTINCT FROM 'Ignore'")
@@ -65,3 +74,12 @@ def ml_collection_run(
     )
     columns = ["repo_id", "messages", "cluster", "top_topic", *_COUNTS, "ml_status", "ml_last_collected"]
     return report.select(*columns).fillna(0, ["messages", *_COUNTS])
+
+
+def _label_acts(store: Store, scope: Scope, whole_threads: bool) -> None:
+    if whole_threads:
+        thread_act_sequences(store.spark, store, scope, retrain=False)
+        acts = store.read("thread_act_sequences", scope).withColumnRenamed("act", "discourse_act")
+        store.replace_repos("discourse_acts", acts.select("msg_id", "repo_id", "position", "discourse_act"), scope)
+    else:
+        discourse_acts(store.spark, store, scope, retrain=False)

@@ -10,7 +10,7 @@ from forgepulse.operators.ranking import first_per_key
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, spread, stage
 from forgepulse.sources.store import Source, Store, open_store
-from forgepulse.text import novelty, sentiment
+from forgepulse.text import embeddings, novelty, sentiment
 from forgepulse.text.cleaning import discussion
 
 RECENT_DAYS = 30
@@ -19,15 +19,19 @@ _COUNTED = {"messages": "true", **sentiment.class_conditions("sentiment"), "nove
 _SUMMARY_VALUES = ("positive_ratio", "negative_ratio", "novel_count")
 
 
-def message_insights_run(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+def message_insights_run(
+    spark: SparkSession, source: Source, scope: Scope = EVERYTHING, learned_vectors: bool = False
+) -> DataFrame:
     """Score the scope's unscored discussion messages, and return each repository's mood in 15-day periods.
 
     The first run trains and saves the sentiment and novelty models; later ones reuse them. Writes
     ``message_scores``, the periods as ``message_summary``, each repository's last 30 days as
     ``message_daily_counts``, and its latest period's percent shift from earlier ones as ``message_shifts``.
+
+    Novelty goes by hashed words, or with ``learned_vectors`` by the model of ``discussion_embeddings``.
     """
     store = open_store(spark, source)
-    score_new_messages(store, scope)
+    score_new_messages(store, scope, learned_vectors)
     scores = store.read("message_scores", scope)
     periods = sentiment.count_in_periods(scores, **_COUNTED).selectExpr(
         "repo_id",
@@ -46,20 +50,26 @@ def message_insights_run(spark: SparkSession, source: Source, scope: Scope = EVE
     return summary
 
 
-def score_new_messages(store: Store, scope: Scope) -> None:
+def score_new_messages(store: Store, scope: Scope, learned_vectors: bool = False) -> None:
     """Append sentiment and novelty to ``message_scores`` for the messages that are not in it yet.
 
-    A new message is compared with the errors of all its repository's messages. Earlier verdicts stay.
+    A new message is compared with all its repository's messages that were scored by the same kind of vectors, as the
+    errors of the two kinds lie on different scales. Earlier verdicts stay.
     """
     scored = store.read("message_scores", scope)
     messages = spread(discussion(store, scope).select("msg_id", "repo_id", "msg_timestamp", "msg_text"))
     unscored = messages.join(scored, "msg_id", "left_anti")
     with_mood = sentiment.with_sentiment(unscored, sentiment.saved_or_trained_sentiment(store), store.read("emoticons"))
-    vectors = stage(novelty.with_word_vectors(with_mood))
     # Whichever repositories come first, the model of usual messages is learned from all.
-    usual = vectors if scope == EVERYTHING else novelty.with_word_vectors(discussion(store))
-    errors = stage(novelty.with_errors(vectors, novelty.saved_or_trained_novelty(store, usual)))
-    earlier = having_key(scored, errors.select("repo_id").distinct(), "repo_id").select(*errors.columns)
+    if learned_vectors:
+        errors = embeddings.saved_or_trained_embeddings(store).with_errors(embeddings.with_words(with_mood))
+    else:
+        vectors = stage(novelty.with_word_vectors(with_mood))
+        usual = vectors if scope == EVERYTHING else novelty.with_word_vectors(discussion(store))
+        errors = novelty.with_errors(vectors, novelty.saved_or_trained_novelty(store, usual))
+    errors = stage(errors.withColumn("learned_vectors", F.lit(learned_vectors)))
+    alike = scored.where(F.expr("learned_vectors IS TRUE") == learned_vectors)
+    earlier = having_key(alike, errors.select("repo_id").distinct(), "repo_id").select(*errors.columns)
     store.append("message_scores", novelty.with_novelty(errors, errors.unionByName(earlier)))
 
 

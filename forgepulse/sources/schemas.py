@@ -258,7 +258,8 @@ _REPOSITORY_FACTS = {
 _INSIGHTS = {
     "message_scores": Table(
         """msg_id bigint, repo_id bigint, msg_timestamp timestamp_ntz, sentiment int, confidence double,
-        score double, clean_length int, reconstruction_error double, threshold double, is_novel boolean""",
+        score double, clean_length int, reconstruction_error double, threshold double, is_novel boolean,
+        learned_vectors boolean""",
         key=("msg_id",),
     ),
     "topic_model_runs": Table(

@@ -56,6 +56,10 @@ class Embeddings:
             self.words.write.parquet((folder / "words").path)
             save_arrays(folder, **asdict(self.axes))
 
+    def with_errors(self, comments: DataFrame) -> DataFrame:
+        """Replace the comments' ``words`` by the ``reconstruction_error`` of their vectors."""
+        return with_errors(with_mean_vectors(comments, self.words, len(self.axes.mean)), self.axes)
+
 
 def discussion_embeddings(spark: SparkSession, source: Source, size: int = 300, seed: int = 0) -> DataFrame:
     """Learn a vector for every word that the discussions use twice, save the model, and write ``embedding_novelty``.
@@ -63,13 +67,9 @@ def discussion_embeddings(spark: SparkSession, source: Source, size: int = 300,
     Returns each ``word`` with its ``occurrences``, the ``messages`` that hold it, and its ``vector``.
     """
     store = open_store(spark, source)
-    comments = comment_words(store, EVERYTHING)
-    words = stage(SkipGram(size=size, seed=seed).fit(comments))
-    vectors = stage(with_mean_vectors(comments, words, size))
-    model = Embeddings(words, fit_usual(vectors, size))
-    model.save(store)
-    _write_novelty(store, vectors, model, EVERYTHING)
-    return words.where(F.col("word") != RARE).withColumnRenamed("texts", "messages")
+    model, vectors = _train(store, SkipGram(size=size, seed=seed))
+    _write_novelty(store, with_errors(vectors, model.axes), EVERYTHING)
+    return model.words.where(F.col("word") != RARE).withColumnRenamed("texts", "messages")
 
 
 def embedding_novelty(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
@@ -80,17 +80,25 @@ def embedding_novelty(spark: SparkSession, source: Source, scope: Scope = EVERYT
     """
     store = open_store(spark, source)
     if model := Embeddings.saved(store):
-        vectors = with_mean_vectors(comment_words(store, scope), model.words, len(model.axes.mean))
-        return _write_novelty(store, vectors, model, scope)
+        return _write_novelty(store, model.with_errors(comment_words(store, scope)), scope)
     discussion_embeddings(spark, store)
     return store.read("embedding_novelty", scope)
 
 
+def saved_or_trained_embeddings(store: Store) -> Embeddings:
+    """The store's model, which is learned now from all discussions if there is none or if it knows no word."""
+    return Embeddings.saved(store) or _train(store, SkipGram())[0]
+
+
 def comment_words(store: Store, scope: Scope) -> DataFrame:
-    """Stage the ``words`` and the ``clean_length`` of each comment's cleaned text."""
-    cleaned = with_clean_text(spread(discussion(store, scope).select("msg_id", "repo_id", "msg_text")))
-    words = "array_remove(split(clean_text, ' '), '') AS words"
-    return stage(cleaned.selectExpr("msg_id", "repo_id", "length(clean_text) AS clean_length", words))
+    """The scope's comments :func:`with_words`."""
+    return with_words(spread(discussion(store, scope).select("msg_id", "repo_id", "msg_text")))
+
+
+def with_words(messages: DataFrame) -> DataFrame:
+    """Stage the messages with the ``words`` and the ``clean_length`` of their cleaned text in place of ``msg_text``."""
+    kept, words = messages.drop("msg_text").columns, "array_remove(split(clean_text, ' '), '') AS words"
+    return stage(with_clean_text(messages).selectExpr(*kept, "length(clean_text) AS clean_length", words))
 
 
 def with_mean_vectors(comments: DataFrame, words: DataFrame, size: int) -> DataFrame:
@@ -127,6 +135,16 @@ def _mean_directions(texts: pa.Array, known: pa.Table, size: int) -> np.ndarray:
     return np.rint(1024 * unit_rows(sums)) / 1024
 
 
-def _write_novelty(store: Store, vectors: DataFrame, model: Embeddings, scope: Scope) -> DataFrame:
-    errors = stage(with_errors(vectors, model.axes))
+def _train(store: Store, skip_gram: SkipGram) -> tuple[Embeddings, DataFrame]:
+    """Learn and save a model, and return it with the vectors of all comments."""
+    comments = comment_words(store, EVERYTHING)
+    words = stage(skip_gram.fit(comments))
+    vectors = stage(with_mean_vectors(comments, words, skip_gram.size))
+    model = Embeddings(words, fit_usual(vectors, skip_gram.size))
+    model.save(store)
+    return model, vectors
+
+
+def _write_novelty(store: Store, errors: DataFrame, scope: Scope) -> DataFrame:
+    errors = stage(errors)
     return store.replace_repos("embedding_novelty", with_novelty(errors, errors), scope)

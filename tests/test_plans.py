@@ -6,6 +6,7 @@ from forgepulse.metrics.issues import issue_participants
 from forgepulse.plans import collection, refresh
 from forgepulse.plans.analysis import ml_collection_run
 from forgepulse.plans.message_insights import message_insights_run
+from forgepulse.text.embeddings import embedding_novelty
 from forgepulse.text.novelty import message_novelty
 from forgepulse.text.sentiment import message_sentiment
 from tests.support import (
@@ -102,6 +103,25 @@ def test_an_analysis_run_reports_its_tables_and_reuses_its_models(spark, tiny):
     assert rows(store.read("repos")) == tables["repos"]
 
 
+def test_an_analysis_run_by_whole_threads_and_learned_vectors_agrees_with_those_jobs(spark, tiny_store):
+    store = tiny_store
+    # Errors of hashed words from an earlier run, which must not move the threshold of the learned vectors.
+    hashed = spark.range(-50, 0).selectExpr("id AS msg_id", "1 AS repo_id", "9.0 AS reconstruction_error")
+    store.append("message_scores", hashed.withColumn("msg_timestamp", F.expr("TIMESTAMP_NTZ '2024-01-01'")))
+    report = ml_collection_run(spark, store, whole_threads=True, learned_vectors=True)
+    assert not store.has_written("models/discourse") and not store.has_written("models/novelty")
+
+    sequences, alone = store.read("thread_act_sequences"), embedding_novelty(spark, store)
+    assert rows(store.read("discourse_acts"), "msg_id", "discourse_act") == rows(sequences, "msg_id", "act")
+    assert_same_rows(store.read("message_scores").where("learned_vectors").select(*alone.columns), alone)
+    questions, novel = sequences.where("act = 'question'").count(), alone.where("is_novel").count()
+    assert questions and novel and rows(report, "sum(questions)", "sum(novel)") == [(questions, novel)]
+
+    before = rows(store.read("message_scores"))
+    message_insights_run(spark, store, Scope([1]), learned_vectors=True)
+    assert rows(store.read("message_scores")) == before and store.superseded("models/embeddings") == []
+
+
 def test_a_failing_view_keeps_its_rows_and_does_not_stop_the_others(spark, tiny, tiny_store):
     refresh.refresh_views(spark, tiny_store)
     for name in refresh.VIEWS.keys() - {"libyear_by_month"}:
