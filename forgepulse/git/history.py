@@ -15,7 +15,7 @@ from forgepulse.git.patches import changed_files
 from forgepulse.identity.addresses import ROLES, aliases, canonical_addresses, with_canonical_address
 from forgepulse.identity.affiliation import flag_stale
 from forgepulse.operators.joins import having_key, lacking_key, union_all
-from forgepulse.operators.upsert import upsert, with_new_ids
+from forgepulse.operators.upsert import replace_rows, upsert, with_new_ids
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, stage
 from forgepulse.settings import AS_OF, VERSION
@@ -35,7 +35,8 @@ def git_history_sync(
     longer lists is ``trimmed``. The table changes in a single write, so no commit is ever half stored.
 
     Repositories that lose rows are flagged stale. Also maintains ``commit_messages``, and writes the to-do lists
-    ``unread_commits`` and ``commits_without_message``.
+    ``unread_commits`` and ``commits_without_message``. Once the tables are in partitions, all that is read of the
+    other partitions is the column of ids, to find the greatest.
     """
     store = open_store(spark, source)
     sync = HistorySync.plan(store, scope, as_of)
@@ -43,7 +44,7 @@ def git_history_sync(
     def write_commits() -> None:
         # The flags go first: after the commits are written, a restart could not tell which rows are gone.
         flag_stale(store, sync.shrunk)
-        store.write_near("commits", sync.commits, sync.listed.select("repo_id"))
+        store.write_near("commits", sync.pulled, sync.applied_to)
 
     concurrently(spark, write_commits, sync.write_messages)
     return sync.outcomes.drop("stored_rows")
@@ -51,50 +52,70 @@ def git_history_sync(
 
 @dataclass(frozen=True)
 class HistorySync:
-    """The ``listed`` commits of pulled histories, each hash's outcome, and all ``commits`` as they are to be."""
+    """The ``listed`` commits of pulled histories, each hash's outcome, and their repositories' ``synced`` rows."""
 
     store: Store
     listed: DataFrame
     outcomes: DataFrame
-    commits: DataFrame
+    synced: DataFrame
 
     @classmethod
     def plan(cls, store: Store, scope: Scope, as_of: datetime) -> HistorySync:
         """Read the histories and compare them with the stored commits. No table is written yet."""
         listed = stage(read_history(store.read("git_log", scope)))
-        stored = store.read("commits").withColumnRenamed("cmt_commit_hash", "commit_hash")
         pulled = listed.select("repo_id").distinct()
+        stored = store.read_near("commits", pulled).withColumnRenamed("cmt_commit_hash", "commit_hash")
 
         def synced() -> DataFrame:
             fresh = file_rows(listed.where("files IS NOT NULL"), store.read("contributors"))
             parts = [
-                lacking_key(stored, pulled, "repo_id"),
                 having_key(stored, listed.where("files IS NULL"), COMMIT),
-                stage(_with_row_ids(fresh, stored, as_of)),
+                stage(_with_row_ids(fresh, stored, store.read("commits").select("cmt_id"), as_of)),
             ]
             return union_all(parts).withColumnRenamed("commit_hash", "cmt_commit_hash")
 
         outcomes = _outcomes(listed, having_key(stored, pulled, "repo_id"))
         return cls(store, listed, *concurrently(store.spark, lambda: stage(outcomes), synced))
 
+    @property
+    def pulled(self) -> DataFrame:
+        """The ids of the repositories whose histories are listed."""
+        return self.listed.select("repo_id").distinct()
+
     @property
     def shrunk(self) -> DataFrame:
         """The outcomes of the commits that lose rows."""
         return self.outcomes.where("file_rows < stored_rows")
 
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """Stored commit rows, with the synced ones in place of those of the pulled repositories."""
+        return union_all([lacking_key(stored, self.pulled, "repo_id"), self.synced])
+
     def write_messages(self) -> None:
         """Store the commits' messages and the two to-do lists."""
         store = self.store
         texts = self.listed.where("commit_message IS NOT NULL").select(*COMMIT, "commit_message")
-        earlier = store.read("commit_messages")
-        hashes = self.commits.selectExpr("repo_id", "cmt_commit_hash AS commit_hash").distinct()
         concurrently(
             store.spark,
-            lambda: store.write_near("commit_messages", upsert(earlier, texts, COMMIT), texts.select("repo_id")),
-            lambda: store.write("commits_without_message", lacking_key(hashes, earlier.unionByName(texts), COMMIT)),
+            lambda: store.write_near("commit_messages", self.pulled, lambda stored: upsert(stored, texts, COMMIT)),
+            lambda: self._list_missing_messages(texts),
             lambda: store.write("unread_commits", self.outcomes.where("outcome = 'unread'").select(*COMMIT)),
         )
 
+    def _list_missing_messages(self, texts: DataFrame) -> None:
+        """The first list covers all repositories. Later syncs renew only the part of those that they pulled."""
+        store, name = self.store, "commits_without_message"
+
+        def missing(commits: DataFrame, messages: DataFrame) -> DataFrame:
+            hashes = commits.selectExpr("repo_id", "cmt_commit_hash AS commit_hash").distinct()
+            return lacking_key(hashes, messages.unionByName(texts), COMMIT)
+
+        if store.has_written(name):
+            renewed = missing(self.synced, store.read_near("commit_messages", self.pulled))
+            store.rewrite(name, self.pulled, lambda stored: replace_rows(stored, renewed, self.pulled))
+        else:
+            store.write(name, missing(self.applied_to(store.read("commits")), store.read("commit_messages")))
+
 
 def read_history(git_log: DataFrame) -> DataFrame:
     """One row per listed commit with its message, identities and ``files``; null if it has no text."""
@@ -130,10 +151,10 @@ def file_rows(history: DataFrame, contributors: DataFrame) -> DataFrame:
     )
 
 
-def _with_row_ids(fresh: DataFrame, stored: DataFrame, as_of: datetime) -> DataFrame:
+def _with_row_ids(fresh: DataFrame, stored: DataFrame, used_ids: DataFrame, as_of: datetime) -> DataFrame:
     """Give rows new ids, except those that an earlier sync wrote just so: these stay as they are."""
     key = [*COMMIT, "cmt_file_no", "cmt_filename", *[f"cmt_{name}" for name in LINE_COUNTS]]
-    numbered = with_new_ids(fresh, key, "cmt_id", stored).withColumn("data_collection_date", moment(as_of))
+    numbered = with_new_ids(fresh, key, "cmt_id", used_ids).withColumn("data_collection_date", moment(as_of))
     earlier = stored.where("cmt_file_no IS NOT NULL")
     return union_all([having_key(earlier, fresh, key), lacking_key(numbered, earlier, key)])
 

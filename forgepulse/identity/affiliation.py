@@ -7,7 +7,7 @@ rules the latest that had started by the day wins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -44,20 +44,23 @@ def affiliate_commits(spark: SparkSession, source: Source, clear: bool = False)
     Use ``clear`` after editing the rules. The groups of the affected rows are flagged stale.
     """
     store = open_store(spark, source)
-    commits = store.read("commits")
-    if clear:
-        commits = commits.withColumns(dict.fromkeys(_AFFILIATION_COLUMNS, F.lit(None).cast("string")))
+    cleared = dict.fromkeys(_AFFILIATION_COLUMNS if clear else [], F.lit(None).cast("string"))
+
+    def complete(stored: DataFrame) -> DataFrame:
+        return affiliated(store, spread(stored.withColumns(cleared)), hot=hot_addresses(stored))
+
+    incomplete = store.read("commits").withColumns(cleared).where("author_affiliation IS NULL").select("repo_id")
     # The flags go first: after the commits are written, a restart could not tell which rows were new.
-    flag_stale(store, commits.where("author_affiliation IS NULL"))
-    written = store.write("commits", affiliated(store, spread(commits), hot=hot_addresses(commits)))
-    return written.select("cmt_id", *_AFFILIATION_COLUMNS)
+    flag_stale(store, incomplete)
+    store.write_near("commits", incomplete, complete)
+    return store.read("commits").select("cmt_id", *_AFFILIATION_COLUMNS)
 
 
 def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime | None = None) -> DataFrame:
     """Redo address and employer of the commit rows whose alias changed, and return old and new values.
 
     Aliases count as changed from ``since`` on, by default from where the previous run stopped. Rows that no
-    run has affiliated yet are completed in the same write.
+    run has affiliated yet are completed in the same write, which leaves all other partitions alone.
     """
     store = open_store(spark, source)
     commits, rules = store.read("commits"), store.read("email_rules")
@@ -74,36 +77,51 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
         changes = with_employer(changes, spans, f"{state}_email", "date", f"{state}_affiliation")
     changes = stage(changes)
 
+    def apply_changes(stored: DataFrame) -> DataFrame:
+        as_earlier = partial(with_employers, alias_rows=earlier_aliases, rules=rules, hot=hot_addresses(stored))
+        merged = completed(store, spread(stored), "author_affiliation", as_earlier)
+        for role in ROLES:
+            new_values = changes.where(F.col("role") == role).selectExpr(
+                "cmt_id", f"new_email AS {role}_email", f"new_affiliation AS {role}_affiliation"
+            )
+            merged = update(merged, new_values, ["cmt_id"])
+        return merged
+
     flag_stale(store, changes)
-    as_earlier = partial(with_employers, alias_rows=earlier_aliases, rules=rules, hot=hot_addresses(commits))
-    merged = completed(store, spread(commits), "author_affiliation", as_earlier)
-    for role in ROLES:
-        new_values = changes.where(F.col("role") == role).selectExpr(
-            "cmt_id", f"new_email AS {role}_email", f"new_affiliation AS {role}_affiliation"
-        )
-        merged = update(merged, new_values, ["cmt_id"])
-    store.write("commits", merged)
+    affected = union_all(rows.select("repo_id") for rows in (changes, commits.where("author_affiliation IS NULL")))
+    store.write_near("commits", affected, apply_changes)
     _advance_alias_mark(store, all_aliases, since)
     return changes.select("cmt_id", "role", "old_email", "old_affiliation", "new_email", "new_affiliation")
 
 
-def refresh_identities(store: Store, commits: DataFrame, *also_changed: DataFrame) -> None:
-    """Link, affiliate and apply changed aliases as the three separate jobs do, and write the rows as ``commits``.
+def refresh_identities(
+    store: Store, synced: Callable[[DataFrame], DataFrame] = lambda stored: stored, *also_changed: DataFrame
+) -> None:
+    """Link, affiliate and apply changed aliases as the three separate jobs do, in a single write of ``commits``.
 
-    The repositories of the affected rows are flagged stale, and so are those that occur in ``also_changed``. In
-    all others, the rows must be the stored ones.
+    ``synced`` first changes the stored rows. The rows that it adds must lack employers, and those that it removes
+    must lie in repositories that occur in ``also_changed``. These and all other affected repositories are flagged
+    stale. They are found from the addresses alone, and whole rows are read only from their partitions.
     """
     since, all_aliases = alias_mark(store), aliases(store.read("contributors"))
-    hot = hot_addresses(commits)
-    for role in ROLES:
-        changed = _changed_addresses(all_aliases, since).toDF(f"cmt_{role}_raw_email")
-        commits = update(commits, changed.selectExpr("*", "string(NULL) AS author_affiliation"), changed.columns)
+
+    def outdated(stored: DataFrame) -> DataFrame:
+        rows = synced(stored)
+        for role in ROLES:
+            changed = _changed_addresses(all_aliases, since).toDF(f"cmt_{role}_raw_email")
+            rows = update(rows, changed.selectExpr("*", "string(NULL) AS author_affiliation"), changed.columns)
+        return rows
+
+    def complete(stored: DataFrame) -> DataFrame:
+        hot = hot_addresses(synced(stored))
+        return with_accounts(affiliated(store, outdated(stored), hot=hot), store.read("contributors"), hot)
+
+    commits = outdated(store.read("commits"))
     affected = [commits.where("author_affiliation IS NULL"), *also_changed]
     flag_stale(store, *affected)
     links = commits.selectExpr("repo_id", "cmt_author_raw_email", "cntrb_id AS former").distinct()
     affected.append(with_accounts(links, store.read("contributors")).where("cntrb_id IS DISTINCT FROM former"))
-    complete = with_accounts(affiliated(store, commits, hot=hot), store.read("contributors"), hot)
-    store.write_near("commits", complete, union_all(rows.select("repo_id") for rows in affected))
+    store.write_near("commits", union_all(rows.select("repo_id") for rows in affected), complete)
     _advance_alias_mark(store, all_aliases, since)
 
 

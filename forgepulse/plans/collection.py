@@ -20,7 +20,7 @@ from forgepulse.ingest.activity import merge_activity
 from forgepulse.ingest.contributors import embedded_accounts, merge_contributors
 from forgepulse.ingest.threads import merge_threads
 from forgepulse.metrics.issues import with_closers
-from forgepulse.operators.joins import left_join_all, lookup, union_all
+from forgepulse.operators.joins import having_key, left_join_all, lookup, union_all
 from forgepulse.operators.upsert import update
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, stage
@@ -74,6 +74,7 @@ def secondary_collection_run(
     )
     comments = pull_request_details.merge_review_comments(store, pages).where("msg_kind = 'review'")
     held = {"reviews": reviews, "review_comments": comments, "commits": commits, "files": files}
+    held = {name: store.within(rows, scope) for name, rows in held.items()}
     report = stage(_report(store.read("repos", scope), "secondary", pages, held))
     _record_status(store, "secondary", report)
     return report.drop("was_collected")
@@ -89,8 +90,9 @@ def git_collection_run(
     """
     store = open_store(spark, source)
     sync = HistorySync.plan(store, scope, as_of)
-    concurrently(spark, lambda: resolve_authors(store, sync.commits, as_of), sync.write_messages)
-    refresh_identities(store, sync.commits, sync.shrunk)
+    commits = sync.applied_to(store.read("commits"))
+    concurrently(spark, lambda: resolve_authors(store, commits, as_of), sync.write_messages)
+    refresh_identities(store, sync.applied_to, sync.shrunk)
     concurrently(
         spark,
         lambda: commit_summaries.unknown_affiliation_cache(spark, store),
@@ -100,14 +102,13 @@ def git_collection_run(
 
     known = {"linked_commits": "cntrb_id IS NOT NULL", "affiliated_commits": f"author_affiliation <> '{UNKNOWN}'"}
     counts = (
-        store.read("commits", scope)
+        having_key(store.read_near("commits", sync.pulled), sync.pulled, "repo_id")
         .groupBy("repo_id", "cmt_commit_hash")
         .agg(*[F.expr(f"bool_or({condition}) AS {name}") for name, condition in known.items()])
         .groupBy("repo_id")
         .agg(F.count("*").alias("commits"), *[F.count_if(name).alias(name) for name in known])
     )
-    pulled = store.read("git_log", scope).select("repo_id").distinct()
-    report = stage(pulled.join(counts, "repo_id", "left").fillna(0))
+    report = stage(sync.pulled.join(counts, "repo_id", "left").fillna(0))
     status = report.select(
         "repo_id",
         F.lit("Success").alias("git_status"),
@@ -154,10 +155,13 @@ def _collect_core(store: Store, platform: int, scope: Scope, full: bool) -> Data
 
 
 def _merge_core(store: Store, platform: int, scope: Scope, pages: DataFrame) -> DataFrame:
-    """Merge threads, then their activity, then the closers if any changed, and return the staged report."""
+    """Merge threads, then their activity, then the closers if any changed, and return the staged report.
+
+    Closers and counts are worked out from the scope's rows alone.
+    """
     repos = store.read("repos", scope).where(F.col("platform_id") == platform)
-    issues, pull_requests = merge_threads(store, pages, platform)
-    messages, events = merge_activity(store, pages, platform)
+    issues, pull_requests = (store.within(rows, scope) for rows in merge_threads(store, pages, platform))
+    messages, events = (store.within(rows, scope) for rows in merge_activity(store, pages, platform))
     held = {
         "issues": issues.where("pull_request IS NULL"),
         "pull_requests": pull_requests,

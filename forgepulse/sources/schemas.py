@@ -128,6 +128,9 @@ _COMMITS = {
         key=("repo_id", "commit_hash"),
         partitioned_by=_BY_REPO,
     ),
+    "commits_without_message": Table(
+        "repo_id bigint, commit_hash string", key=("repo_id", "commit_hash"), partitioned_by=_BY_REPO
+    ),
     # Summaries are replaced for a whole repository or group at a time.
     "repo_summaries": Table(
         f"grain string, repo_id bigint, {_SUMMARY}", key=("repo_id",), sorted_by="repo_id", partitioned_by=_BY_REPO

@@ -79,7 +79,10 @@ class Store:
 
     def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
         """The current rows of a table in the scope's repositories. A declared table starts out empty."""
-        rows = self._current(name)
+        return self.within(self._current(name), scope)
+
+    def within(self, rows: DataFrame, scope: Scope) -> DataFrame:
+        """The rows that belong to the scope's repositories."""
         if scope.repo_ids is not None:
             rows = rows.where(F.col("repo_id").isin(list(scope.repo_ids)))
         if scope.repo_group_id is not None:
@@ -118,18 +121,19 @@ class Store:
         """
         return self._write(name, rows, "full", label)
 
-    def write_near(self, name: str, rows: DataFrame, batch: DataFrame) -> None:
-        """Replace a table by rows that differ from it only in the partitions that a batch falls into.
+    def write_near(self, name: str, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply a ``change`` that alters a table only in the partitions that a batch falls into.
 
-        Only those are written, unless this is the table's first write.
+        Only those are read and written, unless the table is not in partitions yet.
         """
         if self._partitions(name) is not None:
             batch = stage(batch.distinct())
-            rows = rows.where(F.expr(declaration(name).partitioned_by).isin(_touched(name, batch)))
-        if self.has_written(name):
-            self.rewrite(name, batch, lambda _: rows)
+            is_near = F.expr(declaration(name).partitioned_by).isin(_touched(name, batch))
+            self.rewrite(name, batch, lambda stored: change(stored).where(is_near))
+        elif self.has_written(name):
+            self.rewrite(name, batch, change)
         else:
-            self.write(name, rows)
+            self.write(name, change(self.read(name)))
 
     def replace_repos(self, name: str, rows: DataFrame, scope: Scope) -> DataFrame:
         """Let rows take the place of those that the scope's repositories have in a table, and return them."""

@@ -168,9 +168,10 @@ def summarise(rows: DataFrame, owner: str, *grains: str) -> DataFrame:
 
 
 def _commits_near(store: Store, repos: DataFrame) -> DataFrame:
-    """The commits of some repositories, and possibly others."""
+    """The commits of some repositories, and possibly of others that share their partitions."""
+    commits = store.read_near("commits", repos)
     listed = [repo_id for (repo_id,) in repos.select("repo_id").take(MAX_LISTED_REPOS + 1)]
-    return store.read("commits", Scope(listed) if len(listed) <= MAX_LISTED_REPOS else EVERYTHING)
+    return store.within(commits, Scope(listed)) if len(listed) <= MAX_LISTED_REPOS else commits
 
 
 def _table(level: str, grain: str, date_role: str, attribution: str) -> str:

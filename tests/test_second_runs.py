@@ -5,11 +5,14 @@ from datetime import date
 import pytest
 
 from forgepulse import Scope, Store
+from forgepulse.git.history import git_history_sync
+from forgepulse.identity.affiliation import affiliate_commits, reapply_changed_aliases
 from forgepulse.ingest.contributors import contributors_to_refresh, load_contributor_activity
 from forgepulse.ingest.threads import load_issues
 from forgepulse.plans import collection
 from forgepulse.streaming.activity import stream_message_counts
 from forgepulse.streaming.commits import stream_affiliate_commits
+from forgepulse.views import commit_summaries
 from tests.support import Stopped, StoppingStore, at, commit, key_of, land, log_text, page, repo, rows
 
 PATCH = "diff --git a/f b/f\n--- a/f\n+++ b/f\n+one\n+two\n"
@@ -58,6 +61,11 @@ def files_with(store, table, condition):
     return rows(store.read(table).where(condition), "_metadata.file_path")
 
 
+def scans_near(repo_id, plans):
+    """The lines of the plans that read the partition of a repository."""
+    return [line for plan in plans for line in plan.splitlines() if f"/part={repo_id // 256}" in line]
+
+
 def test_a_git_run_for_one_repository_rewrites_only_the_commits_that_change(spark, store_of):
     done = {"author_affiliation": "(Unknown)"}
     store = store_of(
@@ -73,6 +81,47 @@ def test_a_git_run_for_one_repository_rewrites_only_the_commits_that_change(spar
     assert files_with(store, "commits", "repo_id = 1000") == untouched
 
 
+def test_a_later_sync_reads_only_the_pulled_partitions_and_keeps_the_others_lists(spark, store_of, written_plans):
+    store = store_of(commits=[commit(1), commit(10**6, repo_id=1000)])
+    store.rewrite("commits", store.read("commits"), lambda stored: stored)
+    git_history_sync(spark, store)
+    store.rewrite("commits_without_message", store.read("commits"), lambda stored: stored)
+    told = {**pulled("b", 1, "bo@home.test"), "commit_message": "Fix it"}
+    land(store.source.path, "git_log", [pulled("a", 1, "ann@home.test"), told])
+    written_plans.clear()
+    git_history_sync(spark, store)
+    assert scans_near(1, written_plans) and not scans_near(1000, written_plans)
+    assert rows(store.read("commits_without_message")) == [(1, "a"), (1000, "h1000000")]
+    assert rows(store.read("commits"), "repo_id", "cmt_id > 1000000") == [(1, True), (1, True), (1000, False)]
+
+
+@pytest.mark.parametrize("job, email", [(affiliate_commits, "bo@home.test"), (reapply_changed_aliases, "bo@corp.test")])
+def test_affiliating_leaves_the_files_of_finished_commits_alone(spark, store_of, job, email):
+    def finished(cmt_id, address, repo_id):
+        return commit(cmt_id, address, repo_id=repo_id, author_email=address, author_affiliation="(Unknown)")
+
+    alias = {"alias_email": "bo@home.test", "canonical_email": "bo@corp.test", "cntrb_active": 1}
+    store = store_of(
+        commits=[commit(1), finished(2, "cy@home.test", 1000), finished(3, "bo@home.test", 2000)],
+        contributors=[{"cntrb_id": key_of(7), "aliases": [{**alias, "cntrb_last_modified": at("2024-12-24")}]}],
+    )
+    store.rewrite("commits", store.read("commits"), lambda stored: stored)
+    untouched = files_with(store, "commits", "repo_id = 1000")
+    job(spark, store)
+    credited = rows(store.read("commits"), "cmt_id", "author_email")
+    assert credited == [(1, "ann@corp.test"), (2, "cy@home.test"), (3, email)]
+    assert files_with(store, "commits", "repo_id = 1000") == untouched
+
+
+def test_a_stale_group_of_two_thousand_repositories_reads_only_their_commits(spark, store_of, written_plans):
+    repos = [*[repo(n, rg_recache=1) for n in range(2000)], repo(5000, group=2)]
+    store = store_of(repos=repos, commits=[commit(n, repo_id=n) for n in (1, 1999, 5000)])
+    store.rewrite("commits", store.read("commits"), lambda stored: stored)
+    rebuilt = commit_summaries.rebuild_stale_group_summaries(spark, store)
+    assert rows(rebuilt.where("grain = 'year'"), "repo_group_id", "patches") == [(1, 2)]
+    assert scans_near(1999, written_plans) and not scans_near(5000, written_plans)
+
+
 def test_a_later_load_leaves_the_files_of_old_issues_alone(spark, store_of):
     store = store_of(issues=[{"issue_id": 10**6, "repo_id": 1, "issue_src_id": 1}])
     store.rewrite("issues", store.read("issues"), lambda stored: stored)
