@@ -12,6 +12,7 @@ between, and reads every leaf's proof off them. A full page fetches about as man
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -41,6 +42,7 @@ _SUMMARY_FILE = "manifest.json"
 _COORDINATES = ["tree", "level", "position"]
 _NODES = "tree bigint, width bigint, level bigint, position bigint, digest string"
 _PROVEN = {"subroot": "string", "root": "string", "proof": "array<struct<before: string, after: string>>"}
+_PACKED = ("tree", "width", "n_groups", "positions", "leaves", "nodes")
 _PROOF = pa.list_(pa.struct({"before": pa.string(), "after": pa.string()}))
 
 
@@ -163,6 +165,43 @@ def multiproofs(manifest: Manifest, entries: DataFrame) -> DataFrame:
     return _fetch(manifest, _paged(manifest, entries)).withColumnRenamed("_page", "page")
 
 
+def packed_proofs(manifest: Manifest, entries: DataFrame) -> DataFrame:
+    """The multiproofs of some entries, one row per page, for a receiver who has only the root.
+
+    A row names its ``tree``, the ``width`` of that and ``n_groups``, and lists its entries' ``keys``, ``positions``
+    and ``leaves``, a repeated entry once. ``nodes`` has the fetched digests, without coordinates, which follow from
+    the positions. :func:`with_packed_roots` checks such rows.
+    """
+    pages = _paged(manifest, entries.select("key", "leaf", "tree", "position").distinct())
+    seats = F.expr("sort_array(collect_list(struct(position, key, leaf))) AS seats")
+    nodes = F.expr(f"sort_array(collect_list(struct(tree = {CROWN}, level, position, digest))) AS nodes")
+    fetched = _fetch(manifest, pages).groupBy("_page").agg(nodes)
+    packed = pages.groupBy("_page", "tree", "_width").agg(seats).join(fetched, "_page", "left")
+    return packed.selectExpr(
+        "tree",
+        "_width AS width",
+        f"{manifest.n_groups}L AS n_groups",
+        "seats.key AS keys",
+        "seats.position AS positions",
+        "seats.leaf AS leaves",
+        "coalesce(nodes.digest, array()) AS nodes",
+    )
+
+
+def with_packed_roots(proofs: DataFrame) -> DataFrame:
+    """Add the ``root`` to which each of the :func:`packed_proofs` leads, hashing every shared node once.
+
+    All leaves of a proof belong to the dataset with that root. It is null if the proof is malformed: if anything in it
+    is null, a position is repeated or outside its tree, or its digests are not just the ones needed.
+    """
+
+    @F.arrow_udf("string")
+    def root_of(packed: pa.Array) -> pa.Array:
+        return pa.array([_packed_root(*proof.values()) for proof in packed.to_pylist()], pa.string())
+
+    return proofs.withColumn("root", root_of(F.struct(*_PACKED)))
+
+
 def leaf_digest(fields: Sequence[ColumnOrName]) -> Column:
     """The digest of a row's fields, each written as ``-`` if null, or else as its UTF-8 length, a colon and itself."""
     texts = [column(field).cast("string") for field in fields]
@@ -243,6 +282,24 @@ def _fetch(manifest: Manifest, pages: DataFrame) -> DataFrame:
     return lookup(requests, manifest.nodes, _COORDINATES, "inner")
 
 
+def _packed_root(
+    tree: int, width: int, n_groups: int, positions: list[int], leaves: list[str], nodes: list[str]
+) -> str | None:
+    if None in (tree, width, n_groups, positions, leaves, nodes) or None in positions + leaves + nodes:
+        return None
+    seated = {position: leaf for position, leaf in zip(positions, leaves) if 0 <= position < width}
+    wanted = [(tree, *node) for node in missing_nodes(seated, width)]
+    wanted += [(CROWN, *node) for node in missing_nodes([tree], n_groups)]
+    fits = 0 <= tree < n_groups and 0 < len(seated) == len(positions) == len(leaves) and len(wanted) == len(nodes)
+    if not fits or not all(re.fullmatch("[0-9a-f]{64}", digest) for digest in leaves + nodes):
+        return None
+    given = {tree: defaultdict(dict), CROWN: defaultdict(dict)}
+    for (owner, level, position), digest in zip(wanted, nodes):
+        given[owner][level][position] = digest
+    subroot, _ = _unfolded(seated, given[tree], width)
+    return _unfolded({tree: subroot}, given[CROWN], n_groups)[0]
+
+
 def _unfolded(
     leaves: Mapping[int, str], fetched: Mapping[int, Mapping[int, str]], width: int
 ) -> tuple[str, dict[int, list[tuple[str, str]]]]:

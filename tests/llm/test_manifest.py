@@ -7,7 +7,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forgepulse.llm import manifest as manifest_module
-from forgepulse.llm.manifest import Manifest, absent_entries, audit, build_manifest, missing_nodes, multiproofs, prove
+from forgepulse.llm.manifest import (
+    Manifest,
+    absent_entries,
+    audit,
+    build_manifest,
+    missing_nodes,
+    multiproofs,
+    packed_proofs,
+    prove,
+    with_packed_roots,
+)
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import rows
 
@@ -95,6 +105,27 @@ def test_a_page_fetches_each_node_once_and_none_that_it_can_derive(manifest):
     assert rows(fetched.where("tree >= 0"), "level", "position") == [(2, 1), (3, 1), (4, 1), (5, 1)]
 
 
+def test_packed_proofs_lead_to_the_root_without_the_manifest_unless_anything_is_changed(spark, manifest):
+    some = manifest.entries.where("key % 3 IS DISTINCT FROM 1")
+    packed = packed_proofs(manifest, some.union(some))
+    proofs = [row.asDict() for row in packed.collect()]
+    assert sorted(leaf for proof in proofs for leaf in proof["leaves"]) == [leaf for (leaf,) in rows(some, "leaf")]
+
+    own = next(proof for proof in proofs if proof["keys"] == [65, 66])
+    (first, second), nodes = own["leaves"], own["nodes"]
+    # Deliberately corrupted proofs: some that are well formed but untrue, and some that are malformed.
+    untrue = [{"leaves": [second, first]}, {"leaves": [first, digest("forged")]}, {"nodes": nodes[::-1]}]
+    malformed = [
+        *[{"nodes": other} for other in (nodes[1:], [*nodes, first], [None, *nodes[1:]], ["", *nodes[1:]], None)],
+        *[{"positions": other} for other in ([1, 1], [1, 37], [1], [])],
+        {"tree": -1},
+    ]
+    changed = [own | change for change in untrue + malformed]
+    received = spark.createDataFrame(proofs + changed, packed.schema.toNullable())
+    found = [row.root and row.root == manifest.root for row in with_packed_roots(received).collect()]
+    assert found == [True] * len(proofs) + [False] * len(untrue) + [None] * len(malformed)
+
+
 def test_a_written_manifest_tells_altered_unknown_and_repeated_rows(spark, manifest, tmp_path):
     manifest.write(str(tmp_path / "manifest"))
     # Deliberately corrupted rows: another text, a null turned empty, a shifted field, and many forgeries of one id.
@@ -122,10 +153,11 @@ def test_order_and_page_size_do_not_change_the_root(spark, manifest, monkeypatch
 
 def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):
     lone, nothing = documents(spark, GIVEN[:1]), documents(spark, [])
-    found = audit(build_manifest(lone, FIELDS), lone)
+    found = audit(recorded := build_manifest(lone, FIELDS), lone)
+    assert rows(with_packed_roots(packed_proofs(recorded, recorded.entries)), "nodes", "root") == [([], recorded.root)]
     assert rows(found, "root", "subroot", "proof", "verified") == [(leaf_of(GIVEN[0]), leaf_of(GIVEN[0]), [], True)]
     empty = build_manifest(nothing, FIELDS)
-    assert empty.root is None and rows(audit(empty, nothing)) == []
+    assert empty.root is None and rows(audit(empty, nothing)) == rows(packed_proofs(empty, empty.entries)) == []
     assert rows(audit(empty, lone), "verified") == [(False,)]
 
 
