@@ -41,6 +41,7 @@ LEAST_SCORE, GREATEST_SCORE = -(2**62), 2**62
 _ROUTED_QUERIES = 256
 _SCORES = 1 << 19
 
+_RANGE = "struct<slot: bigint, least: double, greatest: double>"
 _QUERY = ["query", "id", "label", "vector", "lows", "highs"]
 
 
@@ -79,25 +80,17 @@ class VectorIndex:
         tree = SplitTree.grow(space, space.matrix(sample.limit(wanted).toArrow()["vector"].combine_chunks()), seed)
         shared = rows.sparkSession.sparkContext.broadcast((tree.root, tree.points, tree.children))
 
-        @F.arrow_udf("bigint")
-        def leaf_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(SplitTree(space, *shared.value).place(space.matrix(vectors)))
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _placed(batches, SplitTree(space, *shared.value))
 
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = SplitTree(space, *shared.value)
-            seen = own.empty_ranges()
-            for batch in batches:
-                own.place(space.matrix(batch["vector"]), seen)
-            slots = np.flatnonzero(seen[1] >= 0)
-            yield pa.record_batch({"slot": slots, "least": seen[0].flat[slots], "greatest": seen[1].flat[slots]})
-
-        measured = rows.select("vector").mapInArrow(measure, "slot bigint, least double, greatest double")
+        content = F.unhex(F.sha2(F.concat(F.col("vector").cast("string"), "label"), 256))
+        rows = rows.drop("square").withColumn("content", content)
+        both = stage(rows.mapInArrow(place, f"{rows.schema.toNullable().toDDL()}, leaf bigint, range {_RANGE}"))
+        placed, measured = both.where("leaf IS NOT NULL").drop("range"), both.where("leaf IS NULL").select("range.*")
         slots, *ends = measured.groupBy("slot").agg(F.min("least"), F.max("greatest")).toArrow().columns
         ranges = tree.empty_ranges()
         for side, values in zip(ranges, ends):
             side.flat[slots.to_numpy()] = values.to_numpy()
-        content = F.unhex(F.sha2(F.concat(F.col("vector").cast("string"), "label"), 256))
-        placed = stage(rows.drop("square").withColumns({"leaf": leaf_of("vector"), "content": content}))
         shared_ranges = rows.sparkSession.sparkContext.broadcast(ranges)
         return cls(placed.drop("content"), _contenders(placed, depth), depth, space, shared, shared_ranges)
 
@@ -149,6 +142,19 @@ class VectorIndex:
         return top_per_group(found, ["query", "window"], [F.desc("score"), "id"], count, "rank")
 
 
+def _placed(batches: Iterator[pa.RecordBatch], tree: SplitTree) -> Iterator[pa.RecordBatch]:
+    """The rows with their ``leaf``, and then rows that hold nothing but a ``range`` of the distances met on the way."""
+    seen, batch = tree.empty_ranges(), None
+    kind = pa.struct({"slot": pa.int64(), "least": pa.float64(), "greatest": pa.float64()})
+    for batch in batches:
+        batch = batch.append_column("leaf", pa.array(tree.place(tree.space.matrix(batch["vector"]), seen)))
+        yield pa.record_batch([*batch.columns, pa.nulls(len(batch), kind)], [*batch.schema.names, "range"])
+    if len(slots := np.flatnonzero(seen[1] >= 0)):
+        ranges = pa.StructArray.from_arrays([slots, seen[0].flat[slots], seen[1].flat[slots]], fields=[*kind])
+        blanks = [pa.nulls(len(slots), column.type) for column in batch.columns]
+        yield pa.record_batch([*blanks, ranges], [*batch.schema.names, "range"])
+
+
 def _contenders(rows: DataFrame, depth: int) -> DataFrame:
     """Of each ``content``, the rows with the first ``depth`` ids and one more, as a query passes over its own id.
 
