@@ -3,6 +3,10 @@
 A shingle weighs its count in the text times 1 + ln((1 + N) / (1 + df)), where df of the corpus's N distinct texts
 have it. Boilerplate therefore counts for little when two texts are compared.
 
+What a large group of near copies shares is frequent too, while their edits are rare, so these weights alone would
+push the copies further apart the more of them there are. The shingles of a short edit are therefore weighed like the
+text around them. A longer passage of a text's own keeps its weight, and still tells the pages of a template apart.
+
 Every document frequency is exact, and no task holds them all. The texts are cut into bundles, and the range of hashes
 into stripes, both of bounded size. A bundle reports each of its shingles once, with a count, so even one that all
 texts have crowds no task. A stripe adds the reports up and tells each bundle the totals that are above one.
@@ -19,6 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +38,9 @@ BUNDLE_BYTES = 8 << 20
 # A sender cuts its report into about this many pieces at most. One tier of relays takes a corpus past 100 TB.
 FAN_OUT = 4096
 
+# Up to this many rare words in a row are an edit. More, a sentence's worth, are a passage of the text's own.
+EDIT_WORDS = 10
+
 _COUNTS = "bundle bigint, stripe bigint, shingles binary, counts binary"
 _COUNTS_SCHEMA = pa.schema({"bundle": pa.int64(), "stripe": pa.int64(), "shingles": pa.binary(), "counts": pa.binary()})
 
@@ -59,15 +67,31 @@ class ShingleWeights:
             prefix = commonest_first[values[commonest_first].cumsum() >= threshold * values.sum()]
             yield shingles[prefix[frequencies[prefix] > 1]]
 
-    def weigh(self, counts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        """The weights of shingles with these counts in a text and these document frequencies."""
-        return counts * (1 - np.log((1.0 + frequencies) / 2, dtype=np.float64) / (1 + np.log((1 + self.n_texts) / 2)))
+    def weigh(self, places: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """The weights of a text's distinct shingles, given their document frequencies and :func:`place_shingles`."""
+        levelled = self._with_edits_levelled(frequencies[places].astype(np.int64))
+        rarities = 1 - np.log((1 + levelled) / 2) / (1 + np.log((1 + self.n_texts) / 2))
+        return np.bincount(places, rarities, len(frequencies))
+
+    def _with_edits_levelled(self, frequencies: np.ndarray) -> np.ndarray:
+        """Frequencies in reading order, with every dip as short as an edit raised to the lower of its two sides.
+
+        None is raised above the text's number of copies, which is taken as the frequency that two thirds of it reach.
+        """
+        if not len(frequencies) or (copies := np.sort(frequencies)[len(frequencies) // 3]) == 1:
+            return frequencies
+        width = EDIT_WORDS + self.size
+        # The words at either end lie in fewer shingles, for which the zeros make up.
+        margin = np.repeat([copies, 0], [width - 1, self.size - 1])
+        highest = sliding_window_view(np.concatenate([margin, frequencies, margin[::-1]]), width).max(axis=1)
+        around = sliding_window_view(highest, width).min(axis=1)[self.size - 1 :][: len(frequencies)]
+        return np.maximum(frequencies, np.minimum(around, copies))
 
     def _described(self, texts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        counted = count_shingles(texts["text"].combine_chunks(), self.size)
-        for (shingles, counts), packed in zip(counted, texts["frequencies"].to_pylist(), strict=True):
+        placed = place_shingles(texts["text"].combine_chunks(), self.size)
+        for (shingles, places), packed in zip(placed, texts["frequencies"].to_pylist(), strict=True):
             frequencies = _unpacked(packed, len(shingles))
-            yield shingles, self.weigh(counts, frequencies), frequencies
+            yield shingles, self.weigh(places, frequencies), frequencies
 
 
 def count_shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -75,12 +99,12 @@ def count_shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.
 
     Case and ASCII punctuation are ignored. A text of fewer words than ``size``, but not none, is one shingle.
     """
-    for chunk in chunks(texts):
-        words = split_words(pc.utf8_lower(chunk))
-        hashes = words.hashes()
-        for start, end in pairwise(words.bounds):
-            shingles = gram_hashes(hashes[start:end], max(min(size, end - start), 1))
-            yield np.unique(shingles.view(np.int64), return_counts=True)
+    return (np.unique(shingles, return_counts=True) for shingles in _in_reading_order(texts, size))
+
+
+def place_shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text, the hashes of :func:`count_shingles`, and the place among them of each shingle in reading order."""
+    return (np.unique(shingles, return_inverse=True) for shingles in _in_reading_order(texts, size))
 
 
 def weigh_and_sign(
@@ -99,9 +123,9 @@ def weigh_and_sign(
 
     def sign_bundle(bundle: pa.Table, totals: pa.Table) -> pa.Table:
         frequencies, packed, buckets = _by_shingle(totals), [], []
-        for shingles, counts in count_shingles(bundle["text"].combine_chunks(), size):
+        for shingles, places in place_shingles(bundle["text"].combine_chunks(), size):
             own = values_of(shingles, *frequencies, default=1)
-            values = weights.weigh(counts, own)
+            values = weights.weigh(places, own)
             packed.append(_packed(own))
             buckets.append(sign(shingles, values) if values @ (own > 1) >= threshold * values.sum() else [])
         signed = bundle.drop_columns(["text", "bundle"]).append_column("frequencies", pa.array(packed, pa.binary()))
@@ -113,6 +137,14 @@ def weigh_and_sign(
     return texts.drop("bundle"), stage(signatures), weights
 
 
+def _in_reading_order(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    for chunk in chunks(texts):
+        words = split_words(pc.utf8_lower(chunk))
+        hashes = words.hashes()
+        for start, end in pairwise(words.bounds):
+            yield gram_hashes(hashes[start:end], max(min(size, end - start), 1)).view(np.int64)
+
+
 def _bundled(texts: DataFrame) -> DataFrame:
     """Add each text's ``node``, ``bytes`` and ``bundle``, which is a run of neighbours named by its first node."""
 

@@ -17,13 +17,25 @@ from tests.support import rows
 
 def tf_idf(texts):
     """The vector of each distinct text."""
-    counts = {}
+    in_order = {}
     for text in set(texts):
         words = folded_words(text.lower())
-        counts[text] = Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1) if words else 0))
-    frequency = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in frequency.items()}
-    return {text: {shingle: n * idf[shingle] for shingle, n in own.items()} for text, own in counts.items()}
+        in_order[text] = [tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1) if words else 0)]
+    frequency = Counter(shingle for own in in_order.values() for shingle in set(own))
+    vectors = {text: Counter() for text in in_order}
+    for text, own in in_order.items():
+        for shingle, n in zip(own, levelled([frequency[shingle] for shingle in own])):
+            vectors[text][shingle] += 1 + math.log((1 + len(in_order)) / (1 + n))
+    return vectors
+
+
+def levelled(frequencies):
+    """A shingle counts as rarer than two thirds of its text only as far as all those of eleven words in a row are."""
+    ascending = sorted(frequencies)
+    for i, own in enumerate(frequencies):
+        starts = range(max(i - 14, -4), min(i, len(frequencies) - 11) + 1)
+        passages = [max(frequencies[max(start, 0) : start + 15]) for start in starts]
+        yield max(own, min([ascending[len(ascending) // 3], *passages]))
 
 
 def classes_by_all_pairs(texts):
@@ -160,6 +172,16 @@ def test_boilerplate_does_not_make_texts_alike(spark):
     assert drop_near_duplicates(numbered(spark, texts)).count() == len(texts)
 
 
+@pytest.mark.parametrize("copies", [3, 400])
+def test_near_copies_are_found_however_many_there_are(spark, copies):
+    base = random_words(1, 150)
+    # Three edits leave a plain similarity of 0.81 or more with the original, and twelve leave far less than 0.8.
+    group = [base, *[edited(base, seed, 3) for seed in range(copies)]]
+    others = [edited(base, 1000, 12), *[random_words(seed, 150) for seed in range(2, 100)]]
+    found = with_duplicate_classes(numbered(spark, [" ".join(words) for words in group + others]))
+    assert rows(found, "doc_id", "class_id") == [(n, n if n > copies else 0) for n in range(len(group + others))]
+
+
 def test_groups_that_span_many_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 4 * near_dedup.MIN_TEXT_BYTES)
     base, chain = random_words(1, 250), [random_words(2, 150)]
@@ -167,10 +189,14 @@ def test_groups_that_span_many_blocks_lose_no_link(spark, monkeypatch):
         chain.append(edited(chain[-1], seed, 2))
     group = [edited(base, seed, 1 + seed % 5) for seed in range(80)]
     strays = [edited(group[4 + 5 * seed], 100 + seed, 1) for seed in range(10)]
-    texts = [" ".join(words) for words in group + strays + chain + [random_words(seed, 8) for seed in range(3, 3000)]]
+    distant = [edited(base, 200 + seed, 5 + seed % 3) for seed in range(24)]
+    distant += [edited(distant[2 + 3 * seed], 300 + seed, 1) for seed in range(6)]
+    unrelated = [random_words(seed, 8) for seed in range(3, 3000)]
+    texts = [" ".join(words) for words in group + strays + chain + distant + unrelated]
     expected = classes_by_all_pairs(texts)
     assert rows(with_duplicate_classes(numbered(spark, texts)), "doc_id", "class_id") == list(enumerate(expected))
-    assert 3 < len(set(expected[:90])) < 70 and len(set(expected[90:121])) == 1
+    assert len(set(expected[:90])) == 1 and len(set(expected[90:121])) == 1
+    assert 3 < len(set(expected[121:151])) < 20
 
 
 def test_the_corpus_agrees_with_comparing_all_pairs(spark, small):
