@@ -5,13 +5,13 @@ Addresses compare exactly, and an alias is followed one step only; see ``people`
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.operators.hot_keys import hot_keys
-from forgepulse.operators.joins import salted_lookup
+from forgepulse.operators.joins import bounded_lookup, lookup, salted_lookup
 from forgepulse.sources.store import Source, Store, open_store
 
 ROLES = ("author", "committer")
@@ -20,12 +20,10 @@ ROLES = ("author", "committer")
 def link_commits_to_contributors(spark: SparkSession, source: Source) -> DataFrame:
     """Write each commit row's author account (``cntrb_id``) and canonical address to ``commits``."""
     store = open_store(spark, source)
-    contributors = store.read("contributors")
-    known = address_owners(contributors).join(canonical_addresses(aliases(contributors)), "address", "left")
-    commits = store.read("commits").drop("cntrb_id")
-    raw = "cmt_author_raw_email"
-    joined = salted_lookup(commits, known.withColumnRenamed("address", raw), raw, hot_keys(commits, raw))
-    written = store.write("commits", joined.withColumn("author_email", F.coalesce("canonical", raw)).drop("canonical"))
+    commits = with_address_facts(store.read("commits"), known_addresses(store.read("contributors")), ["author"])
+    email = F.coalesce("_author.canonical", "cmt_author_raw_email")
+    found = {"cntrb_id": F.col("_author.cntrb_id"), "author_email": email}
+    written = store.write("commits", commits.withColumns(found).drop("_author"))
     return written.select("cmt_id", "repo_id", "cntrb_id", "author_email")
 
 
@@ -48,8 +46,29 @@ def address_owners(contributors: DataFrame) -> DataFrame:
     return held.where("address IS NOT NULL").groupBy("address").agg(F.min("cntrb_id").alias("cntrb_id"))
 
 
+def known_addresses(contributors: DataFrame) -> DataFrame:
+    """The :func:`address_owners`, each with its ``canonical`` address if it has an active alias."""
+    return address_owners(contributors).join(canonical_addresses(aliases(contributors)), "address", "left")
+
+
+def with_address_facts(commits: DataFrame, facts: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
+    """Add to whole commit rows a struct ``_<role>``: the row of ``facts``, unique per ``address``, for that role.
+
+    The rows are shuffled once for all roles, into tasks of bounded size.
+    """
+    raw = {role: f"cmt_{role}_raw_email" for role in roles}
+
+    def describe(people: DataFrame) -> DataFrame:
+        packed = facts.select("address", F.struct(*facts.drop("address").columns))
+        for role in roles:
+            people = lookup(people, packed.toDF(raw[role], f"_{role}"), raw[role])
+        return people
+
+    return bounded_lookup(commits, list(raw.values()), describe, "cmt_id")
+
+
 def hot_addresses(commits: DataFrame) -> DataFrame | None:
-    """The raw addresses on very many commit rows. Jobs that rewrite whole rows pass them on as ``hot``."""
+    """The raw addresses on very many commit rows. Jobs that look up every row pass them on as ``hot``."""
     return hot_keys(commits, F.explode(F.array(*[f"cmt_{role}_raw_email" for role in ROLES])))
 
 

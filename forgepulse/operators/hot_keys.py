@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import ColumnOrName, column
@@ -15,6 +15,9 @@ HOT_KEY_ROWS = 50_000
 # and takes the ordinary way, which is just as exact.
 MAX_HOT_KEYS = 100_000
 
+# A task that has to sort or aggregate wide rows is given about this many.
+TASK_ROWS = 250_000
+
 
 def hot_keys(rows: DataFrame, key: ColumnOrName) -> DataFrame | None:
     """Each ``_hot_key`` with the number of tasks, ``_shares``, that its rows would fill; None if there is none.
@@ -25,3 +28,8 @@ def hot_keys(rows: DataFrame, key: ColumnOrName) -> DataFrame | None:
     hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     with cached(hottest.selectExpr("_hot_key", f"ceil(count / {HOT_KEY_ROWS}) AS _shares")) as found:
         return None if found.isEmpty() else F.broadcast(stage(found))
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks it takes to give none more than ``TASK_ROWS`` of so many rows, and to leave no core idle."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))

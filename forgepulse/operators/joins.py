@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.operators import hot_keys
 from forgepulse.session import stage
 
 
@@ -44,6 +45,28 @@ def salted_lookup(facts: DataFrame, table: DataFrame, key: str, hot: DataFrame |
     return salted.join(table.withColumn("_salt", F.lit(0)).unionByName(copies), [key, "_salt"], how).drop("_salt")
 
 
+def bounded_lookup(
+    facts: DataFrame, key: Sequence[str], describe: Callable[[DataFrame], DataFrame], row_id: str
+) -> DataFrame:
+    """Add to wide rows the columns that ``describe`` adds to their distinct keys. Null keys are equal.
+
+    However many joins that takes, the rows are shuffled just once, and not sorted. Spark sizes tasks by compressed
+    bytes, which says little about the memory that repetitive rows need, so these are dealt out by their number.
+    The rows of a hot key are spread by their ``row_id``.
+    """
+    keys = stage(describe(facts.groupBy(*key).agg(F.count("*").alias("_rows"))))
+    tasks = hot_keys.task_count(facts.sparkSession, keys.agg(F.zeroifnull(F.sum("_rows"))).first()[0])
+    shares = F.ceil(F.col("_rows") / hot_keys.HOT_KEY_ROWS)
+    keys = keys.withColumns({"_key": F.struct(*key), "_shares": shares}).drop(*key, "_rows")
+    hot = F.broadcast(keys.where("_shares > 1").select("_key", "_shares"))
+    salted = facts.withColumn("_key", F.struct(*key)).drop(*key).join(hot, "_key", "left")
+    salted = salted.withColumn("_salt", F.expr(f"coalesce(pmod(xxhash64({row_id}), _shares), 0)"))
+    copies = keys.withColumn("_salt", F.expr("explode(sequence(0, _shares - 1))"))
+    salted, copies = (side.drop("_shares").repartition(tasks, "_key", "_salt") for side in (salted, copies))
+    joined = salted.join(copies.hint("shuffle_hash"), ["_key", "_salt"], "left")
+    return joined.select("_key.*", "*").drop("_key", "_salt")
+
+
 def having_key(rows: DataFrame, others: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return lookup(rows, others.select(_names(key)), key, "left_semi")

@@ -1,9 +1,14 @@
 from datetime import date
 
+import pyarrow.parquet as pq
+import pytest
+
 from forgepulse import Store
+from forgepulse.identity.addresses import link_commits_to_contributors
 from forgepulse.identity.affiliation import affiliate_commits, reapply_changed_aliases, refresh_identities
 from forgepulse.identity.people import identity_clusters
 from forgepulse.identity.resolution import resolve_commit_authors
+from forgepulse.operators import hot_keys
 from tests.support import assert_matches_sql, at, commit, key_of, land, page, repo, rows
 
 
@@ -128,3 +133,24 @@ def test_people_are_joined_through_active_aliases_only(spark, store_of):
     apart = [{"cntrb_id": key_of(n), "cntrb_email": "", "aliases": [None, alias("3@x", "4@x", 0)]} for n in (50, 51)]
     people = identity_clusters(spark, store_of(contributors=chain + apart)).drop("cntrb_id").distinct()
     assert rows(people) == [(key_of(0), 40, 41), (key_of(50), 1, 0), (key_of(51), 1, 0)]
+
+
+@pytest.fixture
+def busy_store(store_of, monkeypatch):
+    """Rows for twenty tasks, half of them by one author and without a committer."""
+    monkeypatch.setattr(hot_keys, "TASK_ROWS", 100)
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 10)
+    own = [commit(n, "ann@home.test", cmt_committer_raw_email=None) for n in range(1000)]
+    account = {"cntrb_id": key_of(1), "aliases": [alias("ann@home.test", "ann@corp.test", modified="2025-01-02")]}
+    others = [commit(n, f"{n}@x.test") for n in range(1000, 2000)]
+    return store_of(commits=own + others, contributors=[account], email_rules=[rule("corp.test", "Corp")])
+
+
+def most_rows_sorted_by_a_task(store):
+    return max(pq.read_metadata(file.removeprefix("file://")).num_rows for file in store.read("commits").inputFiles())
+
+
+def test_linking_gives_each_task_a_bounded_number_of_rows(spark, busy_store):
+    found = rows(link_commits_to_contributors(spark, busy_store), "cmt_id", "cntrb_id", "author_email")
+    assert found == [(n, key_of(1), "ann@corp.test") if n < 1000 else (n, None, f"{n}@x.test") for n in range(2000)]
+    assert most_rows_sorted_by_a_task(busy_store) <= 200
