@@ -20,13 +20,14 @@ from forgepulse.identity.addresses import (
     aliases,
     canonical_addresses,
     completed,
-    hot_addresses,
+    known_addresses,
     with_accounts,
+    with_address_facts,
     with_canonical_address,
 )
-from forgepulse.operators.joins import having_key, union_all
+from forgepulse.operators.joins import lookup, union_all
 from forgepulse.operators.upsert import update
-from forgepulse.session import spread, stage
+from forgepulse.session import stage
 from forgepulse.sources.store import Source, Store, open_store
 
 UNKNOWN = "(Unknown)"
@@ -47,7 +48,8 @@ def affiliate_commits(spark: SparkSession, source: Source, clear: bool = False)
     cleared = dict.fromkeys(_AFFILIATION_COLUMNS if clear else [], F.lit(None).cast("string"))
 
     def complete(stored: DataFrame) -> DataFrame:
-        return affiliated(store, spread(stored.withColumns(cleared)), hot=hot_addresses(stored))
+        canonical = canonical_addresses(aliases(store.read("contributors")))
+        return _reaffiliated(store, with_address_facts(stored.withColumns(cleared), canonical))
 
     incomplete = store.read("commits").withColumns(cleared).where("author_affiliation IS NULL").select("repo_id")
     # The flags go first: after the commits are written, a restart could not tell which rows were new.
@@ -70,22 +72,20 @@ def reapply_changed_aliases(spark: SparkSession, source: Source, since: datetime
 
     roles = [f"'{role}', cmt_{role}_raw_email, cmt_{role}_date" for role in ROLES]
     people = commits.selectExpr("cmt_id", "repo_id", f"stack(2, {', '.join(roles)}) AS (role, raw, date)")
-    changes = having_key(people, _changed_addresses(all_aliases, since).toDF("raw"), "raw")
-    spans = employment_spans(rules)
+    changed = _changed_addresses(all_aliases, since).toDF("raw")
     for state, known in {"old": earlier_aliases, "new": all_aliases}.items():
-        changes = with_canonical_address(changes, canonical_addresses(known), "raw", f"{state}_email")
+        changed = with_canonical_address(changed, canonical_addresses(known), "raw", f"{state}_email")
+    changes, spans = lookup(people, stage(changed), "raw", "inner"), employment_spans(rules)
+    for state in ("old", "new"):
         changes = with_employer(changes, spans, f"{state}_email", "date", f"{state}_affiliation")
     changes = stage(changes)
 
     def apply_changes(stored: DataFrame) -> DataFrame:
-        as_earlier = partial(with_employers, alias_rows=earlier_aliases, rules=rules, hot=hot_addresses(stored))
-        merged = completed(store, spread(stored), "author_affiliation", as_earlier)
-        for role in ROLES:
-            new_values = changes.where(F.col("role") == role).selectExpr(
-                "cmt_id", f"new_email AS {role}_email", f"new_affiliation AS {role}_affiliation"
-            )
-            merged = update(merged, new_values, ["cmt_id"])
-        return merged
+        # All rows of an address change alike, so they are merged by address, in the shuffle that completes the others.
+        moved = changes.selectExpr("raw AS address", "new_email", "true AS changed").distinct()
+        facts = canonical_addresses(earlier_aliases).join(moved, "address", "full")
+        facts = facts.selectExpr("address", "coalesce(new_email, canonical) AS canonical", "changed")
+        return _reaffiliated(store, with_address_facts(stored, facts), lambda role: F.col(f"_{role}.changed"))
 
     flag_stale(store, changes)
     affected = union_all(rows.select("repo_id") for rows in (changes, commits.where("author_affiliation IS NULL")))
@@ -103,24 +103,25 @@ def refresh_identities(
     must lie in repositories that occur in ``also_changed``. These and all other affected repositories are flagged
     stale. They are found from the addresses alone, and whole rows are read only from their partitions.
     """
-    since, all_aliases = alias_mark(store), aliases(store.read("contributors"))
-
-    def outdated(stored: DataFrame) -> DataFrame:
-        rows = synced(stored)
-        for role in ROLES:
-            changed = _changed_addresses(all_aliases, since).toDF(f"cmt_{role}_raw_email")
-            rows = update(rows, changed.selectExpr("*", "string(NULL) AS author_affiliation"), changed.columns)
-        return rows
+    since, contributors = alias_mark(store), store.read("contributors")
+    all_aliases = aliases(contributors)
+    changed = stage(_changed_addresses(all_aliases, since))
 
     def complete(stored: DataFrame) -> DataFrame:
-        hot = hot_addresses(synced(stored))
-        return with_accounts(affiliated(store, outdated(stored), hot=hot), store.read("contributors"), hot)
-
-    commits = outdated(store.read("commits"))
-    affected = [commits.where("author_affiliation IS NULL"), *also_changed]
+        marks = changed.selectExpr("alias_email AS address", "true AS changed")
+        rows = with_address_facts(synced(stored), known_addresses(contributors).join(marks, "address", "left"))
+        rows = rows.withColumn("cntrb_id", F.col("_author.cntrb_id"))
+        return _reaffiliated(store, rows, lambda _: F.expr("_author.changed OR _committer.changed"))
+
+    addresses = [f"cmt_{role}_raw_email" for role in ROLES]
+    state = "cntrb_id AS former", "author_affiliation IS NULL AS outdated"
+    people = synced(store.read("commits")).selectExpr("repo_id", *addresses, *state).distinct()
+    for raw in addresses:
+        people = update(people, changed.selectExpr(f"alias_email AS {raw}", "true AS outdated"), [raw])
+    links = stage(people.drop("cmt_committer_raw_email"))
+    affected = [links.where("outdated"), *also_changed]
     flag_stale(store, *affected)
-    links = commits.selectExpr("repo_id", "cmt_author_raw_email", "cntrb_id AS former").distinct()
-    affected.append(with_accounts(links, store.read("contributors")).where("cntrb_id IS DISTINCT FROM former"))
+    affected.append(with_accounts(links, contributors).where("cntrb_id IS DISTINCT FROM former"))
     store.write_near("commits", union_all(rows.select("repo_id") for rows in affected), complete)
     _advance_alias_mark(store, all_aliases, since)
 
@@ -201,6 +202,23 @@ def alias_mark(store: Store) -> datetime:
     return store.read("alias_mark").first().unprocessed_from
 
 
+def _reaffiliated(
+    store: Store, commits: DataFrame, is_outdated: Callable[[str], Column] = lambda _: F.lit(False)
+) -> DataFrame:
+    """Set address and employer in the rows that lack them, and in each role that ``is_outdated``.
+
+    The rows come from :func:`with_address_facts`, whose structs hold the ``canonical`` addresses and are dropped here.
+    """
+    spans, values = employment_spans(store.read("email_rules")), {}
+    is_incomplete = F.isnull("author_affiliation") if store.has_written("commits") else F.lit(True)
+    for role in ROLES:
+        commits = commits.withColumn(f"new_{role}_email", F.coalesce(f"_{role}.canonical", f"cmt_{role}_raw_email"))
+        commits = with_employer(commits, spans, f"new_{role}_email", f"cmt_{role}_date", f"new_{role}_affiliation")
+        for name in (f"{role}_email", f"{role}_affiliation"):
+            values[name] = F.when(is_incomplete | is_outdated(role), F.col(f"new_{name}")).otherwise(F.col(name))
+    return commits.withColumns(values).drop(*[f"new_{name}" for name in values], *[f"_{role}" for role in ROLES])
+
+
 def _modified_since(since: datetime) -> Column:
     return F.coalesce(F.col("cntrb_last_modified") >= moment(since), F.lit(False))
 

@@ -154,3 +154,12 @@ def test_linking_gives_each_task_a_bounded_number_of_rows(spark, busy_store):
     found = rows(link_commits_to_contributors(spark, busy_store), "cmt_id", "cntrb_id", "author_email")
     assert found == [(n, key_of(1), "ann@corp.test") if n < 1000 else (n, None, f"{n}@x.test") for n in range(2000)]
     assert most_rows_sorted_by_a_task(busy_store) <= 200
+
+
+@pytest.mark.parametrize("job", [reapply_changed_aliases, affiliate_commits])
+def test_affiliating_gives_each_task_a_bounded_number_of_rows(spark, busy_store, job):
+    job(spark, busy_store)
+    found = rows(busy_store.read("commits"), "cmt_id", "author_email", "author_affiliation", "committer_email")
+    assert found[:1000] == [(n, "ann@corp.test", "Corp", None) for n in range(1000)]
+    assert found[1000:] == [(n, f"{n}@x.test", "(Unknown)", f"{n}@x.test") for n in range(1000, 2000)]
+    assert most_rows_sorted_by_a_task(busy_store) <= 200
