@@ -52,35 +52,34 @@ def git_history_sync(
 
 @dataclass(frozen=True)
 class HistorySync:
-    """The ``listed`` commits of pulled histories, each hash's outcome, and their repositories' ``synced`` rows."""
+    """The ``listed`` commits of the ``pulled`` repositories, each hash's outcome, and their ``synced`` rows."""
 
     store: Store
     listed: DataFrame
+    pulled: DataFrame
     outcomes: DataFrame
     synced: DataFrame
 
     @classmethod
     def plan(cls, store: Store, scope: Scope, as_of: datetime) -> HistorySync:
-        """Read the histories and compare them with the stored commits. No table is written yet."""
+        """Read the histories and compare them with the stored commits. No table is written yet.
+
+        All parts are staged, so the rows of the pulled repositories are compared once, however often they are read.
+        """
         listed = stage(read_history(store.read("git_log", scope)))
-        pulled = listed.select("repo_id").distinct()
-        stored = store.read_near("commits", pulled).withColumnRenamed("cmt_commit_hash", "commit_hash")
+        pulled = stage(listed.select("repo_id").distinct())
+        stored = having_key(store.read_near("commits", pulled), pulled, "repo_id")
+        stored = stored.withColumnRenamed("cmt_commit_hash", "commit_hash")
 
         def synced() -> DataFrame:
             fresh = file_rows(listed.where("files IS NOT NULL"), store.read("contributors"))
             parts = [
                 having_key(stored, listed.where("files IS NULL"), COMMIT),
-                stage(_with_row_ids(fresh, stored, store.read("commits").select("cmt_id"), as_of)),
+                _with_row_ids(fresh, stored, store.read("commits").select("cmt_id"), as_of),
             ]
-            return union_all(parts).withColumnRenamed("commit_hash", "cmt_commit_hash")
-
-        outcomes = _outcomes(listed, having_key(stored, pulled, "repo_id"))
-        return cls(store, listed, *concurrently(store.spark, lambda: stage(outcomes), synced))
+            return stage(union_all(parts).withColumnRenamed("commit_hash", "cmt_commit_hash"))
 
-    @property
-    def pulled(self) -> DataFrame:
-        """The ids of the repositories whose histories are listed."""
-        return self.listed.select("repo_id").distinct()
+        return cls(store, listed, pulled, *concurrently(store.spark, lambda: stage(_outcomes(listed, stored)), synced))
 
     @property
     def shrunk(self) -> DataFrame:
@@ -108,7 +107,8 @@ class HistorySync:
 
         def missing(commits: DataFrame, messages: DataFrame) -> DataFrame:
             hashes = commits.selectExpr("repo_id", "cmt_commit_hash AS commit_hash").distinct()
-            return lacking_key(hashes, messages.unionByName(texts), COMMIT)
+            # No key is hot among distinct hashes, so the join may share their shuffle.
+            return hashes.join(messages.unionByName(texts), list(COMMIT), "left_anti")
 
         if store.has_written(name):
             renewed = missing(self.synced, store.read_near("commit_messages", self.pulled))

@@ -11,7 +11,7 @@ from forgepulse.functions.dates import moment
 from forgepulse.functions.keys import contributor_key
 from forgepulse.identity.addresses import address_owners
 from forgepulse.identity.affiliation import alias_mark
-from forgepulse.operators.joins import lookup
+from forgepulse.operators.joins import having_key, lookup
 from forgepulse.operators.upsert import upsert
 from forgepulse.session import concurrently, stage
 from forgepulse.settings import AS_OF, HUB
@@ -34,12 +34,13 @@ def resolve_authors(store: Store, commits: DataFrame, as_of: datetime) -> DataFr
     contributors = store.read("contributors")
     # An alias dated before the mark would count as applied to the commits already.
     dated = max(as_of, alias_mark(store))
-    authors = commits.selectExpr(
-        "cmt_author_raw_email AS email", "cmt_author_name", "repo_id", "cmt_commit_hash"
-    ).distinct()
+    authors = commits.selectExpr("cmt_author_raw_email AS email", "cmt_author_name", "repo_id", "cmt_commit_hash")
+    # Most addresses have an owner. Ruling those out first leaves few commits to count.
+    owners = address_owners(contributors).withColumnRenamed("address", "email")
+    strangers = stage(authors.select("email").distinct().join(owners, "email", "left_anti"))
     unowned = (
-        lookup(authors, address_owners(contributors).withColumnRenamed("address", "email"), "email")
-        .where("cntrb_id IS NULL")
+        having_key(authors, strangers, "email")
+        .unionByName(authors.where("email IS NULL"))
         .groupBy("email")
         .agg(
             F.min("cmt_author_name").alias("author_name"),

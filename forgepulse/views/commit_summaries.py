@@ -6,10 +6,10 @@ committer's date and credit its author. Summaries by other roles go to tables of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import sums
@@ -17,7 +17,7 @@ from forgepulse.functions.dates import check_period, leading_day
 from forgepulse.identity.addresses import ROLES, hot_addresses
 from forgepulse.identity.affiliation import UNKNOWN, affiliated
 from forgepulse.identity.exclusions import exclusions, without_excluded
-from forgepulse.operators.hot_keys import hot_keys
+from forgepulse.operators.hot_keys import hot_keys, task_count
 from forgepulse.operators.joins import having_key, lookup, salted_lookup, union_all
 from forgepulse.operators.upsert import replace_rows, update
 from forgepulse.scope import EVERYTHING, Scope
@@ -45,9 +45,10 @@ def repo_commit_summaries(
     """
     store = open_store(spark, source)
     rows = _stage_reported(store, store.read("commits"), store.read("repos"), date_role, attribution)
+    summaries = _summarise_all_grains(rows, "repo_id")
 
     def write(grain: str) -> DataFrame:
-        return store.write(_table("repo", grain, date_role, attribution), summarise(rows, "repo_id", grain))
+        return store.write(_table("repo", grain, date_role, attribution), summaries[grain])
 
     return union_all(concurrently(spark, *[partial(write, grain) for grain in GRAINS]))
 
@@ -154,7 +155,9 @@ def whole_commits(commits: DataFrame, *facts: str) -> DataFrame:
     return per_commit.agg(*sums(*_LINES), F.count("*").alias("file_rows"))
 
 
-def summarise(rows: DataFrame, owner: str, *grains: str) -> DataFrame:
+def summarise(
+    rows: DataFrame, owner: str, *grains: str, count_distinct: Callable[[str], Column] = F.count_distinct
+) -> DataFrame:
     """Total the reported commit rows per grain, ``owner`` column, address, employer and period.
 
     Of ``files`` and ``patches``, those are counted whose names the rows have.
@@ -163,7 +166,7 @@ def summarise(rows: DataFrame, owner: str, *grains: str) -> DataFrame:
     placed = rows.selectExpr("*", "year(day) AS year", f"stack({len(grains)}, {periods}) AS (grain, period)")
     return placed.groupBy("grain", owner, "email", "affiliation", "year", "period").agg(
         *[F.sum(lines).alias(lines.removeprefix("cmt_")) for lines in _LINES],
-        *[F.count_distinct(name).alias(count) for name, count in _NAMES.items() if name in rows.columns],
+        *[count_distinct(name).alias(count) for name, count in _NAMES.items() if name in rows.columns],
     )
 
 
@@ -187,16 +190,32 @@ def _replace_summaries(store: Store, level: str, owner: str, repos: DataFrame, *
     if repos.isEmpty():
         return store.read(_table(level, "year", *roles)).limit(0)
     rows = _stage_reported(store, _commits_near(store, repos), repos, *roles)
-    owners = repos.select(owner).distinct()
+    owners, summaries = repos.select(owner).distinct(), _summarise_all_grains(rows, owner)
 
     def replace(grain: str) -> DataFrame:
-        table, new = _table(level, grain, *roles), summarise(rows, owner, grain)
+        table, new = _table(level, grain, *roles), summaries[grain]
         store.rewrite(table, owners, lambda stored: replace_rows(stored, new, owners))
         return having_key(store.read_near(table, owners), owners, owner).select(*new.columns)
 
     return union_all(concurrently(store.spark, *[partial(replace, grain) for grain in GRAINS]))
 
 
+def _summarise_all_grains(rows: DataFrame, owner: str) -> dict[str, DataFrame]:
+    """:func:`summarise` staged rows by every grain, in one shuffle that brings each owner's rows of an address together.
+
+    Their names can then be counted where they are. Only the rows of a hot address are shuffled name by name instead.
+    """
+    person, parts = F.xxhash64(owner, "email"), []
+    tasks = task_count(rows.sparkSession, len(GRAINS) * rows.count())
+    if (hot := hot_keys(rows, person)) is not None:
+        parts.append(summarise(rows.join(hot, person == F.col("_hot_key"), "left_semi"), owner, *GRAINS))
+        rows = rows.join(hot, person == F.col("_hot_key"), "left_anti")
+    together = rows.repartition(tasks, owner, "email")
+    parts.append(summarise(together, owner, *GRAINS, count_distinct=lambda n: F.size(F.collect_set(n)).cast("bigint")))
+    summaries = stage(union_all(parts))
+    return {grain: summaries.where(F.col("grain") == grain) for grain in GRAINS}
+
+
 def _stage_reported(store: Store, commits: DataFrame, repos: DataFrame, date_role: str, attribution: str) -> DataFrame:
     """Stage the not excluded commit rows of ``repos``, so that their lookups serve all grains."""
     if not {date_role, attribution} <= set(ROLES):

@@ -8,8 +8,9 @@ import pytest
 
 from forgepulse import Scope, Store
 from forgepulse.cli import available_jobs
-from forgepulse.plans.collection import CORE_KINDS, core_collection_run
-from tests.support import physical_plan
+from forgepulse.plans.collection import CORE_KINDS, core_collection_run, git_collection_run
+from forgepulse.views.commit_summaries import repo_commit_summaries
+from tests.support import commit, log_text, physical_plan, repo, rows
 
 PER_THREAD = """
     issue_health issue_lifetimes pull_request_response_times pull_request_monthly_times pull_request_monthly_effort
@@ -41,6 +42,29 @@ def test_a_core_run_parses_each_kind_of_page_once(spark, tiny, written_plans):
     assert sum(plan.count("from_json(") for plan in written_plans) == len(CORE_KINDS[1])
 
 
+def test_a_git_run_compares_histories_once_and_counts_files_once_for_all_grains(spark, store_of, written_plans):
+    listed = [{"repo_id": 1, "commit_hash": "h1"}, {"repo_id": 1, "commit_hash": "h4", "log_text": log_text()}]
+    store = store_of(repos=[repo(1), repo(2)], commits=[commit(1), commit(2), commit(3, repo_id=2)], git_log=listed)
+    git_collection_run(spark, store)
+    assert sum(bool(re.search(r"Join \[[^]]*commit_hash.*LeftSemi", plan)) for plan in written_plans) == 1
+    # Once for repositories and once for groups.
+    assert sum(bool(re.search(r"Aggregate.*affiliation.*cmt_filename", plan)) for plan in written_plans) == 2
+
+
+def test_busy_and_quiet_authors_are_summarised_alike(spark, store_of, small_groups_are_hot):
+    days = ["2024-03-05", "2024-03-06", "2024-03-20", "2024-04-02"]
+    busy = [commit(n, "bot@corp.test", day, cmt_filename=f"{n % 2}.py") for n, day in enumerate(days)]
+    quiet = [commit(8, cmt_commit_hash="h9", cmt_filename=None), commit(9)]
+    found = repo_commit_summaries(spark, store_of(repos=[repo(1)], commits=busy + quiet)).where("grain <> 'week'")
+    assert rows(found, "left(email, 3)", "period", "added", "files", "patches") == [
+        ("ann", 0, 20, 1, 1),
+        ("ann", 3, 20, 1, 1),
+        ("bot", 0, 40, 2, 4),
+        ("bot", 3, 30, 2, 3),
+        ("bot", 4, 10, 1, 1),
+    ]
+
+
 class CountingStore(Store):
     """Notes, by table, every file that a job is given to read."""
 
