@@ -30,6 +30,14 @@ def strip(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(string.whitespace))
 
 
+def packed_hash(text: ColumnOrName) -> Column:
+    """Bytes that are equal exactly if the texts are, and about half as many if a text is lower-case hexadecimal."""
+    digits = F.unhex(text)
+    is_hexadecimal = F.lower(F.hex(digits)) == column(text)
+    as_is = F.concat(F.lit(b"\1"), column(text).cast("binary"))
+    return F.when(is_hexadecimal, F.concat(F.lit(b"\0"), digits)).otherwise(as_is)
+
+
 def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

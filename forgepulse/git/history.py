@@ -14,7 +14,7 @@ from forgepulse.git.headers import log_header, with_identities
 from forgepulse.git.patches import changed_files
 from forgepulse.identity.addresses import ROLES, aliases, canonical_addresses, with_canonical_address
 from forgepulse.identity.affiliation import flag_stale
-from forgepulse.operators.joins import having_key, lacking_key, union_all
+from forgepulse.operators.joins import having_key, lacking_key, sift, union_all
 from forgepulse.operators.upsert import replace_rows, upsert, with_new_ids
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, stage
@@ -66,20 +66,20 @@ class HistorySync:
 
         All parts are staged, so the rows of the pulled repositories are compared once, however often they are read.
         """
-        listed = stage(read_history(store.read("git_log", scope)))
+        listed = stage(read_history(store.read("git_log", scope)), compact=True)
         pulled = stage(listed.select("repo_id").distinct())
         stored = having_key(store.read_near("commits", pulled), pulled, "repo_id")
         stored = stored.withColumnRenamed("cmt_commit_hash", "commit_hash")
-
-        def synced() -> DataFrame:
-            fresh = file_rows(listed.where("files IS NOT NULL"), store.read("contributors"))
-            parts = [
-                having_key(stored, listed.where("files IS NULL"), COMMIT),
-                _with_row_ids(fresh, stored, store.read("commits").select("cmt_id"), as_of),
-            ]
-            return stage(union_all(parts).withColumnRenamed("commit_hash", "cmt_commit_hash"))
-
-        return cls(store, listed, pulled, *concurrently(store.spark, lambda: stage(_outcomes(listed, stored)), synced))
+        outcomes = stage(_outcomes(listed, stored), compact=True)
+        doubtful, kept = sift(stored, outcomes.where("outcome IN ('trimmed', 'replaced')"), COMMIT)
+        fresh = file_rows(listed.where("files IS NOT NULL"), store.read("contributors"))
+        parts = [
+            having_key(doubtful, listed.where("files IS NULL"), COMMIT),
+            kept,
+            _with_row_ids(fresh, stored, store.read("commits").select("cmt_id"), as_of),
+        ]
+        synced = stage(union_all(parts).withColumnRenamed("commit_hash", "cmt_commit_hash"), compact=True)
+        return cls(store, listed, pulled, outcomes, synced)
 
     @property
     def shrunk(self) -> DataFrame:

@@ -25,7 +25,7 @@ from forgepulse.identity.addresses import (
     with_address_facts,
     with_canonical_address,
 )
-from forgepulse.operators.joins import lookup, union_all
+from forgepulse.operators.joins import lookup, sift, union_all
 from forgepulse.operators.upsert import update
 from forgepulse.session import stage
 from forgepulse.sources.store import Source, Store, open_store
@@ -117,8 +117,10 @@ def refresh_identities(
     state = "cntrb_id AS former", "author_affiliation IS NULL AS outdated"
     people = synced(store.read("commits")).selectExpr("repo_id", *addresses, *state).distinct()
     for raw in addresses:
-        people = update(people, changed.selectExpr(f"alias_email AS {raw}", "true AS outdated"), [raw])
-    links = stage(people.drop("cmt_committer_raw_email"))
+        outdated = changed.selectExpr(f"alias_email AS {raw}", "true AS outdated")
+        likely, others = sift(people, outdated, raw)
+        people = update(likely, outdated, [raw]).unionByName(others)
+    links = stage(people.drop("cmt_committer_raw_email"), compact=True)
     affected = [links.where("outdated"), *also_changed]
     flag_stale(store, *affected)
     affected.append(with_accounts(links, contributors).where("cntrb_id IS DISTINCT FROM former"))

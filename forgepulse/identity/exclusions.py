@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.columns import sums
 from forgepulse.functions.dates import leading_day
 from forgepulse.identity.addresses import aliases, canonical_addresses, with_canonical_address
-from forgepulse.operators.joins import lacking_key, lookup
+from forgepulse.operators.joins import lacking_key, lookup, with_likely_match
 from forgepulse.operators.suffix_join import join_by_ending
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import stage
@@ -53,8 +53,11 @@ def exclusions(store: Store, commits: DataFrame, role: str) -> DataFrame:
 
 def without_excluded(rows: DataFrame, excluded: DataFrame) -> DataFrame:
     """The rows whose ``email`` is among the :func:`exclusions` neither for all groups nor for their own."""
-    rows = lacking_key(rows, excluded.where(F.col("holds_for") == ALL_GROUPS), "email")
-    return lacking_key(rows, excluded.withColumnRenamed("holds_for", "repo_group_id"), ["email", "repo_group_id"])
+    everywhere, in_group = excluded.where(F.col("holds_for") == ALL_GROUPS), ["email", "repo_group_id"]
+    by_group = excluded.withColumnRenamed("holds_for", "repo_group_id")
+    marked = with_likely_match(with_likely_match(rows, everywhere, "email", "_all"), by_group, in_group, "_own")
+    kept = lacking_key(lacking_key(marked.where("_all OR _own"), everywhere, "email"), by_group, in_group)
+    return kept.unionByName(marked.where("NOT (_all OR _own)")).drop("_all", "_own")
 
 
 def _matches(store: Store, addresses: DataFrame, *on: str) -> DataFrame:

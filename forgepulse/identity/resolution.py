@@ -11,7 +11,7 @@ from forgepulse.functions.dates import moment
 from forgepulse.functions.keys import contributor_key
 from forgepulse.identity.addresses import address_owners
 from forgepulse.identity.affiliation import alias_mark
-from forgepulse.operators.joins import having_key, lookup
+from forgepulse.operators.joins import having_key, lookup, sift
 from forgepulse.operators.upsert import upsert
 from forgepulse.session import concurrently, stage
 from forgepulse.settings import AS_OF, HUB
@@ -104,7 +104,8 @@ def with_resolved_addresses(contributors: DataFrame, resolved: DataFrame, as_of:
             moment(as_of).alias("cntrb_last_modified"),
         ),
     )
-    accounts = found.join(contributors, "cntrb_id", "left").select(
+    likely, _ = sift(contributors, resolved, "cntrb_id")
+    accounts = found.join(likely, "cntrb_id", "left").select(
         "cntrb_id",
         F.expr("first.login AS cntrb_login"),
         F.coalesce("cntrb_full_name", "first.author_name").alias("cntrb_full_name"),

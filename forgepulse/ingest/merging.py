@@ -98,13 +98,14 @@ def merge_sound_items(
     The first load writes the whole table. Later ones rewrite only the partitions of their keys, if it has any.
     """
     declared = TABLES[table]
-    deliveries = first_in_page(items, declared.key)
+    # One shuffle by key serves the choice within pages, that among them, and the join.
+    deliveries = first_in_page(items.repartition(*declared.key), declared.key)
     if stored is not None or not (declared.partitioned_by and store.has_written(table)):
         stored = store.read(table) if stored is None else stored
         return store.write(table, apply_deliveries(stored, table, deliveries, whole))
     ids_above = highest_id(store.read(table), declared.id_column)
     changed = stage(touched(apply_deliveries(store.read_near(table, items), table, deliveries, whole, ids_above)))
-    store.replace_keys(table, changed)
+    store.merge_keys(table, changed)
     kept = lacking_key(store.read(table), changed, declared.key).withColumn("change", F.lit("kept"))
     return union_all([changed, kept])
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from forgepulse.operators import hot_keys
 from forgepulse.session import stage
 
+# A filter of keys has at most this many words of 64 bits. With six keys to a word, about 2% of other keys pass it.
+FILTER_WORDS = 1 << 19
+
 
 def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows per key to a table with few, such that a hot key is split over many tasks.
@@ -28,6 +31,39 @@ def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: st
     return facts.withColumn("_zero", zero).join(table.withColumn("_zero", zero), [*key, "_zero"], how).drop("_zero")
 
 
+def with_likely_match(rows: DataFrame, others: DataFrame, key: str | Sequence[str], flag: str) -> DataFrame:
+    """Add a ``flag``, without a shuffle, that is true if the row's key occurs in ``others``, and seldom otherwise.
+
+    The keys of ``others``, among which nulls count as values, are broadcast as a Bloom filter of bounded size. The
+    more there are, the more rows are flagged for nothing, but none is ever missed.
+    """
+    key = _names(key)
+    # Equal numbers of different widths have different hashes.
+    common = rows.select(key).union(others.select(key)).dtypes
+    digest = f"xxhash64({', '.join(f'CAST({name} AS {kind})' for name, kind in common)})"
+    word = F.expr(f"{digest} & {FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (40, 46, 52, 58)))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return marked.withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+
+
+def sift(rows: DataFrame, others: DataFrame, key: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows where they lie: into those whose key may occur in ``others``, and those whose key surely does not.
+
+    Only the first part has to be shuffled for a join. Each part reads ``rows`` anew.
+    """
+    marked = with_likely_match(rows, others, key, "_likely")
+    return marked.where("_likely").drop("_likely"), marked.where("NOT _likely").drop("_likely")
+
+
+def sparse_lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
+    """A :func:`lookup` in which few rows find a match. The others are not shuffled, however large ``table`` is."""
+    likely, unmatched = sift(facts, table, key)
+    joined = lookup(likely, table, key, how)
+    return joined if how in ("inner", "left_semi") else union_all([joined, unmatched])
+
+
 def salted_lookup(facts: DataFrame, table: DataFrame, key: str, hot: DataFrame | None, how: str = "left") -> DataFrame:
     """A :func:`lookup` that spreads the rows of the ``hot`` keys, as ``hot_keys`` lists them, from the start.
 
@@ -54,7 +90,7 @@ def bounded_lookup(
     bytes, which says little about the memory that repetitive rows need, so these are dealt out by their number.
     The rows of a hot key are spread by their ``row_id``.
     """
-    keys = stage(describe(facts.groupBy(*key).agg(F.count("*").alias("_rows"))))
+    keys = stage(describe(facts.groupBy(*key).agg(F.count("*").alias("_rows"))), compact=True)
     tasks = hot_keys.task_count(facts.sparkSession, keys.agg(F.zeroifnull(F.sum("_rows"))).first()[0])
     shares = F.ceil(F.col("_rows") / hot_keys.HOT_KEY_ROWS)
     keys = keys.withColumns({"_key": F.struct(*key), "_shares": shares}).drop(*key, "_rows")

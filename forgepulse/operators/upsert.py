@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from forgepulse.operators.joins import lacking_key, lookup
+from forgepulse.operators.joins import lacking_key, lookup, sift, union_all
 
 # New ids are handed out by this many independent counters.
 ID_LANES = 8192
@@ -49,8 +49,9 @@ def upsert(
     ``kept``, ``updated`` or ``inserted``. Merging the same batch again changes nothing. If ``stored`` is only
     a part of its table, ``ids_above`` must be the greatest id of the whole.
 
-    These are two left joins. Unlike a full outer join they let Spark broadcast a small batch and leave the
-    stored rows where they are, and unlike an anti join they both reuse the shuffles that made the batch.
+    The stored rows that the batch cannot match stay where they are. The others meet it in two left joins. Unlike
+    a full outer join these let Spark broadcast a small batch, and unlike an anti join they both reuse the shuffles
+    that made the batch.
     """
     delivered = [field for field in batch.schema if field.name not in key]
     stored_columns = stored.columns
@@ -67,15 +68,18 @@ def upsert(
     values = {name: name for name in stored_columns} | {field.name: merged(field) for field in delivered}
     batch = batch.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
     packed = batch.select(*key, F.struct(*[field.name for field in delivered]).alias("_batch"))
-    existing = stored.join(packed, list(key), "left").selectExpr(
+    likely, unmatched = sift(stored, batch, key)
+    existing = likely.join(packed, list(key), "left").selectExpr(
         *[f"{value} AS {name}" for name, value in values.items()],
         "if(_batch IS NULL, 'kept', 'updated') AS change",
     )
-    matched = batch.join(stored.selectExpr(*key, "true AS _is_stored"), list(key), "left")
+    matched = batch.join(likely.selectExpr(*key, "true AS _is_stored"), list(key), "left")
     inserted = matched.where("_is_stored IS NULL").drop("_is_stored")
     if id_column:
         inserted = with_new_ids(inserted, key, id_column, stored, ids_above)
-    return existing.unionByName(inserted.withColumn("change", F.lit("inserted")), allowMissingColumns=True)
+    return union_all(
+        [existing, unmatched.withColumn("change", F.lit("kept")), inserted.withColumn("change", F.lit("inserted"))]
+    )
 
 
 def update(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from forgepulse.ingest.activity import merge_activity
 from forgepulse.ingest.contributors import embedded_accounts, merge_contributors
 from forgepulse.ingest.threads import merge_threads
 from forgepulse.metrics.issues import with_closers
-from forgepulse.operators.joins import having_key, left_join_all, lookup, union_all
+from forgepulse.operators.joins import having_key, left_join_all, lookup, sift, union_all
 from forgepulse.operators.upsert import update
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import concurrently, stage
@@ -168,11 +168,16 @@ def _merge_core(store: Store, platform: int, scope: Scope, pages: DataFrame) ->
         "events": events,
         "messages": messages,
     }
-    closed = with_closers(issues.withColumn("former_closer", F.col("closer_id")), events)
+
+    def with_changed_closers(rows: DataFrame) -> DataFrame:
+        closed = with_closers(rows.withColumn("former_closer", F.col("closer_id")), events)
+        return closed.where("closer_id IS DISTINCT FROM former_closer")
 
     def write_closers() -> None:
-        if not (changed := stage(closed.where("closer_id IS DISTINCT FROM former_closer"))).isEmpty():
-            store.replace_keys("issues", changed)
+        # The ids tell which issues change, so only those are shuffled with their texts.
+        if not (ids := stage(with_changed_closers(issues).select("issue_id"))).isEmpty():
+            likely, _ = sift(issues, ids, "issue_id")
+            store.merge_keys("issues", stage(with_changed_closers(likely), compact=True))
 
     return concurrently(store.spark, lambda: stage(_report(repos, "core", pages, held)), write_closers)[0]
 

@@ -18,6 +18,9 @@ from forgepulse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Unlike Spark's default codec, this one also shrinks hashes and other text that never repeats.
+COMPACT_CODEC = "zstd"
+
 # Python tasks hold several copies of a batch, and working arrays that are many times its size.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -68,13 +71,14 @@ def new_shared_folder(spark: SparkSession, prefix: str) -> Folder:
     return Folder(spark, shared) / f"{prefix}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, reader: SparkSession | None = None, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back, in their own session or the ``reader``.
 
     This cuts lineage in a way that survives the loss of executors, and it tells the optimizer the true
     size of the rows. The folder is made for this call alone and is removed when the application ends.
+    ``compact`` spends a little more time to take less disk.
     """
-    staged, folder = _written(rows, reader)
+    staged, folder = _written(rows, reader, COMPACT_CODEC if compact else None)
     _staged_in_block.get([]).append(folder)
     return staged
 
@@ -155,8 +159,8 @@ def send_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def _written(rows: DataFrame, reader: SparkSession | None = None) -> tuple[DataFrame, Folder]:
+def _written(rows: DataFrame, reader: SparkSession | None = None, codec: str | None = None) -> tuple[DataFrame, Folder]:
     folder = new_shared_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=codec)
     folder.remove_at_exit()
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder.path), folder

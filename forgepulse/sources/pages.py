@@ -172,7 +172,7 @@ def parse_pages(payloads: DataFrame, kinds: str | Sequence[str], shape: str | No
 def parsed_once(payloads: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Stage the parsed pages of several kinds. They stand in for ``payloads`` with readers of one kind at a time."""
     parsed = [parse_pages(payloads, kind).withColumn("docs", F.struct(F.col("doc").alias(kind))) for kind in kinds]
-    return stage(union_all(pages.drop("body", "doc") for pages in parsed))
+    return stage(union_all(pages.drop("body", "doc") for pages in parsed), compact=True)
 
 
 def is_parsed(payloads: DataFrame) -> bool:

@@ -25,10 +25,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.operators.joins import having_key
+from forgepulse.operators.joins import having_key, sparse_lookup
 from forgepulse.operators.upsert import replace_rows
 from forgepulse.scope import EVERYTHING, Scope
-from forgepulse.session import new_shared_folder, stage
+from forgepulse.session import COMPACT_CODEC, new_shared_folder, stage
 from forgepulse.sources.folders import Folder
 from forgepulse.sources.schemas import TABLES, Table, declaration
 
@@ -164,6 +164,21 @@ class Store:
         self.rewrite(name, keys, lambda stored: replace_rows(stored, _declared(rows, name), keys.distinct()), label)
         return rows
 
+    def merge_keys(self, name: str, rows: DataFrame) -> None:
+        """Like :meth:`replace_keys`, but rows that fall all over a whole table do not have it laid out in partitions.
+
+        That would shuffle every stored row, for partitions of which such batches rewrite most anyway. The rows that
+        stay are then copied in their order instead.
+        """
+        table = declaration(name)
+        if self._partitions(name) is not None or not _reaches_most(name, rows, self.read(name)):
+            self.replace_keys(name, rows)
+            return
+        kept = sparse_lookup(self.read(name), rows.select(*table.key), table.key, "left_anti")
+        added = _declared(rows, name).sortWithinPartitions(table.sorted_by or table.key[0])
+        with self.publishing(name) as folder:
+            added.unionByName(kept).write.parquet(folder.path, compression=COMPACT_CODEC)
+
     def rewrite(
         self, name: str, batch: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> None:
@@ -184,7 +199,7 @@ class Store:
         placed = _declared(change(rows), name).withColumn(_PARTITION, F.expr(table.partitioned_by))
         placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, table.sorted_by or table.key[0])
         with self.publishing(name, "partitions", label) as folder:
-            placed.write.partitionBy(_PARTITION).parquet(folder.path)
+            placed.write.partitionBy(_PARTITION).parquet(folder.path, compression=COMPACT_CODEC)
             # Spark leaves out a partition without rows, whose earlier folder would then stay in force.
             for earlier in replaced:
                 (folder / earlier.name).create()
@@ -276,7 +291,7 @@ class Store:
                 rows = rows.sortWithinPartitions(table.sorted_by)
         if (folder := self._labelled(name, label)) is None:
             with self.publishing(name, kind, label) as folder:
-                rows.write.parquet(folder.path)
+                rows.write.parquet(folder.path, compression=COMPACT_CODEC)
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -293,6 +308,12 @@ def _touched(name: str, batch: DataFrame) -> set[int]:
     return {number for (number,) in batch.selectExpr(declaration(name).partitioned_by).distinct().collect()}
 
 
+def _reaches_most(name: str, batch: DataFrame, stored: DataFrame) -> bool:
+    """Whether most of the stored rows belong to the partitions that a batch falls into."""
+    is_near = F.expr(declaration(name).partitioned_by).isin(_touched(name, batch))
+    return stored.agg(2 * F.count_if(is_near) > F.count("*")).first()[0]
+
+
 def _declared(rows: DataFrame, name: str) -> DataFrame:
     return _conform(rows, declaration(name)).select(*declaration(name).columns)
 

@@ -6,14 +6,16 @@ in the repository of their stored thread or commit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import leading_day
+from forgepulse.functions.strings import packed_hash
 from forgepulse.identity.addresses import linked
 from forgepulse.ingest.pull_request_details import all_reviews
-from forgepulse.operators.joins import having_key, lookup, union_all
-from forgepulse.operators.ranking import top_per_group, with_running
+from forgepulse.operators.hot_keys import hot_keys, task_count
+from forgepulse.operators.joins import having_key, lookup, sift, sparse_lookup, union_all
+from forgepulse.operators.ranking import with_running
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import stage
 from forgepulse.sources.store import Source, Store, open_store
@@ -27,16 +29,24 @@ FIRST_ACTIONS = 7
 def contributor_actions(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """Every action in a tracked repository, ranked per contributor and repository from the newest back.
 
-    Undated actions rank first, and actions by nobody known rank together as one contributor.
+    Undated actions rank first, and actions by nobody known rank together as one contributor. One shuffle by account
+    serves both ranks and logins. Only the actions of hot accounts are ranked apart, repository by repository.
     """
     store = open_store(spark, source)
-    tracked = lookup(all_actions(store, scope), store.read("repos").select("repo_id"), "repo_id", "inner")
+    repos = store.read("repos").select("repo_id")
+    tracked = stage(lookup(all_actions(store, scope), repos, "repo_id", "inner"), compact=True)
     newest_first = [F.desc_nulls_first("created_at"), "action"]
-    ranked = with_running(stage(tracked), ["repo_id", "cntrb_id"], newest_first, position="action_rank")
     logins = store.read("contributors").selectExpr("cntrb_id", "cntrb_login AS login")
-    return lookup(ranked, logins, "cntrb_id").select(
-        "repo_id", "cntrb_id", "login", "action", "created_at", "action_rank"
-    )
+    tasks, parts = task_count(spark, tracked.count()), []
+    if (hot := hot_keys(tracked, "cntrb_id")) is not None:
+        is_hot = F.col("cntrb_id").eqNullSafe(F.col("_hot_key"))
+        busy, tracked = tracked.join(hot, is_hot, "left_semi"), tracked.join(hot, is_hot, "left_anti")
+        ranked = with_running(busy, ["repo_id", "cntrb_id"], newest_first, position="action_rank")
+        parts.append(ranked.join(F.broadcast(logins.join(hot, is_hot, "left_semi")), "cntrb_id", "left"))
+    rank = F.row_number().over(Window.partitionBy("cntrb_id", "repo_id").orderBy(*newest_first)).cast("bigint")
+    ranked = tracked.repartition(tasks, "cntrb_id").withColumn("action_rank", rank)
+    parts.append(ranked.join(logins, "cntrb_id", "left"))
+    return union_all(parts).select("repo_id", "cntrb_id", "login", "action", "created_at", "action_rank")
 
 
 def first_contributions(
@@ -57,12 +67,12 @@ def first_contributions(
             commit_comments(store, scope),
         ]
     ).where("cntrb_id IS NOT NULL AND created_at IS NOT NULL")
-    by_person = lookup(actions, _main_accounts(store.read("contributors")), "cntrb_id").selectExpr(
+    by_person = sparse_lookup(actions, _main_accounts(store.read("contributors")), "cntrb_id").selectExpr(
         "repo_id", "coalesce(main_id, cntrb_id) AS cntrb_id", "action", "created_at"
     )
-    first = top_per_group(
-        by_person.distinct(), ["repo_id", "cntrb_id"], ["created_at", "action"], count, "action_rank"
-    )
+    # Equal actions share a rank, so they need no shuffle of their own to be told apart from the others.
+    rank = F.dense_rank().over(Window.partitionBy("repo_id", "cntrb_id").orderBy("created_at", "action"))
+    first = by_person.withColumn("action_rank", rank).where(f"action_rank <= {count:d}").distinct()
     tracked = having_key(first, store.read("repos", scope), "repo_id")
     return tracked.select("repo_id", "cntrb_id", "action_rank", "action", "created_at")
 
@@ -72,6 +82,7 @@ def all_actions(store: Store, scope: Scope = EVERYTHING) -> DataFrame:
     commits = linked(store, store.read("commits", scope)).selectExpr(
         "repo_id", "cntrb_id", "'commit' AS action", "cmt_author_timestamp AS created_at", "cmt_commit_hash"
     )
+    commits = commits.withColumn("cmt_commit_hash", packed_hash("cmt_commit_hash"))
     reviews = all_reviews(store, scope).selectExpr(
         "repo_id",
         "cntrb_id",
@@ -119,8 +130,9 @@ def commit_days(store: Store, scope: Scope) -> DataFrame:
 
 def commit_comments(store: Store, scope: Scope) -> DataFrame:
     """The comments on stored commits, as actions."""
-    commits = store.read("commits", scope).select("cmt_id", "repo_id")
-    return lookup(comments(store, "commit"), commits, "cmt_id", "inner").select(*ACTION)
+    written = comments(store, "commit")
+    likely, _ = sift(store.read("commits", scope).select("cmt_id", "repo_id"), written, "cmt_id")
+    return lookup(written, likely, "cmt_id", "inner").select(*ACTION)
 
 
 def comments(store: Store, kind: str) -> DataFrame:

@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import sums
+from forgepulse.functions.columns import ColumnOrName, sums
 from forgepulse.functions.dates import check_period, leading_day
+from forgepulse.functions.strings import packed_hash
 from forgepulse.identity.addresses import ROLES, hot_addresses
 from forgepulse.identity.affiliation import UNKNOWN, affiliated
 from forgepulse.identity.exclusions import exclusions, without_excluded
@@ -110,19 +111,24 @@ def unknown_affiliation_cache(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_commit_counts(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """Commit rows, distinct commits and distinct raw committer addresses per repository and day."""
-    commits = open_store(spark, source).read("commits", scope)
-    per_commit = whole_commits(commits, "cmt_committer_date", "cmt_committer_raw_email")
-    dated = per_commit.withColumn("day", leading_day("cmt_committer_date")).where("day IS NOT NULL")
-    return (
-        scope.during(dated, "day")
-        .groupBy("repo_id", "day")
-        .agg(
-            F.sum("file_rows").alias("commit_rows"),
-            F.count_distinct("cmt_commit_hash").alias("commits"),
-            F.count_distinct("cmt_committer_raw_email").alias("committers"),
+    """Commit rows, distinct commits and distinct raw committer addresses per repository and day.
+
+    A day's hashes and addresses are shuffled once, as sets. Only those of a hot day go one by one.
+    """
+    commits = open_store(spark, source).read("commits", scope).withColumn("day", leading_day("cmt_committer_date"))
+    dated, repo_day = scope.during(commits.where("day IS NOT NULL"), "day"), F.hash("repo_id", "day")
+
+    def counted(rows: DataFrame, count_distinct: Callable[[ColumnOrName], Column]) -> DataFrame:
+        return rows.groupBy("repo_id", "day").agg(
+            F.count("*").alias("commit_rows"),
+            count_distinct(packed_hash("cmt_commit_hash")).alias("commits"),
+            count_distinct("cmt_committer_raw_email").alias("committers"),
         )
-    )
+
+    if (hot := hot_keys(dated, repo_day)) is None:
+        return counted(dated, _set_size)
+    busy, quiet = (dated.join(hot, repo_day == F.col("_hot_key"), how) for how in ("left_semi", "left_anti"))
+    return counted(quiet, _set_size).unionByName(counted(busy, F.count_distinct))
 
 
 def repo_summaries(store: Store, grains: str | Sequence[str], scope: Scope = EVERYTHING) -> DataFrame:
@@ -211,11 +217,15 @@ def _summarise_all_grains(rows: DataFrame, owner: str) -> dict[str, DataFrame]:
         parts.append(summarise(rows.join(hot, person == F.col("_hot_key"), "left_semi"), owner, *GRAINS))
         rows = rows.join(hot, person == F.col("_hot_key"), "left_anti")
     together = rows.repartition(tasks, owner, "email")
-    parts.append(summarise(together, owner, *GRAINS, count_distinct=lambda n: F.size(F.collect_set(n)).cast("bigint")))
-    summaries = stage(union_all(parts))
+    parts.append(summarise(together, owner, *GRAINS, count_distinct=_set_size))
+    summaries = stage(union_all(parts), compact=True)
     return {grain: summaries.where(F.col("grain") == grain) for grain in GRAINS}
 
 
+def _set_size(values: ColumnOrName) -> Column:
+    return F.size(F.collect_set(values)).cast("bigint")
+
+
 def _stage_reported(store: Store, commits: DataFrame, repos: DataFrame, date_role: str, attribution: str) -> DataFrame:
     """Stage the not excluded commit rows of ``repos``, so that their lookups serve all grains."""
     if not {date_role, attribution} <= set(ROLES):
@@ -225,7 +235,8 @@ def _stage_reported(store: Store, commits: DataFrame, repos: DataFrame, date_rol
     wanted = having_key(spread(commits), repos, "repo_id")
     rows = _reported(affiliated(store, wanted, [attribution], addresses), date_role, attribution)
     grouped = salted_lookup(rows, repos.select("repo_id", "repo_group_id"), "repo_id", repo_ids, "inner")
-    return stage(without_excluded(grouped, excluded))
+    kept = without_excluded(grouped, excluded)
+    return stage(kept.withColumn("cmt_commit_hash", packed_hash("cmt_commit_hash")), compact=True)
 
 
 def _reported(commits: DataFrame, date_role: str, attribution: str) -> DataFrame:

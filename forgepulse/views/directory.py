@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.strings import ascii_lower
+from forgepulse.functions.strings import ascii_lower, packed_hash
 from forgepulse.functions.urls import base64_line, without_scheme
 from forgepulse.operators.joins import having_key, left_join_all, lookup
 from forgepulse.operators.ranking import with_overall_position
@@ -104,7 +104,7 @@ def repo_totals(store: Store, scope: Scope = EVERYTHING) -> list[DataFrame]:
 
 
 def _commit_totals(commits: DataFrame, name: str) -> DataFrame:
-    return commits.groupBy("repo_id").agg(F.count_distinct("cmt_commit_hash").alias(name))
+    return commits.groupBy("repo_id").agg(F.count_distinct(packed_hash("cmt_commit_hash")).alias(name))
 
 
 def _issue_totals(issues: DataFrame, name: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import hours_between
 from forgepulse.ingest.pull_request_details import fetched_hashes
-from forgepulse.operators.joins import having_key, left_join_all, lookup, with_children
+from forgepulse.operators.joins import having_key, left_join_all, lookup, sift, with_children
 from forgepulse.scope import EVERYTHING, Scope
+from forgepulse.session import stage
 from forgepulse.sources.store import Source, Store, open_store
 
 # The events of a pull request that are counted one by one.
@@ -78,12 +79,14 @@ def pull_request_response_times(spark: SparkSession, source: Source, scope: Scop
     store = open_store(spark, source)
     pull_requests = store.read("pull_requests", scope)
     tracked = lookup(pull_requests, store.read("repos").select("repo_id", "rg_name"), "repo_id", "inner")
+    fetched = fetched_hashes(store, pull_requests)
+    fetched = stage(fetched.select("pull_request_id", "repo_id", "sha", "pr_merge_commit_sha"), compact=True)
     wide = left_join_all(
-        with_commit_count(store, tracked),
+        with_commit_count(store, tracked, fetched=fetched),
         "pull_request_id",
         comment_times(store, pull_requests, scope),
         action_counts(store, pull_requests, scope),
-        change_sizes(store, pull_requests, scope),
+        change_sizes(store, pull_requests, scope, fetched),
     )
     return wide.select(
         "pull_request_id",
@@ -139,25 +142,34 @@ def last_closings(events: DataFrame) -> DataFrame:
     )
 
 
-def with_commit_count(store: Store, pull_requests: DataFrame, count_merge: bool = False) -> DataFrame:
-    """Add ``commit_count``: the distinct hashes, among them the merge commit only if ``count_merge``."""
+def with_commit_count(
+    store: Store, pull_requests: DataFrame, count_merge: bool = False, fetched: DataFrame | None = None
+) -> DataFrame:
+    """Add ``commit_count``: the distinct hashes, among them the merge commit only if ``count_merge``.
+
+    A caller that has the :func:`fetched_hashes` already can pass them as ``fetched``.
+    """
     nested = "array_distinct(array_compact(commit_shas))" if count_merge else _OWN_HASHES
-    fetched = fetched_hashes(store, pull_requests)
+    fetched = fetched_hashes(store, pull_requests) if fetched is None else fetched
     if not count_merge:
         fetched = fetched.where("sha IS DISTINCT FROM pr_merge_commit_sha")
     more = fetched.groupBy("pull_request_id").agg(F.count("*").alias("commit_count"))
-    total = F.expr(f"coalesce(commit_count, 0) + coalesce(array_size({nested}), 0)")
-    return pull_requests.join(more, "pull_request_id", "left").withColumn("commit_count", total)
+    counted = pull_requests.withColumn("_nested", F.expr(f"coalesce(array_size({nested}), 0)"))
+    total = F.expr("coalesce(commit_count, 0) + _nested")
+    return counted.join(more, "pull_request_id", "left").withColumn("commit_count", total).drop("_nested")
 
 
-def change_sizes(store: Store, pull_requests: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+def change_sizes(
+    store: Store, pull_requests: DataFrame, scope: Scope = EVERYTHING, fetched: DataFrame | None = None
+) -> DataFrame:
     """Per pull request with stored commits: their lines and distinct files, the merge commit left out."""
     nested = pull_requests.selectExpr("pull_request_id", "repo_id", f"explode({_OWN_HASHES}) AS sha")
-    fetched = fetched_hashes(store, pull_requests).where("sha IS DISTINCT FROM pr_merge_commit_sha")
-    hashes = nested.unionByName(fetched.select(*nested.columns))
+    fetched = fetched_hashes(store, pull_requests) if fetched is None else fetched
+    hashes = nested.unionByName(fetched.where("sha IS DISTINCT FROM pr_merge_commit_sha").select(*nested.columns))
     commits = store.read("commits", scope).withColumnRenamed("cmt_commit_hash", "sha")
+    likely, _ = sift(commits, hashes, ["repo_id", "sha"])
     return (
-        lookup(commits, hashes, ["repo_id", "sha"], "inner")
+        lookup(likely, hashes, ["repo_id", "sha"], "inner")
         .groupBy("pull_request_id")
         .agg(
             F.sum("cmt_added").alias("lines_added"),
