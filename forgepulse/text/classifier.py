@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import sums
+from forgepulse.functions.columns import once, sums
+from forgepulse.operators.descent import sum_by
 from forgepulse.session import cached, concurrently
 from forgepulse.sources.store import Store
 
@@ -69,11 +71,33 @@ class TokenClassifier:
                 self.model.save((folder / "classifier").path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the likeliest label as ``predicted``, and its probability as ``confidence``."""
+        """Add the likeliest label as ``predicted``, and its probability as ``confidence``.
+
+        Whole batches are scored at once, which spares MLlib's text and vector for every row.
+        """
         if not self.model:
             return rows.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(1.0)})
-        confidence = F.array_max(vector_to_array("_probabilities")).alias("confidence")
-        return self.model.transform(with_hashes(rows)).select(*rows.columns, "predicted", confidence)
+        vectorizer, bayes, names = self.model.stages
+        labels, present = np.array(names.getLabels(), object), bayes.theta.toArray().T
+        absent = np.log1p(-np.exp(present))
+        known = np.array([int(hashed or TOKEN_HASHES) for hashed in vectorizer.vocabulary])
+        without_tokens = bayes.pi.toArray() + absent.sum(axis=0)
+        shared = rows.sparkSession.sparkContext.broadcast((known, present - absent))
+
+        @F.arrow_udf("struct<predicted: string, confidence: double>")
+        def guess(hashes: pa.Array) -> pa.Array:
+            listed, gains = shared.value
+            place_of = np.full(TOKEN_HASHES + 1, -1, np.int32)
+            place_of[listed] = np.arange(len(listed))
+            owners, places = hashes.value_parent_indices().to_numpy(), place_of[hashes.flatten().to_numpy()]
+            cells = np.sort((owners * len(listed) + places)[places >= 0])
+            owners, places = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(listed))
+            evidence = sum_by(owners, gains[places], len(hashes)) + without_tokens
+            odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+            likeliest = pa.array(labels[evidence.argmax(axis=1)], pa.string())
+            return pa.record_batch({"predicted": likeliest, "confidence": 1 / odds.sum(axis=1)}).to_struct_array()
+
+        return rows.withColumn("_guess", once(guess(token_hashes()))).select(*rows.columns, "_guess.*")
 
 
 def is_withheld(*key: str | Column) -> Column:
@@ -117,9 +141,14 @@ def train_classifier(store: Store, name: str, examples: DataFrame) -> TokenClass
         return concurrently(store.spark, final, trial)[0]
 
 
+def token_hashes() -> Column:
+    """The hash of each of the ``tokens``."""
+    return F.expr(f"transform(tokens, token -> pmod(hash(token), {TOKEN_HASHES}))")
+
+
 def with_hashes(rows: DataFrame) -> DataFrame:
     """Add the ``_hashes`` of the ``tokens``, which are what a model reads."""
-    return rows.withColumn("_hashes", F.expr(f"transform(tokens, token -> string(pmod(hash(token), {TOKEN_HASHES})))"))
+    return rows.withColumn("_hashes", token_hashes().cast("array<string>"))
 
 
 def token_counter(examples: DataFrame, binary: bool) -> CountVectorizerModel:

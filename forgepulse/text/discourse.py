@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import once
@@ -17,11 +20,15 @@ from forgepulse.session import spread, stage
 from forgepulse.sources.store import Source, open_store
 from forgepulse.text.classifier import TokenClassifier, is_withheld, train_classifier
 from forgepulse.text.cleaning import Rewrite, discussion, rewritten
-from forgepulse.text.parts_of_speech import TAGGER, tag_shares, train_tagger
+from forgepulse.text.parts_of_speech import TAGGER, tag_counts, train_tagger
+from forgepulse.text.phrases import letter_runs
 
 MODEL = "discourse"
 THREAD = ("repo_id", "issue_id", "pull_request_id")
 
+# Messages find their neighbours within stretches of this many positions of a thread.
+STRETCH = 1024
+
 # The words of each emotion. A word may serve several.
 EMOTION_LEXICON = {
     "anger": ("angry", "hate", "awful"),
@@ -88,19 +95,25 @@ def count_emotions(
     messages: DataFrame, lexicon: Mapping[str, Sequence[str]] = EMOTION_LEXICON, stemmed: bool = False
 ) -> DataFrame:
     """Each ``msg_id`` with one count per emotion."""
-    lexicon, used = {name: [word.lower() for word in words] for name, words in lexicon.items()}, ascii_words("msg_text")
+    lexicon, text = {name: [word.lower() for word in words] for name, words in lexicon.items()}, F.col("msg_text")
     if stemmed:
         stems = F.transform(F.lit([*lexicon.values()]), lambda words: F.transform(words, stem))
         lexicon = dict(zip(lexicon, messages.sparkSession.range(1).select(stems).first()[0]))
-        used = F.transform(used, stem)
+        text = F.array_join(F.transform(ascii_words(text), stem), " ")
     listed = sorted({word for words in lexicon.values() for word in words})
-    messages = spread(messages.select("msg_id", "msg_text"))
-    hits = messages.select("msg_id", once(F.filter(used, lambda word: word.isin(listed))).alias("hits"))
+    serves = np.array([[word in words for words in lexicon.values()] for word in listed], np.int64)
 
-    def count(words: list[str]) -> Column:
-        return F.size(F.filter("hits", lambda hit: hit.isin(words))).cast("bigint")
+    @F.arrow_udf("array<bigint>")
+    def count(texts: pa.Array) -> pa.Array:
+        words, rows = letter_runs(texts)
+        places = pc.index_in(words, pa.array(listed, pa.string())).fill_null(-1).to_numpy()
+        counts, is_hit = np.zeros((len(texts), len(lexicon)), np.int64), places >= 0
+        np.add.at(counts, rows[is_hit], serves.reshape(len(listed), len(lexicon))[places[is_hit]])
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(lexicon), counts.ravel())
 
-    return hits.select("msg_id", *[count(words).alias(emotion) for emotion, words in lexicon.items()])
+    used = spread(messages.select("msg_id", "msg_text")).select("msg_id", once(text).alias("text"))
+    counted = used.select("msg_id", once(count("text")).alias("counts"))
+    return counted.select("msg_id", *[F.col("counts")[place].alias(emotion) for place, emotion in enumerate(lexicon)])
 
 
 def thread_features(messages: DataFrame, *keep: str) -> DataFrame:
@@ -133,32 +146,37 @@ def thread_features(messages: DataFrame, *keep: str) -> DataFrame:
 def act_evidence(messages: DataFrame, tagger: DataFrame) -> DataFrame:
     """Each message's ``tokens``: its words, emotions, grammar, place and size, and how it and its neighbours begin.
 
-    Every message sends its cues to the positions before and after it, so neighbours meet in a grouping by
-    position and no task has to hold a whole thread. Labels are never among the tokens.
+    Neighbours meet in stretches of their thread that overlap at the ends, so no task has to hold a whole thread.
+    Labels are never among the tokens.
     """
     cued = messages.selectExpr(
         "*",
         f"lower(regexp_extract(msg_text, {_TOKEN})) AS opening",
         "contains(msg_text, '?') AS asks",
     )
-    own = """array('opens ' || opening, 'position ' || least(position, 4),
-        'sentences ' || least(num_sentences, 4), 'words ' || int(log2(num_words)), 'share ' || int(4 * word_share))"""
-    sent = thread_features(cued, "opening", "asks").selectExpr(
-        *THREAD,
-        f"""stack(3,
-            position, msg_id, {own},
-            position + 1, NULL, array('previous opens ' || opening, 'previous asks ' || asks),
-            position - 1, NULL, array('next opens ' || opening, 'next asks ' || asks)
-        ) AS (position, msg_id, cues)""",
-    )
-    contexts = sent.groupBy(*THREAD, "position").agg(
-        F.max("msg_id").alias("msg_id"), F.flatten(F.collect_list("cues")).alias("cues")
+    own = """'opens ' || opening, 'position ' || least(position, 4),
+        'sentences ' || least(num_sentences, 4), 'words ' || int(log2(num_words)), 'share ' || int(4 * word_share)"""
+    beside = [
+        f"'{side} {verb} ' || {step}({cue}) OVER (PARTITION BY {', '.join(THREAD)}, stretch ORDER BY position)"
+        for side, step in {"previous": "lag", "next": "lead"}.items()
+        for verb, cue in {"opens": "opening", "asks": "asks"}.items()
+    ]
+    contexts = (
+        thread_features(cued, "opening", "asks")
+        .withColumn("stretch", F.expr(f"explode(sequence((position - 1) DIV {STRETCH}, (position + 1) DIV {STRETCH}))"))
+        .withColumn("cues", F.expr(f"array({own}, {', '.join(beside)})"))
+        .where(f"stretch = position DIV {STRETCH}")
+        .select(*THREAD, "position", "msg_id", "cues")
     )
     words = f"regexp_extract_all(lower(coalesce(msg_text, '')), {_TOKEN})"
     felt = ", ".join(f"'{emotion} ' || nullifzero(least({emotion}, 3))" for emotion in EMOTION_LEXICON)
     emotions = count_emotions(messages).selectExpr("msg_id", f"array({felt}) AS emotions")
-    shares = tag_shares(spread(messages.select("msg_id", "msg_text")), "msg_id", tagger)
-    grammar = shares.groupBy("msg_id").agg(F.expr("collect_list(tag || ' share ' || int(4 * share)) AS grammar"))
+    tags, counts = tag_counts(spread(messages.select("msg_id", "msg_text")), "msg_id", tagger)
+    shares = [
+        F.when(F.col(f"words_{n}") > 0, F.concat(F.lit(f"{tag} share "), F.expr(f"string(4 * words_{n} DIV words)")))
+        for n, tag in enumerate(tags)
+    ]
+    grammar = counts.select("msg_id", F.array(*shares).alias("grammar"))
     texts = contexts.join(messages.select("msg_id", "msg_text", "discourse_label"), "msg_id")
     return left_join_all(texts, "msg_id", emotions, grammar).select(
         "msg_id",

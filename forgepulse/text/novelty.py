@@ -62,7 +62,8 @@ def fit_usual(vectors: DataFrame, size: int) -> PrincipalAxes:
     """Fit a model, and fit it again without what it finds unusual, so that it does not learn that."""
     first = PrincipalAxes.fit(vectors, size, BOTTLENECK)
     scored = stage(vectors.select("repo_id", "indices", "values", first.reconstruction_error().alias("error")))
-    usual = lookup(scored, otsu_thresholds(scored, "repo_id", "error"), "repo_id").where("error <= threshold")
+    thresholds = stage(otsu_thresholds(scored, "repo_id", "error"))
+    usual = lookup(scored, thresholds, "repo_id").where("error <= threshold")
     return PrincipalAxes.fit(usual, size, BOTTLENECK)
 
 
@@ -88,7 +89,7 @@ def with_errors(vectors: DataFrame, model: PrincipalAxes) -> DataFrame:
 
 def with_novelty(errors: DataFrame, population: DataFrame) -> DataFrame:
     """Add the ``threshold`` that the population's errors give the repository, and ``is_novel``."""
-    thresholds = otsu_thresholds(population, "repo_id", "reconstruction_error")
+    thresholds = stage(otsu_thresholds(population, "repo_id", "reconstruction_error"))
     return lookup(errors, thresholds, "repo_id").selectExpr(
         *errors.columns,
         "threshold",

@@ -23,7 +23,7 @@ from forgepulse.operators.descent import minimise_each, on_grid, sum_by, summed
 from forgepulse.session import cached, concurrently, send_with_tasks, stage
 from forgepulse.sources.arrays import load_arrays, save_arrays
 from forgepulse.sources.store import Store
-from forgepulse.text.classifier import MIN_EXAMPLES_PER_TOKEN, TOKEN_HASHES, TokenClassifier, accuracy_report
+from forgepulse.text.classifier import MIN_EXAMPLES_PER_TOKEN, TokenClassifier, accuracy_report, token_hashes
 
 send_with_tasks(__name__)
 
@@ -89,7 +89,7 @@ def fit_one_vs_rest(examples: DataFrame, tolerance: float = TOLERANCE) -> tuple[
     and the final model is calibrated on its own examples.
     """
     role = F.expr("CASE WHEN withheld THEN 'tests' WHEN calibrates THEN 'calibrates' ELSE 'teaches' END")
-    examples = examples.select("label", "weight", role.alias("role"), _hashes().alias("hashes"))
+    examples = examples.select("label", "weight", role.alias("role"), token_hashes().alias("hashes"))
     parts = examples.groupBy("label", "role").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
     held = examples.select(F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("hash").count()
     held = held.where(F.col("count") >= MIN_EXAMPLES_PER_TOKEN)
@@ -138,7 +138,7 @@ def with_predictions(rows: DataFrame, model: OneVsRest | None) -> DataFrame:
         likeliest = pa.array(own.labels[probabilities.argmax(axis=1)], pa.string())
         return pa.record_batch({"predicted": likeliest, "confidence": probabilities.max(axis=1)}).to_struct_array()
 
-    return rows.withColumn("_guess", once(guess(_hashes()))).select(*rows.columns, "_guess.*")
+    return rows.withColumn("_guess", once(guess(token_hashes()))).select(*rows.columns, "_guess.*")
 
 
 def _regress(
@@ -195,10 +195,6 @@ def _calibrate(lessons: DataFrame, weights: np.ndarray, tolerance: float) -> np.
     return point
 
 
-def _hashes() -> Column:
-    return F.expr(f"transform(tokens, token -> pmod(hash(token), {TOKEN_HASHES}))")
-
-
 def _vectors(hashes: pa.Array, known: np.ndarray, rarities: np.ndarray) -> pa.Array:
     """Each list's TF-IDF vector of length 1 over the known hashes, and after those a 1 for the intercept."""
     held, rows = hashes.flatten().to_numpy(), hashes.value_parent_indices().to_numpy()

@@ -101,10 +101,24 @@ def train_tagger(store: Store, lexicon: Mapping[str, str] = TAG_LEXICON) -> Data
 
 def tag_shares(messages: DataFrame, key: str, tagger: DataFrame, lexicon: Mapping[str, str] = TAG_LEXICON) -> DataFrame:
     """Per ``key`` and ``tag``: the ``words`` of the messages that have it, and their ``share`` of the key's."""
+    counts = _tagged_words(messages, key, tagger, lexicon).groupBy(key, "tag").agg(F.count("*").alias("words"))
+    return counts.withColumn("share", F.col("words") / F.sum("words").over(Window.partitionBy(key)))
+
+
+def tag_counts(messages: DataFrame, key: str, tagger: DataFrame) -> tuple[list[str], DataFrame]:
+    """All possible tags, and one row per ``key`` with its ``words`` and, as ``words_<n>``, those of the n-th tag."""
+    learned = [tag for (tag,) in tagger.select("tag").distinct().collect()]
+    tags = sorted({*learned, *TAG_LEXICON, *dict(TAG_RULES)})
+    counts = [F.count_if(F.col("tag") == tag).alias(f"words_{number}") for number, tag in enumerate(tags)]
+    words = _tagged_words(messages, key, tagger, TAG_LEXICON)
+    return tags, words.groupBy(key).agg(F.count("*").alias("words"), *counts)
+
+
+def _tagged_words(messages: DataFrame, key: str, tagger: DataFrame, lexicon: Mapping[str, str]) -> DataFrame:
+    """One row of ``key`` and ``tag`` for each word of the messages' prose."""
     tokens = F.regexp_extract_all(F.lower(F.regexp_replace("msg_text", _NO_PROSE, " ")), F.lit(_TOKEN))
     words = _in_context(messages.select(key, once(tokens).alias("tokens")), key).where("NOT contains('.,;:!?', word)")
-    counts = _with_tags(words, tagger, lexicon).groupBy(key, "tag").agg(F.count("*").alias("words"))
-    return counts.withColumn("share", F.col("words") / F.sum("words").over(Window.partitionBy(key)))
+    return _with_tags(words, tagger, lexicon).select(key, "tag")
 
 
 def _in_context(texts: DataFrame, keep: str, **parallel: str) -> DataFrame:

@@ -6,19 +6,26 @@ up, so the largest repository costs no single task more than the smallest.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import once
+from forgepulse.functions.columns import sums
 from forgepulse.functions.stems import stem
 from forgepulse.functions.vectors import with_ml_vector
+from forgepulse.operators.descent import summed
 from forgepulse.operators.joins import having_key
 from forgepulse.scope import EVERYTHING, Scope
 from forgepulse.session import spread, stage
 from forgepulse.sources.store import Source, Store, open_store
+from forgepulse.text import phrases
 from forgepulse.text.cleaning import discussion
+from forgepulse.text.phrases import letter_runs, phrase_buckets, spelled
 
 # Models learn from the repositories with more messages than this, if there are at least so many of them.
 TRAINING_MESSAGES = 500
@@ -29,7 +36,55 @@ VOCABULARY_SIZE = 1000
 DOCUMENT_PERCENT = (10, 90)
 LONGEST_PHRASE = 4
 
+# The vocabulary is first sought among the terms in this many of the fullest buckets.
+FIRST_BUCKETS = 8 * VOCABULARY_SIZE
+
 _DOCUMENTS_PER_PARTITION = 2000
+_MENTION = r"@\w+"
+
+
+@dataclass(frozen=True)
+class Terms:
+    """The runs of up to ``longest`` words in rows of ``repo_id`` and ``text``, except the ``ignored`` ones."""
+
+    texts: DataFrame
+    longest: int
+    shortest_word: int
+    ignored: Sequence[str] = ()
+
+    def bucket_totals(self) -> np.ndarray:
+        """How often the terms of each bucket occur together. No term occurs more often than that."""
+        longest, shortest, size = self.longest, self.shortest_word, 1 << phrases.BUCKET_BITS
+
+        def totals(batch: pa.RecordBatch) -> np.ndarray:
+            found = [buckets for *_, buckets in phrase_buckets(*letter_runs(batch["text"], shortest), longest)]
+            return np.bincount(np.concatenate(found), minlength=size)
+
+        return summed(self.texts.select("text"), totals, size).round()
+
+    def buckets_of(self, terms: Sequence[str]) -> np.ndarray:
+        """For each bucket, whether one of the given terms falls into it."""
+        words, rows = letter_runs(pa.array(terms, pa.string()))
+        wanted, lengths = np.zeros(1 << phrases.BUCKET_BITS, bool), np.bincount(rows)
+        for length, starts, buckets in phrase_buckets(words, rows, self.longest):
+            wanted[buckets[lengths[rows[starts]] == length]] = True
+        return wanted
+
+    def counts(self, wanted: np.ndarray) -> DataFrame:
+        """Rows of ``repo_id``, ``term`` and ``occurrences``, yet to be added up, for the terms in wanted buckets."""
+        longest, shortest = self.longest, self.shortest_word
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words, rows = letter_runs(batch["text"], shortest)
+                for length, starts, buckets in phrase_buckets(words, rows, longest):
+                    kept = starts[wanted[buckets]]
+                    uses = {"repo_id": batch["repo_id"].take(rows[kept]), "term": spelled(words, kept, length)}
+                    counted = pa.table(uses).group_by([*uses], use_threads=False).aggregate([([], "count_all")])
+                    yield from counted.select([*uses, "count_all"]).rename_columns([*uses, "occurrences"]).to_batches()
+
+        counts = self.texts.mapInArrow(count, "repo_id bigint, term string, occurrences bigint")
+        return counts.where(~F.col("term").isin(list(self.ignored)))
 
 
 @dataclass(frozen=True)
@@ -52,30 +107,43 @@ class Corpus:
             sizes = having_key(sizes, messages.select("repo_id").distinct(), "repo_id")
         return cls(spread(messages), sizes.withColumn("in_training", in_training), count)
 
-    def terms(self, longest: int = LONGEST_PHRASE, stemmed: bool = False) -> DataFrame:
-        """One row of ``repo_id`` and ``term`` for each run of up to ``longest`` words, or stems, of a message."""
-        words = F.transform(words_of("msg_text"), stem) if stemmed else words_of("msg_text")
-        shifted = ", ".join(f"slice(words, {start + 1}, size(words))" for start in range(longest))
-        names = [f"word_{start}" for start in range(longest)]
-        phrases = ", ".join(" || ' ' || ".join(names[: length + 1]) for length in range(longest))
-        return (
-            self.messages.select("repo_id", once(words).alias("words"))
-            .selectExpr("repo_id", f"inline(arrays_zip({shifted})) AS ({', '.join(names)})")
-            .selectExpr("repo_id", f"explode(array({phrases})) AS term")
-            .where("term IS NOT NULL")
-        )
-
-    def vocabulary(self, terms: DataFrame) -> DataFrame:
-        """Choose the vocabulary: each ``term`` with its alphabetical ``index`` and its ``idf``."""
+    def terms(self, longest: int = LONGEST_PHRASE, stemmed: bool = False, ignored: Sequence[str] = ()) -> Terms:
+        """The runs of up to ``longest`` words, or stems, of the messages. Words are those of :func:`words_of`."""
+        text = F.col("msg_text")
+        if stemmed:
+            text = F.array_join(F.transform(words_of("msg_text"), stem), " ")
+        else:
+            text = F.when(text.contains("@"), F.regexp_replace(text, _MENTION, "")).otherwise(text)
+        return Terms(self.messages.select("repo_id", text.alias("text")), longest, 1 if stemmed else 2, ignored)
+
+    def vocabulary(self, terms: Terms) -> DataFrame:
+        """Choose the vocabulary: each ``term`` with its alphabetical ``index`` and its ``idf``.
+
+        Only the terms in the fullest buckets are counted one by one. If a term in another bucket could still be among
+        the commonest, the count is repeated with every bucket that could hold one, so the choice is exact.
+        """
         fewest, most = (percent * self.training_count for percent in DOCUMENT_PERCENT)
-        chosen = (
-            having_key(terms, self.documents.where("in_training"), "repo_id")
-            .groupBy("term")
-            .agg(F.count("*").alias("occurrences"), F.count_distinct("repo_id").alias("documents"))
-            .where(f"100 * documents BETWEEN {fewest} AND {most}")
-            .orderBy(F.desc("occurrences"), "term")
-            .limit(VOCABULARY_SIZE)
-        )
+        texts = having_key(terms.texts, self.documents.where("in_training"), "repo_id")
+        totals = replace(terms, texts=texts).bucket_totals()
+        # Where a repository's messages lie together, a batch has far fewer counts to hand on.
+        together = replace(terms, texts=texts.hint("rebalance", "repo_id").sortWithinPartitions("repo_id"))
+
+        def commonest(least_total: float) -> DataFrame:
+            return stage(
+                together.counts(totals >= least_total)
+                .groupBy("term")
+                .agg(*sums("occurrences"), F.count_distinct("repo_id").alias("documents"))
+                .where(f"100 * documents BETWEEN {fewest} AND {most}")
+                .orderBy(F.desc("occurrences"), "term")
+                .limit(VOCABULARY_SIZE)
+            )
+
+        eligible = math.ceil(fewest / 100)
+        tried = max(np.sort(totals)[-FIRST_BUCKETS:][0], eligible)
+        chosen = commonest(tried)
+        found, rarest = chosen.agg(F.count("*"), F.min("occurrences")).first()
+        if (needed := rarest if found == VOCABULARY_SIZE else eligible) < tried:
+            chosen = commonest(needed)
         numbered = chosen.selectExpr("posexplode(sort_array(collect_list(struct(term, documents))))")
         idf = f"1 + ln({1 + self.training_count} / (1 + col.documents))"
         return numbered.selectExpr("pos AS index", "col.term", "col.documents", f"{idf} AS idf")
@@ -112,17 +180,19 @@ def repo_term_weights(spark: SparkSession, source: Source, stemmed: bool = False
 
 def words_of(text: str) -> Column:
     """A text's runs of two or more ASCII letters in lower case, without mentions."""
-    words = F.regexp_extract_all(F.regexp_replace(text, r"@\w+", ""), F.lit("([A-Za-z]{2,}+)"))
+    words = F.regexp_extract_all(F.regexp_replace(text, _MENTION, ""), F.lit("([A-Za-z]{2,}+)"))
     return F.array_remove(F.split(F.lower(F.array_join(words, " ")), " "), "")
 
 
-def term_counts(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def term_counts(terms: Terms, vocabulary: DataFrame) -> DataFrame:
     """The ``occurrences`` of each vocabulary term in each repository."""
-    known = terms.join(F.broadcast(vocabulary.limit(VOCABULARY_SIZE)), "term")
-    return known.groupBy("repo_id", "index", "term", "idf").agg(F.count("*").alias("occurrences"))
+    vocabulary = vocabulary.limit(VOCABULARY_SIZE)
+    wanted = terms.buckets_of([term for (term,) in vocabulary.select("term").collect()])
+    known = terms.counts(wanted).join(F.broadcast(vocabulary), "term")
+    return known.groupBy("repo_id", "index", "term", "idf").agg(*sums("occurrences"))
 
 
-def term_weights(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def term_weights(terms: Terms, vocabulary: DataFrame) -> DataFrame:
     """The term counts with a TF-IDF ``weight``, scaled so that each repository's vector has length one."""
     raw = F.col("occurrences") * F.col("idf")
     # At most one row per vocabulary term, summed in a fixed order so that equal documents get equal weights.

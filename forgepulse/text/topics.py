@@ -39,7 +39,7 @@ def repo_topics(
     if not retrain and store.has_written(MODEL):
         return store.replace_repos("repo_topics", _shares_by_saved_model(store, scope), scope)
     corpus = Corpus.of(store)
-    words = corpus.terms(longest=1).where(~F.col("term").isin(STOP_WORDS))
+    words = corpus.terms(longest=1, ignored=STOP_WORDS)
     vocabulary = stage(corpus.vocabulary(words))
     names = sorted(row.term for row in vocabulary.collect())
     vectors = stage(corpus.vectors(term_counts(words, vocabulary), "occurrences"))
