@@ -72,11 +72,13 @@ class HistorySync:
         stored = stored.withColumnRenamed("cmt_commit_hash", "commit_hash")
         outcomes = stage(_outcomes(listed, stored), compact=True)
         doubtful, kept = sift(stored, outcomes.where("outcome IN ('trimmed', 'replaced')"), COMMIT)
+        # Only a replaced commit can have rows from an earlier sync, so these few rows serve to find those too.
+        doubtful = stage(doubtful, compact=True)
         fresh = file_rows(listed.where("files IS NOT NULL"), store.read("contributors"))
         parts = [
             having_key(doubtful, listed.where("files IS NULL"), COMMIT),
             kept,
-            _with_row_ids(fresh, stored, store.read("commits").select("cmt_id"), as_of),
+            _with_row_ids(fresh, doubtful, store.read("commits").select("cmt_id"), as_of),
         ]
         synced = stage(union_all(parts).withColumnRenamed("commit_hash", "cmt_commit_hash"), compact=True)
         return cls(store, listed, pulled, outcomes, synced)

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.operators.joins import lacking_key, union_all
+from forgepulse.operators.joins import lacking_key, sift, union_all
 from forgepulse.operators.ranking import first_per_key
 from forgepulse.operators.upsert import latest_values, replace_rows, upsert
 from forgepulse.session import concurrently, stage
@@ -104,7 +104,9 @@ def merge_sound_items(
         stored = store.read(table) if stored is None else stored
         return store.write(table, apply_deliveries(stored, table, deliveries, whole))
     ids_above = highest_id(store.read(table), declared.id_column)
-    changed = stage(touched(apply_deliveries(store.read_near(table, items), table, deliveries, whole, ids_above)))
+    # An upsert reads its stored rows several times, so it gets only those that the batch may match.
+    likely, _ = sift(store.read_near(table, items), items, declared.key)
+    changed = stage(touched(apply_deliveries(stage(likely, compact=True), table, deliveries, whole, ids_above)))
     store.merge_keys(table, changed)
     kept = lacking_key(store.read(table), changed, declared.key).withColumn("change", F.lit("kept"))
     return union_all([changed, kept])

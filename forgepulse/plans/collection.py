@@ -93,12 +93,12 @@ def git_collection_run(
     commits = sync.applied_to(store.read("commits"))
     concurrently(spark, lambda: resolve_authors(store, commits, as_of), sync.write_messages)
     refresh_identities(store, sync.applied_to, sync.shrunk)
-    concurrently(
+    _, staged = concurrently(
         spark,
         lambda: commit_summaries.unknown_affiliation_cache(spark, store),
         lambda: commit_summaries.rebuild_stale_repo_summaries(store),
     )
-    commit_summaries.rebuild_stale_group_summaries(spark, store)
+    commit_summaries.rebuild_stale_group_summaries(spark, store, staged=staged)
 
     known = {"linked_commits": "cntrb_id IS NOT NULL", "affiliated_commits": f"author_affiliation <> '{UNKNOWN}'"}
     counts = (

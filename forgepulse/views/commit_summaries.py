@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +36,31 @@ MAX_LISTED_REPOS = 1000
 _USUAL_ROLES = ("committer", "author")
 _LINES = ("cmt_added", "cmt_removed", "cmt_whitespace")
 _NAMES = {"cmt_filename": "files", "cmt_commit_hash": "patches"}
+_MEMBERSHIP = ("repo_id", "repo_group_id", "rg_recache")
+
+
+class StagedCommits(NamedTuple):
+    """The commit ``rows`` of some ``repos``, ready to be summarised by the usual roles."""
+
+    repos: DataFrame
+    rows: DataFrame
 
 
 def repo_commit_summaries(
-    spark: SparkSession, source: Source, date_role: str = "committer", attribution: str = "author"
+    spark: SparkSession,
+    source: Source,
+    date_role: str = "committer",
+    attribution: str = "author",
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``repo_summaries/<grain>`` for weeks, months and years, and return the rows of all three.
 
-    ``date_role`` says whose date places a commit, and ``attribution`` who is credited with it.
+    ``date_role`` says whose date places a commit, and ``attribution`` who is credited with it. A caller that has
+    staged the commits of all repositories for these roles can pass them as ``rows``.
     """
     store = open_store(spark, source)
-    rows = _stage_reported(store, store.read("commits"), store.read("repos"), date_role, attribution)
+    if rows is None:
+        rows = _stage_reported(store, store.read("commits"), store.read("repos"), date_role, attribution)
     summaries = _summarise_all_grains(rows, "repo_id")
 
     def write(grain: str) -> DataFrame:
@@ -54,14 +69,20 @@ def repo_commit_summaries(
     return union_all(concurrently(spark, *[partial(write, grain) for grain in GRAINS]))
 
 
-def rebuild_stale_repo_summaries(store: Store) -> None:
-    """Rebuild the summaries of the repositories flagged stale, or of all if there are none yet; clear the flags."""
-    repos = store.read("repos")
-    if all(store.has_written(_table("repo", grain, *_USUAL_ROLES)) for grain in GRAINS):
-        _replace_summaries(store, "repo", "repo_id", repos.where("repo_recache = 1"), *_USUAL_ROLES)
-    else:
-        repo_commit_summaries(store.spark, store)
+def rebuild_stale_repo_summaries(store: Store) -> StagedCommits | None:
+    """Rebuild the summaries of the repositories flagged stale, or of all if there are none yet; clear the flags.
+
+    Returns the commits that it staged, if any, for a rebuild of the group summaries that follows at once.
+    """
+    repos, staged = store.read("repos"), None
+    if not all(store.has_written(_table("repo", grain, *_USUAL_ROLES)) for grain in GRAINS):
+        staged = StagedCommits(repos, _stage_reported(store, store.read("commits"), repos, *_USUAL_ROLES))
+        repo_commit_summaries(store.spark, store, rows=staged.rows)
+    elif not (stale := repos.where("repo_recache = 1")).isEmpty():
+        staged = StagedCommits(stale, _stage_reported(store, _commits_near(store, stale), stale, *_USUAL_ROLES))
+        _replace_summaries(store, "repo", "repo_id", stale, staged.rows, *_USUAL_ROLES)
     store.write("repos", repos.withColumn("repo_recache", F.lit(0)))
+    return staged
 
 
 def rebuild_stale_group_summaries(
@@ -70,21 +91,27 @@ def rebuild_stale_group_summaries(
     all_groups: bool = False,
     date_role: str = "committer",
     attribution: str = "author",
+    staged: StagedCommits | None = None,
 ) -> DataFrame:
     """Rebuild the stale groups' rows of ``group_summaries/<grain>``, clear the flags, return the new rows.
 
     ``all_groups`` first flags every group. The rows come from the commits and not from the repository
     summaries, because a file name or hash that two repositories share counts once for their group. The flags
-    belong to the summaries by the usual roles, so a rebuild by others leaves them set.
+    belong to the summaries by the usual roles, so a rebuild by others leaves them set. Commits that
+    :func:`rebuild_stale_repo_summaries` has just ``staged`` are not read and looked up again.
     """
-    store = open_store(spark, source)
+    store, roles = open_store(spark, source), (date_role, attribution)
     repos = store.read("repos")
     if all_groups:
         repos = store.write("repos", repos.withColumn("rg_recache", F.lit(1)))
     stale = repos.where("rg_recache = 1").select("repo_group_id").distinct()
     members = having_key(repos, stale, "repo_group_id")
-    written = _replace_summaries(store, "group", "repo_group_id", members, date_role, attribution)
-    if (date_role, attribution) == _USUAL_ROLES:
+    if members.isEmpty():
+        written = store.read(_table("group", "year", *roles)).limit(0)
+    else:
+        rows = _member_commits(store, members, staged, *roles)
+        written = _replace_summaries(store, "group", "repo_group_id", members, rows, *roles)
+    if roles == _USUAL_ROLES:
         store.write("repos", update(repos, stale.withColumn("rg_recache", F.lit(0)), ["repo_group_id"]))
     return written
 
@@ -188,14 +215,24 @@ def _table(level: str, grain: str, date_role: str, attribution: str) -> str:
     return f"{level}_summaries/{grain}{roles}"
 
 
-def _replace_summaries(store: Store, level: str, owner: str, repos: DataFrame, *roles: str) -> DataFrame:
-    """Replace the summaries of the owners of ``repos``, also if no rows remain, and return the new rows.
+def _member_commits(store: Store, members: DataFrame, staged: StagedCommits | None, *roles: str) -> DataFrame:
+    """The staged commit rows of the stale groups' members. Only those that are not ``staged`` yet are read."""
+    if staged is None or roles != _USUAL_ROLES:
+        return _stage_reported(store, _commits_near(store, members), members, *roles)
+    repos, rows = (frame.where("rg_recache = 1 AND repo_group_id IS NOT NULL") for frame in staged)
+    others = stage(members.select(*_MEMBERSHIP).exceptAll(repos.select(*_MEMBERSHIP)))
+    if others.isEmpty():
+        return rows
+    return rows.unionByName(_stage_reported(store, _commits_near(store, others), others, *roles))
+
+
+def _replace_summaries(
+    store: Store, level: str, owner: str, repos: DataFrame, rows: DataFrame, *roles: str
+) -> DataFrame:
+    """Replace the summaries of the owners of ``repos`` by those of their staged ``rows``, and return the new ones.
 
-    Only their commits are read and only their partitions are written.
+    An owner without rows loses its summaries. Only the owners' partitions are written.
     """
-    if repos.isEmpty():
-        return store.read(_table(level, "year", *roles)).limit(0)
-    rows = _stage_reported(store, _commits_near(store, repos), repos, *roles)
     owners, summaries = repos.select(owner).distinct(), _summarise_all_grains(rows, owner)
 
     def replace(grain: str) -> DataFrame:
@@ -234,7 +271,7 @@ def _stage_reported(store: Store, commits: DataFrame, repos: DataFrame, date_rol
     addresses, repo_ids, excluded = concurrently(store.spark, *counts, partial(exclusions, store, commits, attribution))
     wanted = having_key(spread(commits), repos, "repo_id")
     rows = _reported(affiliated(store, wanted, [attribution], addresses), date_role, attribution)
-    grouped = salted_lookup(rows, repos.select("repo_id", "repo_group_id"), "repo_id", repo_ids, "inner")
+    grouped = salted_lookup(rows, repos.select(*_MEMBERSHIP), "repo_id", repo_ids, "inner")
     kept = without_excluded(grouped, excluded)
     return stage(kept.withColumn("cmt_commit_hash", packed_hash("cmt_commit_hash")), compact=True)
 
