@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.dependencies.libyear import libyear_by_month
 from forgepulse.metrics.code_size import code_size_and_labor
-from forgepulse.session import concurrently
+from forgepulse.session import concurrently, sharing
 from forgepulse.sources.store import Source, Store, open_store
 from forgepulse.views.actions import contributor_actions, first_contributions
 from forgepulse.views.commit_summaries import daily_commit_counts
@@ -41,7 +41,8 @@ def refresh_views(spark: SparkSession, source: Source, views: Mapping[str, View]
     """Rebuild every view as the table ``views/<name>``, and return the directory of repositories.
 
     Readers keep seeing a view's previous rows until its new ones are complete. A view that fails keeps its
-    previous rows and does not stop the others; ``view_refresh_report`` gets its ``error``.
+    previous rows and does not stop the others; ``view_refresh_report`` gets its ``error``. Rows that several views
+    start from are computed once.
     """
     store = open_store(spark, source)
 
@@ -53,6 +54,7 @@ def refresh_views(spark: SparkSession, source: Source, views: Mapping[str, View]
             return {"view": name, "error": f"{type(error).__name__}: {error}"}
         return {"view": name, "error": None}
 
-    outcomes = concurrently(spark, *[partial(refresh, name) for name in views])
+    with sharing():
+        outcomes = concurrently(spark, *[partial(refresh, name) for name in views])
     store.write("view_refresh_report", spark.createDataFrame(pa.Table.from_pylist(outcomes, _REPORT)))
     return store.read("views/repo_directory")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -45,6 +46,7 @@ SESSION_SETTINGS = {
 }
 
 _staged_in_block: ContextVar[list[Folder]] = ContextVar("staged_in_block")
+_stage_once_in_block: ContextVar[Callable[[DataFrame], DataFrame]] = ContextVar("stage_once_in_block")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -96,6 +98,37 @@ def short_lived_stages() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def sharing() -> Iterator[None]:
+    """Let the steps of a block, concurrent or not, compute the rows that they pass to :func:`shared` just once."""
+    known: list[tuple[DataFrame, DataFrame]] = []
+    lock = threading.Lock()
+
+    def stage_once(rows: DataFrame) -> DataFrame:
+        with lock:
+            for asked, staged in known:
+                if asked.sameSemantics(rows):
+                    return staged
+            known.append((rows, staged := stage(rows, compact=True)))
+            return staged
+
+    outer = _stage_once_in_block.set(stage_once)
+    try:
+        yield
+    finally:
+        _stage_once_in_block.reset(outer)
+
+
+def shared(rows: DataFrame, alone: DataFrame | None = None) -> DataFrame:
+    """Rows that are read several times. Within :func:`sharing`, the first step stages them for all that ask alike.
+
+    Elsewhere nothing is staged, and the result is ``alone`` if that is given, or else ``rows``.
+    """
+    if stage_once := _stage_once_in_block.get(None):
+        return stage_once(rows)
+    return rows if alone is None else alone
+
+
 def stage_outcome(rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Stage what ``compute`` makes of some rows, and free the disk that the steps towards it took.
 

@@ -17,7 +17,7 @@ from forgepulse.operators.hot_keys import hot_keys, task_count
 from forgepulse.operators.joins import having_key, lookup, sift, sparse_lookup, union_all
 from forgepulse.operators.ranking import with_running
 from forgepulse.scope import EVERYTHING, Scope
-from forgepulse.session import stage
+from forgepulse.session import shared, stage
 from forgepulse.sources.store import Source, Store, open_store
 
 ACTION = ("repo_id", "cntrb_id", "action", "created_at")
@@ -40,7 +40,8 @@ def contributor_actions(spark: SparkSession, source: Source, scope: Scope = EVER
     tasks, parts = task_count(spark, tracked.count()), []
     if (hot := hot_keys(tracked, "cntrb_id")) is not None:
         is_hot = F.col("cntrb_id").eqNullSafe(F.col("_hot_key"))
-        busy, tracked = tracked.join(hot, is_hot, "left_semi"), tracked.join(hot, is_hot, "left_anti")
+        busy = stage(tracked.join(hot, is_hot, "left_semi"), compact=True)
+        tracked = tracked.join(hot, is_hot, "left_anti")
         ranked = with_running(busy, ["repo_id", "cntrb_id"], newest_first, position="action_rank")
         parts.append(ranked.join(F.broadcast(logins.join(hot, is_hot, "left_semi")), "cntrb_id", "left"))
     rank = F.row_number().over(Window.partitionBy("cntrb_id", "repo_id").orderBy(*newest_first)).cast("bigint")
@@ -57,16 +58,9 @@ def first_contributions(
     Accounts that share a main address count as the one account whose own address that is.
     """
     store = open_store(spark, source)
-    actions = union_all(
-        [
-            issues_opened(store, scope),
-            on_issues(store, scope, issue_closings(store), comments(store, "issue")),
-            pull_requests_opened(store, scope),
-            on_pull_requests(store, scope, comments(store, "pull_request")),
-            commit_days(store, scope),
-            commit_comments(store, scope),
-        ]
-    ).where("cntrb_id IS NOT NULL AND created_at IS NOT NULL")
+    on_threads = thread_actions(store, scope, endings=False)
+    actions = union_all([on_threads, commit_days(store, scope), commit_comments(store, scope)])
+    actions = actions.where("cntrb_id IS NOT NULL AND created_at IS NOT NULL")
     by_person = sparse_lookup(actions, _main_accounts(store.read("contributors")), "cntrb_id").selectExpr(
         "repo_id", "coalesce(main_id, cntrb_id) AS cntrb_id", "action", "created_at"
     )
@@ -89,21 +83,33 @@ def all_actions(store: Store, scope: Scope = EVERYTHING) -> DataFrame:
         "'pull_request_review_' || pr_review_state AS action",
         "pr_review_submitted_at AS created_at",
     )
-    endings = (
+    return union_all(
+        [commits.distinct().drop("cmt_commit_hash"), thread_actions(store, scope), reviews.where("action IS NOT NULL")]
+    )
+
+
+def thread_actions(store: Store, scope: Scope, endings: bool = True) -> DataFrame:
+    """The opening and closing of threads and the comments on them, as actions.
+
+    Without ``endings``, the merging and closing of pull requests is left out. Views that are refreshed together
+    share one placing of all these actions.
+    """
+    ended = (
         store.read("thread_events")
         .where("action IN ('merged', 'closed')")
         .selectExpr("pull_request_id", "cntrb_id", "'pull_request_' || action AS action", "created_at")
     )
-    return union_all(
-        [
-            commits.distinct().drop("cmt_commit_hash"),
-            issues_opened(store, scope),
-            on_issues(store, scope, issue_closings(store), comments(store, "issue")),
-            pull_requests_opened(store, scope),
-            on_pull_requests(store, scope, endings, comments(store, "pull_request")),
-            reviews.where("action IS NOT NULL"),
-        ]
-    )
+    others = [
+        issues_opened(store, scope),
+        on_issues(store, scope, issue_closings(store), comments(store, "issue")),
+        pull_requests_opened(store, scope),
+    ]
+    commented = comments(store, "pull_request")
+    actions = union_all([*others, on_pull_requests(store, scope, ended, commented)])
+    if endings:
+        return shared(actions)
+    without_endings = union_all([*others, on_pull_requests(store, scope, commented)])
+    return shared(actions, alone=without_endings).where("action NOT IN ('pull_request_merged', 'pull_request_closed')")
 
 
 def issues_opened(store: Store, scope: Scope) -> DataFrame:
@@ -130,9 +136,9 @@ def commit_days(store: Store, scope: Scope) -> DataFrame:
 
 def commit_comments(store: Store, scope: Scope) -> DataFrame:
     """The comments on stored commits, as actions."""
-    written = comments(store, "commit")
+    written = shared(comments(store, "commit"))
     likely, _ = sift(store.read("commits", scope).select("cmt_id", "repo_id"), written, "cmt_id")
-    return lookup(written, likely, "cmt_id", "inner").select(*ACTION)
+    return shared(lookup(written, likely, "cmt_id", "inner").select(*ACTION))
 
 
 def comments(store: Store, kind: str) -> DataFrame:

@@ -39,6 +39,8 @@ def thread_assignments(spark: SparkSession, source: Source, scope: Scope = EVERY
     """Every issue and pull request once per assignment or unassignment, or once if it has none."""
     store = open_store(spark, source)
     events = store.read("thread_events").where("action IN ('assigned', 'unassigned')")
+    # Issues and pull requests each read these few events twice.
+    events = stage(events.select("issue_id", "pull_request_id", "event_id", "created_at", "action", "cntrb_id"))
 
     def history(kind: str, table: str, time_prefix: str) -> DataFrame:
         threads = store.read(table, scope).selectExpr(

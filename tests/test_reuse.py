@@ -7,14 +7,20 @@ import pytest
 from forgepulse.git.history import HistorySync
 from forgepulse.ingest.threads import load_issues
 from forgepulse.plans.collection import git_collection_run
+from forgepulse.plans.refresh import VIEWS, refresh_views
 from forgepulse.scope import EVERYTHING
+from forgepulse.session import shared, sharing
 from forgepulse.settings import AS_OF
 from forgepulse.views.commit_summaries import (
     rebuild_stale_group_summaries,
     rebuild_stale_repo_summaries,
     repo_commit_summaries,
 )
-from tests.support import commit, land, log_text, page, repo, rows
+from tests.support import at, commit, key_of, land, log_text, page, repo, rows
+
+SOME_VIEWS = {
+    name: VIEWS[name] for name in ("repo_directory", "contributor_actions", "first_contributions", "thread_assignments")
+}
 
 
 def scans(plans, path):
@@ -65,3 +71,49 @@ def test_a_later_load_matches_its_batch_in_one_pass_over_the_table(spark, store_
     assert scans(written_plans, "store[0-9]*/issues/") == 3
     found = rows(store.read("issues"), "least(issue_id, 10)", "issue_src_id", "issue_title")
     assert found == [(1, 1, "new"), (2, 1, "new"), (3, None, "old"), (9, 9, "old"), (10, 5, None)]
+
+
+@pytest.fixture
+def untidy(store_of):
+    """A little of every activity, with repeated rows and missing keys, people and dates."""
+    ann = {"cntrb_id": key_of(1), "created_at": at("2024-03-01")}
+    files = [commit(n, cmt_commit_hash="h1") for n in (1, 1, 2)]
+    files += [commit(3, None), commit(4, day=None), commit(5, cmt_commit_hash=None), commit(6, repo_id=None)]
+    threads = [{"issue_id": 1}, {"pull_request_id": 1}, {}]
+    events = [{**ann, **on, "action": action} for on in threads for action in ("closed", "merged", "assigned", None)]
+    said = {"cntrb_id": key_of(1), "msg_timestamp": at("2024-03-02"), "issue_id": 1, "pull_request_id": 1, "cmt_id": 2}
+    return store_of(
+        repos=[repo(1), repo(1), repo(2)],
+        contributors=[{"cntrb_id": key_of(1), "cntrb_canonical": "ann@corp.test"}],
+        commits=files,
+        issues=[{"issue_id": n, "repo_id": 1, "reporter_id": key_of(1)} for n in (1, 1, None)],
+        pull_requests=[{"pull_request_id": n, "repo_id": 1} for n in (1, None)],
+        thread_events=events,
+        messages=[{**said, "msg_kind": kind} for kind in ("issue", "pull_request", "commit", None)],
+    )
+
+
+def test_views_that_are_refreshed_together_share_their_scans_and_equal_single_ones(spark, untidy, written_plans):
+    refresh_views(spark, untidy, SOME_VIEWS)
+    read = {table: scans(written_plans, f"/{table}.parquet") for table in ("messages", "thread_events")}
+    assert read == {"messages": 3, "thread_events": 3}
+    for name, view in SOME_VIEWS.items():
+        assert rows(untidy.read(f"views/{name}")) == rows(view(spark, untidy))
+    first = rows(untidy.read("views/first_contributions"), "action")
+    assert first == [("commit",), ("commit_comment",), ("issue_closed",), ("issue_comment",), ("pull_request_comment",)]
+    assigned = rows(untidy.read("views/thread_assignments"), "thread_id", "assignment_action")
+    assert assigned == [(None, None)] * 2 + [(1, "assigned")] * 3
+
+
+def test_shared_rows_that_fail_stop_only_the_views_that_need_them(spark, untidy):
+    broken = untidy.read("messages").where("raise_error(concat('broken ', msg_kind)) IS NULL")
+    refresh_views(spark, untidy.with_tables(messages=broken), SOME_VIEWS)
+    failed = untidy.read("view_refresh_report").where("error IS NOT NULL")
+    assert rows(failed, "view") == [("contributor_actions",), ("first_contributions",)]
+
+
+def test_rows_are_shared_only_if_equal_and_only_within_their_block(spark):
+    with sharing():
+        first, same, other = (shared(spark.range(count)) for count in (2, 2, 3))
+    assert first is same and first.inputFiles() and other.count() == 3
+    assert not shared(spark.range(2)).inputFiles()
