registered_metric_trends: send series to their model in common batches

Symptom: The query took 545 CPU seconds per GB, 410 of them in Python, for a fit that is a few sums per series.
Evidence: The stage that runs the model took 36 task seconds with 1 s of JVM CPU for 51,365 series; it built two data frames per repository and worked out the weekdays of 1000 dates for every series.
Fix: Each task streams its sorted active days through one mapInPandas, still hands the model one whole series at a time, and returns results in batches; the trend takes its weekdays from the first day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 697 -> 620 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 3146 -> 1858 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 983 -> 630 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 180 -> 180 MB.

@@ -6,9 +6,11 @@ each series to the function in the task that holds it, so a model needs to know
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,9 @@ FORECAST_DAYS = 14
 # A fitted number nearer to zero than this is the noise of rounding.
 _NOISE = 1e-9
 
+# The results of many series go back to Spark together, in data frames of this many rows.
+_RESULT_ROWS = 1000
+
 Model = Callable[[pd.Series], Mapping[str, object] | pd.DataFrame]
 
 
@@ -59,31 +64,39 @@ class SeriesQuery:
         calendar, model, declared = Calendar(as_of), self.model, schema.names[2:]
         days = pd.date_range(calendar.first, calendar.last, name="day")
 
-        def apply(active: pd.DataFrame) -> pd.DataFrame:
-            results, repo_id = [], active["repo_id"].iat[0]
-            measured, places, values = (active[name].to_numpy() for name in ("metric", "place", "value"))
-            for measure in np.unique(measured):
+        def modelled(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+            active = chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
+            for (repo_id, measure), own in groupby(active, itemgetter(0, 1)):
                 series = np.zeros(len(days), np.int64)
-                series[places[measured == measure]] = values[measured == measure]
+                for _, _, place, value in own:
+                    series[place] = value
                 try:
                     found = _as_rows(model(pd.Series(series, days, name=measure)), declared)
                 except Exception as error:
                     error.add_note(f"while modelling {measure} of repository {repo_id}")
                     raise
-                results += [(repo_id, measure, *row) for row in found]
-            return pd.DataFrame(results, columns=schema.names, dtype=object)
+                yield from ((repo_id, measure, *row) for row in found)
+
+        def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            results = modelled(batches)
+            while some := list(islice(results, _RESULT_ROWS)):
+                yield pd.DataFrame(some, columns=schema.names, dtype=object)
 
         values = active_values(open_store(spark, source), scope, calendar).where(F.col("metric").isin(*measures))
         values = values.select("repo_id", "metric", F.datediff("day", F.lit(calendar.first)).alias("place"), "value")
         # Series are small to send but may be long to work on, so the shuffle must not be coalesced by its size.
         spread_out = values.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "repo_id")
-        return spread_out.groupBy("repo_id").applyInPandas(apply, schema)
+        # Most series have few active days, and a data frame of their own would cost more than their model.
+        return spread_out.sortWithinPartitions("repo_id", "metric").mapInPandas(apply, schema)
 
 
 def weekday_trend(series: pd.Series) -> dict[str, float]:
     """Fit a level per weekday and a common ``slope`` per day by least squares, and sum its next two weeks."""
-    values, weekdays, days = series.to_numpy(), series.index.dayofweek.to_numpy(), np.arange(len(series))
-    mean_values, mean_days = (np.bincount(weekdays, own) / np.bincount(weekdays) for own in (values, days))
+    values, days = series.to_numpy(), np.arange(len(series))
+    # A series has no gaps, so its first day tells all weekdays.
+    weekdays = (series.index[0].dayofweek + days) % 7
+    counts = np.bincount(weekdays)
+    mean_values, mean_days = (np.bincount(weekdays, own) / counts for own in (values, days))
     # With each weekday's means taken out, what is left is a line through the origin.
     rises, runs = values - mean_values[weekdays], days - mean_days[weekdays]
     slope = rises @ runs / (runs @ runs)

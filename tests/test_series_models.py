@@ -7,9 +7,9 @@ from pyspark.errors import PythonException
 
 from forgepulse import Scope
 from forgepulse.insights.daily_metrics import METRICS, daily_metric_matrix
-from forgepulse.metrics import catalog
+from forgepulse.metrics import catalog, series_models
 from forgepulse.metrics.series_models import weekday_trend
-from tests.support import assert_same_rows, commit, repo, rows
+from tests.support import assert_same_rows, commit, physical_plan, repo, rows, settings
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +51,22 @@ def test_a_model_of_ones_own_is_listed_and_served(spark, store_of):
     assert rows(in_group) == [(3, "lines_added", date(2024, 3, 5), 10)]
 
 
+def test_series_travel_in_common_batches_and_reach_the_model_whole(spark, store_of, monkeypatch):
+    def active_days(series):
+        return pd.DataFrame({"value": series[series > 0].to_numpy(), "total": series.sum()})
+
+    monkeypatch.setattr(series_models, "_RESULT_ROWS", 2)
+    catalog.register_series_model("active_days", active_days, "value bigint, total bigint", "")
+    commits = [commit(n, day=f"2024-03-0{n}", cmt_added=n) for n in (1, 2, 3, 3)] + [commit(4, repo_id=2)]
+    commits += [commit(5, repo_id=None), commit(6, day=None), commit(7, repo_id=3, cmt_added=None)]
+    store = store_of(repos=[repo(1), repo(1), repo(2), repo(3), repo(None)], commits=commits)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        served = catalog.serve_metric(spark, store, "active_days", measures=["lines_added"])
+        assert "FlatMapGroups" not in physical_plan(served)
+        assert rows(served, "repo_id", "value", "total") == [(1, 1, 9), (1, 2, 9), (1, 6, 9), (2, 10, 10)]
+        assert catalog.serve_metric(spark, store, "active_days", measures=["issues_new"]).isEmpty()
+
+
 def test_a_model_that_breaks_its_declaration_is_told_so(spark, store_of):
     store = store_of(repos=[repo(1)], commits=[commit(1)])
     catalog.register_series_model("clashing", lambda series: {}, "Metric string", "")
